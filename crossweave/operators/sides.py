@@ -1,0 +1,64 @@
+"""The two inputs of a pair search, stored as one table so that both directions are one self-join."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from crossweave.functions.sql import other, quoted
+from crossweave.scratch import Measured, measure, task_count
+
+
+@dataclass(frozen=True)
+class Sides:
+    """`table` has `row_id`, `is_left`, the search's own columns, and the inputs' columns by number."""
+
+    table: Measured
+    left_columns: list[str]
+    right_columns: list[str]
+
+    @classmethod
+    def store(
+        cls, left: DataFrame, right: DataFrame, required: Sequence[str], derived: Sequence[str], **figures: str
+    ) -> Sides:
+        """Keep the rows that have a value in all `required` columns, and add the SQL columns `derived`."""
+        filled = " AND ".join(f"string({quoted(name)}) != ''" for name in required)
+
+        def side(rows: DataFrame, label: str) -> DataFrame:
+            numbered = (f"{quoted(name)} AS {label}_{index}" for index, name in enumerate(rows.columns))
+            return rows.where(filled).selectExpr(f"{label == 'left'} AS is_left", *derived, *numbered)
+
+        both = side(left, "left").unionByName(side(right, "right"), allowMissingColumns=True)
+        numbered = both.selectExpr("monotonically_increasing_id() AS row_id", "*")
+        return cls(measure(numbered, n_left="count_if(is_left)", **figures), left.columns, right.columns)
+
+    @property
+    def counts(self) -> tuple[int, int]:
+        n_left = self.table.figures["n_left"]
+        return n_left, self.table.count - n_left
+
+    def pairs(self, candidates: DataFrame, compared: str) -> DataFrame:
+        """The distinct `candidates` of `left_id` and `right_id`, spread over the cluster for checking.
+
+        The result has the left columns, the right ones as `other_<name>`, and the SQL value
+        `compared` of the two rows as `_left` and `_right`.
+        """
+        rows = self.table.rows
+        left = (f"left_{index} AS {quoted(name)}" for index, name in enumerate(self.left_columns))
+        right = (f"right_{index} AS {quoted(other(name))}" for index, name in enumerate(self.right_columns))
+        return (
+            candidates.select("left_id", "right_id")
+            .repartition(task_count(rows.sparkSession, self.table.count), "left_id", "right_id")
+            .distinct()
+            .join(rows.where("is_left").selectExpr("row_id AS left_id", *left, f"{compared} AS _left"), "left_id")
+            .join(rows.where("NOT is_left").selectExpr("row_id AS right_id", *right, f"{compared} AS _right"), "right_id")
+            .drop("left_id", "right_id")
+        )
+
+    def restored(self, prefix: str) -> list[str]:
+        """SQL for the inputs' columns, from a self-join whose second half has `prefix` on its names."""
+        names = {f"left_{index}": name for index, name in enumerate(self.left_columns)}
+        names |= {f"right_{index}": other(name) for index, name in enumerate(self.right_columns)}
+        return [f"coalesce({stored}, {prefix}{stored}) AS {quoted(name)}" for stored, name in names.items()]
