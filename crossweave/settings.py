@@ -22,10 +22,21 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# In local mode one JVM does everything. A small, fixed young generation and small memory pages let
+# it reuse the same memory for each short stage instead of touching ever more.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:-UseAdaptiveSizePolicy -Xms2g -Xmn700m "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for linkage jobs. The library also works on any session of the caller's."""
-    builder = SparkSession.builder.appName("crossweave").config(map={**SESSION_DEFAULTS, **(options or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("crossweave").config(map={**SESSION_DEFAULTS, **local, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
