@@ -9,6 +9,7 @@ key draws on the whole name, so a common word such as "power station" cannot mak
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ ship_with_tasks(__name__)
 MAX_EDITS = 13
 # How many classes a key keeps, by number of edits: more make sharper keys, but more of them.
 KEPT_CLASSES = {0: 1, 1: 4, 2: 4, 3: 3, 4: 3, 5: 3}
+MOST_KEYS = sum(comb(edits + KEPT_CLASSES.get(edits, 2), edits) for edits in range(MAX_EDITS + 1))
 # Roughly from common to rare in place names. The order only evens out the classes.
 COMMON_LETTERS = "aeirnols tdumckvpghbywfzjxq"
 SYMBOLS = 64
@@ -47,9 +49,9 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for (length, allowed, any_order), rows in batch.to_pandas().groupby(["length", "tolerance", "any_order"]):
-            kept, seeds = _key_plan(int(length), int(allowed))
-            if not len(seeds):
+            if not key_count(int(length), int(allowed)):
                 continue
+            kept, seeds = _key_plan(int(length), int(allowed))
             codes = rows["form"].to_numpy(str).view(np.uint32).reshape(len(rows), length)
             codes = np.sort(codes, axis=1) if any_order else codes
             symbols = _symbols(codes)
@@ -66,23 +68,31 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _key_plan(length: int, allowed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which symbols each key keeps, and its seed, for every edit bound that a partner's length allows."""
+def key_count(length: int, allowed: int) -> int:
+    """How many keys a text of this length gets at this tolerance."""
+    return sum(comb(classes, edits) for edits, classes in _levels(length, allowed))
+
+
+def _levels(length: int, allowed: int) -> list[tuple[int, int]]:
+    """Every edit bound that some partner's length allows, with its number of classes."""
     bounds = {
         edits
         for partner in range(max(1, length - MAX_EDITS), length + MAX_EDITS + 1)
         if abs(partner - length) <= (edits := allowed * (length + partner) // 200) <= MAX_EDITS
     }
+    return [(edits, edits + KEPT_CLASSES.get(edits, 2)) for edits in sorted(bounds)]
+
+
+def _key_plan(length: int, allowed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which symbols each key keeps, and its seed."""
     kept, seeds = [], []
-    for edits in sorted(bounds):
-        count = edits + KEPT_CLASSES.get(edits, 2)
+    for edits, count in _levels(length, allowed):
         turn = np.arange(SYMBOLS) % (2 * count)
         class_bit = 1 << np.minimum(turn, 2 * count - 1 - turn)
-        for chosen in combinations(range(count), count - edits):
-            mask = sum(1 << index for index in chosen)
-            kept.append(class_bit & mask != 0)
-            seeds.append(mask * (MAX_EDITS + 1) + edits)
-    return np.array(kept).T.copy(), np.array(seeds, dtype=np.uint64)
+        dropped = np.array([sum(bits) for bits in combinations([1 << index for index in range(count)], edits)])
+        kept.append(class_bit[:, None] & dropped == 0)
+        seeds.append(dropped * (MAX_EDITS + 1) + edits)
+    return np.hstack(kept), np.hstack(seeds)
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:

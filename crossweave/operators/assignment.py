@@ -130,7 +130,7 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(rank, gap, other_pos))) AS best"))
         .selectExpr(
             "* EXCEPT (best)",
-            "best[0].gap",
+            "best[0].gap AS gap",
             "best[0].other_pos AS wanted",
             "IF(get(best, 1).gap <=> best[0].gap, get(best, 1).other_pos, NULL) AS rival",
         )

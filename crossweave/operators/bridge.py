@@ -35,7 +35,7 @@ class Bridge:
         return spread_join(side(self.left), side(self.right), [self.key])
 
     def offers(self) -> DataFrame:
-        """For each `registry` and `record_id`, the other side's id in its first pair, as `offered_id`.
+        """For each `record_id` and `registry`, the other side's id in its first pair, as `offered_id`.
 
         Only the first row that each side has for a key can be offered, so no pairs are formed.
         """
@@ -52,7 +52,7 @@ class Bridge:
         offered = f"IF({is_left}, right_head.record_id, left_head.record_id)"
         return (
             lookup(rows.where("record_id IS NOT NULL"), heads, [self.key], "inner")
-            .groupBy("registry", "record_id")
+            .groupBy("record_id", "registry")
             .agg(F.expr(f"min_by({offered}, IF({is_left}, pos, left_head.pos)) AS offered_id"))
         )
 
@@ -67,6 +67,6 @@ class Bridge:
             f"IF({left_id} IS NULL, '{self.right.name}', '{self.left.name}') AS _known_in",
             f"coalesce({left_id}, {right_id}) AS _known_id",
         )
-        offers = (self.offers() if offers is None else offers).toDF("_known_in", "_known_id", "_offered_id")
+        offers = (self.offers() if offers is None else offers).toDF("_known_id", "_known_in", "_offered_id")
         filled = {side.id: F.expr(f"coalesce({quoted(side.id)}, _offered_id)") for side in (self.left, self.right)}
         return lookup(asked, offers, ["_known_in", "_known_id"]).withColumns(filled).drop(*offers.columns)

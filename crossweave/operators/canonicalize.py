@@ -81,7 +81,7 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     replayed on its own, on numbers in place of names and on the first few rows of each name.
     """
     labels = f"array({', '.join(map(repr, registries))})"
-    heads = top_k(rows.drop("record_id"), ["registry", "spelling"], ["pos"], limit).selectExpr(
+    heads = top_k(rows.drop("record_id"), ["spelling", "registry"], ["pos"], limit).selectExpr(
         "spelling", f"struct(array_position({labels}, registry) AS target, bigint(pos) AS pos) AS head"
     )
     names = measure(
@@ -173,7 +173,7 @@ def _replay(
     facts = (
         entries.selectExpr(f"{ENTRY} AS kind", "name", "0L AS other", "pos AS value")
         .union(similar.selectExpr(str(SIMILAR), "name", "partner", "score"))
-        .union(top_k(in_reach, ["target", "name"], ["pos"], limit).selectExpr(str(HELD), "name", "target", "pos"))
+        .union(top_k(in_reach, ["name", "target"], ["pos"], limit).selectExpr(str(HELD), "name", "target", "pos"))
     )
     tasks = task_count(entries.sparkSession, size, least=10_000)
     moves = (

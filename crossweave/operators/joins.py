@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import listed, quoted
 from crossweave.scratch import materialize, measure
-from crossweave.settings import broadcast_bytes
+from crossweave.settings import broadcast_bytes, shuffle_tasks
 
 # Rows of each side that meet in one cell of a hot key's grid.
 CELL_ROWS = 512
@@ -30,43 +30,52 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join for keys that may repeat on both sides.
+    """An inner or left equi-join for keys that may repeat on both sides. It reads both inputs twice.
 
     Such a join can be small going in and huge coming out, which adaptive execution cannot see.
     So the pairs of each frequent key are laid out on a grid: a left row joins one row of cells,
     a right row one column of them, and every cell is a join key of its own.
     """
-    spark = left.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    key = f"xxhash64({listed(on)}) AS _hot"
-    grids = F.broadcast(
-        left.selectExpr(key, "true AS is_left")
-        .union(right.selectExpr(key, "false"))
-        .groupBy("_hot")
+    tasks = shuffle_tasks(left.sparkSession)
+    hashes = [f"xxhash64({listed(on)}) AS _hash", f"hash({listed(on)}) AS _check"]
+    has_key = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in on)
+    grids = measure(
+        left.where(has_key)
+        .selectExpr(*hashes, "true AS is_left")
+        .union(right.where(has_key).selectExpr(*hashes, "false"))
+        .groupBy("_hash", "_check")
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where(f"greatest(n_left, n_right) > {CELL_ROWS}")
-        .orderBy(F.expr("-(n_left + n_right)"), "_hot")
+        .where(f"(n_left + 1D) * (n_right + 1D) > {CELL_ROWS**2}")
+        .orderBy(F.expr("-(n_left + 1D) * (n_right + 1D)"))
         .limit(MAX_HOT_KEYS)
         .selectExpr(
-            "_hot",
+            "_hash",
+            "_check",
             f"int(least(n_left DIV {CELL_ROWS} + 1, {4 * tasks})) AS _rows",
             f"int(least(n_right DIV {CELL_ROWS} + 1, {4 * tasks})) AS _columns",
         )
     )
+    if not grids.count:
+        return left.join(right, list(on), how)
 
-    def placed(rows: DataFrame, own: str, across: str) -> DataFrame:
+    def placed(rows: DataFrame, own: str, across: str, mark: str) -> DataFrame:
         return (
-            rows.selectExpr("*", key)
-            .join(grids, "_hot", "left")
+            rows.selectExpr("*", *hashes)
+            .join(F.broadcast(grids.rows), ["_hash", "_check"], "left")
             .selectExpr(
-                "* EXCEPT (_hot, _rows, _columns)",
+                *map(quoted, rows.columns),
                 f"int(pmod(xxhash64({listed(rows.columns)}), coalesce({own}s, 1))) AS {own}",
                 f"explode(sequence(0, coalesce({across}s, 1) - 1)) AS {across}",
+                mark,
             )
+            .repartition(tasks, *map(quoted, on), "_row", "_column")
         )
 
-    cells = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [*on, "_row", "_column"], how)
-    return cells.drop("_row", "_column")
+    cells = placed(left, "_row", "_column", "coalesce(_columns, 1) > 1 AS _copied").join(
+        placed(right, "_column", "_row", "true AS _met"), [*on, "_row", "_column"], how
+    )
+    # A left row that was copied has partners, if not in every cell.
+    return cells.where("_met OR NOT _copied").drop("_row", "_column", "_copied", "_met")
 
 
 def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +12,40 @@ from crossweave.operators.bridge import Bridge
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import lookup
 from crossweave.operators.registry import Registry, stack
-from crossweave.scratch import materialize
+from crossweave.scratch import materialize, side_by_side
 
 
-@dataclass(frozen=True)
 class Linker:
-    """Targets reduced to what linking needs: one row per distinct combination of the rule's columns.
+    """Links rows to targets that are reduced to one row per distinct value of the rule's columns.
 
     However many rows share a name, it is searched for once, and pairs of rows are never formed.
+    `bridge_key` needs exactly two targets. `carry` names further columns to take from a match.
     """
 
-    targets: Sequence[Registry]
-    rule: MatchRule
-    carry: Sequence[str]
-    candidates: DataFrame
-    bridge: Bridge | None
-    offers: DataFrame | None
-
-    @classmethod
-    def over(
-        cls, targets: Sequence[Registry], rule: MatchRule, bridge_key: str | None = None, carry: Sequence[str] = ()
-    ) -> Linker:
-        """`bridge_key` needs exactly two targets. `carry` names further columns to take from a match."""
+    def __init__(
+        self, targets: Sequence[Registry], rule: MatchRule, bridge_key: str | None = None, carry: Sequence[str] = ()
+    ):
         if bridge_key and len(targets) != 2:
             raise ValueError(f"A bridge joins two targets, not {len(targets)}.")
+        self.targets, self.rule, self.carry = targets, rule, carry
+        self._spark = targets[0].rows.sparkSession
+        self._bridge = Bridge(*targets, bridge_key) if bridge_key else None
+        self._offers: DataFrame | None = None
         firsts = (f"min_by({quoted(name)}, pos) AS {quoted(name)}" for name in ["record_id", *carry])
-        candidates = (
+        self._candidates = (
             stack(targets, [*rule.columns, *carry])
-            .groupBy("registry", *map(quoted, rule.columns))
+            .groupBy(*map(quoted, rule.columns), "registry")
             .agg(*map(F.expr, ["min(pos) AS first_pos", "count(*) AS n_rows", *firsts]))
         )
-        bridge = Bridge(*targets, bridge_key) if bridge_key else None
-        return cls(targets, rule, carry, candidates, bridge, bridge.offers() if bridge else None)
 
     def stored(self) -> Linker:
-        """The same linker with its tables computed once, for linking one batch after another."""
-        offers = materialize(self.offers) if self.bridge else None
-        return replace(self, candidates=materialize(self.candidates), offers=offers)
+        """Reduce the targets now, once, for linking one batch after another."""
+        self._candidates, _ = side_by_side(self._spark, lambda: materialize(self._candidates), self._store_offers)
+        return self
+
+    def _store_offers(self) -> None:
+        if self._bridge and self._offers is None:
+            self._offers = materialize(self._bridge.offers())
 
     def link(self, rows: DataFrame, values: DataFrame | None = None) -> DataFrame:
         """Link each of `rows` on its own. Per target this adds the id column and, after its name:
@@ -76,10 +72,12 @@ class Linker:
                 f"coalesce(_{name}_rows, 0) AS {name}_matches",
                 *(f"_{name}.{quoted(other(column))} AS {quoted(f'{name}_{column}')}" for column in self.carry),
             ]
-        pairs = match_pairs(wanted, self.candidates, self.rule)
+        pairs, _ = side_by_side(
+            self._spark, lambda: match_pairs(wanted, self._candidates, self.rule), self._store_offers
+        )
         firsts = pairs.groupBy(*map(quoted, self.rule.columns)).agg(*map(F.expr, aggregates))
         links = lookup(rows, firsts, self.rule.columns).selectExpr(*map(quoted, rows.columns), *outputs)
-        return self.bridge.backfill(links, self.offers) if self.bridge else links
+        return self._bridge.backfill(links, self._offers) if self._bridge else links
 
 
 def link(
@@ -90,4 +88,4 @@ def link(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The first row of each anchor id, with the columns that `Linker.link` adds."""
-    return Linker.over(targets, rule, bridge_key, carry).link(anchor.deduplicated().rows, anchor.rows)
+    return Linker(targets, rule, bridge_key, carry).link(anchor.deduplicated().rows, anchor.rows)

@@ -1,4 +1,7 @@
-"""Picking the first or best rows of each group, with the choice narrowed before any shuffle."""
+"""Picking the first or best rows of each group, with the choice narrowed before any shuffle.
+
+Both sort by their keys, which is several times faster when the most distinctive key comes first.
+"""
 
 from __future__ import annotations
 

@@ -62,7 +62,7 @@ class _Vetoes:
     def foremost(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of each list named by `registry` and `keys`, the ids that can matter, each at its first `pos`."""
         ids = rows.groupBy("registry", *map(quoted, keys), "record_id").agg(F.expr("min(pos) AS pos"))
-        return top_k(ids, ["registry", *keys], ["pos"], self._depth)
+        return top_k(ids, [*keys, "registry"], ["pos"], self._depth)
 
     def first_allowed(self, wanted: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each `unit` and `registry` in `wanted`, the first id in its list that is not vetoed."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from crossweave.functions.sql import other, quoted
 from crossweave.scratch import Measured, measure, task_count
+from crossweave.settings import shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -21,9 +22,18 @@ class Sides:
 
     @classmethod
     def store(
-        cls, left: DataFrame, right: DataFrame, required: Sequence[str], derived: Sequence[str], **figures: str
+        cls,
+        left: DataFrame,
+        right: DataFrame,
+        required: Sequence[str],
+        derived: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        **figures: str,
     ) -> Sides:
-        """Keep the rows that have a value in all `required` columns, and add the SQL columns `derived`."""
+        """Keep the rows that have a value in all `required` columns, and add the SQL columns `derived`.
+
+        `prepare` adds costly columns, for which the rows are first spread evenly.
+        """
         filled = " AND ".join(f"string({quoted(name)}) != ''" for name in required)
 
         def side(rows: DataFrame, label: str) -> DataFrame:
@@ -31,6 +41,8 @@ class Sides:
             return rows.where(filled).selectExpr(f"{label == 'left'} AS is_left", *derived, *numbered)
 
         both = side(left, "left").unionByName(side(right, "right"), allowMissingColumns=True)
+        if prepare:
+            both = prepare(both.repartition(shuffle_tasks(both.sparkSession)))
         numbered = both.selectExpr("monotonically_increasing_id() AS row_id", "*")
         return cls(measure(numbered, n_left="count_if(is_left)", **figures), left.columns, right.columns)
 

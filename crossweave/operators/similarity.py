@@ -14,11 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.signatures import SIGNATURE_SCHEMA, shortest_uncovered, signatures, tolerance
+from crossweave.functions.signatures import (
+    MOST_KEYS,
+    SIGNATURE_SCHEMA,
+    key_count,
+    shortest_uncovered,
+    signatures,
+    tolerance,
+)
 from crossweave.functions.sql import other, quoted
 from crossweave.functions.text import clean_name_sql, sorted_words_sql
 from crossweave.operators.grams import gram_join
@@ -26,13 +34,19 @@ from crossweave.operators.joins import probe_join
 from crossweave.operators.ranking import top_k
 from crossweave.operators.scoring import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT, score_pairs
 from crossweave.operators.sides import Sides
-from crossweave.scratch import measure, task_count
 
 DEFAULT_CUTOFF = 90
 DEFAULT_LIMIT = 5
 
-_WORD_FORMS = "array_distinct(array(concat_ws(' ', words), concat_ws(' ', array_distinct(words))))"
 _ROW_BYTES = 56
+# For the shared words to nearly make up a name, its other words must fit into its `slack`. So a word
+# that is too long for that must be shared. Without such a word, one of the longest words must be,
+# taking just enough of them to outweigh the slack.
+_TELLING_WORDS = """IF(exists(words, word -> length(word) >= slack),
+    array(transform(filter(words, word -> length(word) >= slack), word -> ' ' || word || ' ')),
+    transform(
+        slice(array_sort(words, (a, b) -> length(b) - length(a)), 1, int(slack * size(words) DIV length(word_set)) + 1),
+        word -> array(' ' || word || ' ')))"""
 
 
 def similar_pairs(
@@ -51,15 +65,17 @@ def similar_pairs(
     """
     if not 1 <= cutoff <= 100:
         raise ValueError(f"cutoff must lie between 1 and 100, not {cutoff}")
-    derived = [
-        f"{clean_name_sql(quoted(on))} AS clean",
-        f"xxhash64({', '.join(['0', *map(quoted, equal)])}) AS block",
-    ]
-    sides = Sides.store(left, right, [on, *equal], derived)
-    names = sides.table.rows.where("clean != ''").selectExpr(
-        "row_id", "is_left", "block", "clean", "length(clean) AS length", f"{sorted_words_sql('clean')} AS words"
+    derived = [f"{quoted(on)} AS name", f"xxhash64({', '.join(['0', *map(quoted, equal)])}) AS block"]
+    sides = Sides.store(
+        left,
+        right,
+        [on, *equal],
+        derived,
+        lambda names: _prepared(names, cutoff),
+        probe_bytes=f"coalesce(sum(IF(is_left, {_ROW_BYTES} * {_most_keys(cutoff)}, 0)), 0)",
+        needle_bytes=f"coalesce(sum(size(needles) * ({_ROW_BYTES}L + octet_length(clean))), 0)",
     )
-    pairs = sides.pairs(_few_edits_apart(names, sides, cutoff).union(_holding_a_part(names, sides, cutoff)), "clean")
+    pairs = sides.pairs(_few_edits_apart(sides, cutoff).union(_holding_a_part(sides, cutoff)), "clean")
     if equal:
         pairs = pairs.where(" AND ".join(f"{quoted(name)} = {quoted(other(name))}" for name in equal))
     if where is not None:
@@ -71,7 +87,7 @@ def similar_pairs(
 def first_positions(rows: DataFrame, on: str, limit: int) -> DataFrame:
     """Each distinct name of each `registry`, with the lowest `limit` values of `pos` as `positions`."""
     named = rows.select("registry", quoted(on), "pos").where(f"{quoted(on)} IS NOT NULL")
-    heads = top_k(named, ["registry", on], ["pos"], limit)
+    heads = top_k(named, [on, "registry"], ["pos"], limit)
     return heads.groupBy("registry", quoted(on)).agg(F.expr("sort_array(collect_list(pos)) AS positions"))
 
 
@@ -90,7 +106,7 @@ def top_matches(
         f"{quoted(other(on))} AS target_name",
         "score",
     )
-    return top_k(matches, ["registry", on], [F.desc("score"), "target_pos"], limit, "match_rank")
+    return top_k(matches, [on, "registry"], [F.desc("score"), "target_pos"], limit, "match_rank")
 
 
 def _least_ratio(cutoff: int, *weights: int) -> int | None:
@@ -101,57 +117,77 @@ def _least_ratio(cutoff: int, *weights: int) -> int | None:
     return next((ratio for ratio in range(cutoff, 101) if round(factor * ratio) >= cutoff), None)
 
 
-def _few_edits_apart(names: DataFrame, sides: Sides, cutoff: int) -> DataFrame:
-    forms = f"array(struct(clean AS form, {tolerance(cutoff)} AS tolerance, false AS any_order))"
+def _prepared(names: DataFrame, cutoff: int) -> DataFrame:
+    """Replace each `name` by its `clean` form, its one or two `word_forms` and its `needles`."""
+    forms = names.selectExpr(
+        "* EXCEPT (name)",
+        f"{clean_name_sql('name')} AS clean",
+        "length(clean) AS length",
+        f"{sorted_words_sql('clean')} AS all_words",
+        "array_distinct(all_words) AS words",
+        "concat_ws(' ', words) AS word_set",
+        "array_distinct(array(concat_ws(' ', all_words), word_set)) AS word_forms",
+    )
+    if by_words := _least_ratio(cutoff, WORD_WEIGHT):
+        slack = f"{2 * tolerance(by_words)} * length(word_set) DIV {200 + tolerance(by_words)}"
+        forms = forms.selectExpr("*", f"{slack} AS slack")
+    needles = f"IF(length = 0, array(), concat({', '.join(_needles(cutoff))})) AS needles"
+    return forms.selectExpr("*", needles).drop("all_words", "words", "word_set")
+
+
+def _most_keys(cutoff: int) -> str:
+    """SQL for a bound on the signature keys of all forms of a name."""
+    lengths = range(1, 201)
+    counts = [key_count(length, tolerance(cutoff)) for length in lengths]
+    by_words = _least_ratio(cutoff, WORD_WEIGHT)
+    word_counts = [key_count(length, tolerance(by_words)) if by_words else 0 for length in lengths]
+    whole, words = (f"coalesce(get(array{(0, *accumulate(each, max))}, length), {MOST_KEYS})" for each in (counts, word_counts))
+    return f"({whole} + size(word_forms) * {words})"
+
+
+def _few_edits_apart(sides: Sides, cutoff: int) -> DataFrame:
+    forms = [f"clean, {tolerance(cutoff)}, false"]
     if by_words := _least_ratio(cutoff, WORD_WEIGHT):
-        form = f"struct(form AS form, {tolerance(by_words)} AS tolerance, true AS any_order)"
-        forms = f"concat({forms}, transform({_WORD_FORMS}, form -> {form}))"
+        forms += [f"get(word_forms, {index}), {tolerance(by_words)}, true" for index in (0, 1)]
 
-    def signed(side: str, count: int) -> DataFrame:
+    def signed(side: str) -> DataFrame:
         return (
-            names.where(side)
-            .selectExpr("row_id", "block", f"inline({forms})")
+            sides.table.rows.where(side)
+            .selectExpr("row_id", "block", f"stack({len(forms)}, {', '.join(forms)}) AS (form, tolerance, any_order)")
+            .where("form != ''")
             .selectExpr("*", "length(form) AS length")
-            .repartition(task_count(names.sparkSession, count, least=10_000), "row_id")
             .mapInArrow(signatures, SIGNATURE_SCHEMA)
+            .selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
         )
 
-    n_left, n_right = sides.counts
-    left = measure(signed("is_left", n_left), n_keys="coalesce(sum(size(keys)), 0)")
-    probes = left.rows.selectExpr(
-        "row_id AS left_id", "length AS left_length", "tally AS left_tally", "explode(keys) AS key"
-    )
-    postings = signed("NOT is_left", n_right).selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
+    probes = signed("is_left").selectExpr("row_id AS left_id", "length AS left_length", "tally AS left_tally", "key")
     least_edits = "greatest(bit_count(tally ^ left_tally), abs(length - left_length))"
     return (
-        probe_join(probes, postings, left.figures["n_keys"] * _ROW_BYTES)
+        probe_join(probes, signed("NOT is_left"), sides.table.figures["probe_bytes"])
         .where(f"200 * {least_edits} <= tolerance * (length + left_length)")
         .selectExpr("left_id", "row_id AS right_id")
     )
 
 
-def _holding_a_part(names: DataFrame, sides: Sides, cutoff: int) -> DataFrame:
-    needles = measure(
-        names.selectExpr("row_id", "is_left", "block", f"posexplode(concat({', '.join(_needles(cutoff))}))").selectExpr(
-            "xxhash64(block, NOT is_left, col.among_long) AS block",
-            "col.parts",
-            "row_id AS needle_id",
-            "pos AS needle_no",
-            "col.shortest",
-            "col.longest",
-            "col.parts[0] AS needle",
-        )
+def _holding_a_part(sides: Sides, cutoff: int) -> DataFrame:
+    names = sides.table.rows
+    needles = names.selectExpr("row_id", "is_left", "block", "posexplode(needles)").selectExpr(
+        "xxhash64(block, NOT is_left, col.among_long) AS block",
+        "col.parts",
+        "row_id AS needle_id",
+        "pos AS needle_no",
+        "is_left AS needle_is_left",
+        "col.shortest",
+        "col.longest",
+        "get(col.parts, 0) AS needle",
     )
-    is_long = f"NOT is_left AND length >= {shortest_uncovered(cutoff)}"
-    texts = names.selectExpr(
-        "*", f"explode(IF({is_long}, array(false, true), array(false))) AS among_long"
-    ).selectExpr(
-        "xxhash64(block, is_left, among_long) AS block", "concat(' ', clean, ' ') AS text", "row_id", "is_left", "length"
-    )
-    verify = "length BETWEEN shortest AND longest AND contains(text, needle)"
-    return gram_join(needles.rows, texts, verify, needle_bytes=needles.bytes, sides=sides.counts).selectExpr(
-        "IF(is_left, row_id, needle_id) AS left_id", "IF(is_left, needle_id, row_id) AS right_id"
+    pools = f"IF(NOT is_left AND length >= {shortest_uncovered(cutoff)}, array(false, true), array(false))"
+    texts = names.selectExpr("*", f"explode({pools}) AS among_long").selectExpr(
+        "xxhash64(block, is_left, among_long) AS block", "' ' || clean || ' ' AS text", "row_id", "is_left", "length"
     )
+    verify = "length BETWEEN shortest AND longest AND contains(text, needle) AND is_left != needle_is_left"
+    held = gram_join(needles, texts, verify, needle_bytes=sides.table.figures["needle_bytes"], sides=sides.counts)
+    return held.selectExpr("IF(is_left, row_id, needle_id) AS left_id", "IF(is_left, needle_id, row_id) AS right_id")
 
 
 def _needles(cutoff: int) -> Iterator[str]:
@@ -169,21 +205,21 @@ def _needles(cutoff: int) -> Iterator[str]:
         return f"{tolerance(ratio)} * length(form) DIV 100"
 
     def uncovered(forms: str, ratio: int) -> str:
-        return f"filter({forms}, form -> is_left AND length(form) >= {shortest_uncovered(ratio)})"
+        return f"IF(is_left AND length >= {shortest_uncovered(ratio)}, {forms}, array())"
 
     pieces = _pieces(uncovered("array(clean)", cutoff), whole_edits(cutoff), any_order=False)
     reach = whole_edits(cutoff, "clean")
     yield _family(pieces, f"length - {reach}", f"length + {reach}", among_long=True)
     if by_words:
-        pieces = _pieces(uncovered(_WORD_FORMS, by_words), whole_edits(by_words), any_order=True)
+        pieces = _pieces(uncovered("word_forms", by_words), whole_edits(by_words), any_order=True)
         yield _family(pieces, *like_length, among_long=True)
-        yield _family(_telling_words(by_words), *like_length)
+        yield _family(_TELLING_WORDS, *like_length)
     if by_window:
         pieces = _pieces("array(clean)", window_edits(by_window), any_order=False)
         yield _family(pieces, "(3 * length + 1) DIV 2", longest)
     if by_word_window:
-        yield _family(_pieces(_WORD_FORMS, window_edits(by_word_window), any_order=True), "1", longest)
-        yield _family("transform(array_distinct(words), word -> array(concat(' ', word, ' ')))", "length", longest)
+        yield _family(_pieces("word_forms", window_edits(by_word_window), any_order=True), "1", longest)
+        yield _family("transform(words, word -> array(' ' || word || ' '))", "length", longest)
 
 
 def _family(alternatives: str, shortest: str, longest: str, among_long: bool = False) -> str:
@@ -197,24 +233,8 @@ def _pieces(forms: str, edits: str, any_order: bool) -> str:
 
     Where the words may have moved, a piece stands for its parts between spaces.
     """
-    count = f"least({edits} + 1, length(form))"
-    start, end = f"int(k * length(form) DIV {count})", f"int((k + 1) * length(form) DIV {count})"
-    piece = f"substring(form, {start} + 1, {end} - {start})"
+    cuts = f"transform({forms}, form -> struct(form AS form, length(form) AS n, least({edits} + 1, length(form)) AS m))"
+    start, end = "int(k * cut.n DIV cut.m)", "int((k + 1) * cut.n DIV cut.m)"
+    piece = f"substring(cut.form, {start} + 1, {end} - {start})"
     parts = f"split({piece}, ' ')" if any_order else f"array({piece})"
-    return f"flatten(transform({forms}, form -> transform(sequence(0, {count} - 1), k -> {parts})))"
-
-
-def _telling_words(ratio: int) -> str:
-    """SQL for the words a partner must have, if the shared words are to reach `ratio` against the name.
-
-    A word longer than the slack must be shared. Without such a word, one of the longest words must
-    be, taking just enough of them to outweigh the slack.
-    """
-    distinct = "array_distinct(words)"
-    total = f"length(concat_ws(' ', {distinct}))"
-    slack = f"({2 * tolerance(ratio)} * {total} DIV {200 + tolerance(ratio)})"
-    ranked = f"sort_array(transform({distinct}, w -> struct(length(w) AS size, concat(' ', w, ' ') AS word)), false)"
-    enough = f"int({slack} * size({distinct}) DIV ({total} + 1)) + 1"
-    return f"""IF(array_max(transform(words, w -> length(w))) >= {slack},
-                  array(filter({ranked}, w -> w.size >= {slack}).word),
-                  transform(slice({ranked}, 1, {enough}), w -> array(w.word)))"""
+    return f"flatten(transform({cuts}, cut -> transform(sequence(0, cut.m - 1), k -> {parts})))"

@@ -125,7 +125,7 @@ def unlinked_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     plants = Plants.load(spark, data_dir)
     rows = stack([target.identified() for target in plants.targets], RULE.columns)
     countries = match_pairs(rows.select("country").distinct(), plants.entso.rows.select("country").distinct(), COUNTRY_RULE)
-    record = ["registry", "record_id"]
+    record = ["record_id", "registry"]
     used = per_registry(plants.link(), plants.targets, record_id="{id}").select(record).distinct()
     in_scope = lookup(keep_first(rows, record, ["pos"]), countries.select("country").distinct(), ["country"], "semi")
     return lookup(in_scope, used, record, "anti").selectExpr(

@@ -47,7 +47,7 @@ def load_bridge(spark: SparkSession, data_dir: str) -> Bridge:
 
 def plant_linker(targets: Sequence[Registry]) -> Linker:
     """Links any rows with a plant name, country and fuel as units are linked."""
-    return Linker.over(targets, RULE, BRIDGE_KEY)
+    return Linker(targets, RULE, BRIDGE_KEY)
 
 
 def renamed_plants(targets: Sequence[Registry], replacements: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ def keep_first_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both targets reduced to the first row of each id, with the columns that linking uses."""
     rows = stack(load_targets(spark, data_dir), [*RULE.columns, BRIDGE_KEY])
-    return keep_first(rows, ["registry", "record_id"], ["pos"])
+    return keep_first(rows, ["record_id", "registry"], ["pos"]).select(rows.columns)
 
 
 def rule_conditions(pairs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ UNION ALL SELECT 'gppd', count(*) FROM gppd"""
 FIRST_UNIT_ROWS = f"{WITH_REGISTRIES} SELECT entso_unit_id, * EXCLUDE (entso_unit_id) FROM units"
 
 FIRST_TARGET_ROWS = f"""{WITH_REGISTRIES}
-SELECT registry, id AS record_id, pos, plant_name, country, unit_fuel, platts_plant_id
+SELECT registry, pos, id AS record_id, plant_name, country, unit_fuel, platts_plant_id
 FROM {first("t", "registry, id")}"""
 
 RULE_CONDITIONS = f"""SELECT pair_id,

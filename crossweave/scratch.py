@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -98,3 +100,10 @@ def task_count(spark: SparkSession, rows: int, least: int = 2_000, most: int = 2
     """Tasks for costly work on `rows` rows: all cores, given between `least` and `most` rows each."""
     cores = spark.sparkContext.defaultParallelism
     return max(1, min(cores, math.ceil(rows / least)), math.ceil(rows / most))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps that each store tables at the same time, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -50,3 +50,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The most rows, of a few numbers each, that a Python task may hold in memory at once."""
     return int(spark.conf.get(TASK_ROWS, "2000000"))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks for a shuffle whose rows are too costly to be merged by their size, as Spark would do."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from crossweave.settings import build_session
+from crossweave.operators import grams
+from crossweave.settings import BROADCAST_BYTES, build_session
 from tests import odd_tables
 
 
@@ -40,6 +41,14 @@ def configure(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["small", "large"])
+def way(request, configure, monkeypatch):
+    """Run as for small inputs, or as for inputs too large to broadcast."""
+    if request.param == "large":
+        configure(BROADCAST_BYTES, -1)
+        monkeypatch.setattr(grams, "UNCOUNTED_PAIRS", -1)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -53,6 +62,11 @@ def odd_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def larger_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"))

@@ -122,3 +122,24 @@ def write_with_odd_rows(source: Path, folder: Path) -> None:
         (folder / f"{name}.parquet").mkdir()
         for part in range(2):
             pq.write_table(arrow_table(name, rows[part::2]), folder / f"{name}.parquet" / f"part-{part}.parquet")
+
+
+def name_variants(seed: int, count: int, words: int = 3) -> list[str]:
+    """Names in a few families, damaged so that their scores crowd around every cutoff."""
+    stock = random.Random(words)
+    families = [
+        ["".join(stock.choices("aeinorstlkż", k=stock.randint(1, 9))) for _ in range(stock.randint(words // 2, words + 1))]
+        for _ in range(4)
+    ]
+    rng, names = random.Random(seed), []
+    for _ in range(count):
+        name = [word for word in rng.choice(families) if rng.random() > 0.3 / words]
+        if rng.random() < 0.3:
+            rng.shuffle(name)
+        name += rng.choice([[], [], [], name[:1], name, ["-"], ["2"], ["power", "station"], rng.choice(families)])
+        letters = list(" ".join(name))
+        for _ in range(rng.choice([0, 0, 1, 1, 2, words // 2])):
+            place = rng.randrange(len(letters) + 1)
+            letters[place : place + rng.randint(0, 1)] = rng.choice(["", " ", "x", "a"])
+        names.append("".join(letters))
+    return names
