@@ -32,8 +32,9 @@ def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number:
     """
 
     def side(registry: Registry, kind: int) -> DataFrame:
-        rows = registry.select([*rule.columns, number])
-        return rows.selectExpr(f"{kind} AS kind", "pos", f"double({quoted(number)}) AS number", *map(quoted, rule.columns))
+        return registry.select([*rule.columns, number]).selectExpr(
+            f"{kind} AS kind", "bigint(pos) AS pos", f"double({quoted(number)}) AS number", *map(quoted, rule.columns)
+        )
 
     rows = materialize(side(left, LEFT).union(side(right, RIGHT)))
     values = ["kind", *rule.columns]
@@ -121,7 +122,7 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
     offered = fronts.selectExpr("group AS partner", "number", "pos")
     nearby = nearby_values(asking, offered, ["partner"], "number")
     # Without a gap only positions count, so each group's two foremost queues give the choice and its rival.
-    foremost = top_k(offered, ["partner"], ["pos"], 2).selectExpr("partner", "number AS other_number", "pos AS other_pos")
+    foremost = top_k(offered, ["partner"], ["pos"], 2).drop("rank").toDF("partner", "other_number", "other_pos")
     by_position = lookup(asking, foremost, ["partner"], "inner").selectExpr("*", "abs(number - other_number) AS gap")
     options = nearby.unionByName(by_position.where("gap IS NULL"))
     choices = materialize(
@@ -135,11 +136,13 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
             "IF(get(best, 1).gap <=> best[0].gap, get(best, 1).other_pos, NULL) AS rival",
         )
     )
+    # A pair of queues is named by its left front row, and each side stops at the other's rival.
+    queue = f"struct({', '.join(_QUEUE)})"
     left = choices.where(f"kind = {LEFT}").selectExpr(
-        "pos AS pair", "wanted AS right_front", "gap", "struct(kind, group, number) AS left_queue", "rival AS right_rival"
+        "pos AS pair", "wanted AS right_front", f"{queue} AS left_queue", "rival AS right_rival", "gap"
     )
     right = choices.where(f"kind = {RIGHT}").selectExpr(
-        "wanted AS pair", "pos AS right_front", "struct(kind, group, number) AS right_queue", "rival AS left_rival"
+        "wanted AS pair", "pos AS right_front", f"{queue} AS right_queue", "rival AS left_rival"
     )
     paired = (
         left.join(right, ["pair", "right_front"])

@@ -94,7 +94,8 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     spellings = names.rows.select("name", "spelling")
     claimers = names.rows.where("n_entries > 0").select("name", "spelling")
     entries = dictionary.join(claimers, "spelling").selectExpr("name", "bigint(pos) AS pos")
-    similar = similar_pairs(claimers, spellings, "spelling", cutoff).selectExpr("name", "other_name AS partner", "score")
+    scored = similar_pairs(claimers, spellings, "spelling", cutoff)
+    similar = scored.selectExpr("name", "other_name AS partner", "score")
     held = names.rows.selectExpr("name AS origin", "name", "inline(heads)")
 
     moved = _replay_all(entries, names.figures["entries"], similar, held, limit).where("origin != name")

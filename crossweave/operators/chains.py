@@ -18,7 +18,7 @@ def follow_chains(replacements: DataFrame) -> DataFrame:
     is `endless`, with no final value. Every value jumps along what the values ahead of it have
     already covered, so a chain of n steps takes about log n passes.
     """
-    first_steps = replacements.selectExpr("old", "new AS reached", "IF(old = new, 0L, 1L) AS steps", "old = new AS ended")
+    first_steps = replacements.selectExpr("old", "new AS reached", "bigint(old != new) AS steps", "old = new AS ended")
     paths = measure(first_steps, open="count_if(NOT ended)")
     open_before = None
     # A pass that ends no chain proves that all the open ones run in circles.

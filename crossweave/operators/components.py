@@ -52,6 +52,14 @@ class Components:
         """Add `component`, a number that two rows share exactly if their nodes are connected."""
         return _relabel(rows.selectExpr("*", f"{quoted(node)} AS component"), "component", self._labels)
 
+    def describe(self, rows: DataFrame, node: str, order_by: str, name: str) -> DataFrame:
+        """Add as `name` the lowest SQL value `order_by` in each row's component, and its rows as `<name>_size`."""
+        members = self.label(rows, node)
+        summary = members.groupBy("component").agg(
+            F.expr(f"min({order_by}) AS {name}"), F.expr(f"count(*) AS {name}_size")
+        )
+        return lookup(members, summary, ["component"]).drop("component")
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = lookup(rows, labels.toDF(column, "_label"), [column])

@@ -79,7 +79,7 @@ def _rarest_gram(needles: DataFrame, text_count: int) -> DataFrame:
     crowded = (
         grams.groupBy("key")
         .agg(F.expr("count(*) AS crowd"))
-        .where(f"crowd > {CROWD}")
+        .where(f"crowd > {max(CROWD, text_count // MAX_HOT_KEYS)}")
         .orderBy(F.desc("crowd"), "key")
         .limit(MAX_HOT_KEYS)
     )

@@ -33,9 +33,10 @@ def lookalike_pairs(left: DataFrame, right: DataFrame, on: str, threshold: float
         keyed("is_left", n_left, "left_id"), keyed("NOT is_left", n_right, "right_id"), n_left * BANDS * _PROBE_BYTES
     )
     trigrams = "array_distinct(transform(sequence(1, length(text) - 2), start -> substring(text, start, 3)))"
-    pairs = sides.pairs(met, trigrams)
+    similarity = "_shared / (size(_left) + size(_right) - _shared)"
     return (
-        pairs.selectExpr("*", "size(array_intersect(_left, _right)) AS _shared")
-        .selectExpr("* EXCEPT (_left, _right, _shared)", "_shared / (size(_left) + size(_right) - _shared) AS similarity")
+        sides.pairs(met, trigrams)
+        .selectExpr("*", "size(array_intersect(_left, _right)) AS _shared")
+        .selectExpr("* EXCEPT (_left, _right, _shared)", f"{similarity} AS similarity")
         .where(f"similarity >= {threshold}D")
     )

@@ -30,27 +30,19 @@ FREQUENT_LEAST = 3
 # A word tells records apart if pairs that differ in it match less often than this.
 TELLING_MATCH_RATE = 0.3
 
+_SIDES = ("", other(""))
+# Where the levels of the name score, and of the log ratio of the capacities, begin.
 _NAME_STEPS = (50, 65, 80, 86, 90, 91, 100)
 _CAPACITY_STEPS = (0.0001, 0.05, 0.12, 0.2, 0.4, 0.8)
 _LEVELS = {
-    "name_level": len(_NAME_STEPS) + 3,
-    "words_level": 2,
-    "country_level": 3,
+    "name_level": len(_NAME_STEPS) + 3,  # missing, an abbreviation, then by score
+    "words_level": 2,  # whether a telling word is on one side only
+    "country_level": 3,  # unknown, different, the same
     "fuel_level": 3,
-    "capacity_level": len(_CAPACITY_STEPS) + 2,
+    "capacity_level": len(_CAPACITY_STEPS) + 2,  # unknown, then by ratio
 }
 
 
-def with_words(records: DataFrame, prefix: str = "") -> DataFrame:
-    """Add the `words` of a record's name, in lower case and without accents."""
-    words = F.regexp_extract_all(without_accents(f"{prefix}name"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return records.withColumn(f"{prefix}words", words)
-
-
-def _array(words: Sequence[str]) -> str:
-    return f"split('{' '.join(words)}', ' ')"
-
-
 @dataclass(frozen=True)
 class Matcher:
     frequent_words: list[str]
@@ -61,9 +53,11 @@ class Matcher:
     @classmethod
     def train(cls, labelled: DataFrame) -> Matcher:
         """Learn from pairs with a non-null `is_match`."""
-        pairs = measure(_prepared(labelled.select(*FIELDS, *map(other, FIELDS), "is_match")))
-        matcher = cls(_frequent_words(pairs.rows, pairs.count))._with_telling_words(pairs.rows)
-        return replace(matcher, weights=fit_level_weights(matcher._levels(pairs.rows), _LEVELS, "is_match"))
+        pairs = measure(_simplified(labelled.select(*FIELDS, *map(other, FIELDS), "is_match"), _SIDES))
+        matcher = cls(_frequent_words(pairs.rows, pairs.count))
+        described = matcher._with_cores(pairs.rows, _SIDES)
+        matcher = matcher._with_telling_words(described)
+        return replace(matcher, weights=fit_level_weights(matcher._levels(described), _LEVELS, "is_match"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Matcher:
@@ -72,69 +66,86 @@ class Matcher:
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=1))
 
-    def core_sql(self, words: str) -> str:
-        """SQL for a name without its frequent words and numbers, unless it has no others."""
-        core = rf"filter(array_except({words}, {_array(self.frequent_words)}), word -> word NOT RLIKE r'\A\d+\z')"
-        return f"coalesce(nullif(concat_ws(' ', {core}), ''), nullif(concat_ws(' ', {words}), ''))"
+    def with_core(self, records: DataFrame) -> DataFrame:
+        """Add `core`: a record's name without accents, numbers and frequent words, if it has others."""
+        return self._with_cores(_simplified(records, [""]), [""]).select(*records.columns, "core")
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add `match_probability`, which is never null."""
         terms = (f"array({', '.join(f'{w}D' for w in weights)})[{name}]" for name, weights in self.weights.items())
-        levels = self._levels(_prepared(pairs))
+        levels = self._levels(self._with_cores(_simplified(pairs, _SIDES), _SIDES))
         return levels.selectExpr(*pairs.columns, f"1 / (1 + exp(-({' + '.join(terms)}))) AS match_probability")
 
-    def _with_cores(self, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumns({f"{side}core": F.expr(self.core_sql(f"{side}words")) for side in ("", "other_")})
+    def _with_cores(self, rows: DataFrame, sides: Sequence[str]) -> DataFrame:
+        def core(words: str) -> str:
+            is_rare = f"word NOT IN ({_listed(self.frequent_words)}) AND btrim(word, '0123456789') != ''"
+            kept = f"IF(exists({words}, word -> {is_rare}), filter({words}, word -> {is_rare}), {words})"
+            return f"IF(size({words}) > 0, concat_ws(' ', {kept}), NULL)"
+
+        return rows.selectExpr("*", *(f"{core(f'{side}words')} AS {side}core" for side in sides))
 
     def _with_telling_words(self, pairs: DataFrame) -> Matcher:
-        differences = (
-            self._with_cores(pairs)
-            .where("core = other_core")
-            .selectExpr("is_match", "posexplode(array(array_except(words, other_words), array_except(other_words, words)))")
-            .selectExpr("is_match", "pos AS side", f"explode(array_intersect(col, {_array(self.frequent_words)})) AS word")
+        one_sided = "array(array_except(words, other_words), array_except(other_words, words))"
+        telling = (
+            pairs.where("core = other_core")
+            .selectExpr("is_match", f"posexplode({one_sided}) AS (side, extra)")
+            .selectExpr("*", "explode(extra) AS word")
+            .where(f"word IN ({_listed(self.frequent_words)})")
+            .groupBy("side", "word")
+            .agg(F.expr("(count_if(is_match) + 0.5) / (count(*) + 1) AS rate"))
+            .where(f"rate < {TELLING_MATCH_RATE}")
+            .collect()
         )
-        rates = differences.groupBy("side", "word").agg(F.expr("(count_if(is_match) + 0.5) / (count(*) + 1) AS rate"))
-        telling = sorted(rates.where(f"rate < {TELLING_MATCH_RATE}").collect())
-        own, others = ([row.word for row in telling if row.side == side] for side in (0, 1))
+        own, others = (sorted(row.word for row in telling if row.side == side) for side in (0, 1))
         return replace(self, telling_words=own, other_telling_words=others)
 
     def _levels(self, pairs: DataFrame) -> DataFrame:
         def steps_passed(value: str, steps: Sequence[float]) -> str:
             return " + ".join(f"int({value} >= {step})" for step in steps)
 
+        def either_way(test, column: str) -> str:
+            return f"({test(column, other(column))} OR {test(other(column), column)})"
+
         def abbreviates(short: str, long: str) -> str:
-            return f"(length({short}) >= 4 AND startswith(regexp_replace({long}, '(?<!^)[aeiouy ]', ''), {short}))"
+            return f"length({short}) >= 4 AND startswith(regexp_replace({long}, '(?<!^)[aeiouy ]', ''), {short})"
+
+        def names_the_same(a: str, b: str) -> str:
+            return rf"contains({a}, {b}) OR contains({a}, regexp_substr({b}, r'\p{{L}}{{6}}'))"
 
-        def stem(country: str) -> str:
-            return rf"nullif(regexp_extract({country}, r'\p{{L}}{{6}}', 0), '')"
+        def has_alone(words: str, others: str, listed: Sequence[str]) -> str:
+            return f"exists({words}, word -> word IN ({_listed(listed)}) AND NOT array_contains({others}, word))"
 
-        spread = "abs(ln(capacity) - ln(other_capacity))"
-        return score_pairs(self._with_cores(pairs), "core", "other_core", cleaned=True).selectExpr(
+        return score_pairs(pairs, "core", "other_core", cleaned=True).selectExpr(
             "*",
             f"""CASE WHEN core IS NULL OR other_core IS NULL THEN 0
-                WHEN score < 90 AND ({abbreviates("core", "other_core")} OR {abbreviates("other_core", "core")}) THEN 1
-                ELSE 2 + {steps_passed("score", _NAME_STEPS)} END AS name_level""",
-            f"""IF(arrays_overlap(array_except(words, other_words), {_array(self.telling_words)})
-                OR arrays_overlap(array_except(other_words, words), {_array(self.other_telling_words)}), 1, 0)
-                AS words_level""",
+                     WHEN score < 90 AND {either_way(abbreviates, "core")} THEN 1
+                     ELSE 2 + {steps_passed("score", _NAME_STEPS)} END AS name_level""",
+            f"""IF({has_alone("words", "other_words", self.telling_words)}
+                   OR {has_alone("other_words", "words", self.other_telling_words)}, 1, 0) AS words_level""",
             f"""CASE WHEN land IS NULL OR other_land IS NULL THEN 0
-                WHEN least(length(land), length(other_land)) <= 3 AND land != other_land THEN 0
-                WHEN contains(land, other_land) OR contains(other_land, land)
-                  OR contains(land, {stem("other_land")}) OR contains(other_land, {stem("land")}) THEN 2
-                ELSE 1 END AS country_level""",
+                     WHEN least(length(land), length(other_land)) <= 3 AND land != other_land THEN 0
+                     WHEN {either_way(names_the_same, "land")} THEN 2 ELSE 1 END AS country_level""",
             "coalesce(1 + int(lower(trim(fuel)) = lower(trim(other_fuel))), 0) AS fuel_level",
-            f"coalesce(1 + {steps_passed(spread, _CAPACITY_STEPS)}, 0) AS capacity_level",
+            "abs(ln(capacity) - ln(other_capacity)) AS log_ratio",
+            f"coalesce(1 + {steps_passed('log_ratio', _CAPACITY_STEPS)}, 0) AS capacity_level",
         )
 
 
-def _prepared(pairs: DataFrame) -> DataFrame:
-    lands = {f"{side}land": without_accents(f"{side}country") for side in ("", "other_")}
-    return with_words(with_words(pairs.withColumns(lands)), "other_")
+def _listed(words: Sequence[str]) -> str:
+    """Words hold only letters and digits. The empty one keeps an empty list valid SQL."""
+    return ", ".join(f"'{word}'" for word in ["", *words])
+
+
+def _simplified(rows: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Add each side's `words`, and its country as `land`, in lower case and without accents."""
+    word = F.lit(r"[\p{L}\p{N}]+")
+    words = {f"{side}words": F.regexp_extract_all(without_accents(f"{side}name"), word, 0) for side in sides}
+    return rows.withColumns(words | {f"{side}land": without_accents(f"{side}country") for side in sides})
 
 
 def _frequent_words(pairs: DataFrame, count: int) -> list[str]:
     """Words that come with many different others. One name in many pairs makes no word frequent."""
-    longest_other = "array_max(transform(array_remove(words, word), w -> struct(length(w), w))).w"
+    longest_other = "array_max(transform(array_remove(words, word), w -> struct(length(w) AS size, w AS text))).text"
     company = (
         pairs.selectExpr("explode(array(words, other_words)) AS words")
         .distinct()

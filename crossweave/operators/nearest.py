@@ -39,9 +39,10 @@ def nearby_values(queries: DataFrame, values: DataFrame, on: Sequence[str], numb
             fullest="coalesce(max(_size), 0)",
         )
         # The ends of a span are real values, so no span farther than the closest end can hold a winner.
+        closest_end = f"array_min(transform(_spans, s -> least(abs({x} - s._low), abs({x} - s._high))))"
         walking = (
             lookup(walking, spans.rows.drop("_size"), [*on, "_cell"], "inner")
-            .selectExpr("*", f"array_min(transform(_spans, s -> least(abs({x} - s._low), abs({x} - s._high)))) AS _reach")
+            .selectExpr("*", f"{closest_end} AS _reach")
             .selectExpr(
                 "* EXCEPT (_cell, _spans, _reach)",
                 f"explode_outer(filter(_spans, s -> greatest(s._low - {x}, {x} - s._high) <= _reach)._child) AS _cell",

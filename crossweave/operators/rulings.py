@@ -99,8 +99,5 @@ def _bridged_ids(half_linked: DataFrame, bridge: Bridge, vetoes: _Vetoes) -> Dat
 def _merge(targets: Sequence[Registry], *sources: DataFrame) -> DataFrame:
     """One row per `unit`, with each target's id from the first source that has one."""
     ranked = (rows.selectExpr("unit", "registry", "record_id", f"{rank} AS rank") for rank, rows in enumerate(sources))
-    ids = (
-        f"min_by(record_id, IF(registry = '{target.name}' AND record_id IS NOT NULL, rank, NULL)) AS {quoted(target.id)}"
-        for target in targets
-    )
-    return reduce(DataFrame.union, ranked).groupBy("unit").agg(*map(F.expr, ids))
+    ids = (f"min_by(record_id, IF(registry = '{each.name}', rank, NULL)) AS {quoted(each.id)}" for each in targets)
+    return reduce(DataFrame.union, ranked).where("record_id IS NOT NULL").groupBy("unit").agg(*map(F.expr, ids))

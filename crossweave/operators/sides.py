@@ -58,16 +58,16 @@ class Sides:
         `compared` of the two rows as `_left` and `_right`.
         """
         rows = self.table.rows
-        left = (f"left_{index} AS {quoted(name)}" for index, name in enumerate(self.left_columns))
-        right = (f"right_{index} AS {quoted(other(name))}" for index, name in enumerate(self.right_columns))
-        return (
-            candidates.select("left_id", "right_id")
-            .repartition(task_count(rows.sparkSession, self.table.count), "left_id", "right_id")
-            .distinct()
-            .join(rows.where("is_left").selectExpr("row_id AS left_id", *left, f"{compared} AS _left"), "left_id")
-            .join(rows.where("NOT is_left").selectExpr("row_id AS right_id", *right, f"{compared} AS _right"), "right_id")
-            .drop("left_id", "right_id")
-        )
+        pairs = candidates.select("left_id", "right_id").distinct()
+        tasks = task_count(rows.sparkSession, self.table.count, least=10_000)
+        if 1 < tasks <= shuffle_tasks(rows.sparkSession):
+            # Left alone, Spark would merge this few bytes into a single task.
+            pairs = pairs.repartition(tasks, "left_id", "right_id")
+        for side, names in (("left", self.left_columns), ("right", map(other, self.right_columns))):
+            own = (f"{side}_{index} AS {quoted(name)}" for index, name in enumerate(names))
+            members = rows.where(f"is_left = {side == 'left'}")
+            pairs = pairs.join(members.selectExpr(f"row_id AS {side}_id", *own, f"{compared} AS _{side}"), f"{side}_id")
+        return pairs.drop("left_id", "right_id")
 
     def restored(self, prefix: str) -> list[str]:
         """SQL for the inputs' columns, from a self-join whose second half has `prefix` on its names."""

@@ -141,7 +141,9 @@ def _most_keys(cutoff: int) -> str:
     counts = [key_count(length, tolerance(cutoff)) for length in lengths]
     by_words = _least_ratio(cutoff, WORD_WEIGHT)
     word_counts = [key_count(length, tolerance(by_words)) if by_words else 0 for length in lengths]
-    whole, words = (f"coalesce(get(array{(0, *accumulate(each, max))}, length), {MOST_KEYS})" for each in (counts, word_counts))
+    whole, words = (
+        f"coalesce(get(array{(0, *accumulate(each, max))}, length), {MOST_KEYS})" for each in (counts, word_counts)
+    )
     return f"({whole} + size(word_forms) * {words})"
 
 

@@ -16,7 +16,7 @@ from crossweave.operators.registry import per_registry, stack
 from crossweave.operators.reports import unmatched
 from crossweave.operators.scoring import score_pairs
 from crossweave.plans.plants import BRIDGE_KEY, COUNTRY_RULE, CROSSWALK, RULE, Plants
-from crossweave.scratch import materialize
+from crossweave.scratch import materialize, side_by_side
 from crossweave.sources.tables import REVIEW_PAIRS, read_table
 
 SAMPLE_SIZE = 10
@@ -44,16 +44,13 @@ def unmatched_units(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = materialize(unmatched(plants.link(), plants.targets).select("entso_unit_id", "registry", *RULE.columns))
     wanted = gaps.select(RULE.columns).dropna().distinct()
     offered = stack(plants.targets, RULE.columns).select("registry", *RULE.columns).distinct()
-
-    countries = (
-        match_pairs(wanted.select("country").distinct(), offered.select("registry", "country").distinct(), COUNTRY_RULE)
-        .selectExpr("other_registry AS registry", "country", "true AS country_known")
-        .distinct()
+    lands = (wanted.select("country").distinct(), offered.select("registry", "country").distinct())
+    by_country, by_name = side_by_side(
+        spark, lambda: match_pairs(*lands, COUNTRY_RULE), lambda: match_pairs(wanted, offered, replace(RULE, equal=()))
     )
-    names = (
-        match_pairs(wanted, offered, replace(RULE, equal=()))
-        .groupBy(F.expr("other_registry AS registry"), *RULE.columns)
-        .agg(F.expr("bool_or(unit_fuel <=> other_unit_fuel) AS fuel_known"))
+    countries = by_country.selectExpr("other_registry AS registry", "country", "true AS country_known").distinct()
+    names = by_name.groupBy(F.expr("other_registry AS registry"), *RULE.columns).agg(
+        F.expr("bool_or(unit_fuel <=> other_unit_fuel) AS fuel_known")
     )
     return lookup(lookup(gaps, countries, ["registry", "country"]), names, ["registry", *RULE.columns]).selectExpr(
         *gaps.columns,
@@ -81,7 +78,8 @@ def ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS n_plants"), F.expr("sort_array(collect_list(struct(pos, plant))).plant AS plant_ids"))
         .where("n_plants > 1")
     )
-    return lookup(plants.units, rivals, RULE.columns, "inner").select("entso_unit_id", "registry", "n_plants", "plant_ids")
+    torn = lookup(plants.units, rivals, RULE.columns, "inner")
+    return torn.select("entso_unit_id", "registry", "n_plants", "plant_ids")
 
 
 def bridge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +122,10 @@ def unlinked_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target records in the anchor's countries that no unit maps to."""
     plants = Plants.load(spark, data_dir)
     rows = stack([target.identified() for target in plants.targets], RULE.columns)
-    countries = match_pairs(rows.select("country").distinct(), plants.entso.rows.select("country").distinct(), COUNTRY_RULE)
+    lands = (each.select("country").distinct() for each in (rows, plants.entso.rows))
+    countries, links = side_by_side(spark, lambda: match_pairs(*lands, COUNTRY_RULE), plants.link)
     record = ["record_id", "registry"]
-    used = per_registry(plants.link(), plants.targets, record_id="{id}").select(record).distinct()
+    used = per_registry(links, plants.targets, record_id="{id}").select(record).distinct()
     in_scope = lookup(keep_first(rows, record, ["pos"]), countries.select("country").distinct(), ["country"], "semi")
     return lookup(in_scope, used, record, "anti").selectExpr(
         "registry", "record_id AS target_id", "plant_name", "country", "unit_fuel AS fuel"
@@ -149,14 +148,17 @@ def capacity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the gppd links against the labelled pairs, without and with the bridge."""
-    links = Plants.load(spark, data_dir).link().selectExpr("entso_unit_id", "gppd_direct AS direct", "gppd_plant_id AS final")
+    units = Plants.load(spark, data_dir).link()
+    links = units.selectExpr("entso_unit_id", "gppd_direct AS direct", "gppd_plant_id AS final")
     labelled = read_table(spark, data_dir, REVIEW_PAIRS).select("entso_unit_id", "gppd_plant_id", "is_match").dropna()
 
     def confusion(phase: str) -> str:
         predicted = f"({phase} <=> gppd_plant_id)"
         return f"""struct('{phase}' AS phase,
-            count_if({predicted} AND is_match) AS true_pos, count_if({predicted} AND NOT is_match) AS false_pos,
-            count_if(NOT {predicted} AND is_match) AS false_neg, count_if(NOT {predicted} AND NOT is_match) AS true_neg)"""
+            count_if({predicted} AND is_match) AS true_pos,
+            count_if({predicted} AND NOT is_match) AS false_pos,
+            count_if(NOT {predicted} AND is_match) AS false_neg,
+            count_if(NOT {predicted} AND NOT is_match) AS true_neg)"""
 
     return (
         lookup(labelled, links, ["entso_unit_id"])

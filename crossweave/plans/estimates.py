@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.functions.text import clean_name
-from crossweave.operators.containment import match_pairs
 from crossweave.operators.joins import lookup
 from crossweave.operators.lookalikes import lookalike_pairs
 from crossweave.operators.registry import per_registry, stack
-from crossweave.plans.fuzzy import similar_descriptions
+from crossweave.plans.fuzzy import overlapping_and_similar
 from crossweave.plans.plants import RULE, Plants
 from crossweave.scratch import materialize, measure
 from crossweave.sources.tables import ENTSO, GPPD, read_table
@@ -37,9 +36,8 @@ def approx_registry_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     registries = Plants.load(spark, data_dir).all
     labels = sorted(registry.name for registry in registries)
     names = stack(registries, ["plant_name"]).select("registry", clean_name("plant_name").alias("name"))
-    sketches = names.selectExpr(
-        *(f"hll_sketch_agg(IF(registry = '{label}' AND name != '', name, NULL), {SKETCH_BITS}) AS {label}" for label in labels)
-    )
+    own_names = {label: f"IF(registry = '{label}' AND name != '', name, NULL)" for label in labels}
+    sketches = names.selectExpr(*(f"hll_sketch_agg({own_names[label]}, {SKETCH_BITS}) AS {label}" for label in labels))
     pairs = (
         f"""struct('{left}' AS left_registry, '{right}' AS right_registry,
                    hll_sketch_estimate({left}) AS left_names, hll_sketch_estimate({right}) AS right_names,
@@ -64,9 +62,10 @@ def estimate_match_rate(spark: SparkSession, data_dir: str, sample_units: int =
     def found(pairs: DataFrame, directly: bool) -> DataFrame:
         return pairs.selectExpr("other_registry AS registry", *sample.columns, f"{directly} AS direct")
 
+    overlapping, similar = overlapping_and_similar(sample, targets)
     totals = (
-        found(match_pairs(sample, targets, RULE), directly=True)
-        .union(found(similar_descriptions(sample, targets), directly=False))
+        found(overlapping, directly=True)
+        .union(found(similar, directly=False))
         .groupBy("registry", *sample.columns)
         .agg(F.expr("bool_or(direct) AS direct"))
         .groupBy("registry")

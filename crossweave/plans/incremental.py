@@ -6,8 +6,6 @@ applies only the changes that are newer than what the tables hold.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from crossweave.operators.linkage import Linker
 from crossweave.operators.ordered import Ordering
 from crossweave.operators.ranking import keep_last
 from crossweave.plans.plants import BRIDGE_KEY, CROSSWALK, RULE, TARGET_IDS, Plants, load_registry, plant_linker
-from crossweave.scratch import materialize, measure, scratch_path
+from crossweave.scratch import materialize, scratch_path, side_by_side
 from crossweave.sources.stored import KeyedTable, replace_table
 from crossweave.sources.tables import ENTSO, ENTSO_CHANGES, GPPD_CHANGES, read_table
 
@@ -32,8 +30,7 @@ def merge_unit_changes(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_path(spark, "anchor")
     changes = read_table(spark, data_dir, ENTSO_CHANGES)
     units = KeyedTable(spark, f"{output}/units", [UNIT])
-    if not units.exists():
-        units.create(unchanged(load_registry(spark, data_dir, ENTSO).deduplicated().rows.drop("pos")))
+    units.seed(lambda: unchanged(load_registry(spark, data_dir, ENTSO).deduplicated().rows.drop("pos")))
     KeyedTable(spark, f"{output}/without_id", ["change_id"]).upsert(changes.where(f"{UNIT} IS NULL").distinct())
     units.upsert(newer_changes(changes.drop("received_at"), units.read(), UNIT))
     return current(units.read())
@@ -42,8 +39,7 @@ def merge_unit_changes(spark: SparkSession, data_dir: str, output: str | None =
 def stored_crosswalk(plants: Plants, path: str, linker: Linker) -> KeyedTable:
     """The crosswalk table at `path`, first made by a full run if there is none."""
     table = KeyedTable(plants.entso.rows.sparkSession, path, [UNIT])
-    if not table.exists():
-        table.create(unchanged(linker.link(plants.units, plants.entso.rows).select(CROSSWALK)))
+    table.seed(lambda: unchanged(linker.link(plants.units, plants.entso.rows).select(CROSSWALK)))
     return table
 
 
@@ -88,20 +84,19 @@ def relink_after_plant_changes(spark: SparkSession, data_dir: str, output: str |
     output = output or scratch_path(spark, "relinked")
     plants = Plants.load(spark, data_dir)
     crosswalk = KeyedTable(spark, f"{output}/crosswalk", [UNIT])
-    if not crosswalk.exists():
-        crosswalk.create(plants.link().select(*CROSSWALK, *RULE.columns))
     gppd = KeyedTable(spark, f"{output}/gppd", ["gppd_plant_id"])
-    if not gppd.exists():
-        gppd.create(unchanged(plants.gppd.rows.withColumn("pos", F.expr("CAST(pos AS decimal(21))"))))
+    side_by_side(
+        spark,
+        lambda: crosswalk.seed(lambda: plants.link().select(*CROSSWALK, *RULE.columns)),
+        lambda: gppd.seed(lambda: unchanged(plants.gppd.rows.withColumn("pos", F.col("pos").cast("decimal(21)")))),
+    )
 
     old_rows = gppd.read()
     newer = newer_changes(read_table(spark, data_dir, GPPD_CHANGES).drop("received_at"), old_rows, "gppd_plant_id")
-    places = old_rows.groupBy("gppd_plant_id").agg(F.expr("min(pos) AS pos"))
-    new_rows = materialize(
-        newer.join(places, "gppd_plant_id", "left").withColumn("pos", F.expr(f"coalesce(pos, {_AFTER_ALL_ROWS} + change_id)"))
-    )
+    placed = newer.join(old_rows.groupBy("gppd_plant_id").agg(F.expr("min(pos) AS pos")), "gppd_plant_id", "left")
+    new_rows = materialize(placed.withColumn("pos", F.expr(f"coalesce(pos, {_AFTER_ALL_ROWS} + change_id)")))
     kept_rows = lookup(old_rows, new_rows.select("gppd_plant_id"), ["gppd_plant_id"], "anti")
-    updated = replace(plants.gppd, rows=kept_rows.unionByName(new_rows).where("NOT is_delete"))
+    updated = plants.gppd.with_rows(kept_rows.unionByName(new_rows).where("NOT is_delete"))
 
     ids = f"array({', '.join(TARGET_IDS)})"
     affected = _affected_units(crosswalk.read(), plants, old_rows, new_rows)
@@ -142,7 +137,7 @@ def crosswalk_history(spark: SparkSession, data_dir: str, output: str | None = N
     ids = f"IF(is_delete, NULL, struct({', '.join(TARGET_IDS)})) AS ids"
     linked = materialize(linked.selectExpr(UNIT, "changed_at", in_time.block, ids))
 
-    turns = materialize(in_time.previous(linked, "ids", "ids_before").where("NOT ids <=> ids_before").drop("ids_before"))
+    turns = materialize(in_time.previous(linked, "ids", "before").where("NOT ids <=> before").drop("before"))
     periods = materialize(in_time.following(turns, "changed_at", "valid_to").where("ids IS NOT NULL"))
     history = in_time.running_total(periods, "1", "version_no").selectExpr(
         UNIT, "int(version_no) AS version_no", "changed_at AS valid_from", "valid_to", "ids.*"

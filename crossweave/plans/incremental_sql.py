@@ -22,7 +22,8 @@ MERGED_UNITS = f"{_WITH_MERGED} SELECT * FROM merged"
 MERGED_CROSSWALK = f"{_WITH_MERGED} SELECT {IDS}, last_change_id FROM {linked('numbered')}"
 
 CROSSWALK_DIFFERENCE = f"""{_WITH_MERGED}
-SELECT entso_unit_id, CASE WHEN a.pos IS NULL THEN 'inserted' WHEN b.pos IS NULL THEN 'deleted' ELSE 'updated' END AS effect,
+SELECT entso_unit_id,
+       CASE WHEN a.pos IS NULL THEN 'inserted' WHEN b.pos IS NULL THEN 'deleted' ELSE 'updated' END AS effect,
        a.platts_unit_id AS old_platts_unit_id, a.gppd_plant_id AS old_gppd_plant_id,
        b.platts_unit_id AS new_platts_unit_id, b.gppd_plant_id AS new_gppd_plant_id
 FROM links a FULL JOIN {linked("numbered")} b USING (entso_unit_id)

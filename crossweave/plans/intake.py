@@ -53,8 +53,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
     parsed = materialize(_parsed_lines(spark, data_dir))
     for layout in REGISTRIES:
         replace_table(as_registry(parsed.where("flaw IS NULL"), layout), table_path(output, layout))
-    flawed = parsed.where("flaw IS NOT NULL").selectExpr("line_id", "registry", "file_name", "flaw AS reason", "raw_line")
-    return replace_table(flawed, f"{output}/quarantine.parquet")
+    lines = parsed.selectExpr("line_id", "registry", "file_name", "flaw AS reason", "raw_line")
+    return replace_table(lines.where("reason IS NOT NULL"), f"{output}/quarantine.parquet")
 
 
 def export_registry_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from crossweave.functions.sql import other
 from crossweave.operators.estimation import fit_agreement_weights
 from crossweave.operators.joins import lookup, spread_join
-from crossweave.operators.matcher import FIELDS, Matcher, with_words
+from crossweave.operators.matcher import FIELDS, Matcher
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ranking import keep_first, top_k
 from crossweave.operators.registry import Registry
 from crossweave.operators.similarity import similar_pairs
 from crossweave.plans.plants import RULE, load_registry
 from crossweave.plans.steps import rule_conditions
-from crossweave.scratch import materialize, scratch_path
+from crossweave.scratch import materialize, scratch_path, side_by_side
+from crossweave.settings import shuffle_tasks
 from crossweave.sources.stored import replace_table
 from crossweave.sources.tables import ENTSO, GPPD, REVIEW_PAIRS, read_table
 
@@ -77,27 +78,16 @@ def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | No
     A unit is compared with the plants of a similar core name. Of the plants that share a name,
     country and fuel, those nearest in capacity and the first one stand for the rest.
     """
-    matcher = _train(_pairs(spark, data_dir))
     entso, gppd = (load_registry(spark, data_dir, layout) for layout in (ENTSO, GPPD))
-    units = materialize(_records(entso.deduplicated()))
-    plants = materialize(keep_first(_records(gppd.identified()), FIELDS, ["pos"]))
-    description = [name for name in FIELDS if name != "capacity"]
-    partner = [*map(other, description)]
-
-    def cores(records: DataFrame) -> DataFrame:
-        described = with_words(records.select(description).distinct())
-        return described.selectExpr(*description, f"{matcher.core_sql('words')} AS core")
-
-    similar = materialize(similar_pairs(cores(units), cores(plants), "core", CANDIDATE_CUTOFF).select(*description, *partner))
-    asked = materialize(spread_join(units.select(FIELDS).distinct(), similar, description))
-    offered = plants.withColumnsRenamed(dict(zip(description, partner)))
-    first = keep_first(plants, description, ["pos"])
-    candidates = nearby_values(asked, offered, partner, "capacity").drop("gap").unionByName(
-        lookup(asked, first.toDF(*map(other, first.columns)), partner, "inner")
+    matcher, units, plants = side_by_side(
+        spark,
+        lambda: _train(_pairs(spark, data_dir)),
+        lambda: materialize(_records(entso.deduplicated())),
+        lambda: materialize(keep_first(_records(gppd.identified()), FIELDS, ["pos"])),
     )
-    likely = matcher.score(candidates.distinct()).where("match_probability >= 0.5")
-    best = keep_first(likely.selectExpr("*", "-match_probability AS doubt"), FIELDS, ["doubt", "other_pos"])
-    links = lookup(units, best, FIELDS).selectExpr(
+    scored = matcher.score(_candidates(matcher, units, plants).repartition(shuffle_tasks(spark)))
+    best = keep_first(scored.selectExpr("*", "-match_probability AS doubt"), FIELDS, ["doubt", "other_pos"])
+    links = lookup(units, best.where("match_probability >= 0.5"), FIELDS).selectExpr(
         "record_id AS entso_unit_id", "other_record_id AS gppd_plant_id", "match_probability"
     )
     return replace_table(links, output or scratch_path(spark, "learned-links"))
@@ -105,3 +95,16 @@ def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | No
 
 def _records(registry: Registry) -> DataFrame:
     return registry.select([*RULE.columns, "plant_capacity"]).drop("registry").toDF("pos", "record_id", *FIELDS)
+
+
+def _candidates(matcher: Matcher, units: DataFrame, plants: DataFrame) -> DataFrame:
+    description = ["name", "country", "fuel"]
+    partner = [*map(other, description)]
+    cores = (matcher.with_core(records.select(description).distinct()) for records in (units, plants))
+    similar = materialize(similar_pairs(*cores, "core", CANDIDATE_CUTOFF).select(*description, *partner))
+    asked = spread_join(units.select(FIELDS).distinct(), similar, description)
+
+    nearest = nearby_values(asked, plants.withColumnsRenamed(dict(zip(description, partner))), partner, "capacity")
+    first = keep_first(plants, description, ["pos"])
+    earliest = lookup(asked, first.toDF(*map(other, first.columns)), partner, "inner")
+    return nearest.drop("gap").unionByName(earliest).distinct()

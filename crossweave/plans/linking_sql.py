@@ -8,7 +8,8 @@ def _literal_overlap(a: str, b: str) -> str:
 
 
 def _cell(value: str) -> str:
-    return rf"""IF(regexp_matches({value}, '[",\r\n]'), '"' || replace({value}, '"', '""') || '"', coalesce({value}, ''))"""
+    in_quotes = f"""('"' || replace({value}, '"', '""') || '"')"""
+    return rf"""IF(regexp_matches({value}, '[",\r\n]'), {in_quotes}, coalesce({value}, ''))"""
 
 
 CROSSWALK = f"{WITH_LINKS} SELECT {IDS} FROM links"

@@ -24,6 +24,7 @@ COUNTRY_RULE = MatchRule(overlap=("country",))
 BRIDGE_KEY = "platts_plant_id"
 TARGET_IDS = ["platts_unit_id", "gppd_plant_id"]
 CROSSWALK = ["entso_unit_id", *TARGET_IDS]
+CROSSWALK_DDL = ", ".join(f"{name} string" for name in CROSSWALK)
 
 _IDS = {ENTSO.name: "entso_unit_id", PLATTS.name: "platts_unit_id", GPPD.name: "gppd_plant_id"}
 _OWN_COLUMNS = {GPPD.name: {"country": "country_long", "unit_fuel": "plant_primary_fuel"}}

@@ -13,7 +13,7 @@ from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry, per_registry, stack
 from crossweave.plans.plants import BRIDGE_KEY, COUNTRY_RULE, RULE, Plants, load_targets
-from crossweave.scratch import materialize
+from crossweave.scratch import materialize, side_by_side
 
 CATCH_ALL_LEAST = 10
 
@@ -127,10 +127,15 @@ def bridge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     platts, gppd = (target.select(by_name.columns) for target in load_targets(spark, data_dir))
     held = materialize(platts.where(f"{BRIDGE_KEY} IS NOT NULL").groupBy(by_name.columns).count())
 
-    graded = lookup(gppd, held.groupBy(BRIDGE_KEY).agg(F.expr("sum(count) AS n_rows")), [BRIDGE_KEY])
-    for rule, mark in ((by_name, "name_agrees"), (by_country, "country_agrees")):
+    def agreeing(rule: MatchRule, mark: str) -> DataFrame:
         pairs = match_pairs(gppd.select(rule.columns).distinct(), held.select(rule.columns).distinct(), rule)
-        graded = lookup(graded, pairs.selectExpr(*rule.columns, f"true AS {mark}").distinct(), rule.columns)
+        return pairs.selectExpr(*rule.columns, f"true AS {mark}").distinct()
+
+    names, countries = side_by_side(
+        spark, lambda: agreeing(by_name, "name_agrees"), lambda: agreeing(by_country, "country_agrees")
+    )
+    counted = lookup(gppd, held.groupBy(BRIDGE_KEY).agg(F.expr("sum(count) AS n_rows")), [BRIDGE_KEY])
+    graded = lookup(lookup(counted, names, by_name.columns), countries, by_country.columns)
     return graded.selectExpr(
         "pos",
         "record_id AS gppd_plant_id",

@@ -4,8 +4,9 @@ from crossweave.plans.plants_sql import WITH_REGISTRIES, fold, overlap
 from crossweave.sources.tables import REGISTRIES
 
 COLUMN_PROFILE = "\nUNION ALL\n".join(
-    rf"""SELECT '{layout.name}' AS registry, '{name}' AS column_name, count(*) AS n_rows, count(*) - count(v) AS n_missing,
-       count(DISTINCT v) AS n_distinct, count(*) FILTER (regexp_matches(v, '[%_]')) AS n_wildcard,
+    rf"""SELECT '{layout.name}' AS registry, '{name}' AS column_name, count(*) AS n_rows,
+       count(*) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct,
+       count(*) FILTER (regexp_matches(v, '[%_]')) AS n_wildcard,
        count(*) FILTER (regexp_matches(v, '[^\x00-\x7F]')) AS n_non_ascii,
        count(*) FILTER (regexp_matches(v, '\A[ \t]|[ \t]\z')) AS n_padded, max(length(v))::INTEGER AS max_length
 FROM (SELECT nullif({name}, '') AS v FROM {layout.name})"""

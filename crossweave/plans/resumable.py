@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crossweave.operators.joins import lookup
-from crossweave.operators.ordered import Ordering
+from crossweave.operators.linkage import Linker
 from crossweave.plans.plants import TARGET_IDS, Plants, plant_linker
-from crossweave.scratch import materialize, measure, scratch_path, scratch_scope
+from crossweave.scratch import measure, scratch_path, scratch_scope
 from crossweave.sources.stored import read_or_empty, replace_partitions
 
 # A folder name for any country, distinct even where spellings differ only in case or spaces.
@@ -40,20 +41,23 @@ class CountryCrosswalk:
         that many groups, for one that has to fit into a time slot.
         """
         with scratch_scope(self.spark):
-            units = materialize(lookup(plants.units, self.complete_countries(), ["country"], "anti"))
-            in_turn = Ordering([], "country")
-            numbered = in_turn.running_total(in_turn.cut(units.select("country").distinct()), "1", "number")
-            groups = measure(numbered.selectExpr("country", f"(number - 1) % {steps} AS step"))
-            due = range(min(steps, groups.count))[:stop_after]
+            missing = lookup(plants.units, self.complete_countries(), ["country"], "anti")
+            units = measure(
+                missing.selectExpr("*", f"pmod(xxhash64(country), {steps}) AS step"),
+                steps="to_json(sort_array(collect_set(step)))",
+            )
+            due = json.loads(units.figures["steps"])[:stop_after]
             linker = plant_linker(plants.targets)
             if len(due) > 1:
                 linker = linker.stored()
             for step in due:
-                countries = groups.rows.where(f"step = {step}").select("country")
-                with scratch_scope(self.spark):
-                    links = linker.link(lookup(units, countries, ["country"], "semi"))
-                    replace_partitions(links.selectExpr(*_LINK_COLUMNS, _FOLDER), f"{self.path}/links", "country_folder")
-                countries.write.mode("append").parquet(f"{self.path}/complete")
+                self._store(units.rows.where(f"step = {step}"), linker)
+
+    def _store(self, units: DataFrame, linker: Linker) -> None:
+        with scratch_scope(self.spark):
+            links = linker.link(units).selectExpr(*_LINK_COLUMNS, _FOLDER)
+            replace_partitions(links, f"{self.path}/links", "country_folder")
+        units.select("country").distinct().write.mode("append").parquet(f"{self.path}/complete")
 
 
 def link_resumable_by_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

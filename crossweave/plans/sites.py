@@ -1,9 +1,9 @@
 """Breaking clusters of records up into sites that each hold one real plant.
 
 A cluster follows every match and key, so one generic name or wrong key glues plants together. A
-site is built the other way round. The platts rows of one plant key form a core, and every other
-record attaches to at most one partner in its cluster, on evidence that a generic name cannot give.
-No site can therefore hold two platts plants.
+site is built the other way. The platts rows of one plant key form a core, and every other record
+attaches to at most one partner in its cluster, on evidence that a generic name cannot give. No
+site can therefore hold two platts plants.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from crossweave.operators.ranking import keep_first
 from crossweave.operators.scoring import score_pairs
 from crossweave.operators.similarity import similar_pairs
 from crossweave.operators.words import split_names
-from crossweave.plans.clusters import clustered_records, describe_components
+from crossweave.plans.clusters import clustered_records
 from crossweave.plans.plants import BRIDGE_KEY, Plants
 from crossweave.scratch import materialize
 
@@ -33,75 +33,84 @@ def split_overmerged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cluster and a site are each named by their lowest record, by registry and then `pos`.
     """
-    records = materialize(_with_name_parts(materialize(clustered_records(Plants.load(spark, data_dir)))))
-    in_core = F.expr(f"registry = 'platts' AND {BRIDGE_KEY} IS NOT NULL")
-    usable_first = records.where(in_core).selectExpr("*", "signature IS NULL OR country IS NULL AS incomplete")
-    cores = keep_first(usable_first, [BRIDGE_KEY], ["incomplete", "pos"])
-    cores = cores.selectExpr(BRIDGE_KEY, *(f"{name} AS {other(name)}" for name in _COMPARED))
-    keyed = materialize(lookup(records, cores, [BRIDGE_KEY], "inner"))
-
-    by_key = materialize(_believed_keys(keyed.where(~in_core)))
-    named = materialize(_with_qualifiers(records.where("signature IS NOT NULL"), keyed.where(~in_core)))
-    by_name = _best_namesakes(named.where(~in_core).join(by_key, "node", "anti"), named.withColumn("in_core", in_core))
-    edges = keyed.where(in_core).select("node", "other_node").union(by_key).union(by_name)
-
-    sites = describe_components(Components(edges).label(records, "node"), "struct(registry, pos)", "site")
-    return sites.selectExpr(
-        "registry",
-        "pos",
-        *(f"{group}.{name} AS {group}_{name}" for group in ("cluster", "site") for name in ("registry", "pos")),
-        "cluster_size",
-        "site_size",
-        "site_size < cluster_size AS was_split",
+    records = _described(clustered_records(Plants.load(spark, data_dir)))
+    keyed = materialize(lookup(records, _cores(records), [BRIDGE_KEY], "inner"))
+    pointing = keyed.where("NOT in_core")
+    by_key = materialize(_believed_keys(pointing))
+    named = lookup(records.where("signature IS NOT NULL"), _qualifiers(records, pointing), ["common_words"])
+    by_name = _best_namesakes(named.fillna({"qualifiers": "-"}), by_key)
+
+    edges = keyed.where("in_core").select("node", "other_node").union(by_key).union(by_name)
+    return (
+        Components(edges)
+        .describe(records, "node", "struct(registry, pos)", "site")
+        .selectExpr(
+            "registry",
+            "pos",
+            *(f"{group}.{name} AS {group}_{name}" for group in ("cluster", "site") for name in ("registry", "pos")),
+            "cluster_size",
+            "site_size",
+            "site_size < cluster_size AS was_split",
+        )
     )
 
 
-_COMPARED = ["node", "signature", "common_words", "country", "unit_fuel"]
+def _described(records: DataFrame) -> DataFrame:
+    """Add each name's distinctive words and its common ones, leaving accents and unit numbers aside."""
+    columns = {
+        "plant_name": F.regexp_replace(without_accents("plant_name"), r"\d+", " "),
+        "country": without_accents("country"),
+        "in_core": F.expr(f"registry = 'platts' AND {BRIDGE_KEY} IS NOT NULL"),
+    }
+    plain = materialize(records.withColumns(columns))
+    return materialize(lookup(plain, split_names(plain, "plant_name"), ["plant_name"]).drop("plant_name", "record_id"))
 
 
-def _with_name_parts(records: DataFrame) -> DataFrame:
-    """Add each name's distinctive words and its common ones, leaving accents and unit numbers aside."""
-    plain = F.regexp_replace(without_accents("plant_name"), r"\d+", " ")
-    records = materialize(records.withColumns({"plant_name": plain, "country": without_accents("country")}))
-    return lookup(records, split_names(records, "plant_name"), ["plant_name"])
+def _cores(records: DataFrame) -> DataFrame:
+    """Each plant key with the platts row that speaks for it: the first one with a name and a country."""
+    compared = [f"{name} AS {other(name)}" for name in ("node", "signature", "common_words", "country")]
+    rows = records.where("in_core").selectExpr(BRIDGE_KEY, *compared, "signature || country IS NULL AS lacking", "pos")
+    return keep_first(rows, [BRIDGE_KEY], ["lacking", "pos"]).drop("lacking", "pos")
 
 
-def _believed_keys(keyed: DataFrame) -> DataFrame:
+def _believed_keys(pointing: DataFrame) -> DataFrame:
     """Edges from gppd rows to the core of their key, unless the names speak against it."""
-    scored = score_pairs(keyed, "signature", "other_signature", cleaned=True)
+    scored = score_pairs(pointing, "signature", "other_signature", cleaned=True)
     nameless = F.expr("signature IS NULL OR other_signature IS NULL") & contains_either("country", "other_country")
     return scored.where((F.col("score") >= KEY_CONFIRMING_SCORE) | nameless).select("node", "other_node")
 
 
-def _with_qualifiers(records: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Add the common words of each name that tell neighbours apart, as "west" does and "station" does not.
+def _qualifiers(records: DataFrame, pointing: DataFrame) -> DataFrame:
+    """Of each set of common words, those that tell neighbours apart, as "west" does and "station" does not.
 
     They are the words that a gppd name and the platts name under the same key mostly agree on.
     """
+    on_both_sides = "array_contains(common_words, word) AND array_contains(other_common_words, word)"
     qualifiers = (
-        keyed.where("signature = other_signature")
+        pointing.where("signature = other_signature")
         .selectExpr("*", "explode(array_union(common_words, other_common_words)) AS word")
         .groupBy("word")
-        .agg(F.expr("avg(int(array_contains(common_words, word) AND array_contains(other_common_words, word))) AS kept"))
-        .where("kept > 0.5")
+        .agg(F.expr(f"avg(int({on_both_sides})) AS agreement"))
+        .where("agreement > 0.5")
     )
     words = records.select("common_words").distinct().selectExpr("*", "explode(common_words) AS word")
-    qualified = lookup(words, qualifiers, ["word"], "semi").groupBy("common_words")
-    listed = qualified.agg(F.expr("concat_ws(' ', sort_array(collect_list(word))) AS qualifiers"))
-    return lookup(records, listed, ["common_words"]).fillna({"qualifiers": "-"})
+    listed = F.expr("concat_ws(' ', sort_array(collect_list(word))) AS qualifiers")
+    return materialize(lookup(words, qualifiers, ["word"], "semi").groupBy("common_words").agg(listed))
 
 
-def _best_namesakes(loose: DataFrame, records: DataFrame) -> DataFrame:
-    """An edge from each loose record to the best record of its cluster with a like name in its country."""
-    description = ["cluster", "qualifiers", "signature", "country", "unit_fuel"]
-    partners = keep_first(records.select(*description, "in_core", "registry", "pos", "node"), [*description, "in_core", "registry"], ["pos"])
-    same_country = contains_either("country", "other_country") | F.expr("country IS NULL OR other_country IS NULL")
-    ranked = similar_pairs(
-        loose.select(description).distinct(), partners, "signature", equal=["cluster", "qualifiers"], where=same_country
-    ).selectExpr(
-        *description,
-        "other_node",
-        """struct(NOT other_in_core, other_registry = 'entso', -score, NOT unit_fuel <=> other_unit_fuel,
-                  other_registry, other_pos) AS preference""",
+def _best_namesakes(records: DataFrame, by_key: DataFrame) -> DataFrame:
+    """An edge from each record without a believed key to the best like-named one in its cluster and country."""
+    block = ["cluster", "qualifiers"]
+    description = ["signature", "country", "unit_fuel", *block]
+    loose = materialize(records.where("NOT in_core AND cluster_size > 1").join(by_key, "node", "anti"))
+    nearby = lookup(records, loose.select(block).distinct(), block, "semi").selectExpr(
+        *description, "node", "struct(NOT in_core, registry = 'entso') AS standing", "struct(registry, pos) AS place"
     )
-    return lookup(loose, keep_first(ranked, description, ["preference"]), description, "inner").select("node", "other_node")
+    partners = keep_first(nearby, description, ["standing", "place"])
+
+    same_country = contains_either("country", "other_country") | F.expr("country IS NULL OR other_country IS NULL")
+    wanted = loose.select(description).distinct()
+    similar = similar_pairs(wanted, partners, "signature", equal=block, where=same_country)
+    preference = "struct(other_standing, -score, NOT unit_fuel <=> other_unit_fuel, other_place) AS preference"
+    best = keep_first(similar.selectExpr(*description, "other_node", preference), description, ["preference"])
+    return lookup(loose, best, description, "inner").select("node", "other_node")

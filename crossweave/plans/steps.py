@@ -99,8 +99,8 @@ def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def chained_containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of a matching gppd row and a matching platts row for each anchor row."""
     plants = Plants.load(spark, data_dir)
-    combinations = containment.match_targets(plants.entso, [plants.gppd, plants.platts], RULE)
-    return combinations.select("entso_pos", "gppd_pos", "platts_pos", "entso_unit_id", "gppd_plant_id", "platts_unit_id")
+    combined = containment.match_targets(plants.entso, [plants.gppd, plants.platts], RULE)
+    return combined.select("entso_pos", "gppd_pos", "platts_pos", "entso_unit_id", "gppd_plant_id", "platts_unit_id")
 
 
 def units_with_plant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def _current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_manual_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the hand-made links that name only one target, through the key that the targets share."""
-    links = _confirmed_links(spark, data_dir).selectExpr("link_id", *CROSSWALK, f"array({', '.join(TARGET_IDS)}) AS given")
+    ids = f"array({', '.join(TARGET_IDS)})"
+    links = _confirmed_links(spark, data_dir).selectExpr("link_id", *CROSSWALK, f"{ids} AS given")
     filled = load_bridge(spark, data_dir).backfill(links)
-    return filled.selectExpr("link_id", *CROSSWALK, f"given != array({', '.join(TARGET_IDS)}) AS was_filled")
+    return filled.selectExpr("link_id", *CROSSWALK, f"given != {ids} AS was_filled")
 
 
 def fill_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def check_manual_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "'not_bridged'": lookup(both_known, bridged, TARGET_IDS, "anti"),
         "'vetoed'": lookup(named(links), vetoes, ruling, "semi").select("link_id").distinct(),
     }
-    return reduce(DataFrame.union, (rows.selectExpr("link_id", f"{name} AS problem") for name, rows in problems.items()))
+    listed = (rows.selectExpr("link_id", f"{problem} AS problem") for problem, rows in problems.items())
+    return reduce(DataFrame.union, listed)
 
 
 def rewrite_plant_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,13 @@ CROSSWALK_WITH_OVERRIDES = f"""{WITH_REGISTRIES}, {_DECISIONS},
     rulings AS {first("named", "entso_unit_id, registry, id", _LATEST)},
     vetoes AS (FROM rulings WHERE is_veto),
     confirmed AS {first("rulings WHERE NOT is_veto", "entso_unit_id, registry", _LATEST)},
-    matched AS (FROM (SELECT u.pos, entso_unit_id, registry, id, t.pos AS place FROM units u JOIN t ON {matches("u", "t")})
+    matched AS (FROM (SELECT u.pos, entso_unit_id, registry, id, t.pos AS place
+                      FROM units u JOIN t ON {matches("u", "t")})
                 ANTI JOIN vetoes USING (entso_unit_id, registry, id)),
     first_pass AS (SELECT u.pos, u.entso_unit_id, u.registry, coalesce(c.id, d.id) AS id FROM (FROM units, targets) u
                    LEFT JOIN confirmed c ON c.entso_unit_id = u.entso_unit_id AND c.registry = u.registry
-                   LEFT JOIN {first("matched", "pos, registry", "place")} d ON d.pos = u.pos AND d.registry = u.registry),
+                   LEFT JOIN {first("matched", "pos, registry", "place")} d
+                          ON d.pos = u.pos AND d.registry = u.registry),
     offers AS (SELECT pos, entso_unit_id, 'gppd' AS registry, gppd_plant_id AS id, platts_pos, gppd_pos
                FROM first_pass f JOIN bridge ON f.id = platts_unit_id WHERE f.registry = 'platts'
                UNION ALL SELECT pos, entso_unit_id, 'platts', platts_unit_id, platts_pos, gppd_pos

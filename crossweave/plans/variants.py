@@ -50,7 +50,8 @@ def preferred_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_with_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk after countries and fuels are respelled, so that synonyms no longer block a match."""
-    return _with_preferred_spellings(spark, data_dir).link().select("entso_unit_id", "country", "unit_fuel", *TARGET_IDS)
+    links = _with_preferred_spellings(spark, data_dir).link()
+    return links.select("entso_unit_id", "country", "unit_fuel", *TARGET_IDS)
 
 
 def link_on_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,24 +70,33 @@ def link_unit_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = platts.deduplicated().rows.selectExpr("platts_unit_id", BRIDGE_KEY, "unit_capacity AS first_capacity")
     links = plants.link().select("entso_unit_id", "platts_unit_id", "unit_fuel", "unit_capacity")
     units = materialize(lookup(links, linked, ["platts_unit_id"], "inner"))
-
-    # The preferences as four searches in turn. Where capacity plays no part, all rows get the same.
-    searches = """stack(4, 0, unit_fuel, unit_capacity, 1, unit_fuel, 0D, 2, '', unit_capacity, 3, '', 0D)
-                  AS (search, fuel, capacity)"""
-    group, wish = [BRIDGE_KEY, "search", "fuel"], [BRIDGE_KEY, "unit_fuel", "unit_capacity"]
-    wishes = units.where(f"{BRIDGE_KEY} IS NOT NULL").select(wish).distinct()
-    offered = lookup(platts.rows, wishes.select(BRIDGE_KEY).distinct(), [BRIDGE_KEY], "semi")
-    offered = offered.selectExpr(BRIDGE_KEY, "pos", "platts_unit_id", searches).dropna()
-    near = nearby_values(wishes.selectExpr("*", searches), keep_first(offered, [*group, "capacity"], ["pos"]), group, "capacity")
-    best = keep_first(near.select(*wish, "search", "gap", "other_pos", "other_platts_unit_id"), wish, ["search", "gap", "other_pos"])
+    wish = [BRIDGE_KEY, "unit_fuel", "unit_capacity"]
+    best = _closest_units(units.where(f"{BRIDGE_KEY} IS NOT NULL").select(wish).distinct(), platts.rows)
     return lookup(units, best, wish).selectExpr(
         "entso_unit_id",
         "platts_unit_id AS first_unit_id",
-        "coalesce(other_platts_unit_id, platts_unit_id) AS best_unit_id",
-        "CASE WHEN search IS NULL THEN abs(unit_capacity - first_capacity) WHEN search IN (0, 2) THEN gap END AS capacity_gap",
+        "coalesce(closest_id, platts_unit_id) AS best_unit_id",
+        "IF(closest_id IS NULL, abs(unit_capacity - first_capacity), gap) AS capacity_gap",
     )
 
 
+def _closest_units(wishes: DataFrame, platts: DataFrame) -> DataFrame:
+    """For each plant key, fuel and capacity, the `closest_id` among that plant's units, and its `gap`.
+
+    The preferences are four searches in turn: the same fuel by capacity, the same fuel, any fuel
+    by capacity, and any unit. What plays no part in a search is the same for all rows there.
+    """
+    searches = """stack(4, 0, unit_fuel, unit_capacity, 1, unit_fuel, 0D, 2, '', unit_capacity, 3, '', 0D)
+                  AS (search, fuel, capacity)"""
+    group = [BRIDGE_KEY, "search", "fuel"]
+    wanted = lookup(platts, wishes.select(BRIDGE_KEY).distinct(), [BRIDGE_KEY], "semi")
+    offered = wanted.selectExpr(BRIDGE_KEY, "pos", "platts_unit_id AS id", searches).dropna()
+    offered = keep_first(offered, [*group, "capacity"], ["pos"])
+    near = nearby_values(wishes.selectExpr("*", searches), offered, group, "capacity")
+    best = keep_first(near, wishes.columns, ["search", "gap", "other_pos"])
+    return best.selectExpr(*wishes.columns, "other_id AS closest_id", "IF(search IN (0, 2), gap, NULL) AS gap")
+
+
 def spread_links_within_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an unmapped unit the gppd plant of most of its sisters, the units with its name and country."""
     sisters = ["plant_name", "country"]
@@ -112,7 +122,7 @@ def repair_bridge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*RULE.columns, F.expr(f"IF(count IS NULL, NULL, {BRIDGE_KEY}) AS shared_key"))
         .agg(F.expr("count_if(count IS NULL) AS sole_keys"), F.expr(f"min(struct(pos, {BRIDGE_KEY})) AS first"))
     )
-    pairs = materialize(match_pairs(broken.select(RULE.columns).distinct(), bundles.select(RULE.columns).distinct(), RULE))
+    pairs = materialize(match_pairs(*(side.select(RULE.columns).distinct() for side in (broken, bundles)), RULE))
     bundles = bundles.withColumnsRenamed({name: other(name) for name in RULE.columns})
     proposals = (
         spread_join(pairs, bundles, [*map(other, RULE.columns)])

@@ -16,7 +16,7 @@ from crossweave.sources.tables import ENTSO, GPPD, PLATTS, SPELLINGS, Layout
 
 
 def _unaccented(layout: Layout, *columns: str) -> str:
-    plain = r"nullif(translate(lower(regexp_replace(strip_accents({0}), '\p{{Mn}}', '', 'g')), 'łøđ', 'lod'), '') AS {0}"
+    plain = "nullif(translate(lower(strip_accents({0})), 'łøđ', 'lod'), '') AS {0}"
     return f"(SELECT * REPLACE ({', '.join(map(plain.format, columns))}) FROM {table(layout)})"
 
 
@@ -49,7 +49,8 @@ SELECT entso_unit_id, country, unit_fuel, platts_unit_id, gppd_plant_id FROM {li
 DISTINCTIVE_WORD_LINKS = f"""{WITH_REGISTRIES},
     names AS (SELECT plant_name FROM e WHERE plant_name IS NOT NULL
               UNION SELECT plant_name FROM g WHERE plant_name IS NOT NULL),
-    words AS (SELECT DISTINCT plant_name, unnest(regexp_extract_all({clean("plant_name")}, '[^ _]+')) AS word FROM names),
+    words AS (SELECT DISTINCT plant_name, unnest(regexp_extract_all({clean("plant_name")}, '[^ _]+')) AS word
+              FROM names),
     common AS (SELECT word FROM words GROUP BY word
                HAVING count(*) >= 5 AND 500 * count(*) > (SELECT count(*) FROM names)),
     signed AS (SELECT plant_name, string_agg(word, ' ' ORDER BY word) AS signature
@@ -89,9 +90,10 @@ FILLED_BRIDGE_KEYS = f"""SELECT x.* REPLACE (coalesce(platts_plant_id, proposed_
 FROM {table(GPPD)} x LEFT JOIN (FROM ({PROPOSED_BRIDGE_KEYS}) WHERE n_keys = 1) USING (pos)"""
 
 MERGED_UNIT_RECORDS = f"""{WITH_LINKS}
-SELECT entso_unit_id, u.platts_unit_id, u.gppd_plant_id, coalesce(a.platts_plant_id, b.platts_plant_id) AS platts_plant_id,
-       u.plant_name,
-       list_sort(list_distinct([nullif(a.plant_name, u.plant_name), nullif(b.plant_name, u.plant_name)])) AS other_names,
+SELECT entso_unit_id, u.platts_unit_id, u.gppd_plant_id,
+       coalesce(a.platts_plant_id, b.platts_plant_id) AS platts_plant_id, u.plant_name,
+       list_sort(list_distinct([nullif(a.plant_name, u.plant_name), nullif(b.plant_name, u.plant_name)]))
+           AS other_names,
        u.country, u.unit_fuel, coalesce(u.unit_name, a.unit_name) AS unit_name,
        coalesce(u.unit_capacity, a.unit_capacity) AS unit_capacity,
        coalesce(u.plant_capacity, b.plant_capacity) AS plant_capacity

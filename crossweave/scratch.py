@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from threading import Thread
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,10 @@ from pyspark.sql.types import StringType
 from crossweave.files import Location
 from crossweave.functions.sql import quoted
 
+OBSERVATION_SECONDS = 30
+# Dictionaries cost time on hashes and distinct names, and make a table look smaller than it is in memory.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -70,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, and return them as a stored table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -90,12 +95,22 @@ def measure(rows: DataFrame, **figures: str) -> Measured:
     texts = [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
     width = " + ".join([str(8 * (len(fields) + 1)), *(f"coalesce(octet_length({text}), 0)" for text in texts)])
     wanted = {"count": "count(*)", "bytes": f"coalesce(sum({width}), 0)", **figures}
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items())))
-    found = observation.get
+    stored = materialize(rows.observe(observation, *aggregates))
+    found = _observed(observation) or stored.agg(*aggregates).first().asDict()
     return Measured(stored, found["count"], found["bytes"], {name: found[name] for name in figures})
 
 
+def _observed(observation: Observation) -> dict[str, Any]:
+    """The observed figures, or none if they fail to come: they travel in an event that Spark may drop."""
+    found = {}
+    waiting = Thread(target=lambda: found.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_SECONDS)
+    return found
+
+
 def task_count(spark: SparkSession, rows: int, least: int = 2_000, most: int = 200_000) -> int:
     """Tasks for costly work on `rows` rows: all cores, given between `least` and `most` rows each."""
     cores = spark.sparkContext.defaultParallelism

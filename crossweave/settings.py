@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.crossweave.broadcastBytes"
 TASK_ROWS = "spark.crossweave.taskRows"
 
+HEAP_PER_BROADCAST = 32
+MAX_BROADCAST_BYTES = 256 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,10 +44,16 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured table that is broadcast; none is where the session forbids broadcasts."""
+    """The largest measured table that is broadcast: by default a small share of the smallest heap."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(48 << 20)))
+    if configured := spark.conf.get(BROADCAST_BYTES, None):
+        return int(configured)
+    context = spark.sparkContext
+    heap = context._jvm.Runtime.getRuntime().maxMemory()
+    if not context._jsc.isLocal():
+        heap = min(heap, context._jsc.sc().executorMemory() << 20)
+    return min(heap // HEAP_PER_BROADCAST, MAX_BROADCAST_BYTES)
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,11 @@ class KeyedTable:
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows")
         self._save({"buckets": buckets, "schema": bucketed.schema.jsonValue(), "staged": False})
 
+    def seed(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Create the table, unless an earlier run has."""
+        if not self.exists():
+            self.create(first_rows())
+
     def read(self) -> DataFrame:
         return self._rows("rows", self._settled()).drop("bucket")
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossweave.files import Location
@@ -73,6 +74,6 @@ def first_deliveries(changes: DataFrame, seen: BatchTable, batch: int, within: S
     stored table serves instead, and only its files within the batch's range of ids are read.
     """
     key = [*within, "change_id"]
-    arrived = measure(changes.dropDuplicates(key), low="coalesce(min(change_id), 0)", high="coalesce(max(change_id), 0)")
-    earlier = seen.read(before=batch).where("change_id BETWEEN {low} AND {high}".format(**arrived.figures))
+    arrived = measure(changes.dropDuplicates(key), low="min(change_id)", high="max(change_id)")
+    earlier = seen.read(before=batch).where(F.col("change_id").between(*arrived.figures.values()))
     return arrived.rows.join(earlier, key, "anti")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossweave.operators.linkage import Linker
 from crossweave.operators.ranking import keep_first
-from crossweave.plans.plants import CROSSWALK, RULE, plant_linker, registry_of
+from crossweave.plans.plants import CROSSWALK_DDL, RULE, plant_linker, registry_of
 from crossweave.scratch import materialize, scratch_path
 from crossweave.sources.delivered import (
     as_registry,
@@ -32,7 +32,7 @@ def file_crosswalks(
     `as_lines` turns a batch of `stream` into a table of lines. A file must lie within one batch.
     """
     spark = stream.sparkSession
-    crosswalks = BatchTable(spark, f"{folder}/crosswalks", ", ".join(f"{name} string" for name in ["file_name", *CROSSWALK]))
+    crosswalks = BatchTable(spark, f"{folder}/crosswalks", f"file_name string, {CROSSWALK_DDL}")
     unusable = BatchTable(spark, f"{folder}/unusable", "file_name string, status string, missing_columns array<string>")
 
     def handle(rows: DataFrame, batch: int) -> None:
@@ -40,8 +40,9 @@ def file_crosswalks(
         files = materialize(check_files(lines, [ENTSO]))
         report_unusable(files)
         unusable.write(batch, files.where("status != 'usable'"))
-        records = readable(parse_lines(lines, files, [ENTSO])).select("file_name", "line_id", "entso_unit_id", *RULE.columns)
-        crosswalks.write(batch, linker.link(materialize(keep_first(records, ["file_name", "entso_unit_id"], ["line_id"]))))
+        unit = ["entso_unit_id", "file_name"]
+        records = readable(parse_lines(lines, files, [ENTSO])).select(*unit, "line_id", *RULE.columns)
+        crosswalks.write(batch, linker.link(materialize(keep_first(records, unit, ["line_id"]))))
 
     return StreamJob(stream, folder, handle, crosswalks.read)
 
@@ -57,5 +58,6 @@ def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | N
     lines, layouts = read_table(spark, data_dir, REGISTRY_LINES), [PLATTS, GPPD]
     records = materialize(readable(parse_lines(lines, check_files(lines, layouts), layouts)).drop("raw_line"))
     linker = plant_linker([registry_of(layout, as_registry(records, layout)) for layout in layouts]).stored()
-    arriving = read_stream(spark, table_path(data_dir, REGISTRY_LINES), REGISTRY_LINES).where(f"registry = '{ENTSO.name}'")
-    return file_crosswalks(arriving, linker, output or scratch_path(spark, "file-crosswalks")).catch_up()
+    arriving = read_stream(spark, table_path(data_dir, REGISTRY_LINES), REGISTRY_LINES)
+    folder = output or scratch_path(spark, "file-crosswalks")
+    return file_crosswalks(arriving.where(f"registry = '{ENTSO.name}'"), linker, folder).catch_up()

@@ -15,7 +15,7 @@ from crossweave.operators.linkage import Linker
 from crossweave.operators.ranking import keep_last
 from crossweave.operators.similarity import similar_pairs
 from crossweave.plans.incremental import link_newer_changes, stored_crosswalk
-from crossweave.plans.plants import CROSSWALK, RULE, Plants, load_targets, plant_linker, registry_of
+from crossweave.plans.plants import CROSSWALK_DDL, RULE, Plants, load_targets, plant_linker, registry_of
 from crossweave.scratch import materialize, scratch_path
 from crossweave.sources.stored import BatchTable, KeyedTable, empty_table
 from crossweave.sources.tables import ENTSO, ENTSO_CHANGES, GPPD, GPPD_CHANGES, Layout, read_table, table_path
@@ -23,12 +23,13 @@ from crossweave.streaming.batches import StreamJob, first_deliveries, read_strea
 
 PAIRING_WINDOW = timedelta(days=14)
 
-_IDS = ", ".join(f"{name} string" for name in CROSSWALK)
+_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))"
 
 
 def arrival_links(changes: DataFrame, linker: Linker, folder: str) -> StreamJob:
     """Link each arriving unit record, and append the result once to the table `links`."""
-    links = BatchTable(changes.sparkSession, f"{folder}/links", f"change_id bigint, changed_at timestamp, {_IDS}")
+    ddl = f"change_id bigint, changed_at timestamp, {CROSSWALK_DDL}"
+    links = BatchTable(changes.sparkSession, f"{folder}/links", ddl)
 
     def handle(rows: DataFrame, batch: int) -> None:
         links.write(batch, linker.link(first_deliveries(rows, links, batch), rows))
@@ -67,7 +68,7 @@ def daily_unmatched(changes: DataFrame, linker: Linker, folder: str) -> StreamJo
         arrived = first_deliveries(rows, counted, batch)
         added = (
             linker.link(arrived, rows)
-            .groupBy(F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400))) AS change_date"), "country")
+            .groupBy(F.expr(f"{_UTC_DAY} AS change_date"), "country")
             .agg(*(F.expr(f"{sql} AS added_{name}") for name, sql in measures.items()))
         )
         totals = lookup(added, stored_counts(), day).where(f"NOT last_batch <=> {batch}")
@@ -104,29 +105,38 @@ def unit_plant_pairs(units: DataFrame, plants: DataFrame, folder: str, window: t
         first, last = arrived.selectExpr("coalesce(min(moment), 0)", "coalesce(max(moment), 0)").first()
         earlier = seen.read(before=batch).where(f"moment BETWEEN {first - span} AND {last + span}")
         near = arrived.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
-        # Lane 0 pairs new units with all plants and lane 1 earlier units with new plants, so no pair comes twice.
-        left = near.where(f"registry = '{ENTSO.name}'").selectExpr(
-            "*", "IF(is_new, 0, 1) AS lane", f"moment DIV {span + 1} AS period"
-        )
-        right = (
-            near.where(f"registry = '{GPPD.name}'")
-            .selectExpr("*", "explode(IF(is_new, array(0, 1), array(0))) AS lane")
-            .selectExpr("*", f"explode(sequence((moment - {span}) DIV {span + 1}, (moment + {span}) DIV {span + 1})) AS period")
-        )
-        matches = containment_join(left, right, replace(RULE, equal=[*RULE.equal, "lane", "period"]), how="inner")
-        pairs.write(
-            batch,
-            matches.where(f"abs(moment - other_moment) <= {span}").selectExpr(
-                "change_id AS entso_change_id",
-                "other_change_id AS gppd_change_id",
-                "record_id AS entso_unit_id",
-                "other_record_id AS gppd_plant_id",
-            ),
-        )
+        pairs.write(batch, _new_pairs(near, span))
 
     return StreamJob(records(ENTSO, units).union(records(GPPD, plants)), folder, handle, pairs.read)
 
 
+def _new_pairs(changes: DataFrame, span: int) -> DataFrame:
+    """The matching changes at most `span` microseconds apart, of which at least one `is_new`.
+
+    Both conditions become join keys. Time is cut into periods of that span. Lane 0 pairs new units
+    with all plants, and lane 1 earlier units with new plants.
+    """
+
+    def period(shift: int) -> str:
+        return f"(moment + {shift}) DIV {span + 1}"
+
+    units = changes.where(f"registry = '{ENTSO.name}'").selectExpr(
+        "*", "IF(is_new, 0, 1) AS lane", f"{period(0)} AS period"
+    )
+    plants = (
+        changes.where(f"registry = '{GPPD.name}'")
+        .selectExpr("*", "explode(IF(is_new, array(0, 1), array(0))) AS lane")
+        .selectExpr("*", f"explode(sequence({period(-span)}, {period(span)})) AS period")
+    )
+    matches = containment_join(units, plants, replace(RULE, equal=[*RULE.equal, "lane", "period"]), how="inner")
+    return matches.where(f"abs(moment - other_moment) <= {span}").selectExpr(
+        "change_id AS entso_change_id",
+        "other_change_id AS gppd_change_id",
+        "record_id AS entso_unit_id",
+        "other_record_id AS gppd_plant_id",
+    )
+
+
 def canonical_names(changes: DataFrame, anchor: DataFrame, folder: str) -> StreamJob:
     """Append each arriving plant record to the table `names`, under the last anchor name that resembles its own."""
     dictionary = materialize(anchor.groupBy("plant_name").agg(F.expr("max(pos) AS pos")))
@@ -138,7 +148,8 @@ def canonical_names(changes: DataFrame, anchor: DataFrame, folder: str) -> Strea
 
     def handle(rows: DataFrame, batch: int) -> None:
         similar = similar_pairs(rows.select("plant_name").distinct(), dictionary, "plant_name")
-        rewritten = lookup(first_deliveries(rows, names, batch), keep_last(similar, ["plant_name"], ["other_pos"]), ["plant_name"])
+        winners = keep_last(similar, ["plant_name"], ["other_pos"])
+        rewritten = lookup(first_deliveries(rows, names, batch), winners, ["plant_name"])
         spelling = "coalesce(other_plant_name, plant_name) AS plant_name"
         names.write(batch, rewritten.selectExpr("* EXCEPT (plant_name)", "plant_name AS original_name", spelling))
 

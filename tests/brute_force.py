@@ -3,7 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,12 +45,17 @@ def clean(name):
     return re.sub(r"\W", " ", re.sub("[\x80-\xff]", "", name or "")).lower().strip(" ")
 
 
-def common_length(a, b):
-    """The last cell of the textbook table, whose rows are kept as the bits of their steps."""
+@lru_cache(maxsize=8)
+def _places(text):
     places = defaultdict(int)
-    for index, letter in enumerate(a):
+    for index, letter in enumerate(text):
         places[letter] |= 1 << index
-    steps = 0
+    return places
+
+
+def common_length(a, b):
+    """The last cell of the textbook table, whose rows are kept as the bits of their steps."""
+    places, steps = _places(a), 0
     for letter in b:
         reached = steps | places[letter]
         steps = reached & ~(reached - (steps << 1 | 1))
@@ -63,6 +68,8 @@ def ratio(a, b):
 
 def window_ratio(a, b):
     short, long = sorted((a, b), key=len)
+    if short and short in long:
+        return 100
     return max((ratio(short, long[start : start + len(short)]) for start in range(len(long))), default=0)
 
 
@@ -70,6 +77,8 @@ def _word_ratio(compare, a, b):
     words_a, words_b = set(a.split()), set(b.split())
     shared = sorted(words_a & words_b)
     i, x, y = (" ".join(shared + sorted(rest)) for rest in ([], words_a - words_b, words_b - words_a))
+    if compare(i, x) == 100:
+        return 100
     in_order = (" ".join(sorted(text.split())) for text in (a, b))
     return max(compare(*in_order), compare(i, x), compare(i, y), compare(x, y))
 
@@ -118,7 +127,8 @@ def crosswalk(anchor, platts, gppd):
     plants = defaultdict(list)
     for row in gppd:
         plants[row["platts_plant_id"]].append(row["id"])
-    bridge = [(row["id"], plant) for row in platts if row["platts_plant_id"] for plant in plants[row["platts_plant_id"]]]
+    plants.pop(None, None)
+    bridge = [(row["id"], plant) for row in platts for plant in plants[row["platts_plant_id"]]]
     links = []
     for unit in first_rows(anchor):
         p, g = (next((row["id"] for row in rows if matches(unit, row)), None) for rows in (platts, gppd))
@@ -130,7 +140,8 @@ def crosswalk(anchor, platts, gppd):
 
 def best_rows(scores, names, limit=5):
     """The places in `names` of the best rows, given the scores of the names that reach the cutoff."""
-    return sorted((place for place, name in enumerate(names) if name in scores), key=lambda p: -scores[names[p]])[:limit]
+    places = [place for place, name in enumerate(names) if name in scores]
+    return sorted(places, key=lambda place: -scores[names[place]])[:limit]
 
 
 def canonical_names(entries, names, similar, sequential, limit=5):
@@ -269,7 +280,8 @@ class Expected:
         return [(*file[:4], len(file[5])) for file in self.files]
 
     def read_registry_csv(self):
-        columns = "line_id registry id plant_name country unit_fuel platts_plant_id unit_name unit_capacity plant_capacity"
+        columns = """line_id registry id plant_name country unit_fuel platts_plant_id unit_name
+                     unit_capacity plant_capacity"""
         return [tuple(record[name] for name in columns.split()) for record in self.records(*ID_COLUMNS)]
 
     def load_anchor_csv(self):
@@ -303,7 +315,7 @@ class Expected:
         for cutoff in range(101):
             labels = [pair["is_match"] for pair in labelled if scores[pair["pair_id"]] >= cutoff]
             hits = sum(labels)
-            sweep.append((cutoff, len(labels), hits, hits / len(labels) if labels else None, hits / true if true else None))
+            sweep.append((cutoff, len(labels), hits, *(hits / of if of else None for of in (len(labels), true))))
         return sweep
 
     def similarity_join(self):
@@ -317,7 +329,8 @@ class Expected:
             names = self.names(target)
             for name, scores in self.similar.items():
                 for rank, place in enumerate(best_rows(scores, names), 1):
-                    found.append((target, name, rank, self.rows[target][place]["pos"], names[place], scores[names[place]]))
+                    row = self.rows[target][place]
+                    found.append((target, name, rank, row["pos"], row["plant_name"], scores[row["plant_name"]]))
         return found
 
     def _renamed(self, target, sequential):

@@ -35,12 +35,13 @@ CAPACITIES = [None, None, 0.0, -5.0, 9.0, 10.0, 10.0, 11.0, 0.1 + 0.2, 0.3, 500.
 KEYS = [None, "", "7", "007", "7.0", "7;8", *(f"K{number}" for number in range(9))]
 LINES = [
     *(None, "", " ", ",,,,,,", "NA,N/A,NULL,null,NaN,nan,", '"cut off,1', 'a"b,1,2,3,4,5,6', '"a"b,1,2,3,4,5,6'),
-    *('"","NA",Coal,"Romania, ""RO""", x ,Tarn,+.5', "007,1e3,Coal,RO,u,Tarn,5.", "7,-2.5,Coal,Oman", "7,1,2,3,4,5,6,7,8"),
+    *('"","NA",Coal,"Romania, ""RO""", x ,Tarn,+.5', "007,1e3,Coal,RO,u,Tarn,5."),
+    *("7,-2.5,Coal,Oman", "7,1,2,3,4,5,6,7,8"),
 ]
 
 
 def _ids(prefix):
-    return [None, "", "NA", " ", "007", "7", f'{prefix},"x"', f"{prefix}\nx", f"{prefix}\r", *(f"{prefix}{n}" for n in range(45))]
+    return [None, "", "NA", " ", "007", "7", *(f"{prefix}{rest}" for rest in [',"x"', "\nx", "\r", *range(45)])]
 
 
 def arrow_table(name, rows) -> pa.Table:
@@ -127,13 +128,14 @@ def write_with_odd_rows(source: Path, folder: Path) -> None:
 def name_variants(seed: int, count: int, words: int = 3) -> list[str]:
     """Names in a few families, damaged so that their scores crowd around every cutoff."""
     stock = random.Random(words)
-    families = [
-        ["".join(stock.choices("aeinorstlkż", k=stock.randint(1, 9))) for _ in range(stock.randint(words // 2, words + 1))]
-        for _ in range(4)
-    ]
+
+    def word():
+        return "".join(stock.choices("aeinorstlkż", k=stock.randint(1, 9)))
+
+    families = [[word() for _ in range(stock.randint(words // 2, words + 1))] for _ in range(4)]
     rng, names = random.Random(seed), []
     for _ in range(count):
-        name = [word for word in rng.choice(families) if rng.random() > 0.3 / words]
+        name = [kept for kept in rng.choice(families) if rng.random() > 0.3 / words]
         if rng.random() < 0.3:
             rng.shuffle(name)
         name += rng.choice([[], [], [], name[:1], name, ["-"], ["2"], ["power", "station"], rng.choice(families)])

@@ -41,14 +41,17 @@ def test_pairs_equal_brute_force(spark, way):
     def side(seed):
         rng = random.Random(seed)
         names = NAMES + random_texts(seed, 150)
-        return [(n, name, rng.choice(["RO", "Romania", "o%a", "DE", None]), rng.choice([1, 2, None])) for n, name in enumerate(names)]
+        lands, kinds = ["RO", "Romania", "o%a", "DE", None], [1, 2, None]
+        return [(n, name, rng.choice(lands), rng.choice(kinds)) for n, name in enumerate(names)]
+
+    def matches(a, b):
+        return a[3] and a[3] == b[3] and brute_force.overlaps(a[1], b[1]) and brute_force.overlaps(a[2], b[2])
 
     ddl = "n int, `full name` string, land string, kind int"
     left, right = side(1), side(2)
     rule = MatchRule(overlap=["full name", "land"], equal=["kind"])
     found = match_pairs(frame(spark, ddl, left), frame(spark, ddl, right), rule)
-    overlaps = brute_force.overlaps
-    expected = [(*a, *b) for a in left for b in right if a[3] and a[3] == b[3] and overlaps(a[1], b[1]) and overlaps(a[2], b[2])]
+    expected = [(*a, *b) for a in left for b in right if matches(a, b)]
     assert len(expected) > 200
     assert_rows(found, expected)
 
@@ -64,7 +67,7 @@ def test_containments_list_each_direction(spark, way):
 def test_a_match_at_the_end_of_a_long_text_is_found_despite_many_wildcards(spark, way):
     text = "ab " * 7000 + "Tarn"
     patterns = ["tarn", "a%" * 30 + "tarn", "ab a%" * 30 + "x"]
-    found = match_pairs(frame(spark, "text string", zip(patterns)), frame(spark, "text string", [[text]]), MatchRule(["text"]))
+    found = match_pairs(*(frame(spark, "text string", zip(side)) for side in (patterns, [text])), MatchRule(["text"]))
     assert_rows(found.select("text"), zip(patterns[:2]))
 
 

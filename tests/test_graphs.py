@@ -50,7 +50,8 @@ def test_assignment_equals_taking_all_pairs_in_order(spark, configure, task_rows
             rows.append((group % 2, group, pos, rng.choice(numbers)))
 
     found = assign_groups(
-        frame(spark, "kind int, group long, pos long, number double", rows), frame(spark, "group long, partner long", allowed)
+        frame(spark, "kind int, group long, pos long, number double", rows),
+        frame(spark, "group long, partner long", allowed),
     )
     pairs = [(a[2], b[2], brute_force.gap(a[3], b[3])) for a in rows for b in rows if (a[1], b[1]) in allowed]
     assert_rows(found, brute_force.greedy_pairs(pairs))

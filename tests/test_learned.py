@@ -15,29 +15,34 @@ def labelled(folder):
     return [pair for pair in Expected(folder).table("review_pairs") if pair["is_match"] is not None]
 
 
-def precision_and_recall(pairs, predicted):
-    return mean(pair["is_match"] for pair in pairs if predicted(pair)), mean(predicted(pair) for pair in pairs if pair["is_match"])
+def held_out(folder):
+    return [pair for pair in labelled(folder) if pair["pair_id"] % 5 == 0]
+
+
+def precision_and_recall(pairs, is_linked):
+    named = [(pair["entso_unit_id"], pair["gppd_plant_id"], pair["is_match"]) for pair in pairs]
+    judged = [(is_linked(unit, plant), label) for unit, plant, label in named if unit and plant]
+    return mean(label for linked, label in judged if linked), mean(linked for linked, label in judged if label)
 
 
 @pytest.mark.parametrize(("size", "least_area"), [("sf0.01", 0.87), ("sf0.1", 0.93)])
 def test_the_classifier_ranks_held_out_pairs_well(spark, data_root, size, least_area):
-    scored = {row[0]: row for row in rows_of(learned.learn_pair_classifier(spark, str(data_root / size)))}
-    held_out = [(pair["is_match"], *scored[pair["pair_id"]][2:]) for pair in labelled(data_root / size) if pair["pair_id"] % 5 == 0]
-    true, false = ([chance for label, chance, _ in held_out if label == wanted] for wanted in (True, False))
-    area = sum((a > b) + (a == b) / 2 for a in true for b in false) / len(true) / len(false)
-    print(size, area, mean(label == predicted for label, _, predicted in held_out))
-    assert area >= least_area
-    assert mean(label == predicted for label, _, predicted in held_out) >= 0.86
+    scored = {row[0]: row[2:] for row in rows_of(learned.learn_pair_classifier(spark, str(data_root / size)))}
+    judged = [(pair["is_match"], *scored[pair["pair_id"]]) for pair in held_out(data_root / size)]
+    true, false = ([chance for label, chance, _ in judged if label == wanted] for wanted in (True, False))
+    assert sum((a > b) + (a == b) / 2 for a in true for b in false) / len(true) / len(false) >= least_area
+    assert mean(label == predicted for label, _, predicted in judged) >= 0.86
 
 
 def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores_alike(spark, odd_dir, tmp_path):
     model = str(tmp_path / "model.json")
     scored = rows_of(learned.learn_pair_classifier(spark, odd_dir, model))
-    assert all(held_out == (pair % 5 == 0) and 0 < chance < 1 for pair, held_out, chance, _ in scored)
+    assert all(is_held_out == (pair % 5 == 0) and 0 < chance < 1 for pair, is_held_out, chance, _ in scored)
 
     pairs = Expected(odd_dir).table("review_pairs")
     flipped = [{**pair, "is_match": not pair["is_match"]} if pair["pair_id"] % 5 == 0 else pair for pair in pairs]
-    assert sorted(rows_of(learned.learn_pair_classifier(spark, write_tables(tmp_path / "a", review_pairs=flipped)))) == sorted(scored)
+    retrained = learned.learn_pair_classifier(spark, write_tables(tmp_path / "a", review_pairs=flipped))
+    assert sorted(rows_of(retrained)) == sorted(scored)
     unlabelled = write_tables(tmp_path / "b", review_pairs=[{**pair, "is_match": None} for pair in pairs])
     assert_rows(learned.score_with_saved_model(spark, unlabelled, model), scored)
 
@@ -48,7 +53,8 @@ def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores
 
 
 def test_without_labels_every_pair_is_a_toss_up(spark, tmp_path):
-    folder = write_tables(tmp_path, review_pairs=[{"pair_id": 1}, {"pair_id": 5, "entso_name": "Tarn", "is_match": False}])
+    pairs = [{"pair_id": 1}, {"pair_id": 5, "entso_name": "Tarn", "is_match": False}]
+    folder = write_tables(tmp_path, review_pairs=pairs)
     assert_rows(learned.learn_pair_classifier(spark, folder), [(1, False, 0.5, True), (5, True, 0.5, True)])
     assert_rows(learned.link_with_learned_model(spark, folder), [])
 
@@ -56,23 +62,23 @@ def test_without_labels_every_pair_is_a_toss_up(spark, tmp_path):
 @pytest.mark.parametrize(("size", "least"), [("sf0.01", (0.85, 0.55)), ("sf0.1", (0.92, 0.7))])
 def test_learned_links_agree_with_held_out_labels(spark, data_root, size, least):
     links = {row[:2] for row in rows_of(learned.link_with_learned_model(spark, str(data_root / size)))}
-    pairs = [pair for pair in labelled(data_root / size) if pair["pair_id"] % 5 == 0 and pair["entso_unit_id"] and pair["gppd_plant_id"]]
-    precision, recall = precision_and_recall(pairs, lambda pair: (pair["entso_unit_id"], pair["gppd_plant_id"]) in links)
-    print(size, precision, recall)
+    precision, recall = precision_and_recall(held_out(data_root / size), lambda *pair: pair in links)
     assert precision >= least[0] and recall >= least[1]
 
 
 def test_learned_links_cover_every_unit_once(spark, odd_dir):
     expected, links = Expected(odd_dir), learned.link_with_learned_model(spark, odd_dir)
     assert_rows(links.select("entso_unit_id"), [[unit["id"]] for unit in expected.units])
-    plants = {row["id"] for row in expected.rows["gppd"]} - {None}
-    assert all(plant in plants and 0.5 <= chance <= 1 or (plant, chance) == (None, None) for _, plant, chance in rows_of(links))
+    plants = {row["id"] for row in expected.rows["gppd"]}
+    for _, plant, chance in rows_of(links):
+        assert chance is None if plant is None else plant in plants and 0.5 <= chance <= 1
 
 
 def test_sites_divide_clusters_and_hold_one_platts_plant_each(spark, odd_dir):
     expected = Expected(odd_dir)
     split = sites.split_overmerged_clusters(spark, odd_dir).toArrow()
-    assert_rows(split.select(["registry", "pos", "cluster_registry", "cluster_pos", "cluster_size"]), expected.plant_clusters())
+    clusters = split.select(["registry", "pos", "cluster_registry", "cluster_pos", "cluster_size"])
+    assert_rows(clusters, expected.plant_clusters())
 
     keys = {("platts", row["pos"]): row["platts_plant_id"] for row in expected.rows["platts"]}
     members = defaultdict(list)
@@ -86,19 +92,17 @@ def test_sites_divide_clusters_and_hold_one_platts_plant_each(spark, odd_dir):
         assert {row["site_size"] for row in rows} == {len(rows)}
 
 
-def test_sites_agree_with_the_labels_better_than_clusters(spark, larger_dir):
-    expected = Expected(larger_dir)
-    rows = {(row["registry"], row["pos"]): row for row in sites.split_overmerged_clusters(spark, larger_dir).toArrow().to_pylist()}
-    first = {row["id"]: rows[name, row["pos"]] for name in ("entso", "gppd") for row in expected.rows[name][::-1] if row["id"]}
-    pairs = [pair for pair in labelled(larger_dir) if pair["entso_unit_id"] in first and pair["gppd_plant_id"] in first]
+def test_sites_part_false_pairs_and_keep_the_true_pairs_that_clusters_hold(spark, larger_dir):
+    split = sites.split_overmerged_clusters(spark, larger_dir).toArrow().to_pylist()
+    by_place = {(row["registry"], row["pos"]): row for row in split}
+    registries = Expected(larger_dir).rows
+    first = {row["id"]: by_place[name, row["pos"]] for name in ("entso", "gppd") for row in registries[name][::-1]}
 
     def quality(group):
-        def together(pair):
-            a, b = first[pair["entso_unit_id"]], first[pair["gppd_plant_id"]]
-            return all(a[f"{group}_{part}"] == b[f"{group}_{part}"] for part in ("registry", "pos"))
-
-        return precision_and_recall(pairs, together)
+        named = {record: (row[f"{group}_registry"], row[f"{group}_pos"]) for record, row in first.items()}
+        return precision_and_recall(labelled(larger_dir), lambda unit, plant: named.get(unit, unit) == named.get(plant))
 
-    (precision, recall), (cluster_precision, _) = quality("site"), quality("cluster")
-    print(quality("site"), quality("cluster"))
-    assert precision >= max(0.9, cluster_precision + 0.1) and recall >= 0.7
+    (precision, recall), (cluster_precision, cluster_recall) = quality("site"), quality("cluster")
+    assert precision >= max(0.9, cluster_precision + 0.1)
+    # A site lies within a cluster, so the clusters' recall is the most that it can reach.
+    assert recall >= 0.95 * cluster_recall

@@ -1,6 +1,5 @@
 """The linkage job from files to file, on made-up registries whose crosswalk is known."""
 
-import csv
 from pathlib import Path
 
 import pytest
@@ -110,7 +109,7 @@ def test_command_line(spark, inputs, tmp_path, capsys):
     output.write_text("an earlier file")
     arguments = [f"--{name}={path}" for name, path in inputs.items()] + [f"--output={output}", "--single-file"]
     assert main(arguments) == 0
-    assert list(csv.reader(output.read_text().splitlines()))[1:] == [[id or "" for id in row] for row in as_rows(CROSSWALK)]
+    assert output.read_text().splitlines()[1:] == [",".join(cell or "" for cell in row) for row in as_rows(CROSSWALK)]
 
     assert main([*arguments, "--entso=absent.csv"]) == 1
     assert "entso: nothing to read" in capsys.readouterr().err
@@ -122,7 +121,8 @@ def test_the_single_file_is_the_same_when_sorted_and_read_in_many_parts(spark, c
     records = linking.write_crosswalk_file(spark, odd_dir, str(tmp_path / "mapping.csv")).toArrow()
     assert_matches_sql(records, linking_sql.CROSSWALK_FILE_LINES, odd_dir)
     assert [path.name for path in tmp_path.iterdir() if not path.name.startswith(".")] == ["mapping.csv"]
-    assert (tmp_path / "mapping.csv").read_bytes().decode() == "".join(f"{line}\n" for _, line in sorted(rows_of(records)))
+    text = "".join(f"{line}\n" for _, line in sorted(rows_of(records)))
+    assert (tmp_path / "mapping.csv").read_bytes() == text.encode()
 
 
 def test_the_job_needs_no_broadcast_no_python_and_no_nested_loop(spark, configure, odd_dir):
@@ -134,9 +134,9 @@ def test_the_job_needs_no_broadcast_no_python_and_no_nested_loop(spark, configur
 
 
 def test_linking_works_on_any_columns(spark):
-    shops = frame(spark, "row int, `shop id` int, title string, zip int", [(1, 10, "Corner Deli", 5), (2, 20, "Ink", 6)])
+    shops = frame(spark, "no int, `shop id` int, title string, zip int", [(1, 10, "Corner Deli", 5), (2, 20, "Ink", 6)])
     permits = frame(spark, "n long, permit string, holder string, zip int", [(9, "x", "DELI", 5), (8, "y", "deli", 5)])
-    anchor = Registry("shops", shops, "shop id", "row")
+    anchor = Registry("shops", shops, "shop id", "no")
     target = Registry("permits", permits, "permit", "n", columns={"title": "holder"})
     links = link(anchor, [target], MatchRule(overlap=["title"], equal=["zip"]))
     assert_rows(links.select("shop id", "permit", "permits_matches"), [(10, "y", 2), (20, None, 0)])

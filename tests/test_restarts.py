@@ -78,7 +78,8 @@ def test_anchor_files_are_linked_as_they_are_delivered(spark, tmp_path):
     (inbox / "a.csv").write_text(f"{header}E1,Other,Oman,Gas\nE1,Tarn,Oman,Gas\n")
     both = watch_anchor_folder(spark, str(inbox), linker, output).catch_up()
     assert_rows(both, [("b.csv", "E1", None, "G1"), ("a.csv", "E1", None, None)])
-    assert_rows(spark.read.parquet(f"{output}/unusable").select("file_name", "status"), [("bad.csv", "missing_columns")])
+    unusable = spark.read.parquet(f"{output}/unusable")
+    assert_rows(unusable.select("file_name", "status"), [("bad.csv", "missing_columns")])
 
 
 def test_merging_a_feed_in_parts_and_again(spark, arriving, tmp_path):
@@ -92,7 +93,8 @@ def test_merging_a_feed_in_parts_and_again(spark, arriving, tmp_path):
     assert_matches_sql(incremental.merge_unit_changes(spark, folder, output), incremental_sql.MERGED_UNITS, folder)
     assert stored_files(f"{output}/units") == files
     set_aside = KeyedTable(spark, f"{output}/without_id", ["change_id"]).read().select("change_id")
-    assert_matches_sql(set_aside, "SELECT DISTINCT change_id FROM entso_changes WHERE coalesce(entso_unit_id, '') = ''", folder)
+    without_id = "SELECT DISTINCT change_id FROM entso_changes WHERE coalesce(entso_unit_id, '') = ''"
+    assert_matches_sql(set_aside, without_id, folder)
 
 
 def test_relinking_changed_units_in_parts_equals_a_full_run(spark, arriving, tmp_path):

@@ -58,7 +58,8 @@ def test_the_brute_force_subsequence_length_equals_the_full_table(a, b):
 def test_batched_ratios_equal_single_ones(pairs):
     first, second, windowed = zip(*pairs)
     found = ratios(np.array(first, object), np.array(second, object), np.array(windowed))
-    assert found.tolist() == [(brute_force.window_ratio if window else brute_force.ratio)(a, b) for a, b, window in pairs]
+    expected = [brute_force.window_ratio(a, b) if window else brute_force.ratio(a, b) for a, b, window in pairs]
+    assert found.tolist() == expected
 
 
 @settings(repeatable, max_examples=300)

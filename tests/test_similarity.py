@@ -38,9 +38,8 @@ def test_a_long_name_need_not_lie_exactly_inside_its_partner(spark):
 
 def test_top_matches_counts_rows_and_breaks_ties_by_position(spark):
     rows = [("t", pos, name) for pos, name in enumerate(["Tarn Power", "TARN", "Tarn 2", "TARN", "Other", None])]
-    best = top_matches(
-        frame(spark, "name string", [["Tarn"]]), frame(spark, "registry string, pos long, name string", rows), "name", limit=3
-    )
+    targets = frame(spark, "registry string, pos long, name string", rows)
+    best = top_matches(frame(spark, "name string", [["Tarn"]]), targets, "name", limit=3)
     assert_rows(best.select("match_rank", "target_pos", "score"), [(1, 1, 100), (2, 3, 100), (3, 0, 90)])
 
 

@@ -44,14 +44,16 @@ def test_adaptive_execution_splits_a_hot_key_in_a_lookup_of_an_aggregate(spark,
 
 def test_ordering_equals_plain_windows_and_cuts_a_hot_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(3000).selectExpr("nullif(IF(id % 4 = 0, id % 5, 0), 1) AS key", "id", "nullif(id % 7, 3) AS value")
+    mostly_zero = "nullif(IF(id % 4 = 0, id % 5, 0), 1)"
+    rows = spark.range(3000).selectExpr(f"{mostly_zero} AS key", "id", "nullif(id % 7, 3) AS value")
     ordering = Ordering(["key"], "id")
     blocks = ordering.cut(rows)
     assert blocks.where("key = 0").select(ordering.block).distinct().count() > 4
 
     found = ordering.following(ordering.previous(blocks, "value", "before"), "value", "after")
     found = ordering.running_total(found, "coalesce(value, 0)", "total").drop(ordering.block)
-    windows = (f"{call} OVER (PARTITION BY key ORDER BY id)" for call in ("lag(value)", "lead(value)", "sum(coalesce(value, 0))"))
+    calls = ("lag(value)", "lead(value)", "sum(coalesce(value, 0))")
+    windows = (f"{call} OVER (PARTITION BY key ORDER BY id)" for call in calls)
     assert_rows(found, rows_of(rows.selectExpr("*", *windows)))
 
 
@@ -59,9 +61,8 @@ def test_nearby_values_holds_every_closest_value_and_few_others(spark):
     rng = random.Random(3)
     values = {100 + rng.random() for _ in range(5000)} | {-4.0, 0.0, 0.3, 0.1 + 0.2, 9.0, 11.0}
     queries = {100 + rng.random() for _ in range(40)} | {-2.0, 4.0, 10.0, 1e6, -1e6}
-    near = nearby_values(
-        *(frame(spark, "key int, x double", [(1, x) for x in [*side, None]]) for side in (queries, values)), ["key"], "x"
-    )
+    sides = (frame(spark, "key int, x double", [(1, x) for x in [*side, None]]) for side in (queries, values))
+    near = nearby_values(*sides, ["key"], "x")
     found = set(rows_of(near.select("x", "other_x")))
     for query in queries:
         least = min(abs(query - value) for value in values)
@@ -77,7 +78,8 @@ def test_top_k(spark, limit):
 
 
 def test_keep_first_keeps_one_whole_row(spark):
-    rows = frame(spark, "id string, pos long, note string", [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")])
+    records = [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")]
+    rows = frame(spark, "id string, pos long, note string", records)
     assert_rows(keep_first(rows, ["id"], ["pos"]), [("a", 1, None), (None, 3, "z")])
 
 
@@ -90,4 +92,5 @@ def test_rewrite_values_follows_no_chain(spark):
 def test_fill_missing_overwrites_nothing(spark):
     rows = frame(spark, "key int, value string", [(1, "kept"), (2, None), (3, None), (None, None)])
     fallback = frame(spark, "key int, value string", [(1, "unused"), (2, "filled"), (None, "too")])
-    assert_rows(fill_missing(rows, fallback, ["key"], ["value"]), [(1, "kept"), (2, "filled"), (3, None), (None, "too")])
+    filled = fill_missing(rows, fallback, ["key"], ["value"])
+    assert_rows(filled, [(1, "kept"), (2, "filled"), (3, None), (None, "too")])

@@ -125,6 +125,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_removes_only_it
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
 
 
+def test_figures_are_taken_from_the_table_when_their_event_is_lost(spark, monkeypatch):
+    rows = frame(spark, "id long, name string", [(1, "ż"), (5, None)])
+    observed = scratch.measure(rows, top="max(id)")
+    monkeypatch.setattr(scratch, "_observed", lambda observation: {})
+    recounted = scratch.measure(rows, top="max(id)")
+    for table in (observed, recounted):
+        assert (table.count, table.bytes, table.figures) == (2, 50, {"top": 5})
+
+
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
