@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,17 +9,18 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.greedy import ALLOWED, LEFT, PAIR_SCHEMA, RIGHT, match_greedily
 from crossweave.functions.sql import quoted
-from crossweave.operators.components import Components
+from crossweave.operators.components import Components, in_bundles, oversize_components
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
 from crossweave.operators.ranking import top_k
 from crossweave.operators.registry import Registry
-from crossweave.scratch import materialize, measure, task_count
+from crossweave.scratch import materialize, measure
 from crossweave.settings import task_rows
 
-_QUEUE = ["kind", "group", "number"]
+# The rows of one group and number want the same partners, so they are served in order of position.
+_QUEUE = ["group", "number", "kind", "component"]
 
 
 def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number: str) -> DataFrame:
@@ -52,51 +52,34 @@ def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     Connected groups that fit into a task are solved there. Larger ones first give up, pass by
     pass, the pairs that are certain and the rows that nobody can reach, until they fit too.
     """
-    budget = task_rows(rows.sparkSession)
     accepted = []
     while True:
-        market = _Market.connect(rows, allowed)
-        oversize = market.oversize(budget)
-        if oversize is None:
-            return reduce(DataFrame.union, accepted, market.solve(market.facts))
-        accepted.append(market.solve(lookup(market.facts, oversize, ["component"], "anti")))
-
-        facts = materialize(lookup(market.facts, oversize, ["component"], "semi").drop("component"))
-        allowed = facts.where(f"kind = {ALLOWED}").selectExpr("group", "pos AS partner")
-        queued = _reachable_rows(facts.where(f"kind != {ALLOWED}"), allowed)
-        certain = materialize(_mutual_first_choices(queued, allowed))
-        accepted.append(certain)
-        used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
-        rows = materialize(queued.drop("place").join(used, ["kind", "pos"], "anti"))
-        for end in ("group", "partner"):
-            allowed = lookup(allowed, rows.select("group").distinct().toDF(end), [end], "semi")
-
-
-@dataclass(frozen=True)
-class _Market:
-    """The rows that have a possible partner and the allowed pairs of groups, by connected component."""
-
-    facts: DataFrame
-    size: int
-
-    @classmethod
-    def connect(cls, rows: DataFrame, allowed: DataFrame) -> _Market:
         allowed = materialize(allowed)
         wanted = lookup(rows, _both_ways(allowed).select("group").distinct(), ["group"], "semi")
         edges = allowed.selectExpr(f"{ALLOWED} AS kind", "group", "partner AS pos", "double(NULL) AS number")
         facts = measure(Components(allowed).label(edges.unionByName(wanted), "group"))
-        return cls(facts.rows, facts.count)
+        oversize = oversize_components(facts.rows, facts.count)
+        if oversize is None:
+            return reduce(DataFrame.union, accepted, _solve(facts.rows, facts.count))
+
+        fitting, large = (lookup(facts.rows, oversize, ["component"], how) for how in ("anti", "semi"))
+        edges = materialize(large.where(f"kind = {ALLOWED}"))
+        allowed = edges.selectExpr("group", "pos AS partner")
+        queued = _reachable_rows(large.where(f"kind != {ALLOWED}"), allowed)
+        choices = _first_choices(queued, allowed)
+        certain = materialize(
+            _mutual_pairs(queued, choices).union(_closest_pairs(queued, choices, edges, facts.count)).distinct()
+        )
+        accepted += [_solve(fitting, facts.count), certain]
 
-    def oversize(self, budget: int) -> DataFrame | None:
-        if self.size <= budget:
-            return None
-        components = measure(self.facts.groupBy("component").count().where(f"count > {budget}").drop("count"))
-        return components.rows if components.count else None
+        used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
+        rows = materialize(queued.join(used, ["kind", "pos"], "anti").select(rows.columns))
+        for end in ("group", "partner"):
+            allowed = lookup(allowed, rows.select("group").distinct().toDF(end), [end], "semi")
 
-    def solve(self, facts: DataFrame) -> DataFrame:
-        tasks = task_count(facts.sparkSession, self.size, least=5_000)
-        bundled = facts.selectExpr("* EXCEPT (component)", f"pmod(xxhash64(component), {4 * tasks}) AS bundle")
-        return bundled.repartition(tasks, "bundle").groupBy("bundle").applyInArrow(match_greedily, PAIR_SCHEMA)
+
+def _solve(facts: DataFrame, size: int) -> DataFrame:
+    return in_bundles(facts, size).applyInArrow(match_greedily, PAIR_SCHEMA)
 
 
 def _both_ways(allowed: DataFrame) -> DataFrame:
@@ -104,10 +87,7 @@ def _both_ways(allowed: DataFrame) -> DataFrame:
 
 
 def _reachable_rows(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Rows of one group and number are served in order: add their `place` in that queue.
-
-    A row further back than all of its possible partners can count is never served.
-    """
+    """Add each row's `place` in its queue. One further back than it has possible partners is never served."""
     ordering = Ordering(_QUEUE, "pos")
     queued = ordering.running_total(ordering.cut(rows), "1", "place").drop(ordering.block)
     sizes = rows.groupBy("group").count().toDF("partner", "size")
@@ -115,8 +95,8 @@ def _reachable_rows(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     return materialize(lookup(queued, demand, ["group"]).where("place <= demand").drop("demand"))
 
 
-def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Two queues that are each other's first choice pair off until a rival with the same gap is ahead."""
+def _first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each queue with its front `pos`, its least `gap`, the front row `wanted` at that gap, and any `rival` to it."""
     fronts = materialize(queued.where("place = 1").drop("place"))
     asking = materialize(spread_join(fronts, _both_ways(allowed), ["group"]))
     offered = fronts.selectExpr("group AS partner", "number", "pos")
@@ -125,8 +105,8 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
     foremost = top_k(offered, ["partner"], ["pos"], 2).drop("rank").toDF("partner", "other_number", "other_pos")
     by_position = lookup(asking, foremost, ["partner"], "inner").selectExpr("*", "abs(number - other_number) AS gap")
     options = nearby.unionByName(by_position.where("gap IS NULL"))
-    choices = materialize(
-        top_k(options, ["kind", "pos"], [F.asc_nulls_last("gap"), "other_pos"], 2)
+    return materialize(
+        top_k(options, ["pos", "kind"], [F.asc_nulls_last("gap"), "other_pos"], 2)
         .groupBy(*_QUEUE, "pos")
         .agg(F.expr("sort_array(collect_list(struct(rank, gap, other_pos))) AS best"))
         .selectExpr(
@@ -136,23 +116,26 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
             "IF(get(best, 1).gap <=> best[0].gap, get(best, 1).other_pos, NULL) AS rival",
         )
     )
-    # A pair of queues is named by its left front row, and each side stops at the other's rival.
+
+
+def _mutual_pairs(queued: DataFrame, choices: DataFrame) -> DataFrame:
+    """Two queues that are each other's first choice pair off, each until it falls behind the other's rival."""
     queue = f"struct({', '.join(_QUEUE)})"
     left = choices.where(f"kind = {LEFT}").selectExpr(
-        "pos AS pair", "wanted AS right_front", f"{queue} AS left_queue", "rival AS right_rival", "gap"
+        "pos AS left_front", "wanted AS right_front", f"{queue} AS left_queue", "rival AS right_rival", "gap"
     )
     right = choices.where(f"kind = {RIGHT}").selectExpr(
-        "wanted AS pair", "pos AS right_front", f"{queue} AS right_queue", "rival AS left_rival"
+        "wanted AS left_front", "pos AS right_front", f"{queue} AS right_queue", "rival AS left_rival"
     )
     paired = (
-        left.join(right, ["pair", "right_front"])
-        .selectExpr("pair", "gap", "stack(2, left_queue, left_rival, right_queue, right_rival) AS (queue, rival)")
-        .select("queue.*", "pair", "gap", "rival")
+        left.join(right, ["left_front", "right_front"])
+        .selectExpr("*", "stack(2, left_queue, left_rival, right_queue, right_rival) AS (queue, rival)")
+        .select("queue.*", "left_front", "gap", "rival")
     )
     return (
         lookup(queued, paired, _QUEUE, "inner")
         .where("rival IS NULL OR pos < rival")
-        .groupBy("pair", "place", "gap")
+        .groupBy("left_front", "place", "gap")
         .agg(
             F.expr(f"min(IF(kind = {LEFT}, pos, NULL)) AS left_pos"),
             F.expr(f"min(IF(kind = {RIGHT}, pos, NULL)) AS right_pos"),
@@ -160,3 +143,19 @@ def _mutual_first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
         .where("left_pos IS NOT NULL AND right_pos IS NOT NULL")
         .select("left_pos", "right_pos", "gap")
     )
+
+
+def _closest_pairs(queued: DataFrame, choices: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """All accepted pairs up to the widest gap at which the rows that have such a partner still fit into a task."""
+    gaps = choices.where("gap IS NOT NULL").select(*_QUEUE, "gap")
+    first_gaps = gaps.groupBy("group").agg(F.expr("min(gap) AS gap"))
+    rows = lookup(queued.drop("place"), gaps, _QUEUE, "inner")
+    facts = materialize(lookup(edges, first_gaps, ["group"], "inner").unionByName(rows))
+
+    by_gap = Ordering(["component"], "gap")
+    loads = by_gap.running_total(by_gap.cut(facts.groupBy("component", "gap").count()), "count", "load")
+    fitting = loads.where(f"load <= {task_rows(queued.sparkSession)}")
+    horizons = fitting.groupBy("component").agg(F.expr("max(gap) AS horizon"))
+    close = materialize(lookup(facts, horizons, ["component"], "inner").where("gap <= horizon"))
+    limits = close.where(f"kind = {LEFT}").selectExpr("pos AS left_pos", "horizon")
+    return _solve(close, size).join(limits, "left_pos").where("gap <= horizon").drop("horizon")

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.replay import ENTRY, HELD, MOVE_SCHEMA, SIMILAR, replay
 from crossweave.functions.sql import quoted
-from crossweave.operators.components import Components
+from crossweave.operators.components import Components, in_bundles, oversize_components
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import top_k
 from crossweave.operators.registry import Registry, stack
 from crossweave.operators.similarity import DEFAULT_CUTOFF, DEFAULT_LIMIT, similar_pairs, top_matches
 from crossweave.operators.values import rewrite_values
-from crossweave.scratch import materialize, measure, task_count
+from crossweave.scratch import materialize, measure
 from crossweave.settings import task_rows
 
 Mode = Literal["sequential", "snapshot"]
@@ -115,12 +115,11 @@ def _replay_all(entries: DataFrame, n_entries: int, similar: DataFrame, held: Da
     does not; of such a family a pass does only the earliest entries. The names they use up drop
     out, which tends to break the family apart, and the next pass goes on from the stored state.
     """
-    budget = task_rows(entries.sparkSession)
     while True:
         graph = measure(similar)
         size = n_entries + graph.count
         families = Components(graph.rows.select("name", "partner"))
-        horizons = _horizons(entries, graph.rows, families, size, budget) if size > budget else None
+        horizons = _horizons(entries, graph.rows, families, size)
         if horizons is None:
             return _replay(entries, graph.rows, held, families, size, limit)
 
@@ -137,18 +136,18 @@ def _replay_all(entries: DataFrame, n_entries: int, similar: DataFrame, held: Da
         similar = lookup(similar, in_use, ["partner"], "semi")
 
 
-def _horizons(entries: DataFrame, similar: DataFrame, families: Components, size: int, budget: int) -> DataFrame | None:
-    """For each family over the budget, its `first_pos` and a `horizon` before which its entries fit."""
+def _horizons(entries: DataFrame, similar: DataFrame, families: Components, size: int) -> DataFrame | None:
+    """For each family too large for a task, its `first_pos` and a `horizon` before which its entries fit."""
     first_entry = entries.groupBy("name").agg(F.expr("min(pos) AS pos"))
-    load = entries.union(lookup(similar.select("name"), first_entry, ["name"], "inner"))
-    load = materialize(families.label(load, "name"))
-    oversize = measure(load.groupBy("component").count().where(f"count > {budget}"))
-    if not oversize.count:
+    load = families.label(entries.union(lookup(similar.select("name"), first_entry, ["name"], "inner")), "name")
+    oversize = oversize_components(load, size)
+    if oversize is None:
         return None
+    budget = task_rows(entries.sparkSession)
     halvings = math.ceil(math.log2(size / budget)) + 1
     shares = ", ".join(f"{0.5**step}D" for step in range(1, halvings + 1))
     return (
-        lookup(load, oversize.rows, ["component"], "inner")
+        lookup(load, oversize, ["component"], "inner")
         .groupBy("component", "count")
         .agg(
             F.expr("min(pos) AS first_pos"),
@@ -176,14 +175,8 @@ def _replay(
         .union(similar.selectExpr(str(SIMILAR), "name", "partner", "score"))
         .union(top_k(in_reach, ["name", "target"], ["pos"], limit).selectExpr(str(HELD), "name", "target", "pos"))
     )
-    tasks = task_count(entries.sparkSession, size, least=10_000)
-    moves = (
-        families.label(facts, "name")
-        .selectExpr("* EXCEPT (component)", f"pmod(xxhash64(component), {4 * tasks}) AS bundle")
-        .repartition(tasks, "bundle")
-        .groupBy("bundle")
-        .applyInPandas(lambda bundle: replay(bundle, limit), MOVE_SCHEMA)
-    )
+    bundles = in_bundles(families.label(facts, "name"), size)
+    moves = bundles.applyInPandas(lambda bundle: replay(bundle, limit), MOVE_SCHEMA)
     return lookup(held, moves, ["target", "name"]).selectExpr(
         "origin", "coalesce(moved_to, name) AS name", "target", "pos"
     )

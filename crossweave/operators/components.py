@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crossweave.functions.graphs import stars
@@ -61,6 +61,22 @@ class Components:
         return lookup(members, summary, ["component"]).drop("component")
 
 
+def oversize_components(rows: DataFrame, size: int) -> DataFrame | None:
+    """Each `component` with a larger `count` of the at most `size` rows than a task may hold; None if none has."""
+    budget = task_rows(rows.sparkSession)
+    if size <= budget:
+        return None
+    oversize = measure(rows.groupBy("component").count().where(f"count > {budget}"))
+    return oversize.rows if oversize.count else None
+
+
+def in_bundles(rows: DataFrame, size: int) -> GroupedData:
+    """Group about `size` rows into whole components, many at a time, so that small ones do not each cost a call."""
+    tasks = task_count(rows.sparkSession, size, least=10_000)
+    bundled = rows.selectExpr("* EXCEPT (component)", f"pmod(xxhash64(component), {4 * tasks}) AS bundle")
+    return bundled.repartition(tasks, "bundle").groupBy("bundle")
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = lookup(rows, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from crossweave.functions.overlap import Case, contains_sql, fold_sql, overlaps_sql
-from crossweave.functions.sql import other, quoted
-from crossweave.operators.grams import gram_join
+from crossweave.functions.sql import block_key, filled, other, quoted
+from crossweave.operators.grams import Needles
 from crossweave.operators.joins import spread_join
 from crossweave.operators.registry import Registry, stack
-from crossweave.operators.sides import Sides
-from crossweave.scratch import materialize
+from crossweave.scratch import materialize, measure, side_by_side
 
 
 @dataclass(frozen=True)
@@ -38,21 +38,76 @@ class MatchRule:
         return [*self.overlap, *self.equal]
 
 
+class OverlapIndex:
+    """One side of a search under a rule, stored so that each row is both a needle and a text.
+
+    Every row is searched for, so reduce the rows to their distinct values first, with whatever
+    aggregates are needed afterwards. An index of the right side can serve many left sides, and is
+    only read by them. Column names that start with `_` are reserved.
+    """
+
+    def __init__(self, rows: DataFrame, rule: MatchRule, side: Literal["left", "right"]):
+        named = other if side == "right" else str
+        self._rule = rule
+        self._columns = [quoted(named(name)) for name in rows.columns]
+        self._equal = [quoted(named(name)) for name in rule.equal]
+        self._folded = [f"_{side}_{index}" for index in range(len(rule.overlap))]
+        table = measure(
+            rows.where(filled(rule.columns)).selectExpr(
+                f"monotonically_increasing_id() AS _{side}_row",
+                *(f"{quoted(name)} AS {stored}" for name, stored in zip(rows.columns, self._columns)),
+                *(f"{fold_sql(quoted(name), rule.case)} AS {to}" for name, to in zip(rule.overlap, self._folded)),
+            )
+        )
+        text, block = self._folded[0], f"{block_key(map(named, rule.equal))} AS _block"
+        parts = f"split({text}, '[%_]+')" if rule.wildcards else f"array({text})"
+        self._needles = Needles(table.rows.selectExpr("*", block, f"{parts} AS _parts"), table.count, table.bytes)
+        self._texts = (table.rows.selectExpr("*", block, f"{text} AS _text"), table.count)
+
+    def pairs(self, right: OverlapIndex) -> DataFrame:
+        """One row per matching pair: this side's columns, and those of `right` as `other_<name>`."""
+        return self._search(right, each_direction=False).drop("left_is_inside")
+
+    def containments(self, right: OverlapIndex) -> DataFrame:
+        """Like `pairs`, but with a row for each direction in which the first overlap holds.
+
+        `left_is_inside` says whether it is this side's text that lies inside the other.
+        """
+        return self._search(right, each_direction=True)
+
+    def _search(self, right: OverlapIndex, each_direction: bool) -> DataFrame:
+        wildcards = self._rule.wildcards
+        (a, b), *further = zip(self._folded, right._folded)
+        tests = [overlaps_sql(*texts, wildcards) for texts in further]
+        tests += [f"{mine} = {theirs}" for mine, theirs in zip(self._equal, right._equal)]
+        inside, around = contains_sql(b, a, wildcards), contains_sql(a, b, wildcards)
+        if not each_direction:
+            around += f" AND NOT {inside}"
+
+        def direction(needles: OverlapIndex, texts: OverlapIndex, holds: str) -> DataFrame:
+            found = needles._needles.found_in(*texts._texts, " AND ".join([*tests, holds]))
+            return found.selectExpr(*self._columns, *right._columns, f"{needles is self} AS left_is_inside")
+
+        return direction(self, right, inside).union(direction(right, self, around))
+
+
+def index_both(left: DataFrame, right: DataFrame, rule: MatchRule) -> list[OverlapIndex]:
+    return side_by_side(
+        left.sparkSession, lambda: OverlapIndex(left, rule, "left"), lambda: OverlapIndex(right, rule, "right")
+    )
+
+
 def match_pairs(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """One row per matching pair: the columns of `left`, and those of `right` as `other_<name>`.
 
-    Every input row is searched for, so reduce both sides to their distinct values first, with
-    whatever aggregates are needed afterwards. `containment_join` does so for whole rows.
+    Both sides should hold distinct values; `containment_join` takes whole rows.
     """
-    return _search(left, right, rule, each_direction=False).drop("left_is_inside")
+    return OverlapIndex.pairs(*index_both(left, right, rule))
 
 
 def containments(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
-    """Like `match_pairs`, but with a row for each direction in which the first overlap holds.
-
-    `left_is_inside` says whether it is the left text that lies inside the right one.
-    """
-    return _search(left, right, rule, each_direction=True)
+    """`OverlapIndex.containments` for two tables of distinct values."""
+    return OverlapIndex.containments(*index_both(left, right, rule))
 
 
 def containment_join(left: DataFrame, right: DataFrame, rule: MatchRule, how: str = "left") -> DataFrame:
@@ -80,30 +135,3 @@ def _partners(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """Each distinct left value of the rule's columns, with each right row that matches it."""
     values = materialize(match_pairs(left.select(rule.columns).distinct(), right.select(rule.columns).distinct(), rule))
     return materialize(spread_join(values, right.toDF(*map(other, right.columns)), [*map(other, rule.columns)]))
-
-
-def _search(left: DataFrame, right: DataFrame, rule: MatchRule, each_direction: bool) -> DataFrame:
-    """Every row is a needle for the other side's texts, and a text for the other side's needles."""
-    first, *further = (fold_sql(quoted(name), rule.case) for name in rule.overlap)
-    overlap = {f"overlap_{index}": text for index, text in enumerate(further)}
-    equal = {f"equal_{index}": quoted(name) for index, name in enumerate(rule.equal)}
-    derived = [f"{sql} AS {name}" for name, sql in {"text": first, **overlap, **equal}.items()]
-    sides = Sides.store(left, right, rule.columns, derived)
-
-    rows = sides.table.rows
-    texts = rows.selectExpr(f"xxhash64({', '.join(['is_left', *equal])}) AS block", "* EXCEPT (row_id)")
-    needles = rows.selectExpr(
-        f"xxhash64({', '.join(['NOT is_left', *equal])}) AS block",
-        "split(text, '[%_]+') AS parts" if rule.wildcards else "array(text) AS parts",
-        *(f"{name} AS needle_{name}" for name in rows.columns),
-    )
-    tests = [
-        *(overlaps_sql(name, f"needle_{name}", rule.wildcards) for name in overlap),
-        contains_sql("text", "needle_text", rule.wildcards),
-        *(f"{name} = needle_{name}" for name in equal),
-        "is_left != needle_is_left",
-    ]
-    if not each_direction:
-        tests.append(f"(needle_is_left OR NOT {contains_sql('needle_text', 'text', rule.wildcards)})")
-    found = gram_join(needles, texts, " AND ".join(tests), needle_bytes=sides.table.bytes, sides=sides.counts)
-    return found.selectExpr(*sides.restored("needle_"), "needle_is_left AS left_is_inside")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossweave.functions.sql import quoted
 from crossweave.operators.joins import MAX_HOT_KEYS, probe_join
+from crossweave.scratch import materialize
 
 # A needle uses the widest gram that fits it. Width 0 serves needles that are all wildcards.
 WIDTHS = (16, 8, 6, 4, 3, 2, 1, 0)
@@ -18,74 +20,85 @@ WIDTHS = (16, 8, 6, 4, 3, 2, 1, 0)
 BYTE_SELECTIVITY = 8
 # A gram shared by more needles than this is worth avoiding.
 CROWD = 4
-# With no more conceivable pairs than this, a poor gram costs less than counting all grams does.
-UNCOUNTED_PAIRS = 2_000_000_000
+# Up to this many rows on each side, a poor gram costs less than counting all grams does.
+UNCOUNTED_ROWS = 100_000
 
 
-def gram_join(
-    needles: DataFrame, texts: DataFrame, verify: str, *, needle_bytes: int, sides: tuple[int, int]
-) -> DataFrame:
-    """The pairs of a needle and a text of the same `block` that pass the SQL test `verify`.
+class Needles:
+    """Things to search for, ready for any number of searches.
 
-    `needles` has the columns `block` and `parts`, a non-empty array of strings which `verify`
-    implies that the text holds; its other columns tell its rows apart. `texts` has `block` and
-    `text`. The result has `text` and the other columns of both. `needle_bytes` bounds the size of
-    those columns in `needles`, and `sides` gives the row counts of the two tables being matched.
+    `rows` has the columns `_block` and `_parts`, a non-empty array of strings that a text must all
+    hold. Its other columns tell its rows apart, and take up at most `size` bytes. The needles stem
+    from `count` names.
     """
-    small = sides[0] * sides[1] <= UNCOUNTED_PAIRS
-    probes = _any_gram(needles) if small else _rarest_gram(needles, max(sides))
-    is_first = "(start = 1 OR NOT contains(substring(binary(text), 1, start + width - 2), gram))"
-    pairs = probe_join(probes, _all_grams(texts), needle_bytes)
-    # In one piece, the tests run after the join and in order, and the gram stays the only join key.
-    return pairs.where(f"coalesce({verify} AND {is_first}, false)").drop("key", "start", "width", "gram")
+
+    def __init__(self, rows: DataFrame, count: int, size: int):
+        self._rows, self._size = rows, size
+        self._stored = materialize(_rarest_gram(rows, count, count)) if count > UNCOUNTED_ROWS else None
+
+    def found_in(self, texts: DataFrame, count: int, verify: str) -> DataFrame:
+        """The pairs of a needle and one of `count` texts of the same block that pass the SQL test `verify`.
+
+        `texts` has the columns `_block` and `_text`, and `verify` must imply that the text holds
+        the needle's parts. The result has the other columns of both.
+        """
+        probes = self._stored
+        if probes is None:
+            probes = _rarest_gram(self._rows, 0, count) if count > UNCOUNTED_ROWS else _any_gram(self._rows)
+        pairs = probe_join(probes, _all_grams(texts), self._size, stored=self._stored is not None)
+        is_first = "(_start = 1 OR NOT contains(substring(binary(_text), 1, _start + _width - 2), _gram))"
+        # In one piece, the tests run after the join and in order, and the gram stays the only join key.
+        verified = pairs.where(f"coalesce({verify} AND {is_first}, false)")
+        return verified.drop("_key", "_text", "_start", "_width", "_gram")
 
 
 def _width(part: str) -> str:
     cases = " ".join(f"WHEN octet_length({part}) >= {width} THEN {width}" for width in WIDTHS)
-    return f"CASE {cases} END"
+    return f"CASE {cases} END AS _width"
 
 
 def _key(gram: str) -> str:
     """The lowest bit keeps narrow grams apart in the sieve, which the many wide ones may fill."""
-    return f"shiftleft(xxhash64(block, {gram}), 1) | IF(length({gram}) < 8, 1L, 0L)"
+    return f"shiftleft(xxhash64(_block, {gram}), 1) | IF(_width < 8, 1L, 0L) AS _key"
 
 
 def _all_grams(texts: DataFrame) -> DataFrame:
     return (
-        texts.selectExpr("*", "binary(text) AS bytes", f"explode(array{WIDTHS}) AS width")
-        .where("width <= length(bytes)")
-        .selectExpr("*", "explode_outer(sequence(1, IF(width = 0, 1, length(bytes) - width + 1))) AS start")
-        .selectExpr("* EXCEPT (block, bytes)", "substring(bytes, start, width) AS gram", f"{_key('gram')} AS key")
+        texts.selectExpr("*", "binary(_text) AS _bytes", f"explode(array{WIDTHS}) AS _width")
+        .where("_width <= length(_bytes)")
+        .selectExpr("*", "explode_outer(sequence(1, IF(_width = 0, 1, length(_bytes) - _width + 1))) AS _start")
+        .selectExpr("* EXCEPT (_block, _bytes)", "substring(_bytes, _start, _width) AS _gram", _key("_gram"))
     )
 
 
 def _any_gram(needles: DataFrame) -> DataFrame:
+    longest = "array_max(transform(_parts, part -> struct(octet_length(part) AS size, part AS text))).text"
     return needles.selectExpr(
         "*",
-        "binary(array_max(transform(parts, p -> struct(octet_length(p) AS size, p AS text))).text) AS part",
-        f"{_width('part')} AS width",
-        "substring(part, 1 + pmod(hash(part), length(part) - width + 1), width) AS gram",
-    ).selectExpr("* EXCEPT (block, parts, part, width, gram)", f"{_key('gram')} AS key")
+        f"binary(IF(size(_parts) = 1, get(_parts, 0), {longest})) AS _part",
+        _width("_part"),
+        "substring(_part, 1 + pmod(hash(_part), length(_part) - _width + 1), _width) AS _gram",
+    ).selectExpr("* EXCEPT (_block, _parts, _part, _width, _gram)", _key("_gram"))
 
 
-def _rarest_gram(needles: DataFrame, text_count: int) -> DataFrame:
-    carried = [name for name in needles.columns if name not in ("block", "parts")]
+def _rarest_gram(needles: DataFrame, needle_count: int, text_count: int) -> DataFrame:
+    carried = [quoted(name) for name in needles.columns if name not in ("_block", "_parts")]
     grams = (
-        needles.selectExpr("* EXCEPT (parts)", "explode_outer(parts) AS part")
-        .selectExpr("*", f"{_width('part')} AS width")
-        .selectExpr("*", "explode_outer(sequence(1, octet_length(part) - width + 1)) AS start")
-        .selectExpr("* EXCEPT (block, part, start)", f"{_key('substring(binary(part), start, width)')} AS key")
+        needles.selectExpr("* EXCEPT (_parts)", "explode_outer(_parts) AS _part")
+        .selectExpr("*", _width("_part"))
+        .selectExpr("*", "explode_outer(sequence(1, octet_length(_part) - _width + 1)) AS _start")
+        .selectExpr("* EXCEPT (_block, _part, _start)", _key("substring(binary(_part), _start, _width)"))
     )
     crowded = (
-        grams.groupBy("key")
-        .agg(F.expr("count(*) AS crowd"))
-        .where(f"crowd > {max(CROWD, text_count // MAX_HOT_KEYS)}")
-        .orderBy(F.desc("crowd"), "key")
+        grams.groupBy("_key")
+        .agg(F.expr("count(*) AS _crowd"))
+        .where(f"_crowd > {max(CROWD, needle_count // MAX_HOT_KEYS)}")
+        .orderBy(F.desc("_crowd"), "_key")
         .limit(MAX_HOT_KEYS)
     )
-    expected_texts = f"coalesce(crowd, 0) + {text_count} * pow({BYTE_SELECTIVITY}, 1 - width)"
+    expected_texts = f"coalesce(_crowd, 0) + {text_count} * pow({BYTE_SELECTIVITY}, 1 - _width)"
     return (
-        grams.join(F.broadcast(crowded), "key", "left")
+        grams.join(F.broadcast(crowded), "_key", "left")
         .groupBy(*carried)
-        .agg(F.expr(f"min_by(key, {expected_texts}) AS key"))
+        .agg(F.expr(f"min_by(_key, {expected_texts}) AS _key"))
     )

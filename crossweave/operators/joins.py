@@ -78,18 +78,22 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return cells.where("_met OR NOT _copied").drop("_row", "_column", "_copied", "_met")
 
 
-def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: int) -> DataFrame:
-    """Join on the hashed column `key`, where most of the many `postings` meet no probe.
+def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: int, stored: bool = False) -> DataFrame:
+    """Join on the hashed column `_key`, where most of the many `postings` meet no probe.
 
-    `probe_bytes` bounds the size of `probes`. If that allows a broadcast, the postings are never
-    shuffled. If not, a bitmap of fixed greatest size drops most of the postings without a partner
-    before the shuffle.
+    `probe_bytes` bounds the size of `probes`, and `stored` says that they are cheap to read again.
+    If the probes may be broadcast, the postings are never even written. If not, a bitmap of fixed
+    greatest size drops most postings without a partner, and the rest is broadcast or shuffled.
     """
-    if probe_bytes <= broadcast_bytes(probes.sparkSession):
-        return postings.join(F.broadcast(probes), "key")
-    stored = measure(probes)
-    words = min(MAX_SIEVE_WORDS, 2 << (stored.count // 8).bit_length())
-    word, bit = f"pmod(key, {words}) AS _word", "shiftleft(1L, int(shiftrightunsigned(key, 58)))"
-    sieve = stored.rows.selectExpr(word, "key").groupBy("_word").agg(F.expr(f"bit_or({bit}) AS _bits"))
+    limit = broadcast_bytes(probes.sparkSession)
+    if probe_bytes <= limit:
+        return postings.join(F.broadcast(probes), "_key")
+    probes = probes if stored else materialize(probes)
+    words = min(MAX_SIEVE_WORDS, 2 << (probe_bytes // 512).bit_length())
+    word, bit = f"pmod(_key, {words}) AS _word", "shiftleft(1L, int(shiftrightunsigned(_key, 58)))"
+    sieve = probes.selectExpr(word, "_key").groupBy("_word").agg(F.expr(f"bit_or({bit}) AS _bits"))
     sieved = postings.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"(_bits & {bit}) != 0")
-    return spread_join(materialize(sieved.drop("_word", "_bits")), stored.rows, ["key"])
+    kept = measure(sieved.drop("_word", "_bits"))
+    if kept.bytes <= limit:
+        return probes.join(F.broadcast(kept.rows), "_key")
+    return spread_join(kept.rows, probes, ["_key"])

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import listed, other, quoted
 from crossweave.operators.bridge import Bridge
-from crossweave.operators.containment import MatchRule, match_pairs
+from crossweave.operators.containment import MatchRule, OverlapIndex
 from crossweave.operators.joins import lookup
 from crossweave.operators.registry import Registry, stack
 from crossweave.scratch import materialize, side_by_side
 
 
+def index_values(rows: DataFrame, rule: MatchRule) -> OverlapIndex:
+    """The distinct values that `rows` hold in the rule's columns, as the left side of a search."""
+    return OverlapIndex(rows.selectExpr(*map(quoted, rule.columns)).distinct(), rule, "left")
+
+
 class Linker:
-    """Links rows to targets that are reduced to one row per distinct value of the rule's columns.
+    """Targets that are reduced and indexed once, for linking any number of batches of rows to them.
 
     However many rows share a name, it is searched for once, and pairs of rows are never formed.
     `bridge_key` needs exactly two targets. `carry` names further columns to take from a match.
@@ -28,36 +33,28 @@ class Linker:
         if bridge_key and len(targets) != 2:
             raise ValueError(f"A bridge joins two targets, not {len(targets)}.")
         self.targets, self.rule, self.carry = targets, rule, carry
-        self._spark = targets[0].rows.sparkSession
         self._bridge = Bridge(*targets, bridge_key) if bridge_key else None
-        self._offers: DataFrame | None = None
         firsts = (f"min_by({quoted(name)}, pos) AS {quoted(name)}" for name in ["record_id", *carry])
-        self._candidates = (
+        candidates = (
             stack(targets, [*rule.columns, *carry])
             .groupBy(*map(quoted, rule.columns), "registry")
             .agg(*map(F.expr, ["min(pos) AS first_pos", "count(*) AS n_rows", *firsts]))
         )
+        self._index, self._offers = side_by_side(
+            candidates.sparkSession,
+            lambda: OverlapIndex(candidates, rule, "right"),
+            lambda: materialize(self._bridge.offers()) if self._bridge else None,
+        )
 
-    def stored(self) -> Linker:
-        """Reduce the targets now, once, for linking one batch after another."""
-        self._candidates, _ = side_by_side(self._spark, lambda: materialize(self._candidates), self._store_offers)
-        return self
-
-    def _store_offers(self) -> None:
-        if self._bridge and self._offers is None:
-            self._offers = materialize(self._bridge.offers())
-
-    def link(self, rows: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    def link(self, rows: DataFrame, values: OverlapIndex | None = None) -> DataFrame:
         """Link each of `rows` on its own. Per target this adds the id column and, after its name:
 
         - `<name>_direct`: the id of the first matching row, before the bridge;
         - `<name>_matches`: how many rows match;
         - `<name>_<column>`: each carried column of the first matching row.
 
-        `values` may be a table that is cheaper to read and has at least the same values in the
-        rule's columns.
+        Pass `values` if `index_values` was already taken of these rows, or of more.
         """
-        wanted = (rows if values is None else values).selectExpr(*map(quoted, self.rule.columns)).distinct()
         first_row = f"struct({listed(map(other, ['first_pos', 'record_id', *self.carry]))})"
         aggregates, outputs = [], []
         for target in self.targets:
@@ -72,9 +69,7 @@ class Linker:
                 f"coalesce(_{name}_rows, 0) AS {name}_matches",
                 *(f"_{name}.{quoted(other(column))} AS {quoted(f'{name}_{column}')}" for column in self.carry),
             ]
-        pairs, _ = side_by_side(
-            self._spark, lambda: match_pairs(wanted, self._candidates, self.rule), self._store_offers
-        )
+        pairs = (values or index_values(rows, self.rule)).pairs(self._index)
         firsts = pairs.groupBy(*map(quoted, self.rule.columns)).agg(*map(F.expr, aggregates))
         links = lookup(rows, firsts, self.rule.columns).selectExpr(*map(quoted, rows.columns), *outputs)
         return self._bridge.backfill(links, self._offers) if self._bridge else links
@@ -88,4 +83,9 @@ def link(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The first row of each anchor id, with the columns that `Linker.link` adds."""
-    return Linker(targets, rule, bridge_key, carry).link(anchor.deduplicated().rows, anchor.rows)
+    linker, values = side_by_side(
+        anchor.rows.sparkSession,
+        lambda: Linker(targets, rule, bridge_key, carry),
+        lambda: index_values(anchor.rows, rule),
+    )
+    return linker.link(anchor.deduplicated().rows, values)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from crossweave.functions.minhash import BANDS, band_keys
-from crossweave.functions.sql import quoted
+from crossweave.functions.sql import other, quoted
+from crossweave.operators.candidates import fetch_pairs, numbered
 from crossweave.operators.joins import probe_join
-from crossweave.operators.sides import Sides
-from crossweave.scratch import task_count
+from crossweave.scratch import Measured, side_by_side, task_count
 
 _PROBE_BYTES = 32
 
@@ -19,24 +21,24 @@ def lookalike_pairs(left: DataFrame, right: DataFrame, on: str, threshold: float
     The similarity is exact, and equal texts are always found. Of the pairs at 0.6 about one in two
     hundred is missed, and more below that. Columns are named as in `similar_pairs`.
     """
-    has_trigrams = f"length({quoted(on)}) >= 3"
-    sides = Sides.store(left.where(has_trigrams), right.where(has_trigrams), [on], [f"{quoted(on)} AS text"])
-    spark = left.sparkSession
-
-    def keyed(side: str, count: int, name: str) -> DataFrame:
-        texts = sides.table.rows.where(side).repartition(task_count(spark, count, least=10_000), "row_id")
-        banded = texts.select("row_id", band_keys("text").alias("keys"))
-        return banded.selectExpr(f"row_id AS {name}", "explode_outer(keys) AS key")
-
-    n_left, n_right = sides.counts
-    met = probe_join(
-        keyed("is_left", n_left, "left_id"), keyed("NOT is_left", n_right, "right_id"), n_left * BANDS * _PROBE_BYTES
-    )
-    trigrams = "array_distinct(transform(sequence(1, length(text) - 2), start -> substring(text, start, 3)))"
-    similarity = "_shared / (size(_left) + size(_right) - _shared)"
+    spark, text = left.sparkSession, quoted(on)
+    sides = side_by_side(spark, *(partial(numbered, rows.where(f"length({text}) >= 3")) for rows in (left, right)))
+
+    def keyed(side: Measured, name: str) -> DataFrame:
+        texts = side.rows.repartition(task_count(spark, side.count, least=10_000), "_row")
+        banded = texts.select("_row", band_keys(text).alias("keys"))
+        return banded.selectExpr(f"_row AS {name}", "explode_outer(keys) AS _key")
+
+    def trigrams(column: str) -> str:
+        return f"array_distinct(transform(sequence(1, length({column}) - 2), at -> substring({column}, at, 3)))"
+
+    met = probe_join(keyed(sides[0], "a"), keyed(sides[1], "b"), sides[0].count * BANDS * _PROBE_BYTES)
     return (
-        sides.pairs(met, trigrams)
-        .selectExpr("*", "size(array_intersect(_left, _right)) AS _shared")
-        .selectExpr("* EXCEPT (_left, _right, _shared)", f"{similarity} AS similarity")
+        fetch_pairs(met.select("a", "b"), *sides)
+        .selectExpr("*", f"{trigrams(text)} AS _a", f"{trigrams(quoted(other(on)))} AS _b")
+        .selectExpr(
+            *map(quoted, [*left.columns, *map(other, right.columns)]),
+            "size(array_intersect(_a, _b)) / size(array_union(_a, _b)) AS similarity",
+        )
         .where(f"similarity >= {threshold}D")
     )

@@ -35,65 +35,70 @@ def link_under_rulings(
     vetoes = _Vetoes(rulings.where("is_veto").select("unit", "registry", "record_id"))
     confirmed = keep_last(rulings.where("NOT is_veto"), ["unit", "registry"], order_by)
 
-    units = anchor.deduplicated().rows.selectExpr(f"{unit} AS unit", *map(quoted, rule.columns))
-    wanted = per_registry(units, targets)
-    matched = vetoes.first_allowed(wanted, _matching_ids(anchor, targets, rule, vetoes), rule.columns)
-    first_pass = materialize(lookup(units.select("unit"), _merge(targets, confirmed, matched), ["unit"]))
-
-    left_id, right_id = quoted(bridge.left.id), quoted(bridge.right.id)
-    half_linked = first_pass.where(f"({left_id} IS NULL) != ({right_id} IS NULL)").selectExpr(
-        "unit",
-        f"IF({left_id} IS NULL, '{bridge.left.name}', '{bridge.right.name}') AS registry",
-        f"coalesce({left_id}, {right_id}) AS known_id",
-    )
-    bridged = vetoes.first_allowed(half_linked, _bridged_ids(half_linked, bridge, vetoes), ["known_id"])
-    return _merge(targets, per_registry(first_pass, targets, record_id="{id}"), bridged).withColumnRenamed(
-        "unit", anchor.id
-    )
+    units = materialize(anchor.deduplicated().rows.selectExpr(f"{unit} AS unit", *map(quoted, rule.columns)))
+    matched = _first_allowed_match(units, targets, rule, vetoes)
+    first_pass = materialize(_merge(targets, confirmed, matched))
+    bridged = _first_allowed_offer(first_pass, bridge, vetoes)
+    links = _merge(targets, per_registry(first_pass, targets, record_id="{id}"), bridged)
+    return lookup(units.select("unit"), links, ["unit"]).withColumnRenamed("unit", anchor.id)
 
 
 class _Vetoes:
-    """A unit with n vetoes finds its answer among the first n + 1 distinct ids of any list."""
+    """A unit with n vetoes finds its answer among the first n + 1 distinct ids of any list.
+
+    A list is named by `registry` and some key columns, and a place in it by `rank`.
+    """
 
     def __init__(self, vetoes: DataFrame):
         counts = measure(vetoes.groupBy("unit", "registry").count(), most="coalesce(max(count), 0)")
         self._vetoes, self._counts, self._depth = vetoes, counts.rows, counts.figures["most"] + 1
 
-    def foremost(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Of each list named by `registry` and `keys`, the ids that can matter, each at its first `pos`."""
-        ids = rows.groupBy("registry", *map(quoted, keys), "record_id").agg(F.expr("min(pos) AS pos"))
+    def ranked(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ids of each list that can matter to anyone, each at its first `pos`."""
+        ids = rows.groupBy(*map(quoted, keys), "registry", "record_id").agg(F.expr("min(pos) AS pos"))
         return top_k(ids, [*keys, "registry"], ["pos"], self._depth)
 
-    def first_allowed(self, wanted: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For each `unit` and `registry` in `wanted`, the first id in its list that is not vetoed."""
-        places = lookup(wanted, self._counts, ["unit", "registry"]).selectExpr(
-            "* EXCEPT (count)", "explode(sequence(1, int(coalesce(count, 0)) + 1)) AS rank"
-        )
-        offered = lookup(places, self.foremost(lists, keys), ["registry", *keys, "rank"], "inner")
+    def places(self, wanted: DataFrame) -> DataFrame:
+        """Each row of a `unit` and a `registry`, once for every `rank` that it may have to look at."""
+        ranks = "explode(sequence(1, int(coalesce(count, 0)) + 1)) AS rank"
+        return lookup(wanted, self._counts, ["unit", "registry"]).selectExpr("* EXCEPT (count)", ranks)
+
+    def first_allowed(self, places: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each `unit` and `registry`, the first id at its places that is not vetoed."""
+        offered = lookup(places, self.ranked(lists, keys), [*keys, "registry", "rank"], "inner")
         allowed = offered.join(self._vetoes, ["unit", "registry", "record_id"], "anti")
         return allowed.groupBy("unit", "registry").agg(F.expr("min_by(record_id, rank) AS record_id"))
 
 
-def _matching_ids(anchor: Registry, targets: Sequence[Registry], rule: MatchRule, vetoes: _Vetoes) -> DataFrame:
-    values = ["registry", *rule.columns]
-    ids = materialize(vetoes.foremost(stack(targets, rule.columns), rule.columns))
-    pairs = match_pairs(anchor.rows.select(rule.columns).distinct(), ids.where("rank = 1").select(values), rule)
-    ids = ids.drop("rank").withColumnsRenamed({name: other(name) for name in values})
-    return lookup(pairs, ids, [*map(other, values)], "inner").withColumnRenamed("other_registry", "registry")
-
-
-def _bridged_ids(half_linked: DataFrame, bridge: Bridge, vetoes: _Vetoes) -> DataFrame:
-    left, right = bridge.left.name, bridge.right.name
+def _first_allowed_match(units: DataFrame, targets: Sequence[Registry], rule: MatchRule, vetoes: _Vetoes) -> DataFrame:
+    """A unit's list is merged from those of the descriptions it matches, each read only as deep as needed."""
+    values = [*rule.columns, "registry"]
+    ids = materialize(vetoes.ranked(stack(targets, rule.columns), rule.columns))
+    pairs = match_pairs(units.select(rule.columns).distinct(), ids.where("rank = 1").select(values), rule)
+    places = vetoes.places(per_registry(units, targets))
+    asked = pairs.withColumnRenamed("other_registry", "registry").join(places.drop("unit").distinct(), values)
+    theirs = {name: other(name) for name in rule.columns}
+    lists = lookup(asked, ids.withColumnsRenamed(theirs), [*theirs.values(), "registry", "rank"], "inner")
+    return vetoes.first_allowed(places, lists, rule.columns)
+
+
+def _first_allowed_offer(links: DataFrame, bridge: Bridge, vetoes: _Vetoes) -> DataFrame:
+    """For a unit with one id, the list is merged from those of the keys that this id has."""
+    left, right = bridge.left, bridge.right
+    places = vetoes.places(
+        links.where(f"{quoted(left.id)} IS NULL OR {quoted(right.id)} IS NULL").selectExpr(
+            "unit",
+            f"IF({quoted(left.id)} IS NULL, '{left.name}', '{right.name}') AS registry",
+            f"coalesce({quoted(left.id)}, {quoted(right.id)}) AS known_id",
+        )
+    )
     rows = bridge.keyed_rows()
-    known = rows.groupBy(
-        F.expr(f"IF(registry = '{left}', '{right}', '{left}') AS registry"),
-        F.expr("record_id AS known_id"),
-        quoted(bridge.key),
-    ).agg(F.expr("min(pos) AS known_pos"))
-    known = lookup(known, half_linked.select("registry", "known_id").distinct(), ["registry", "known_id"], "semi")
-    pairs = lookup(known, vetoes.foremost(rows, [bridge.key]), ["registry", bridge.key], "inner")
-    order = f"IF(registry = '{left}', array(pos, known_pos), array(known_pos, pos))"
-    return pairs.selectExpr("registry", "known_id", "record_id", f"{order} AS pos")
+    opposite = F.expr(f"IF(registry = '{left.name}', '{right.name}', '{left.name}') AS registry")
+    keys = rows.groupBy(F.expr("record_id AS known_id"), opposite, quoted(bridge.key)).agg(F.min("pos").alias("own"))
+    asked = keys.join(places.drop("unit").distinct(), ["known_id", "registry"])
+    pairs = lookup(asked, vetoes.ranked(rows, [bridge.key]), [bridge.key, "registry", "rank"], "inner")
+    order = F.expr(f"IF(registry = '{left.name}', array(pos, own), array(own, pos))")
+    return vetoes.first_allowed(places, pairs.withColumn("pos", order), ["known_id"])
 
 
 def _merge(targets: Sequence[Registry], *sources: DataFrame) -> DataFrame:

@@ -12,41 +12,33 @@ the joins lose their edge below 87, where one shared word is enough for a pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate
+from math import prod
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.signatures import (
-    MOST_KEYS,
-    SIGNATURE_SCHEMA,
-    key_count,
-    shortest_uncovered,
-    signatures,
-    tolerance,
-)
-from crossweave.functions.sql import other, quoted
-from crossweave.functions.text import clean_name_sql, sorted_words_sql
-from crossweave.operators.grams import gram_join
+from crossweave.functions import signatures
+from crossweave.functions.needles import LeastRatios, forms_sql, needles_sql
+from crossweave.functions.sql import block_key, filled, other, quoted
+from crossweave.functions.text import clean_name_sql
+from crossweave.operators.candidates import fetch_pairs, numbered
+from crossweave.operators.grams import Needles
 from crossweave.operators.joins import probe_join
 from crossweave.operators.ranking import top_k
 from crossweave.operators.scoring import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT, score_pairs
-from crossweave.operators.sides import Sides
+from crossweave.scratch import side_by_side
+from crossweave.settings import shuffle_tasks
 
 DEFAULT_CUTOFF = 90
 DEFAULT_LIMIT = 5
 
+# The size of a signature or a needle in a join, less its text.
 _ROW_BYTES = 56
-# For the shared words to nearly make up a name, its other words must fit into its `slack`. So a word
-# that is too long for that must be shared. Without such a word, one of the longest words must be,
-# taking just enough of them to outweigh the slack.
-_TELLING_WORDS = """IF(exists(words, word -> length(word) >= slack),
-    array(transform(filter(words, word -> length(word) >= slack), word -> ' ' || word || ' ')),
-    transform(
-        slice(array_sort(words, (a, b) -> length(b) - length(a)), 1, int(slack * size(words) DIV length(word_set)) + 1),
-        word -> array(' ' || word || ' ')))"""
 
 
 def similar_pairs(
@@ -63,32 +55,12 @@ def similar_pairs(
     must also agree in the `equal` columns and pass `where`, which is tested before scoring. Every
     input row is searched for, so reduce both sides to their distinct values first.
     """
-    if not 1 <= cutoff <= 100:
-        raise ValueError(f"cutoff must lie between 1 and 100, not {cutoff}")
-    derived = [f"{quoted(on)} AS name", f"xxhash64({', '.join(['0', *map(quoted, equal)])}) AS block"]
-    sides = Sides.store(
-        left,
-        right,
-        [on, *equal],
-        derived,
-        lambda names: _prepared(names, cutoff),
-        probe_bytes=f"coalesce(sum(IF(is_left, {_ROW_BYTES} * {_most_keys(cutoff)}, 0)), 0)",
-        needle_bytes=f"coalesce(sum(size(needles) * ({_ROW_BYTES}L + octet_length(clean))), 0)",
+    left_index, right_index = side_by_side(
+        left.sparkSession,
+        lambda: NameIndex(left, on, "left", cutoff, equal),
+        lambda: NameIndex(right, on, "right", cutoff, equal),
     )
-    pairs = sides.pairs(_few_edits_apart(sides, cutoff).union(_holding_a_part(sides, cutoff)), "clean")
-    if equal:
-        pairs = pairs.where(" AND ".join(f"{quoted(name)} = {quoted(other(name))}" for name in equal))
-    if where is not None:
-        pairs = pairs.where(where)
-    scored = score_pairs(pairs, "_left", "_right", cleaned=True)
-    return scored.where(f"score >= {cutoff}").drop("_left", "_right")
-
-
-def first_positions(rows: DataFrame, on: str, limit: int) -> DataFrame:
-    """Each distinct name of each `registry`, with the lowest `limit` values of `pos` as `positions`."""
-    named = rows.select("registry", quoted(on), "pos").where(f"{quoted(on)} IS NOT NULL")
-    heads = top_k(named, [on, "registry"], ["pos"], limit)
-    return heads.groupBy("registry", quoted(on)).agg(F.expr("sort_array(collect_list(pos)) AS positions"))
+    return left_index.pairs(right_index, where)
 
 
 def top_matches(
@@ -99,144 +71,129 @@ def top_matches(
     The result has the columns of `names`, `registry`, `match_rank`, `target_pos`, `target_name`
     and `score`.
     """
-    matches = similar_pairs(names, first_positions(rows, on, limit), on, cutoff).selectExpr(
+    group = [quoted(on), "registry"]
+    heads = top_k(rows.select(*group, "pos"), group, ["pos"], limit)
+    offered = heads.groupBy(group).agg(F.expr("collect_list(pos) AS positions"))
+    matches = similar_pairs(names, offered, on, cutoff).selectExpr(
         *map(quoted, names.columns),
         "other_registry AS registry",
         "explode(other_positions) AS target_pos",
         f"{quoted(other(on))} AS target_name",
         "score",
     )
-    return top_k(matches, [on, "registry"], [F.desc("score"), "target_pos"], limit, "match_rank")
-
-
-def _least_ratio(cutoff: int, *weights: int) -> int | None:
-    """The lowest ratio that still reaches `cutoff` after the given discounts, if any does."""
-    factor = Fraction(1)
-    for weight in weights:
-        factor *= Fraction(weight, 100)
-    return next((ratio for ratio in range(cutoff, 101) if round(factor * ratio) >= cutoff), None)
-
-
-def _prepared(names: DataFrame, cutoff: int) -> DataFrame:
-    """Replace each `name` by its `clean` form, its one or two `word_forms` and its `needles`."""
-    forms = names.selectExpr(
-        "* EXCEPT (name)",
-        f"{clean_name_sql('name')} AS clean",
-        "length(clean) AS length",
-        f"{sorted_words_sql('clean')} AS all_words",
-        "array_distinct(all_words) AS words",
-        "concat_ws(' ', words) AS word_set",
-        "array_distinct(array(concat_ws(' ', all_words), word_set)) AS word_forms",
-    )
-    if by_words := _least_ratio(cutoff, WORD_WEIGHT):
-        slack = f"{2 * tolerance(by_words)} * length(word_set) DIV {200 + tolerance(by_words)}"
-        forms = forms.selectExpr("*", f"{slack} AS slack")
-    needles = f"IF(length = 0, array(), concat({', '.join(_needles(cutoff))})) AS needles"
-    return forms.selectExpr("*", needles).drop("all_words", "words", "word_set")
-
-
-def _most_keys(cutoff: int) -> str:
-    """SQL for a bound on the signature keys of all forms of a name."""
-    lengths = range(1, 201)
-    counts = [key_count(length, tolerance(cutoff)) for length in lengths]
-    by_words = _least_ratio(cutoff, WORD_WEIGHT)
-    word_counts = [key_count(length, tolerance(by_words)) if by_words else 0 for length in lengths]
-    whole, words = (
-        f"coalesce(get(array{(0, *accumulate(each, max))}, length), {MOST_KEYS})" for each in (counts, word_counts)
-    )
-    return f"({whole} + size(word_forms) * {words})"
+    return top_k(matches, group, [F.desc("score"), "target_pos"], limit, "match_rank")
+
+
+class NameIndex:
+    """One side of a similarity join, stored with its cleaned names and their needles.
 
+    An index of the right side can serve many left sides with the same `cutoff` and `equal` columns.
+    Column names that start with `_` are reserved.
+    """
 
-def _few_edits_apart(sides: Sides, cutoff: int) -> DataFrame:
-    forms = [f"clean, {tolerance(cutoff)}, false"]
-    if by_words := _least_ratio(cutoff, WORD_WEIGHT):
-        forms += [f"get(word_forms, {index}), {tolerance(by_words)}, true" for index in (0, 1)]
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: str,
+        side: Literal["left", "right"],
+        cutoff: int = DEFAULT_CUTOFF,
+        equal: Sequence[str] = (),
+    ):
+        if not 1 <= cutoff <= 100:
+            raise ValueError(f"cutoff must lie between 1 and 100, not {cutoff}")
+        self._columns, self._equal, self._side, self._ratios = rows.columns, equal, side, _least_ratios(cutoff)
+        names = (
+            rows.where(filled([on, *equal]))
+            .repartition(shuffle_tasks(rows.sparkSession))
+            .selectExpr("*", f"{clean_name_sql(quoted(on))} AS _clean", *forms_sql(self._ratios))
+            .selectExpr(
+                *map(quoted, [*rows.columns, "_clean", "_length", "_word_forms"]),
+                f"{block_key(equal)} AS _block",
+                f"{needles_sql(self._ratios, cover_long=side == 'left')} AS _needles",
+            )
+        )
+        self._names = numbered(
+            names,
+            signature_bytes=f"coalesce(sum({_ROW_BYTES} * {_most_keys(self._ratios)}), 0)",
+            needle_bytes=f"coalesce(sum(size(_needles) * ({_ROW_BYTES}L + octet_length(_clean))), 0)",
+        )
+        needles = self._names.rows.selectExpr("_row", "_block", "posexplode(_needles) AS (number, needle)").selectExpr(
+            "xxhash64(_block, needle.among_long) AS _block",
+            "needle.parts AS _parts",
+            f"_row AS {side}_row",
+            "number",
+            "needle.shortest",
+            "needle.longest",
+            "get(needle.parts, 0) AS first_part",
+        )
+        self._needles = Needles(needles, self._names.count, self._names.figures["needle_bytes"])
+
+    def pairs(self, right: NameIndex, where: Column | None = None) -> DataFrame:
+        """The result of `similar_pairs` for this left side and `right`."""
+        if (self._side, right._side, self._ratios) != ("left", "right", right._ratios):
+            raise ValueError("A similarity join needs a left and a right index with the same cutoff.")
+        candidates = self._few_edits_from(right).union(self._held_by(right)).union(right._held_by(self))
+        pairs = fetch_pairs(candidates, self._names, right._names)
+        for name in self._equal:
+            pairs = pairs.where(f"{quoted(name)} = {quoted(other(name))}")
+        scored = score_pairs(pairs if where is None else pairs.where(where), "_clean", other("_clean"), cleaned=True)
+        columns = map(quoted, [*self._columns, *map(other, right._columns), "score"])
+        return scored.where(f"score >= {self._ratios.whole}").selectExpr(*columns)
+
+    def _few_edits_from(self, right: NameIndex) -> DataFrame:
+        probes = self._signatures().selectExpr("row_id AS left_row", "length AS a", "tally AS left_tally", "_key")
+        return (
+            probe_join(probes, right._signatures(), self._names.figures["signature_bytes"])
+            .where("200 * greatest(bit_count(tally ^ left_tally), abs(length - a)) <= tolerance * (length + a)")
+            .selectExpr("left_row", "row_id AS right_row")
+        )
 
-    def signed(side: str) -> DataFrame:
+    def _signatures(self) -> DataFrame:
+        forms = [f"_clean, {signatures.tolerance(self._ratios.whole)}, false"]
+        if self._ratios.words:
+            forms += [f"get(_word_forms, {at}), {signatures.tolerance(self._ratios.words)}, true" for at in (0, 1)]
+        stacked = f"stack({len(forms)}, {', '.join(forms)}) AS (form, tolerance, any_order)"
         return (
-            sides.table.rows.where(side)
-            .selectExpr("row_id", "block", f"stack({len(forms)}, {', '.join(forms)}) AS (form, tolerance, any_order)")
+            self._names.rows.selectExpr("_row AS row_id", "_block AS block", stacked)
             .where("form != ''")
             .selectExpr("*", "length(form) AS length")
-            .mapInArrow(signatures, SIGNATURE_SCHEMA)
-            .selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
+            .mapInArrow(signatures.signatures, signatures.SIGNATURE_SCHEMA)
+            .selectExpr("* EXCEPT (keys)", "explode(keys) AS _key")
         )
 
-    probes = signed("is_left").selectExpr("row_id AS left_id", "length AS left_length", "tally AS left_tally", "key")
-    least_edits = "greatest(bit_count(tally ^ left_tally), abs(length - left_length))"
-    return (
-        probe_join(probes, signed("NOT is_left"), sides.table.figures["probe_bytes"])
-        .where(f"200 * {least_edits} <= tolerance * (length + left_length)")
-        .selectExpr("left_id", "row_id AS right_id")
-    )
-
-
-def _holding_a_part(sides: Sides, cutoff: int) -> DataFrame:
-    names = sides.table.rows
-    needles = names.selectExpr("row_id", "is_left", "block", "posexplode(needles)").selectExpr(
-        "xxhash64(block, NOT is_left, col.among_long) AS block",
-        "col.parts",
-        "row_id AS needle_id",
-        "pos AS needle_no",
-        "is_left AS needle_is_left",
-        "col.shortest",
-        "col.longest",
-        "get(col.parts, 0) AS needle",
-    )
-    pools = f"IF(NOT is_left AND length >= {shortest_uncovered(cutoff)}, array(false, true), array(false))"
-    texts = names.selectExpr("*", f"explode({pools}) AS among_long").selectExpr(
-        "xxhash64(block, is_left, among_long) AS block", "' ' || clean || ' ' AS text", "row_id", "is_left", "length"
-    )
-    verify = "length BETWEEN shortest AND longest AND contains(text, needle) AND is_left != needle_is_left"
-    held = gram_join(needles, texts, verify, needle_bytes=sides.table.figures["needle_bytes"], sides=sides.counts)
-    return held.selectExpr("IF(is_left, row_id, needle_id) AS left_id", "IF(is_left, needle_id, row_id) AS right_id")
-
-
-def _needles(cutoff: int) -> Iterator[str]:
-    """SQL for a name's needles: one array for each way of reaching `cutoff` that signatures miss."""
-    like_length = ("2 * length DIV 3", "3 * length DIV 2")
-    by_words = _least_ratio(cutoff, WORD_WEIGHT)
-    by_window = _least_ratio(cutoff, WINDOW_WEIGHT)
-    by_word_window = _least_ratio(cutoff, WINDOW_WEIGHT, WORD_WEIGHT)
-    longest = str(2**31 - 1) if _least_ratio(cutoff, FAR_WINDOW_WEIGHT) else f"{FAR_LENGTH_RATIO} * length"
-
-    def whole_edits(ratio: int, form: str = "form") -> str:
-        return f"{2 * tolerance(ratio)} * length({form}) DIV {2 * ratio - 1}"
-
-    def window_edits(ratio: int) -> str:
-        return f"{tolerance(ratio)} * length(form) DIV 100"
+    def _held_by(self, partners: NameIndex) -> DataFrame:
+        is_long = f"{partners._side == 'right'} AND _length >= {signatures.shortest_uncovered(self._ratios.whole)}"
+        pools = f"explode(IF({is_long}, array(false, true), array(false))) AS _among_long"
+        texts = partners._names.rows.selectExpr("*", pools).selectExpr(
+            "xxhash64(_block, _among_long) AS _block",
+            "' ' || _clean || ' ' AS _text",
+            f"_row AS {partners._side}_row",
+            "_length",
+        )
+        verify = "_length BETWEEN shortest AND longest AND contains(_text, first_part)"
+        return self._needles.found_in(texts, partners._names.count, verify).select("left_row", "right_row")
 
-    def uncovered(forms: str, ratio: int) -> str:
-        return f"IF(is_left AND length >= {shortest_uncovered(ratio)}, {forms}, array())"
 
-    pieces = _pieces(uncovered("array(clean)", cutoff), whole_edits(cutoff), any_order=False)
-    reach = whole_edits(cutoff, "clean")
-    yield _family(pieces, f"length - {reach}", f"length + {reach}", among_long=True)
-    if by_words:
-        pieces = _pieces(uncovered("word_forms", by_words), whole_edits(by_words), any_order=True)
-        yield _family(pieces, *like_length, among_long=True)
-        yield _family(_TELLING_WORDS, *like_length)
-    if by_window:
-        pieces = _pieces("array(clean)", window_edits(by_window), any_order=False)
-        yield _family(pieces, "(3 * length + 1) DIV 2", longest)
-    if by_word_window:
-        yield _family(_pieces("word_forms", window_edits(by_word_window), any_order=True), "1", longest)
-        yield _family("transform(words, word -> array(' ' || word || ' '))", "length", longest)
+def _least_ratios(cutoff: int) -> LeastRatios:
+    def after(*weights: int) -> int | None:
+        discount = prod(Fraction(weight, 100) for weight in weights)
+        return next((ratio for ratio in range(cutoff, 101) if round(discount * ratio) >= cutoff), None)
 
+    return LeastRatios(
+        whole=cutoff,
+        words=after(WORD_WEIGHT),
+        window=after(WINDOW_WEIGHT),
+        word_window=after(WINDOW_WEIGHT, WORD_WEIGHT),
+        length_ratio=None if after(FAR_WINDOW_WEIGHT) else FAR_LENGTH_RATIO,
+    )
 
-def _family(alternatives: str, shortest: str, longest: str, among_long: bool = False) -> str:
-    """SQL for needles of which a partner with a length in the given range holds at least one."""
-    limits = f"int({shortest}) AS shortest, int({longest}) AS longest, {among_long} AS among_long"
-    return f"transform({alternatives}, parts -> struct(parts AS parts, {limits}))"
 
+@cache
+def _most_keys(ratios: LeastRatios) -> str:
+    """SQL for a bound on the signature keys of all forms of a name, none of which is longer than it."""
 
-def _pieces(forms: str, edits: str, any_order: bool) -> str:
-    """SQL that cuts each form into one more piece than `edits`, so that one piece survives them.
+    def by_length(ratio: int) -> str:
+        counts = (signatures.key_count(length, signatures.tolerance(ratio)) for length in range(64))
+        return f"coalesce(get(array{tuple(accumulate(counts, max))}, _length), {signatures.MOST_KEYS})"
 
-    Where the words may have moved, a piece stands for its parts between spaces.
-    """
-    cuts = f"transform({forms}, form -> struct(form AS form, length(form) AS n, least({edits} + 1, length(form)) AS m))"
-    start, end = "int(k * cut.n DIV cut.m)", "int((k + 1) * cut.n DIV cut.m)"
-    piece = f"substring(cut.form, {start} + 1, {end} - {start})"
-    parts = f"split({piece}, ' ')" if any_order else f"array({piece})"
-    return f"flatten(transform({cuts}, cut -> transform(sequence(0, cut.m - 1), k -> {parts})))"
+    return f"({by_length(ratios.whole)} + size(_word_forms) * {by_length(ratios.words) if ratios.words else 0})"

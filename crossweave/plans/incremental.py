@@ -39,7 +39,7 @@ def merge_unit_changes(spark: SparkSession, data_dir: str, output: str | None =
 def stored_crosswalk(plants: Plants, path: str, linker: Linker) -> KeyedTable:
     """The crosswalk table at `path`, first made by a full run if there is none."""
     table = KeyedTable(plants.entso.rows.sparkSession, path, [UNIT])
-    table.seed(lambda: unchanged(linker.link(plants.units, plants.entso.rows).select(CROSSWALK)))
+    table.seed(lambda: unchanged(linker.link(plants.units).select(CROSSWALK)))
     return table
 
 
@@ -54,7 +54,7 @@ def relink_changed_units(spark: SparkSession, data_dir: str, output: str | None
     """Link just the changed units again, update the stored crosswalk, and return how it changed."""
     output = output or scratch_path(spark, "relinked")
     plants = Plants.load(spark, data_dir)
-    linker = plant_linker(plants.targets).stored()
+    linker = plant_linker(plants.targets)
     crosswalk = stored_crosswalk(plants, f"{output}/crosswalk", linker)
     before = crosswalk.read()
     updates = materialize(link_newer_changes(read_table(spark, data_dir, ENTSO_CHANGES), before, linker))

@@ -48,8 +48,6 @@ class CountryCrosswalk:
             )
             due = json.loads(units.figures["steps"])[:stop_after]
             linker = plant_linker(plants.targets)
-            if len(due) > 1:
-                linker = linker.stored()
             for step in due:
                 self._store(units.rows.where(f"step = {step}"), linker)
 

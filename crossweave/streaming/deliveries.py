@@ -57,7 +57,7 @@ def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | N
     """One crosswalk for each anchor file that has arrived in `registry_lines`, against the target files there."""
     lines, layouts = read_table(spark, data_dir, REGISTRY_LINES), [PLATTS, GPPD]
     records = materialize(readable(parse_lines(lines, check_files(lines, layouts), layouts)).drop("raw_line"))
-    linker = plant_linker([registry_of(layout, as_registry(records, layout)) for layout in layouts]).stored()
+    linker = plant_linker([registry_of(layout, as_registry(records, layout)) for layout in layouts])
     arriving = read_stream(spark, table_path(data_dir, REGISTRY_LINES), REGISTRY_LINES)
     folder = output or scratch_path(spark, "file-crosswalks")
     return file_crosswalks(arriving.where(f"registry = '{ENTSO.name}'"), linker, folder).catch_up()

@@ -13,10 +13,10 @@ from crossweave.operators.containment import containment_join
 from crossweave.operators.joins import lookup
 from crossweave.operators.linkage import Linker
 from crossweave.operators.ranking import keep_last
-from crossweave.operators.similarity import similar_pairs
+from crossweave.operators.similarity import NameIndex
 from crossweave.plans.incremental import link_newer_changes, stored_crosswalk
 from crossweave.plans.plants import CROSSWALK_DDL, RULE, Plants, load_targets, plant_linker, registry_of
-from crossweave.scratch import materialize, scratch_path
+from crossweave.scratch import scratch_path
 from crossweave.sources.stored import BatchTable, KeyedTable, empty_table
 from crossweave.sources.tables import ENTSO, ENTSO_CHANGES, GPPD, GPPD_CHANGES, Layout, read_table, table_path
 from crossweave.streaming.batches import StreamJob, first_deliveries, read_stream
@@ -32,14 +32,14 @@ def arrival_links(changes: DataFrame, linker: Linker, folder: str) -> StreamJob:
     links = BatchTable(changes.sparkSession, f"{folder}/links", ddl)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        links.write(batch, linker.link(first_deliveries(rows, links, batch), rows))
+        links.write(batch, linker.link(first_deliveries(rows, links, batch)))
 
     return StreamJob(changes.where("NOT is_delete"), folder, handle, links.read)
 
 
 def live_crosswalk(changes: DataFrame, plants: Plants, folder: str) -> StreamJob:
     """Keep the table `crosswalk` current: it starts as a full run, and each batch upserts and deletes."""
-    linker = plant_linker(plants.targets).stored()
+    linker = plant_linker(plants.targets)
     crosswalk = stored_crosswalk(plants, f"{folder}/crosswalk", linker)
 
     def handle(rows: DataFrame, _batch: int) -> None:
@@ -67,7 +67,7 @@ def daily_unmatched(changes: DataFrame, linker: Linker, folder: str) -> StreamJo
     def handle(rows: DataFrame, batch: int) -> None:
         arrived = first_deliveries(rows, counted, batch)
         added = (
-            linker.link(arrived, rows)
+            linker.link(arrived)
             .groupBy(F.expr(f"{_UTC_DAY} AS change_date"), "country")
             .agg(*(F.expr(f"{sql} AS added_{name}") for name, sql in measures.items()))
         )
@@ -139,7 +139,7 @@ def _new_pairs(changes: DataFrame, span: int) -> DataFrame:
 
 def canonical_names(changes: DataFrame, anchor: DataFrame, folder: str) -> StreamJob:
     """Append each arriving plant record to the table `names`, under the last anchor name that resembles its own."""
-    dictionary = materialize(anchor.groupBy("plant_name").agg(F.expr("max(pos) AS pos")))
+    dictionary = NameIndex(anchor.groupBy("plant_name").agg(F.expr("max(pos) AS pos")), "plant_name", "right")
     names = BatchTable(
         changes.sparkSession,
         f"{folder}/names",
@@ -147,7 +147,7 @@ def canonical_names(changes: DataFrame, anchor: DataFrame, folder: str) -> Strea
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
-        similar = similar_pairs(rows.select("plant_name").distinct(), dictionary, "plant_name")
+        similar = NameIndex(rows.select("plant_name").distinct(), "plant_name", "left").pairs(dictionary)
         winners = keep_last(similar, ["plant_name"], ["other_pos"])
         rewritten = lookup(first_deliveries(rows, names, batch), winners, ["plant_name"])
         spelling = "coalesce(other_plant_name, plant_name) AS plant_name"
@@ -162,7 +162,7 @@ def _feed(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def stream_link_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link the unit records that have arrived against the two stored targets, each exactly once."""
-    linker = plant_linker(load_targets(spark, data_dir)).stored()
+    linker = plant_linker(load_targets(spark, data_dir))
     folder = output or scratch_path(spark, "arrivals")
     return arrival_links(_feed(spark, data_dir, ENTSO_CHANGES), linker, folder).catch_up()
 
@@ -175,7 +175,7 @@ def stream_crosswalk_upsert(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_daily_unmatched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per day and country, how many of the unit records that have arrived could not be mapped."""
-    linker = plant_linker(load_targets(spark, data_dir)).stored()
+    linker = plant_linker(load_targets(spark, data_dir))
     folder = output or scratch_path(spark, "daily-unmatched")
     return daily_unmatched(_feed(spark, data_dir, ENTSO_CHANGES), linker, folder).catch_up()
 

@@ -46,7 +46,7 @@ def way(request, configure, monkeypatch):
     """Run as for small inputs, or as for inputs too large to broadcast."""
     if request.param == "large":
         configure(BROADCAST_BYTES, -1)
-        monkeypatch.setattr(grams, "UNCOUNTED_PAIRS", -1)
+        monkeypatch.setattr(grams, "UNCOUNTED_ROWS", 0)
 
 
 @pytest.fixture(scope="session")
