@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,14 @@ from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
-from crossweave.operators.ranking import top_k
+from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
-from crossweave.scratch import materialize, measure
+from crossweave.scratch import Measured, materialize, measure
 from crossweave.settings import task_rows
 
+_ROW = ["kind", "group", "pos", "number"]
 # The rows of one group and number want the same partners, so they are served in order of position.
-_QUEUE = ["group", "number", "kind", "component"]
+_QUEUE = ["group", "number"]
 
 
 def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number: str) -> DataFrame:
@@ -40,122 +42,145 @@ def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number:
     values = ["kind", *rule.columns]
     groups = materialize(rows.select(values).distinct().selectExpr("*", "monotonically_increasing_id() AS group"))
     allowed = match_pairs(groups.where(f"kind = {LEFT}"), groups.where(f"kind = {RIGHT}"), rule)
-    return assign_groups(
-        rows.join(groups, values).select("kind", "group", "pos", "number"),
-        allowed.selectExpr("group", "other_group AS partner"),
-    )
+    return assign_groups(rows.join(groups, values), allowed.selectExpr("group", "other_group AS partner"))
 
 
 def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Assign `rows` of `kind`, `group`, `pos` and `number`, where `allowed` pairs a left `group` with a `partner`.
 
-    Connected groups that fit into a task are solved there. Larger ones first give up, pass by
-    pass, the pairs that are certain and the rows that nobody can reach, until they fit too.
+    Connected groups that fit into a task are solved there. Of a larger component, each pass
+    settles the pairs that come first, as many as a task can work out, until the rest fits too.
     """
     accepted = []
     while True:
         allowed = materialize(allowed)
-        wanted = lookup(rows, _both_ways(allowed).select("group").distinct(), ["group"], "semi")
-        edges = allowed.selectExpr(f"{ALLOWED} AS kind", "group", "partner AS pos", "double(NULL) AS number")
-        facts = measure(Components(allowed).label(edges.unionByName(wanted), "group"))
+        components = Components(allowed)
+        facts = _facts(rows, allowed, components)
         oversize = oversize_components(facts.rows, facts.count)
+        accepted.append(_solve(facts, oversize))
         if oversize is None:
-            return reduce(DataFrame.union, accepted, _solve(facts.rows, facts.count))
-
-        fitting, large = (lookup(facts.rows, oversize, ["component"], how) for how in ("anti", "semi"))
-        edges = materialize(large.where(f"kind = {ALLOWED}"))
-        allowed = edges.selectExpr("group", "pos AS partner")
-        queued = _reachable_rows(large.where(f"kind != {ALLOWED}"), allowed)
-        choices = _first_choices(queued, allowed)
-        certain = materialize(
-            _mutual_pairs(queued, choices).union(_closest_pairs(queued, choices, edges, facts.count)).distinct()
-        )
-        accepted += [_solve(fitting, facts.count), certain]
-
-        used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
-        rows = materialize(queued.join(used, ["kind", "pos"], "anti").select(rows.columns))
-        for end in ("group", "partner"):
-            allowed = lookup(allowed, rows.select("group").distinct().toDF(end), [end], "semi")
+            return reduce(DataFrame.union, accepted)
 
+        large = lookup(facts.rows, oversize, ["component"], "semi")
+        allowed = materialize(large.where(f"kind = {ALLOWED}").selectExpr("group", "pos AS partner"))
+        choosing = _with_first_choices(_without_idle_numbers(large.where(f"kind != {ALLOWED}"), allowed), allowed)
+        certain = materialize(_mutual_pairs(choosing).union(_earliest_pairs(choosing, allowed, components)).distinct())
+        accepted.append(certain)
 
-def _solve(facts: DataFrame, size: int) -> DataFrame:
-    return in_bundles(facts, size).applyInArrow(match_greedily, PAIR_SCHEMA)
+        used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
+        rows = materialize(choosing.join(used, ["kind", "pos"], "anti").select(_ROW))
+        allowed = _between(allowed, rows)
 
 
 def _both_ways(allowed: DataFrame) -> DataFrame:
     return allowed.selectExpr("stack(2, group, partner, partner, group) AS (group, partner)")
 
 
-def _reachable_rows(rows: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Add each row's `place` in its queue. One further back than it has possible partners is never served."""
-    ordering = Ordering(_QUEUE, "pos")
-    queued = ordering.running_total(ordering.cut(rows), "1", "place").drop(ordering.block)
-    sizes = rows.groupBy("group").count().toDF("partner", "size")
-    demand = lookup(_both_ways(allowed), sizes, ["partner"]).groupBy("group").agg(F.expr("sum(size) AS demand"))
-    return materialize(lookup(queued, demand, ["group"]).where("place <= demand").drop("demand"))
+def _between(allowed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The allowed pairs of groups that both have some of `rows`."""
+    for end in allowed.columns:
+        allowed = lookup(allowed, rows.select("group").distinct().toDF(end), [end], "semi")
+    return allowed
+
+
+def _facts(rows: DataFrame, allowed: DataFrame, components: Components) -> Measured:
+    wanted = lookup(rows.select(_ROW), _both_ways(allowed).select("group").distinct(), ["group"], "semi")
+    edges = allowed.selectExpr(str(ALLOWED), "group", "partner", "NULL")
+    return measure(components.label(wanted.union(edges), "group"))
 
 
-def _first_choices(queued: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Each queue with its front `pos`, its least `gap`, the front row `wanted` at that gap, and any `rival` to it."""
-    fronts = materialize(queued.where("place = 1").drop("place"))
-    asking = materialize(spread_join(fronts, _both_ways(allowed), ["group"]))
-    offered = fronts.selectExpr("group AS partner", "number", "pos")
-    nearby = nearby_values(asking, offered, ["partner"], "number")
-    # Without a gap only positions count, so each group's two foremost queues give the choice and its rival.
-    foremost = top_k(offered, ["partner"], ["pos"], 2).drop("rank").toDF("partner", "other_number", "other_pos")
+def _solve(facts: Measured, oversize: DataFrame | None) -> DataFrame:
+    fitting = facts.rows if oversize is None else lookup(facts.rows, oversize, ["component"], "anti")
+    return in_bundles(fitting, facts.count).applyInArrow(match_greedily, PAIR_SCHEMA)
+
+
+def _without_idle_numbers(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Drop the numbers of each group whose partners have none, so that its rows form a single queue."""
+    measured = rows.where("number IS NOT NULL").select("group").distinct().toDF("partner")
+    comparing = lookup(_both_ways(allowed), measured, ["partner"], "semi").selectExpr("group", "true AS compares")
+    kept = lookup(rows, comparing.distinct(), ["group"]).withColumn("number", F.expr("IF(compares, number, NULL)"))
+    return materialize(kept.drop("compares"))
+
+
+def _with_first_choices(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Add each row's least `gap`, and the position of the partner `wanted` at that gap."""
+    queues = materialize(rows.groupBy(_QUEUE).agg(F.expr("min(pos) AS pos")))
+    asking = materialize(spread_join(queues.drop("pos"), _both_ways(allowed), ["group"]))
+    offered = queues.withColumnRenamed("group", "partner")
+    foremost = keep_first(offered, ["partner"], ["pos"]).toDF("partner", "other_number", "other_pos")
     by_position = lookup(asking, foremost, ["partner"], "inner").selectExpr("*", "abs(number - other_number) AS gap")
-    options = nearby.unionByName(by_position.where("gap IS NULL"))
-    return materialize(
-        top_k(options, ["pos", "kind"], [F.asc_nulls_last("gap"), "other_pos"], 2)
-        .groupBy(*_QUEUE, "pos")
-        .agg(F.expr("sort_array(collect_list(struct(rank, gap, other_pos))) AS best"))
-        .selectExpr(
-            "* EXCEPT (best)",
-            "best[0].gap AS gap",
-            "best[0].other_pos AS wanted",
-            "IF(get(best, 1).gap <=> best[0].gap, get(best, 1).other_pos, NULL) AS rival",
-        )
-    )
+    options = nearby_values(asking, offered, ["partner"], "number").unionByName(by_position)
+    options = options.selectExpr(*_QUEUE, "gap IS NULL AS last", "gap", "other_pos AS wanted")
+    return materialize(lookup(rows, keep_first(options, _QUEUE, ["last", "gap", "wanted"]).drop("last"), _QUEUE))
 
 
-def _mutual_pairs(queued: DataFrame, choices: DataFrame) -> DataFrame:
-    """Two queues that are each other's first choice pair off, each until it falls behind the other's rival."""
-    queue = f"struct({', '.join(_QUEUE)})"
-    left = choices.where(f"kind = {LEFT}").selectExpr(
-        "pos AS left_front", "wanted AS right_front", f"{queue} AS left_queue", "rival AS right_rival", "gap"
-    )
-    right = choices.where(f"kind = {RIGHT}").selectExpr(
-        "wanted AS left_front", "pos AS right_front", f"{queue} AS right_queue", "rival AS left_rival"
-    )
-    paired = (
-        left.join(right, ["left_front", "right_front"])
-        .selectExpr("*", "stack(2, left_queue, left_rival, right_queue, right_rival) AS (queue, rival)")
-        .select("queue.*", "left_front", "gap", "rival")
+def _mutual_pairs(rows: DataFrame) -> DataFrame:
+    """Rows that are each other's first choice. Every component has such a pair, so every pass gets on."""
+    left = rows.where(f"kind = {LEFT}").selectExpr("pos AS left_pos", "wanted AS right_pos", "gap")
+    right = rows.where(f"kind = {RIGHT}").selectExpr("wanted AS left_pos", "pos AS right_pos")
+    return left.join(right, right.columns)
+
+
+def _earliest_pairs(rows: DataFrame, allowed: DataFrame, components: Components) -> DataFrame:
+    """All accepted pairs of each component before some `stop` in the order of gap and left position.
+
+    Only rows whose first choice comes before the stop can be in them. The stop is as late as one
+    side's rows allow, counting with each the two rows that it may need of every partner group.
+    """
+
+    def turn(left_pos: str) -> str:
+        return f"struct(gap IS NULL AS last, gap, {left_pos} AS pos)"
+
+    # Pairs without a gap wait until a component has no others.
+    phases = rows.groupBy("component").agg(F.expr("min(gap) IS NULL AS last"))
+    degrees = _both_ways(allowed).groupBy("group").agg(F.expr("count(*) AS degree"))
+    waiting = lookup(rows.selectExpr("*", "gap IS NULL AS last"), phases, ["component", "last"], "semi")
+    waiting = lookup(waiting, degrees, ["group"]).selectExpr(
+        "*", f"{turn(f'IF(kind = {LEFT}, pos, NULL)')} AS turn", "struct(turn, pos) AS place"
     )
-    return (
-        lookup(queued, paired, _QUEUE, "inner")
-        .where("rival IS NULL OR pos < rival")
-        .groupBy("left_front", "place", "gap")
-        .agg(
-            F.expr(f"min(IF(kind = {LEFT}, pos, NULL)) AS left_pos"),
-            F.expr(f"min(IF(kind = {RIGHT}, pos, NULL)) AS right_pos"),
-        )
-        .where("left_pos IS NOT NULL AND right_pos IS NOT NULL")
-        .select("left_pos", "right_pos", "gap")
+    in_turn = Ordering(["component", "kind"], "place")
+    waiting = in_turn.cut(materialize(waiting))
+    stops = materialize(
+        in_turn.running(waiting, "sum", "1 + 3 * degree", "load")
+        .where(f"load > {task_rows(rows.sparkSession)}")
+        .groupBy("component", "kind")
+        .agg(F.expr("min(turn) AS stop"))
+        .groupBy("component")
+        .agg(F.expr("IF(count(*) = 2, max(stop), NULL) AS stop"))
     )
+    early = lookup(waiting, stops, ["component"]).where("stop IS NULL OR turn < stop").select(_ROW)
+    needed = _within_reach(materialize(early), allowed)
+    facts = _facts(needed, _between(allowed, needed), components)
+    pairs = _solve(facts, oversize_components(facts.rows, facts.count))
+    owners = facts.rows.where(f"kind = {LEFT}").selectExpr("pos AS left_pos", "component")
+    limited = lookup(pairs.join(owners, "left_pos"), stops, ["component"])
+    return limited.where(f"stop IS NULL OR {turn('left_pos')} < stop").select(pairs.columns)
+
 
+def _within_reach(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Drop the rows that are never paired because closer ones of their group satisfy all its partners.
 
-def _closest_pairs(queued: DataFrame, choices: DataFrame, edges: DataFrame, size: int) -> DataFrame:
-    """All accepted pairs up to the widest gap at which the rows that have such a partner still fit into a task."""
-    gaps = choices.where("gap IS NOT NULL").select(*_QUEUE, "gap")
-    first_gaps = gaps.groupBy("group").agg(F.expr("min(gap) AS gap"))
-    rows = lookup(queued.drop("place"), gaps, _QUEUE, "inner")
-    facts = materialize(lookup(edges, first_gaps, ["group"], "inner").unionByName(rows))
-
-    by_gap = Ordering(["component"], "gap")
-    loads = by_gap.running_total(by_gap.cut(facts.groupBy("component", "gap").count()), "count", "load")
-    fitting = loads.where(f"load <= {task_rows(queued.sparkSession)}")
-    horizons = fitting.groupBy("component").agg(F.expr("max(gap) AS horizon"))
-    close = materialize(lookup(facts, horizons, ["component"], "inner").where("gap <= horizon"))
-    limits = close.where(f"kind = {LEFT}").selectExpr("pos AS left_pos", "horizon")
-    return _solve(close, size).join(limits, "left_pos").where("gap <= horizon").drop("horizon")
+    Along a group's numbers, partners add demand and its own rows absorb it. A queue is reached by
+    the demand at its number, and by what is left over from below and from above.
+    """
+    queues = measure(
+        rows.groupBy("group", F.expr("coalesce(number, 0) AS x")).count(), largest="coalesce(max(abs(x)), 0)"
+    )
+    line = Ordering(["group"], "x")
+    points = line.cut(
+        queues.rows.selectExpr("group", "x", "0L AS demand", "count AS supply")
+        .union(spread_join(queues.rows, _both_ways(allowed), ["group"]).selectExpr("partner", "x", "count", "0L"))
+        .groupBy("group", "x")
+        .agg(F.expr("sum(demand) AS demand"), F.expr("sum(supply) AS supply"))
+    )
+    points = materialize(line.reversed().previous(line.previous(points, "x", "below"), "x", "above"))
+    # Numbers so close that their gaps may be equal in floating point are not served strictly in order.
+    blurred = f"least(x - below, above - x) <= {math.ulp(4 * queues.figures['largest'])}D"
+    points = points.selectExpr("*", f"demand - IF({blurred}, 0, supply) AS excess")
+    points = materialize(line.running(points, "sum", "excess", "total"))
+    points = line.reversed().running(line.running(points, "min", "total - excess", "low"), "max", "total", "high")
+    reach = points.selectExpr("group", "x", "(total - excess - low) + demand + (high - total) AS reach")
+
+    queue = Ordering(_QUEUE, "pos")
+    placed = queue.running(queue.cut(rows), "sum", "1", "place").selectExpr("*", "coalesce(number, 0) AS x")
+    return materialize(lookup(placed, reach, ["group", "x"]).where("place <= reach").select(_ROW))

@@ -7,7 +7,8 @@ one summary row per block carries values across the cuts.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from crossweave.functions.sql import listed, quoted
 from crossweave.operators.joins import lookup
 from crossweave.scratch import materialize
 
+_COMBINED = {"sum": "coalesce({}, 0) + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -27,40 +30,40 @@ class Ordering:
     keys: Sequence[str]
     order: str
     block: str = "_block"
+    descending: bool = False
+
+    def reversed(self) -> Ordering:
+        return replace(self, descending=not self.descending)
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Store `rows` with a block column that cuts a large group into ranges of even size."""
         ranges = rows.repartitionByRange(*self.keys, self.order)
         return materialize(ranges.withColumn(self.block, F.spark_partition_id()))
 
-    def running_total(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the sum of the SQL `value` over the group's rows up to and including this one."""
-        so_far = "ROWS UNBOUNDED PRECEDING"
-        carried = self._carry(rows, f"sum({value})", f"sum(_summary) OVER ({self._blocks()} {so_far}) - _summary")
-        total = f"_carried + sum({value}) OVER ({self._rows()} {so_far})"
-        return carried.selectExpr("* EXCEPT (_carried)", f"{total} AS {quoted(name)}")
+    def running(self, rows: DataFrame, aggregate: Literal["sum", "min", "max"], value: str, name: str) -> DataFrame:
+        """Add the aggregate of the SQL `value` over the group's rows up to and including this one."""
+        before = f"{aggregate}(_summary) OVER ({self._blocks()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        within = f"{aggregate}({value}) OVER ({self._rows()} ROWS UNBOUNDED PRECEDING)"
+        return self._carry(rows, f"{aggregate}({value})", before, _COMBINED[aggregate].format("_carried", within), name)
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the SQL `value` of the group's row before this one, null for its first row."""
-        return self._neighbour(rows, value, name, "lag", "max_by")
-
-    def following(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the SQL `value` of the group's row after this one, null for its last row."""
-        return self._neighbour(rows, value, name, "lead", "min_by")
+        last = f"{'min_by' if self.descending else 'max_by'}({value}, {quoted(self.order)})"
+        neighbour = f"lag({value}, 1, _carried) OVER ({self._rows()})"
+        return self._carry(rows, last, f"lag(_summary) OVER ({self._blocks()})", neighbour, name)
 
-    def _neighbour(self, rows: DataFrame, value: str, name: str, shift: str, at_edge: str) -> DataFrame:
-        edge = f"{at_edge}({value}, {quoted(self.order)})"
-        carried = self._carry(rows, edge, f"{shift}(_summary) OVER ({self._blocks()})")
-        neighbour = f"{shift}({value}, 1, _carried) OVER ({self._rows()})"
-        return carried.selectExpr("* EXCEPT (_carried)", f"{neighbour} AS {quoted(name)}")
-
-    def _carry(self, rows: DataFrame, summary: str, carried: str) -> DataFrame:
+    def _carry(self, rows: DataFrame, summary: str, carried: str, result: str, name: str) -> DataFrame:
         block = [*self.keys, self.block]
         summaries = rows.groupBy(*map(quoted, block)).agg(F.expr(f"{summary} AS _summary"))
-        return lookup(rows, summaries.selectExpr(*map(quoted, block), f"{carried} AS _carried"), block)
+        joined = lookup(rows, summaries.selectExpr(*map(quoted, block), f"{carried} AS _carried"), block)
+        return joined.selectExpr("* EXCEPT (_carried)", f"{result} AS {quoted(name)}")
 
     def _blocks(self) -> str:
-        return f"{f'PARTITION BY {listed(self.keys)}' if self.keys else ''} ORDER BY {quoted(self.block)}"
+        return self._window(self.keys, self.block)
 
     def _rows(self) -> str:
-        return f"PARTITION BY {listed([*self.keys, self.block])} ORDER BY {quoted(self.order)}"
+        return self._window([*self.keys, self.block], self.order)
+
+    def _window(self, keys: Sequence[str], order: str) -> str:
+        groups = f"PARTITION BY {listed(keys)}" if keys else ""
+        return f"{groups} ORDER BY {quoted(order)} {'DESC' if self.descending else 'ASC'}"

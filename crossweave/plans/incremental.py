@@ -138,8 +138,8 @@ def crosswalk_history(spark: SparkSession, data_dir: str, output: str | None = N
     linked = materialize(linked.selectExpr(UNIT, "changed_at", in_time.block, ids))
 
     turns = materialize(in_time.previous(linked, "ids", "before").where("NOT ids <=> before").drop("before"))
-    periods = materialize(in_time.following(turns, "changed_at", "valid_to").where("ids IS NOT NULL"))
-    history = in_time.running_total(periods, "1", "version_no").selectExpr(
+    periods = materialize(in_time.reversed().previous(turns, "changed_at", "valid_to").where("ids IS NOT NULL"))
+    history = in_time.running(periods, "sum", "1", "version_no").selectExpr(
         UNIT, "int(version_no) AS version_no", "changed_at AS valid_from", "valid_to", "ids.*"
     )
     return replace_table(history, output or scratch_path(spark, "history"))

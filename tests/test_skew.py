@@ -50,10 +50,11 @@ def test_ordering_equals_plain_windows_and_cuts_a_hot_group(spark, configure):
     blocks = ordering.cut(rows)
     assert blocks.where("key = 0").select(ordering.block).distinct().count() > 4
 
-    found = ordering.following(ordering.previous(blocks, "value", "before"), "value", "after")
-    found = ordering.running_total(found, "coalesce(value, 0)", "total").drop(ordering.block)
-    calls = ("lag(value)", "lead(value)", "sum(coalesce(value, 0))")
-    windows = (f"{call} OVER (PARTITION BY key ORDER BY id)" for call in calls)
+    found = ordering.running(ordering.previous(blocks, "value", "before"), "sum", "coalesce(value, 0)", "total")
+    back = ordering.reversed()
+    found = back.running(back.previous(found, "value", "after"), "max", "hash(id)", "peak").drop(ordering.block)
+    calls = {"lag(value)": "ASC", "sum(coalesce(value, 0))": "ASC", "lag(value, 1)": "DESC", "max(hash(id))": "DESC"}
+    windows = (f"{call} OVER (PARTITION BY key ORDER BY id {way})" for call, way in calls.items())
     assert_rows(found, rows_of(rows.selectExpr("*", *windows)))
 
 
