@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if an input is missing or unusable."""
+    """Returns the exit status: 1 if an input is missing or unusable, or the output path is taken."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crossweave").setLevel(logging.INFO)
@@ -56,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             single_file=options.single_file,
             csv=CsvOptions(strict=options.strict),
         )
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

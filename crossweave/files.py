@@ -42,6 +42,12 @@ class Location:
             if not path.getName().startswith(("_", ".")):
                 yield path.toString()
 
+    def check_replaceable(self) -> None:
+        """Refuse a path that holds anything but what Spark wrote there before."""
+        for path in self.data_files() if self.exists() else ():
+            if not path.rsplit("/", 1)[1].startswith("part-"):
+                raise FileExistsError(f"Not replacing {self}, which holds {path} and so is no earlier output.")
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

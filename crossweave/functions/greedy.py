@@ -2,7 +2,7 @@
 
 import heapq
 from bisect import bisect_left
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pyarrow as pa
 
@@ -20,7 +20,7 @@ PAIR_SCHEMA = "left_pos long, right_pos long, gap double"
 def match_greedily(facts: pa.Table) -> pa.Table:
     """Accept pairs by gap (nulls last), left position and right position, using each row once."""
     rows = {LEFT: [], RIGHT: [], ALLOWED: []}
-    ordered = facts.sort_by("pos")
+    ordered = facts.sort_by([("pos", "descending")])
     for kind, *row in zip(*(ordered[name].to_pylist() for name in ("kind", "group", "pos", "number"))):
         rows[kind].append(row)
     allowed = defaultdict(list)
@@ -38,9 +38,9 @@ def match_greedily(facts: pa.Table) -> pa.Table:
     return pa.table([[pair[index] for pair in pairs] for index in range(3)], schema=schema)
 
 
-def _queues(rows) -> dict[int, dict[float, deque]]:
-    """Positions in order, by group and number. Only the front of a queue can be paired next."""
-    queues = defaultdict(lambda: defaultdict(deque))
+def _queues(rows) -> dict[int, dict[float, list[int]]]:
+    """Falling positions, by group and number. Only the last in a queue, its lowest, can be paired next."""
+    queues = defaultdict(lambda: defaultdict(list))
     for group, pos, number in rows:
         if number is not None:
             queues[group][number].append(pos)
@@ -53,7 +53,7 @@ def _by_gap(left, right, allowed) -> list[tuple[int, int, float]]:
 
     def bid(group: int, number: float):
         offers = [
-            (abs(number - near), left[group][number][0], right[partner][near][0], group, number, partner, near)
+            (abs(number - near), left[group][number][-1], right[partner][near][-1], group, number, partner, near)
             for partner in allowed[group]
             for near in _closest(numbers.get(partner, ()), number)
         ]
@@ -65,8 +65,8 @@ def _by_gap(left, right, allowed) -> list[tuple[int, int, float]]:
     while bids:
         gap, _, wanted, group, number, partner, near = heapq.heappop(bids)
         queue = right[partner][near]
-        if queue and queue[0] == wanted:
-            pairs.append((left[group][number].popleft(), queue.popleft(), gap))
+        if queue and queue[-1] == wanted:
+            pairs.append((left[group][number].pop(), queue.pop(), gap))
             if not queue:
                 del numbers[partner][bisect_left(numbers[partner], near)]
         if left[group][number] and (found := bid(group, number)):
@@ -75,7 +75,7 @@ def _by_gap(left, right, allowed) -> list[tuple[int, int, float]]:
 
 
 def _closest(numbers, number: float):
-    """The neighbours of `number` in a sorted list, with any beyond them whose gap rounds to the same."""
+    """The neighbours of `number` in a sorted list, with any beyond them whose gap is the same float."""
     place = bisect_left(numbers, number)
     for side in (range(place - 1, -1, -1), range(place, len(numbers))):
         for index in side:

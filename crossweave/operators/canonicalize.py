@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def _snapshot(dictionary: DataFrame, rows: DataFrame, cutoff: int, limit: int) -
     entries = dictionary.groupBy("spelling").agg(F.expr("max(pos) AS last_pos"))
     return (
         top_matches(entries, rows, "spelling", cutoff, limit)
-        .groupBy("registry", F.expr("target_name AS old"))
+        .groupBy(F.expr("target_name AS old"), "registry")
         .agg(F.expr("max_by(spelling, last_pos) AS new"))
         .where("old != new")
     )
@@ -115,13 +116,14 @@ def _replay_all(entries: DataFrame, n_entries: int, similar: DataFrame, held: Da
     does not; of such a family a pass does only the earliest entries. The names they use up drop
     out, which tends to break the family apart, and the next pass goes on from the stored state.
     """
+    settled = []
     while True:
         graph = measure(similar)
         size = n_entries + graph.count
         families = Components(graph.rows.select("name", "partner"))
         horizons = _horizons(entries, graph.rows, families, size)
         if horizons is None:
-            return _replay(entries, graph.rows, held, families, size, limit)
+            return reduce(DataFrame.union, settled, _replay(entries, graph.rows, held, families, size, limit))
 
         planned = lookup(families.label(entries, "name"), horizons, ["component"])
         is_due = "horizon IS NULL OR pos < horizon OR pos = first_pos"
@@ -133,7 +135,10 @@ def _replay_all(entries: DataFrame, n_entries: int, similar: DataFrame, held: Da
         entries, n_entries = waiting.rows, waiting.count
         in_use = held.select("name").union(entries.select("name")).distinct().toDF("partner")
         similar = lookup(graph.rows, entries.select("name").distinct(), ["name"], "semi")
-        similar = lookup(similar, in_use, ["partner"], "semi")
+        similar = materialize(lookup(similar, in_use, ["partner"], "semi"))
+        claimable = similar.selectExpr("partner AS name").distinct()
+        settled.append(lookup(held, claimable, ["name"], "anti"))
+        held = lookup(held, claimable, ["name"], "semi")
 
 
 def _horizons(entries: DataFrame, similar: DataFrame, families: Components, size: int) -> DataFrame | None:

@@ -32,7 +32,7 @@ class Needles:
     from `count` names.
     """
 
-    def __init__(self, rows: DataFrame, count: int, size: int):
+    def __init__(self, rows: DataFrame, count: int, size: float):
         self._rows, self._size = rows, size
         self._stored = materialize(_rarest_gram(rows, count, count)) if count > UNCOUNTED_ROWS else None
 

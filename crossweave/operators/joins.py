@@ -78,7 +78,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return cells.where("_met OR NOT _copied").drop("_row", "_column", "_copied", "_met")
 
 
-def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: int, stored: bool = False) -> DataFrame:
+def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: float, stored: bool = False) -> DataFrame:
     """Join on the hashed column `_key`, where most of the many `postings` meet no probe.
 
     `probe_bytes` bounds the size of `probes`, and `stored` says that they are cheap to read again.
@@ -89,7 +89,7 @@ def probe_join(probes: DataFrame, postings: DataFrame, probe_bytes: int, stored:
     if probe_bytes <= limit:
         return postings.join(F.broadcast(probes), "_key")
     probes = probes if stored else materialize(probes)
-    words = min(MAX_SIEVE_WORDS, 2 << (probe_bytes // 512).bit_length())
+    words = 1 << int(min(1 + probe_bytes / 256, MAX_SIEVE_WORDS - 1)).bit_length()
     word, bit = f"pmod(_key, {words}) AS _word", "shiftleft(1L, int(shiftrightunsigned(_key, 58)))"
     sieve = probes.selectExpr(word, "_key").groupBy("_word").agg(F.expr(f"bit_or({bit}) AS _bits"))
     sieved = postings.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"(_bits & {bit}) != 0")

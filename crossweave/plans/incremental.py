@@ -16,7 +16,7 @@ from crossweave.operators.linkage import Linker
 from crossweave.operators.ordered import Ordering
 from crossweave.operators.ranking import keep_last
 from crossweave.plans.plants import BRIDGE_KEY, CROSSWALK, RULE, TARGET_IDS, Plants, load_registry, plant_linker
-from crossweave.scratch import materialize, scratch_path, side_by_side
+from crossweave.scratch import materialize, measure, scratch_path, side_by_side
 from crossweave.sources.stored import KeyedTable, replace_table
 from crossweave.sources.tables import ENTSO, ENTSO_CHANGES, GPPD_CHANGES, read_table
 
@@ -57,14 +57,22 @@ def relink_changed_units(spark: SparkSession, data_dir: str, output: str | None
     linker = plant_linker(plants.targets)
     crosswalk = stored_crosswalk(plants, f"{output}/crosswalk", linker)
     before = crosswalk.read()
-    updates = materialize(link_newer_changes(read_table(spark, data_dir, ENTSO_CHANGES), before, linker))
+    updates = measure(link_newer_changes(read_table(spark, data_dir, ENTSO_CHANGES), before, linker))
+    difference = materialize(_difference(before, updates.rows))
+    if updates.count:
+        # Once the crosswalk has changed, a restart could not work the difference out again.
+        replace_table(difference, f"{output}/last_difference")
+        crosswalk.upsert(updates.rows)
+    return difference
+
 
+def _difference(stored: DataFrame, updates: DataFrame) -> DataFrame:
     def version(rows: DataFrame, age: str) -> DataFrame:
         return rows.selectExpr(UNIT, f"IF(is_delete, NULL, struct({', '.join(TARGET_IDS)})) AS {age}")
 
-    difference = materialize(
+    return (
         version(updates, "new")
-        .join(version(before, "old"), UNIT, "left")
+        .join(version(stored, "old"), UNIT, "left")
         .where("NOT old <=> new")
         .selectExpr(
             UNIT,
@@ -72,8 +80,6 @@ def relink_changed_units(spark: SparkSession, data_dir: str, output: str | None
             *(f"{age}.{name} AS {age}_{name}" for age in ("old", "new") for name in TARGET_IDS),
         )
     )
-    crosswalk.upsert(updates)
-    return difference
 
 
 def relink_after_plant_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

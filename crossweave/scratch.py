@@ -21,7 +21,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from crossweave.files import Location
 from crossweave.functions.sql import quoted
@@ -81,19 +81,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table, with the figures that were gathered while it was written."""
+    """A stored table, with the figures that were gathered while it was written.
+
+    `bytes` is its size in memory. That is not measured for nested columns, and is then infinite.
+    """
 
     rows: DataFrame
     count: int
-    bytes: int
+    bytes: float
     figures: dict[str, Any]
 
 
 def measure(rows: DataFrame, **figures: str) -> Measured:
-    """Materialize flat `rows` and, in the same pass, take their size and the given SQL aggregates."""
-    fields = rows.schema.fields
-    texts = [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
-    width = " + ".join([str(8 * (len(fields) + 1)), *(f"coalesce(octet_length({text}), 0)" for text in texts)])
+    """Materialize `rows` and, in the same pass, take their size and the given SQL aggregates."""
+    width = " + ".join(["8D", *map(_size_sql, rows.schema.fields)])
     wanted = {"count": "count(*)", "bytes": f"coalesce(sum({width}), 0)", **figures}
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]
     observation = Observation()
@@ -102,6 +103,12 @@ def measure(rows: DataFrame, **figures: str) -> Measured:
     return Measured(stored, found["count"], found["bytes"], {name: found[name] for name in figures})
 
 
+def _size_sql(field: StructField) -> str:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"coalesce(octet_length({quoted(field.name)}) + 15, 8)"
+    return "8" if isinstance(field.dataType, AtomicType) else "double('inf')"
+
+
 def _observed(observation: Observation) -> dict[str, Any]:
     """The observed figures, or none if they fail to come: they travel in an event that Spark may drop."""
     found = {}

@@ -16,12 +16,13 @@ from crossweave.functions.sql import listed
 from crossweave.operators.joins import lookup
 from crossweave.scratch import measure
 
-BUCKET_BYTES = 256 << 20
+BUCKET_ROWS = 2_000_000
 MIN_BUCKETS = 4
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` in place of an earlier table, and return the stored table."""
+    Location(rows.sparkSession, path).check_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -77,7 +78,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         sized = measure(rows)
-        buckets = max(MIN_BUCKETS, math.ceil(sized.bytes / BUCKET_BYTES))
+        buckets = max(MIN_BUCKETS, math.ceil(sized.count / BUCKET_ROWS))
         bucketed = self._bucketed(sized.rows, buckets).hint("rebalance", "bucket")
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows")
         self._save({"buckets": buckets, "schema": bucketed.schema.jsonValue(), "staged": False})

@@ -347,6 +347,11 @@ class Expected:
     def canonicalize_sequential(self):
         return self._canonical(sequential=True)
 
+    def fuzzy_rewrite_log(self):
+        rows = (row for target in TARGETS for row in self._renamed(target, sequential=True))
+        rewrites = Counter((row["registry"], row["was"], row["plant_name"]) for row in rows)
+        return [(target, a, b, n, score(a, b), score(a, b) < 90) for (target, a, b), n in rewrites.items() if a != b]
+
     def link_registries(self):
         return crosswalk(*self.rows.values())
 

@@ -106,6 +106,7 @@ BY_BRUTE_FORCE = [
     fuzzy.canonicalize_snapshot,
     fuzzy.duplicate_plants,
     fuzzy.fuzzy_gain_report,
+    fuzzy.fuzzy_rewrite_log,
     fuzzy.link_in_tiers,
     fuzzy.score_name_pairs,
     fuzzy.similarity_join,

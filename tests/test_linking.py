@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from crossweave import InputError, MatchRule, Registry, link, run_linkage
+from crossweave import InputError, MatchRule, Registry, link, run_linkage, write_csv
 from crossweave.__main__ import main
 from crossweave.plans import linking, linking_sql
 from crossweave.plans.plants import Plants
@@ -99,9 +99,12 @@ def test_a_missing_input_is_named_before_anything_is_written(spark, inputs, tmp_
     assert not (tmp_path / "crosswalk").exists()
 
 
-def test_the_output_may_not_cover_an_input(spark, inputs, tmp_path):
-    with pytest.raises(ValueError, match="would replace the entso registry"):
-        run_linkage(spark, **inputs, output=str(tmp_path))
+def test_an_output_never_replaces_an_input_or_other_files(spark, inputs, tmp_path):
+    with pytest.raises(FileExistsError, match="would replace the entso registry"):
+        run_linkage(spark, **inputs, output=inputs["entso"], single_file=True)
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert all(Path(path).exists() for path in inputs.values())
 
 
 def test_command_line(spark, inputs, tmp_path, capsys):

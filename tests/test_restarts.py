@@ -1,6 +1,7 @@
 """Jobs that keep tables can be stopped, repeated and fed in any order without a different result."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from crossweave.plans import incremental, incremental_sql, intake, linking_sql, resumable
 from crossweave.plans.plants import CROSSWALK, Plants, load_targets, plant_linker
 from crossweave.plans.resumable import CountryCrosswalk
+from crossweave.scratch import side_by_side
 from crossweave.sources.stored import KeyedTable
 from crossweave.streaming import feeds, feeds_sql
 from crossweave.streaming.batches import StreamJob
@@ -38,31 +40,32 @@ def stored_files(folder):
     return set(Path(folder).rglob("rows/*/*.parquet"))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (feeds.stream_link_arrivals, feeds_sql.ARRIVAL_LINKS),
-        (feeds.stream_crosswalk_upsert, incremental_sql.MERGED_CROSSWALK),
-        (feeds.stream_daily_unmatched, feeds_sql.DAILY_UNMATCHED),
-        (feeds.stream_pair_units_with_plants, feeds_sql.UNIT_PLANT_PAIRS),
-        (feeds.stream_canonicalize_names, None),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_a_stream_that_stops_after_writing_a_batch_repeats_nothing(spark, arriving, tmp_path, monkeypatch, job, sql):
+def test_streams_that_stop_after_writing_a_batch_repeat_nothing(spark, arriving, tmp_path, monkeypatch):
     folder, deliver_rest = arriving
-    output, run_batch = str(tmp_path / "output"), StreamJob._run_batch
+    streams = {
+        feeds.stream_link_arrivals: feeds_sql.ARRIVAL_LINKS,
+        feeds.stream_crosswalk_upsert: incremental_sql.MERGED_CROSSWALK,
+        feeds.stream_daily_unmatched: feeds_sql.DAILY_UNMATCHED,
+        feeds.stream_pair_units_with_plants: feeds_sql.UNIT_PLANT_PAIRS,
+        feeds.stream_canonicalize_names: None,
+    }
+    runs = [partial(job, spark, folder, str(tmp_path / job.__name__)) for job in streams]
+    run_batch = StreamJob._run_batch
 
     def stop_before_saving_progress(*arguments):
         run_batch(*arguments)
         raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    def run_until_stopped(run):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run()
+
+    with monkeypatch.context() as patch:
         patch.setattr(StreamJob, "_run_batch", stop_before_saving_progress)
-        job(spark, folder, output)
+        side_by_side(spark, *(partial(run_until_stopped, run) for run in runs))
     deliver_rest()
-    expected = rows_of(run_sql(sql, folder)) if sql else Expected(folder).stream_canonicalize_names()
-    assert_rows(job(spark, folder, output), expected)
+    for sql, result in zip(streams.values(), side_by_side(spark, *runs)):
+        assert_rows(result, rows_of(run_sql(sql, folder)) if sql else Expected(folder).stream_canonicalize_names())
 
 
 def test_anchor_files_are_linked_as_they_are_delivered(spark, tmp_path):

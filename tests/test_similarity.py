@@ -1,28 +1,34 @@
 """The similarity join misses no pair, at any cutoff and for names of any length."""
 
+from functools import partial
+
 import pytest
 
 from crossweave import similar_pairs, top_matches
+from crossweave.scratch import side_by_side
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import NAMES, frame, name_variants
 
 
-def assert_finds_all(spark, left, right, cutoff):
-    left, right = set(left), set(right)
-    found = similar_pairs(*(frame(spark, "name string", zip(side)) for side in (left, right)), "name", cutoff)
-    expected = [(a, b, score) for a in left for b in right if (score := brute_force.score(a, b)) >= cutoff]
-    assert expected
-    assert_rows(found, expected)
+def assert_finds_all(spark, left, right, *cutoffs):
+    def join(cutoff):
+        sides = (frame(spark, "name string", zip(set(side))) for side in (left, right))
+        return similar_pairs(*sides, "name", cutoff).toArrow()
+
+    scored = [(a, b, brute_force.score(a, b)) for a in set(left) for b in set(right)]
+    for cutoff, found in zip(cutoffs, side_by_side(spark, *(partial(join, cutoff) for cutoff in cutoffs))):
+        assert found.num_rows
+        assert_rows(found, [pair for pair in scored if pair[2] >= cutoff])
 
 
 def names(seed):
     return NAMES + name_variants(seed, 110) + name_variants(seed, 40, words=11) + name_variants(seed, 25, words=30)
 
 
-@pytest.mark.parametrize("cutoff", [100, 96, 95, 91, 88, 86, 75, 58, 20])
-def test_other_cutoffs(spark, cutoff):
-    assert_finds_all(spark, names(1), names(2), cutoff)
+@pytest.mark.parametrize("cutoffs", [(100, 96, 95, 91, 88), (86, 75, 58, 20)], ids=["high", "low"])
+def test_other_cutoffs(spark, cutoffs):
+    assert_finds_all(spark, names(1), names(2), *cutoffs)
 
 
 def test_default_cutoff(spark, way):

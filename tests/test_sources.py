@@ -131,7 +131,7 @@ def test_figures_are_taken_from_the_table_when_their_event_is_lost(spark, monkey
     monkeypatch.setattr(scratch, "_observed", lambda observation: {})
     recounted = scratch.measure(rows, top="max(id)")
     for table in (observed, recounted):
-        assert (table.count, table.bytes, table.figures) == (2, 50, {"top": 5})
+        assert (table.count, table.bytes, table.figures) == (2, 57, {"top": 5})
 
 
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
