@@ -20,11 +20,6 @@ def filled(names: Iterable[str]) -> str:
     return " AND ".join(f"string({quoted(name)}) != ''" for name in names)
 
 
-def block_key(names: Iterable[str]) -> str:
-    """SQL for a hash of the columns, taken as text so that an int and a bigint can agree."""
-    return f"xxhash64({', '.join(['0', *(f'string({quoted(name)})' for name in names)])})"
-
-
 def other(name: str) -> str:
     """What a column of the right input is called in the result of a pair-finding operator."""
     return f"other_{name}"

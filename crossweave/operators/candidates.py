@@ -1,14 +1,41 @@
-"""Searches that find candidate pairs on row numbers alone, and fetch the rows only to check them."""
+"""What the pair searches share: blocks of equal values, and fetching rows only for the pairs that met."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, IntegralType
 
-from crossweave.functions.sql import other
+from crossweave.functions.sql import other, quoted
 from crossweave.scratch import Measured, measure, task_count
 from crossweave.settings import shuffle_tasks
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """The columns in which a pair must be equal, with their types. Their hash is part of every search key."""
+
+    types: Mapping[str, str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Blocks:
+        def widest(kind: DataType) -> str:
+            return "bigint" if isinstance(kind, IntegralType) else kind.simpleString()
+
+        return cls({name: widest(rows.schema[name].dataType) for name in columns})
+
+    def key_sql(self, named: Callable[[str], str] = str) -> str:
+        values = (f"CAST({quoted(named(name))} AS {kind})" for name, kind in self.types.items())
+        return f"xxhash64({', '.join(['0', *values])})"
+
+    def check_comparable(self, right: Blocks) -> None:
+        """Equal values of different types hash differently, so their pairs would be lost in silence."""
+        if list(self.types.items()) != list(right.types.items()):
+            raise TypeError(f"Columns that must be equal need the same types, not {self.types} and {right.types}.")
+
+
 def numbered(rows: DataFrame, **figures: str) -> Measured:
     """Store `rows` with a unique `_row`, as `measure` does."""
     return measure(rows.selectExpr("monotonically_increasing_id() AS _row", "*"), **figures)
@@ -22,5 +49,5 @@ def fetch_pairs(candidates: DataFrame, left: Measured, right: Measured) -> DataF
     tasks = task_count(spark, left.count + right.count, least=10_000)
     if 1 < tasks <= shuffle_tasks(spark):
         # Checking a pair is costly, but Spark would merge this few bytes into a single task.
-        pairs = pairs.repartition(tasks, *numbers)
+        pairs = pairs.repartition(tasks)
     return pairs.join(left.rows, numbers[0]).join(right.rows.toDF(*map(other, right.rows.columns)), numbers[1])

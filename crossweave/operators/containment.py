@@ -9,8 +9,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from crossweave.functions.overlap import Case, contains_sql, fold_sql, overlaps_sql
-from crossweave.functions.sql import block_key, filled, other, quoted
-from crossweave.operators.grams import Needles
+from crossweave.functions.sql import filled, other, quoted
+from crossweave.operators.candidates import Blocks
+from crossweave.operators.grams import Needles, Texts
 from crossweave.operators.joins import spread_join
 from crossweave.operators.registry import Registry, stack
 from crossweave.scratch import materialize, measure, side_by_side
@@ -48,7 +49,7 @@ class OverlapIndex:
 
     def __init__(self, rows: DataFrame, rule: MatchRule, side: Literal["left", "right"]):
         named = other if side == "right" else str
-        self._rule = rule
+        self._rule, self._blocks = rule, Blocks.of(rows, rule.equal)
         self._columns = [quoted(named(name)) for name in rows.columns]
         self._equal = [quoted(named(name)) for name in rule.equal]
         self._folded = [f"_{side}_{index}" for index in range(len(rule.overlap))]
@@ -59,10 +60,10 @@ class OverlapIndex:
                 *(f"{fold_sql(quoted(name), rule.case)} AS {to}" for name, to in zip(rule.overlap, self._folded)),
             )
         )
-        text, block = self._folded[0], f"{block_key(map(named, rule.equal))} AS _block"
+        text, block = self._folded[0], f"{self._blocks.key_sql(named)} AS _block"
         parts = f"split({text}, '[%_]+')" if rule.wildcards else f"array({text})"
         self._needles = Needles(table.rows.selectExpr("*", block, f"{parts} AS _parts"), table.count, table.bytes)
-        self._texts = (table.rows.selectExpr("*", block, f"{text} AS _text"), table.count)
+        self._texts = Texts(table.rows.selectExpr("*", block, f"{text} AS _text"), f"_{side}_row", table.count)
 
     def pairs(self, right: OverlapIndex) -> DataFrame:
         """One row per matching pair: this side's columns, and those of `right` as `other_<name>`."""
@@ -76,6 +77,7 @@ class OverlapIndex:
         return self._search(right, each_direction=True)
 
     def _search(self, right: OverlapIndex, each_direction: bool) -> DataFrame:
+        self._blocks.check_comparable(right._blocks)
         wildcards = self._rule.wildcards
         (a, b), *further = zip(self._folded, right._folded)
         tests = [overlaps_sql(*texts, wildcards) for texts in further]
@@ -85,13 +87,13 @@ class OverlapIndex:
             around += f" AND NOT {inside}"
 
         def direction(needles: OverlapIndex, texts: OverlapIndex, holds: str) -> DataFrame:
-            found = needles._needles.found_in(*texts._texts, " AND ".join([*tests, holds]))
+            found = needles._needles.found_in(texts._texts, " AND ".join([*tests, holds]))
             return found.selectExpr(*self._columns, *right._columns, f"{needles is self} AS left_is_inside")
 
         return direction(self, right, inside).union(direction(right, self, around))
 
 
-def index_both(left: DataFrame, right: DataFrame, rule: MatchRule) -> list[OverlapIndex]:
+def _index_both(left: DataFrame, right: DataFrame, rule: MatchRule) -> list[OverlapIndex]:
     return side_by_side(
         left.sparkSession, lambda: OverlapIndex(left, rule, "left"), lambda: OverlapIndex(right, rule, "right")
     )
@@ -102,12 +104,12 @@ def match_pairs(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame
 
     Both sides should hold distinct values; `containment_join` takes whole rows.
     """
-    return OverlapIndex.pairs(*index_both(left, right, rule))
+    return OverlapIndex.pairs(*_index_both(left, right, rule))
 
 
 def containments(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """`OverlapIndex.containments` for two tables of distinct values."""
-    return OverlapIndex.containments(*index_both(left, right, rule))
+    return OverlapIndex.containments(*_index_both(left, right, rule))
 
 
 def containment_join(left: DataFrame, right: DataFrame, rule: MatchRule, how: str = "left") -> DataFrame:

@@ -7,22 +7,40 @@ gram is picked changes the cost only: no pair is lost, and none comes twice.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
 from crossweave.operators.joins import MAX_HOT_KEYS, probe_join
+from crossweave.operators.values import fill_missing
 from crossweave.scratch import materialize
+from crossweave.settings import broadcast_bytes
 
 # A needle uses the widest gram that fits it. Width 0 serves needles that are all wildcards.
 WIDTHS = (16, 8, 6, 4, 3, 2, 1, 0)
 # About how many times rarer each further byte makes a gram.
 BYTE_SELECTIVITY = 8
+# How many grams, evenly spaced along a long part, compete for being the rarest.
+CHOICES = 32
 # A gram shared by more needles than this is worth avoiding.
 CROWD = 4
 # Up to this many rows on each side, a poor gram costs less than counting all grams does.
 UNCOUNTED_ROWS = 100_000
 
+_IS_LONG = "(octet_length(_text) > 100)"
+_IS_FIRST = "(_start = 1 OR NOT contains(substring(binary(_text), 1, _start + _width - 2), _gram))"
+
+
+@dataclass(frozen=True)
+class Texts:
+    """Things to search in: `count` rows with the columns `_block` and `_text`, and a unique `key`."""
+
+    rows: DataFrame
+    key: str
+    count: int
+
 
 class Needles:
     """Things to search for, ready for any number of searches.
@@ -36,20 +54,31 @@ class Needles:
         self._rows, self._size = rows, size
         self._stored = materialize(_rarest_gram(rows, count, count)) if count > UNCOUNTED_ROWS else None
 
-    def found_in(self, texts: DataFrame, count: int, verify: str) -> DataFrame:
-        """The pairs of a needle and one of `count` texts of the same block that pass the SQL test `verify`.
+    def found_in(self, texts: Texts, verify: str) -> DataFrame:
+        """The pairs of a needle and a text of the same block that pass the SQL test `verify`.
 
-        `texts` has the columns `_block` and `_text`, and `verify` must imply that the text holds
-        the needle's parts. The result has the other columns of both.
+        `verify` must imply that the text holds the needle's parts. The result has the other
+        columns of both.
         """
         probes = self._stored
         if probes is None:
-            probes = _rarest_gram(self._rows, 0, count) if count > UNCOUNTED_ROWS else _any_gram(self._rows)
-        pairs = probe_join(probes, _all_grams(texts), self._size, stored=self._stored is not None)
-        is_first = "(_start = 1 OR NOT contains(substring(binary(_text), 1, _start + _width - 2), _gram))"
+            many_texts = texts.count > UNCOUNTED_ROWS
+            probes = _rarest_gram(self._rows, 0, texts.count) if many_texts else _any_gram(self._rows)
         # In one piece, the tests run after the join and in order, and the gram stays the only join key.
-        verified = pairs.where(f"coalesce({verify} AND {is_first}, false)")
-        return verified.drop("_key", "_text", "_start", "_width", "_gram")
+        holds = f"coalesce({verify} AND {_IS_FIRST}, false)"
+        postings = _all_grams(texts.rows)
+        if self._size <= broadcast_bytes(postings.sparkSession):
+            pairs = probe_join(probes, postings, self._size)
+        else:
+            # Postings are written out now. A long text stays behind, or it would be copied for each gram.
+            carried = [name for name in texts.rows.columns if name not in ("_block", texts.key)]
+            light = postings.where(f"NOT {_IS_LONG} OR _width > 2 OR {_IS_FIRST}").withColumns(
+                {name: F.expr(f"IF({_IS_LONG}, NULL, {quoted(name)})") for name in carried}
+            )
+            met = probe_join(probes, light, self._size, stored=self._stored is not None)
+            undecided = met.where(f"_text IS NULL OR {holds}")
+            pairs = fill_missing(undecided, texts.rows.where(_IS_LONG), [texts.key], carried)
+        return pairs.where(holds).drop("_key", "_text", "_start", "_width", "_gram")
 
 
 def _width(part: str) -> str:
@@ -85,9 +114,9 @@ def _rarest_gram(needles: DataFrame, needle_count: int, text_count: int) -> Data
     carried = [quoted(name) for name in needles.columns if name not in ("_block", "_parts")]
     grams = (
         needles.selectExpr("* EXCEPT (_parts)", "explode_outer(_parts) AS _part")
-        .selectExpr("*", _width("_part"))
-        .selectExpr("*", "explode_outer(sequence(1, octet_length(_part) - _width + 1)) AS _start")
-        .selectExpr("* EXCEPT (_block, _part, _start)", _key("substring(binary(_part), _start, _width)"))
+        .selectExpr("*", _width("_part"), "octet_length(_part) - _width + 1 AS _last")
+        .selectExpr("*", f"explode_outer(sequence(1, _last, 1 + int(_last DIV {CHOICES}))) AS _start")
+        .selectExpr("* EXCEPT (_block, _part, _last, _start)", _key("substring(binary(_part), _start, _width)"))
     )
     crowded = (
         grams.groupBy("_key")

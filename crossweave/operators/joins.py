@@ -37,7 +37,9 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     a right row one column of them, and every cell is a join key of its own.
     """
     tasks = shuffle_tasks(left.sparkSession)
-    hashes = [f"xxhash64({listed(on)}) AS _hash", f"hash({listed(on)}) AS _check"]
+    common_types = left.select(*map(quoted, on)).union(right.select(*map(quoted, on))).dtypes
+    key = ", ".join(f"CAST({quoted(name)} AS {kind})" for name, kind in common_types)
+    hashes = [f"xxhash64({key}) AS _hash", f"hash({key}) AS _check"]
     has_key = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in on)
     grids = measure(
         left.where(has_key)

@@ -85,18 +85,20 @@ class Matcher:
         return rows.selectExpr("*", *(f"{core(f'{side}words')} AS {side}core" for side in sides))
 
     def _with_telling_words(self, pairs: DataFrame) -> Matcher:
+        """Each side starts from a word's overall rate but may differ: "2" is a unit here and a plant there."""
         one_sided = "array(array_except(words, other_words), array_except(other_words, words))"
-        telling = (
+        overall = "(count_if(is_match) + 0.5) / (count(*) + 1)"
+        rates = (f"(count_if(is_match AND side = {n}) + {overall}) / (count_if(side = {n}) + 1)" for n in (0, 1))
+        judged = (
             pairs.where("core = other_core")
             .selectExpr("is_match", f"posexplode({one_sided}) AS (side, extra)")
             .selectExpr("*", "explode(extra) AS word")
             .where(f"word IN ({_listed(self.frequent_words)})")
-            .groupBy("side", "word")
-            .agg(F.expr("(count_if(is_match) + 0.5) / (count(*) + 1) AS rate"))
-            .where(f"rate < {TELLING_MATCH_RATE}")
+            .groupBy("word")
+            .agg(F.expr(f"array({', '.join(rates)}) AS rates"))
             .collect()
         )
-        own, others = (sorted(row.word for row in telling if row.side == side) for side in (0, 1))
+        own, others = (sorted(row.word for row in judged if row.rates[side] < TELLING_MATCH_RATE) for side in (0, 1))
         return replace(self, telling_words=own, other_telling_words=others)
 
     def _levels(self, pairs: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from crossweave.functions import signatures
 from crossweave.functions.needles import LeastRatios, forms_sql, needles_sql
-from crossweave.functions.sql import block_key, filled, other, quoted
+from crossweave.functions.sql import filled, other, quoted
 from crossweave.functions.text import clean_name_sql
-from crossweave.operators.candidates import fetch_pairs, numbered
-from crossweave.operators.grams import Needles
+from crossweave.operators.candidates import Blocks, fetch_pairs, numbered
+from crossweave.operators.grams import Needles, Texts
 from crossweave.operators.joins import probe_join
 from crossweave.operators.ranking import top_k
 from crossweave.operators.scoring import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT, score_pairs
@@ -101,14 +101,15 @@ class NameIndex:
     ):
         if not 1 <= cutoff <= 100:
             raise ValueError(f"cutoff must lie between 1 and 100, not {cutoff}")
-        self._columns, self._equal, self._side, self._ratios = rows.columns, equal, side, _least_ratios(cutoff)
+        self._columns, self._side = rows.columns, side
+        self._blocks, self._ratios = Blocks.of(rows, equal), _least_ratios(cutoff)
         names = (
             rows.where(filled([on, *equal]))
             .repartition(shuffle_tasks(rows.sparkSession))
             .selectExpr("*", f"{clean_name_sql(quoted(on))} AS _clean", *forms_sql(self._ratios))
             .selectExpr(
                 *map(quoted, [*rows.columns, "_clean", "_length", "_word_forms"]),
-                f"{block_key(equal)} AS _block",
+                f"{self._blocks.key_sql()} AS _block",
                 f"{needles_sql(self._ratios, cover_long=side == 'left')} AS _needles",
             )
         )
@@ -132,9 +133,10 @@ class NameIndex:
         """The result of `similar_pairs` for this left side and `right`."""
         if (self._side, right._side, self._ratios) != ("left", "right", right._ratios):
             raise ValueError("A similarity join needs a left and a right index with the same cutoff.")
+        self._blocks.check_comparable(right._blocks)
         candidates = self._few_edits_from(right).union(self._held_by(right)).union(right._held_by(self))
         pairs = fetch_pairs(candidates, self._names, right._names)
-        for name in self._equal:
+        for name in self._blocks.types:
             pairs = pairs.where(f"{quoted(name)} = {quoted(other(name))}")
         scored = score_pairs(pairs if where is None else pairs.where(where), "_clean", other("_clean"), cleaned=True)
         columns = map(quoted, [*self._columns, *map(other, right._columns), "score"])
@@ -167,11 +169,13 @@ class NameIndex:
         texts = partners._names.rows.selectExpr("*", pools).selectExpr(
             "xxhash64(_block, _among_long) AS _block",
             "' ' || _clean || ' ' AS _text",
+            "2 * _row + int(_among_long) AS text_id",
             f"_row AS {partners._side}_row",
             "_length",
         )
         verify = "_length BETWEEN shortest AND longest AND contains(_text, first_part)"
-        return self._needles.found_in(texts, partners._names.count, verify).select("left_row", "right_row")
+        held = self._needles.found_in(Texts(texts, "text_id", partners._names.count), verify)
+        return held.select("left_row", "right_row")
 
 
 def _least_ratios(cutoff: int) -> LeastRatios:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from crossweave.operators.containment import MatchRule
 from crossweave.operators.linkage import Linker, link
 from crossweave.operators.registry import Registry, stack
 from crossweave.operators.values import rewrite_values
+from crossweave.scratch import side_by_side
 from crossweave.sources.tables import ENTSO, GPPD, PLATTS, REGISTRIES, Layout, read_table
 
 RULE = MatchRule(overlap=("plant_name", "country"), equal=("unit_fuel",))
@@ -73,7 +75,7 @@ class Plants:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Plants:
-        return cls(*(load_registry(spark, data_dir, layout) for layout in REGISTRIES))
+        return cls(*side_by_side(spark, *(partial(load_registry, spark, data_dir, layout) for layout in REGISTRIES)))
 
     @property
     def all(self) -> list[Registry]:

@@ -48,7 +48,10 @@ def file_crosswalks(
 
 
 def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder: str) -> StreamJob:
-    """`file_crosswalks` for the CSV files that are moved into the folder `inbox`."""
+    """`file_crosswalks` for the CSV files that are moved into the folder `inbox`.
+
+    A file of zero bytes gives the stream no line, so it is passed over without a report.
+    """
     stream = locate_lines(spark.readStream.text(inbox))
     return file_crosswalks(stream, linker, folder, lambda located: number_lines(located, ENTSO.name))
 

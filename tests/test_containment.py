@@ -81,3 +81,11 @@ def test_join_keeps_all_pairs_of_a_hot_name_and_rows_without_a_match(spark):
 def test_a_rule_needs_a_column_to_search():
     with pytest.raises(ValueError, match="overlap"):
         MatchRule(overlap=[], equal=["fuel"])
+
+
+def test_equal_columns_may_differ_in_width_but_not_in_kind(spark):
+    narrow, wide, text = (spark.sql(f"SELECT 'Tarn' AS name, {code} AS code") for code in ("7", "7L", "'7'"))
+    rule = MatchRule(overlap=["name"], equal=["code"])
+    assert match_pairs(narrow, wide, rule).count() == 1
+    with pytest.raises(TypeError, match="same types"):
+        match_pairs(narrow, text, rule)

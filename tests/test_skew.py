@@ -26,7 +26,7 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spread_join_equals_a_plain_join_and_is_balanced(spark, configure, without_broadcasts, how):
     left = spark.range(6000).selectExpr("id AS a", "CASE WHEN id < 2000 THEN 0 WHEN id < 5000 THEN id END AS key")
-    right = spark.range(4000).selectExpr("id AS b", "CASE WHEN id < 1500 THEN 0 WHEN id < 3000 THEN id END AS key")
+    right = spark.range(4000).selectExpr("id AS b", "int(IF(id < 1500, 0, IF(id < 3000, id, NULL))) AS key")
     spread = spread_join(left, right, ["key"], how)
     checksum = ["count(*)", "sum(hash(key, a, b))"]
     assert_rows(spread.selectExpr(*checksum), rows_of(left.join(right, "key", how).selectExpr(*checksum)))
