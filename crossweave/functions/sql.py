@@ -1,4 +1,8 @@
-"""Helpers for writing Spark SQL expressions over columns that the caller names."""
+"""Helpers for writing Spark SQL expressions over columns that the caller names.
+
+The library writes most expressions as SQL text. That is one call into the JVM, where the same
+expression built from `Column` objects takes several calls for each of its nodes.
+"""
 
 from __future__ import annotations
 

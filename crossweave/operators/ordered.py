@@ -65,5 +65,4 @@ class Ordering:
         return self._window([*self.keys, self.block], self.order)
 
     def _window(self, keys: Sequence[str], order: str) -> str:
-        groups = f"PARTITION BY {listed(keys)}" if keys else ""
-        return f"{groups} ORDER BY {quoted(order)} {'DESC' if self.descending else 'ASC'}"
+        return f"PARTITION BY {listed(keys)} ORDER BY {quoted(order)} {'DESC' if self.descending else 'ASC'}"

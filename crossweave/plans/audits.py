@@ -13,7 +13,7 @@ from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.linkage import link
 from crossweave.operators.ranking import keep_first, top_k
 from crossweave.operators.registry import per_registry, stack
-from crossweave.operators.reports import unmatched
+from crossweave.operators.reports import unmatched, with_blank_row
 from crossweave.operators.scoring import score_pairs
 from crossweave.plans.plants import BRIDGE_KEY, COUNTRY_RULE, CROSSWALK, RULE, Plants
 from crossweave.scratch import materialize, side_by_side
@@ -99,10 +99,8 @@ def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "platts_unit_id IS NOT NULL AS in_platts",
         "gppd_plant_id IS NOT NULL AS in_gppd",
     )
-    # A row of nulls counts for nothing, but gives an anchor without units its total.
-    blank = spark.range(1, numPartitions=1).select()
     return (
-        units.unionByName(blank, allowMissingColumns=True)
+        with_blank_row(units)
         .rollup("country", "unit_fuel")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'country_fuel' WHEN 1 THEN 'country' ELSE 'total' END AS grain"),
@@ -175,15 +173,22 @@ def score_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the name score at each cutoff from 0 to 100, against the labelled pairs."""
     labelled = read_table(spark, data_dir, REVIEW_PAIRS).where("is_match IS NOT NULL")
     scored = score_pairs(labelled, "entso_name", "gppd_name").select("score", "is_match")
-    every_score = spark.range(101, numPartitions=1).selectExpr("int(id)", "boolean(NULL)")
-    # The windows run over the 101 rows of this histogram.
-    histogram = scored.union(every_score).groupBy("score")
-    return histogram.agg(F.expr("count(is_match) AS pairs"), F.expr("count_if(is_match) AS matches")).selectExpr(
-        "score AS cutoff",
-        "sum(pairs) OVER (ORDER BY score DESC) AS n_accepted",
-        "sum(matches) OVER (ORDER BY score DESC) AS true_pos",
-        "try_divide(true_pos, n_accepted) AS link_precision",
-        "try_divide(true_pos, sum(matches) OVER ()) AS link_recall",
+    return (
+        with_blank_row(scored)
+        .groupBy("score")
+        .agg(F.expr("count(is_match) AS pairs"), F.expr("count_if(is_match) AS matches"))
+        .selectExpr("*", "explode(sequence(0, 100)) AS cutoff")
+        .groupBy("cutoff")
+        .agg(
+            F.expr("sum(IF(score >= cutoff, pairs, 0)) AS n_accepted"),
+            F.expr("sum(IF(score >= cutoff, matches, 0)) AS true_pos"),
+            F.expr("sum(matches) AS all_matches"),
+        )
+        .selectExpr(
+            "* EXCEPT (all_matches)",
+            "try_divide(true_pos, n_accepted) AS link_precision",
+            "try_divide(true_pos, all_matches) AS link_recall",
+        )
     )
 
 

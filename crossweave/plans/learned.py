@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other
 from crossweave.operators.estimation import fit_agreement_weights
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.matcher import FIELDS, Matcher
 from crossweave.operators.nearest import nearby_values
-from crossweave.operators.ranking import keep_first, top_k
+from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
 from crossweave.operators.similarity import similar_pairs
 from crossweave.plans.plants import RULE, load_registry
@@ -55,9 +54,14 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model: str) -> Da
 def choose_pairs_to_review(spark: SparkSession, data_dir: str, length: int = QUEUE_LENGTH) -> DataFrame:
     """The unlabelled pairs that the model is least sure about, whose labels would teach it most."""
     pairs = _pairs(spark, data_dir)
-    scored = _train(pairs).score(pairs.where("is_match IS NULL")).select("pair_id", "match_probability")
-    queue = top_k(scored, [], [F.expr("abs(match_probability - 0.5D)"), "pair_id"], length, "review_rank")
-    return queue.select("review_rank", "pair_id", "match_probability")
+    scored = _train(pairs).score(pairs.where("is_match IS NULL"))
+    return (
+        scored.selectExpr("struct(abs(match_probability - 0.5D) AS certainty, pair_id, match_probability) AS pair")
+        .orderBy("pair")
+        .limit(length)
+        .selectExpr("posexplode(sort_array(collect_list(pair))) AS (place, pair)")
+        .selectExpr("place + 1 AS review_rank", "pair.pair_id", "pair.match_probability")
+    )
 
 
 def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:

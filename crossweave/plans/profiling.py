@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.operators.containment import MatchRule, containments, match_pairs
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry, per_registry, stack
+from crossweave.operators.reports import with_blank_row
 from crossweave.plans.plants import BRIDGE_KEY, COUNTRY_RULE, RULE, Plants, load_targets
 from crossweave.scratch import materialize, side_by_side
 
@@ -23,18 +24,16 @@ def registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cells(registry: Registry) -> DataFrame:
         texts = [name for name, kind in registry.rows.dtypes if kind == "string"]
-        # A weightless row of nulls keeps the columns of an empty registry in the profile.
-        blank = spark.range(1, numPartitions=1).selectExpr("0 AS weight")
-        rows = registry.rows.selectExpr(*texts, "1 AS weight").unionByName(blank, allowMissingColumns=True)
+        rows = with_blank_row(registry.rows.selectExpr(*texts, "1 AS weight"))
         return rows.unpivot("weight", texts, "column_name", "value").selectExpr(f"'{registry.name}' AS registry", "*")
 
-    def rows_where(condition: str, name: str):
+    def rows_where(condition: str, name: str) -> Column:
         return F.expr(f"sum(IF({condition}, n, 0)) AS {name}")
 
     return (
         reduce(DataFrame.union, map(cells, Plants.load(spark, data_dir).all))
         .groupBy("registry", "column_name", "value")
-        .agg(F.expr("sum(weight) AS n"))
+        .agg(F.expr("count(weight) AS n"))
         .groupBy("registry", "column_name")
         .agg(
             F.expr("sum(n) AS n_rows"),

@@ -52,8 +52,7 @@ def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder:
 
     A file of zero bytes gives the stream no line, so it is passed over without a report.
     """
-    stream = locate_lines(spark.readStream.text(inbox))
-    return file_crosswalks(stream, linker, folder, lambda located: number_lines(located, ENTSO.name))
+    return file_crosswalks(locate_lines(spark.readStream.text(inbox), ENTSO.name), linker, folder, number_lines)
 
 
 def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,16 +2,19 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from crossweave.functions.greedy import LEFT, RIGHT
+from crossweave.functions.greedy import ALLOWED, LEFT, RIGHT, match_greedily
 from crossweave.operators.assignment import assign_groups
 from crossweave.operators.chains import follow_chains
 from crossweave.operators.components import Components
 from crossweave.settings import TASK_ROWS
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.odd_tables import frame
+from tests.odd_tables import CAPACITIES, frame
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 60])
@@ -37,6 +40,11 @@ def test_chains_end_or_run_in_circles(spark):
     assert_rows(follow_chains(frame(spark, "old int, new int", steps)), expected)
 
 
+def all_pairs_in_order(rows, allowed):
+    pairs = ((a[2], b[2], brute_force.gap(a[3], b[3])) for a in rows for b in rows if (a[1], b[1]) in allowed)
+    return brute_force.greedy_pairs(pairs)
+
+
 @pytest.mark.parametrize(("task_rows", "groups", "count"), [(10_000, 12, 400), (35, 3, 60)])
 def test_assignment_equals_taking_all_pairs_in_order(spark, configure, task_rows, groups, count):
     configure(TASK_ROWS, task_rows)
@@ -53,5 +61,16 @@ def test_assignment_equals_taking_all_pairs_in_order(spark, configure, task_rows
         frame(spark, "kind int, group long, pos long, number double", rows),
         frame(spark, "group long, partner long", allowed),
     )
-    pairs = [(a[2], b[2], brute_force.gap(a[3], b[3])) for a in rows for b in rows if (a[1], b[1]) in allowed]
-    assert_rows(found, brute_force.greedy_pairs(pairs))
+    assert_rows(found, all_pairs_in_order(rows, allowed))
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.sampled_from(CAPACITIES)), max_size=25),
+    st.sets(st.tuples(st.sampled_from([0, 2, 4]), st.sampled_from([1, 3, 5])), min_size=1),
+)
+def test_one_task_assigns_as_taking_all_pairs_in_order_does(members, allowed):
+    rows = [(group % 2, group, pos, number) for pos, (group, number) in enumerate(members)]
+    facts = [*rows, *((ALLOWED, *pair, None) for pair in allowed)]
+    table = pa.table([*map(list, zip(*facts))], names=["kind", "group", "pos", "number"])
+    assert_rows(match_greedily(table), all_pairs_in_order(rows, allowed))
