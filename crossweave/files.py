@@ -35,12 +35,12 @@ class Location:
         return f"{other}/".startswith(f"{str(self).rstrip('/')}/")
 
     def data_files(self) -> Iterator[str]:
-        """The files at or below this path, less the markers and checksums that Spark ignores."""
-        listing = self._fs.listFiles(self._path, True)
+        """The files at or below this path, less those that Spark ignores: markers and unfinished work."""
+        root, listing = str(self), self._fs.listFiles(self._path, True)
         while listing.hasNext():
-            path = listing.next().getPath()
-            if not path.getName().startswith(("_", ".")):
-                yield path.toString()
+            path = listing.next().getPath().toString()
+            if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
+                yield path
 
     def check_replaceable(self) -> None:
         """Refuse a path that holds anything but what Spark wrote there before."""

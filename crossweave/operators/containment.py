@@ -60,6 +60,7 @@ class OverlapIndex:
                 *(f"{fold_sql(quoted(name), rule.case)} AS {to}" for name, to in zip(rule.overlap, self._folded)),
             )
         )
+        self.count = table.count
         text, block = self._folded[0], f"{self._blocks.key_sql(named)} AS _block"
         parts = f"split({text}, '[%_]+')" if rule.wildcards else f"array({text})"
         self._needles = Needles(table.rows.selectExpr("*", block, f"{parts} AS _parts"), table.count, table.bytes)

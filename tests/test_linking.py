@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from crossweave import InputError, MatchRule, Registry, link, run_linkage, write_csv
 from crossweave.__main__ import main
 from crossweave.plans import linking, linking_sql
-from crossweave.plans.plants import Plants
+from crossweave.plans.plants import Plants, plant_linker
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import frame
 
@@ -75,6 +76,8 @@ def test_default_run_replaces_what_a_stopped_run_left(spark, inputs, tmp_path):
     output = tmp_path / "crosswalk"
     output.mkdir()
     (output / "part-stale.csv").write_text("entso_unit_id,platts_unit_id,gppd_plant_id\nstale,,\n")
+    (output / "_temporary").mkdir()
+    (output / "_temporary" / "attempt").write_text("unfinished")
     run = run_linkage(spark, **inputs, output=str(output), verbose=True)
 
     assert_rows(run.crosswalk, as_rows(CROSSWALK))
@@ -136,6 +139,17 @@ def test_the_job_needs_no_broadcast_no_python_and_no_nested_loop(spark, configur
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python"))
 
 
+def test_a_small_batch_gets_the_links_of_a_full_run(spark, odd_dir):
+    plants = Plants.load(spark, odd_dir)
+    linker = plant_linker(plants.targets)
+    full = linker.link(plants.units).toArrow().to_pylist()
+    bridged = [[row for row in full if row[each.id] and not row[f"{each.name}_direct"]] for each in plants.targets]
+    chosen = [*bridged[0][:2], *bridged[1][:2]]
+    assert len(chosen) == 4
+    batch = plants.units.where(F.col("pos").isin([row["pos"] for row in chosen]))
+    assert_rows(linker.link(batch), [[*row.values()] for row in chosen])
+
+
 def test_linking_works_on_any_columns(spark):
     shops = frame(spark, "no int, `shop id` int, title string, zip int", [(1, 10, "Corner Deli", 5), (2, 20, "Ink", 6)])
     permits = frame(spark, "n long, permit string, holder string, zip int", [(9, "x", "DELI", 5), (8, "y", "deli", 5)])
