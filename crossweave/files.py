@@ -30,6 +30,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def holds(self, other: Location) -> bool:
         """Whether `other` is this path or lies below it."""
         return f"{other}/".startswith(f"{str(self).rstrip('/')}/")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crossweave.files import Location
 from crossweave.operators.linkage import Linker
 from crossweave.operators.ranking import keep_first
 from crossweave.plans.plants import CROSSWALK_DDL, RULE, plant_linker, registry_of
@@ -18,28 +18,28 @@ from crossweave.sources.delivered import (
     parse_lines,
     readable,
     report_unusable,
+    unread_files,
 )
 from crossweave.sources.stored import BatchTable
 from crossweave.sources.tables import ENTSO, GPPD, PLATTS, REGISTRY_LINES, read_table, table_path
 from crossweave.streaming.batches import StreamJob, read_stream
 
 
-def file_crosswalks(
-    stream: DataFrame, linker: Linker, folder: str, as_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines
-) -> StreamJob:
-    """Append the crosswalk of each anchor file to the table `crosswalks`, and bad files to `unusable`.
+def file_crosswalks(stream: DataFrame, linker: Linker, folder: str, inbox: str | None = None) -> StreamJob:
+    """Append the crosswalk of each anchor file to the table `crosswalks`, and its status to `files`.
 
-    `as_lines` turns a batch of `stream` into a table of lines. A file must lie within one batch.
+    `stream` is a table of lines, or the `locate_lines` of a watched `inbox`. A file must lie
+    within one batch.
     """
     spark = stream.sparkSession
     crosswalks = BatchTable(spark, f"{folder}/crosswalks", f"file_name string, {CROSSWALK_DDL}")
-    unusable = BatchTable(spark, f"{folder}/unusable", "file_name string, status string, missing_columns array<string>")
+    checked = BatchTable(spark, f"{folder}/files", "file_name string, status string, missing_columns array<string>")
 
     def handle(rows: DataFrame, batch: int) -> None:
-        lines = as_lines(rows)
+        lines = _inbox_lines(rows, inbox, checked.read(before=batch)) if inbox else rows
         files = materialize(check_files(lines, [ENTSO]))
         report_unusable(files)
-        unusable.write(batch, files.where("status != 'usable'"))
+        checked.write(batch, files)
         unit = ["entso_unit_id", "file_name"]
         records = readable(parse_lines(lines, files, [ENTSO])).select(*unit, "line_id", *RULE.columns)
         crosswalks.write(batch, linker.link(materialize(keep_first(records, unit, ["line_id"]))))
@@ -47,12 +47,18 @@ def file_crosswalks(
     return StreamJob(stream, folder, handle, crosswalks.read)
 
 
-def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder: str) -> StreamJob:
-    """`file_crosswalks` for the CSV files that are moved into the folder `inbox`.
+def _inbox_lines(located: DataFrame, inbox: str, checked: DataFrame) -> DataFrame:
+    """A batch as a table of lines. A file of zero bytes gives the stream no row, so it is looked up."""
+    spark = located.sparkSession
+    unread = unread_files(spark.read.text(inbox), located.unionByName(checked, allowMissingColumns=True), ENTSO.name)
+    names = (row.file_name for row in unread.toLocalIterator())
+    empty = [name for name in names if not Location(spark, f"{inbox}/{name}").size()]
+    return number_lines(located).union(unread.where(F.col("file_name").isin(empty)))
 
-    A file of zero bytes gives the stream no line, so it is passed over without a report.
-    """
-    return file_crosswalks(locate_lines(spark.readStream.text(inbox), ENTSO.name), linker, folder, number_lines)
+
+def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder: str) -> StreamJob:
+    """`file_crosswalks` for the CSV files that are moved into the folder `inbox`."""
+    return file_crosswalks(locate_lines(spark.readStream.text(inbox), ENTSO.name), linker, folder, inbox)
 
 
 def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

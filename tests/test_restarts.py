@@ -13,8 +13,9 @@ from crossweave.plans.plants import CROSSWALK, Plants, load_targets, plant_linke
 from crossweave.plans.resumable import CountryCrosswalk
 from crossweave.scratch import side_by_side
 from crossweave.sources.stored import KeyedTable
+from crossweave.sources.tables import ENTSO_CHANGES, table_path
 from crossweave.streaming import feeds, feeds_sql
-from crossweave.streaming.batches import StreamJob
+from crossweave.streaming.batches import StreamJob, read_stream
 from crossweave.streaming.deliveries import watch_anchor_folder
 from tests.brute_force import Expected
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -76,13 +77,24 @@ def test_anchor_files_are_linked_as_they_are_delivered(spark, tmp_path):
     inbox.mkdir()
 
     (inbox / "b.csv").write_text(f"{header}E1,TARN 2,Oman,Gas\nE1,Other,Oman,Gas\n")
+    (inbox / "0.csv").write_text("")
     (inbox / "bad.csv").write_text("entso_unit_id\nE9\n")
     assert_rows(watch_anchor_folder(spark, str(inbox), linker, output).catch_up(), [("b.csv", "E1", None, "G1")])
     (inbox / "a.csv").write_text(f"{header}E1,Other,Oman,Gas\nE1,Tarn,Oman,Gas\n")
     both = watch_anchor_folder(spark, str(inbox), linker, output).catch_up()
     assert_rows(both, [("b.csv", "E1", None, "G1"), ("a.csv", "E1", None, None)])
-    unusable = spark.read.parquet(f"{output}/unusable")
-    assert_rows(unusable.select("file_name", "status"), [("bad.csv", "missing_columns")])
+
+    (inbox / "c.csv").write_text("")
+    assert watch_anchor_folder(spark, str(inbox), linker, output).catch_up().count() == 2
+    statuses = {"a.csv": "usable", "b.csv": "usable", "bad.csv": "missing_columns", "c.csv": "empty", "0.csv": "empty"}
+    assert_rows(spark.read.parquet(f"{output}/files").select("file_name", "status"), statuses.items())
+
+
+def test_one_run_may_cut_a_feed_into_several_batches(spark, odd_dir, tmp_path):
+    changes = read_stream(spark, table_path(odd_dir, ENTSO_CHANGES), ENTSO_CHANGES, files_per_batch=1)
+    job = feeds.arrival_links(changes, plant_linker(load_targets(spark, odd_dir)), str(tmp_path))
+    assert_matches_sql(job.catch_up(), feeds_sql.ARRIVAL_LINKS, odd_dir)
+    assert len(list(tmp_path.glob("links/batch=*"))) == 2
 
 
 def test_merging_a_feed_in_parts_and_again(spark, arriving, tmp_path):
