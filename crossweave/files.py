@@ -84,7 +84,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new, uniquely named folder, removed at exit at the latest. Nothing else is ever removed."""
+    """A new, uniquely named folder, removed at exit at the latest."""
 
     def __init__(self, spark: SparkSession, parent: Location, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
@@ -94,3 +94,9 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has itself named and made inside a `TemporaryFolder`."""
+    folder = Location(spark, path)
+    folder._fs.delete(folder._path, True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
-from crossweave.operators.joins import MAX_HOT_KEYS, probe_join
+from crossweave.operators.joins import probe_join
 from crossweave.operators.values import fill_missing
 from crossweave.scratch import materialize
 from crossweave.settings import broadcast_bytes
@@ -26,6 +26,8 @@ BYTE_SELECTIVITY = 8
 CHOICES = 32
 # A gram shared by more needles than this is worth avoiding.
 CROWD = 4
+# How many of the most crowded grams are steered clear of. Using any other one is slower, but as right.
+AVOIDED_GRAMS = 100_000
 # Up to this many rows on each side, a poor gram costs less than counting all grams does.
 UNCOUNTED_ROWS = 100_000
 
@@ -121,9 +123,9 @@ def _rarest_gram(needles: DataFrame, needle_count: int, text_count: int) -> Data
     crowded = (
         grams.groupBy("_key")
         .agg(F.expr("count(*) AS _crowd"))
-        .where(f"_crowd > {max(CROWD, needle_count // MAX_HOT_KEYS)}")
+        .where(f"_crowd > {max(CROWD, needle_count // AVOIDED_GRAMS)}")
         .orderBy(F.desc("_crowd"), "_key")
-        .limit(MAX_HOT_KEYS)
+        .limit(AVOIDED_GRAMS)
     )
     expected_texts = f"coalesce(_crowd, 0) + {text_count} * pow({BYTE_SELECTIVITY}, 1 - _width)"
     return (

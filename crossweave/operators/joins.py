@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import listed, quoted
-from crossweave.scratch import materialize, measure
+from crossweave.scratch import Measured, materialize, measure
 from crossweave.settings import broadcast_bytes, shuffle_tasks
 
 # Rows of each side that meet in one cell of a hot key's grid.
 CELL_ROWS = 512
-# Bounds of the two tables that are always broadcast; each has a few integers per row.
-MAX_HOT_KEYS = 100_000
+# Greatest size of the bitmap that sieves postings. A fuller one lets more through, and loses none.
 MAX_SIEVE_WORDS = 1 << 20
 
 
@@ -29,7 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(keys), same, how).drop(*keys.values())
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def broadcast_if_small(table: Measured) -> DataFrame:
+    """The rows of `table`, marked for broadcast if their measured size allows it."""
+    return F.broadcast(table.rows) if table.bytes <= broadcast_bytes(table.rows.sparkSession) else table.rows
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """An inner or left equi-join for keys that may repeat on both sides. It reads both inputs twice.
 
     Such a join can be small going in and huge coming out, which adaptive execution cannot see.
@@ -47,14 +53,12 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
         .union(right.where(has_key).selectExpr(*hashes, "false"))
         .groupBy("_hash", "_check")
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where(f"(n_left + 1D) * (n_right + 1D) > {CELL_ROWS**2}")
-        .orderBy(F.expr("-(n_left + 1D) * (n_right + 1D)"))
-        .limit(MAX_HOT_KEYS)
+        .where(f"(n_left + 1D) * (n_right + 1D) > {cell_rows**2}")
         .selectExpr(
             "_hash",
             "_check",
-            f"int(least(n_left DIV {CELL_ROWS} + 1, {4 * tasks})) AS _rows",
-            f"int(least(n_right DIV {CELL_ROWS} + 1, {4 * tasks})) AS _columns",
+            f"int(least(n_left DIV {cell_rows} + 1, {4 * tasks})) AS _rows",
+            f"int(least(n_right DIV {cell_rows} + 1, {4 * tasks})) AS _columns",
         )
     )
     if not grids.count:
@@ -63,7 +67,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     def placed(rows: DataFrame, own: str, across: str, mark: str) -> DataFrame:
         return (
             rows.selectExpr("*", *hashes)
-            .join(F.broadcast(grids.rows), ["_hash", "_check"], "left")
+            .join(broadcast_if_small(grids), ["_hash", "_check"], "left")
             .selectExpr(
                 *map(quoted, rows.columns),
                 f"int(pmod(xxhash64({listed(rows.columns)}), coalesce({own}s, 1))) AS {own}",

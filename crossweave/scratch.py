@@ -14,22 +14,25 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Thread
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
-from crossweave.files import Location
+from crossweave.files import Location, remove_own_folder
 from crossweave.functions.sql import quoted
 
 OBSERVATION_SECONDS = 30
 # Dictionaries cost time on hashes and distinct names, and make a table look smaller than it is in memory.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,17 +76,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, and return them as a stored table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that this module stored and that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _table_folders.pop(table, None):
+            remove_own_folder(table.sparkSession, path)
+
+
+def distill(spark: SparkSession, work: Callable[[], DataFrame]) -> Measured:
+    """Store and measure the result of `work`, and free the tables and shuffle files that it made on the way."""
+    path, cleanup = scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return _measure(work(), path, {})
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
 
 
 @dataclass(frozen=True)
 class Measured:
     """A stored table, with the figures that were gathered while it was written.
 
-    `bytes` is its size in memory. That is not measured for nested columns, and is then infinite.
+    `bytes` is its size in memory. That is not measured for maps or arrays of other things than
+    numbers, and is then infinite.
     """
 
     rows: DataFrame
@@ -91,22 +117,35 @@ class Measured:
     bytes: float
     figures: dict[str, Any]
 
+    def select(self, *columns: str) -> Measured:
+        """The same rows with some of their columns, and with SQL for further numbers."""
+        added = len(set(columns) - set(self.rows.columns))
+        return replace(self, rows=self.rows.selectExpr(*columns), bytes=self.bytes + 8 * added * self.count)
+
 
 def measure(rows: DataFrame, **figures: str) -> Measured:
     """Materialize `rows` and, in the same pass, take their size and the given SQL aggregates."""
-    width = " + ".join(["8D", *map(_size_sql, rows.schema.fields)])
+    return _measure(rows, scratch_path(rows.sparkSession, "table"), figures)
+
+
+def _measure(rows: DataFrame, path: str, figures: dict[str, str]) -> Measured:
+    width = " + ".join(["8D", *(_size_sql(quoted(field.name), field.dataType) for field in rows.schema)])
     wanted = {"count": "count(*)", "bytes": f"coalesce(sum({width}), 0)", **figures}
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]
     observation = Observation()
-    stored = materialize(rows.observe(observation, *aggregates))
+    stored = _store(rows.observe(observation, *aggregates), path)
     found = _observed(observation) or stored.agg(*aggregates).first().asDict()
     return Measured(stored, found["count"], found["bytes"], {name: found[name] for name in figures})
 
 
-def _size_sql(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"coalesce(octet_length({quoted(field.name)}) + 15, 8)"
-    return "8" if isinstance(field.dataType, AtomicType) else "double('inf')"
+def _size_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}) + 15, 8)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"coalesce(8.125D * array_size({value}) + 24, 8)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_size_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    return "8" if isinstance(kind, AtomicType) else "double('inf')"
 
 
 def _observed(observation: Observation) -> dict[str, Any]:

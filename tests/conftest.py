@@ -7,6 +7,12 @@ from crossweave.operators import grams
 from crossweave.settings import BROADCAST_BYTES, build_session
 from tests import odd_tables
 
+AS_ON_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "13",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,8 +55,18 @@ def way(request, configure, monkeypatch):
         monkeypatch.setattr(grams, "UNCOUNTED_ROWS", 0)
 
 
+@pytest.fixture(params=["local", "cluster"])
+def layout(request, configure):
+    """Run with the local defaults, or as on a cluster: many partitions that stay apart, and no broadcasts."""
+    if request.param == "cluster":
+        for name, value in AS_ON_A_CLUSTER.items():
+            configure(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
