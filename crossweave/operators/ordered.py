@@ -48,7 +48,8 @@ class Ordering:
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the SQL `value` of the group's row before this one, null for its first row."""
-        last = f"{'min_by' if self.descending else 'max_by'}({value}, {quoted(self.order)})"
+        # Inside a struct, a null order value sorts first as it does in the window, and is not skipped.
+        last = f"{'min_by' if self.descending else 'max_by'}({value}, struct({quoted(self.order)}))"
         neighbour = f"lag({value}, 1, _carried) OVER ({self._rows()})"
         return self._carry(rows, last, f"lag(_summary) OVER ({self._blocks()})", neighbour, name)
 
