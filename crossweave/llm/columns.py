@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from crossweave.functions.sql import listed, quoted
+from crossweave.functions.sql import quoted
 
 # A word is a longest run of characters other than ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ASIDE = "aside_"
+
 
 def plain_text_sql(text: str) -> str:
     """SQL for a text as Python code takes it: never null, and with any invalid UTF-8 replaced."""
@@ -49,20 +51,26 @@ def computed(rows: DataFrame, **values: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
-def wrapped(rows: DataFrame, **columns: str) -> DataFrame:
-    """Each whole row as the struct `original`, out of reach of name clashes, beside `columns` under new names."""
+def set_aside(rows: DataFrame, **columns: str) -> DataFrame:
+    """The given `columns` under new names, beside all columns of `rows` under names that nothing can clash with."""
     picked = (f"{quoted(column)} AS {name}" for name, column in columns.items())
-    return rows.selectExpr(f"struct({listed(rows.columns)}) AS original", *picked)
+    return rows.selectExpr(*(f"{quoted(name)} AS {quoted(_ASIDE + name)}" for name in rows.columns), *picked)
+
+
+def aside(rows: DataFrame) -> list[str]:
+    """SQL for the columns that were set aside."""
+    return [quoted(name) for name in rows.columns if name.startswith(_ASIDE)]
 
 
-def unwrapped(rows: DataFrame, results: dict[str, str]) -> DataFrame:
-    """The caller's columns again, then the SQL `results`. A result replaces a column of its name."""
-    columns = {name.lower(): f"original.{quoted(name)}" for name in rows.schema["original"].dataType.names}
-    columns |= {name.lower(): f"{sql} AS {quoted(name)}" for name, sql in results.items()}
-    return rows.selectExpr(*columns.values())
+def restored(rows: DataFrame, results: dict[str, str]) -> DataFrame:
+    """The columns that were set aside, then the SQL `results`. A result replaces a column of its name."""
+    names = (name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE))
+    values = [*((name, quoted(_ASIDE + name)) for name in names), *results.items()]
+    return rows.selectExpr(*{name.lower(): f"{sql} AS {quoted(name)}" for name, sql in values}.values())
 
 
 def row_hash_sql(rows: DataFrame, seed: int = 0) -> str:
-    """SQL for a seeded hash of `original`, the whole row of `rows`. A map cannot be hashed, but its text can."""
-    has_map = any("map<" in kind for _, kind in rows.dtypes)
-    return f"xxhash64({seed}, {'string(original)' if has_map else 'original'})"
+    """SQL for a seeded hash of the columns that were set aside. A map cannot be hashed, but its text can."""
+    kinds = {quoted(name): kind for name, kind in rows.dtypes}
+    values = (f"string({name})" if "map<" in kinds[name] else name for name in aside(rows))
+    return f"xxhash64({seed}, {', '.join(values)})"

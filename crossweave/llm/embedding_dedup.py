@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.llm.columns import digest_sql, unwrapped, wrapped
+from crossweave.llm.columns import digest_sql, restored, set_aside
 from crossweave.llm.kernels.projections import sort_keys, window_links
 from crossweave.llm.union_find import find_roots, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup
@@ -69,11 +69,11 @@ def deduplicate_embeddings(
     component's; a null id names a component only if it has no other. Input columns named like the
     results are replaced.
     """
-    rows = wrapped(vectors, vec_id=vec_id, vector=vector).withColumn("vector", F.expr(f"IF({_USABLE}, vector, NULL)"))
+    rows = set_aside(vectors, vec_id=vec_id, vector=vector).withColumn("vector", F.expr(f"IF({_USABLE}, vector, NULL)"))
     rows = rows.selectExpr("*", *digest_sql("vector"))
     linked = distill(vectors.sparkSession, lambda: _linked_vectors(rows.where("vector IS NOT NULL"), search))
     component = "coalesce(lowest_id, vec_id)"
-    return unwrapped(
+    return restored(
         lookup(rows, broadcast_if_small(linked), _VECTOR),
         {"n_links": "coalesce(n_links, 0)", "component_id": component, "kept": f"vec_id <=> {component}"},
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other
-from crossweave.llm.columns import digest_sql, row_hash_sql, unwrapped, wrapped
+from crossweave.llm.columns import aside, digest_sql, restored, row_hash_sql, set_aside
 from crossweave.llm.kernels.shingles import MESSAGE_SCHEMA, SETS_SCHEMA, answer, ask, order_sets
 from crossweave.llm.union_find import find_roots, merge_roots, undecided_members, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup, spread_join
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     if it has no other. Input columns named like the results are replaced.
     """
     grouped = _grouped(_keyed(docs, doc_id, text), shingling)
-    return unwrapped(grouped, {name: name for name in ("n_shingles", "component_id", "group_size")})
+    return restored(grouped, {name: name for name in ("n_shingles", "component_id", "group_size")})
 
 
 def drop_near_duplicates(
@@ -64,8 +64,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: that of the lowest id, then of the lowest hash."""
     firsts = _grouped(_keyed(docs, doc_id, text), shingling).where("doc_id <=> component_id")
-    tied = firsts.where("group_size > 1").groupBy("root").agg(F.expr(f"min_by(original, {row_hash_sql(docs)}) AS original"))
-    return unwrapped(firsts.where("group_size = 1").select("original").union(tied.select("original")), {})
+    winner = F.expr(f"min_by(struct({', '.join(aside(firsts))}), {row_hash_sql(firsts)}) AS winner")
+    winners = firsts.where("group_size > 1").groupBy("root").agg(winner).select("winner.*")
+    return restored(firsts.where("group_size = 1").selectExpr(*aside(firsts)).union(winners), {})
 
 
 def near_duplicate_pairs(
@@ -132,7 +133,7 @@ class _Index:
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    rows = wrapped(docs, doc_id=doc_id, text=text).withColumn("text", F.expr("coalesce(string(text), '')"))
+    rows = set_aside(docs, doc_id=doc_id, text=text).withColumn("text", F.expr("coalesce(string(text), '')"))
     return rows.selectExpr("*", *digest_sql("text"))
 
 

@@ -65,7 +65,7 @@ def score_texts(batches: Iterator[pa.RecordBatch], weights: Weights, words: pa.A
         n_other = np.bincount(rows[is_other], minlength=size)
         yield pa.record_batch(
             {
-                "original": batch["original"],
+                "kept": batch["kept"],
                 "n_tokens": np.diff(offsets),
                 "n_known": np.diff(offsets) - n_other - (counts[END] == 0),
                 "n_rare": np.bincount(rows[is_rare], minlength=size),

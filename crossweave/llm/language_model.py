@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crossweave.functions.sql import listed, quoted
-from crossweave.llm.columns import plain_text_sql, unwrapped
+from crossweave.functions.sql import quoted
+from crossweave.llm.columns import aside, plain_text_sql, restored, set_aside
 from crossweave.llm.kernels.batches import offsets_of
 from crossweave.llm.kernels.gru import Weights, initial_weights
 from crossweave.llm.kernels.word_streams import END_WORD, UPDATE_SCHEMA, add_updates, count_words, score_texts, train_copy
@@ -109,17 +109,18 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] =
     repeat. Kept columns named like the results are replaced.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((model.weights, model.frequent_words, model.frequent_counts))
-    rows = docs.selectExpr(f"struct({listed(keep)}) AS original", f"{plain_text_sql(quoted(text))} AS text")
-    schema = StructType([rows.schema["original"], *StructType.fromDDL(_SUMS)])
+    kept = ", ".join(aside(set_aside(docs.select(*map(quoted, keep)))))
+    rows = set_aside(docs, text=text).selectExpr(f"struct({kept}) AS kept", f"{plain_text_sql('text')} AS text")
+    schema = StructType([rows.schema["kept"], *StructType.fromDDL(_SUMS)])
     sums = rows.mapInArrow(lambda batches: score_texts(batches, *shipped.value), schema)
-    sums = materialize(sums.withColumn("serial", F.monotonically_increasing_id()))
+    sums = materialize(sums.selectExpr("kept.*", "* EXCEPT (kept)", "monotonically_increasing_id() AS serial"))
     shipped.destroy()
     others = (
         lookup(sums.selectExpr("serial", "explode(other_words) AS word"), model.vocabulary, ["word"], "inner")
         .groupBy("serial")
         .agg(F.count("*").alias("other_known"), F.expr("double(sum(CAST(log10(count + 1) AS decimal(18, 15)))) AS other_mass"))
     )
-    return unwrapped(
+    return restored(
         sums.join(others, "serial", "left").fillna(0, ["other_known", "other_mass"]),
         {
             "n_tokens": "n_tokens",

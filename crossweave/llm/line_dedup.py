@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other
-from crossweave.llm.columns import computed, digest_sql, has_word_sql, lines_sql, unwrapped, wrapped
+from crossweave.llm.columns import computed, digest_sql, has_word_sql, lines_sql, restored, set_aside
 from crossweave.llm.union_find import find_roots, merge_roots, undecided_members, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup, probe_join, spread_join
 from crossweave.scratch import Measured, distill, materialize, measure, release
@@ -62,7 +62,7 @@ def deduplicate_lines(
     whole. Rows that repeat both id and text are one document, and each gets its result. Input
     columns named like the results are replaced.
     """
-    rows = wrapped(docs, doc_id=doc_id, text=text).selectExpr("*", "xxhash64(text) AS text_hash")
+    rows = set_aside(docs, doc_id=doc_id, text=text).selectExpr("*", "xxhash64(text) AS text_hash")
     removals = distill(docs.sparkSession, lambda: _removals(rows, matching))
     marked = computed(
         lookup(rows, broadcast_if_small(removals), _DOCUMENT),
@@ -70,7 +70,7 @@ def deduplicate_lines(
         gone="coalesce(removed, array())",
     )
     staying = "transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i])"
-    return unwrapped(
+    return restored(
         marked,
         {
             text: f"IF(removed IS NULL, text, concat_ws('\\n', {staying}))",

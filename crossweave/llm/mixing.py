@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.llm.columns import SPACE, WORD, row_hash_sql, unwrapped, wrapped
+from crossweave.llm.columns import SPACE, WORD, restored, row_hash_sql, set_aside
 from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.scratch import Measured, measure
 from crossweave.settings import shuffle_tasks
@@ -57,9 +57,8 @@ def mix_sources(
     `docs` is read twice.
     """
     slice_bits = (8 * shuffle_tasks(docs.sparkSession)).bit_length()
-    rows = wrapped(docs, source=source, size=size).selectExpr(
-        "original", "source", "greatest(bigint(size), 0) AS size", f"{row_hash_sql(docs, plan.seed)} AS draw"
-    )
+    rows = set_aside(docs, source=source, size=size).withColumn("size", F.expr("greatest(bigint(size), 0)"))
+    rows = rows.selectExpr("*", f"{row_hash_sql(rows, plan.seed)} AS draw")
     # A source is ordered in slices of its draws, so that a large one is spread over all tasks.
     rows = rows.selectExpr("*", f"shiftright(draw, {64 - slice_bits}) AS slice")
     earlier = "OVER (PARTITION BY source ORDER BY slice)"
@@ -84,7 +83,7 @@ def mix_sources(
     within = "OVER (PARTITION BY source, slice ORDER BY draw, size ROWS UNBOUNDED PRECEDING)"
     ordered = rows.selectExpr("*", f"sum(size) {within} - size AS tokens_within", f"count(*) {within} - 1 AS docs_within")
     placed = lookup(lookup(ordered, broadcast_if_small(slices), ["source", "slice"]), broadcast_if_small(sources), ["source"])
-    return unwrapped(_spans(placed, quotas, plan), {name: name for name in _RESULTS})
+    return restored(_spans(placed, quotas, plan), {name: name for name in _RESULTS})
 
 
 _RESULTS = ("source_size", "target", "place", "shard", "start", "length")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crossweave.llm.columns import WORD, computed, has_word_sql, lines_sql, unwrapped, words_sql, wrapped
+from crossweave.llm.columns import WORD, computed, has_word_sql, lines_sql, restored, words_sql, set_aside
 
 # Marks that end a sentence, in Latin, CJK, Arabic and Indic scripts, and what may close around them.
 SENTENCE_ENDS = ".!?…。！？؟।"
@@ -69,7 +69,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     are judged one by one, so repeated rows and null ids are like any others. Time is n log n in
     the length of a text. Input columns named like these results are replaced.
     """
-    rows = wrapped(docs, text=text)
+    rows = set_aside(docs, text=text)
     rows = computed(rows, words=words_sql("text"), lines=lines_sql("coalesce(text, '')"))
     rows = computed(
         rows,
@@ -89,7 +89,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
         f"n_{fault}_lines": f"bigint(size(filter(faults, fault -> fault = '{fault}')))"
         for fault in ("navigation", "boilerplate", "punctuation")
     }
-    return unwrapped(
+    return restored(
         rows,
         {
             text: "IF(text IS NULL, NULL, concat_ws('\\n', filter(lines, (line, i) -> faults[i] IS NULL)))",

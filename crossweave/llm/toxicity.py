@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
-from crossweave.llm.columns import plain_text_sql, unwrapped, wrapped
+from crossweave.llm.columns import plain_text_sql, restored, set_aside
 from crossweave.llm.kernels.lexicon import count_contexts, count_terms, fold_texts, match_texts
 from crossweave.scratch import measure, scratch_scope
 
@@ -65,10 +65,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     bias. Overlapping terms all count. Rows are scored one by one from their text alone, whatever their
     ids and however often they repeat. Input columns named like the results are replaced.
     """
-    rows = wrapped(docs, text=text)
+    rows = set_aside(docs, text=text)
     found = _matches(docs.sparkSession, lexicon, F.expr(plain_text_sql("text")))
-    return unwrapped(
-        rows.select("original", found.alias("found")),
+    return restored(
+        rows.withColumn("found", found),
         {
             "score": f"1 / (1 + exp(-({lexicon.bias}D + found.weight / {lexicon.length_sql('found.n_words')})))",
             "n_matches": "aggregate(found.counts, 0L, (a, b) -> a + b)",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crossweave import llm
 
 CLASHING = """original words lines line kept SCORE n_words node root digest digest2 bucket size slice draw start
-    length target found removed vector serial path turns component_id _key a.b""".split()
+    length target found removed vector serial path turns component_id _key aside_text a.b""".split()
 
 
 def scored(docs):
