@@ -9,11 +9,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crossweave.functions.sql import quoted
 from crossweave.llm import clean_documents, deduplicate_lines, drop_near_duplicates, mix_sources, pack_documents
-from crossweave.llm.columns import computed, has_word_sql, unwrapped, word_count_sql
+from crossweave.llm.columns import computed, has_word_sql, restored, set_aside, word_count_sql
 from crossweave.llm.corpus import read_corpus
 from crossweave.llm.jobs import cycling_weights, with_checksums
 from crossweave.llm.mixing import word_span_sql
@@ -22,13 +20,13 @@ from crossweave.scratch import distill, release
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep, without their failed lines. Null and empty texts go."""
-    return _documents(clean_documents(_set_aside(docs)).where("kept"))
+    return _with_columns_of(docs, clean_documents(_texts(docs)).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that match an earlier one. Only those that lose all their words go."""
-    cleaned = computed(deduplicate_lines(_set_aside(docs)), stays=f"n_removed = 0 OR {has_word_sql('text')}")
-    return _documents(cleaned.where("stays"))
+    cleaned = computed(deduplicate_lines(_texts(docs)), stays=f"n_removed = 0 OR {has_word_sql('text')}")
+    return _with_columns_of(docs, cleaned.where("stays"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +39,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts without words add nothing to a mix and go.
     """
-    sized = _set_aside(docs).selectExpr("*", "original.source", f"{word_count_sql('text')} AS size")
+    sized = set_aside(docs, text="text", source="source").selectExpr("*", f"{word_count_sql('text')} AS size")
     spans = mix_sources(sized, cycling_weights(docs)).where("length > 0")
-    return _documents(spans.withColumn("text", F.expr(f"IF(length = size, text, {word_span_sql('text', 'start', 'length')})")))
+    return _with_columns_of(docs, spans, f"IF(length = size, text, {word_span_sql('text', 'start', 'length')})")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +67,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """The id and the text, with all other columns in the struct `original`, where no result can replace them."""
-    fields = ", ".join("'' AS text" if name.lower() == "text" else quoted(name) for name in docs.columns)
-    return docs.selectExpr("doc_id", "text", f"struct({fields}) AS original")
+def _texts(docs: DataFrame) -> DataFrame:
+    """The id and the text, with the documents' columns set aside where no operator's result can replace them."""
+    return set_aside(docs, doc_id="doc_id", text="text")
 
 
-def _documents(rows: DataFrame) -> DataFrame:
-    """The columns that were set aside, with the new text and its length."""
-    kinds = {field.name: field.dataType.simpleString() for field in rows.schema["original"].dataType}
-    length = {"n_chars": f"CAST(length(text) AS {kinds['n_chars']})"} if "n_chars" in kinds else {}
-    return unwrapped(rows, {"text": "text", **length})
+def _with_columns_of(docs: DataFrame, rows: DataFrame, text: str = "text") -> DataFrame:
+    """`rows` in the columns of `docs`, with the SQL `text` as their text and its length as `n_chars`."""
+    length = {name: f"CAST(length({text}) AS {kind})" for name, kind in docs.dtypes if name == "n_chars"}
+    return restored(rows, {"text": text, **length})
