@@ -33,7 +33,9 @@ class ChatFormat:
     max_conversations: int = 4_096
 
 
-def format_conversations(turns: DataFrame, layout: ChatFormat = ChatFormat(), tokenizer: str | None = None) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, layout: ChatFormat = ChatFormat(), tokenizer: str | None = None
+) -> DataFrame:
     """One row per prefix tree of the conversations in `turns`, which has `conv_id`, `turn`, `role` and `text`.
 
     A tree has the `input_ids` of each distinct turn once, depth first, with their `loss_mask` and the

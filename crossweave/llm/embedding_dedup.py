@@ -108,7 +108,8 @@ def _links(distinct: Measured, search: ProjectionSearch) -> DataFrame:
         lambda batches: sort_keys(batches, passes, seed), "node long, digest long, pass int, dimension int, key long"
     )
     ordering = Ordering(["pass"], "key")
-    ordered = ordering.cut(keys.selectExpr("pass", "node", "struct(dimension, key, xxhash64(digest, pass) AS tie) AS key"))
+    unique_key = "struct(dimension, key, xxhash64(digest, pass) AS tie) AS key"
+    ordered = ordering.cut(keys.selectExpr("pass", "node", unique_key))
     ranks = materialize(ordering.running(ordered, "sum", "1L", "rank").selectExpr("pass", "node", "rank - 1 AS rank"))
     # The first rows of a block also close the windows of the block before it.
     visits = f"IF(rank >= {search.block} AND rank % {search.block} < {window}, array(false, true), array(false))"

@@ -84,7 +84,7 @@ def near_duplicate_pairs(
         names = index.texts.rows.join(index.sets, _TEXT).select("node", "first_id")
         named = lookup(lookup(index.verified(pairs), names, ["node"]), _as_other(names), ["other_node"])
         ids = "array_sort(array(first_id, other_first_id))"
-        return named.selectExpr(f"{ids}[0] AS doc_id", f"{ids}[1] AS other_doc_id", "overlap", "overlap / united AS jaccard")
+        return named.selectExpr(f"{ids}[0] AS doc_id", f"{ids}[1] AS other_doc_id", "overlap", "jaccard")
 
     return distill(docs.sparkSession, links).rows
 
@@ -96,7 +96,9 @@ class _Index:
         self._percent = shingling.percent
         self.texts = measure(
             rows.groupBy(*_TEXT).agg(
-                F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.expr("max(octet_length(text)) AS n_bytes")
+                F.expr("min(doc_id) AS first_id"),
+                F.expr("count(*) AS copies"),
+                F.expr("max(octet_length(text)) AS n_bytes"),
             ),
             total="coalesce(sum(n_bytes), 0)",
         )
@@ -110,7 +112,8 @@ class _Index:
             "n_shared - place AS rest",
             "shiftleft(1000000 * n_shared DIV n_shingles, 32) + pmod(digest, 4294967296) AS typical",
         )
-        self._segments = linkable.selectExpr("node", "posexplode(segments) AS (fragment, segment)").where("size(segment) > 0")
+        segments = linkable.selectExpr("node", "posexplode(segments) AS (fragment, segment)")
+        self._segments = segments.where("size(segment) > 0")
 
     def can_link_sql(self, overlap: str, size: str, other_size: str) -> str:
         return f"{100 + self._percent} * {overlap} >= {self._percent} * ({size} + {other_size})"
@@ -121,14 +124,15 @@ class _Index:
         Where a pair first meets, it shares no earlier shingle, so the lesser `rest` bounds its overlap.
         """
         pair = ["node", "size", "other_node", "other_size"]
-        candidates = pairs.where(self.can_link_sql("least(rest, other_rest)", "size", "other_size")).select(*pair).distinct()
-        halves = lookup(candidates, self._segments, ["node"], "inner")
+        candidates = pairs.where(self.can_link_sql("least(rest, other_rest)", "size", "other_size"))
+        other_segments = self._segments.toDF("other_node", "fragment", "other_segment")
+        halves = lookup(candidates.select(*pair).distinct(), self._segments, ["node"], "inner")
         return (
-            lookup(halves, self._segments.toDF("other_node", "fragment", "other_segment"), ["other_node", "fragment"], "inner")
+            lookup(halves, other_segments, ["other_node", "fragment"], "inner")
             .groupBy(*pair)
             .agg(F.expr("sum(size(array_intersect(segment, other_segment))) AS overlap"))
             .where(self.can_link_sql("overlap", "size", "other_size"))
-            .selectExpr("node", "other_node", "overlap", "size + other_size - overlap AS united")
+            .selectExpr("node", "other_node", "overlap", "overlap / (size + other_size - overlap) AS jaccard")
         )
 
 
@@ -141,7 +145,7 @@ def _shingle_sets(rows: DataFrame, texts: Measured, shingling: Shingling) -> Dat
     """One numbered row per distinct text. Only texts that have copies are shuffled to find them."""
     repeated = broadcast_if_small(measure(texts.rows.where("copies > 1").select(*_TEXT)))
     rows = rows.select(*_TEXT, "text")
-    distinct = rows.join(repeated, _TEXT, "anti").union(rows.join(repeated, _TEXT, "semi").dropDuplicates(_TEXT))
+    distinct = lookup(rows, repeated, _TEXT, "anti").union(lookup(rows, repeated, _TEXT, "semi").dropDuplicates(_TEXT))
     fragments = task_count(rows.sparkSession, texts.figures["total"], least=1 << 20, most=FRAGMENT_BYTES)
     width, percent, segments = shingling.words, shingling.percent, shingling.fragments
     # Sorted, a task that is run again cuts the same batches as the attempt whose output others have read.
@@ -160,7 +164,11 @@ def _components(index: _Index) -> Measured:
     """Link each member to its bucket's pivot, and then try every pair that could still join two components."""
     buckets = measure(
         index.members.groupBy("bucket")
-        .agg(F.expr("max_by(struct(node, size, rest), typical) AS pivot"), F.count("*").alias("n"), F.min("size").alias("smallest"))
+        .agg(
+            F.expr("max_by(struct(node, size, rest), typical) AS pivot"),
+            F.expr("count(*) AS n"),
+            F.expr("min(size) AS smallest"),
+        )
         .where("n > 1")
     )
     members = lookup(index.members, broadcast_if_small(buckets), ["bucket"], "inner")

@@ -23,7 +23,9 @@ UPDATES, LEAST_LANES, MOST_LANES = 64, 16, 512
 Weights = dict[str, np.ndarray]
 
 
-def initial_weights(masses: np.ndarray, rare_mass: float, classes: int, class_size: int, hidden: int, seed: int) -> Weights:
+def initial_weights(
+    masses: np.ndarray, rare_mass: float, classes: int, class_size: int, hidden: int, seed: int
+) -> Weights:
     """Weights that predict each token in proportion to its mass, whatever came before."""
     table = np.full(classes * class_size, 1e-12)
     table[: len(masses)] = masses
@@ -43,7 +45,9 @@ def initial_weights(masses: np.ndarray, rare_mass: float, classes: int, class_si
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def log_likelihoods(weights: Weights, tokens: np.ndarray, offsets: np.ndarray, window: int = SCORING_WINDOW) -> np.ndarray:
+def log_likelihoods(
+    weights: Weights, tokens: np.ndarray, offsets: np.ndarray, window: int = SCORING_WINDOW
+) -> np.ndarray:
     """The natural log probability of each document, whose tokens lie between two `offsets` and close with the end.
 
     All documents advance side by side, longest first. Their states carry over from each window of
@@ -70,8 +74,10 @@ def log_likelihoods(weights: Weights, tokens: np.ndarray, offsets: np.ndarray, w
     return totals
 
 
-def gradients(weights: Weights, previous: np.ndarray, tokens: np.ndarray, state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
-    """The loss of one window of `tokens`, steps by lanes, its gradient back to the window's start, and the last state."""
+def gradients(
+    weights: Weights, previous: np.ndarray, tokens: np.ndarray, state: np.ndarray
+) -> tuple[float, Weights, np.ndarray]:
+    """The loss of one window of `tokens`, steps by lanes, its gradient back to its start, and its last state."""
     steps, lanes = tokens.shape
     embedded = weights["embedding"][previous]
     states, trace = np.empty_like(embedded), []
@@ -85,7 +91,8 @@ def gradients(weights: Weights, previous: np.ndarray, tokens: np.ndarray, state:
     slopes = {name: np.zeros_like(values) for name, values in weights.items()}
     log_probabilities, by_state = _predict(weights, states.reshape(steps * lanes, -1), tokens.ravel(), slopes)
     by_state, by_embedded = by_state.reshape(states.shape), np.empty_like(embedded)
-    carried, by_gate, ones = np.zeros_like(state), np.empty((3, *state.shape), state.dtype), np.ones((1, lanes), state.dtype)
+    carried, by_gate = np.zeros_like(state), np.empty((3, *state.shape), state.dtype)
+    ones = np.ones((1, lanes), state.dtype)
     input_back, recurrent_back = (weights[name].transpose(0, 2, 1).copy() for name in ("input", "recurrent"))
     for step in reversed(range(steps)):
         before, (update, reset), candidate, echo = trace[step]
@@ -121,7 +128,8 @@ def train(weights: Weights, streams: Iterator[np.ndarray], window: int, rate: fl
         # Few lanes give noisy gradients, and so smaller steps.
         stride = rate * (lanes / MOST_LANES) ** 0.25
         for start in range(0, len(tokens), window):
-            _, slopes, state = gradients(weights, previous[start : start + window], tokens[start : start + window], state)
+            steps = slice(start, start + window)
+            _, slopes, state = gradients(weights, previous[steps], tokens[steps], state)
             updates += 1
             size = stride * (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
             for name, slope in slopes.items():

@@ -108,11 +108,12 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes, rows = split_words(batch["text"])
         labels = batch["label"].to_numpy(zero_copy_only=False)
         for length in (0, *STEM_LENGTHS):
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM, "") if length else words
-            coded = pc.dictionary_encode(stems)
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM, "")
+            coded = pc.dictionary_encode(stems if length else words)
             pairs = np.sort(coded.indices.to_numpy()[codes].astype(np.int64) * batch.num_rows + rows)
             terms, holders = np.divmod(pairs[run_offsets(pairs)[:-1]], batch.num_rows)
-            toxic, both = (np.bincount(some, minlength=len(coded.dictionary)) for some in (terms[labels[holders]], terms))
+            both = np.bincount(terms, minlength=len(coded.dictionary))
+            toxic = np.bincount(terms[labels[holders]], minlength=len(both))
             counted = pa.record_batch({"term": coded.dictionary, "toxic": toxic, "clean": both - toxic})
             yield counted.filter(pc.greater(pc.utf8_length(coded.dictionary), length))
 

@@ -17,12 +17,22 @@ import pyarrow.compute as pc
 import xxhash
 
 from crossweave.functions.workers import ship_with_tasks
-from crossweave.llm.kernels.batches import as_blobs, as_lists, chunks, from_blobs, offsets_of, run_offsets, spans, split_words
+from crossweave.llm.kernels.batches import (
+    as_blobs,
+    as_lists,
+    chunks,
+    from_blobs,
+    offsets_of,
+    run_offsets,
+    spans,
+    split_words,
+)
 
 ship_with_tasks(__name__)
 
 MESSAGE_SCHEMA = "fragment long, batch long, hashes binary, tags binary, counts binary, digests binary"
-SETS_SCHEMA = "digest long, digest2 long, n_shingles long, n_shared long, prefix array<long>, segments array<array<long>>"
+SETS_SCHEMA = """digest long, digest2 long, n_shingles long, n_shared long, prefix array<long>,
+    segments array<array<long>>"""
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,7 +89,8 @@ def answer(messages: pa.Table) -> pa.Table:
     counts[order] = np.repeat(totals.astype(np.float32), np.diff(runs))
     shared = counts > 1
     cuts = offsets_of(shared)[offsets]
-    blobs = {name: as_blobs(values[shared], cuts) for name, values in dict(hashes=hashes, tags=tags, counts=counts).items()}
+    columns = {"hashes": hashes, "tags": tags, "counts": counts}
+    blobs = {name: as_blobs(values[shared], cuts) for name, values in columns.items()}
     answers = _messages(questions["fragment"].to_numpy(), questions["batch"].to_numpy(), **blobs)
     answers = pa.table(answers.filter(pa.array(np.diff(cuts) > 0)))
     return pa.concat_tables([answers, notes.cast(answers.schema)])

@@ -44,7 +44,7 @@ def _role_of(line: str) -> str:
 
 
 class Template:
-    """Turns as `<|im_start|>role`, a line feed, the text, `<|im_end|>` and a line feed. The marks are tokens of their own."""
+    """A turn is `<|im_start|>role`, a line feed, the text, `<|im_end|>` and a line feed. Each mark is one token."""
 
     def __init__(self, definition: str):
         self._encoder = TextEncoder(definition)

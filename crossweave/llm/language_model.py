@@ -25,7 +25,14 @@ from crossweave.functions.sql import quoted
 from crossweave.llm.columns import aside, plain_text_sql, restored, set_aside
 from crossweave.llm.kernels.batches import offsets_of
 from crossweave.llm.kernels.gru import Weights, initial_weights
-from crossweave.llm.kernels.word_streams import END_WORD, UPDATE_SCHEMA, add_updates, count_words, score_texts, train_copy
+from crossweave.llm.kernels.word_streams import (
+    END_WORD,
+    UPDATE_SCHEMA,
+    add_updates,
+    count_words,
+    score_texts,
+    train_copy,
+)
 from crossweave.operators.joins import lookup
 from crossweave.scratch import materialize, measure
 
@@ -84,23 +91,24 @@ def train_language_model(docs: DataFrame, training: Training = Training(), text:
         ends=f"coalesce(sum(IF(word = '{END_WORD}', count, 0)), 0)",
     )
     modelled = training.classes * training.class_size
-    by_frequency = vocabulary.rows.where(f"word != '{END_WORD}'").orderBy(F.desc("count"), "word")
-    frequent = by_frequency.limit(max(training.cached_words, modelled)).toArrow()
+    frequent = _most_frequent(vocabulary.rows.where(f"word != '{END_WORD}'"), max(training.cached_words, modelled))
     words = pa.concat_arrays([pa.array([END_WORD]), frequent["word"].combine_chunks().cast(pa.string())])
     counts = np.append(vocabulary.figures["ends"], frequent["count"].to_numpy())
     tokens, masses = vocabulary.figures["tokens"], counts[:modelled] + 1
     rare_mass = max(tokens + vocabulary.count + 1 - int(masses.sum()), 1)
 
     weights = initial_weights(masses, rare_mass, training.classes, training.class_size, training.hidden, training.seed)
-    draw = f"xxhash64({training.seed}, text)"
+    modelled_words, draw = words.take(np.arange(len(masses))), f"xxhash64({training.seed}, text)"
     ends = [0, *(4**number for number in range(training.rounds))]
     for low, high in zip(ends, ends[1:]):
         share = texts.where(f"pmod({draw}, {ends[-1]}) BETWEEN {low} AND {high - 1}")
-        weights = _averaged(share.sortWithinPartitions(F.expr(draw)), weights, pa.concat_arrays([words[:modelled]]), training)
+        weights = _averaged(share.sortWithinPartitions(F.expr(draw)), weights, modelled_words, training)
     return LanguageModel(vocabulary.rows, tokens, vocabulary.count, words, counts, rare_mass, weights)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text: str = "text"
+) -> DataFrame:
     """The columns `keep` of each row, with the `score` of its whole text: its log10 probability under the model.
 
     Also `n_tokens`, `n_known` (those seen in training) and `base_score`, the same probability from
@@ -115,10 +123,12 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] =
     sums = rows.mapInArrow(lambda batches: score_texts(batches, *shipped.value), schema)
     sums = materialize(sums.selectExpr("kept.*", "* EXCEPT (kept)", "monotonically_increasing_id() AS serial"))
     shipped.destroy()
+    # Summed as whole multiples of a small unit, the logarithms give the same total in any order.
+    exact_sum = f"sum(bigint(rint(log10(count + 1) * {1 << 32}))) / {1 << 32}"
     others = (
         lookup(sums.selectExpr("serial", "explode(other_words) AS word"), model.vocabulary, ["word"], "inner")
         .groupBy("serial")
-        .agg(F.count("*").alias("other_known"), F.expr("double(sum(CAST(log10(count + 1) AS decimal(18, 15)))) AS other_mass"))
+        .agg(F.expr("count(*) AS other_known"), F.expr(f"{exact_sum} AS other_mass"))
     )
     return restored(
         sums.join(others, "serial", "left").fillna(0, ["other_known", "other_mass"]),
@@ -131,6 +141,16 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] =
     )
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The first words by falling count. A histogram rules out most others, so that few reach the final sort."""
+    levelled = vocabulary.withColumn("level", F.expr("floor(8 * log2(count))"))
+    lowest, found = 0, 0
+    for lowest, n_words in sorted(levelled.groupBy("level").count().collect(), reverse=True):
+        if (found := found + n_words) >= limit:
+            break
+    return levelled.where(f"level >= {lowest}").orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _averaged(texts: DataFrame, weights: Weights, words: pa.Array, training: Training) -> Weights:
     """One round: the mean of the copies that the tasks train, each weighted by the tokens that it read."""
     shipped = texts.sparkSession.sparkContext.broadcast((weights, words, training.window, training.rate))

@@ -142,7 +142,9 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """One row for each line in each bucket of several lines, with the bucket's `size` and `pivot` line."""
     banded = signed.selectExpr("*", "posexplode(buckets) AS (band, _key)")
     shared = measure(
-        banded.groupBy("_key").agg(F.expr("count(*) AS size"), F.expr("max_by(node, copies) AS pivot")).where("size > 1")
+        banded.groupBy("_key")
+        .agg(F.expr("count(*) AS size"), F.expr("max_by(node, copies) AS pivot"))
+        .where("size > 1")
     )
     members = probe_join(shared.rows, banded, shared.bytes, stored=True)
     earlier = "IF(size > 2, slice(buckets, 1, band), NULL) AS earlier_buckets"
@@ -152,10 +154,12 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) -> Measured:
     """The root of every line that matches another one in a bucket."""
     tasks = shuffle_tasks(members.sparkSession)
-    pairs = members.where("node != pivot").selectExpr("greatest(node, pivot) AS node", "least(node, pivot) AS other")
+    # Pairs are dealt out by the member, which has at most one per band. Buckets of two agree on their order.
+    pair = "IF(size = 2 AND node < pivot, struct(pivot AS node, node AS other), struct(node, pivot AS other)) AS pair"
+    pairs = members.where("node != pivot").selectExpr(pair).select("pair.*")
     pairs = lookup(pairs.distinct(), texts.toDF("other", "other_line"), ["other"])
     pairs = pairs.repartition(tasks, "node").join(texts.repartition(tasks, "node"), "node")
-    pairs = computed(pairs, shingles=_shingles_sql("line", matching), other_shingles=_shingles_sql("other_line", matching))
+    pairs = computed(pairs, **{f"{side}shingles": _shingles_sql(f"{side}line", matching) for side in ("", other(""))})
     roots = find_roots(pairs.where(_similar_sql(matching)).select("node", "other"))
 
     # A bucket of two lines has been verified in full.
@@ -168,7 +172,8 @@ def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
     partners = rest.select("bucket", *(F.col(name).alias(other(name)) for name in rest.columns if name != "bucket"))
     # A pair is verified once: from one side, and in the first bucket that it shares.
     due = "root != other_root AND (NOT other_outsider OR node < other_node)"
-    matches = f"CASE WHEN {due} AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets) THEN {_similar_sql(matching)} END"
+    due += " AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
+    matches = f"CASE WHEN {due} THEN {_similar_sql(matching)} END"
     links = spread_join(rest.where("outsider"), partners, ["bucket"], cell_rows=CELL_LINES).where(matches)
     return merge_roots(roots, links.select("root", "other_root"))
 

@@ -24,6 +24,8 @@ from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.scratch import Measured, measure
 from crossweave.settings import shuffle_tasks
 
+_RESULTS = ("source_size", "target", "place", "shard", "start", "length")
+
 
 @dataclass(frozen=True)
 class MixPlan:
@@ -65,7 +67,7 @@ def mix_sources(
     slices = measure(
         rows.groupBy("source", "slice")
         .agg(F.expr("sum(size) AS tokens"), F.expr("count(*) AS docs"))
-        .selectExpr("*", f"sum(tokens) {earlier} - tokens AS tokens_before", f"sum(docs) {earlier} - docs AS docs_before")
+        .selectExpr("*", *(f"sum({name}) {earlier} - {name} AS {name}_before" for name in ("tokens", "docs")))
     )
     sizes = slices.rows.groupBy("source").agg(F.expr("sum(tokens) AS source_size"))
     targets = measure(source_targets(sizes, weights, plan), total="coalesce(sum(target), 0)")
@@ -78,17 +80,18 @@ def mix_sources(
         f"{plan.block_tokens} * ceil({plan.shard_blocks} * target / {max(total, 1)}D + 1) AS cell_tokens",
         f"{plan.block_tokens} * pmod(xxhash64({plan.seed}, source), source_size DIV {plan.block_tokens} + 1) AS origin",
     )
-    quotas = measure(_quota_cells(apportion(targets.rows, round(total / plan.block_tokens), plan.shard_blocks), sources, plan))
+    apportioned = apportion(targets.rows, round(total / plan.block_tokens), plan.shard_blocks)
+    quotas = measure(_quota_cells(apportioned, sources, plan))
 
     within = "OVER (PARTITION BY source, slice ORDER BY draw, size ROWS UNBOUNDED PRECEDING)"
-    ordered = rows.selectExpr("*", f"sum(size) {within} - size AS tokens_within", f"count(*) {within} - 1 AS docs_within")
-    placed = lookup(lookup(ordered, broadcast_if_small(slices), ["source", "slice"]), broadcast_if_small(sources), ["source"])
+    ordered = rows.selectExpr("*", f"sum(size) {within} AS tokens_so_far", f"count(*) {within} AS docs_so_far")
+    sliced = lookup(ordered, broadcast_if_small(slices), ["source", "slice"])
+    placed = lookup(sliced, broadcast_if_small(sources), ["source"]).selectExpr(
+        "*", "tokens_before + tokens_so_far - size AS position", "docs_before + docs_so_far - 1 AS place"
+    )
     return restored(_spans(placed, quotas, plan), {name: name for name in _RESULTS})
 
 
-_RESULTS = ("source_size", "target", "place", "shard", "start", "length")
-
-
 def source_targets(sizes: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFrame:
     """Add to each `source` with its `source_size` the `target` in tokens.
 
@@ -98,7 +101,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, plan: MixPlan) -> DataF
     summed = weights.groupBy("source").agg(F.expr("double(sum(weight)) AS weight")).where("weight > 0")
     order = "ORDER BY source_size / weight NULLS LAST, source"
     caps_before = f"coalesce(sum(cap) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    weight_left = f"sum(weight) OVER (ORDER BY source_size / weight DESC NULLS FIRST, source DESC)"
+    weight_left = "sum(weight) OVER (ORDER BY source_size / weight DESC NULLS FIRST, source DESC)"
     return (
         lookup(sizes, summed, ["source"])
         .selectExpr("*", f"{plan.max_epochs}D * source_size AS cap")
@@ -154,7 +157,7 @@ def _quota_cells(quotas: DataFrame, sources: Measured, plan: MixPlan) -> DataFra
 def _spans(placed: DataFrame, quotas: Measured, plan: MixPlan) -> DataFrame:
     """Cut each document's turns on the ring by the quotas. The document at the origin has a turn before the first."""
     taken = measure(quotas.rows.groupBy("source").agg(F.expr("max(high) AS taken")))
-    position = "pmod(tokens_before + tokens_within - origin, greatest(source_size, 1))"
+    position = "pmod(position - origin, greatest(source_size, 1))"
     turns = f"transform(sequence(-1, {math.ceil(plan.max_epochs) - 1}), epoch -> {position} + epoch * source_size)"
     cells = "sequence(greatest(turn, 0) DIV cell_tokens, (least(turn + size, taken) - 1) DIV cell_tokens)"
     visits = (
@@ -166,5 +169,5 @@ def _spans(placed: DataFrame, quotas: Measured, plan: MixPlan) -> DataFrame:
     return (
         lookup(visits, broadcast_if_small(quotas), ["source", "cell"])
         .where(f"turn IS NULL OR {first} < {end} AND {first} DIV cell_tokens = cell")
-        .selectExpr("*", "docs_before + docs_within AS place", f"{first} - turn AS start", f"nvl({end} - {first}, 0) AS length")
+        .selectExpr("*", f"{first} - turn AS start", f"coalesce({end} - {first}, 0) AS length")
     )

@@ -107,8 +107,10 @@ def learn_lexicon(
 
         draft = Lexicon(dict.fromkeys(terms, 1.0), exceptions)
         sample = (
-            folded.rows.select("label", F.xxhash64("text").alias("draw"), _matches(spark, draft, F.col("text"), True).alias("found"))
-            .selectExpr("draw", "label", "found.terms", "found.counts", f"{draft.length_sql('found.n_words')} AS length")
+            folded.rows.selectExpr("*", f"pmod(xxhash64(text), {1 << 40}) / {1 << 40} AS draw")
+            .where(f"draw * {folded.count} < {2 * learning.max_fit_rows}")
+            .withColumn("found", _matches(spark, draft, F.col("text"), folded=True))
+            .selectExpr("draw", "label", "found.*", f"{draft.length_sql('found.n_words')} AS length")
             .orderBy("draw", "label")
             .limit(learning.max_fit_rows)
             .toArrow()

@@ -58,7 +58,8 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_payl
     """
     captures = resolve_revisits(read_archives(spark, source).where("record_type IN ('response', 'revisit')"))
     payload = "coalesce(payload, raise_error(concat('No response for the revisit ', record_id))) AS payload"
-    _write_captures(captures.selectExpr("page_id", "url", "captured_at", "http_header", payload), target, min_payload_bytes)
+    complete = captures.selectExpr("page_id", "url", "captured_at", "http_header", payload)
+    _write_captures(complete, target, min_payload_bytes)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -99,9 +100,10 @@ def _write_captures(captures: DataFrame, path: str, min_payload_bytes: int) -> N
     )
     sharable = captures.where(f"payload_bytes >= {min_payload_bytes}")
     headers = materialize(sharable.drop("payload").withColumn("serial", F.monotonically_increasing_id()))
+    precedence = f"struct(page_id IS NULL AS unnamed, {', '.join(_HEADER)}, serial)"
     repeated = measure(
         headers.groupBy("payload_digest")
-        .agg(F.expr(f"min(struct(page_id IS NULL AS unnamed, {', '.join(_HEADER)}, serial)) AS first"), F.count("*").alias("n"))
+        .agg(F.expr(f"min({precedence}) AS first"), F.expr("count(*) AS n"))
         .where("n > 1")
         .drop("n")
     )
@@ -113,9 +115,9 @@ def _write_captures(captures: DataFrame, path: str, min_payload_bytes: int) -> N
 
     own_id = f"{record_id('page_id', 'captured_at', 'monotonically_increasing_id()')} AS record_id"
     first_id = record_id("first.page_id", "first.captured_at")
-    singles = captures.join(originals, "payload_digest", "anti").selectExpr("*", own_id)
+    singles = lookup(captures, originals, ["payload_digest"], "anti").selectExpr("*", own_id)
     firsts = (
-        captures.join(originals, "payload_digest", "semi")
+        lookup(captures, originals, ["payload_digest"], "semi")
         .groupBy("payload_digest")
         .agg(F.any_value("payload").alias("payload"))
         .join(originals, "payload_digest")

@@ -18,7 +18,8 @@ def test_links_and_components_match_brute_force(spark, layout):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = units @ units.T >= 0.9
     search = ProjectionSearch(window=32, block=100, wave=9)
-    rows = deduplicate_embeddings(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), search).orderBy("vec_id").collect()
+    embeddings = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    rows = deduplicate_embeddings(embeddings, search).orderBy("vec_id").collect()
     found, wanted = np.array([row.n_links for row in rows]), near.sum(axis=1) - 1
     assert (found <= wanted).all() and found.sum() >= 0.99 * wanted.sum() > 1000
     groups = components(range(len(rows)), lambda a, b: near[a, b])

@@ -2,7 +2,8 @@ import random
 from functools import cache
 from itertools import combinations
 
-from crossweave.llm import Shingling, drop_near_duplicates, jaccard_join, jobs, near_duplicate_groups, near_duplicate_pairs
+from crossweave.llm import jaccard_join, jobs
+from crossweave.llm.jaccard_join import Shingling, drop_near_duplicates, near_duplicate_groups, near_duplicate_pairs
 from tests.compare import assert_rows
 from tests.llm.plain import ODD_TEXTS, components, documents, edited, lower_words, lowest, prose, table
 
@@ -27,8 +28,10 @@ def grouped(rows, **shingling):
 @cache
 def corpus():
     chance = random.Random(6)
-    base, passage, long, drift = prose(chance, 120), prose(chance, 60), prose(chance, 50_000), prose(chance, 200).split()
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b c", "A  b\nc", "a b c d", long, edited(chance, long, 900), *[base] * 30]
+    base, passage, long = (prose(chance, count) for count in (120, 60, 50_000))
+    drift = prose(chance, 200).split()
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b c", "A  b\nc", "a b c d", long, edited(chance, long, 900)]
+    texts += [base] * 30
     texts += [edited(chance, base, 1 + n % 6) for n in range(120)]
     texts += [f"{prose(chance, 1 + n)} {passage}" for n in range(30)]
     texts += [" ".join(drift[start : start + 60]) for start in range(0, 140, 8)]
@@ -52,7 +55,7 @@ def test_groups_are_exact_where_all_shingles_are_frequent(spark):
 def test_pairs_are_all_links_between_different_texts(spark):
     names = {text: lowest(doc_id for doc_id, same in corpus() if same == text) for _, text in corpus()}
     expected = [
-        (*sorted((names[a], names[b])), len(shingles(a) & shingles(b)), len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)))
+        (*sorted((names[a], names[b])), both := len(shingles(a) & shingles(b)), both / len(shingles(a) | shingles(b)))
         for a, b in combinations(names, 2)
         if linked(a, b)
     ]

@@ -15,7 +15,8 @@ SMALL = Training(hidden=12, classes=3, class_size=4, cached_words=20)
 
 def random_weights():
     chance = np.random.default_rng(14)
-    return {name: chance.normal(0, 0.5, values.shape) for name, values in initial_weights(np.ones(6), 1, 2, 3, 4, 0).items()}
+    weights = initial_weights(np.ones(6), rare_mass=1, classes=2, class_size=3, hidden=4, seed=0)
+    return {name: chance.normal(0, 0.5, values.shape) for name, values in weights.items()}
 
 
 def step_by_step(weights, tokens):
@@ -57,7 +58,8 @@ def test_gradients_equal_finite_differences():
     _, slopes, _ = gradients(weights, stream[:-1], stream[1:], state)
     for name, values in weights.items():
         nudge = 1e-6 * chance.normal(size=values.shape)
-        up, down = (gradients(weights | {name: values + sign * nudge}, stream[:-1], stream[1:], state)[0] for sign in (1, -1))
+        nudged = (weights | {name: values + sign * nudge} for sign in (1, -1))
+        up, down = (gradients(changed, stream[:-1], stream[1:], state)[0] for changed in nudged)
         assert (up - down) / 2 == pytest.approx((slopes[name] * nudge).sum(), rel=1e-5), name
 
 
@@ -93,5 +95,4 @@ def test_the_job_beats_word_counts_on_held_out_documents(spark, larger_dir):
     assert {row.train_tokens for row in rows} == {counts.total()}
     assert all((row.n_tokens, row.n_known, row.base_score) == by_counts(texts[row.doc_id], counts) for row in rows)
     unseen = [row for row in rows if row.held_out]
-    print(sum(row.score - row.base_score for row in unseen) / sum(row.n_tokens for row in unseen))
     assert sum(row.score - row.base_score for row in unseen) > 0.05 * sum(row.n_tokens for row in unseen)

@@ -17,7 +17,7 @@ from crossweave.llm.kernels.bin_slack import closest_fill
 from crossweave.llm.kernels.tokens import TextEncoder, tokenizer_definition
 from tests.llm.plain import ODD_TEXTS, documents, prose, table
 
-FRAGMENTS = [" ", " ", "\n", "\t", "a", "the", "'s", "'", "7", ".", "é", "😀", " ", " ", "\x85", "\x1c", "<", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\ta'7.é😀\xa0 \x85\x1c<", "the", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -60,11 +60,16 @@ def test_the_fill_is_the_best_of_all_multisets(stock, room):
 @pytest.mark.parametrize("max_slack", [2, 64])
 def test_pieces_give_back_every_document(spark, max_slack):
     chance = random.Random(10)
-    rows = [*enumerate([*ODD_TEXTS, prose(chance, 30_000), *(prose(chance, chance.randint(1, 40)) for _ in range(500))])]
+    texts = [*ODD_TEXTS, prose(chance, 30_000), *(prose(chance, chance.randint(1, 40)) for _ in range(500))]
+    rows = list(enumerate(texts))
     rows += [(None, "no id"), rows[20], rows[20]]
     packed = pack_documents(documents(spark, rows).repartition(2), Packing(64, max_slack=max_slack, pool_windows=50))
     pieces = packed.collect()
-    found = [(p.doc_id, p.doc_tokens, p.start + n, int(i)) for p in pieces for n, i in enumerate(np.frombuffer(p.ids, "<u4"))]
+    found = [
+        (piece.doc_id, piece.doc_tokens, place, token)
+        for piece in pieces
+        for place, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    ]
     wanted = [(doc_id, len(ids), n, i) for doc_id, ids in ((d, ids_of(t)) for d, t in rows) for n, i in enumerate(ids)]
     assert sorted(found, key=str) == sorted(wanted, key=str)
     sizes = sequence_sizes(pieces)

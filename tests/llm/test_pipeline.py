@@ -21,7 +21,8 @@ def folder(spark, tmp_path_factory):
     texts = [*clean, "BUY!! " + "!! ".join(words(prose(chance, 50))), edited(chance, clean[1], 1), rebroken, *ODD_TEXTS]
     rows = [(n, text, "en", ["a", "a", "b", None][n % 4]) for n, text in enumerate(texts)]
     rows += [rows[3], (None, f"Home | News | Shop\n{prose(chance, 60)}.", None, "b")]
-    extras = {"n_chars": F.length("text").cast("long"), **dict.fromkeys(["kept", "size", "original", "length"], F.lit("mine"))}
+    extras = dict.fromkeys(["kept", "size", "original", "length"], F.lit("mine"))
+    extras["n_chars"] = F.length("text").cast("long")
     path = tmp_path_factory.mktemp("corpus")
     spark.createDataFrame(rows, SCHEMA).withColumns(extras).coalesce(2).write.parquet(f"{path}/documents.parquet")
     return str(path)
@@ -40,7 +41,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert ids(cleaned) == Counter([*range(40), 3, 41, 42, None])
     assert ids(cleaned) - ids(unrepeated) == Counter([41]) and ids(unrepeated) - ids(distinct) == Counter([3, 42])
     assert {row.text for row in distinct if row.doc_id is not None} <= {row.text for row in raw}
-    assert all(row.n_chars == len(row.text) and row.kept == row.length == "mine" and "|" not in row.text for row in mixed)
+    assert all(row.n_chars == len(row.text) and "|" not in row.text for row in mixed)
+    assert all(row.kept == row.length == "mine" for row in mixed)
     taken, total = Counter(), sum(len(words(row.text)) for row in distinct)
     for row in mixed:
         taken[row.source] += len(words(row.text))

@@ -44,12 +44,14 @@ def test_each_rule_removes_its_lines_and_heavy_losses_reject_the_document(spark)
     assert not ruined.base_failed and not ruined.kept
     assert ruined.lost_share == sum(map(len, junk)) / len(rows[1][1].replace("\n", ""))
     lenient = QualityRules(menu_entries=(), boilerplate_phrases=("it's (not) here\\",), max_loss=1)
-    assert all(row.kept and not row.n_boilerplate_lines for row in clean_documents(documents(spark, rows), lenient).collect())
+    spared = clean_documents(documents(spark, rows), lenient).collect()
+    assert all(row.kept and not row.n_boilerplate_lines for row in spared)
 
 
 def test_the_job_keeps_good_documents_and_rejects_junk(spark, larger_dir):
     judged = jobs.judge_quality(spark, larger_dir)
-    assert_rows(judged.select(*FIGURES), [figures(row["doc_id"], row["text"]) for row in table(larger_dir, "documents")])
+    expected = [figures(row["doc_id"], row["text"]) for row in table(larger_dir, "documents")]
+    assert_rows(judged.select(*FIGURES), expected)
     verdicts = {row.doc_id: row for row in judged.collect()}
     labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in table(larger_dir, "labels")]
     good = [verdict.kept for quality, verdict in labelled if quality and not verdict.base_failed]

@@ -41,7 +41,8 @@ def test_terms_stems_and_exceptions_are_learned(spark):
         return f"{prose(chance, 20)} {said} {prose(chance, 20)}"
 
     rows = [(around("rat"), 1) for _ in range(40)] + [(around("dunce" + prose(chance, 1)), 1) for _ in range(40)]
-    rows += [(around("lab rat"), 0) for _ in range(15)] + [(around(""), 0) for _ in range(500)] + [(None, 0), ("rat", None)]
+    rows += [(around("lab rat"), 0) for _ in range(15)] + [(around(""), 0) for _ in range(500)]
+    rows += [(None, 0), ("rat", None)]
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
     assert "lab rat" in lexicon.exceptions
     trials = documents(spark, enumerate(map(around, ["R4T", "dunceling", "lab rat", "ratio"])))
@@ -59,7 +60,7 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = {row.doc_id: row for row in jobs.flag_toxic_documents(spark, folder).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
-    outcomes = [(row["toxic"], rows[row["doc_id"]].predicted) for row in table(folder, "labels") if rows[row["doc_id"]].held_out]
+    labelled = ((row["toxic"], rows[row["doc_id"]]) for row in table(folder, "labels"))
+    outcomes = [(toxic, row.predicted) for toxic, row in labelled if row.held_out]
     hits = outcomes.count((1, 1))
-    print(hits, outcomes.count((1, 0)), outcomes.count((0, 1)))
     assert hits / (hits + outcomes.count((1, 0))) >= 0.9 and hits / (hits + outcomes.count((0, 1))) >= 0.9

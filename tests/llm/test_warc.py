@@ -44,7 +44,8 @@ def test_pages_come_back_whole_and_each_payload_is_stored_once(spark, tmp_path,
 
 def test_the_files_follow_the_format(spark, tmp_path):
     pages = [(1, "http://example.org/a b\r\nX: y", "é"), (2, "http://example.org/c", "é"), (3, "a:b", "other")]
-    write_archives(spark.createDataFrame(pages, SCHEMA), str(tmp_path / "out"), captured_at=datetime(2024, 1, 2, tzinfo=UTC))
+    moment = datetime(2024, 1, 2, tzinfo=UTC)
+    write_archives(spark.createDataFrame(pages, SCHEMA), str(tmp_path / "out"), captured_at=moment)
     rest, found = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("part-*")), {}
     while rest:
         head, rest = rest.split(b"\r\n\r\n", 1)
@@ -52,12 +53,14 @@ def test_the_files_follow_the_format(spark, tmp_path):
         fields = dict(line.split(": ", 1) for line in lines)
         length = int(fields["Content-Length"])
         assert version == "WARC/1.1" and rest[length : length + 4] == b"\r\n\r\n"
-        assert fields["WARC-Block-Digest"] == f"sha1:{sha1(rest[:length])}" and fields["WARC-Date"] == "2024-01-02T00:00:00Z"
+        assert fields["WARC-Block-Digest"] == f"sha1:{sha1(rest[:length])}"
+        assert fields["WARC-Date"] == "2024-01-02T00:00:00Z"
         assert re.fullmatch(r"<urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}>", fields["WARC-Record-ID"])
         found[fields["Page-ID"]], rest = fields, rest[length + 4 :]
     assert len({fields["WARC-Record-ID"] for fields in found.values()}) == 3
     assert found["2"]["WARC-Refers-To"] == found["1"]["WARC-Record-ID"]
-    assert found["2"]["WARC-Refers-To-Target-URI"] == found["1"]["WARC-Target-URI"] == "http://example.org/a%20b%0D%0AX:%20y"
+    assert found["2"]["WARC-Refers-To-Target-URI"] == found["1"]["WARC-Target-URI"]
+    assert found["1"]["WARC-Target-URI"] == "http://example.org/a%20b%0D%0AX:%20y"
 
 
 def test_separate_crawls_are_rewritten_to_share_their_payloads(spark, tmp_path):
@@ -70,7 +73,7 @@ def test_separate_crawls_are_rewritten_to_share_their_payloads(spark, tmp_path):
 
 def test_an_orphaned_revisit_stays_unresolved_and_damage_is_named(spark, tmp_path):
     # Both archives are made up for the test, and the second is cut short on purpose.
-    revisit = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest:\r\n sha1:ABC\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    revisit = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest:\r\n sha1:ABC\r\nContent-Length: 0" + b"\r\n" * 4
     (tmp_path / "orphan.warc").write_bytes(revisit)
     assert_rows(read_back(spark, tmp_path), [(None, None, "ABC", "revisit", None, None, None)])
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nabc")
