@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossweave.functions.graphs import stars
 from crossweave.functions.sql import quoted
 from crossweave.operators.joins import lookup
-from crossweave.scratch import materialize, measure, task_count
+from crossweave.scratch import materialize, measure, release, task_count
 from crossweave.settings import task_rows
 
 
@@ -41,13 +41,20 @@ class Components:
             merges.append(merged_into)
             contracted = _relabel(_relabel(graph.rows, "a", merged_into), "b", merged_into).where("a != b")
             tasks = task_count(spark, graph.count, least=limit, most=limit)
-            graph = measure(as_stars(contracted.distinct().repartitionByRange(tasks, "b", "a")))
+            graph, spent = measure(as_stars(contracted.distinct().repartitionByRange(tasks, "b", "a"))), graph
+            release(spent.rows)
 
         labels = materialize(as_stars(graph.rows.coalesce(1)))
+        release(graph.rows)
         for merged_into in reversed(merges):
-            labels = materialize(_relabel(merged_into, "label", labels))
+            labels, spent = materialize(_relabel(merged_into, "label", labels)), labels
+            release(spent, merged_into)
         self._labels = labels
 
+    def release(self) -> None:
+        """Remove the stored labels, once everything that uses them has been stored."""
+        release(self._labels)
+
     def label(self, rows: DataFrame, node: str) -> DataFrame:
         """Add `component`, a number that two rows share exactly if their nodes are connected."""
         return _relabel(rows.selectExpr("*", f"{quoted(node)} AS component"), "component", self._labels)

@@ -95,13 +95,22 @@ def release(*tables: DataFrame) -> None:
 
 def distill(spark: SparkSession, work: Callable[[], DataFrame]) -> Measured:
     """Store and measure the result of `work`, and free the tables and shuffle files that it made on the way."""
-    path, cleanup = scratch_path(spark, "table"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path = scratch_path(spark, "table")
+    with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
+        return _measure(work(), path, {})
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, and not at some later garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_scope(spark):
-            return _measure(work(), path, {})
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 @dataclass(frozen=True)
