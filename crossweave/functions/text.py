@@ -34,10 +34,15 @@ def sorted_words_sql(clean: str) -> str:
 
 @F.arrow_udf(StringType())
 def _decomposed(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, "NFD")
+    distinct = pc.dictionary_encode(texts)
+    return pc.utf8_normalize(distinct.dictionary, "NFD").take(distinct.indices)
 
 
 def without_accents(column: str) -> Column:
-    """The named column in lower case, without accents or strokes; null if nothing is left."""
-    unmarked = F.regexp_replace(_decomposed(column), r"\p{Mn}", "")
+    """The named column in lower case, without accents or strokes; null if nothing is left.
+
+    Only values beyond ASCII leave the JVM, and each distinct one is decomposed once per batch.
+    """
+    accented = F.when(F.octet_length(column) > F.length(column), F.col(column))
+    unmarked = F.coalesce(F.regexp_replace(_decomposed(accented), r"\p{Mn}", ""), column)
     return F.nullif(F.translate(F.lower(unmarked), "łøđ", "lod"), F.lit(""))

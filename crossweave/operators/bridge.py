@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from crossweave.functions.sql import quoted
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.registry import Registry, stack
+from crossweave.scratch import Measured, measure
+from crossweave.settings import broadcast_bytes
+
+# Links count as few if the bridge has this many times more offers.
+SMALL_BATCH_RATIO = 100
 
 
 @dataclass(frozen=True)
@@ -56,17 +61,31 @@ class Bridge:
             .agg(F.expr(f"min_by({offered}, IF({is_left}, pos, left_head.pos)) AS offered_id"))
         )
 
-    def backfill(self, links: DataFrame, offers: DataFrame | None = None) -> DataFrame:
+    def backfill(self, links: DataFrame, offers: Measured | None = None) -> DataFrame:
         """Where `links` holds just one of the two ids, fill in the other. Given ids are never changed.
 
-        Pass `offers` to reuse a stored result of `offers()`.
+        Pass `offers` to reuse a stored result of `offers()`. Only the rows that can use one are ever shuffled.
         """
+        offers = offers or measure(self.offers())
+        if offers.bytes <= broadcast_bytes(links.sparkSession):
+            return self._filled(links, F.broadcast(offers.rows))
+        left_id, right_id = quoted(self.left.id), quoted(self.right.id)
+        has_one = f"({left_id} IS NULL) != ({right_id} IS NULL)"
+        stored = measure(links, asking=f"count_if({has_one})")
+        asking, relevant = stored.rows.where(has_one), offers.rows
+        if stored.figures["asking"] * SMALL_BATCH_RATIO < offers.count:
+            # An outer join would shuffle all offers for these few rows. Picking their own out only reads them.
+            known = asking.selectExpr(f"coalesce({left_id}, {right_id}) AS record_id")
+            relevant = relevant.join(known, "record_id", "semi")
+        return stored.rows.where(f"NOT ({has_one})").union(self._filled(asking, relevant))
+
+    def _filled(self, links: DataFrame, offers: DataFrame) -> DataFrame:
         left_id, right_id = quoted(self.left.id), quoted(self.right.id)
         asked = links.selectExpr(
             "*",
             f"IF({left_id} IS NULL, '{self.right.name}', '{self.left.name}') AS _known_in",
             f"coalesce({left_id}, {right_id}) AS _known_id",
         )
-        offers = (self.offers() if offers is None else offers).toDF("_known_id", "_known_in", "_offered_id")
+        offers = offers.toDF("_known_id", "_known_in", "_offered_id")
         filled = {side.id: F.expr(f"coalesce({quoted(side.id)}, _offered_id)") for side in (self.left, self.right)}
         return lookup(asked, offers, ["_known_in", "_known_id"]).withColumns(filled).drop(*offers.columns)

@@ -12,10 +12,7 @@ from crossweave.operators.bridge import Bridge
 from crossweave.operators.containment import MatchRule, OverlapIndex
 from crossweave.operators.joins import lookup
 from crossweave.operators.registry import Registry, stack
-from crossweave.scratch import materialize, measure, side_by_side
-
-# A batch counts as small if the bridge has this many times more offers than the batch has values.
-SMALL_BATCH_RATIO = 100
+from crossweave.scratch import measure, side_by_side
 
 
 def index_values(rows: DataFrame, rule: MatchRule) -> OverlapIndex:
@@ -75,16 +72,7 @@ class Linker:
         values = values or index_values(rows, self.rule)
         firsts = values.pairs(self._index).groupBy(*map(quoted, self.rule.columns)).agg(*map(F.expr, aggregates))
         links = lookup(rows, firsts, self.rule.columns).selectExpr(*map(quoted, rows.columns), *outputs)
-        return self._backfilled(links, values.count) if self._bridge else links
-
-    def _backfilled(self, links: DataFrame, distinct_values: int) -> DataFrame:
-        offers = self._offers.rows
-        if distinct_values * SMALL_BATCH_RATIO < self._offers.count:
-            # An outer join would shuffle all offers for this small batch. Picking its own out only reads them.
-            links = materialize(links)
-            ids = f"explode(array({listed(target.id for target in self.targets)})) AS record_id"
-            offers = offers.join(links.selectExpr(ids), "record_id", "semi")
-        return self._bridge.backfill(links, offers)
+        return self._bridge.backfill(links, self._offers) if self._bridge else links
 
 
 def link(

@@ -20,11 +20,15 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns with their types. All but the `optional` ones must be present."""
+    """A table's columns with their types. All but the `optional` ones must be present.
+
+    Empty text stands for null, except in the `verbatim` columns. Filters on those can thus reach the files.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: Sequence[str] = ()
+    verbatim: Sequence[str] = ()
 
     @property
     def required(self) -> list[str]:
@@ -42,7 +46,8 @@ class Layout:
 
         def value(name: str, kind: str) -> str:
             typed = f"CAST({name if name in present else 'NULL'} AS {kind})"
-            return f"IF({typed} = '', NULL, {typed}) AS {name}" if kind == "string" else f"{typed} AS {name}"
+            is_blankable = kind == "string" and name not in self.verbatim
+            return f"IF({typed} = '', NULL, {typed}) AS {name}" if is_blankable else f"{typed} AS {name}"
 
         return rows.selectExpr(*(value(name, kind) for name, kind in self.columns.items()))
 
@@ -67,7 +72,9 @@ REGISTRIES = (ENTSO, PLATTS, GPPD)
 ENTSO_CHANGES = Layout("entso_changes", _columns(f"{_CHANGE}, {_ENTSO}"))
 GPPD_CHANGES = Layout("gppd_changes", _columns(f"{_CHANGE}, {_GPPD}"), optional=GPPD.optional)
 REGISTRY_LINES = Layout(
-    "registry_lines", _columns("line_id bigint, registry string, file_name string, raw_line string")
+    "registry_lines",
+    _columns("line_id bigint, registry string, file_name string, raw_line string"),
+    verbatim=("registry", "raw_line"),
 )
 REVIEW_PAIRS = Layout(
     "review_pairs",
