@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--literal", action="store_true", help="take _ and %% in names as ordinary characters")
     parser.add_argument("--case", choices=["ascii", "unicode"], default="ascii", help="in which letters to ignore case")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed CSV line")
+    parser.add_argument("--multiline", action="store_true", help="let quoted CSV cells hold line breaks")
     parser.add_argument("--master", help="a Spark master such as local[8], unless spark-submit names one")
     return parser
 
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             wildcards=not options.literal,
             case=options.case,
             single_file=options.single_file,
-            csv=CsvOptions(strict=options.strict),
+            csv=CsvOptions(strict=options.strict, multiline=options.multiline),
         )
     except (InputError, FileExistsError) as error:
         print(error, file=sys.stderr)

@@ -37,12 +37,12 @@ class Location:
         """Whether `other` is this path or lies below it."""
         return f"{other}/".startswith(f"{str(self).rstrip('/')}/")
 
-    def data_files(self) -> Iterator[str]:
-        """The files at or below this path, less those that Spark ignores: markers and unfinished work."""
+    def data_files(self, hidden: bool = False) -> Iterator[str]:
+        """The files at or below this path that Spark reads, or else the `hidden` ones that it ignores by name."""
         root, listing = str(self), self._fs.listFiles(self._path, True)
         while listing.hasNext():
             path = listing.next().getPath().toString()
-            if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
+            if hidden == any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
                 yield path
 
     def check_replaceable(self) -> None:
@@ -55,6 +55,10 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def starts_with(self, text: str) -> bool:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(len(text.encode()))) == text.encode()
+
     def write_text(self, text: str) -> None:
         with self._replacement() as stream:
             stream.write(text.encode())

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crossweave.scratch import materialize, scratch_path
-from crossweave.sources.delivered import as_registry, check_files, load_registries, parse_lines, readable
+from crossweave.operators.ordered import Ordering
+from crossweave.scratch import materialize, scratch_path, side_by_side
+from crossweave.sources.delivered import CsvOptions, as_registry, check_files, load_registries, parse_lines, readable
 from crossweave.sources.registries import export_registry, read_registry
 from crossweave.sources.stored import replace_table
-from crossweave.sources.tables import ENTSO, REGISTRIES, REGISTRY_LINES, read_table, table_path
+from crossweave.sources.tables import ENTSO, REGISTRIES, REGISTRY_LINES, Layout, read_table, table_path
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +28,24 @@ def validate_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all usable files, with the three registries' columns under common names."""
-    return readable(_parsed_lines(spark, data_dir)).selectExpr(
-        "line_id",
-        "registry",
+    return _under_common_names(readable(_parsed_lines(spark, data_dir)), "line_id", "registry")
+
+
+def numbered_records(spark: SparkSession, paths: Mapping[str, str], options: CsvOptions = CsvOptions()) -> DataFrame:
+    """The records at each registry's path under common names, with `record_no` counting them in file order."""
+
+    def load(layout: Layout) -> DataFrame:
+        return read_registry(spark, paths[layout.name], layout, options).selectExpr("*", f"'{layout.name}' AS registry")
+
+    registries = side_by_side(spark, *(partial(load, layout) for layout in REGISTRIES))
+    in_order = Ordering(["registry"], "pos")
+    records = in_order.cut(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), registries))
+    return _under_common_names(in_order.running(records, "sum", "1L", "record_no"), "registry", "record_no")
+
+
+def _under_common_names(records: DataFrame, *keys: str) -> DataFrame:
+    return records.selectExpr(
+        *keys,
         """CASE registry WHEN 'entso' THEN entso_unit_id WHEN 'platts' THEN platts_unit_id
            ELSE gppd_plant_id END AS record_id""",
         "plant_name",

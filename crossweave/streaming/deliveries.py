@@ -17,6 +17,7 @@ from crossweave.sources.delivered import (
     number_lines,
     parse_lines,
     readable,
+    report_dropped,
     report_unusable,
     unread_files,
 )
@@ -41,8 +42,10 @@ def file_crosswalks(stream: DataFrame, linker: Linker, folder: str, inbox: str |
         report_unusable(files)
         checked.write(batch, files)
         unit = ["entso_unit_id", "file_name"]
-        records = readable(parse_lines(lines, files, [ENTSO])).select(*unit, "line_id", *RULE.columns)
-        crosswalks.write(batch, linker.link(materialize(keep_first(records, unit, ["line_id"]))))
+        needed = [*unit, "line_id", *RULE.columns, "registry", "flaw"]
+        parsed = materialize(parse_lines(lines, files, [ENTSO]).select(needed))
+        report_dropped(parsed)
+        crosswalks.write(batch, linker.link(keep_first(readable(parsed), unit, ["line_id"])))
 
     return StreamJob(stream, folder, handle, crosswalks.read)
 
@@ -50,15 +53,17 @@ def file_crosswalks(stream: DataFrame, linker: Linker, folder: str, inbox: str |
 def _inbox_lines(located: DataFrame, inbox: str, checked: DataFrame) -> DataFrame:
     """A batch as a table of lines. A file of zero bytes gives the stream no row, so it is looked up."""
     spark = located.sparkSession
-    unread = unread_files(spark.read.text(inbox), located.unionByName(checked, allowMissingColumns=True), ENTSO.name)
+    root, text = Location(spark, inbox), spark.read.text(inbox, recursiveFileLookup=True)
+    unread = unread_files(text, located, root, ENTSO.name).join(checked, "file_name", "anti")
     names = (row.file_name for row in unread.toLocalIterator())
     empty = [name for name in names if not Location(spark, f"{inbox}/{name}").size()]
-    return number_lines(located).union(unread.where(F.col("file_name").isin(empty)))
+    return number_lines(located, root).unionByName(unread.where(F.col("file_name").isin(empty)))
 
 
 def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder: str) -> StreamJob:
     """`file_crosswalks` for the CSV files that are moved into the folder `inbox`."""
-    return file_crosswalks(locate_lines(spark.readStream.text(inbox), ENTSO.name), linker, folder, inbox)
+    text = spark.readStream.text(inbox, recursiveFileLookup=True)
+    return file_crosswalks(locate_lines(text, ENTSO.name), linker, folder, inbox)
 
 
 def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
