@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossweave.files import Location
-from crossweave.functions.sql import listed
 from crossweave.operators.joins import lookup
-from crossweave.scratch import measure
-
-BUCKET_ROWS = 2_000_000
-MIN_BUCKETS = 4
+from crossweave.operators.ranking import keep_first
+from crossweave.scratch import measure, release
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -63,10 +60,11 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in hash buckets of its key, so that an update rewrites only the buckets it touches.
+    """A table of layers, in which a key's rows are those of the newest layer that has it.
 
-    Replacing several folders is not atomic. The new buckets are therefore staged first, and
-    whoever next uses the table finishes an update that was cut short. One writer at a time.
+    An update writes only its own rows, as a new layer. It takes in the layers before it that are not
+    over twice as large, so layers stay few and each row is rewritten a logarithmic number of times.
+    A layer counts once the state file names it, so a stop leaves the table as it was. One writer at a time.
     """
 
     spark: SparkSession
@@ -76,12 +74,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._state_file().exists()
 
+    def version(self) -> int:
+        """How many times the table has been written."""
+        return self._state()["version"]
+
     def create(self, rows: DataFrame) -> None:
-        sized = measure(rows)
-        buckets = max(MIN_BUCKETS, math.ceil(sized.count / BUCKET_ROWS))
-        bucketed = self._bucketed(sized.rows, buckets).hint("rebalance", "bucket")
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows")
-        self._save({"buckets": buckets, "schema": bucketed.schema.jsonValue(), "staged": False})
+        self._add_layer(rows, {"version": 0, "schema": rows.schema.jsonValue(), "layers": []}, replacing=0)
 
     def seed(self, first_rows: Callable[[], DataFrame]) -> None:
         """Create the table, unless an earlier run has."""
@@ -89,38 +87,46 @@ class KeyedTable:
             self.create(first_rows())
 
     def read(self) -> DataFrame:
-        return self._rows("rows", self._settled()).drop("bucket")
+        return self._merged(self._layers(self._state()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of all stored rows with those keys."""
         if not self.exists():
             self.create(rows)
             return
-        state = self._settled()
-        incoming = measure(self._bucketed(rows, state["buckets"]), touched="to_json(collect_set(bucket))")
-        if not incoming.count:
-            return
-        touched = self._rows("rows", state).where(F.col("bucket").isin(json.loads(incoming.figures["touched"])))
-        kept = lookup(touched, incoming.rows.select(*self.keys), self.keys, "anti")
-        kept.unionByName(incoming.rows).write.mode("overwrite").parquet(f"{self.path}/staged")
-        self._save({**state, "staged": True})
-        self._settled()
-
-    def _settled(self) -> dict:
-        state = json.loads(self._state_file().read_text())
-        if state["staged"]:
-            replace_partitions(self._rows("staged", state), f"{self.path}/rows", "bucket")
-            self._save(state := {**state, "staged": False})
-        return state
-
-    def _rows(self, folder: str, state: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(f"{self.path}/{folder}")
-
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.selectExpr("*", f"int(pmod(xxhash64({listed(self.keys)}), {buckets})) AS bucket")
+        state, incoming = self._state(), measure(rows)
+        if incoming.count:
+            layers, size = self._layers(state), incoming.count
+            merging = [incoming.rows.to(layers[0].schema)]
+            while layers and (older := state["layers"][len(layers) - 1]["rows"]) <= 2 * size:
+                merging.insert(0, layers.pop())
+                size += older
+            self._add_layer(self._merged(merging), state, replacing=len(merging) - 1)
+        release(incoming.rows)
+
+    def _add_layer(self, rows: DataFrame, state: dict, replacing: int) -> None:
+        layers = state["layers"]
+        free = min(set(range(len(layers) + 1)) - {layer["number"] for layer in layers})
+        added = {"number": free, "rows": replace_table(rows, f"{self.path}/rows/{free}").count()}
+        kept = layers[: len(layers) - replacing]
+        self._state_file().write_text(json.dumps({**state, "version": state["version"] + 1, "layers": [*kept, added]}))
+
+    def _layers(self, state: dict) -> list[DataFrame]:
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return [reader.parquet(f"{self.path}/rows/{layer['number']}") for layer in state["layers"]]
+
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        oldest, *later = layers
+        if not later:
+            return oldest
+        newest = later[0]
+        if len(later) > 1:
+            stacked = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(later)))
+            newest = keep_first(stacked, self.keys, ["_age"]).drop("_age")
+        return lookup(oldest, newest.select(*self.keys), self.keys, "anti").unionByName(newest)
 
     def _state_file(self) -> Location:
         return Location(self.spark, f"{self.path}/_state.json")
 
-    def _save(self, state: dict) -> None:
-        self._state_file().write_text(json.dumps(state))
+    def _state(self) -> dict:
+        return json.loads(self._state_file().read_text())

@@ -1,6 +1,7 @@
 """Reading registries by path, and the tables that jobs keep. All file contents are made up."""
 
 import logging
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crossweave import CsvOptions, InputError, Layout, export_registry, read_registry, scratch
-from crossweave.sources import stored
+from crossweave.sources import delivered, stored
 from crossweave.sources.stored import BatchTable, KeyedTable
 from tests.compare import assert_rows
 from tests.odd_tables import frame
@@ -18,8 +19,8 @@ SHOPS = Layout("shops", {"pos": "bigint", "id": "string", "name": "string", "siz
 
 def folder_of(tmp_path, **files):
     folder = tmp_path / "delivery"
-    folder.mkdir()
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / f"{name}.csv").write_bytes(content.encode())
     return str(folder)
 
@@ -37,11 +38,46 @@ def test_each_file_is_read_by_its_own_header_and_bad_files_are_reported(spark, t
     expected = [(2, "007", 'Tarn, "Old"', 1.5), (4, "7", None, None), (6, "8", "\tŻar ", None), (7, None, None, None)]
     assert_rows(rows, expected)
     assert sorted(caplog.messages) == [
+        "shops: dropped 1 line(s) of b 1+1.csv for broken quoting",
         "shops: left out c.csv, because it lacks id, name",
         "shops: left out d.csv, because it is empty",
     ]
 
 
+def test_files_in_subfolders_stay_apart_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    files = {"y=1/g": "id,name\n1,A\n", "y=2/g": "name,id\nB,2\n", "late/deep/g": "", "z": "id,name\n3,C\n"}
+    files |= {"_b": "id,name\n4,D\n", ".old/c": "id,name\n5,E\n"}
+    with caplog.at_level(logging.WARNING, "crossweave"):
+        rows = read_registry(spark, folder_of(tmp_path, **files), SHOPS)
+    assert_rows(rows.drop("size"), [(2, "1", "A"), (4, "2", "B"), (6, "3", "C")])
+    assert sorted(caplog.messages) == [
+        "shops: left out .old/c.csv, because it is hidden",
+        "shops: left out _b.csv, because it is hidden",
+        "shops: left out late/deep/g.csv, because it is empty",
+    ]
+
+
+def test_records_may_span_lines_splits_and_blocks(spark, configure, tmp_path, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 1500)
+    monkeypatch.setattr(delivered, "BLOCK_LINES", 7)
+    rng, files, records = random.Random(1), {}, []
+    for name, ending in (("a", "\r\n"), ("b", "\n")):
+        rows = [["".join(rng.choices('x,"\r\n\n \\', k=rng.randint(1, 9))) for _ in "ab"] for _ in range(150)]
+        quoted = (",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in rows)
+        files[name], records = ending.join(["id,name", *quoted, "plain,end"]), [*records, *rows, ["plain", "end"]]
+    read = read_registry(spark, folder_of(tmp_path, **files), SHOPS, CsvOptions(multiline=True))
+    assert [[row.id, row.name] for row in read.orderBy("pos").collect()] == records
+
+
+@pytest.mark.parametrize(("multiline", "ids", "dropped"), [(True, "2357", 3), (False, "257", 5)])
+def test_broken_quotes_cost_only_their_own_lines(spark, tmp_path, caplog, multiline, ids, dropped):
+    content = 'id,name\n1,stray"quote\n2,B\n3,"two\nlines"\n4,"cut off\n5,"E"\n6,"never closed\n7,G\n'
+    with caplog.at_level(logging.WARNING, "crossweave"):
+        rows = read_registry(spark, folder_of(tmp_path, a=content), SHOPS, CsvOptions(multiline=multiline))
+    assert_rows(rows.select("id"), zip(ids))
+    assert caplog.messages == [f"shops: dropped {dropped} line(s) of a.csv for broken quoting"]
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     folder = folder_of(tmp_path, a="id,name\n" + "".join(f"{n},x\n" for n in range(2000)))
@@ -73,7 +109,8 @@ def test_parquet_columns_are_found_by_name_and_ids_become_text(spark, tmp_path):
 
 
 def test_an_export_comes_back_unchanged(spark, tmp_path):
-    awkward = [" x ", "\tx", "#x", '"', '""', ",", "\\", '\\"', "x\\", "\n", "a\rb", "a\r\nb", "\r", "\0", "﻿x", " ", "id"]
+    awkward = [" x ", "\tx", "#x", '"', '""', ",", "\\", '\\"', "x\\", "\n", "a\rb", "a\r\nb", "\r", "\0", "﻿x"]
+    awkward += [" ", "id"]
     rows = [(n - 2**62, text, text, [1e-300, 0.1 + 0.2, None][n % 3]) for n, text in enumerate(awkward)]
     path = str(tmp_path / "export")
     for exported in (rows[:2], rows):
@@ -81,27 +118,41 @@ def test_an_export_comes_back_unchanged(spark, tmp_path):
     assert_rows(read_registry(spark, path, SHOPS), rows)
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
-    table.create(spark.range(100).selectExpr("id", "'old' AS note"))
-    before = set(tmp_path.glob("table/rows/*/*.parquet"))
-    table.upsert(frame(spark, "id long, note string", [(5, "new")]))
-    assert len(before - set(tmp_path.glob("table/rows/*/*.parquet"))) == 1
-    assert_rows(table.read(), [(n, "new" if n == 5 else "old") for n in range(100)])
+def test_an_export_needs_nothing_but_its_csv_files(spark, tmp_path):
+    rows = [(9, "a", "two\nlines", 1e30), (4, "b", None, None)]
+    export_registry(frame(spark, SHOPS.ddl, rows), str(tmp_path / "export"), SHOPS)
+    parts = {path.stem: path.read_text() for path in tmp_path.glob("export/*.csv")}
+    assert_rows(read_registry(spark, folder_of(tmp_path, **parts), SHOPS), rows)
+
+
+def test_upserts_write_rows_in_proportion_to_their_batches(spark, tmp_path):
+    table, notes = KeyedTable(spark, str(tmp_path / "table"), ["id"]), dict.fromkeys(range(50_000), -1)
+    table.create(frame(spark, "id long, note int", notes.items()))
+    first, written = set(tmp_path.glob("table/rows/*/*.parquet")), {}
+    for batch in range(9):
+        changes = {key: batch for key in [None, *range(batch % 3, 60_000, 3_000)]}
+        table.upsert(frame(spark, "note int, id long", zip(changes.values(), changes)))
+        notes |= changes
+        written |= {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("table/rows/*/*.parquet")}
+    assert_rows(table.read(), notes.items())
+    assert all(path.exists() for path in first) and len(list(tmp_path.glob("table/rows/*"))) <= 5
+    assert sum(rows for path, rows in written.items() if path not in first) <= 3 * 9 * 21
 
 
-def test_an_upsert_that_stops_halfway_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
     table.create(spark.range(20).selectExpr("id", "'old' AS note"))
-    replace_partitions = stored.replace_partitions
+    replace_table, batch = stored.replace_table, spark.range(15, 25).selectExpr("id", "'new' AS note")
 
-    def lose_rows(rows, *where):
-        replace_partitions(rows.limit(1), *where)
+    def lose_rows(rows, path):
+        replace_table(rows.limit(1), path)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stored, "replace_partitions", lose_rows)
-        table.upsert(spark.range(15, 25).selectExpr("id", "'new' AS note"))
+        patch.setattr(stored, "replace_table", lose_rows)
+        table.upsert(batch)
+    assert_rows(table.read(), [(n, "old") for n in range(20)])
+    table.upsert(batch)
     assert_rows(table.read(), [(n, "new" if n >= 15 else "old") for n in range(25)])
 
 
@@ -125,6 +176,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_removes_only_it
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
 
 
+def test_only_tables_that_the_run_stored_itself_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, inner = spark.read.parquet(str(tmp_path / "given")), []
+
+    def work():
+        inner.extend((table := scratch.materialize(given)).inputFiles())
+        return table
+
+    result = scratch.distill(spark, work)
+    assert result.count == result.rows.count() == 3
+    own = inner + result.rows.inputFiles()
+    scratch.release(given, result.rows)
+    assert given.count() == 3 and not any(Path(uri.removeprefix("file://")).exists() for uri in own)
+
+
 def test_figures_are_taken_from_the_table_when_their_event_is_lost(spark, monkeypatch):
     rows = frame(spark, "id long, name string", [(1, "ż"), (5, None)])
     observed = scratch.measure(rows, top="max(id)")
