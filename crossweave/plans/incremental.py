@@ -6,6 +6,8 @@ applies only the changes that are newer than what the tables hold.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from crossweave.sources.tables import ENTSO, ENTSO_CHANGES, GPPD_CHANGES, read_t
 UNIT = "entso_unit_id"
 # Added to a change's number, this gives a position after every 64-bit one.
 _AFTER_ALL_ROWS = f"{2**64}BD"
+_FROM_THE_REGISTRY = f"pos < {2**63}BD"
 
 
 def merge_unit_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,35 +88,40 @@ def _difference(stored: DataFrame, updates: DataFrame) -> DataFrame:
 def relink_after_plant_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the gppd feed to a stored copy of gppd and relink the units it can affect.
 
-    Returns the whole stored crosswalk, and whether this run `changed` each unit's links.
+    Returns the whole stored crosswalk, and whether this run `changed` each unit's links. A run that
+    finishes the work of a stopped one counts that one's changes as its own.
     """
     output = output or scratch_path(spark, "relinked")
     plants = Plants.load(spark, data_dir)
     crosswalk = KeyedTable(spark, f"{output}/crosswalk", [UNIT])
     gppd = KeyedTable(spark, f"{output}/gppd", ["gppd_plant_id"])
+    columns, ids = [*CROSSWALK, *RULE.columns], f"array({', '.join(TARGET_IDS)})"
     side_by_side(
         spark,
-        lambda: crosswalk.seed(lambda: plants.link().select(*CROSSWALK, *RULE.columns)),
+        # Each unit remembers the ids that it had with one version of gppd.
+        lambda: crosswalk.seed(lambda: plants.link().selectExpr(*columns, f"{ids} AS ids_then", "0 AS version")),
         lambda: gppd.seed(lambda: unchanged(plants.gppd.rows.withColumn("pos", F.col("pos").cast("decimal(21)")))),
     )
 
     old_rows = gppd.read()
     newer = newer_changes(read_table(spark, data_dir, GPPD_CHANGES).drop("received_at"), old_rows, "gppd_plant_id")
-    placed = newer.join(old_rows.groupBy("gppd_plant_id").agg(F.expr("min(pos) AS pos")), "gppd_plant_id", "left")
+    places = old_rows.where(_FROM_THE_REGISTRY).groupBy("gppd_plant_id").agg(F.expr("min(pos) AS pos"))
+    placed = newer.join(places, "gppd_plant_id", "left")
     new_rows = materialize(placed.withColumn("pos", F.expr(f"coalesce(pos, {_AFTER_ALL_ROWS} + change_id)")))
     kept_rows = lookup(old_rows, new_rows.select("gppd_plant_id"), ["gppd_plant_id"], "anti")
     updated = plants.gppd.with_rows(kept_rows.unionByName(new_rows).where("NOT is_delete"))
 
-    ids = f"array({', '.join(TARGET_IDS)})"
+    version = gppd.version()
+    ids_before = f"IF(version = {version}, ids_then, {ids})"
     affected = _affected_units(crosswalk.read(), plants, old_rows, new_rows)
-    affected = materialize(affected.selectExpr(UNIT, *RULE.columns, f"{ids} AS old_ids"))
-    relinked = plant_linker([plants.platts, updated]).link(affected)
-    updates = materialize(relinked.where(f"old_ids != {ids}").select(*CROSSWALK, *RULE.columns))
+    affected = affected.selectExpr(UNIT, *RULE.columns, f"{ids} AS stored_ids", f"{ids_before} AS ids_then")
+    targets = [plants.platts, updated]
+    affected, linker = side_by_side(spark, partial(materialize, affected), partial(plant_linker, targets))
+    relinked = linker.link(affected).where(f"stored_ids != {ids}")
     # The registry goes last: until it has taken the changes, a restart finds them new and redoes the rest.
-    crosswalk.upsert(updates)
+    crosswalk.upsert(relinked.selectExpr(*columns, "ids_then", f"{version} AS version"))
     gppd.upsert(new_rows)
-    marked = lookup(crosswalk.read(), updates.selectExpr(UNIT, "true AS updated"), [UNIT])
-    return marked.selectExpr(*CROSSWALK, "updated IS NOT NULL AS changed")
+    return crosswalk.read().selectExpr(*CROSSWALK, f"{ids} != {ids_before} AS changed")
 
 
 def _affected_units(links: DataFrame, plants: Plants, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
