@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +18,26 @@ from crossweave.files import Location
 from crossweave.functions.sql import other
 from crossweave.functions.text import without_accents
 from crossweave.operators.estimation import fit_level_weights
+from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.scoring import score_pairs
-from crossweave.scratch import measure
+from crossweave.scratch import Measured, materialize, measure
+from crossweave.sources.stored import replace_table
 
 FIELDS = ["name", "country", "fuel", "capacity"]
 
-# The vocabulary is bounded, since it becomes part of the model.
-MAX_WORDS = 500
 FREQUENT_SHARE = 0.002
 FREQUENT_LEAST = 3
 # A word tells records apart if pairs that differ in it match less often than this.
 TELLING_MATCH_RATE = 0.3
+SHORTEST_ABBREVIATION = 4
 
-_SIDES = ("", other(""))
 # Where the levels of the name score, and of the log ratio of the capacities, begin.
 _NAME_STEPS = (50, 65, 80, 86, 90, 91, 100)
 _CAPACITY_STEPS = (0.0001, 0.05, 0.12, 0.2, 0.4, 0.8)
 _LEVELS = {
     "name_level": len(_NAME_STEPS) + 3,  # missing, an abbreviation, then by score
     "words_level": 2,  # whether a telling word is on one side only
-    "country_level": 3,  # unknown, different, the same
+    "country_level": 4,  # unknown, different, spelled alike, the same
     "fuel_level": 3,
     "capacity_level": len(_CAPACITY_STEPS) + 2,  # unknown, then by ratio
 }
@@ -45,115 +45,158 @@ _LEVELS = {
 
 @dataclass(frozen=True)
 class Matcher:
-    frequent_words: list[str]
-    telling_words: list[str] = field(default_factory=list)
-    other_telling_words: list[str] = field(default_factory=list)
-    weights: dict[str, list[float]] = field(default_factory=dict)
+    """`vocabulary` is the table of every frequent `word`, and whether it `tells` on each side of a pair."""
+
+    vocabulary: DataFrame
+    weights: dict[str, list[float]]
 
     @classmethod
     def train(cls, labelled: DataFrame) -> Matcher:
         """Learn from pairs with a non-null `is_match`."""
-        pairs = measure(_simplified(labelled.select(*FIELDS, *map(other, FIELDS), "is_match"), _SIDES))
-        matcher = cls(_frequent_words(pairs.rows, pairs.count))
-        described = matcher._with_cores(pairs.rows, _SIDES)
-        matcher = matcher._with_telling_words(described)
-        return replace(matcher, weights=fit_level_weights(matcher._levels(described), _LEVELS, "is_match"))
+        pairs = measure(labelled.select(*FIELDS, *map(other, FIELDS), "is_match"))
+        names = materialize(_worded(_names_of(pairs.rows)))
+        frequent = _frequent_words(names, pairs.count).selectExpr("word", "array(false, false) AS tells")
+        vocabulary = materialize(_judged_words(frequent, _described(pairs.rows, _cores(names, frequent))))
+        levels = _levels(_described(pairs.rows, _cores(names, vocabulary)))
+        return cls(vocabulary, fit_level_weights(levels, _LEVELS, "is_match"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Matcher:
-        return cls(**json.loads(Location(spark, path).read_text()))
+        return cls(spark.read.parquet(f"{path}/words"), json.loads(Location(spark, f"{path}/weights.json").read_text()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Location(spark, path).write_text(json.dumps(asdict(self), indent=1))
+        """Write the model into the folder `path`."""
+        replace_table(self.vocabulary, f"{path}/words")
+        Location(spark, f"{path}/weights.json").write_text(json.dumps(self.weights, indent=1))
 
     def with_core(self, records: DataFrame) -> DataFrame:
         """Add `core`: a record's name without accents, numbers and frequent words, if it has others."""
-        return self._with_cores(_simplified(records, [""]), [""]).select(*records.columns, "core")
+        cores = _cores(_worded(records.select("name")), self.vocabulary)
+        return lookup(records, broadcast_if_small(cores.select("name", "core")), ["name"])
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add `match_probability`, which is never null."""
+        """Add `match_probability`, which is never null. `pairs` is read twice."""
         terms = (f"array({', '.join(f'{w}D' for w in weights)})[{name}]" for name, weights in self.weights.items())
-        levels = self._levels(self._with_cores(_simplified(pairs, _SIDES), _SIDES))
+        levels = _levels(_described(pairs, _cores(_worded(_names_of(pairs)), self.vocabulary)))
         return levels.selectExpr(*pairs.columns, f"1 / (1 + exp(-({' + '.join(terms)}))) AS match_probability")
 
-    def _with_cores(self, rows: DataFrame, sides: Sequence[str]) -> DataFrame:
-        def core(words: str) -> str:
-            is_rare = f"word NOT IN ({_listed(self.frequent_words)}) AND btrim(word, '0123456789') != ''"
-            kept = f"IF(exists({words}, word -> {is_rare}), filter({words}, word -> {is_rare}), {words})"
-            return f"IF(size({words}) > 0, concat_ws(' ', {kept}), NULL)"
-
-        return rows.selectExpr("*", *(f"{core(f'{side}words')} AS {side}core" for side in sides))
-
-    def _with_telling_words(self, pairs: DataFrame) -> Matcher:
-        """Each side starts from a word's overall rate but may differ: "2" is a unit here and a plant there."""
-        one_sided = "array(array_except(words, other_words), array_except(other_words, words))"
-        overall = "(count_if(is_match) + 0.5) / (count(*) + 1)"
-        rates = (f"(count_if(is_match AND side = {n}) + {overall}) / (count_if(side = {n}) + 1)" for n in (0, 1))
-        judged = (
-            pairs.where("core = other_core")
-            .selectExpr("is_match", f"posexplode({one_sided}) AS (side, extra)")
-            .selectExpr("*", "explode(extra) AS word")
-            .where(f"word IN ({_listed(self.frequent_words)})")
-            .groupBy("word")
-            .agg(F.expr(f"array({', '.join(rates)}) AS rates"))
-            .collect()
-        )
-        own, others = (sorted(row.word for row in judged if row.rates[side] < TELLING_MATCH_RATE) for side in (0, 1))
-        return replace(self, telling_words=own, other_telling_words=others)
-
-    def _levels(self, pairs: DataFrame) -> DataFrame:
-        def steps_passed(value: str, steps: Sequence[float]) -> str:
-            return " + ".join(f"int({value} >= {step})" for step in steps)
-
-        def either_way(test, column: str) -> str:
-            return f"({test(column, other(column))} OR {test(other(column), column)})"
-
-        def abbreviates(short: str, long: str) -> str:
-            return f"length({short}) >= 4 AND startswith(regexp_replace({long}, '(?<!^)[aeiouy ]', ''), {short})"
-
-        def names_the_same(a: str, b: str) -> str:
-            return rf"contains({a}, {b}) OR contains({a}, regexp_substr({b}, r'\p{{L}}{{6}}'))"
-
-        def has_alone(words: str, others: str, listed: Sequence[str]) -> str:
-            return f"exists({words}, word -> word IN ({_listed(listed)}) AND NOT array_contains({others}, word))"
-
-        return score_pairs(pairs, "core", "other_core", cleaned=True).selectExpr(
-            "*",
-            f"""CASE WHEN core IS NULL OR other_core IS NULL THEN 0
-                     WHEN score < 90 AND {either_way(abbreviates, "core")} THEN 1
-                     ELSE 2 + {steps_passed("score", _NAME_STEPS)} END AS name_level""",
-            f"""IF({has_alone("words", "other_words", self.telling_words)}
-                   OR {has_alone("other_words", "words", self.other_telling_words)}, 1, 0) AS words_level""",
-            f"""CASE WHEN land IS NULL OR other_land IS NULL THEN 0
-                     WHEN least(length(land), length(other_land)) <= 3 AND land != other_land THEN 0
-                     WHEN {either_way(names_the_same, "land")} THEN 2 ELSE 1 END AS country_level""",
-            "coalesce(1 + int(lower(trim(fuel)) = lower(trim(other_fuel))), 0) AS fuel_level",
-            "abs(ln(capacity) - ln(other_capacity)) AS log_ratio",
-            f"coalesce(1 + {steps_passed('log_ratio', _CAPACITY_STEPS)}, 0) AS capacity_level",
-        )
+
+def abbreviations(cores: DataFrame) -> DataFrame:
+    """The pairs of values of `core` of which the matcher takes the `short` one to abbreviate the `long` one."""
+    distinct = cores.select("core").where(f"length(core) >= {SHORTEST_ABBREVIATION}").distinct()
+    starts = (
+        distinct.selectExpr("core AS long", f"{_skeleton_sql('core')} AS skeleton")
+        .where(f"length(skeleton) >= {SHORTEST_ABBREVIATION}")
+        .selectExpr("*", f"explode(sequence({SHORTEST_ABBREVIATION}, length(skeleton))) AS size")
+        .selectExpr("xxhash64(long) AS long_hash", "xxhash64(left(skeleton, size)) AS short_hash")
+    )
+    for end in ("short", "long"):
+        spelled = distinct.selectExpr(f"xxhash64(core) AS {end}_hash", f"core AS {end}")
+        starts = lookup(starts, spelled, [f"{end}_hash"], "inner")
+    return starts.select("short", "long")
+
+
+def _skeleton_sql(core: str) -> str:
+    return f"regexp_replace({core}, '(?<!^)[aeiouy ]', '')"
 
 
-def _listed(words: Sequence[str]) -> str:
-    """Words hold only letters and digits. The empty one keeps an empty list valid SQL."""
-    return ", ".join(f"'{word}'" for word in ["", *words])
+def _names_of(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(name, other_name)) AS name")
 
 
-def _simplified(rows: DataFrame, sides: Sequence[str]) -> DataFrame:
-    """Add each side's `words`, and its country as `land`, in lower case and without accents."""
-    word = F.lit(r"[\p{L}\p{N}]+")
-    words = {f"{side}words": F.regexp_extract_all(without_accents(f"{side}name"), word, 0) for side in sides}
-    return rows.withColumns(words | {f"{side}land": without_accents(f"{side}country") for side in sides})
+def _worded(names: DataFrame) -> DataFrame:
+    """Each distinct `name` with its `words`, in lower case and without accents."""
+    words = F.regexp_extract_all(without_accents("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return names.distinct().withColumn("words", words)
 
 
-def _frequent_words(pairs: DataFrame, count: int) -> list[str]:
+def _frequent_words(names: DataFrame, n_pairs: int) -> DataFrame:
     """Words that come with many different others. One name in many pairs makes no word frequent."""
     longest_other = "array_max(transform(array_remove(words, word), w -> struct(length(w) AS size, w AS text))).text"
-    company = (
-        pairs.selectExpr("explode(array(words, other_words)) AS words")
-        .distinct()
-        .selectExpr("words", "explode(array_distinct(words)) AS word")
+    return (
+        names.selectExpr("words", "explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr(f"count(DISTINCT {longest_other}) AS company"))
-        .where(f"company >= {max(FREQUENT_LEAST, FREQUENT_SHARE * count)}")
+        .where(f"company >= {max(FREQUENT_LEAST, FREQUENT_SHARE * n_pairs)}")
+    )
+
+
+def _cores(names: DataFrame, vocabulary: DataFrame) -> Measured:
+    """Each name that has words with its `core`, its `frequent` words, and its `telling` ones for either side."""
+
+    def words_where(condition: str) -> str:
+        return f"concat_ws(' ', sort_array(collect_list(IF({condition}, struct(place, word), NULL))).word)"
+
+    is_rare = "tells IS NULL AND btrim(word, '0123456789') != ''"
+    words = names.selectExpr("name", "posexplode_outer(words) AS (place, word)").where("word IS NOT NULL")
+    return measure(
+        lookup(words, vocabulary, ["word"])
+        .groupBy("name")
+        .agg(
+            F.expr(f"coalesce(nullif({words_where(is_rare)}, ''), {words_where('true')}) AS core"),
+            F.expr(f"{words_where('tells IS NOT NULL')} AS frequent"),
+            *(F.expr(f"{words_where(f'tells[{side}]')} AS telling_{side}") for side in (0, 1)),
+        )
+    )
+
+
+def _described(pairs: DataFrame, cores: Measured) -> DataFrame:
+    table = broadcast_if_small(cores)
+    return lookup(lookup(pairs, table, ["name"]), table.toDF(*map(other, table.columns)), [other("name")])
+
+
+def _only_in_sql(words: str, others: str) -> str:
+    return f"array_remove(array_except(split({words}, ' '), split({others}, ' ')), '')"
+
+
+def _judged_words(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each side starts from a word's overall rate but may differ: "2" is a unit here and a plant there."""
+    one_sided = f"array({_only_in_sql('frequent', 'other_frequent')}, {_only_in_sql('other_frequent', 'frequent')})"
+    overall = "(count_if(is_match) + 0.5) / (count(*) + 1)"
+    rates = (f"(count_if(is_match AND side = {n}) + {overall}) / (count_if(side = {n}) + 1)" for n in (0, 1))
+    judged = (
+        pairs.where("core = other_core")
+        .selectExpr("is_match", f"posexplode({one_sided}) AS (side, extra)")
+        .selectExpr("*", "explode(extra) AS word")
+        .groupBy("word")
+        .agg(F.expr(f"array({', '.join(f'{rate} < {TELLING_MATCH_RATE}' for rate in rates)}) AS found"))
+    )
+    return frequent.join(judged, "word", "left").selectExpr("word", "coalesce(found, tells) AS tells")
+
+
+def _levels(pairs: DataFrame) -> DataFrame:
+    def steps_passed(value: str, steps: Sequence[float]) -> str:
+        return " + ".join(f"int({value} >= {step})" for step in steps)
+
+    def abbreviates(short: str, long: str) -> str:
+        return f"length({short}) >= {SHORTEST_ABBREVIATION} AND startswith({_skeleton_sql(long)}, {short})"
+
+    alone = f"{_only_in_sql('telling_0', 'other_frequent')} || {_only_in_sql('other_telling_1', 'frequent')}"
+    return _with_country_level(score_pairs(pairs, "core", "other_core", cleaned=True)).selectExpr(
+        "*",
+        f"""CASE WHEN core IS NULL OR other_core IS NULL THEN 0
+                 WHEN score < 90 AND ({abbreviates("core", "other_core")} OR {abbreviates("other_core", "core")}) THEN 1
+                 ELSE 2 + {steps_passed("score", _NAME_STEPS)} END AS name_level""",
+        f"IF(size({alone}) > 0, 1, 0) AS words_level",
+        "coalesce(1 + int(lower(trim(fuel)) = lower(trim(other_fuel))), 0) AS fuel_level",
+        "abs(ln(capacity) - ln(other_capacity)) AS log_ratio",
+        f"coalesce(1 + {steps_passed('log_ratio', _CAPACITY_STEPS)}, 0) AS capacity_level",
+    )
+
+
+def _with_country_level(pairs: DataFrame) -> DataFrame:
+    """A country is a name, a code, or a name with its code in brackets. A name and a bare code cannot be compared."""
+    code = r"r'(?:^|\()([a-z]{2,3})\)?$'"
+    for side in ("", other("")):
+        pairs = pairs.withColumn("written", F.trim(without_accents(f"{side}country"))).selectExpr(
+            "* EXCEPT (written)",
+            f"nullif(regexp_extract(written, {code}), '') AS {side}code",
+            f"nullif(trim(regexp_replace(written, {code}, '')), '') AS {side}land",
+        )
+    alike = """contains(land, other_land) OR contains(other_land, land)
+        OR 5 * levenshtein(land, other_land) <= greatest(length(land), length(other_land)) + 1"""
+    return pairs.selectExpr(
+        "*",
+        f"""CASE WHEN land = other_land OR code = other_code THEN 3 WHEN {alike} THEN 2
+                 WHEN land != other_land OR length(code) = length(other_code) THEN 1 ELSE 0 END AS country_level""",
     )
-    return sorted(row.word for row in company.orderBy(F.desc("company"), "word").limit(MAX_WORDS).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossweave.functions.sql import other
 from crossweave.operators.estimation import fit_agreement_weights
 from crossweave.operators.joins import lookup, spread_join
-from crossweave.operators.matcher import FIELDS, Matcher
+from crossweave.operators.matcher import FIELDS, Matcher, abbreviations
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
@@ -79,8 +79,9 @@ def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Map each unit to the gppd plant that the model finds likeliest, if that is more likely than not.
 
-    A unit is compared with the plants of a similar core name. Of the plants that share a name,
-    country and fuel, those nearest in capacity and the first one stand for the rest.
+    A unit is compared with the plants whose core name is similar to its own, or where one abbreviates
+    the other. Of the plants that share a name, country and fuel, those nearest in the ratio of their
+    capacities stand for the rest, with the first one that has a capacity and the first that has none.
     """
     entso, gppd = (load_registry(spark, data_dir, layout) for layout in (ENTSO, GPPD))
     matcher, units, plants = side_by_side(
@@ -89,7 +90,7 @@ def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | No
         lambda: materialize(_records(entso.deduplicated())),
         lambda: materialize(keep_first(_records(gppd.identified()), FIELDS, ["pos"])),
     )
-    scored = matcher.score(_candidates(matcher, units, plants).repartition(shuffle_tasks(spark)))
+    scored = matcher.score(materialize(_candidates(matcher, units, plants).repartition(shuffle_tasks(spark))))
     best = keep_first(scored.selectExpr("*", "-match_probability AS doubt"), FIELDS, ["doubt", "other_pos"])
     links = lookup(units, best.where("match_probability >= 0.5"), FIELDS).selectExpr(
         "record_id AS entso_unit_id", "other_record_id AS gppd_plant_id", "match_probability"
@@ -104,11 +105,25 @@ def _records(registry: Registry) -> DataFrame:
 def _candidates(matcher: Matcher, units: DataFrame, plants: DataFrame) -> DataFrame:
     description = ["name", "country", "fuel"]
     partner = [*map(other, description)]
-    cores = (matcher.with_core(records.select(description).distinct()) for records in (units, plants))
-    similar = materialize(similar_pairs(*cores, "core", CANDIDATE_CUTOFF).select(*description, *partner))
-    asked = spread_join(units.select(FIELDS).distinct(), similar, description)
+    both = units.selectExpr(*description, "true AS is_unit").union(plants.selectExpr(*description, "false"))
+    cores = materialize(matcher.with_core(both.distinct()))
+    of_units, of_plants = (cores.where(side).drop("is_unit") for side in ("is_unit", "NOT is_unit"))
 
-    nearest = nearby_values(asked, plants.withColumnsRenamed(dict(zip(description, partner))), partner, "capacity")
-    first = keep_first(plants, description, ["pos"])
+    def abbreviated() -> DataFrame:
+        ends = materialize(abbreviations(cores).selectExpr("stack(2, short, long, long, short) AS (core, other_core)"))
+        halves = materialize(spread_join(of_units, ends, ["core"]))
+        return spread_join(halves, of_plants.toDF(*map(other, of_plants.columns)), ["other_core"])
+
+    alike = side_by_side(
+        units.sparkSession, lambda: similar_pairs(of_units, of_plants, "core", CANDIDATE_CUTOFF), abbreviated
+    )
+    named = materialize(DataFrame.union(*(pairs.select(*description, *partner) for pairs in alike)).distinct())
+    asked = spread_join(units.select(FIELDS).distinct(), named, description)
+
+    scaled_units, scaled_plants = (rows.selectExpr("*", "ln(capacity) AS scale") for rows in (asked, plants))
+    offered = scaled_plants.withColumnsRenamed(dict(zip(description, partner)))
+    nearest = nearby_values(scaled_units, offered, partner, "scale").drop("gap", "scale", other("scale"))
+    marked = plants.selectExpr("*", "ln(capacity) IS NULL AS unknown")
+    first = keep_first(marked, [*description, "unknown"], ["pos"]).drop("unknown")
     earliest = lookup(asked, first.toDF(*map(other, first.columns)), partner, "inner")
-    return nearest.drop("gap").unionByName(earliest).distinct()
+    return nearest.unionByName(earliest).distinct()
