@@ -1,6 +1,7 @@
 """Record linkage on Spark: crosswalks between registries that share no common id."""
 
 from crossweave.functions.overlap import contains_either
+from crossweave.operators.best_pairs import top_matches
 from crossweave.operators.bridge import Bridge
 from crossweave.operators.canonicalize import canonicalize
 from crossweave.operators.containment import MatchRule, containment_join, match_pairs, match_targets
@@ -9,7 +10,7 @@ from crossweave.operators.ranking import keep_first, top_k
 from crossweave.operators.registry import Registry
 from crossweave.operators.reports import source_counts, unmatched, unmatched_counts
 from crossweave.operators.scoring import score_pairs
-from crossweave.operators.similarity import similar_pairs, top_matches
+from crossweave.operators.similarity import similar_pairs
 from crossweave.operators.values import fill_missing, rewrite_values
 from crossweave.plans.linking import LinkRun, run_linkage
 from crossweave.plans.plants import link_plants

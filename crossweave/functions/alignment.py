@@ -9,8 +9,10 @@ from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# From this length on, one whole-text comparison is cheaper with bit vectors than in a batch.
+# From this length on, whole texts are compared 64 characters at a time, with bit vectors.
 BIT_VECTOR_LENGTH = 80
+# About the most characters of one side that are compared at once.
+BATCH_CHARACTERS = 1 << 21
 
 
 def ratios(first: np.ndarray, second: np.ndarray, windowed: np.ndarray) -> np.ndarray:
@@ -25,15 +27,17 @@ def ratios(first: np.ndarray, second: np.ndarray, windowed: np.ndarray) -> np.nd
     m, n = np.sort(lengths, axis=0)
 
     result = np.zeros(len(first))
-    singly = ~windowed & (m >= BIT_VECTOR_LENGTH)
-    for pair in np.flatnonzero(singly):
-        result[pair] = 200 * _common_length(long[pair], short[pair]) / (m[pair] + n[pair])
-    batched = np.flatnonzero((m > 0) & ~singly)
-    for _, same_shape in pd.Series(batched).groupby([_size_class(m[batched]), _size_class(n[batched])]):
-        pairs = same_shape.to_numpy()
-        entry = _comb(short[pairs], long[pairs])
-        whole = 200 * (entry < 0).sum(axis=0) / (m[pairs] + n[pairs])
-        result[pairs] = np.where(windowed[pairs], _best_window(entry, m[pairs], n[pairs]), whole)
+    filled = np.flatnonzero(m > 0)
+    shapes = [(~windowed & (m >= BIT_VECTOR_LENGTH))[filled], _size_class(m[filled]), _size_class(n[filled])]
+    for (by_bits, *_), same_shape in pd.Series(filled).groupby(shapes):
+        step = max(1, BATCH_CHARACTERS // n[same_shape].max())
+        for pairs in np.split(same_shape.to_numpy(), range(step, len(same_shape), step)):
+            if by_bits:
+                result[pairs] = 200 * _common_lengths(short[pairs], long[pairs]) / (m[pairs] + n[pairs])
+                continue
+            entry = _comb(short[pairs], long[pairs])
+            whole = 200 * (entry < 0).sum(axis=0) / (m[pairs] + n[pairs])
+            result[pairs] = np.where(windowed[pairs], _best_window(entry, m[pairs], n[pairs]), whole)
     return np.rint(result).astype(np.int32)
 
 
@@ -78,17 +82,32 @@ def _best_window(entry: np.ndarray, m: np.ndarray, n: np.ndarray) -> np.ndarray:
     return (200 * common / (m + np.clip(n - position, 0, m))).max(axis=0)
 
 
-def _common_length(first: str, second: str) -> int:
-    """Bit-parallel subsequence length (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004)."""
-    codes = np.frombuffer(first.encode("utf-32-le"), np.uint32)
-    places = {
-        letter: int.from_bytes(np.packbits(codes == ord(letter), bitorder="little"), "little") for letter in set(second)
-    }
-    everywhere = unused = (1 << len(first)) - 1
-    for letter in second:
-        matched = unused & places[letter]
-        unused = (unused + matched | unused - matched) & everywhere
-    return len(first) - unused.bit_count()
+def _common_lengths(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """Bit-parallel subsequence lengths (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
+
+    Each machine word of a long text lags one letter behind the word before it, whose carry it needs.
+    So one step advances all words of all pairs.
+    """
+    rows, columns = _code_points(short), _code_points(long)
+    owners, places = np.arange(len(short)) << 21, np.arange(len(columns), dtype=np.uint64)[:, None]
+    letters, slots = np.unique(columns + owners, return_inverse=True)
+    words, absent = -(-len(columns) // 64), len(letters)
+    masks = np.zeros((absent + 1, words), np.uint64)
+    bits = (columns > 0).astype(np.uint64) << places % 64
+    np.bitwise_or.at(masks, (slots.reshape(columns.shape), places // 64), bits)
+    sought = np.searchsorted(letters, rows + owners)
+    sought[np.append(letters, -1)[sought] != rows + owners] = absent
+    sought = np.pad(sought, ((words - 1, words - 1), (0, 0)), constant_values=absent)
+
+    carry, word = np.zeros((words, len(short)), np.uint64), np.arange(words)[:, None]
+    unused = ~carry
+    for step in range(len(rows) + words - 1):
+        matches = masks[sought[step : step + words][::-1], word]
+        partial = unused + (unused & matches)
+        total = partial + carry
+        carry[1:] = ((partial < unused) | (total < partial))[:-1]
+        unused = total | unused & ~matches
+    return np.bitwise_count(~unused).sum(axis=0, dtype=np.int64)
 
 
 def _ratio_batch(first: pd.Series, second: pd.Series, windowed: pd.Series) -> pd.Series:

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from crossweave.functions.signatures import shortest_uncovered, tolerance
 from crossweave.functions.text import sorted_words_sql
 
+# Length of the runs of characters by which two long names are compared before they are scored.
+GRAM = 4
+
 
 @dataclass(frozen=True)
 class LeastRatios:
@@ -50,6 +53,34 @@ def needles_sql(ratios: LeastRatios, cover_long: bool) -> str:
     return f"IF(_length = 0, {none}, concat({', '.join([none, *families])}))"
 
 
+def long_grams_sql(ratios: LeastRatios) -> str:
+    """SQL for the hashed runs of `GRAM` characters of a long name: `every` one, and those `in_words`.
+
+    The second kind is the same whatever the order of the words. A name that signatures cover gets null.
+    """
+    gram = f"substring(' ' || _clean || ' ', at, {GRAM})"
+    every = f"sequence(1, _length + {3 - GRAM})"
+    in_words = f"filter({every}, at -> NOT contains(substring(_clean, at, {GRAM - 2}), ' '))"
+    hashed = "array_distinct(transform({}, at -> hash({})))"
+    grams = f"struct({hashed.format(every, gram)} AS every, {hashed.format(in_words, gram)} AS in_words)"
+    return f"IF(_length >= {max(shortest_uncovered(ratios.whole), GRAM)}, {grams}, NULL)"
+
+
+def may_be_close_sql(ratios: LeastRatios) -> str:
+    """SQL that is false only if two long names are too many edits apart, as written and with their words moved.
+
+    One inserted or deleted character changes at most `2 * GRAM - 1` runs.
+    """
+
+    def within(kind: str, ratio: int) -> str:
+        a, b = f"_grams.{kind}", f"other__grams.{kind}"
+        differing = f"array_size({a}) + array_size({b}) - 2 * array_size(array_intersect({a}, {b}))"
+        return f"{differing} <= {2 * GRAM - 1} * ({tolerance(ratio)} * (_length + other__length) DIV 200)"
+
+    by_words = within("in_words", ratios.words) if ratios.words else "false"
+    return f"coalesce({within('every', ratios.whole)} OR {by_words}, true)"
+
+
 _LIKE_LENGTH = ("2 * _length DIV 3", "3 * _length DIV 2")
 
 # For the shared words to nearly make up a name, its other words must fit into its slack. So a word

@@ -14,11 +14,17 @@ ENTRY = 0  # the dictionary holds it at position `value`
 SIMILAR = 1  # it scores `value` against the name `other`
 HELD = 2  # the target numbered `other` holds it at position `value`
 
-MOVE_SCHEMA = "target long, name long, moved_to long"
+OUTCOME_COLUMNS = ["target", "name", "moved_to", "earliest", "bar_score", "bar_pos"]
+OUTCOME_SCHEMA = ", ".join(f"{name} long" for name in OUTCOME_COLUMNS)
 
 
 def replay(facts: pd.DataFrame, limit: int) -> pd.DataFrame:
-    """Where the rows that hold each name end up, for the names whose rows move."""
+    """What becomes of each name that ever holds rows in a target.
+
+    Its first rows end up under `moved_to`, and `earliest` is the lowest position that it ever holds.
+    If it is an entry that always filled its places, the bar is the worst row that ever took one:
+    no row behind that could have changed anything. Otherwise the bar's score is 0.
+    """
 
     def of_kind(kind: int, ascending: bool = True) -> list[list[int]]:
         chosen = facts[facts["kind"] == kind].sort_values("value", ascending=ascending)
@@ -32,26 +38,33 @@ def replay(facts: pd.DataFrame, limit: int) -> pd.DataFrame:
     for name, target, position in of_kind(HELD):
         targets[target][name].append(position)
 
-    moves = []
+    outcomes = []
     for target, positions in targets.items():
         origins = {name: [name] for name in positions}
+        earliest, bars = {name: held[0] for name, held in positions.items()}, {}
         for entry in entries:
-            claimed = _best_names(similar[entry].values(), positions, limit) - {entry}
-            for name in claimed:
+            best = _best_rows(similar[entry], positions, limit)
+            bar = best[-1][:2] if len(best) == limit else (0, 0)
+            bars[entry] = max(bar, bars.get(entry, bar))
+            for name in {name for _, _, name in best} - {entry}:
                 positions[entry] = sorted(positions[entry] + positions.pop(name))[:limit]
+                earliest[entry] = min(positions[entry][0], earliest.get(entry, positions[entry][0]))
                 smaller, larger = sorted((origins.pop(name), origins.get(entry, [])), key=len)
                 larger.extend(smaller)
                 origins[entry] = larger
-        moves += [(target, origin, name) for name, held in origins.items() for origin in held if origin != name]
-    return pd.DataFrame(moves, columns=["target", "name", "moved_to"], dtype="int64")
+        homes = {origin: name for name, held in origins.items() for origin in held}
+        for name, position in earliest.items():
+            minus_score, bar_pos = bars.get(name, (0, 0))
+            outcomes.append((target, name, homes.get(name, name), position, -minus_score, bar_pos))
+    return pd.DataFrame(outcomes, columns=OUTCOME_COLUMNS, dtype="int64")
 
 
-def _best_names(tiers, positions: dict[int, list[int]], limit: int) -> set[int]:
-    """The names of the best `limit` rows, given the candidate names by falling score."""
+def _best_rows(tiers: dict[int, list[int]], positions: dict[int, list[int]], limit: int) -> list[tuple[int, int, int]]:
+    """Minus the score, the position and the name of the best `limit` rows, given the names by falling score."""
     best = []
-    for names in tiers:
-        rows = [(position, name) for name in names for position in positions.get(name, ())]
+    for score, names in tiers.items():
+        rows = [(-score, position, name) for name in names for position in positions.get(name, ())]
         best += nsmallest(limit - len(best), rows)
         if len(best) == limit:
             break
-    return {name for _, name in best}
+    return best

@@ -17,18 +17,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.replay import ENTRY, HELD, MOVE_SCHEMA, SIMILAR, replay
+from crossweave.functions.replay import ENTRY, HELD, OUTCOME_SCHEMA, SIMILAR, replay
 from crossweave.functions.sql import quoted
+from crossweave.operators.best_pairs import DEFAULT_LIMIT, top_matches
 from crossweave.operators.components import Components, in_bundles, oversize_components
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import top_k
 from crossweave.operators.registry import Registry, stack
-from crossweave.operators.similarity import DEFAULT_CUTOFF, DEFAULT_LIMIT, similar_pairs, top_matches
+from crossweave.operators.similarity import DEFAULT_CUTOFF, similar_pairs
 from crossweave.operators.values import rewrite_values
-from crossweave.scratch import materialize, measure
+from crossweave.scratch import materialize, measure, release
 from crossweave.settings import task_rows
 
 Mode = Literal["sequential", "snapshot"]
+# In a family too large for a task, an entry is first tried with this many names for each of its places.
+NAMES_PER_PLACE = 3
 
 
 def canonicalize(
@@ -90,16 +93,16 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
         .groupBy("spelling")
         .agg(F.expr("collect_list(head) AS heads"), F.expr("count_if(head IS NULL) AS n_entries"))
         .selectExpr("*", "monotonically_increasing_id() AS name"),
-        entries="coalesce(sum(n_entries), 0)",
+        facts="coalesce(sum(n_entries + size(heads)), 0)",
     )
     spellings = names.rows.select("name", "spelling")
     claimers = names.rows.where("n_entries > 0").select("name", "spelling")
-    entries = dictionary.join(claimers, "spelling").selectExpr("name", "bigint(pos) AS pos")
+    entries = lookup(dictionary, claimers, ["spelling"], "inner").selectExpr("name", "bigint(pos) AS pos")
     scored = similar_pairs(claimers, spellings, "spelling", cutoff)
     similar = scored.selectExpr("name", "other_name AS partner", "score")
     held = names.rows.selectExpr("name AS origin", "name", "inline(heads)")
 
-    moved = _replay_all(entries, names.figures["entries"], similar, held, limit).where("origin != name")
+    moved = _replay_all(entries, names.figures["facts"], similar, held, limit).where("origin != name")
     return (
         moved.select("target", "origin", "name")
         .distinct()
@@ -109,42 +112,94 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     )
 
 
-def _replay_all(entries: DataFrame, n_entries: int, similar: DataFrame, held: DataFrame, limit: int) -> DataFrame:
-    """`held` with each `name` as it is after all entries.
+def _replay_all(entries: DataFrame, n_facts: int, similar: DataFrame, held: DataFrame, limit: int) -> DataFrame:
+    """`held` with each `name` as it is after all entries. `n_facts` bounds the entries and held rows together.
 
     One pass does all families that fit into a task. A generic name can tie together a family that
-    does not; of such a family a pass does only the earliest entries. The names they use up drop
-    out, which tends to break the family apart, and the next pass goes on from the stored state.
+    does not, and it is then parted from the names that it never claims. If a family is still too large,
+    a pass does only its earliest entries, and the next one goes on from the stored state.
     """
     settled = []
     while True:
         graph = measure(similar)
-        size = n_entries + graph.count
+        size = n_facts + graph.count
         families = Components(graph.rows.select("name", "partner"))
-        horizons = _horizons(entries, graph.rows, families, size)
+        horizons = _horizons(entries, graph.rows, held, families, size, limit)
         if horizons is None:
-            return reduce(DataFrame.union, settled, _replay(entries, graph.rows, held, families, size, limit))
+            outcomes = _replay(entries, graph.rows, held, families, size, limit)
+        else:
+            outcomes = _replay_on_best_scores(entries, graph.rows, held, size, limit)
+        if outcomes is not None:
+            return reduce(DataFrame.union, settled, _moved(held, outcomes))
 
         planned = lookup(families.label(entries, "name"), horizons, ["component"])
         is_due = "horizon IS NULL OR pos < horizon OR pos = first_pos"
         due = materialize(planned.where(is_due).selectExpr("name", "pos", "horizon <=> pos AS alone"))
         needed = materialize(_needed_scores(due, graph.rows, held, limit))
-        held = materialize(_replay(due, needed, held, families, size, limit))
+        after = materialize(_moved(held, _replay(due, needed, held, families, size, limit)))
 
-        waiting = measure(planned.where(f"NOT ({is_due})").select("name", "pos"))
-        entries, n_entries = waiting.rows, waiting.count
-        in_use = held.select("name").union(entries.select("name")).distinct().toDF("partner")
+        spent = (entries, similar, held, graph.rows, horizons, due, needed, after)
+        entries = materialize(planned.where(f"NOT ({is_due})").select("name", "pos"))
+        in_use = after.select("name").union(entries.select("name")).distinct().toDF("partner")
         similar = lookup(graph.rows, entries.select("name").distinct(), ["name"], "semi")
         similar = materialize(lookup(similar, in_use, ["partner"], "semi"))
         claimable = similar.selectExpr("partner AS name").distinct()
-        settled.append(lookup(held, claimable, ["name"], "anti"))
-        held = lookup(held, claimable, ["name"], "semi")
+        settled.append(materialize(lookup(after, claimable, ["name"], "anti")))
+        held = materialize(lookup(after, claimable, ["name"], "semi"))
+        families.release()
+        release(*spent)
 
 
-def _horizons(entries: DataFrame, similar: DataFrame, families: Components, size: int) -> DataFrame | None:
+def _replay_on_best_scores(
+    entries: DataFrame, similar: DataFrame, held: DataFrame, size: int, limit: int
+) -> DataFrame | None:
+    """The outcomes from few of each entry's scores, with proof that the others change nothing; None if too many count.
+
+    A score that was left out is harmless if its name never held a row ahead of the entry's bar. When
+    all are, each entry in turn took the rows that it would have taken among all. Else more are tried.
+    """
+    first_rows = held.groupBy(F.col("name").alias("partner"), "target").agg(F.expr("min(pos) AS pos"))
+    depth, by_rank = NAMES_PER_PLACE * limit, [F.desc("score"), "pos"]
+    selective = similar.groupBy("name").count().where(f"count <= {depth}")
+    tried = lookup(similar, selective, ["name"], "semi").union(similar.where("name = partner"))
+    doubtful = lookup(similar, first_rows, ["partner"], "inner")
+    while True:
+        more = top_k(doubtful, ["name", "target"], by_rank, depth).select(similar.columns)
+        tried, spent = materialize(tried.union(more).distinct()), tried
+        release(spent, doubtful)
+        families = Components(tried.select("name", "partner"))
+        if oversize_components(_load(entries, tried, held, families, limit), size) is not None:
+            families.release()
+            release(tried)
+            return None
+        outcomes = materialize(_replay(entries, tried, held, families, size, limit))
+        families.release()
+        ever_held = first_rows.union(outcomes.select("name", "target", "earliest"))
+        earliest = ever_held.groupBy("partner", "target").agg(F.expr("min(pos) AS pos"))
+        left_out = lookup(similar.join(tried, ["name", "partner"], "anti"), earliest, ["partner"], "inner")
+        judged = lookup(left_out, outcomes.select("name", "target", "bar_score", "bar_pos"), ["name", "target"])
+        unproven = measure(judged.where("score > coalesce(bar_score, 0) OR score = bar_score AND pos < bar_pos"))
+        if not unproven.count:
+            return outcomes
+        release(outcomes)
+        doubtful, depth = unproven.rows, 4 * depth
+
+
+def _load(entries: DataFrame, similar: DataFrame, held: DataFrame, families: Components, limit: int) -> DataFrame:
+    """A row for each entry, score and held row of a replay, with its `component` and the first `pos` that needs it."""
+    scores = lookup(similar, entries.groupBy("name").agg(F.expr("min(pos) AS pos")), ["name"], "inner")
+    reached = scores.groupBy(F.col("partner").alias("name")).agg(F.expr("min(pos) AS pos"))
+    rows = lookup(top_k(held, ["name", "target"], ["pos"], limit).select("name"), reached, ["name"], "inner")
+    return families.label(entries.union(scores.select("name", "pos")).union(rows), "name")
+
+
+def _horizons(
+    entries: DataFrame, similar: DataFrame, held: DataFrame, families: Components, size: int, limit: int
+) -> DataFrame | None:
     """For each family too large for a task, its `first_pos` and a `horizon` before which its entries fit."""
-    first_entry = entries.groupBy("name").agg(F.expr("min(pos) AS pos"))
-    load = families.label(entries.union(lookup(similar.select("name"), first_entry, ["name"], "inner")), "name")
+    if size <= task_rows(entries.sparkSession):
+        return None
+    load = _load(entries, similar, held, families, limit)
     oversize = oversize_components(load, size)
     if oversize is None:
         return None
@@ -181,7 +236,11 @@ def _replay(
         .union(top_k(in_reach, ["name", "target"], ["pos"], limit).selectExpr(str(HELD), "name", "target", "pos"))
     )
     bundles = in_bundles(families.label(facts, "name"), size)
-    moves = bundles.applyInPandas(lambda bundle: replay(bundle, limit), MOVE_SCHEMA)
+    return bundles.applyInPandas(lambda bundle: replay(bundle, limit), OUTCOME_SCHEMA)
+
+
+def _moved(held: DataFrame, outcomes: DataFrame) -> DataFrame:
+    moves = outcomes.where("moved_to != name").select("target", "name", "moved_to")
     return lookup(held, moves, ["target", "name"]).selectExpr(
         "origin", "coalesce(moved_to, name) AS name", "target", "pos"
     )

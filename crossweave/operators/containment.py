@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from crossweave.functions.overlap import Case, contains_sql, fold_sql, overlaps_sql
+from crossweave.functions.overlap import Case, contains_either, contains_sql, fold_sql, overlaps_sql
 from crossweave.functions.sql import filled, other, quoted
 from crossweave.operators.candidates import Blocks
 from crossweave.operators.grams import Needles, Texts
@@ -108,6 +108,18 @@ def match_pairs(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame
     return OverlapIndex.pairs(*_index_both(left, right, rule))
 
 
+def pairs_by_key(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
+    """`match_pairs` for a rule whose `equal` columns already leave few pairs, so that no index is needed."""
+    keys = [f"{quoted(name)} AS _equal_{index}" for index, name in enumerate(rule.equal)]
+    left, right = (rows.where(filled(rule.columns)) for rows in (left, right))
+    renamed = right.selectExpr(*(f"{quoted(name)} AS {quoted(other(name))}" for name in right.columns), *keys)
+    on = renamed.columns[len(right.columns) :]
+    pairs = spread_join(left.selectExpr("*", *keys), renamed, on).drop(*on)
+    for name in rule.overlap:
+        pairs = pairs.where(contains_either(name, other(name), rule.wildcards, rule.case))
+    return pairs
+
+
 def containments(left: DataFrame, right: DataFrame, rule: MatchRule) -> DataFrame:
     """`OverlapIndex.containments` for two tables of distinct values."""
     return OverlapIndex.containments(*_index_both(left, right, rule))

@@ -4,7 +4,8 @@ A name score has few ways to reach a cutoff, and each has a join that cannot mis
 
 - the names are a few edits apart, as written or with their words sorted: they share a signature;
 - one name nearly lies inside the other, or nearly all of its words do: a piece or a word of it
-  lies there exactly, which the substring index finds. Names too long for signatures go this way too.
+  lies there exactly, which the substring index finds. Names too long for signatures go this way too,
+  and must then pass a count of their shared runs of letters.
 
 Only the pairs that meet in one of these joins are scored. The result is exact for any cutoff, but
 the joins lose their edge below 87, where one shared word is enough for a pair.
@@ -20,22 +21,19 @@ from math import prod
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from crossweave.functions import signatures
-from crossweave.functions.needles import LeastRatios, forms_sql, needles_sql
+from crossweave.functions.needles import LeastRatios, forms_sql, long_grams_sql, may_be_close_sql, needles_sql
 from crossweave.functions.sql import filled, other, quoted
 from crossweave.functions.text import clean_name_sql
 from crossweave.operators.candidates import Blocks, fetch_pairs, numbered
 from crossweave.operators.grams import Needles, Texts
 from crossweave.operators.joins import probe_join
-from crossweave.operators.ranking import top_k
 from crossweave.operators.scoring import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT, score_pairs
 from crossweave.scratch import side_by_side
 from crossweave.settings import shuffle_tasks
 
 DEFAULT_CUTOFF = 90
-DEFAULT_LIMIT = 5
 
 # The size of a signature or a needle in a join, less its text.
 _ROW_BYTES = 56
@@ -63,27 +61,6 @@ def similar_pairs(
     return left_index.pairs(right_index, where)
 
 
-def top_matches(
-    names: DataFrame, rows: DataFrame, on: str, cutoff: int = DEFAULT_CUTOFF, limit: int = DEFAULT_LIMIT
-) -> DataFrame:
-    """For each of the distinct `names`, the `limit` best `rows` of each `registry`; ties go to the lower `pos`.
-
-    The result has the columns of `names`, `registry`, `match_rank`, `target_pos`, `target_name`
-    and `score`.
-    """
-    group = [quoted(on), "registry"]
-    heads = top_k(rows.select(*group, "pos"), group, ["pos"], limit)
-    offered = heads.groupBy(group).agg(F.expr("collect_list(pos) AS positions"))
-    matches = similar_pairs(names, offered, on, cutoff).selectExpr(
-        *map(quoted, names.columns),
-        "other_registry AS registry",
-        "explode(other_positions) AS target_pos",
-        f"{quoted(other(on))} AS target_name",
-        "score",
-    )
-    return top_k(matches, group, [F.desc("score"), "target_pos"], limit, "match_rank")
-
-
 class NameIndex:
     """One side of a similarity join, stored with its cleaned names and their needles.
 
@@ -111,6 +88,7 @@ class NameIndex:
                 *map(quoted, [*rows.columns, "_clean", "_length", "_word_forms"]),
                 f"{self._blocks.key_sql()} AS _block",
                 f"{needles_sql(self._ratios, cover_long=side == 'left')} AS _needles",
+                f"{long_grams_sql(self._ratios)} AS _grams",
             )
         )
         self._names = numbered(
@@ -125,10 +103,16 @@ class NameIndex:
             "number",
             "needle.shortest",
             "needle.longest",
+            "needle.among_long",
             "get(needle.parts, 0) AS first_part",
         )
         self._needles = Needles(needles, self._names.count, self._names.figures["needle_bytes"])
 
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows that can have a partner."""
+        return self._names.rows.select(*map(quoted, self._columns))
+
     def pairs(self, right: NameIndex, where: Column | None = None) -> DataFrame:
         """The result of `similar_pairs` for this left side and `right`."""
         if (self._side, right._side, self._ratios) != ("left", "right", right._ratios):
@@ -136,6 +120,7 @@ class NameIndex:
         self._blocks.check_comparable(right._blocks)
         candidates = self._few_edits_from(right).union(self._held_by(right)).union(right._held_by(self))
         pairs = fetch_pairs(candidates, self._names, right._names)
+        pairs = pairs.where(f"IF(_only_as_long, {may_be_close_sql(self._ratios)}, true)")
         for name in self._blocks.types:
             pairs = pairs.where(f"{quoted(name)} = {quoted(other(name))}")
         scored = score_pairs(pairs if where is None else pairs.where(where), "_clean", other("_clean"), cleaned=True)
@@ -147,7 +132,7 @@ class NameIndex:
         return (
             probe_join(probes, right._signatures(), self._names.figures["signature_bytes"])
             .where("200 * greatest(bit_count(tally ^ left_tally), abs(length - a)) <= tolerance * (length + a)")
-            .selectExpr("left_row", "row_id AS right_row")
+            .selectExpr("left_row", "row_id AS right_row", "false AS _only_as_long")
         )
 
     def _signatures(self) -> DataFrame:
@@ -175,7 +160,7 @@ class NameIndex:
         )
         verify = "_length BETWEEN shortest AND longest AND contains(_text, first_part)"
         held = self._needles.found_in(Texts(texts, "text_id", partners._names.count), verify)
-        return held.select("left_row", "right_row")
+        return held.select("left_row", "right_row", "among_long")
 
 
 def _least_ratios(cutoff: int) -> LeastRatios:

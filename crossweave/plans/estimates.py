@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.functions.text import clean_name
-from crossweave.operators.joins import lookup
+from crossweave.operators.containment import match_pairs, pairs_by_key
+from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.lookalikes import lookalike_pairs
 from crossweave.operators.registry import per_registry, stack
-from crossweave.plans.fuzzy import overlapping_and_similar
-from crossweave.plans.plants import RULE, Plants
+from crossweave.plans.fuzzy import most_similar
+from crossweave.plans.plants import COUNTRY_RULE, RULE, Plants
 from crossweave.scratch import materialize, measure
 from crossweave.sources.tables import ENTSO, GPPD, read_table
 
@@ -51,23 +53,21 @@ def approx_registry_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_match_rate(spark: SparkSession, data_dir: str, sample_units: int = SAMPLE_UNITS) -> DataFrame:
     """From a sample of units: the share that will match each target, and what fuzzy names could add.
 
-    The sample is drawn by a hash of the unit id and matched against the whole targets.
+    The sample is drawn by a hash of the unit id and matched against all target rows of its countries
+    and fuels. Only units without a direct match are searched for by score.
     """
     plants = Plants.load(spark, data_dir)
     units = measure(plants.units.select("entso_unit_id", *RULE.columns))
     drawn = units.rows.orderBy(F.xxhash64("entso_unit_id"), "entso_unit_id").limit(sample_units)
     sample = materialize(drawn.groupBy(RULE.columns).count())
-    targets = materialize(stack(plants.targets, RULE.columns).select("registry", *RULE.columns).distinct())
+    targets = materialize(_within_reach(stack(plants.targets, RULE.columns), sample))
 
     def found(pairs: DataFrame, directly: bool) -> DataFrame:
-        return pairs.selectExpr("other_registry AS registry", *sample.columns, f"{directly} AS direct")
+        return pairs.selectExpr("other_registry AS registry", *sample.columns, f"{directly} AS direct").distinct()
 
-    overlapping, similar = overlapping_and_similar(sample, targets)
+    direct = materialize(found(match_pairs(sample, targets, RULE), directly=True))
     totals = (
-        found(overlapping, directly=True)
-        .union(found(similar, directly=False))
-        .groupBy("registry", *sample.columns)
-        .agg(F.expr("bool_or(direct) AS direct"))
+        direct.union(found(most_similar(sample, direct, targets, plants.targets), directly=False))
         .groupBy("registry")
         .agg(F.expr("sum(IF(direct, count, 0)) AS direct"), F.expr("sum(IF(direct, 0, count)) AS fuzzy_extra"))
     )
@@ -77,3 +77,11 @@ def estimate_match_rate(spark: SparkSession, data_dir: str, sample_units: int =
         f"{units.count}L AS n_units",
         *(f"try_divide(coalesce({name}, 0), {size}) AS {name}_rate" for name in ("direct", "fuzzy_extra")),
     )
+
+
+def _within_reach(targets: DataFrame, sample: DataFrame) -> DataFrame:
+    """The distinct descriptions of `targets` whose country and fuel fit some unit of the sample."""
+    rule = replace(COUNTRY_RULE, equal=RULE.equal)
+    blocks = (rows.select(rule.columns).distinct() for rows in (targets, sample))
+    fitting = measure(pairs_by_key(*blocks, rule).select(rule.columns).distinct())
+    return targets.join(broadcast_if_small(fitting), rule.columns, "semi").select("registry", *RULE.columns).distinct()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossweave.operators.containment import MatchRule, containments, match_pairs
+from crossweave.operators.containment import MatchRule, containments, match_pairs, pairs_by_key
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry, per_registry, stack
@@ -126,12 +127,14 @@ def bridge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     platts, gppd = (target.select(by_name.columns) for target in load_targets(spark, data_dir))
     held = materialize(platts.where(f"{BRIDGE_KEY} IS NOT NULL").groupBy(by_name.columns).count())
 
-    def agreeing(rule: MatchRule, mark: str) -> DataFrame:
-        pairs = match_pairs(gppd.select(rule.columns).distinct(), held.select(rule.columns).distinct(), rule)
+    def agreeing(search: Callable[..., DataFrame], rule: MatchRule, mark: str) -> DataFrame:
+        pairs = search(gppd.select(rule.columns).distinct(), held.select(rule.columns).distinct(), rule)
         return pairs.selectExpr(*rule.columns, f"true AS {mark}").distinct()
 
     names, countries = side_by_side(
-        spark, lambda: agreeing(by_name, "name_agrees"), lambda: agreeing(by_country, "country_agrees")
+        spark,
+        lambda: agreeing(match_pairs, by_name, "name_agrees"),
+        lambda: agreeing(pairs_by_key, by_country, "country_agrees"),
     )
     counted = lookup(gppd, held.groupBy(BRIDGE_KEY).agg(F.expr("sum(count) AS n_rows")), [BRIDGE_KEY])
     graded = lookup(lookup(counted, names, by_name.columns), countries, by_country.columns)

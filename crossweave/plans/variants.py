@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other
 from crossweave.functions.text import without_accents
-from crossweave.operators.containment import MatchRule, match_pairs
+from crossweave.operators.containment import MatchRule, match_pairs, pairs_by_key
 from crossweave.operators.joins import lookup, spread_join
-from crossweave.operators.linkage import link
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ranking import keep_first, keep_last
 from crossweave.operators.registry import Registry, stack
 from crossweave.operators.values import fill_missing, rewrite_values
 from crossweave.operators.words import split_names
 from crossweave.plans.plants import BRIDGE_KEY, CROSSWALK, RULE, TARGET_IDS, Plants, load_registry, load_targets
-from crossweave.scratch import materialize, scratch_path
+from crossweave.scratch import materialize, scratch_path, side_by_side
 from crossweave.sources.stored import replace_table
 from crossweave.sources.tables import ENTSO, GPPD, SPELLINGS, read_table
 
@@ -60,7 +59,14 @@ def link_on_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     signatures = materialize(split_names(stack(registries, ["plant_name"]), "plant_name").drop("common_words"))
     entso, gppd = (each.with_rows(lookup(each.rows, signatures, ["plant_name"])) for each in registries)
     rule = MatchRule(overlap=["country"], equal=["signature", "unit_fuel"])
-    return link(entso, [gppd], rule).select("entso_unit_id", "signature", "gppd_plant_id")
+    units, plants = side_by_side(
+        spark,
+        lambda: materialize(entso.deduplicated().select(rule.columns)),
+        lambda: materialize(keep_first(gppd.select(rule.columns), rule.columns, ["pos"])),
+    )
+    pairs = pairs_by_key(units.select(rule.columns).distinct(), plants, rule)
+    firsts = pairs.groupBy(rule.columns).agg(F.expr("min_by(other_record_id, other_pos) AS gppd_plant_id"))
+    return lookup(units, firsts, rule.columns).selectExpr("record_id AS entso_unit_id", "signature", "gppd_plant_id")
 
 
 def link_unit_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

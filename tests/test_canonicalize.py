@@ -1,5 +1,9 @@
 """Rewriting names to the anchor's spelling."""
 
+import random
+import sys
+from string import ascii_lowercase
+
 import pytest
 
 from crossweave import Registry, canonicalize
@@ -46,6 +50,16 @@ def test_a_family_too_large_for_one_task_is_replayed_in_slices(spark, configure)
     assert_equals_brute_force(spark, entries, [names, names[::-1]], "sequential", limit=3)
 
 
+def test_a_generic_name_does_not_tie_its_partners_into_one_family(spark, configure, monkeypatch):
+    """Its first choices are renamed before its turn comes, so that it has to reach further down."""
+    rng = random.Random(6)
+    places = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(420)]
+    entries = [*places[:10], "Power Station", *(f"{place} Power Station" for place in places[380:]), "Power Station"]
+    configure(TASK_ROWS, 400)
+    monkeypatch.setattr(sys.modules[canonicalize.__module__], "_needed_scores", lambda *_: pytest.fail("sliced"))
+    assert_equals_brute_force(spark, entries, [[f"{place} POWER STATION" for place in places]], "sequential", limit=2)
+
+
 def test_unknown_mode(spark):
     with pytest.raises(ValueError, match="mode"):
         rewrite(spark, [], [[]], "eager")

@@ -1,13 +1,17 @@
 """The similarity join misses no pair, at any cutoff and for names of any length."""
 
+import random
 from functools import partial
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
-from crossweave import similar_pairs, top_matches
-from crossweave.scratch import side_by_side
+from crossweave import score_pairs, similar_pairs, top_matches
+from crossweave.operators import similarity
+from crossweave.scratch import measure, side_by_side
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.odd_tables import NAMES, frame, name_variants
 
 
@@ -49,6 +53,48 @@ def test_top_matches_counts_rows_and_breaks_ties_by_position(spark):
     assert_rows(best.select("match_rank", "target_pos", "score"), [(1, 1, 100), (2, 3, 100), (3, 0, 90)])
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of pairs that each search has had scored."""
+    counts = []
+
+    def counting(pairs, *arguments, **options):
+        stored = measure(pairs)
+        counts.append(stored.count)
+        return score_pairs(stored.rows, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "score_pairs", counting)
+    return counts
+
+
+def test_serial_numbered_names_get_their_best_rows_from_far_fewer_than_all_pairs(spark, scored):
+    work = []
+    for count in (250, 1000):
+        serials = [f"Rooftop Solar Installation {number:04}" for number in range(count)]
+        rows = [("many", pos, name) for pos, name in enumerate(serials[::-1])]
+        rows += [("few", 1, serials[7]), ("few", 2, "TARN")]
+        wanted = ["Tarn", "Rooftop Solar Installation 77777", *serials]
+        targets = frame(spark, "registry string, pos long, name string", rows)
+        best = rows_of(top_matches(frame(spark, "name string", zip(wanted)), targets, "name"))
+        for name, registry in product(wanted[:15], ("many", "few")):
+            ranked = sorted((-brute_force.score(name, row[2]), *row[1:]) for row in rows if row[0] == registry)
+            ranked = [(pos, target, -minus) for minus, pos, target in ranked[:5] if minus <= -90]
+            expected = [(*row, rank) for rank, row in enumerate(ranked, 1)]
+            assert sorted(row[2:] for row in best if row[:2] == (name, registry)) == expected
+        work.append(sum(scored) - sum(work))
+    assert work[1] < 8 * work[0] and work[1] < 0.1 * 1000**2
+
+
+def test_long_names_that_share_few_runs_of_letters_are_not_scored(spark, scored):
+    rng = random.Random(4)
+    notes = [" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(200)) for _ in range(30)]
+    damaged = "".join(letter for place, letter in enumerate(notes[0]) if place % 7 != 3)
+    sides = (frame(spark, "name string", zip(side)) for side in ([damaged, *notes[15:]], notes[:15]))
+    found = similar_pairs(*sides, "name")
+    assert_rows(found, [(damaged, notes[0], brute_force.score(damaged, notes[0]))])
+    assert sum(scored) < 5
+
+
 def test_cutoff_must_be_a_score(spark):
     rows = frame(spark, "name string", [])
     with pytest.raises(ValueError, match="cutoff"):
