@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crossweave.functions.sql import quoted
+from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import keep_last
 
 VERSION = ["changed_at", "change_id", "is_delete"]
@@ -24,9 +25,22 @@ def current(stored: DataFrame) -> DataFrame:
     return stored.where("NOT is_delete").selectExpr(f"* EXCEPT ({', '.join(VERSION)})", "change_id AS last_change_id")
 
 
+def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The change that counts for each non-null `key`."""
+    return keep_last(changes.where(f"{quoted(key)} IS NOT NULL"), [key], ["changed_at", "change_id"])
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`rows` with those of each changed `key` deleted or replaced. Columns that the feed lacks are null in new rows."""
+    latest = latest_changes(changes, key)
+    untouched = lookup(rows, latest.select(quoted(key)), [key], "anti")
+    updated = untouched.unionByName(latest.where("NOT is_delete"), allowMissingColumns=True)
+    return updated.select(*map(quoted, rows.columns))
+
+
 def newer_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The latest change of each non-null `key`, if it is newer than the stored row's."""
-    latest = keep_last(changes.where(f"{quoted(key)} IS NOT NULL"), [key], ["changed_at", "change_id"])
+    latest = latest_changes(changes, key)
     applied = stored.where("change_id IS NOT NULL").selectExpr(quoted(key), "struct(changed_at, change_id) AS _applied")
     is_newer = "_applied IS NULL OR struct(changed_at, change_id) > _applied"
     return latest.join(applied, key, "left").where(is_newer).drop("_applied")

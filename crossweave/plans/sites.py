@@ -8,7 +8,7 @@ site can therefore hold two platts plants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.functions.overlap import contains_either
@@ -17,12 +17,14 @@ from crossweave.functions.text import without_accents
 from crossweave.operators.components import Components
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import keep_first
+from crossweave.operators.registry import Registry, stack
 from crossweave.operators.scoring import score_pairs
 from crossweave.operators.similarity import similar_pairs
 from crossweave.operators.words import split_names
 from crossweave.plans.clusters import clustered_records
-from crossweave.plans.plants import BRIDGE_KEY, Plants
-from crossweave.scratch import materialize
+from crossweave.plans.plants import BRIDGE_KEY, RULE, Plants
+from crossweave.scratch import distill, materialize, scratch_path, side_by_side
+from crossweave.sources.stored import replace_table
 
 # A shared key is believed if the distinctive words of the two names score this much.
 KEY_CONFIRMING_SCORE = 70
@@ -33,26 +35,70 @@ def split_overmerged_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cluster and a site are each named by their lowest record, by registry and then `pos`.
     """
-    records = _described(clustered_records(Plants.load(spark, data_dir)))
-    keyed = materialize(lookup(records, _cores(records), [BRIDGE_KEY], "inner"))
-    pointing = keyed.where("NOT in_core")
-    by_key = materialize(_believed_keys(pointing))
-    named = lookup(records.where("signature IS NOT NULL"), _qualifiers(records, pointing), ["common_words"])
-    by_name = _best_namesakes(named.fillna({"qualifiers": "-"}), by_key)
-
-    edges = keyed.where("in_core").select("node", "other_node").union(by_key).union(by_name)
-    return (
-        Components(edges)
-        .describe(records, "node", "struct(registry, pos)", "site")
-        .selectExpr(
-            "registry",
-            "pos",
-            *(f"{group}.{name} AS {group}_{name}" for group in ("cluster", "site") for name in ("registry", "pos")),
-            "cluster_size",
-            "site_size",
-            "site_size < cluster_size AS was_split",
-        )
+    return _in_sites(Plants.load(spark, data_dir)).selectExpr(
+        "registry",
+        "pos",
+        *(f"{group}.{name} AS {group}_{name}" for group in ("cluster", "site") for name in ("registry", "pos")),
+        "cluster_size",
+        "site_size",
+        "site_size < cluster_size AS was_split",
+    )
+
+
+def consolidate_plants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one row for each site, with its ids in all three registries and the best-known facts about it.
+
+    A name, country, fuel or capacity is the first one given, by registry and then `pos`. A site that
+    has no plant capacity gets the sum over its platts units.
+    """
+    plants = Plants.load(spark, data_dir)
+    whole_plants = stack([plants.entso, plants.gppd], [*RULE.columns, "plant_capacity"])
+    units = plants.platts.select([*RULE.columns, BRIDGE_KEY, "unit_capacity"])
+    sites = _in_sites(plants).selectExpr("registry", "pos", "site.registry AS site_registry", "site.pos AS site_pos")
+    rows = materialize(whole_plants.unionByName(units, allowMissingColumns=True).join(sites, ["registry", "pos"]))
+    site = ["site_registry", "site_pos"]
+
+    def ids(registry: Registry) -> Column:
+        return F.expr(f"sort_array(collect_set(IF(registry = '{registry.name}', record_id, NULL))) AS {registry.id}s")
+
+    def first(column: str, name: str) -> Column:
+        return F.expr(f"min_by({column}, IF({column} IS NULL, NULL, struct(registry, pos))) AS {name}")
+
+    facts = {"plant_name": "plant_name", "country": "country", "unit_fuel": "fuel", "plant_capacity": "capacity_mw"}
+    listed = rows.groupBy(site).agg(
+        F.expr("count(*) AS n_rows"),
+        ids(plants.entso),
+        ids(plants.gppd),
+        F.min(BRIDGE_KEY).alias(BRIDGE_KEY),
+        *map(first, facts, facts.values()),
     )
+    known_units = rows.where(f"registry = '{plants.platts.name}' AND record_id IS NOT NULL")
+    summed = (
+        keep_first(known_units.select(*site, "record_id", "pos", "unit_capacity"), ["record_id", *site], ["pos"])
+        .groupBy(site)
+        .agg(F.expr("sum(unit_capacity) AS of_units"))
+    )
+    complete = listed.join(summed, site, "left").withColumn("capacity_mw", F.coalesce("capacity_mw", "of_units"))
+    return replace_table(complete.drop("of_units"), output or scratch_path(spark, "plants"))
+
+
+def _in_sites(plants: Plants) -> DataFrame:
+    """Each row's `registry` and `pos`, with its `cluster`, its `site` and their sizes."""
+
+    def divide() -> DataFrame:
+        records = _described(clustered_records(plants))
+        keyed = materialize(lookup(records, _cores(records), [BRIDGE_KEY], "inner"))
+        pointing = keyed.where("NOT in_core")
+        by_key, qualifiers = side_by_side(
+            records.sparkSession, lambda: materialize(_believed_keys(pointing)), lambda: _qualifiers(records, pointing)
+        )
+        named = lookup(records.where("signature IS NOT NULL"), qualifiers, ["common_words"])
+        by_name = _best_namesakes(named.fillna({"qualifiers": "-"}), by_key)
+        edges = keyed.where("in_core").select("node", "other_node").union(by_key).union(by_name)
+        sites = Components(edges).describe(records, "node", "struct(registry, pos)", "site")
+        return sites.select("registry", "pos", "cluster", "cluster_size", "site", "site_size")
+
+    return distill(plants.entso.rows.sparkSession, divide).rows
 
 
 def _described(records: DataFrame) -> DataFrame:

@@ -165,6 +165,21 @@ def clusters(nodes, edges):
     return cluster
 
 
+def row_clusters(rows):
+    """The cluster of each row of the three registries, as registry and position."""
+
+    def node(row):
+        return row["registry"], row["pos"]
+
+    targets = rows["platts"] + rows["gppd"]
+    edges = [(node(unit), node(row)) for unit in rows["entso"] for row in targets if matches(unit, row)]
+    holders = {}
+    for row in rows["entso"] + targets:
+        shared = [(row["registry"], row["id"]), ("key", row.get("platts_plant_id"))]
+        edges += [(node(row), holders.setdefault(value, node(row))) for value in shared if value[1]]
+    return clusters(map(node, rows["entso"] + targets), edges)
+
+
 def greedy_pairs(pairs):
     """The accepted ones among (left, right, gap)."""
     used_left, used_right, accepted = set(), set(), []
@@ -431,17 +446,33 @@ class Expected:
         return [(name, min(cluster), len(cluster)) for name, cluster in found.items()]
 
     def plant_clusters(self):
-        def node(row):
-            return row["registry"], row["pos"]
-
-        targets = self.rows["platts"] + self.rows["gppd"]
-        edges = [(node(unit), node(row)) for unit in self.rows["entso"] for row in targets if matches(unit, row)]
-        holders = {}
-        for row in self.rows["entso"] + targets:
-            shared = [(row["registry"], row["id"]), ("key", row.get("platts_plant_id"))]
-            edges += [(node(row), holders.setdefault(value, node(row))) for value in shared if value[1]]
-        found = clusters(map(node, self.rows["entso"] + targets), edges)
-        return [(*member, *min(cluster), len(cluster)) for member, cluster in found.items()]
+        return [(*member, *min(cluster), len(cluster)) for member, cluster in row_clusters(self.rows).items()]
+
+    def _after_changes(self, registry):
+        feed = sorted(self.table(f"{registry}_changes"), key=lambda change: (change["changed_at"], change["change_id"]))
+        rows = [{**_under_common_names(registry, change), "pos": 2**64 + n} for n, change in enumerate(feed)]
+        latest = {row["id"]: row for row in rows if row["id"]}
+        kept = [row for row in self.rows[registry] if row["id"] not in latest]
+        return kept + [row for row in latest.values() if not row["is_delete"]]
+
+    def maintain_cluster_ids(self):
+        def record_clusters(rows):
+            named = {(name, row["pos"]): (name, row["id"]) for name in rows for row in rows[name] if row["id"]}
+            found = {id(cluster): cluster for cluster in row_clusters(rows).values()}.values()
+            records = (frozenset(named[node] for node in cluster if node in named) for cluster in found)
+            return {record: cluster for cluster in records for record in cluster}
+
+        def partner(cluster, generation):
+            met = [generation[record] for record in sorted(cluster) if record in generation]
+            return max(met, key=Counter(met).get, default=None)
+
+        old = record_clusters(self.rows)
+        new = record_clusters({**self.rows, **{name: self._after_changes(name) for name in ("entso", "gppd")}})
+        old_ids, new_ids = {cluster: ":".join(["1", *min(cluster)]) for cluster in set(old.values())}, {}
+        for cluster in set(new.values()):
+            is_heir = (forebear := partner(cluster, old)) and partner(forebear, new) == cluster
+            new_ids[cluster] = old_ids[forebear] if is_heir else ":".join(["2", *min(cluster)])
+        return [(*record, old_ids.get(old.get(record)), new_ids.get(new.get(record))) for record in old | new]
 
     def assign_units_one_to_one(self):
         targets = {row["pos"]: row for row in first_rows(self.rows["platts"]) if row["id"]}

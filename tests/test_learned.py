@@ -1,14 +1,18 @@
 """The learned jobs and the cluster splitting, judged on labels that they never saw."""
 
+import random
 from collections import defaultdict
 from statistics import mean
 
 import pytest
 
+from crossweave.operators.matcher import Matcher
 from crossweave.plans import learned, sites
-from tests.brute_force import Expected
+from tests.brute_force import Expected, first_rows
 from tests.compare import assert_rows, rows_of
-from tests.odd_tables import write_tables
+from tests.odd_tables import frame, write_tables
+
+RECORD = {"country": "United Kingdom (GB)", "fuel": "Gas", "capacity": 102.0}
 
 
 def labelled(folder):
@@ -35,7 +39,7 @@ def test_the_classifier_ranks_held_out_pairs_well(spark, data_root, size, least_
 
 
 def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores_alike(spark, odd_dir, tmp_path):
-    model = str(tmp_path / "model.json")
+    model = str(tmp_path / "model")
     scored = rows_of(learned.learn_pair_classifier(spark, odd_dir, model))
     assert all(is_held_out == (pair % 5 == 0) and 0 < chance < 1 for pair, is_held_out, chance, _ in scored)
 
@@ -66,6 +70,44 @@ def test_learned_links_agree_with_held_out_labels(spark, data_root, size, least)
     assert precision >= least[0] and recall >= least[1]
 
 
+def reviewed(count):
+    """Made-up training pairs. Two in three are true, with the name written out or abbreviated and like capacities."""
+    rng, sides = random.Random(7), ("entso", "gppd")
+    for number in range(count):
+        name = "".join(rng.choice("bcdfgklmnprstvz") + rng.choice("aeiou") for _ in range(6))
+        pair = {f"{side}_{field}": value for side in sides for field, value in RECORD.items()}
+        pair |= {"pair_id": 5 * number + 1, "is_match": number % 3 > 0, "gppd_name": name}
+        pair |= {"entso_name": name[::2] if number % 3 == 1 else name, "gppd_capacity": 150.0 if number % 3 else 60.0}
+        yield pair if number % 6 else pair | {"gppd_country": "France"}
+
+
+def test_the_vocabulary_keeps_every_frequent_word(spark):
+    rows = [(f"word{n // 4} partner{n}", None, None, None) * 2 + (n % 2 == 0,) for n in range(4 * 700)]
+    pairs = [(*first[:4], *second[4:]) for first, second in zip(rows[::2], rows[1::2])]
+    columns = ["name string", "country string", "fuel string", "capacity double"]
+    sides = [*columns, *(f"other_{column}" for column in columns)]
+    matcher = Matcher.train(frame(spark, f"{', '.join(sides)}, is_match boolean", pairs))
+    assert_rows(matcher.vocabulary.select("word"), [[f"word{n}"] for n in range(700)])
+
+
+def test_countries_are_compared_by_their_whole_names_and_codes(spark, tmp_path):
+    pairs = list(reviewed(120))
+    countries = ["United Kingdom", "GB", "United States of America", "United Arab Emirates", "France", "US"]
+    pairs += [pairs[2] | {"pair_id": 5 * n, "gppd_country": country} for n, country in enumerate(countries)]
+    scored = learned.learn_pair_classifier(spark, write_tables(tmp_path, review_pairs=pairs))
+    same, by_code, *others = (row[2] for row in sorted(rows_of(scored.where("held_out"))))
+    assert same == by_code > others[0] and len(set(others)) == 1
+
+
+def test_an_abbreviated_name_is_linked_to_the_namesake_nearest_in_capacity_ratio(spark, tmp_path):
+    unit = {"pos": 1, "entso_unit_id": "E", "plant_name": "BRNMRT", "country": RECORD["country"], "unit_fuel": "Gas"}
+    plant = {"plant_name": "Baronamerita", "country_long": RECORD["country"], "plant_primary_fuel": "Gas"}
+    sizes = enumerate([60.0, 150.0])
+    plants = [{**plant, "pos": n, "gppd_plant_id": f"G{n}", "plant_capacity": size} for n, size in sizes]
+    folder = write_tables(tmp_path, review_pairs=reviewed(120), entso=[unit | {"plant_capacity": 102.0}], gppd=plants)
+    assert_rows(learned.link_with_learned_model(spark, folder).drop("match_probability"), [("E", "G1")])
+
+
 def test_learned_links_cover_every_unit_once(spark, odd_dir):
     expected, links = Expected(odd_dir), learned.link_with_learned_model(spark, odd_dir)
     assert_rows(links.select("entso_unit_id"), [[unit["id"]] for unit in expected.units])
@@ -74,9 +116,35 @@ def test_learned_links_cover_every_unit_once(spark, odd_dir):
         assert chance is None if plant is None else plant in plants and 0.5 <= chance <= 1
 
 
-def test_sites_divide_clusters_and_hold_one_platts_plant_each(spark, odd_dir):
+@pytest.fixture(scope="module")
+def split(spark, odd_dir):
+    return sites.split_overmerged_clusters(spark, odd_dir).toArrow()
+
+
+def test_the_plant_list_sums_up_each_site(spark, odd_dir, empty_dir, split):
+    site_of = {(row["registry"], row["pos"]): (row["site_registry"], row["site_pos"]) for row in split.to_pylist()}
+    members, expected = defaultdict(list), []
+    for registry, rows in sorted(Expected(odd_dir).rows.items()):
+        for row in rows:
+            members[site_of[registry, row["pos"]]].append(row)
+
+    def given(rows, column):
+        return [row[column] for row in rows if row.get(column) is not None]
+
+    for site, rows in members.items():
+        entso, gppd, platts = ([row for row in rows if row["registry"] == name] for name in ("entso", "gppd", "platts"))
+        units = given(first_rows(row for row in platts if row["id"]), "unit_capacity")
+        facts = [given(platts, "platts_plant_id")]
+        facts += [given(rows, name) for name in ("plant_name", "country", "unit_fuel")]
+        facts.append(given(rows, "plant_capacity") + ([sum(units)] if units else []))
+        ids = (sorted(set(given(side, "id"))) for side in (entso, gppd))
+        expected.append((*site, len(rows), *ids, *(next(iter(values), None) for values in facts)))
+    assert_rows(sites.consolidate_plants(spark, odd_dir), expected)
+    assert_rows(sites.consolidate_plants(spark, empty_dir), [])
+
+
+def test_sites_divide_clusters_and_hold_one_platts_plant_each(odd_dir, split):
     expected = Expected(odd_dir)
-    split = sites.split_overmerged_clusters(spark, odd_dir).toArrow()
     clusters = split.select(["registry", "pos", "cluster_registry", "cluster_pos", "cluster_size"])
     assert_rows(clusters, expected.plant_clusters())
 

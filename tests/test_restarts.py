@@ -1,6 +1,7 @@
 """Jobs that keep tables can be stopped, repeated and fed in any order without a different result."""
 
 import shutil
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crossweave.plans import incremental, incremental_sql, intake, linking_sql, resumable
+from crossweave.plans import clusters, incremental, incremental_sql, intake, linking_sql, resumable
 from crossweave.plans.plants import CROSSWALK, Plants, load_targets, plant_linker
 from crossweave.plans.resumable import CountryCrosswalk
 from crossweave.scratch import side_by_side
@@ -139,6 +140,48 @@ def test_relinking_after_plant_changes_in_parts_equals_a_full_run(spark, arrivin
     assert stored_files(output) == files
 
 
+def rival_plants(folder, *changes):
+    """One unit, and a feed of changes, each a plant's id and whether it is deleted, to plants that all match it."""
+    unit = {"pos": 1, "entso_unit_id": "E", "plant_name": "Tarn", "country": "Oman", "unit_fuel": "Gas"}
+    plant = {"plant_name": "Tarn", "country_long": "Oman", "plant_primary_fuel": "Gas"}
+    feed = [
+        {**plant, "change_id": day, "changed_at": datetime(2024, 1, day), "gppd_plant_id": name, "is_delete": gone}
+        for day, (name, gone) in enumerate(changes, 1)
+    ]
+    return write_tables(folder, entso=[unit], gppd_changes=feed)
+
+
+def test_a_new_plant_is_placed_by_its_deciding_change_however_the_feed_is_split(spark, tmp_path):
+    feed = [("A", False), ("B", False), ("A", False), ("B", True), ("B", False)]
+    for delivered, linked, changed in [(2, "A", True), (3, "B", True), (4, "A", True), (5, "A", False)]:
+        folder = rival_plants(tmp_path / f"tables{delivered}", *feed[:delivered])
+        links = incremental.relink_after_plant_changes(spark, folder, str(tmp_path / "output"))
+        assert_rows(links, [("E", None, linked, changed)])
+
+
+def test_changed_links_are_still_reported_after_a_stop_between_the_two_updates(spark, tmp_path, monkeypatch):
+    folder, output = rival_plants(tmp_path / "tables", ("A", False)), str(tmp_path / "output")
+    upsert = KeyedTable.upsert
+
+    def stop_before_the_registry(table, rows):
+        if table.path.endswith("gppd"):
+            raise OSError("stopped")
+        upsert(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_registry)
+        incremental.relink_after_plant_changes(spark, folder, output)
+    assert_rows(incremental.relink_after_plant_changes(spark, folder, output), [("E", None, "A", True)])
+
+
+def test_applying_the_feeds_again_changes_no_cluster_id(spark, odd_dir, tmp_path):
+    first = rows_of(clusters.maintain_cluster_ids(spark, odd_dir, str(tmp_path)))
+    files = stored_files(tmp_path)
+    again = clusters.maintain_cluster_ids(spark, odd_dir, str(tmp_path))
+    assert_rows(again, [(registry, record, new, new) for registry, record, _, new in first if new])
+    assert stored_files(tmp_path) == files
+
+
 def test_a_restart_keeps_complete_countries_and_redoes_half_written_ones(spark, odd_dir, tmp_path, monkeypatch):
     plants, table = Plants.load(spark, odd_dir), CountryCrosswalk(spark, str(tmp_path))
     table.fill(plants, steps=3, stop_after=1)
