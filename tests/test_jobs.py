@@ -32,6 +32,7 @@ from crossweave.sources.tables import InputError
 from crossweave.streaming import deliveries, feeds, feeds_sql
 from tests.brute_force import Expected
 from tests.compare import assert_matches_sql, assert_rows
+from tests.conftest import AS_ON_A_CLUSTER
 
 BY_SQL = {
     audits.ambiguous_links: audits_sql.AMBIGUOUS_LINKS,
@@ -97,6 +98,7 @@ BY_SQL = {
 BY_BRUTE_FORCE = [
     audits.score_cutoff_sweep,
     clusters.assign_units_one_to_one,
+    clusters.maintain_cluster_ids,
     clusters.name_clusters,
     clusters.plant_clusters,
     deliveries.stream_link_anchor_files,
@@ -123,6 +125,20 @@ BY_BRUTE_FORCE = [
     linking.link_registries_snapshot,
 ]
 NEED_A_FILE = [intake.load_anchor_csv, linking.link_csv_files]
+# The jobs whose windows, graphs or orderings have to carry something across the borders of partitions.
+ACROSS_PARTITIONS = [
+    clusters.assign_units_one_to_one,
+    clusters.name_clusters,
+    clusters.plant_clusters,
+    fuzzy.canonicalize_sequential,
+    fuzzy.top_matches,
+    incremental.crosswalk_history,
+    incremental.merge_unit_changes,
+    linking.write_crosswalk_file,
+    stewardship.link_with_overrides,
+    stewardship.resolve_alias_chains,
+    variants.link_unit_by_capacity,
+]
 
 expected_for = cache(Expected)
 on_both_data_sets = pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
@@ -132,13 +148,18 @@ on_both_data_sets = pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def results(request, spark):
     """The selected jobs, started a few at a time: on tables this small, each mostly waits for planning."""
 
-    def run(job, folder):
-        return job(spark, folder).toArrow()
+    def run(job, folder, session):
+        return job(session, folder).toArrow()
 
+    cluster = spark.newSession()
+    for name, value in AS_ON_A_CLUSTER.items():
+        cluster.conf.set(name, value)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
+        (case["job"], case.get("data")): pool.submit(
+            run, case["job"], request.getfixturevalue(case.get("data", "odd_dir")), spark if "data" in case else cluster
+        )
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
@@ -158,3 +179,11 @@ def test_job_equals_brute_force(request, results, job, data):
         return
     expected = getattr(expected_for(request.getfixturevalue(data)), job.__name__)()
     assert_rows(results[job, data].result(), expected)
+
+
+@pytest.mark.parametrize("job", ACROSS_PARTITIONS)
+def test_job_gives_the_same_with_many_partitions_and_no_broadcasts(results, odd_dir, job):
+    if job in BY_SQL:
+        assert_matches_sql(results[job, None].result(), BY_SQL[job], odd_dir)
+    else:
+        assert_rows(results[job, None].result(), getattr(expected_for(odd_dir), job.__name__)())

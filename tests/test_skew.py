@@ -9,7 +9,9 @@ from crossweave import fill_missing, keep_first, rewrite_values, top_k
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
-from tests.compare import assert_rows, rows_of
+from crossweave.plans.incremental import crosswalk_history
+from crossweave.plans.incremental_sql import CROSSWALK_HISTORY
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import frame
 
 
@@ -58,6 +60,30 @@ def test_ordering_equals_plain_windows_and_cuts_a_hot_group(spark, configure):
     assert_rows(found, rows_of(rows.selectExpr("*", *windows)))
 
 
+def test_a_block_may_end_on_a_null_order_value(spark):
+    records = [(1, 0, None, "a"), (1, 1, 5, "b"), (1, 1, 6, "c")]
+    rows = frame(spark, "key int, _block int, at int, value string", records)
+    ordering = Ordering(["key"], "at")
+    found = ordering.reversed().previous(ordering.previous(rows, "value", "before"), "value", "after")
+    assert_rows(found.select("before", "value", "after"), [(None, "a", "b"), ("a", "b", "c"), ("b", "c", None)])
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 64])
+def test_the_history_does_not_depend_on_where_partitions_end(spark, configure, larger_dir, partitions):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", partitions)
+    assert_matches_sql(crosswalk_history(spark, larger_dir), CROSSWALK_HISTORY, larger_dir)
+
+
+def test_spread_join_splits_any_number_of_hot_keys(spark, configure, without_broadcasts):
+    configure("spark.sql.shuffle.partitions", 32)
+    left, right = (spark.range(440_000).selectExpr("id DIV 4 AS key", f"id AS {name}") for name in "ab")
+    placed = spread_join(left, right, ["key"], cell_rows=1).select("key", F.spark_partition_id().alias("task"))
+    keys = placed.groupBy("key").agg(F.expr("count(*) AS pairs"), F.expr("min(task) < max(task) AS is_split"))
+    whole, split = keys.selectExpr("count_if(pairs = 16)", "count_if(is_split)").first()
+    assert whole == 110_000 and split > 109_000
+
+
 def test_nearby_values_holds_every_closest_value_and_few_others(spark):
     rng = random.Random(3)
     values = {100 + rng.random() for _ in range(5000)} | {-4.0, 0.0, 0.3, 0.1 + 0.2, 9.0, 11.0}
