@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crossweave.functions.sql import other
 from crossweave.llm.columns import aside, digest_sql, restored, row_hash_sql, set_aside
 from crossweave.llm.kernels.shingles import MESSAGE_SCHEMA, SETS_SCHEMA, answer, ask, order_sets
-from crossweave.llm.union_find import find_roots, merge_roots, undecided_members, with_root
+from crossweave.llm.union_find import ACROSS_COMPONENTS, as_other, find_roots, merge_roots, undecided_members, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup, spread_join
 from crossweave.scratch import Measured, distill, materialize, measure, task_count
 
@@ -80,9 +80,9 @@ def near_duplicate_pairs(
 
     def links() -> DataFrame:
         index = _Index(_keyed(docs, doc_id, text), shingling)
-        pairs = spread_join(index.members, _as_other(index.members), ["bucket"]).where("node < other_node")
+        pairs = spread_join(index.members, as_other(index.members), ["bucket"]).where("node < other_node")
         names = index.texts.rows.join(index.sets, _TEXT).select("node", "first_id")
-        named = lookup(lookup(index.verified(pairs), names, ["node"]), _as_other(names), ["other_node"])
+        named = lookup(lookup(index.verified(pairs), names, ["node"]), as_other(names), ["other_node"])
         ids = "array_sort(array(first_id, other_first_id))"
         return named.selectExpr(f"{ids}[0] AS doc_id", f"{ids}[1] AS other_doc_id", "overlap", "jaccard")
 
@@ -179,9 +179,8 @@ def _components(index: _Index) -> Measured:
     undecided = measure(undecided_members(hopeful.select("bucket", "node", "size", "rest"), roots))
     if not undecided.count:
         return roots
-    pairs = spread_join(undecided.rows.where("outsider"), _as_other(undecided.rows), ["bucket"])
-    due = "root != other_root AND (NOT other_outsider OR node < other_node)"
-    return merge_roots(roots, index.verified(pairs.where(due)).select("node", "other_node"))
+    pairs = spread_join(undecided.rows.where("outsider"), as_other(undecided.rows), ["bucket"])
+    return merge_roots(roots, index.verified(pairs.where(ACROSS_COMPONENTS)).select("node", "other_node"))
 
 
 def _grouped(rows: DataFrame, shingling: Shingling) -> DataFrame:
@@ -195,7 +194,3 @@ def _grouped(rows: DataFrame, shingling: Shingling) -> DataFrame:
     return lookup(rows, broadcast_if_small(distill(rows.sparkSession, groups)), _TEXT).selectExpr(
         "*", "IF(n_shingles = 0, doc_id, lowest_id) AS component_id", "IF(n_shingles = 0, 1, n_rows) AS group_size"
     )
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: other(name) for name in rows.columns if name != "bucket"})

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.sql import other
 from crossweave.llm.columns import computed, digest_sql, has_word_sql, lines_sql, restored, set_aside
-from crossweave.llm.union_find import find_roots, merge_roots, undecided_members, with_root
+from crossweave.llm.union_find import ACROSS_COMPONENTS, as_other, find_roots, merge_roots, undecided_members, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup, probe_join, spread_join
 from crossweave.scratch import Measured, distill, materialize, measure, release
 from crossweave.settings import shuffle_tasks
@@ -27,7 +26,9 @@ from crossweave.settings import shuffle_tasks
 # Shingles hashed per generated row. Fewer rows mean fewer look-ups in the aggregate's hash table.
 SHINGLES_PER_ROW = 16
 # Lines of each side that are compared in one cell of a crowded bucket.
-CELL_LINES = 64
+CELL_LINES = 256
+# Size of the bitmap that rules out most pairs in such a bucket before they are verified.
+BITMAP_WORDS = 64
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -113,8 +114,7 @@ def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's digests, its number of `copies` and the `buckets` of its bands.
 
-    A line is coded with four bytes per character, so that a shingle is found by its offset. Each
-    hash function is one hash of the shingle under a mask of its own. The masks are spread evenly
+    Each hash function is one hash of the shingle under a mask of its own. The masks are spread evenly
     over the hash range, and those of a band lie far apart, so they seldom pick the same shingle.
     All of it is generated code that aggregates before the shuffle; no text is shuffled.
     """
@@ -124,8 +124,8 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in masks]
     buckets = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
     return (
-        computed(lines, coded="encode(make_valid_utf8(line), 'UTF-32')")
-        .selectExpr("digest", "digest2", "coded", f"greatest(length(coded) - {width - 1}, 1) AS last")
+        computed(lines, coded=_coded_sql("line"))
+        .selectExpr("digest", "digest2", "coded", f"{_last_start_sql(width)} AS last")
         .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
         .selectExpr(
             "digest",
@@ -153,39 +153,60 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) -> Measured:
     """The root of every line that matches another one in a bucket."""
-    tasks = shuffle_tasks(members.sparkSession)
-    # Pairs are dealt out by the member, which has at most one per band. Buckets of two agree on their order.
-    pair = "IF(size = 2 AND node < pivot, struct(pivot AS node, node AS other), struct(node, pivot AS other)) AS pair"
-    pairs = members.where("node != pivot").selectExpr(pair).select("pair.*")
-    pairs = lookup(pairs.distinct(), texts.toDF("other", "other_line"), ["other"])
-    pairs = pairs.repartition(tasks, "node").join(texts.repartition(tasks, "node"), "node")
-    pairs = computed(pairs, **{f"{side}shingles": _shingles_sql(f"{side}line", matching) for side in ("", other(""))})
-    roots = find_roots(pairs.where(_similar_sql(matching)).select("node", "other"))
-
-    # A bucket of two lines has been verified in full.
-    undecided = measure(undecided_members(members.where("size > 2").select("bucket", "node", "earlier_buckets"), roots))
+    roots = find_roots(_verified(members.where("node != pivot").select("node", "pivot"), texts, matching))
+    rest = members.where("size > 2 AND node != pivot").select("bucket", "node", "earlier_buckets")
+    undecided = measure(undecided_members(rest, roots))
     if not undecided.count:
         return roots
-    wanted = texts.join(undecided.rows, "node", "semi").repartition(tasks, "node")
-    shingled = computed(wanted, shingles=_shingles_sql("line", matching)).drop("line")
-    rest = materialize(undecided.rows.join(shingled, "node"))
-    partners = rest.select("bucket", *(F.col(name).alias(other(name)) for name in rest.columns if name != "bucket"))
-    # A pair is verified once: from one side, and in the first bucket that it shares.
-    due = "root != other_root AND (NOT other_outsider OR node < other_node)"
-    due += " AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
-    matches = f"CASE WHEN {due} THEN {_similar_sql(matching)} END"
-    links = spread_join(rest.where("outsider"), partners, ["bucket"], cell_rows=CELL_LINES).where(matches)
-    return merge_roots(roots, links.select("root", "other_root"))
-
-
-def _shingles_sql(line: str, matching: LineMatching) -> str:
-    """SQL for the distinct shingles of a line, each as a 64-bit hash."""
+    rest = materialize(undecided.rows.join(_bitmaps(texts.join(undecided.rows, "node", "semi"), matching), "node"))
+    # A pair is tried once: from one side, and in the first bucket that it shares.
+    due = f"{ACROSS_COMPONENTS} AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
+    differing = "aggregate(zip_with(bitmap, other_bitmap, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
+    allowed = f"(positions + other_positions) * {(1 - matching.threshold) / (1 + matching.threshold)}D + 1"
+    pairs = spread_join(rest.where("outsider"), as_other(rest), ["bucket"], cell_rows=CELL_LINES)
+    hopeful = pairs.where(f"CASE WHEN {due} THEN {differing} <= {allowed} END")
+    return merge_roots(roots, _verified(hopeful.select("node", "other_node"), texts, matching))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The `pairs` of nodes whose lines reach the threshold, by the 64-bit hashes of all their shingles."""
+    width, threshold = 4 * matching.shingle, f"{matching.threshold}BD"
+
+    def shingles(line: str) -> str:
+        hashes = f"transform(sequence(1, {_last_start_sql(width)}, 4), at -> xxhash64(substr(coded, at, {width})))"
+        return f"array_distinct(transform(array({_coded_sql(line)}), coded -> {hashes})[0])"
+
+    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other_node").distinct()
+    spelled = lookup(lookup(pairs, texts, ["node"], "inner"), as_other(texts), ["other_node"], "inner")
+    # A pair costs far more than its bytes suggest, by which Spark would merge the tasks.
+    spread = spelled.repartition(shuffle_tasks(pairs.sparkSession), "node", "other_node")
+    sets = computed(spread, a=shingles("line"), b=shingles("other_line"))
+    similar = f"size(array_intersect(a, b)) * (1 + {threshold}) >= (size(a) + size(b)) * {threshold}"
+    return sets.where(similar).select("node", "other_node")
+
+
+def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's number of shingle `positions`, and a `bitmap` in which each shingle sets one bit.
+
+    Two lines differ in at least as many shingles as their bitmaps do in bits.
+    """
     width = 4 * matching.shingle
-    starts = f"sequence(1, greatest(length(coded) - {width - 1}, 1), 4)"
-    shingles = f"array_distinct(transform({starts}, start -> xxhash64(substr(coded, start, {width}))))"
-    return f"transform(array(encode(make_valid_utf8({line}), 'UTF-32')), coded -> {shingles})[0]"
+    return (
+        computed(texts, coded=_coded_sql("line"))
+        .selectExpr("node", "coded", f"explode(sequence(1, {_last_start_sql(width)}, 4)) AS start")
+        .selectExpr("node", f"pmod(hash(substr(coded, start, {width})), {64 * BITMAP_WORDS}) AS bit")
+        .groupBy("node", F.expr("int(bit DIV 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"), F.expr("count(*) AS n"))
+        .groupBy("node")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"), F.expr("sum(n) AS positions"))
+        .selectExpr("* EXCEPT (words)", f"transform(sequence(0, {BITMAP_WORDS - 1}), i -> nvl(words[i], 0)) AS bitmap")
+    )
+
+
+def _coded_sql(line: str) -> str:
+    """SQL for a line with four bytes per character, so that a shingle is found by its offset."""
+    return f"encode(make_valid_utf8({line}), 'UTF-32')"
 
 
-def _similar_sql(matching: LineMatching) -> str:
-    shared, both = "size(array_intersect(shingles, other_shingles))", "size(shingles) + size(other_shingles)"
-    return f"{shared} * (1 + {matching.threshold}BD) >= ({both}) * {matching.threshold}BD"
+def _last_start_sql(width: int) -> str:
+    return f"greatest(length(coded) - {width - 1}, 1)"

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossweave.functions.sql import other
 from crossweave.operators.joins import broadcast_if_small, lookup
-from crossweave.scratch import Measured, materialize, measure, release
+from crossweave.scratch import Measured, measure, release, task_count
+
+# Whether an outsider and another member of its bucket could join two components. It holds once for each pair.
+ACROSS_COMPONENTS = "root != other_root AND (NOT other_outsider OR node < other_node)"
 
 
 def find_roots(links: DataFrame) -> Measured:
@@ -18,16 +22,15 @@ def find_roots(links: DataFrame) -> Measured:
     neighbours costs one partial aggregate per task.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = materialize(ordered)
+    graph = measure(ordered)
     while True:
+        edges, files = graph.rows, task_count(links.sparkSession, graph.count, least=100_000, most=2_000_000)
         ends = edges.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
-        nodes = measure(
-            ends.groupBy("node").agg(
-                F.expr("least(node, min(neighbour)) AS root"),
-                F.expr("min(neighbour) > node OR min(neighbour) = max(neighbour) AS settled"),
-            ),
-            unsettled="count_if(NOT settled)",
+        summary = ends.groupBy("node").agg(
+            F.expr("least(node, min(neighbour)) AS root"),
+            F.expr("min(neighbour) > node OR min(neighbour) = max(neighbour) AS settled"),
         )
+        nodes = measure(summary.coalesce(files), unsettled="count_if(NOT settled)")
         lowest = nodes.select("node", "root")
         if not nodes.figures["unsettled"]:
             release(edges)
@@ -35,8 +38,8 @@ def find_roots(links: DataFrame) -> Measured:
         hooked = lookup(edges, broadcast_if_small(lowest).toDF("parent", "root"), ["parent"]).select("node", "root")
         merged = lookup(hooked, hooked.groupBy("node").agg(F.min("root").alias("parent")), ["node"])
         flatter = merged.selectExpr("IF(root = parent, node, root) AS node", "parent").distinct()
-        edges, spent = materialize(flatter), edges
-        release(spent, nodes.rows)
+        graph = measure(flatter.coalesce(files))
+        release(edges, nodes.rows)
 
 
 def with_root(rows: DataFrame, roots: Measured) -> DataFrame:
@@ -67,3 +70,8 @@ def undecided_members(members: DataFrame, roots: Measured) -> DataFrame:
     )
     found = lookup(labelled, broadcast_if_small(divided), ["bucket"], "inner")
     return found.selectExpr("* EXCEPT (main_root)", "root != main_root AS outsider")
+
+
+def as_other(rows: DataFrame) -> DataFrame:
+    """`rows` as the right side of a pair: every column but `bucket` is named `other_<name>`."""
+    return rows.withColumnsRenamed({name: other(name) for name in rows.columns if name != "bucket"})
