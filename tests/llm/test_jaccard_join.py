@@ -4,8 +4,9 @@ from itertools import combinations
 
 from crossweave.llm import jaccard_join, jobs
 from crossweave.llm.jaccard_join import Shingling, drop_near_duplicates, near_duplicate_groups, near_duplicate_pairs
-from tests.compare import assert_rows
-from tests.llm.plain import ODD_TEXTS, components, documents, edited, lower_words, lowest, prose, table
+from crossweave.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.plain import ODD_TEXTS, components, documents, edited, lower_words, lowest, prose
 
 
 @cache
@@ -68,6 +69,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept, [(1, "a b"), (1, "c"), (None, "d"), (3, ""), (4, None)])
 
 
-def test_the_job_equals_brute_force(spark, larger_dir):
-    rows = [(row["doc_id"], row["text"]) for row in table(larger_dir, "documents")]
-    assert_rows(jobs.group_near_duplicates(spark, larger_dir), grouped(rows))
+def test_the_job_equals_its_sql(spark, larger_dir):
+    assert_matches_sql(jobs.group_near_duplicates(spark, larger_dir), NEAR_DUPLICATE_GROUPS, larger_dir)

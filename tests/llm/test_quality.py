@@ -31,6 +31,7 @@ def test_figures_equal_their_definitions(spark):
 def test_each_rule_removes_its_lines_and_heavy_losses_reject_the_document(spark):
     chance = random.Random(3)
     good = [prose(chance, 40) + ".", "", f'He said "{prose(chance, 20)}!"', f"Cut short. {prose(chance, 12)}", "Ja。"]
+    # These menus, banners and advertisements are made up for the test.
     bad = {
         "navigation": ["Home | News | Shop.", "  Skip to content "],
         "boilerplate": ["All Rights Reserved.", "We use cookies to help you."],

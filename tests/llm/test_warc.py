@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 import pytest
 
 from crossweave.llm import deduplicate_archives, jobs, read_archives, resolve_revisits, write_archives
-from tests.compare import assert_rows
-from tests.llm.plain import ODD_TEXTS, table
+from crossweave.llm.jobs_sql import ARCHIVED_PAGES
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.plain import ODD_TEXTS
 
 SCHEMA = "page_id long, url string, html string"
 # A made-up page that poses as the start of another record.
@@ -81,6 +82,5 @@ def test_an_orphaned_revisit_stays_unresolved_and_damage_is_named(spark, tmp_pat
         read_archives(spark, str(tmp_path)).collect()
 
 
-def test_the_job_reports_every_page(spark, larger_dir):
-    pages = [tuple(row.values()) for row in table(larger_dir, "pages")]
-    assert_rows(jobs.archive_pages(spark, larger_dir), [record[:-1] for record in records(pages)])
+def test_the_job_equals_its_sql(spark, larger_dir):
+    assert_matches_sql(jobs.archive_pages(spark, larger_dir), ARCHIVED_PAGES, larger_dir)
