@@ -17,7 +17,7 @@ from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
-from crossweave.scratch import Measured, materialize, measure
+from crossweave.scratch import Measured, materialize, measure, release
 from crossweave.settings import task_rows
 
 _ROW = ["kind", "group", "pos", "number"]
@@ -42,7 +42,7 @@ def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number:
     values = ["kind", *rule.columns]
     groups = materialize(rows.select(values).distinct().selectExpr("*", "monotonically_increasing_id() AS group"))
     allowed = match_pairs(groups.where(f"kind = {LEFT}"), groups.where(f"kind = {RIGHT}"), rule)
-    return assign_groups(rows.join(groups, values), allowed.selectExpr("group", "other_group AS partner"))
+    return assign_groups(lookup(rows, groups, values), allowed.selectExpr("group", "other_group AS partner"))
 
 
 def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -51,25 +51,27 @@ def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     Connected groups that fit into a task are solved there. Of a larger component, each pass
     settles the pairs that come first, as many as a task can work out, until the rest fits too.
     """
-    accepted = []
+    accepted, rows = [], rows.select(_ROW)
     while True:
         allowed = materialize(allowed)
         components = Components(allowed)
         facts = _facts(rows, allowed, components)
         oversize = oversize_components(facts.rows, facts.count)
-        accepted.append(_solve(facts, oversize))
         if oversize is None:
-            return reduce(DataFrame.union, accepted)
+            return reduce(DataFrame.union, accepted, _solve(facts, oversize))
 
+        spent = (rows, allowed, facts.rows, oversize)
         large = lookup(facts.rows, oversize, ["component"], "semi")
         allowed = materialize(large.where(f"kind = {ALLOWED}").selectExpr("group", "pos AS partner"))
         choosing = _with_first_choices(_without_idle_numbers(large.where(f"kind != {ALLOWED}"), allowed), allowed)
         certain = materialize(_mutual_pairs(choosing).union(_earliest_pairs(choosing, allowed, components)).distinct())
-        accepted.append(certain)
+        accepted += [materialize(_solve(facts, oversize)), certain]
 
         used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
         rows = materialize(choosing.join(used, ["kind", "pos"], "anti").select(_ROW))
         allowed = _between(allowed, rows)
+        components.release()
+        release(*spent, choosing)
 
 
 def _both_ways(allowed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other, quoted
 from crossweave.functions.text import clean_name_sql
+from crossweave.operators.components import Components
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import top_k
 from crossweave.operators.similarity import DEFAULT_CUTOFF, NameIndex, similar_pairs
@@ -64,22 +65,12 @@ def best_pairs(
     `enough` is an SQL aggregate over a left row's pairs. With `per`, a column of `right` that has only a
     few values, it is asked of the pairs with each of those values on its own.
     """
-    left_index, right_index, crowds = side_by_side(
-        left.sparkSession,
-        lambda: NameIndex(left, on, "left", cutoff, equal),
-        lambda: NameIndex(right, on, "right", cutoff, equal),
-        lambda: measure(_outlined(right.select(quoted(on)), on).groupBy("_outline").count().where(f"count >= {CROWD}")),
-    )
-    if not crowds.count:
-        return left_index.pairs(right_index, where)
-    left, right, name = left_index.rows, right_index.rows, quoted(on)
-    in_crowds = lookup(_outlined(left.select(name), on), crowds.rows, ["_outline"], "semi")
-    crowded = measure(in_crowds.select(name).distinct())
-    if not crowded.count:
+    left_index, right_index, crowded = _indexed(left, right, on, cutoff, equal)
+    if crowded is None:
         return left_index.pairs(right_index, where)
-
-    plain = NameIndex(lookup(left, crowded.rows, [on], "anti"), on, "left", cutoff, equal).pairs(right_index, where)
-    searching = lookup(left, crowded.rows, [on], "semi")
+    left, right = left_index.rows, right_index.rows
+    plain = NameIndex(lookup(left, crowded, [on], "anti"), on, "left", cutoff, equal).pairs(right_index, where)
+    searching = lookup(left, crowded, [on], "semi")
     if per:
         values = F.array(*(F.lit(value) for (value,) in right.select(quoted(per)).distinct().collect()))
         searching, right = searching.withColumn("_per", F.explode(values)), right.withColumn("_per", F.col(quoted(per)))
@@ -88,6 +79,40 @@ def best_pairs(
     return reduce(DataFrame.union, (pairs.select(*map(quoted, plain.columns)) for pairs in bands), plain)
 
 
+def connecting_pairs(left: DataFrame, right: DataFrame, on: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """The `node` and `other_node` of so many of the `similar_pairs` that they connect what all of them do.
+
+    Crowded names are first tied to their closest partners. No pair that this connects is scored.
+    """
+    ends, differing = ["node", other("node")], F.expr("node != other_node")
+    left_index, right_index, crowded = _indexed(left, right, on, cutoff)
+    if crowded is None:
+        return left_index.pairs(right_index, differing).select(ends)
+    left, right, enough = left_index.rows, right_index.rows, f"count(*) >= {DEFAULT_LIMIT}"
+    bands = _search_in_bands(lookup(left, crowded, [on], "semi"), right, on, cutoff, (), differing, enough)
+    closest = materialize(reduce(DataFrame.union, (pairs.select(ends) for pairs in bands)))
+    groups = Components(closest)
+    labelled = (groups.label(side, "node") for side in (left, right))
+    across = similar_pairs(*labelled, on, cutoff, where=F.expr("component != other_component"))
+    return closest.union(across.select(ends))
+
+
+def _indexed(
+    left: DataFrame, right: DataFrame, on: str, cutoff: int, equal: Sequence[str] = ()
+) -> tuple[NameIndex, NameIndex, DataFrame | None]:
+    """The indexes of both sides, and the crowded names of the left one if there are any."""
+    left_index, right_index, crowds = side_by_side(
+        left.sparkSession,
+        lambda: NameIndex(left, on, "left", cutoff, equal),
+        lambda: NameIndex(right, on, "right", cutoff, equal),
+        lambda: measure(_outlined(right, on).groupBy("_outline").count().where(f"count >= {CROWD}")),
+    )
+    if crowds.count:
+        in_crowds = lookup(_outlined(left_index.rows, on), crowds.rows, ["_outline"], "semi")
+        crowds = measure(in_crowds.select(quoted(on)).distinct())
+    return left_index, right_index, crowds.rows if crowds.count else None
+
+
 def _search_in_bands(
     left: DataFrame, right: DataFrame, on: str, cutoff: int, equal: Sequence[str], where: Column | None, enough: str
 ) -> Iterator[DataFrame]:

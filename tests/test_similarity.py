@@ -9,6 +9,7 @@ import pytest
 
 from crossweave import score_pairs, similar_pairs, top_matches
 from crossweave.operators import similarity
+from crossweave.operators.best_pairs import connecting_pairs
 from crossweave.scratch import measure, side_by_side
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -79,12 +80,22 @@ def test_serial_numbered_names_get_their_best_rows_from_far_fewer_than_all_pairs
         for name, registry in product(wanted[:15], ("many", "few")):
             ranked = sorted((-brute_force.score(name, row[2]), *row[1:]) for row in rows if row[0] == registry)
             ranked = [(pos, target, -minus) for minus, pos, target in ranked[:5] if minus <= -90]
-            expected = [(*row, rank) for rank, row in enumerate(ranked, 1)]
+            expected = sorted((*row, rank) for rank, row in enumerate(ranked, 1))
             assert sorted(row[2:] for row in best if row[:2] == (name, registry)) == expected
         work.append(sum(scored) - sum(work))
     assert work[1] < 8 * work[0] and work[1] < 0.1 * 1000**2
 
 
+def test_serial_numbered_names_are_connected_without_scoring_all_pairs(spark, scored):
+    stems = ("Rooftop Solar Installation", "Municipal Biogas Generator")
+    serials = [f"{stem} {number:04}" for stem in stems for number in range(300)]
+    names = frame(spark, "node long, name string", enumerate([*serials, "Rooftop Solar", "Tarn", "TARN", "Brenna"]))
+    found = brute_force.clusters(range(604), rows_of(connecting_pairs(names, names, "name")))
+    expected = [{*range(300), 600}, range(300, 600), {601, 602}, {603}]
+    assert set(map(frozenset, found.values())) == set(map(frozenset, expected))
+    assert sum(scored) < 0.2 * 2 * 300**2
+
+
 def test_long_names_that_share_few_runs_of_letters_are_not_scored(spark, scored):
     rng = random.Random(4)
     notes = [" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(200)) for _ in range(30)]
