@@ -33,7 +33,8 @@ def lines_sql(text: str) -> str:
 
 
 def has_word_sql(text: str) -> str:
-    return f"{text} RLIKE r'{WORD}'"
+    """SQL for whether a text has a word. Its first character nearly always tells."""
+    return f"(ascii({text}) > 32 OR {text} RLIKE r'{WORD}')"
 
 
 def digest_sql(value: str) -> list[str]:
@@ -41,6 +42,11 @@ def digest_sql(value: str) -> list[str]:
     return [f"xxhash64({value}) AS digest", f"xxhash64(1, {value}) AS digest2"]
 
 
+def bound_sql(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def computed(rows: DataFrame, **values: str) -> DataFrame:
     """Add SQL `values` that are worked out exactly once per row.
 

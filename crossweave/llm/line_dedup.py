@@ -11,20 +11,19 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.llm.columns import computed, digest_sql, has_word_sql, lines_sql, restored, set_aside
+from crossweave.llm.columns import bound_sql, computed, digest_sql, has_word_sql, lines_sql, restored, set_aside
 from crossweave.llm.union_find import ACROSS_COMPONENTS, as_other, find_roots, merge_roots, undecided_members, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup, probe_join, spread_join
 from crossweave.scratch import Measured, distill, materialize, measure, release
 from crossweave.settings import shuffle_tasks
 
-# Shingles hashed per generated row. Fewer rows mean fewer look-ups in the aggregate's hash table.
-SHINGLES_PER_ROW = 16
+# Shingles hashed per generated row. More would make the generated code too long for the JVM to compile.
+SHINGLES_PER_ROW = 32
 # Lines of each side that are compared in one cell of a crowded bucket.
 CELL_LINES = 256
 # Size of the bitmap that rules out most pairs in such a bucket before they are verified.
@@ -44,7 +43,6 @@ class LineMatching:
     threshold: float = 0.8
     bands: int = 10
     rows: int = 4
-    seed: int = 0
 
     def __post_init__(self):
         if min(self.shingle, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
@@ -114,25 +112,29 @@ def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's digests, its number of `copies` and the `buckets` of its bands.
 
-    Each hash function is one hash of the shingle under a mask of its own. The masks are spread evenly
-    over the hash range, and those of a band lie far apart, so they seldom pick the same shingle.
+    Each hash function is one hash of the shingle, rotated so that it starts at a point of its own. Its
+    minimum is thus the first hash after that point, which a binary search finds among sorted hashes. The
+    points are spread evenly, and those of a band lie far apart, so they seldom pick the same shingle.
     All of it is generated code that aggregates before the shuffle; no text is shuffled.
     """
-    count, width, chance = matching.bands * matching.rows, 4 * matching.shingle, random.Random(matching.seed)
-    masks = [int((index + chance.random()) * 2**32 / count) - 2**31 for index in range(count)]
-    hashes = [f"hash_{offset}" for offset in range(SHINGLES_PER_ROW)]
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))" for mask in masks]
+    count, width = matching.bands * matching.rows, 4 * matching.shingle
+
+    def place_of_next(point: int, low: int = 0, high: int = SHINGLES_PER_ROW) -> str:
+        if low == high:
+            return str(low % SHINGLES_PER_ROW)
+        middle = (low + high) // 2
+        earlier, later = place_of_next(point, low, middle), place_of_next(point, middle + 1, high)
+        return f"IF(get(hashes, {middle}) >= {point}, {earlier}, {later})"
+
+    points = [index * 2**32 // count - 2**31 + 1 for index in range(count)]
+    minima = [f"min((get(hashes, {place_of_next(point)}) - ({point}L)) & {2**32 - 1})" for point in points]
     buckets = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
+    hashes = (f"hash(substr(coded, least(start + {4 * step}, last), {width}))" for step in range(SHINGLES_PER_ROW))
     return (
         computed(lines, coded=_coded_sql("line"))
         .selectExpr("digest", "digest2", "coded", f"{_last_start_sql(width)} AS last")
         .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
-        .selectExpr(
-            "digest",
-            "digest2",
-            "start",
-            *(f"hash(substr(coded, least(start + {4 * i}, last), {width})) AS {name}" for i, name in enumerate(hashes)),
-        )
+        .selectExpr("*", f"sort_array(array({', '.join(hashes)})) AS hashes")
         .groupBy("digest", "digest2")
         .agg(F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(buckets)}) AS buckets"))
     )
@@ -162,47 +164,48 @@ def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
     # A pair is tried once: from one side, and in the first bucket that it shares.
     due = f"{ACROSS_COMPONENTS} AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
     differing = "aggregate(zip_with(bitmap, other_bitmap, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
-    allowed = f"(positions + other_positions) * {(1 - matching.threshold) / (1 + matching.threshold)}D + 1"
+    allowed = f"(n_shingles + other_n_shingles) * {(1 - matching.threshold) / (1 + matching.threshold)}D + 0.01"
     pairs = spread_join(rest.where("outsider"), as_other(rest), ["bucket"], cell_rows=CELL_LINES)
     hopeful = pairs.where(f"CASE WHEN {due} THEN {differing} <= {allowed} END")
     return merge_roots(roots, _verified(hopeful.select("node", "other_node"), texts, matching))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The `pairs` of nodes whose lines reach the threshold, by the 64-bit hashes of all their shingles."""
-    width, threshold = 4 * matching.shingle, f"{matching.threshold}BD"
-
-    def shingles(line: str) -> str:
-        hashes = f"transform(sequence(1, {_last_start_sql(width)}, 4), at -> xxhash64(substr(coded, at, {width})))"
-        return f"array_distinct(transform(array({_coded_sql(line)}), coded -> {hashes})[0])"
-
+    """The `pairs` of nodes whose lines reach the threshold."""
     pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other_node").distinct()
     spelled = lookup(lookup(pairs, texts, ["node"], "inner"), as_other(texts), ["other_node"], "inner")
     # A pair costs far more than its bytes suggest, by which Spark would merge the tasks.
     spread = spelled.repartition(shuffle_tasks(pairs.sparkSession), "node", "other_node")
-    sets = computed(spread, a=shingles("line"), b=shingles("other_line"))
+    sets = computed(spread, a=_shingles_sql("line", matching), b=_shingles_sql("other_line", matching))
+    threshold = f"{matching.threshold}BD"
     similar = f"size(array_intersect(a, b)) * (1 + {threshold}) >= (size(a) + size(b)) * {threshold}"
     return sets.where(similar).select("node", "other_node")
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's number of shingle `positions`, and a `bitmap` in which each shingle sets one bit.
+    """Each line's `n_shingles`, and a `bitmap` in which each of them flips one bit.
 
-    Two lines differ in at least as many shingles as their bitmaps do in bits.
+    Shared shingles cancel out, so two lines differ in at least as many shingles as their bitmaps do in bits.
     """
-    width = 4 * matching.shingle
+    words = f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> coalesce(words[word], 0))"
     return (
-        computed(texts, coded=_coded_sql("line"))
-        .selectExpr("node", "coded", f"explode(sequence(1, {_last_start_sql(width)}, 4)) AS start")
-        .selectExpr("node", f"pmod(hash(substr(coded, start, {width})), {64 * BITMAP_WORDS}) AS bit")
-        .groupBy("node", F.expr("int(bit DIV 64) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"), F.expr("count(*) AS n"))
+        texts.repartition(shuffle_tasks(texts.sparkSession), "node")
+        .selectExpr("node", f"explode({_shingles_sql('line', matching)}) AS shingle")
+        .groupBy("node", F.expr(f"int(pmod(shiftright(shingle, 6), {BITMAP_WORDS})) AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS n"))
         .groupBy("node")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"), F.expr("sum(n) AS positions"))
-        .selectExpr("* EXCEPT (words)", f"transform(sequence(0, {BITMAP_WORDS - 1}), i -> nvl(words[i], 0)) AS bitmap")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"), F.expr("sum(n) AS n_shingles"))
+        .selectExpr("node", "n_shingles", f"{words} AS bitmap")
     )
 
 
+def _shingles_sql(line: str, matching: LineMatching) -> str:
+    """SQL for the distinct shingles of a line, each as a 64-bit hash."""
+    width = 4 * matching.shingle
+    hashes = f"transform(sequence(1, {_last_start_sql(width)}, 4), start -> xxhash64(substr(coded, start, {width})))"
+    return f"array_distinct({bound_sql('coded', _coded_sql(line), hashes)})"
+
+
 def _coded_sql(line: str) -> str:
     """SQL for a line with four bytes per character, so that a shingle is found by its offset."""
     return f"encode(make_valid_utf8({line}), 'UTF-32')"

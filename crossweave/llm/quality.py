@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crossweave.llm.columns import WORD, computed, has_word_sql, lines_sql, restored, words_sql, set_aside
+from crossweave.llm.columns import WORD, bound_sql, computed, has_word_sql, lines_sql, restored, set_aside, words_sql
 
 # Marks that end a sentence, in Latin, CJK, Arabic and Indic scripts, and what may close around them.
 SENTENCE_ENDS = ".!?…。！？؟।"
@@ -121,7 +121,7 @@ def _line_fault_sql(rules: QualityRules) -> str:
         WHEN n >= {rules.min_prose_words} AND line RLIKE {_literal(rf'{end}{closer}*+\s')} THEN NULL
         WHEN line NOT RLIKE {_literal(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
     END"""
-    return _bind("n", f"regexp_count(line, r'{WORD}')", verdict)
+    return bound_sql("n", f"regexp_count(line, r'{WORD}')", verdict)
 
 
 def _repeated_words_sql(width: int) -> str:
@@ -132,20 +132,16 @@ def _repeated_words_sql(width: int) -> str:
     """
     starts, run = f"sequence(1, size(words) - {width - 1})", f"slice(words, i, {width})"
     runs = f"sort_array(transform({starts}, i -> struct(concat_ws(' ', {run}) AS run, i AS start)))"
-    repeated = _bind("runs", runs, "filter(runs, (r, i) -> r.run IN (get(runs, i - 1).run, get(runs, i + 1).run))")
+    repeated = bound_sql("runs", runs, "filter(runs, (r, i) -> r.run IN (get(runs, i - 1).run, get(runs, i + 1).run))")
     newly_covered = f"transform(starts, (start, i) -> least({width}, start - get(starts, i - 1)))"
+    total = f"aggregate({newly_covered}, 0L, (a, b) -> a + b)"
     return f"""CASE
         WHEN size(words) <= {width} THEN 0L
         WHEN size(array_distinct(transform({starts}, i -> xxhash64({run})))) = size(words) - {width - 1} THEN 0L
-        ELSE {_bind("starts", f"sort_array({repeated}.start)", f"aggregate({newly_covered}, 0L, (a, b) -> a + b)")}
+        ELSE {bound_sql("starts", f"sort_array({repeated}.start)", total)}
     END"""
 
 
-def _bind(name: str, value: str, body: str) -> str:
-    """SQL for `body`, in which `name` stands for `value`, worked out once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _one_of(characters: str) -> str:
     return "[" + "".join(f"\\{character}" for character in characters) + "]"
 
