@@ -22,8 +22,10 @@ from crossweave.operators.similarity import DEFAULT_CUTOFF, NameIndex, similar_p
 from crossweave.scratch import materialize, measure, side_by_side
 
 DEFAULT_LIMIT = 5
-# A name is crowded if this many on the other side differ from it only in digits, or in one short word.
-CROWD = 200
+# A name is crowded if about this many on the other side differ from it only in digits, or in one short word.
+CROWD = 160
+# Crowds are spotted among one in so many names.
+SPOTTING = 8
 # Each band allows about twice the edits of the one before.
 BANDS = (100, 98, 96, 93)
 
@@ -101,11 +103,12 @@ def _indexed(
     left: DataFrame, right: DataFrame, on: str, cutoff: int, equal: Sequence[str] = ()
 ) -> tuple[NameIndex, NameIndex, DataFrame | None]:
     """The indexes of both sides, and the crowded names of the left one if there are any."""
+    spotted = _outlined(right.where(f"pmod(xxhash64({quoted(on)}), {SPOTTING}) = 0"), on)
     left_index, right_index, crowds = side_by_side(
         left.sparkSession,
         lambda: NameIndex(left, on, "left", cutoff, equal),
         lambda: NameIndex(right, on, "right", cutoff, equal),
-        lambda: measure(_outlined(right, on).groupBy("_outline").count().where(f"count >= {CROWD}")),
+        lambda: measure(spotted.groupBy("_outline").count().where(f"count * {SPOTTING} >= {CROWD}")),
     )
     if crowds.count:
         in_crowds = lookup(_outlined(left_index.rows, on), crowds.rows, ["_outline"], "semi")

@@ -18,9 +18,10 @@ from crossweave.files import Location
 from crossweave.functions.sql import other
 from crossweave.functions.text import without_accents
 from crossweave.operators.estimation import fit_level_weights
-from crossweave.operators.joins import broadcast_if_small, lookup
+from crossweave.operators.joins import lookup
 from crossweave.operators.scoring import score_pairs
-from crossweave.scratch import Measured, materialize, measure
+from crossweave.operators.vocabulary import Vocabulary
+from crossweave.scratch import measure
 from crossweave.sources.stored import replace_table
 
 FIELDS = ["name", "country", "fuel", "capacity"]
@@ -31,6 +32,7 @@ FREQUENT_LEAST = 3
 TELLING_MATCH_RATE = 0.3
 SHORTEST_ABBREVIATION = 4
 
+_SIDES = ("", other(""))
 # Where the levels of the name score, and of the log ratio of the capacities, begin.
 _NAME_STEPS = (50, 65, 80, 86, 90, 91, 100)
 _CAPACITY_STEPS = (0.0001, 0.05, 0.12, 0.2, 0.4, 0.8)
@@ -45,39 +47,38 @@ _LEVELS = {
 
 @dataclass(frozen=True)
 class Matcher:
-    """`vocabulary` is the table of every frequent `word`, and whether it `tells` on each side of a pair."""
+    """`vocabulary` has every frequent word. The two bits of its mark say on which sides of a pair it is telling."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     weights: dict[str, list[float]]
 
     @classmethod
     def train(cls, labelled: DataFrame) -> Matcher:
         """Learn from pairs with a non-null `is_match`."""
-        pairs = measure(labelled.select(*FIELDS, *map(other, FIELDS), "is_match"))
-        names = materialize(_worded(_names_of(pairs.rows)))
-        frequent = _frequent_words(names, pairs.count).selectExpr("word", "array(false, false) AS tells")
-        vocabulary = materialize(_judged_words(frequent, _described(pairs.rows, _cores(names, frequent))))
-        levels = _levels(_described(pairs.rows, _cores(names, vocabulary)))
+        pairs = measure(_simplified(labelled.select(*FIELDS, *map(other, FIELDS), "is_match"), _SIDES))
+        frequent = Vocabulary(_frequent_words(pairs.rows, pairs.count))
+        vocabulary = Vocabulary(_judged_words(frequent.rows, _described(pairs.rows, frequent, _SIDES)))
+        levels = _levels(_described(pairs.rows, vocabulary, _SIDES))
         return cls(vocabulary, fit_level_weights(levels, _LEVELS, "is_match"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Matcher:
-        return cls(spark.read.parquet(f"{path}/words"), json.loads(Location(spark, f"{path}/weights.json").read_text()))
+        words = spark.read.schema("word string, mark int").parquet(f"{path}/words")
+        return cls(Vocabulary(words, stored=True), json.loads(Location(spark, f"{path}/weights.json").read_text()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into the folder `path`."""
-        replace_table(self.vocabulary, f"{path}/words")
+        replace_table(self.vocabulary.rows, f"{path}/words")
         Location(spark, f"{path}/weights.json").write_text(json.dumps(self.weights, indent=1))
 
     def with_core(self, records: DataFrame) -> DataFrame:
         """Add `core`: a record's name without accents, numbers and frequent words, if it has others."""
-        cores = _cores(_worded(records.select("name")), self.vocabulary)
-        return lookup(records, broadcast_if_small(cores.select("name", "core")), ["name"])
+        return _described(_simplified(records, [""]), self.vocabulary, [""]).select(*records.columns, "core")
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add `match_probability`, which is never null. `pairs` is read twice."""
+        """Add `match_probability`, which is never null."""
         terms = (f"array({', '.join(f'{w}D' for w in weights)})[{name}]" for name, weights in self.weights.items())
-        levels = _levels(_described(pairs, _cores(_worded(_names_of(pairs)), self.vocabulary)))
+        levels = _levels(_described(_simplified(pairs, _SIDES), self.vocabulary, _SIDES))
         return levels.selectExpr(*pairs.columns, f"1 / (1 + exp(-({' + '.join(terms)}))) AS match_probability")
 
 
@@ -100,68 +101,62 @@ def _skeleton_sql(core: str) -> str:
     return f"regexp_replace({core}, '(?<!^)[aeiouy ]', '')"
 
 
-def _names_of(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(name, other_name)) AS name")
+def _simplified(rows: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Add each side's `words`, and its country's name as `land` and its `code`, in lower case and without accents.
 
+    A country is written as a name, a code, or a name with its code in brackets.
+    """
+    word, code = F.lit(r"[\p{L}\p{N}]+"), r"r'(?:^|\()([a-z]{2,3})\)?$'"
+    plain, parts = {}, {}
+    for side in sides:
+        plain[f"{side}words"] = F.regexp_extract_all(without_accents(f"{side}name"), word, 0)
+        plain[f"{side}land"] = F.trim(without_accents(f"{side}country"))
+        parts[f"{side}code"] = F.expr(f"nullif(regexp_extract({side}land, {code}), '')")
+        parts[f"{side}land"] = F.expr(f"nullif(trim(regexp_replace({side}land, {code}, '')), '')")
+    return rows.withColumns(plain).withColumns(parts)
 
-def _worded(names: DataFrame) -> DataFrame:
-    """Each distinct `name` with its `words`, in lower case and without accents."""
-    words = F.regexp_extract_all(without_accents("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return names.distinct().withColumn("words", words)
 
-
-def _frequent_words(names: DataFrame, n_pairs: int) -> DataFrame:
+def _frequent_words(pairs: DataFrame, count: int) -> DataFrame:
     """Words that come with many different others. One name in many pairs makes no word frequent."""
     longest_other = "array_max(transform(array_remove(words, word), w -> struct(length(w) AS size, w AS text))).text"
     return (
-        names.selectExpr("words", "explode(array_distinct(words)) AS word")
+        pairs.selectExpr("explode(array(words, other_words)) AS words")
+        .distinct()
+        .selectExpr("words", "explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr(f"count(DISTINCT {longest_other}) AS company"))
-        .where(f"company >= {max(FREQUENT_LEAST, FREQUENT_SHARE * n_pairs)}")
+        .where(f"company >= {max(FREQUENT_LEAST, FREQUENT_SHARE * count)}")
+        .selectExpr("word", "0 AS mark")
     )
 
 
-def _cores(names: DataFrame, vocabulary: DataFrame) -> Measured:
-    """Each name that has words with its `core`, its `frequent` words, and its `telling` ones for either side."""
-
-    def words_where(condition: str) -> str:
-        return f"concat_ws(' ', sort_array(collect_list(IF({condition}, struct(place, word), NULL))).word)"
-
-    is_rare = "tells IS NULL AND btrim(word, '0123456789') != ''"
-    words = names.selectExpr("name", "posexplode_outer(words) AS (place, word)").where("word IS NOT NULL")
-    return measure(
-        lookup(words, vocabulary, ["word"])
-        .groupBy("name")
-        .agg(
-            F.expr(f"coalesce(nullif({words_where(is_rare)}, ''), {words_where('true')}) AS core"),
-            F.expr(f"{words_where('tells IS NOT NULL')} AS frequent"),
-            *(F.expr(f"{words_where(f'tells[{side}]')} AS telling_{side}") for side in (0, 1)),
+def _described(rows: DataFrame, vocabulary: Vocabulary, sides: Sequence[str]) -> DataFrame:
+    """Add each side's `core`, and the words that are `telling` on that side."""
+    for bit, side in enumerate(sides):
+        words = f"{side}words"
+        rare = f"filter({words}, (word, i) -> get(marks, i) IS NULL AND btrim(word, '0123456789') != '')"
+        rows = vocabulary.with_marks(rows, words).selectExpr(
+            "* EXCEPT (marks)",
+            f"get(array_remove(array(concat_ws(' ', {rare}), concat_ws(' ', {words})), ''), 0) AS {side}core",
+            f"filter({words}, (word, i) -> getbit(get(marks, i), {bit}) = 1) AS {side}telling",
         )
-    )
-
-
-def _described(pairs: DataFrame, cores: Measured) -> DataFrame:
-    table = broadcast_if_small(cores)
-    return lookup(lookup(pairs, table, ["name"]), table.toDF(*map(other, table.columns)), [other("name")])
-
-
-def _only_in_sql(words: str, others: str) -> str:
-    return f"array_remove(array_except(split({words}, ' '), split({others}, ' ')), '')"
+    return rows
 
 
 def _judged_words(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each side starts from a word's overall rate but may differ: "2" is a unit here and a plant there."""
-    one_sided = f"array({_only_in_sql('frequent', 'other_frequent')}, {_only_in_sql('other_frequent', 'frequent')})"
+    one_sided = "array(array_except(words, other_words), array_except(other_words, words))"
     overall = "(count_if(is_match) + 0.5) / (count(*) + 1)"
     rates = (f"(count_if(is_match AND side = {n}) + {overall}) / (count_if(side = {n}) + 1)" for n in (0, 1))
+    bits = " + ".join(f"IF({rate} < {TELLING_MATCH_RATE}, {1 << side}, 0)" for side, rate in enumerate(rates))
     judged = (
         pairs.where("core = other_core")
         .selectExpr("is_match", f"posexplode({one_sided}) AS (side, extra)")
         .selectExpr("*", "explode(extra) AS word")
         .groupBy("word")
-        .agg(F.expr(f"array({', '.join(f'{rate} < {TELLING_MATCH_RATE}' for rate in rates)}) AS found"))
+        .agg(F.expr(f"{bits} AS bits"))
     )
-    return frequent.join(judged, "word", "left").selectExpr("word", "coalesce(found, tells) AS tells")
+    return frequent.join(judged, "word", "left").selectExpr("word", "coalesce(bits, 0) AS mark")
 
 
 def _levels(pairs: DataFrame) -> DataFrame:
@@ -171,32 +166,18 @@ def _levels(pairs: DataFrame) -> DataFrame:
     def abbreviates(short: str, long: str) -> str:
         return f"length({short}) >= {SHORTEST_ABBREVIATION} AND startswith({_skeleton_sql(long)}, {short})"
 
-    alone = f"{_only_in_sql('telling_0', 'other_frequent')} || {_only_in_sql('other_telling_1', 'frequent')}"
-    return _with_country_level(score_pairs(pairs, "core", "other_core", cleaned=True)).selectExpr(
+    alone = "array_except(telling, other_words) || array_except(other_telling, words)"
+    spelled_alike = """contains(land, other_land) OR contains(other_land, land)
+        OR 5 * levenshtein(land, other_land) <= greatest(length(land), length(other_land)) + 1"""
+    return score_pairs(pairs, "core", "other_core", cleaned=True).selectExpr(
         "*",
         f"""CASE WHEN core IS NULL OR other_core IS NULL THEN 0
                  WHEN score < 90 AND ({abbreviates("core", "other_core")} OR {abbreviates("other_core", "core")}) THEN 1
                  ELSE 2 + {steps_passed("score", _NAME_STEPS)} END AS name_level""",
         f"IF(size({alone}) > 0, 1, 0) AS words_level",
+        f"""CASE WHEN land = other_land OR code = other_code THEN 3 WHEN {spelled_alike} THEN 2
+                 WHEN land != other_land OR length(code) = length(other_code) THEN 1 ELSE 0 END AS country_level""",
         "coalesce(1 + int(lower(trim(fuel)) = lower(trim(other_fuel))), 0) AS fuel_level",
         "abs(ln(capacity) - ln(other_capacity)) AS log_ratio",
         f"coalesce(1 + {steps_passed('log_ratio', _CAPACITY_STEPS)}, 0) AS capacity_level",
     )
-
-
-def _with_country_level(pairs: DataFrame) -> DataFrame:
-    """A country is a name, a code, or a name with its code in brackets. A name and a bare code cannot be compared."""
-    code = r"r'(?:^|\()([a-z]{2,3})\)?$'"
-    for side in ("", other("")):
-        pairs = pairs.withColumn("written", F.trim(without_accents(f"{side}country"))).selectExpr(
-            "* EXCEPT (written)",
-            f"nullif(regexp_extract(written, {code}), '') AS {side}code",
-            f"nullif(trim(regexp_replace(written, {code}, '')), '') AS {side}land",
-        )
-    alike = """contains(land, other_land) OR contains(other_land, land)
-        OR 5 * levenshtein(land, other_land) <= greatest(length(land), length(other_land)) + 1"""
-    return pairs.selectExpr(
-        "*",
-        f"""CASE WHEN land = other_land OR code = other_code THEN 3 WHEN {alike} THEN 2
-                 WHEN land != other_land OR length(code) = length(other_code) THEN 1 ELSE 0 END AS country_level""",
-    )

@@ -121,6 +121,10 @@ class NameIndex:
         candidates = self._few_edits_from(right).union(self._held_by(right)).union(right._held_by(self))
         pairs = fetch_pairs(candidates, self._names, right._names)
         pairs = pairs.where(f"IF(_only_as_long, {may_be_close_sql(self._ratios)}, true)")
+        if not self._ratios.words:
+            # Such a cutoff is reached only by names that are few edits apart as written.
+            edits = f"int({signatures.tolerance(self._ratios.whole)} * (_length + other__length) DIV 200)"
+            pairs = pairs.where(f"levenshtein(_clean, other__clean, {edits}) >= 0")
         for name in self._blocks.types:
             pairs = pairs.where(f"{quoted(name)} = {quoted(other(name))}")
         scored = score_pairs(pairs if where is None else pairs.where(where), "_clean", other("_clean"), cleaned=True)

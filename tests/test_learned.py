@@ -6,6 +6,7 @@ from statistics import mean
 
 import pytest
 
+from crossweave.operators import vocabulary
 from crossweave.operators.matcher import Matcher
 from crossweave.plans import learned, sites
 from tests.brute_force import Expected, first_rows
@@ -38,7 +39,9 @@ def test_the_classifier_ranks_held_out_pairs_well(spark, data_root, size, least_
     assert mean(label == predicted for label, _, predicted in judged) >= 0.86
 
 
-def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores_alike(spark, odd_dir, tmp_path):
+def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores_alike(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     model = str(tmp_path / "model")
     scored = rows_of(learned.learn_pair_classifier(spark, odd_dir, model))
     assert all(is_held_out == (pair % 5 == 0) and 0 < chance < 1 for pair, is_held_out, chance, _ in scored)
@@ -49,6 +52,9 @@ def test_held_out_labels_and_row_order_change_nothing_and_the_saved_model_scores
     assert sorted(rows_of(retrained)) == sorted(scored)
     unlabelled = write_tables(tmp_path / "b", review_pairs=[{**pair, "is_match": None} for pair in pairs])
     assert_rows(learned.score_with_saved_model(spark, unlabelled, model), scored)
+    with monkeypatch.context() as patch:
+        patch.setattr(vocabulary, "INLINE_WORDS", 0)
+        assert_rows(learned.score_with_saved_model(spark, unlabelled, model), scored)
 
     open_pairs = {pair["pair_id"] for pair in pairs if pair["is_match"] is None}
     doubtful = sorted((abs(chance - 0.5), pair, chance) for pair, _, chance, _ in scored if pair in open_pairs)
@@ -87,7 +93,7 @@ def test_the_vocabulary_keeps_every_frequent_word(spark):
     columns = ["name string", "country string", "fuel string", "capacity double"]
     sides = [*columns, *(f"other_{column}" for column in columns)]
     matcher = Matcher.train(frame(spark, f"{', '.join(sides)}, is_match boolean", pairs))
-    assert_rows(matcher.vocabulary.select("word"), [[f"word{n}"] for n in range(700)])
+    assert_rows(matcher.vocabulary.rows.select("word"), [[f"word{n}"] for n in range(700)])
 
 
 def test_countries_are_compared_by_their_whole_names_and_codes(spark, tmp_path):
