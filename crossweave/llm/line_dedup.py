@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from crossweave.settings import shuffle_tasks
 
 # Shingles hashed per generated row. More would make the generated code too long for the JVM to compile.
 SHINGLES_PER_ROW = 32
+SECTORS, SECTOR_BITS = 64, 24
 # Lines of each side that are compared in one cell of a crowded bucket.
 CELL_LINES = 256
 # Size of the bitmap that rules out most pairs in such a bucket before they are verified.
@@ -36,7 +39,8 @@ class LineMatching:
     """Two lines match if their sets of `shingle`-character runs have a Jaccard similarity of `threshold`.
 
     A shorter line is one shingle. A pair of similarity s is found with a probability of about
-    1 - (1 - s ** rows) ** bands: with the defaults 99.5% at the threshold, and 99.998% at 0.9.
+    1 - (1 - s ** rows) ** bands: with the defaults 99.5% at the threshold, and 99.998% at 0.9. For
+    short lines it is less: at the threshold about 97% with 35 characters, and 90% with 16.
     """
 
     shingle: int = 8
@@ -47,6 +51,8 @@ class LineMatching:
     def __post_init__(self):
         if min(self.shingle, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError(f"Sizes must be positive and the threshold in (0, 1]: {self}")
+        if self.bands * self.rows > SECTORS:
+            raise ValueError(f"A signature has at most {SECTORS} values: {self}")
 
 
 def deduplicate_lines(
@@ -112,34 +118,47 @@ def _removals(rows: DataFrame, matching: LineMatching) -> DataFrame:
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's digests, its number of `copies` and the `buckets` of its bands.
 
-    Each hash function is one hash of the shingle, rotated so that it starts at a point of its own. Its
-    minimum is thus the first hash after that point, which a binary search finds among sorted hashes. The
-    points are spread evenly, and those of a band lie far apart, so they seldom pick the same shingle.
-    All of it is generated code that aggregates before the shuffle; no text is shuffled.
+    Shingles are hashed once, onto a ring of 64 sectors. Each MinHash function reads the ring from a
+    sector of its own. A row of shingles is reduced to the first hash of each occupied sector, and a
+    function finds its minimum there by counting the occupied sectors before its own. All of it is
+    generated code that aggregates before the shuffle; no text is shuffled.
     """
-    count, width = matching.bands * matching.rows, 4 * matching.shingle
-
-    def place_of_next(point: int, low: int = 0, high: int = SHINGLES_PER_ROW) -> str:
-        if low == high:
-            return str(low % SHINGLES_PER_ROW)
-        middle = (low + high) // 2
-        earlier, later = place_of_next(point, low, middle), place_of_next(point, middle + 1, high)
-        return f"IF(get(hashes, {middle}) >= {point}, {earlier}, {later})"
-
-    points = [index * 2**32 // count - 2**31 + 1 for index in range(count)]
-    minima = [f"min((get(hashes, {place_of_next(point)}) - ({point}L)) & {2**32 - 1})" for point in points]
-    buckets = [f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})" for band in range(matching.bands)]
-    hashes = (f"hash(substr(coded, least(start + {4 * step}, last), {width}))" for step in range(SHINGLES_PER_ROW))
-    return (
-        computed(lines, coded=_coded_sql("line"))
-        .selectExpr("digest", "digest2", "coded", f"{_last_start_sql(width)} AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
-        .selectExpr("*", f"sort_array(array({', '.join(hashes)})) AS hashes")
-        .groupBy("digest", "digest2")
-        .agg(F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(buckets)}) AS buckets"))
+    width, steps = 4 * matching.shingle, range(SHINGLES_PER_ROW)
+    ring = SECTORS << SECTOR_BITS
+    hashes = (f"hash(substr(coded, least(start + {4 * step}, last), {width})) & {ring - 1}" for step in steps)
+    # The hash after the last one is the first again, one turn later. It also stands in for those left out.
+    firsts = (f"IF((h{step - 1} ^ h{step}) < {1 << SECTOR_BITS}, again, h{step})" for step in steps[1:])
+    occupied = " | ".join(f"shiftleft(1L, shiftright(h{step}, {SECTOR_BITS}))" for step in steps)
+    minima = [f"min(get(firsts, bit_count(occupied & {2**sector - 1}L)))" for sector in range(SECTORS)]
+    buckets = [f"xxhash64({band[0]}, {', '.join(minima[sector] for sector in band)})" for band in _bands(matching)]
+
+    rows = computed(lines, coded=_coded_sql("line"))
+    rows = rows.selectExpr("digest", "digest2", "coded", f"{_last_start_sql(width)} AS last")
+    rows = rows.selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
+    rows = computed(rows, hashes=f"sort_array(array({', '.join(hashes)}))").drop("coded", "last")
+    rows = computed(rows, **{f"h{step}": f"coalesce(get(hashes, {step}), 0)" for step in steps})
+    rows = rows.selectExpr("*", f"h0 + {ring} AS again")
+    rows = computed(rows, firsts=f"sort_array(array(h0, {', '.join(firsts)}, again))", occupied=occupied)
+    return rows.groupBy("digest", "digest2").agg(
+        F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(buckets)}) AS buckets")
     )
 
 
+def _bands(matching: LineMatching) -> list[list[int]]:
+    """The sectors of each band: of some random layouts, that in which a band's own lie farthest apart.
+
+    On a short line, close sectors pick the same shingle. At even steps, one shingle could spoil every band.
+    """
+    chance = random.Random(0)
+    draws = (chance.sample(range(SECTORS), matching.bands * matching.rows) for _ in range(200))
+    layouts = ([sorted(draw[band :: matching.bands]) for band in range(matching.bands)] for draw in draws)
+
+    def crowding(layout: list[list[int]]) -> float:
+        return sum((b - a) ** -2 for band in layout for a, b in pairwise([*band, band[0] + SECTORS]))
+
+    return min(layouts, key=crowding)
+
+
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """One row for each line in each bucket of several lines, with the bucket's `size` and `pivot` line."""
     banded = signed.selectExpr("*", "posexplode(buckets) AS (band, _key)")

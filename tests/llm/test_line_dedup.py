@@ -55,3 +55,8 @@ def test_repeated_rows_are_one_document_and_a_shared_id_is_not(spark):
     rows = [(1, "same\nsame"), (1, "same\nsame"), (2, "twin\nleft"), (2, "twin\nright")]
     texts = [row.text for row in deduplicate_lines(documents(spark, rows)).collect()]
     assert sorted(texts) in (["left", "same", "same", "twin\nright"], ["right", "same", "same", "twin\nleft"])
+
+
+def test_a_table_of_one_partition_is_signed_without_a_shuffle(spark):
+    docs = spark.range(3, numPartitions=1).selectExpr("id AS doc_id", "'A line and a tail: ' || id AS text")
+    assert_rows(deduplicate_lines(docs).select("doc_id", "n_removed"), [(0, 0), (1, 1), (2, 1)])
