@@ -94,10 +94,17 @@ def release(*tables: DataFrame) -> None:
 
 
 def distill(spark: SparkSession, work: Callable[[], DataFrame]) -> Measured:
-    """Store and measure the result of `work`, and free the tables and shuffle files that it made on the way."""
+    """Store and measure the result of `work`, and free the tables, shuffle files and broadcasts that it made."""
     path = scratch_path(spark, "table")
     with _prompt_shuffle_cleanup(spark), scratch_scope(spark):
-        return _measure(work(), path, {})
+        result = _measure(work(), path, {})
+    _drop_spent_broadcasts(spark)
+    return result
+
+
+def _drop_spent_broadcasts(spark: SparkSession) -> None:
+    """Spark holds a broadcast until a garbage collection finds it unused, and asks for one only every half hour."""
+    spark._jvm.System.gc()
 
 
 @contextmanager
