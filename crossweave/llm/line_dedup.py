@@ -196,8 +196,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     # A pair costs far more than its bytes suggest, by which Spark would merge the tasks.
     spread = spelled.repartition(shuffle_tasks(pairs.sparkSession), "node", "other_node")
     sets = computed(spread, a=_shingles_sql("line", matching), b=_shingles_sql("other_line", matching))
-    threshold = f"{matching.threshold}BD"
-    similar = f"size(array_intersect(a, b)) * (1 + {threshold}) >= (size(a) + size(b)) * {threshold}"
+    similar = f"size(array_intersect(a, b)) >= size(array_union(a, b)) * {matching.threshold}BD"
     return sets.where(similar).select("node", "other_node")
 
 
@@ -206,23 +205,26 @@ def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
     Shared shingles cancel out, so two lines differ in at least as many shingles as their bitmaps do in bits.
     """
-    words = f"transform(sequence(0, {BITMAP_WORDS - 1}), word -> coalesce(words[word], 0))"
+    words = ", ".join(f"bit_or(IF(word = {word}, bits, 0L))" for word in range(BITMAP_WORDS))
+    spread = texts.repartition(shuffle_tasks(texts.sparkSession), "node")
     return (
-        texts.repartition(shuffle_tasks(texts.sparkSession), "node")
-        .selectExpr("node", f"explode({_shingles_sql('line', matching)}) AS shingle")
+        computed(spread, shingles=_shingles_sql("line", matching))
+        .selectExpr("node", "explode(array_distinct(shingles)) AS shingle")
         .groupBy("node", F.expr(f"int(pmod(shiftright(shingle, 6), {BITMAP_WORDS})) AS word"))
         .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS n"))
         .groupBy("node")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"), F.expr("sum(n) AS n_shingles"))
-        .selectExpr("node", "n_shingles", f"{words} AS bitmap")
+        .agg(F.expr("sum(n) AS n_shingles"), F.expr(f"array({words}) AS bitmap"))
     )
 
 
 def _shingles_sql(line: str, matching: LineMatching) -> str:
-    """SQL for the distinct shingles of a line, each as a 64-bit hash."""
+    """SQL for the shingles of a line, each as a 64-bit hash.
+
+    Repeats are left to a later step: around this lambda, a set operation would be interpreted, not compiled.
+    """
     width = 4 * matching.shingle
     hashes = f"transform(sequence(1, {_last_start_sql(width)}, 4), start -> xxhash64(substr(coded, start, {width})))"
-    return f"array_distinct({bound_sql('coded', _coded_sql(line), hashes)})"
+    return bound_sql("coded", _coded_sql(line), hashes)
 
 
 def _coded_sql(line: str) -> str:
