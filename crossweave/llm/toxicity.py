@@ -6,8 +6,10 @@ terms and exception phrases from counts over all labelled documents, and weights
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
-from crossweave.llm.columns import plain_text_sql, restored, set_aside
+from crossweave.llm.columns import digest_sql, plain_text_sql, restored, set_aside
 from crossweave.llm.kernels.lexicon import count_contexts, count_terms, fold_texts, match_texts
-from crossweave.scratch import measure, scratch_scope
+from crossweave.operators.joins import broadcast_if_small, lookup
+from crossweave.scratch import materialize, measure, scratch_scope
 
 _COUNTS = "term string, toxic long, clean long"
+_TEXT = ["digest", "digest2", "label"]
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,15 @@ class Lexicon:
 class LexiconLearning:
     """A term must be in `min_docs` toxic documents, and `min_lift` times as common there as in clean ones.
 
-    An exception must be in `min_docs` clean documents, and no more common in toxic ones. The lexicon
-    takes the `max_entries` best of each. Its weights are fitted on at most `max_fit_rows` documents, chosen
-    by their hash, under a `sparsity` penalty that drops the terms which others explain.
+    An exception must be in `min_docs` clean documents, and no more common in toxic ones. All that qualify
+    take part, and are matched in shards of about `shard_terms` terms, one scan each. The weights are fitted on
+    at most `max_fit_rows` documents, chosen by their hash, under a `sparsity` penalty that drops the terms
+    which others explain.
     """
 
     min_docs: int = 3
     min_lift: float = 6.0
-    max_entries: int = 4_000
+    shard_terms: int = 200_000
     max_fit_rows: int = 50_000
     sparsity: float = 0.1
 
@@ -82,41 +87,73 @@ def learn_lexicon(
 ) -> Lexicon:
     """The lexicon that tells rows whose `label` is 1 from those where it is 0.
 
-    Rows without a label are left out, a null text is empty, and repeated rows count each time.
+    Rows without a label are left out, and a null text is empty. Texts that fold to the same words count once
+    for each label they have, so copies of one document do not make its ordinary words look toxic.
     Without both kinds of rows the lexicon is empty, and scores everything at the smoothed share of toxic ones.
     """
     spark = labelled.sparkSession
     rows = labelled.selectExpr(f"{plain_text_sql(quoted(text))} AS text", f"boolean({quoted(label)}) AS label")
     with scratch_scope(spark):
-        folded = measure(
-            rows.where("label IS NOT NULL").withColumn("text", F.arrow_udf(fold_texts, "string")("text")),
-            toxic="count_if(label)",
-        )
-        n_toxic = folded.figures["toxic"]
-        lift = f"toxic / (clean + 0.5) * {(folded.count - n_toxic) / max(n_toxic, 1)}D"
-
-        def best(counts: DataFrame, condition: str, merit: str) -> list[str]:
-            totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            ranked = totals.where(condition).orderBy(F.expr(merit).desc(), "term").limit(learning.max_entries)
-            return [row.term for row in ranked.collect()]
-
+        texts, n_texts, n_toxic = _distinct_texts(rows.where("label IS NOT NULL"))
+        lift = f"toxic / (clean + 0.5) * {(n_texts - n_toxic) / max(n_toxic, 1)}D"
         telling = f"toxic >= {learning.min_docs} AND {lift} >= {learning.min_lift}"
-        terms = best(folded.rows.mapInArrow(count_terms, _COUNTS), telling, f"toxic * ln({lift})")
-        contexts = folded.rows.mapInArrow(lambda batches: count_contexts(batches, terms), _COUNTS)
-        exceptions = best(contexts, f"clean >= {learning.min_docs} AND {lift} <= 1", "clean")
-
-        draft = Lexicon(dict.fromkeys(terms, 1.0), exceptions)
-        sample = (
-            folded.rows.selectExpr("*", f"pmod(xxhash64(text), {1 << 40}) / {1 << 40} AS draw")
-            .where(f"draw * {folded.count} < {2 * learning.max_fit_rows}")
-            .withColumn("found", _matches(spark, draft, F.col("text"), folded=True))
-            .selectExpr("draw", "label", "found.*", f"{draft.length_sql('found.n_words')} AS length")
-            .orderBy("draw", "label")
-            .limit(learning.max_fit_rows)
-            .toArrow()
-        )
-    weights, bias = _fit(sample, terms, learning.sparsity)
-    return Lexicon({term: weight for term, weight in zip(terms, weights) if weight > 0}, exceptions, bias)
+        harmless = f"clean >= {learning.min_docs} AND {lift} <= 1"
+        candidates = measure(_qualifying(texts.select("text", "label").mapInArrow(count_terms, _COUNTS), telling))
+        drawn = texts.selectExpr("*", f"pmod(digest, {1 << 40}) / {1 << 40} AS draw")
+        drawn = drawn.where(f"draw * {n_texts} < {2 * learning.max_fit_rows}")
+
+        # Any exception that covers a term is among that term's own contexts, so no shard needs another's.
+        shards = max(1, math.ceil(candidates.count / learning.shard_terms))
+        terms, phrases, features = [], [], []
+        for shard in range(shards):
+            own = _entries(candidates.rows.where(f"pmod(xxhash64(term), {shards}) = {shard}"))
+            contexts = texts.select("text", "label").mapInArrow(partial(count_contexts, terms=own), _COUNTS)
+            phrases.append(materialize(_qualifying(contexts, harmless)))
+            draft = Lexicon(dict.fromkeys(own, 1.0), _entries(phrases[-1]))
+            # The order has no ties, so every shard sees the same documents in the same places.
+            sample = (
+                drawn.withColumn("found", _matches(spark, draft, F.col("text"), folded=True))
+                .selectExpr("draw", *_TEXT, "found.*", f"{draft.length_sql('found.n_words')} AS length")
+                .orderBy("draw", *_TEXT)
+                .limit(learning.max_fit_rows)
+                .toArrow()
+            )
+            features.append(_features(sample, own, len(terms)))
+            terms += own
+
+        labels = sample["label"].to_numpy().astype(float)
+        fitted, bias = _fit(labels, *map(np.concatenate, zip(*features)), len(terms), learning.sparsity)
+        weights = {term: weight for term, weight in zip(terms, fitted) if weight > 0}
+        # An exception that holds no weighted term has nothing to excuse.
+        covered = _matches(spark, Lexicon(weights), F.col("term"))["terms"]
+        return Lexicon(weights, _entries(reduce(DataFrame.union, phrases).where(F.size(covered) > 0)), bias)
+
+
+def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """One row of each folded text and label, their number, and how many are toxic. Only digests are grouped."""
+    plain = rows.withColumn("text", F.arrow_udf(fold_texts, "string")("text"))
+    folded = measure(
+        plain.selectExpr("*", *digest_sql("text"), "monotonically_increasing_id() AS serial"), toxic="count_if(label)"
+    )
+    repeated = measure(
+        folded.rows.groupBy(*_TEXT)
+        .agg(F.min("serial").alias("first_serial"), F.expr("count(*) - 1 AS spare"))
+        .where("spare > 0"),
+        surplus="coalesce(sum(spare), 0)",
+        toxic="coalesce(sum(spare * int(label)), 0)",
+    )
+    firsts = lookup(folded.rows, broadcast_if_small(repeated), _TEXT).where("serial = coalesce(first_serial, serial)")
+    n_toxic = folded.figures["toxic"] - repeated.figures["toxic"]
+    return firsts.select("text", *_TEXT), folded.count - repeated.figures["surplus"], n_toxic
+
+
+def _qualifying(counts: DataFrame, condition: str) -> DataFrame:
+    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return totals.where(condition).select("term")
+
+
+def _entries(table: DataFrame) -> list[str]:
+    return sorted({row.term for row in table.collect()})
 
 
 def _matches(spark: SparkSession, lexicon: Lexicon, text: Column, folded: bool = False) -> Column:
@@ -128,21 +165,32 @@ def _matches(spark: SparkSession, lexicon: Lexicon, text: Column, folded: bool =
     return F.arrow_udf(search, "n_words long, weight double, terms array<string>, counts array<long>")(text)
 
 
-def _fit(sample: pa.Table, terms: list[str], sparsity: float, steps: int = 600) -> tuple[list[float], float]:
-    """Logistic regression with weights of at least zero and an elastic-net penalty, by projected Adam."""
-    labels = sample["label"].to_numpy().astype(float)
+def _features(sample: pa.Table, terms: list[str], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matches as rows, columns and values of a sparse matrix, in which `terms` start at the column `first`."""
     found = sample["terms"].combine_chunks()
     rows = pc.list_parent_indices(found).to_numpy()
-    columns = pc.index_in(found.flatten(), value_set=pa.array(terms, pa.string())).to_numpy()
-    values = sample["counts"].combine_chunks().flatten().to_numpy() / sample["length"].to_numpy()[rows]
+    columns = first + pc.index_in(found.flatten(), value_set=pa.array(terms, pa.string())).to_numpy()
+    return rows, columns, sample["counts"].combine_chunks().flatten().to_numpy() / sample["length"].to_numpy()[rows]
+
+
+def _fit(
+    labels: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    n_terms: int,
+    sparsity: float,
+    steps: int = 600,
+) -> tuple[list[float], float]:
+    """Logistic regression with weights of at least zero and an elastic-net penalty, by projected Adam."""
     # The last parameter is the bias. It starts at the smoothed odds of the labels.
-    model, mean, square = np.zeros((3, len(terms) + 1))
+    model, mean, square = np.zeros((3, n_terms + 1))
     model[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
     for step in range(steps if len(values) else 0):
         logits = model[-1] + np.bincount(rows, model[columns] * values, len(labels))
         errors = 0.5 + 0.5 * np.tanh(logits / 2) - labels
         penalty = sparsity * (1 + model[:-1] / 20)
-        slope = np.append(np.bincount(columns, errors[rows] * values, len(terms)) + penalty, errors.sum())
+        slope = np.append(np.bincount(columns, errors[rows] * values, n_terms) + penalty, errors.sum())
         mean += 0.1 * (slope - mean)
         square += 0.05 * (slope * slope - square)
         model -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-8)

@@ -1,10 +1,11 @@
 import math
 import random
+import string
 import zlib
 
 import pytest
 
-from crossweave.llm import Lexicon, jobs, learn_lexicon, score_toxicity
+from crossweave.llm import Lexicon, LexiconLearning, jobs, learn_lexicon, score_toxicity
 from crossweave.llm.kernels.lexicon import fold
 from tests.llm.plain import ODD_TEXTS, documents, prose, table
 
@@ -49,6 +50,50 @@ def test_terms_stems_and_exceptions_are_learned(spark):
     assert [row.score >= 0.5 for row in score_toxicity(trials, lexicon).collect()] == [True, True, False, False]
 
 
+def rare_words(count):
+    """Random letters, made up for the tests."""
+    chance = random.Random(5)
+    return ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def learned(spark, rows, **settings):
+    """The lexicon of `rows` among 2,000 clean texts."""
+    clean = [(f"you {word[::-1]}", 0) for word in rare_words(2000)]
+    return learn_lexicon(spark.createDataFrame(rows + clean, "text string, toxic int"), LexiconLearning(**settings))
+
+
+def test_copies_of_a_long_toxic_document_count_once(spark):
+    words = rare_words(1520)
+    rows = [(f"you rat {word}", 1) for word in words[:20]]
+    rant = (" ".join(["rat", *words[20:]]), 1)
+    lexicon = learned(spark, rows + [rant] * 300)
+    assert set(lexicon.weights) == {"rat"}
+    assert lexicon == learned(spark, [*rows, rant])
+
+
+def test_thousands_of_commoner_terms_do_not_push_out_an_insult(spark):
+    words = rare_words(1520)
+    rows = [(" ".join([word, *words[20:]]), 1) for word in words[:20]] + [(f"you rat {word}", 1) for word in words[:10]]
+    scored = score_toxicity(documents(spark, enumerate(["you rat", "you"])), learned(spark, rows))
+    assert [row.score >= 0.5 for row in scored.collect()] == [True, False]
+
+
+def test_thousands_of_exceptions_are_all_kept(spark):
+    words = rare_words(4200)
+    rows = [(" ".join(f"{word} rat" for word in words) + ending, 0) for ending in (" a", " b", " c")]
+    lexicon = learned(spark, rows + [(f"{word} you rat", 1) for word in words[:20]])
+    assert {f"{word} rat" for word in words} <= set(lexicon.exceptions)
+
+
+def test_shards_give_the_same_lexicon(spark, way):
+    words, insults = rare_words(20), ["rat", "dunce", "blockhead", "toad"]
+    rows = [(f"{word} you {insult}", 1) for insult in insults for word in words] * 2
+    rows += [(f"{word} {phrase}", 0) for phrase in ("lab rat", "dunce cap", "rat toad") for word in words[:4]]
+    whole, sharded = (learned(spark, rows, max_fit_rows=1500, **more) for more in ({}, {"shard_terms": 25}))
+    assert sharded.weights == pytest.approx(whole.weights) and sharded.bias == pytest.approx(whole.bias)
+    assert sharded.exceptions == whole.exceptions and {"lab rat", "dunce cap", "rat toad"} <= set(whole.exceptions)
+
+
 @pytest.mark.parametrize("rows", [[], [("a", 0)] * 5, [("a", 1)] * 5])
 def test_one_kind_of_label_gives_an_empty_lexicon(spark, rows):
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
