@@ -2,8 +2,10 @@
 
 Each pass orders all vectors by a string of random-hyperplane hashes, which puts like vectors close
 together, and compares each with a bounded window of those after it (Charikar, "Similarity
-estimation techniques from rounding algorithms", 2002). The verified pairs of all passes are united.
-The ordering is cut into blocks by rank, not by key, so a dense cluster makes no large task.
+estimation techniques from rounding algorithms", 2002). Where a run of equal leading hashes is longer
+than the window, the rest of the run is compared too, so a pair is no less likely to meet in a crowd.
+The ordering is cut into blocks by rank, not by key, and a task compares at most two blocks at a time.
+It returns counts and a spanning forest, so the links of a dense cluster are never listed.
 """
 
 from __future__ import annotations
@@ -16,22 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.llm.columns import digest_sql, restored, set_aside
-from crossweave.llm.kernels.projections import sort_keys, window_links
+from crossweave.llm.kernels.projections import KEY_BITS, cell_links, sort_keys
 from crossweave.llm.union_find import find_roots, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.ordered import Ordering
-from crossweave.scratch import Measured, distill, materialize, measure
+from crossweave.scratch import Measured, distill, materialize, measure, release
+from crossweave.settings import shuffle_tasks
 
 _VECTOR = ["digest", "digest2"]
+_RUN = ["pass", "dimension", "prefix"]
+_CELL = ["pass", "host_block", "guest_block"]
 _USABLE = "forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
 
 @dataclass(frozen=True)
 class ProjectionSearch:
-    """Vectors link at a cosine of `threshold`, if some pass puts them at most `window` places apart.
+    """Vectors link at a cosine of `threshold`, if some pass puts them at most `window` places apart or in one run.
 
-    The passes are as many as it takes to find a pair at the threshold with probability `recall`
-    among evenly spread vectors, and at least `min_passes`. They run `wave` at a time, which bounds the
+    The passes are as many as it takes to find a pair at the threshold with probability `recall`,
+    however the vectors are spread, and at least `min_passes`. They run `wave` at a time, which bounds the
     copies of the vectors on disk, in blocks of `block` vectors.
     """
 
@@ -47,6 +52,10 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 1 <= self.window <= self.block and self.wave >= 1):
             raise ValueError(f"Threshold and recall must lie in (0, 1), and a window must fit in a block: {self}")
 
+    def run_bits(self, vectors: int) -> int:
+        """How many equal leading hashes make a run: never more than `passes` reckons with."""
+        return int(math.log2(max(vectors / self.window, 1)))
+
     def passes(self, vectors: int) -> int:
         """A pair meets if it agrees in enough leading hashes to narrow all vectors down to one window."""
         if vectors <= self.window + 1:
@@ -61,8 +70,8 @@ def deduplicate_embeddings(
     """Every row with `n_links`, its number of direct links, `component_id`, the lowest id they lead to, and `kept`.
 
     Cosines are taken in double precision, and no pair below the threshold is linked. Equal vectors
-    always link and are searched as one. In a cluster far larger than the window the component is
-    still found, but `n_links` counts only the pairs that met.
+    always link and are searched as one. Links in a dense cluster are found as surely as any others,
+    at a cost in time that grows with the square of its size.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor
     do vectors of different lengths. Repeated rows are separate vectors. `kept` is whether the id is the
@@ -86,43 +95,80 @@ def _linked_vectors(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
         .agg(F.any_value("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _links(distinct, search)
+    found = _links(distinct, search)
     nodes = distinct.rows.drop("vector")
-    ends = links.selectExpr("stack(2, node, other_node, other_node, node) AS (node, neighbour)")
-    repeated = measure(nodes.where("copies > 1").selectExpr("node AS neighbour", "copies"))
-    degrees = (
-        lookup(ends, broadcast_if_small(repeated), ["neighbour"])
-        .groupBy("node")
-        .agg(F.expr("sum(coalesce(copies, 1)) AS neighbours"))
-    )
+    degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     counted = nodes.join(degrees, "node", "left").selectExpr("*", "coalesce(neighbours, 0) + copies - 1 AS n_links")
-    members = materialize(with_root(counted.where("n_links > 0"), find_roots(links)))
+    members = materialize(with_root(counted.where("n_links > 0"), find_roots(found.select("node", "root"))))
     lowest = members.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
     return lookup(members, lowest, ["root"]).select(*_VECTOR, "n_links", "lowest_id")
 
 
 def _links(distinct: Measured, search: ProjectionSearch) -> DataFrame:
-    """The verified pairs of all passes. Only keys are sorted; a vector moves once per pass, to its block."""
-    passes, seed, window, threshold = search.passes(distinct.count), search.seed, search.window, search.threshold
+    """The verified links of all passes: a node's `neighbours` add up to their number, and each `root` is connected."""
+    passes, block, threshold = search.passes(distinct.count), search.block, search.threshold
+    placed = _placed_vectors(distinct, search)
+    tasks = shuffle_tasks(placed.sparkSession)
+
+    def wave(first: int) -> DataFrame:
+        # A vector goes to one cell for each block that holds partners of it, its own included.
+        return materialize(
+            placed.selectExpr("*", f"inline(slice(places, {first + 1}, {search.wave}))")
+            .selectExpr(
+                "node",
+                "vector",
+                "copies",
+                "pass",
+                "rank",
+                "slice(places.rank, 1, pass + 1) AS ranks",
+                "slice(places.reach, 1, pass + 1) AS reaches",
+                f"rank DIV {block} AS own",
+                f"explode(sequence(since DIV {block}, reach DIV {block})) AS visited",
+            )
+            .selectExpr(
+                "* EXCEPT (own, visited)",
+                "least(own, visited) AS host_block",
+                "greatest(own, visited) AS guest_block",
+                "own <= visited AS is_host",
+                "own >= visited AS is_guest",
+            )
+            .repartition(tasks, *_CELL)
+            .groupBy(*_CELL)
+            .applyInArrow(lambda cell: cell_links(cell, threshold), "node long, neighbours long, root long")
+            .groupBy("node", "root")
+            .agg(F.sum("neighbours").alias("neighbours"))
+        )
+
+    found = reduce(DataFrame.union, map(wave, range(0, passes, search.wave)))
+    release(placed)
+    return found
+
+
+def _placed_vectors(distinct: Measured, search: ProjectionSearch) -> DataFrame:
+    """Each vector with its `places`: in each `pass` it has a `rank`, and meets the ranks from `since` to `reach`."""
+    passes, seed, window = search.passes(distinct.count), search.seed, search.window
     keys = distinct.rows.select("node", "digest", "vector").mapInArrow(
         lambda batches: sort_keys(batches, passes, seed), "node long, digest long, pass int, dimension int, key long"
     )
     ordering = Ordering(["pass"], "key")
     unique_key = "struct(dimension, key, xxhash64(digest, pass) AS tie) AS key"
     ordered = ordering.cut(keys.selectExpr("pass", "node", unique_key))
-    ranks = materialize(ordering.running(ordered, "sum", "1L", "rank").selectExpr("pass", "node", "rank - 1 AS rank"))
-    # The first rows of a block also close the windows of the block before it.
-    visits = f"IF(rank >= {search.block} AND rank % {search.block} < {window}, array(false, true), array(false))"
-
-    def wave(first: int) -> DataFrame:
-        return materialize(
-            ranks.where(f"pass >= {first} AND pass < {first + search.wave}")
-            .join(distinct.rows.select("node", "vector"), "node")
-            .selectExpr("*", f"explode({visits}) AS is_guest")
-            .selectExpr("*", f"rank DIV {search.block} - int(is_guest) AS block")
-            .groupBy("pass", "block")
-            .applyInArrow(lambda block: window_links(block, window, threshold), "node long, other_node long")
-            .distinct()
-        )
-
-    return materialize(reduce(DataFrame.union, map(wave, range(0, passes, search.wave))).distinct())
+    prefix = f"shiftright(key.key, {KEY_BITS - search.run_bits(distinct.count)}) AS prefix"
+    numbered = ordering.running(ordered, "sum", "1L", "rank")
+    ranks = materialize(numbered.selectExpr("pass", "key.dimension", prefix, "node", "rank - 1 AS rank"))
+    release(ordered)
+    long_runs = measure(
+        ranks.groupBy(*_RUN)
+        .agg(F.min("rank").alias("run_start"), F.max("rank").alias("run_end"))
+        .where(f"run_end - run_start > {window}")
+    )
+    since = f"greatest(least(rank - {window}, run_start), 0) AS since"
+    reach = f"least(greatest(rank + {window}, run_end), {distinct.count - 1}) AS reach"
+    placed = materialize(
+        lookup(ranks, broadcast_if_small(long_runs), _RUN)
+        .groupBy("node")
+        .agg(F.expr(f"sort_array(collect_list(struct(pass, rank, {since}, {reach}))) AS places"))
+        .join(distinct.rows.select("node", "vector", "copies"), "node")
+    )
+    release(ranks)
+    return placed

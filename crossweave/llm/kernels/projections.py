@@ -1,4 +1,4 @@
-"""Random-hyperplane keys of vectors, and the comparison of neighbours in one block of an ordering."""
+"""Random-hyperplane keys of vectors, and the comparison of neighbours in one or two blocks of an ordering."""
 
 from collections.abc import Iterator
 
@@ -28,18 +28,54 @@ def sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iter
                 yield pa.record_batch({"node": rows["node"], "digest": rows["digest"], **constants, "key": keys})
 
 
-def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
-    """The pairs at most `window` ranks apart that reach the cosine `threshold`. Guests only serve as the later one."""
-    found = [np.empty((2, 0), np.int64)]
-    for rows, units in _by_dimension(block.sort_by("rank").combine_chunks().to_batches()[0]):
-        nodes, own = rows["node"].to_numpy(), rows["is_guest"].false_count
-        for start in range(0, own, STRIDE):
-            cosines = units[start : min(start + STRIDE, own)] @ units[start : start + STRIDE + window].T
-            pairs = np.stack(np.nonzero(cosines >= threshold))
-            gaps = pairs[1] - pairs[0]
-            found.append(nodes[start + pairs[:, (gaps > 0) & (gaps <= window)]])
-    links = np.hstack(found)
-    return pa.table({"node": links.min(axis=0), "other_node": links.max(axis=0)})
+def cell_links(cell: pa.Table, threshold: float) -> pa.Table:
+    """Each `node` with links in a cell, the number of its `neighbours` there, and the `root` that they lead to.
+
+    A cell is one block, or the hosts of one block with the guests of a later one. `ranks` and `reaches` list
+    the passes so far, this one last. Two rows meet in a pass if neither ranks beyond the other's reach. They link
+    at the cosine `threshold`, and only in the first pass where they meet, so the counts of all cells add up.
+    """
+    found = [np.empty((3, 0), np.int64)]
+    for rows, units in _by_dimension(cell.sort_by("rank").combine_chunks().to_batches()[0]):
+        nodes, copies, count = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows.num_rows
+        neighbours, root = np.zeros(count, np.int64), np.arange(count)
+        for a, b in _new_links(rows, units, threshold):
+            neighbours += (np.bincount(a, copies[b], count) + np.bincount(b, copies[a], count)).astype(np.int64)
+            root = _united(root, a, b)
+        found.append(np.stack([nodes, neighbours, nodes[root]])[:, neighbours > 0])
+    return pa.table(dict(zip(("node", "neighbours", "root"), np.hstack(found))))
+
+
+def _new_links(rows: pa.RecordBatch, units: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers at both ends of a cell's links, for `STRIDE` hosts at a time."""
+    ranks, reaches = (
+        np.ascontiguousarray(rows[name].flatten().to_numpy().reshape(rows.num_rows, -1).T)
+        for name in ("ranks", "reaches")
+    )
+    hosts, first_guest = rows["is_host"].true_count, rows["is_guest"].false_count
+    ends = np.searchsorted(ranks[-1], reaches[-1], side="right")
+    for start in range(0, hosts, STRIDE):
+        stop, first = min(start + STRIDE, hosts), max(start, first_guest)
+        a, b = np.nonzero(units[start:stop] @ units[first : ends[stop - 1]].T >= threshold)
+        a, b = a + start, b + first
+        new = (a < b) & (b < ends[a])
+        for rank, reach in zip(ranks[:-1], reaches[:-1]):
+            if not new.any():
+                break
+            a, b = a[new], b[new]
+            new = (rank[b] > reach[a]) | (rank[a] > reach[b])
+        if new.any():
+            yield a[new], b[new]
+
+
+def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each row's lowest connected row, after further links between the rows `a` and `b`."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+    return root
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

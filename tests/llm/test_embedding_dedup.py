@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 
-from crossweave.llm import ProjectionSearch, deduplicate_embeddings
+from crossweave.llm import ProjectionSearch, deduplicate_embeddings, embedding_dedup
+from crossweave.llm.kernels.projections import KEY_BITS
 from tests.compare import assert_rows
 from tests.llm.plain import components
 
@@ -28,13 +30,45 @@ def test_links_and_components_match_brute_force(spark, layout):
 
 
 def test_a_window_reaches_across_blocks_and_no_further(spark, monkeypatch):
+    def short_runs(batches, passes, seed):
+        for batch in batches:
+            number = np.rint(batch["vector"].flatten().to_numpy()[1::2]).astype(np.int64)
+            constants = {"pass": np.zeros(len(number), np.int32), "dimension": np.full(len(number), 2, np.int32)}
+            yield pa.record_batch({"node": batch["node"], "digest": batch["digest"], **constants, "key": number})
+
+    # Every vector is a run of its own, so that only the window makes pairs meet.
+    monkeypatch.setattr(embedding_dedup, "sort_keys", short_runs)
+    monkeypatch.setattr(ProjectionSearch, "run_bits", lambda self, vectors: KEY_BITS)
     monkeypatch.setattr(ProjectionSearch, "passes", lambda self, vectors: 1)
-    vectors = spark.createDataFrame(enumerate(clustered(1, 300, 0.02).tolist()), SCHEMA)
+    vectors = spark.createDataFrame([(n, [10_000.0, float(n)]) for n in range(300)], SCHEMA)
     rows = deduplicate_embeddings(vectors, ProjectionSearch(window=5, block=16)).collect()
     assert sum(row.n_links for row in rows) == 2 * sum(300 - gap for gap in range(1, 6))
     assert {row.component_id for row in rows} == {0}
 
 
+def test_a_run_longer_than_the_window_is_compared_whole_and_each_pair_counts_once(spark):
+    # Multiples of one vector differ, but have all their hashes in common.
+    vectors = spark.createDataFrame([(n, [n % 300 + 1.0, 0.0]) for n in range(320)], SCHEMA)
+    rows = deduplicate_embeddings(vectors, ProjectionSearch(window=5, block=64, wave=6))
+    assert_rows(rows.drop("embedding"), [(n, 319, 0, n == 0) for n in range(320)])
+
+
+def test_a_dense_group_keeps_its_links_and_the_vectors_at_its_edge(spark):
+    chance = np.random.default_rng(3)
+    centre = np.eye(64)[0]
+    aside = chance.normal(size=(500, 64)) * (1 - centre)
+    edge = 0.885 * centre + np.sqrt(1 - 0.885**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.vstack([centre + 0.012 * chance.normal(size=(5000, 64)), edge])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (units @ units.T >= 0.9).sum(axis=1) - 1
+    embeddings = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    rows = deduplicate_embeddings(embeddings).orderBy("vec_id").collect()
+    found = np.array([row.n_links for row in rows])
+    joined = [row.component_id == 0 for row in rows[5000:] if wanted[row.vec_id]]
+    assert (found <= wanted).all() and found.sum() >= 0.99 * wanted.sum()
+    assert len(joined) > 100 and np.mean(joined) >= 0.99
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(odd), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.1])]
