@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,12 @@ class Location:
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 
+    def _array(self, class_name: str, values: list):
+        array = self._spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(values))
+        for index, value in enumerate(values):
+            array[index] = value
+        return array
+
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
@@ -45,6 +53,10 @@ class Location:
             if hidden == any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
                 yield path
 
+    def part_files(self) -> list[str]:
+        """The files that one Spark write left in this folder, in the order of their partitions."""
+        return sorted(self.data_files(), key=lambda part: (len(part), part))
+
     def check_replaceable(self) -> None:
         """Refuse a path that holds anything but what Spark wrote there before."""
         for path in self.data_files() if self.exists() else ():
@@ -71,15 +83,48 @@ class Location:
                 with closing(part._fs.open(part._path)) as source:
                     source.transferTo(stream)
 
+    def can_concat(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def write_concatenated(self, head: str, write_parts: Callable[[str], None]) -> None:
+        """Have the file system join `head` and the part files that `write_parts` puts in a new folder beside this."""
+        drafts = Location(self._spark, self._fs.makeQualified(self._path).getParent()).new_temporary_folder(".draft")
+        try:
+            folder = Location(self._spark, f"{drafts}/parts")
+            write_parts(str(folder))
+            # The draft starts empty because some file systems overwrite it, where others append.
+            first, draft = (Location(self._spark, f"{folder}/{name}") for name in ("_head", "_joined"))
+            first.write_text(head)
+            draft.write_text("")
+            paths = folder.part_files()
+            # HDFS joins only files that lie in one folder and are not empty.
+            parts = [part for part in (first, *(Location(self._spark, path) for path in paths)) if part.size()]
+            if not parts or draft._concat(parts):
+                self._replace_with(draft._path)
+            else:
+                self.write_joined(head, paths)
+        finally:
+            drafts.remove()
+
+    def _concat(self, parts: list[Location]) -> bool:
+        """Move `parts` to the end of this file, unless the file system refuses, as HDFS does in an encryption zone."""
+        try:
+            self._fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     @contextmanager
     def _replacement(self):
         """A stream whose content takes this file's place only once it is complete."""
         draft = self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
             yield stream
-        rename = self._hadoop("fs.Options$Rename")
-        overwrite = self._spark.sparkContext._gateway.new_array(rename, 1)
-        overwrite[0] = rename.OVERWRITE
+        self._replace_with(draft)
+
+    def _replace_with(self, draft) -> None:
+        overwrite = self._array("fs.Options$Rename", [self._hadoop("fs.Options$Rename").OVERWRITE])
         context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(draft, self._path, overwrite)
 
