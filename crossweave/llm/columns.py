@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from crossweave.functions.sql import quoted
@@ -42,6 +44,16 @@ def digest_sql(value: str) -> list[str]:
     return [f"xxhash64({value}) AS digest", f"xxhash64(1, {value}) AS digest2"]
 
 
+def literal_sql(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_phrase(phrases: Sequence[str]) -> str:
+    """A regular expression for any of `phrases`, taken literally."""
+    escaped = ("".join(c if c.isalnum() else f"\\{c}" for c in phrase) for phrase in phrases)
+    return f"(?:{'|'.join(escaped)})" if phrases else "(?!)"
+
+
 def bound_sql(name: str, value: str, body: str) -> str:
     """SQL for `body`, in which `name` stands for `value`, worked out once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.llm.chat import format_conversations, read_conversations
-from crossweave.llm.columns import word_count_sql
+from crossweave.llm.columns import computed, word_count_sql
+from crossweave.llm.conversation_repair import repair_conversations, summarize_repairs
 from crossweave.llm.corpus import read_corpus
 from crossweave.llm.embedding_dedup import deduplicate_embeddings
 from crossweave.llm.jaccard_join import near_duplicate_groups
+from crossweave.llm.kernels.turn_edits import FIGURES
 from crossweave.llm.language_model import score_documents, train_language_model
 from crossweave.llm.line_dedup import deduplicate_lines
 from crossweave.llm.mixing import mix_sources
 from crossweave.llm.packing import pack_documents
+from crossweave.llm.pii import find_personal_data, train_span_classifiers
 from crossweave.llm.quality import clean_documents
 from crossweave.llm.toxicity import learn_lexicon, score_toxicity
 from crossweave.llm.warc import read_archives, resolve_revisits, write_archives
-from crossweave.operators.joins import broadcast_if_small
+from crossweave.llm.whitening import Whitening, whiten_embeddings
+from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.scratch import materialize, measure, scratch_path
 
 
@@ -115,6 +121,42 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_embeddings(vectors).drop("embedding")
 
 
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the certain ones."""
+
+    def spelled(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    found = computed(find_personal_data(docs, train_span_classifiers(docs)), base="filter(spans, span -> span.certain)")
+    kinds = ("email", "ip", "card", "phone")
+    counts = (f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
+    digest = f"sha2({spelled('base')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{spelled('spans')} AS spans")
+
+
+def audit_whitening(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """One row for each usable embedding and leading component, with the figures that show the fit to be sound."""
+    fit = whiten_embeddings(vectors.select("vec_id", "embedding"), Whitening(components))
+    shares = F.lit(fit.explained.tolist()).cast("array<double>")
+    return fit.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fit.moments.weight).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "axis").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def audit_repairs(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults, cheapest edits and digest of each `conv_id` in `expected`. One without turns needs no repair."""
+    untouched = {**dict.fromkeys(FIGURES, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    repairs = summarize_repairs(repair_conversations(turns))
+    return lookup(expected.select("conv_id").distinct(), repairs, ["conv_id"]).fillna(untouched)
+
+
 def _held_out_sql(folds: int, fold: int) -> str:
     """Whether a checksum of the id puts a row in the held-out fold. A null id is in no such fold."""
     return f"crc32(binary(string(doc_id))) % {folds} <=> {fold} AS held_out"

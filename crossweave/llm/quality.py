@@ -9,7 +9,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crossweave.llm.columns import WORD, bound_sql, computed, has_word_sql, lines_sql, restored, set_aside, words_sql
+from crossweave.llm.columns import (
+    WORD,
+    any_phrase,
+    bound_sql,
+    computed,
+    has_word_sql,
+    lines_sql,
+    literal_sql,
+    restored,
+    set_aside,
+    words_sql,
+)
 
 # Marks that end a sentence, in Latin, CJK, Arabic and Indic scripts, and what may close around them.
 SENTENCE_ENDS = ".!?…。！？؟।"
@@ -95,7 +106,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
             text: "IF(text IS NULL, NULL, concat_ws('\\n', filter(lines, (line, i) -> faults[i] IS NULL)))",
             "n_words": "n_words",
             "word_chars": "word_chars",
-            "n_symbols": f"bigint(regexp_count(coalesce(text, ''), {_literal(_one_of(SYMBOLS))}))",
+            "n_symbols": f"bigint(regexp_count(coalesce(text, ''), {literal_sql(_one_of(SYMBOLS))}))",
             "n_dup_lines": "bigint(size(filled) - size(array_distinct(filled)))",
             "n_repeat_words": "n_repeat_words",
             "base_failed": "base_failed",
@@ -109,17 +120,17 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
 def _line_fault_sql(rules: QualityRules) -> str:
     """SQL for the name of the rule that `line` fails, or null."""
     end, closer = _one_of(SENTENCE_ENDS), _one_of(CLOSERS)
-    separators = f"regexp_count(line, {_literal(rf' {_any_phrase(MENU_SEPARATORS)}(?= |$)')})"
-    noise = f"regexp_count(line, {_literal(_one_of(SYMBOLS) + '|[!?]{2,}')})"
+    separators = f"regexp_count(line, {literal_sql(rf' {any_phrase(MENU_SEPARATORS)}(?= |$)')})"
+    noise = f"regexp_count(line, {literal_sql(_one_of(SYMBOLS) + '|[!?]{2,}')})"
     verdict = f"""CASE
         WHEN n = 0 THEN NULL
-        WHEN line RLIKE {_literal(rf'(?iu)^\s*{_any_phrase(rules.menu_entries)}\s*$')}
+        WHEN line RLIKE {literal_sql(rf'(?iu)^\s*{any_phrase(rules.menu_entries)}\s*$')}
             OR {separators} >= greatest(2, {rules.max_separator_share}D * n) THEN 'navigation'
         WHEN n <= {rules.max_boilerplate_words}
-            AND line RLIKE {_literal(rf'(?iu)(?<!\w){_any_phrase(rules.boilerplate_phrases)}')} THEN 'boilerplate'
+            AND line RLIKE {literal_sql(rf'(?iu)(?<!\w){any_phrase(rules.boilerplate_phrases)}')} THEN 'boilerplate'
         WHEN {noise} > {rules.max_noise_per_word}D * n THEN 'punctuation'
-        WHEN n >= {rules.min_prose_words} AND line RLIKE {_literal(rf'{end}{closer}*+\s')} THEN NULL
-        WHEN line NOT RLIKE {_literal(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
+        WHEN n >= {rules.min_prose_words} AND line RLIKE {literal_sql(rf'{end}{closer}*+\s')} THEN NULL
+        WHEN line NOT RLIKE {literal_sql(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
     END"""
     return bound_sql("n", f"regexp_count(line, r'{WORD}')", verdict)
 
@@ -144,12 +155,3 @@ def _repeated_words_sql(width: int) -> str:
 
 def _one_of(characters: str) -> str:
     return "[" + "".join(f"\\{character}" for character in characters) + "]"
-
-
-def _any_phrase(phrases: tuple[str, ...]) -> str:
-    escaped = ("".join(c if c.isalnum() else f"\\{c}" for c in phrase) for phrase in phrases)
-    return f"(?:{'|'.join(escaped)})" if phrases else "(?!)"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

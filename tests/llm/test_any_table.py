@@ -26,8 +26,15 @@ KEEPING_COLUMNS = {
     "toxicity": lambda docs: llm.score_toxicity(docs, llm.Lexicon({"a": 1})),
     "language": scored,
     "mixing": mixed,
+    "personal data": lambda docs: llm.find_personal_data(docs, llm.train_span_classifiers(docs)),
+    "whitening": lambda docs: llm.whiten_embeddings(docs).rows,
+}
+RESHAPING = {
+    "packing": llm.pack_documents,
+    "chat": llm.format_conversations,
+    "pairs": llm.near_duplicate_pairs,
+    "repair": llm.repair_conversations,
 }
-RESHAPING = {"packing": llm.pack_documents, "chat": llm.format_conversations, "pairs": llm.near_duplicate_pairs}
 
 
 @pytest.fixture
