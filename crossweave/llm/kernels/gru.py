@@ -1,8 +1,7 @@
 """A gated recurrent unit with a class-factored softmax, trained by truncated backpropagation.
 
-Tokens are numbered by falling frequency from the end token, which is 0 and also opens each
-document. Consecutive numbers form classes of equal size, and one last class has a single number
-that stands for all rarer words. A token's probability is that of its class times its own within it.
+Tokens are numbered from the end token, which is 0 and also opens each document. Consecutive numbers
+form classes of equal size, and a token's probability is that of its class times its own within it.
 """
 
 from collections.abc import Iterator
@@ -23,22 +22,19 @@ UPDATES, LEAST_LANES, MOST_LANES = 64, 16, 512
 Weights = dict[str, np.ndarray]
 
 
-def initial_weights(
-    masses: np.ndarray, rare_mass: float, classes: int, class_size: int, hidden: int, seed: int
-) -> Weights:
+def initial_weights(masses: np.ndarray, class_size: int, hidden: int, seed: int) -> Weights:
     """Weights that predict each token in proportion to its mass, whatever came before."""
-    table = np.full(classes * class_size, 1e-12)
-    table[: len(masses)] = masses
-    table = table.reshape(classes, class_size, 1)
+    table = np.maximum(masses, 1e-12).reshape(-1, class_size, 1)
+    classes = len(table)
     chance = np.random.default_rng(seed)
     weights = {
-        "embedding": chance.normal(0, 0.3, (table.size + 1, hidden)),
+        "embedding": chance.normal(0, 0.3, (table.size, hidden)),
         # The update gate, the reset gate and the candidate state. At first, the old state is mostly kept.
         "input": chance.normal(0, hidden**-0.5, (3, hidden, hidden)),
         "recurrent": chance.normal(0, hidden**-0.5, (3, hidden, hidden)),
         "gate_bias": np.array([1.0, 0, 0]).reshape(3, 1, 1) * np.ones(hidden),
-        "class": np.zeros((classes + 1, hidden)),
-        "class_bias": np.log(np.vstack([table.sum(axis=1), [rare_mass]]) / (table.sum() + rare_mass)),
+        "class": np.zeros((classes, hidden)),
+        "class_bias": np.log(table.sum(axis=1) / table.sum()),
         "word": np.zeros((classes, class_size, hidden)),
         "word_bias": np.log(table / table.sum(axis=1, keepdims=True)),
     }
@@ -115,10 +111,10 @@ def gradients(
     return -float(log_probabilities.sum()), slopes, state
 
 
-def train(weights: Weights, streams: Iterator[np.ndarray], window: int, rate: float) -> int:
-    """Improve `weights` in place by one pass of Adam over streams of whole documents; return the tokens read."""
+def train(weights: Weights, streams: Iterator[np.ndarray], window: int, rate: float) -> None:
+    """Improve `weights` in place by one pass of Adam over streams of whole documents."""
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
-    updates = seen = 0
+    updates = 0
     for stream in streams:
         lanes = int(np.clip(len(stream) // (window * UPDATES), LEAST_LANES, MOST_LANES))
         # The stream wraps around to fill its last lane.
@@ -136,8 +132,6 @@ def train(weights: Weights, streams: Iterator[np.ndarray], window: int, rate: fl
                 means[name] += 0.1 * (slope - means[name])
                 squares[name] += 0.01 * (slope * slope - squares[name])
                 weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-3)
-        seen += len(stream)
-    return seen
 
 
 def _step(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -170,8 +164,8 @@ def _predict(weights: Weights, states: np.ndarray, tokens: np.ndarray, slopes: W
     n_classes, class_size, _ = weights["word"].shape
     classes, members = np.divmod(tokens, class_size)
     log_probabilities, by_state = softmax("class", ..., states, classes)
-    bounds = offsets_of(np.bincount(classes, minlength=n_classes)[:n_classes]).tolist()
-    order = np.argsort(classes.astype(np.uint16), kind="stable")[: bounds[-1]]
+    bounds = offsets_of(np.bincount(classes, minlength=n_classes)).tolist()
+    order = np.argsort(classes.astype(np.uint16), kind="stable")
     grouped, members, within = states[order], members[order], np.empty(len(order), states.dtype)
     for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
         if low < high:

@@ -1,20 +1,54 @@
 """What the language model's tasks do with their texts: count words, train on them and score them."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from crossweave.functions.workers import ship_with_tasks
-from crossweave.llm.kernels.batches import as_lists, chunks, offsets_of, split_words
+from crossweave.llm.kernels.batches import as_lists, chunks, from_blobs, offsets_of, run_offsets, split_words
 from crossweave.llm.kernels.gru import END, Weights, log_likelihoods, train
 
 ship_with_tasks(__name__)
 
 # No word is empty, so this spelling is free for the end token.
 END_WORD = ""
-UPDATE_SCHEMA = "tokens long, weighted binary"
+# Weights are added up as whole multiples of this unit, which gives the same total in any order.
+WEIGHT_UNIT = 2.0**-24
+UPDATE_SCHEMA = "copies long, weights binary"
+# How many bytes at each end of a word choose its token.
+AFFIX_BYTES = 2
+
+
+@dataclass(frozen=True)
+class WordClasses:
+    """Gives every word, seen or not, one of the network's tokens, with no table that grows with the vocabulary.
+
+    The `commonest` words fill the first `by_rank` classes, one word to a token. Any other word's ending chooses
+    one of `by_spelling` further classes, and its beginning the token in there. So the network reads and predicts
+    the language, inflection and punctuation of rare words too.
+    """
+
+    commonest: pa.Array
+    by_rank: int
+    by_spelling: int
+    class_size: int
+
+    @property
+    def n_tokens(self) -> int:
+        return (self.by_rank + self.by_spelling) * self.class_size
+
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        letters, offsets = from_blobs(words, np.uint8)
+        letters, starts, ends = np.append(letters, np.uint8(0)), offsets[:-1], offsets[1:] - 1
+        ending = _hashed(letters[np.maximum(ends - step, starts)] for step in range(AFFIX_BYTES))
+        beginning = _hashed(letters[np.minimum(starts + step, ends)] for step in range(AFFIX_BYTES))
+        spelled = (self.by_rank + ending % self.by_spelling) * self.class_size + beginning % self.class_size
+        ranks = _places(words, self.commonest)
+        return np.where(ranks < 0, spelled, ranks).astype(np.int32)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,66 +59,78 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END_WORD], "count": [batch.num_rows]})
 
 
-def train_copy(batches: Iterator[pa.RecordBatch], weights: Weights, words: pa.Array, window: int, rate: float):
-    """Train a copy of `weights` on one partition, and give it times the tokens that it saw."""
-    weights = {name: values.copy() for name, values in weights.items()}
-    rare = len(weights["embedding"]) - 1
+def train_copies(batches: Iterator[pa.RecordBatch], weights: Weights, classes: WordClasses, window: int, rate: float):
+    """Train a copy of `weights` on each `shard` of a partition that is sorted by it, and give the sum of the copies."""
 
     def stream(texts: pa.Array) -> np.ndarray:
-        _, codes, rows, ranks = _ranked(texts, words[:rare])
-        return _with_ends(ranks[codes], rows, len(texts), rare)[0]
+        words, codes, rows = split_words(pc.ascii_lower(texts))
+        return _with_ends(classes.tokens(words)[codes], rows, len(texts))[0]
+
+    def trained(shard: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        copy = {name: values.copy() for name, values in weights.items()}
+        train(copy, (stream(batch["text"]) for batch in chunks(shard)), window, rate)
+        units = np.rint(np.concatenate([values.ravel() for values in copy.values()]) / WEIGHT_UNIT)
+        return pa.record_batch({"copies": [1], "weights": [units.astype(np.int64).tobytes()]})
 
-    if seen := train(weights, (stream(batch["text"]) for batch in chunks(batches)), window, rate):
-        flat = np.concatenate([values.ravel() for values in weights.values()]).astype(np.float64)
-        yield pa.record_batch({"tokens": [seen], "weighted": [(flat * seen).tobytes()]})
+    runs = (batch[low:high] for batch in batches for low, high in pairwise(run_offsets(batch["shard"].to_numpy())))
+    return add_updates(trained(shard) for _, shard in groupby(runs, lambda run: run["shard"][0].as_py()))
 
 
 def add_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of any number of results of `train_copy`."""
-    tokens, weighted = 0, 0
+    """The sum of any number of results of `train_copies`."""
+    copies, total = 0, 0
     for batch in batches:
-        tokens += pc.sum(batch["tokens"], min_count=0).as_py()
-        weighted = sum((np.frombuffer(blob.as_buffer()) for blob in batch["weighted"]), weighted)
-    if tokens:
-        yield pa.record_batch({"tokens": [tokens], "weighted": [weighted.tobytes()]})
-
-
-def score_texts(batches: Iterator[pa.RecordBatch], weights: Weights, words: pa.Array, counts: np.ndarray):
+        copies += pc.sum(batch["copies"], min_count=0).as_py()
+        total = sum((np.frombuffer(blob.as_buffer(), np.int64) for blob in batch["weights"]), total)
+    if copies:
+        yield pa.record_batch({"copies": [copies], "weights": [total.tobytes()]})
+
+
+def score_texts(
+    batches: Iterator[pa.RecordBatch],
+    weights: Weights,
+    classes: WordClasses,
+    token_masses: np.ndarray,
+    words: pa.Array,
+    counts: np.ndarray,
+):
     """Each text's sums over the tokens that are among `words`, and its `other_words`, whose counts a join has to find.
 
-    `network` is the network's log10 probability, `log_mass` sums log10(count + 1), and
-    `rare_log_mass` does so for the `n_rare` tokens that the network knows only as rare.
+    `log_mass` sums log10(count + 1), and `network` the log10 of each token's probability per unit of its mass.
     """
-    rare, log_masses = len(weights["embedding"]) - 1, np.append(np.log10(counts + 1.0), 0)
+    log_masses, log_token_masses = np.append(np.log10(counts + 1.0), 0), np.log10(np.maximum(token_masses, 1))
     for batch in chunks(batches):
-        distinct, codes, rows, ranks = _ranked(batch["text"], words)
-        ranks, size = ranks[codes], batch.num_rows
-        tokens, offsets = _with_ends(ranks, rows, size, rare)
-        is_other = ranks < 0
-        is_rare = is_other | (ranks >= rare)
-        n_other = np.bincount(rows[is_other], minlength=size)
+        distinct, codes, rows = split_words(pc.ascii_lower(batch["text"]))
+        ranks, size = _places(distinct, words)[codes], batch.num_rows
+        tokens, offsets = _with_ends(classes.tokens(distinct)[codes], rows, size)
+        n_other = np.bincount(rows[ranks < 0], minlength=size)
+        network = log_likelihoods(weights, tokens, offsets) / np.log(10)
         yield pa.record_batch(
             {
                 "kept": batch["kept"],
                 "n_tokens": np.diff(offsets),
                 "n_known": np.diff(offsets) - n_other - (counts[END] == 0),
-                "n_rare": np.bincount(rows[is_rare], minlength=size),
-                "network": log_likelihoods(weights, tokens, offsets) / np.log(10),
+                "network": network - np.add.reduceat(log_token_masses[tokens], offsets[:-1]),
                 "log_mass": np.bincount(rows, log_masses[ranks], size) + log_masses[END],
-                "rare_log_mass": np.bincount(rows[is_rare], log_masses[ranks[is_rare]], size).astype(np.float64),
-                "other_words": as_lists(distinct.take(codes[is_other]), offsets_of(n_other)),
+                "other_words": as_lists(distinct.take(codes[ranks < 0]), offsets_of(n_other)),
             }
         )
 
 
-def _ranked(texts: pa.Array, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """`split_words` in lower case, and each distinct word's place among `words`, or -1."""
-    distinct, codes, rows = split_words(pc.ascii_lower(texts))
-    return distinct, codes, rows, pc.index_in(distinct, value_set=words).fill_null(-1).to_numpy()
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Each word's place in `among`, or -1."""
+    return pc.index_in(words, value_set=among).fill_null(-1).to_numpy()
+
+
+def _hashed(columns: Iterator[np.ndarray]) -> np.ndarray:
+    mixed = np.uint64(0)
+    for column in columns:
+        mixed = (mixed + column) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(32)).astype(np.int64)
 
 
-def _with_ends(ranks: np.ndarray, rows: np.ndarray, size: int, rare: int) -> tuple[np.ndarray, np.ndarray]:
-    """The network's tokens for all texts, each closed by the end token, and the offsets of the texts."""
-    tokens = np.full(len(ranks) + size, END, np.int32)
-    tokens[np.arange(len(ranks)) + rows] = np.where(ranks < 0, rare, np.minimum(ranks, rare))
-    return tokens, offsets_of(np.bincount(rows, minlength=size) + 1)
+def _with_ends(tokens: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, each closed by the end token, and the offsets of the texts."""
+    closed = np.full(len(tokens) + size, END, np.int32)
+    closed[np.arange(len(tokens)) + rows] = tokens
+    return closed, offsets_of(np.bincount(rows, minlength=size) + 1)

@@ -1,11 +1,13 @@
 """Scoring documents with a gated recurrent language model that is trained on the corpus itself.
 
-Every training document is counted, and is read once by truncated backpropagation: in each round the
-tasks train copies of the network on their own texts, and the copies are averaged (McMahan et al.,
-"Communication-efficient learning of deep networks from decentralized data", 2017).
-
-The network predicts the frequent words one by one and all others as one class. Within that class a
-word has its add-one share of the corpus counts, and all unseen words together have one share more.
+Every training document is counted, and is read once by truncated backpropagation. A hash deals the documents
+into shards of a fixed size. In each round, a copy of the network is trained on each shard, and the copies are
+averaged (McMahan et al., "Communication-efficient learning of deep networks from decentralized data", 2017).
+The first round has one shard and each later one twice as many as all before it. So a larger corpus gets more
+rounds, each as long as in a small one, and neither partitions nor cores have any say.
+
+Every word has a class and a token in the network: a frequent one by its rank, any other by its spelling. Words
+with the same token split its probability by their add-one counts, and its unseen words together have one share.
 So the probabilities add up to one over a vocabulary of any size, which stays a distributed table.
 """
 
@@ -22,88 +24,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossweave.functions.sql import quoted
-from crossweave.llm.columns import aside, plain_text_sql, restored, set_aside
+from crossweave.llm.columns import aside, plain_text_sql, restored, row_hash_sql, set_aside
 from crossweave.llm.kernels.batches import offsets_of
-from crossweave.llm.kernels.gru import Weights, initial_weights
+from crossweave.llm.kernels.gru import END, Weights, initial_weights
 from crossweave.llm.kernels.word_streams import (
     END_WORD,
     UPDATE_SCHEMA,
+    WEIGHT_UNIT,
+    WordClasses,
     add_updates,
     count_words,
     score_texts,
-    train_copy,
+    train_copies,
 )
 from crossweave.operators.joins import lookup
-from crossweave.scratch import materialize, measure
+from crossweave.scratch import materialize, measure, release
+from crossweave.settings import shuffle_tasks
 
-# The tasks' networks are summed in this many groups, so that only so many reach the application.
-SUMMING_TASKS = 16
-_SUMS = """n_tokens long, n_known long, n_rare long, network double, log_mass double, rare_log_mass double,
-    other_words array<string>"""
+# A task trains at most this many shards, and adds up the networks of at most this many tasks.
+FAN_IN = 16
+_SUMS = "n_tokens long, n_known long, network double, log_mass double, other_words array<string>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """A network of `hidden` units that tells `classes` times `class_size` frequent tokens apart.
+    """A network of `hidden` units, with `classes` of the commonest words and `spelling_classes` for all others.
 
-    Gradients reach back `window` tokens. Each of the `rounds` reads three times the texts of all
-    rounds before it, so that the copies agree on the basics before they part for long. The counts of the
-    `cached_words` most frequent words are broadcast; all others are joined, with the same result.
+    A class has `class_size` tokens. Gradients reach back `window` tokens, and copies of the network are averaged
+    after about `shard_tokens`. The counts of the `cached_words` most frequent words are broadcast; all others
+    are joined, with the same result.
     """
 
     hidden: int = 24
-    classes: int = 64
+    classes: int = 32
+    spelling_classes: int = 32
     class_size: int = 64
     window: int = 16
     rate: float = 0.02
-    rounds: int = 3
+    shard_tokens: int = 1 << 20
     cached_words: int = 1 << 18
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.hidden, self.classes, self.class_size, self.window, self.rate) <= 0 or self.classes >= 1 << 16:
+        sizes = (self.hidden, self.classes, self.spelling_classes, self.class_size, self.window, self.shard_tokens)
+        if min(*sizes, self.rate) <= 0 or self.classes + self.spelling_classes >= 1 << 16:
             raise ValueError(f"Sizes must be positive, with fewer than 65,536 classes: {self}")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored `vocabulary` of all `tokens` with its `distinct` words, its most frequent ones, and the network."""
+    """The stored `vocabulary` of all `tokens` with its `distinct` words, its most frequent ones, and the network.
+
+    `token_masses` has the total of the shares of the words behind each of the network's tokens.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
     frequent_words: pa.Array
     frequent_counts: np.ndarray
-    rare_mass: float
+    classes: WordClasses
+    token_masses: np.ndarray
     weights: Weights
 
 
 def train_language_model(docs: DataFrame, training: Training = Training(), text: str = "text") -> LanguageModel:
     """Learn from every row of `docs`. Its tokens are its words, with A to Z in lower case, and then an end token.
 
-    A null text is empty, and repeated rows count each time. Without rows, the model knows no word.
-    The counts depend on the rows alone; the network also depends a little on their partitions.
+    A null text is empty, texts of any length are read whole, and repeated rows count each time. Equally frequent
+    words rank by spelling. Without rows, the model knows no word. It depends on the rows alone, not on their
+    order or partitions. All columns choose a row's shard, so an id spreads the copies of a text.
     """
-    texts = docs.selectExpr(f"{plain_text_sql(quoted(text))} AS text")
+    rows = set_aside(docs, text=text)
+    texts = rows.selectExpr(f"{plain_text_sql('text')} AS text", f"{row_hash_sql(rows, training.seed)} AS draw")
+    counted = texts.select("text").mapInArrow(count_words, "word string, count long")
     vocabulary = measure(
-        texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count")),
+        counted.groupBy("word").agg(F.sum("count").alias("count")),
         tokens="coalesce(sum(count), 0)",
         ends=f"coalesce(sum(IF(word = '{END_WORD}', count, 0)), 0)",
     )
-    modelled = training.classes * training.class_size
-    frequent = _most_frequent(vocabulary.rows.where(f"word != '{END_WORD}'"), max(training.cached_words, modelled))
+    ranked = training.classes * training.class_size
+    frequent = _most_frequent(vocabulary.rows.where(f"word != '{END_WORD}'"), max(training.cached_words, ranked))
     words = pa.concat_arrays([pa.array([END_WORD]), frequent["word"].combine_chunks().cast(pa.string())])
-    counts = np.append(vocabulary.figures["ends"], frequent["count"].to_numpy())
-    tokens, masses = vocabulary.figures["tokens"], counts[:modelled] + 1
-    rare_mass = max(tokens + vocabulary.count + 1 - int(masses.sum()), 1)
+    counts, tokens = np.append(vocabulary.figures["ends"], frequent["count"].to_numpy()), vocabulary.figures["tokens"]
 
-    weights = initial_weights(masses, rare_mass, training.classes, training.class_size, training.hidden, training.seed)
-    modelled_words, draw = words.take(np.arange(len(masses))), f"xxhash64({training.seed}, text)"
-    ends = [0, *(4**number for number in range(training.rounds))]
-    for low, high in zip(ends, ends[1:]):
-        share = texts.where(f"pmod({draw}, {ends[-1]}) BETWEEN {low} AND {high - 1}")
-        weights = _averaged(share.sortWithinPartitions(F.expr(draw)), weights, modelled_words, training)
-    return LanguageModel(vocabulary.rows, tokens, vocabulary.count, words, counts, rare_mass, weights)
+    commonest = words.take(np.arange(min(ranked, len(words))))
+    classes = WordClasses(commonest, training.classes, training.spelling_classes, training.class_size)
+    masses = _token_masses(vocabulary.rows, classes)
+    shards = math.ceil(tokens / training.shard_tokens)
+    weights = initial_weights(masses, training.class_size, training.hidden, training.seed)
+    if shards:
+        dealt = texts.selectExpr("*", f"int(pmod(draw, {shards})) AS shard")
+        weights = _trained(dealt, shards, weights, classes, training)
+    return LanguageModel(vocabulary.rows, tokens, vocabulary.count, words, counts, classes, masses, weights)
 
 
 def score_documents(
@@ -114,9 +127,10 @@ def score_documents(
     Also `n_tokens`, `n_known` (those seen in training) and `base_score`, the same probability from
     add-one counts alone. The network's state carries through a text of any length. A null text is
     empty and so one token. Rows are scored one by one, whatever their ids and however often they
-    repeat. Kept columns named like the results are replaced.
+    repeat, and an empty table gives no rows. Kept columns named like the results are replaced.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((model.weights, model.frequent_words, model.frequent_counts))
+    network = (model.weights, model.classes, model.token_masses)
+    shipped = docs.sparkSession.sparkContext.broadcast((*network, model.frequent_words, model.frequent_counts))
     kept = ", ".join(aside(set_aside(docs.select(*map(quoted, keep)))))
     rows = set_aside(docs, text=text).selectExpr(f"struct({kept}) AS kept", f"{plain_text_sql('text')} AS text")
     schema = StructType([rows.schema["kept"], *StructType.fromDDL(_SUMS)])
@@ -136,7 +150,7 @@ def score_documents(
             "n_tokens": "n_tokens",
             "n_known": "n_known + other_known",
             "base_score": f"log_mass + other_mass - n_tokens * {math.log10(model.tokens + model.distinct + 1)}D",
-            "score": f"network + rare_log_mass + other_mass - n_rare * {math.log10(model.rare_mass)}D",
+            "score": "network + log_mass + other_mass",
         },
     )
 
@@ -151,16 +165,39 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return levelled.where(f"level >= {lowest}").orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
-def _averaged(texts: DataFrame, weights: Weights, words: pa.Array, training: Training) -> Weights:
-    """One round: the mean of the copies that the tasks train, each weighted by the tokens that it read."""
-    shipped = texts.sparkSession.sparkContext.broadcast((weights, words, training.window, training.rate))
-    copies = texts.mapInArrow(lambda batches: train_copy(batches, *shipped.value), UPDATE_SCHEMA)
-    tasks = min(SUMMING_TASKS, texts.sparkSession.sparkContext.defaultParallelism)
-    partial_sums = copies.repartition(tasks).mapInArrow(add_updates, UPDATE_SCHEMA).toArrow()
+def _token_masses(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
+    token = F.arrow_udf(lambda words: pa.array(classes.tokens(words)), "int")("word").alias("token")
+    totals = vocabulary.groupBy(token).agg(F.expr("sum(count + 1) AS mass")).toArrow()
+    masses = np.bincount(totals["token"].to_numpy(), totals["mass"].to_numpy(), classes.n_tokens).astype(np.float64)
+    masses[classes.by_rank * classes.class_size :] += 1
+    masses[END] = max(masses[END], 1)
+    return masses
+
+
+def _trained(texts: DataFrame, shards: int, weights: Weights, classes: WordClasses, training: Training) -> Weights:
+    """`weights` after all rounds over these `shards`. The earlier rounds read a copy of their third of the texts."""
+    if earlier := (shards + 1) // 3:
+        first_texts = materialize(texts.where(f"shard < {earlier}"))
+        weights = _trained(first_texts, earlier, weights, classes, training)
+        release(first_texts)
+    return _averaged(texts.where(f"shard >= {earlier}"), shards - earlier, weights, classes, training)
+
+
+def _averaged(texts: DataFrame, shards: int, weights: Weights, classes: WordClasses, training: Training) -> Weights:
+    """One round: the mean of the copies that are trained on consecutive `shards`, added up in a tree of tasks."""
+    shipped = texts.sparkSession.sparkContext.broadcast((weights, classes, training.window, training.rate))
+    tasks = min(shards, max(4 * shuffle_tasks(texts.sparkSession), math.ceil(shards / FAN_IN)))
+    dealt = texts.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "draw", "text")
+    sums = dealt.drop("draw").mapInArrow(lambda batches: train_copies(batches, *shipped.value), UPDATE_SCHEMA)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        grouped = sums.withColumn("group", F.spark_partition_id() % tasks).repartitionById(tasks, "group")
+        sums = grouped.mapInArrow(add_updates, UPDATE_SCHEMA)
+    total = next(add_updates(sums.toArrow().to_batches()), None)
     shipped.destroy()
-    total = next(add_updates(partial_sums.to_batches()), None)
     if total is None:
         return weights
-    mean = (np.frombuffer(total["weighted"][0].as_py()) / total["tokens"][0].as_py()).astype(np.float32)
+    units = np.frombuffer(total["weights"][0].as_py(), np.int64)
+    mean = (units * (WEIGHT_UNIT / total["copies"][0].as_py())).astype(np.float32)
     parts = np.split(mean, offsets_of([values.size for values in weights.values()])[1:-1])
     return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}

@@ -10,7 +10,7 @@ CLASHING = """original words lines line kept SCORE n_words node root digest dige
 
 
 def scored(docs):
-    model = llm.train_language_model(docs, llm.Training(hidden=4, classes=2, class_size=2, rounds=1))
+    model = llm.train_language_model(docs, llm.Training(hidden=4, classes=2, spelling_classes=1, class_size=2))
     return llm.score_documents(docs, model, keep=docs.columns)
 
 

@@ -2,20 +2,22 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crossweave.llm import Training, jobs, score_documents, train_language_model
 from crossweave.llm.kernels.gru import END, gradients, initial_weights, log_likelihoods
 from tests.llm.plain import ODD_TEXTS, documents, lower_words, prose, table
 
-SMALL = Training(hidden=12, classes=3, class_size=4, cached_words=20)
+SMALL = Training(hidden=12, classes=3, spelling_classes=2, class_size=4, shard_tokens=50_000, cached_words=20)
 
 
 def random_weights():
     chance = np.random.default_rng(14)
-    weights = initial_weights(np.ones(6), rare_mass=1, classes=2, class_size=3, hidden=4, seed=0)
+    weights = initial_weights(np.ones(9), class_size=3, hidden=4, seed=0)
     return {name: chance.normal(0, 0.5, values.shape) for name, values in weights.items()}
 
 
@@ -29,7 +31,7 @@ def step_by_step(weights, tokens):
         state = update * state + (1 - update) * np.tanh(inputs[2] + reset * echoes[2])
         classes = np.exp(weights["class"] @ state + weights["class_bias"][:, 0])
         members = np.exp(weights["word"] @ state + weights["word_bias"][..., 0])
-        odds = np.append(classes[:-1, None] * members / members.sum(axis=1, keepdims=True), classes[-1])
+        odds = (classes[:, None] * members / members.sum(axis=1, keepdims=True)).ravel()
         total, previous = total + math.log(odds[token] / odds.sum()), token
     return total
 
@@ -72,14 +74,41 @@ def test_the_model_learns_word_order_and_scores_by_its_definition(spark, layout)
     assert rows[0].base_score == pytest.approx(rows[1].base_score) and rows[0].score > rows[1].score + 5
 
     counts = Counter(token for text in texts for token in tokens_of(text))
-    numbers = {word: number for number, word in enumerate(model.frequent_words.to_pylist()[:12])}
-    rare_mass = 1 + sum(count + 1 for word, count in counts.items() if word not in numbers)
+    ranks = {word: rank for rank, word in enumerate(model.frequent_words.to_pylist()[:12])}
+    every = list({*counts, *(token for text in trials for token in tokens_of(text))})
+    numbers = dict(zip(every, model.classes.tokens(pa.array(every))))
+    assert all(number == ranks[word] if word in ranks else 12 <= number < 20 for word, number in numbers.items())
+    masses = Counter(range(12, 20))
+    for word, count in counts.items():
+        masses[numbers[word]] += count + 1
     for row, text in zip(rows, trials, strict=True):
-        network = step_by_step(model.weights, [numbers.get(token, 12) for token in tokens_of(text)]) / math.log(10)
-        within = sum(math.log10((counts[token] + 1) / rare_mass) for token in tokens_of(text) if token not in numbers)
+        network = step_by_step(model.weights, [numbers[token] for token in tokens_of(text)]) / math.log(10)
+        within = sum(math.log10((counts[token] + 1) / masses[numbers[token]]) for token in tokens_of(text))
         assert row[1:] == (*by_counts(text, counts), pytest.approx(network + within, rel=1e-4))
 
 
+def test_the_network_predicts_words_that_it_has_never_seen(spark):
+    """Every word is new, but their endings take turns."""
+    chance = random.Random(19)
+
+    def text(endings):
+        return " ".join(f"{chance.getrandbits(60):x}{ending}" for ending in endings)
+
+    docs = documents(spark, ((n, text(["ing", "ed"] * 20)) for n in range(1000)))
+    model = train_language_model(docs, replace(SMALL, spelling_classes=16))
+    trials = documents(spark, enumerate([text(["ing", "ed"] * 20), text(["ing"] * 20 + ["ed"] * 20)]))
+    usual, unusual = score_documents(trials, model).orderBy("doc_id").collect()
+    assert usual.base_score == unusual.base_score and usual.score > unusual.score + 20
+
+
+def test_partitions_change_nothing(spark):
+    chance = random.Random(20)
+    docs = documents(spark, ((n, prose(chance, 20) if n % 3 else "a much copied text") for n in range(600)))
+    layouts = (docs.coalesce(1), docs.repartition(4, "text"), docs.repartition(211))
+    first, *others = (train_language_model(rows, replace(SMALL, shard_tokens=350)).weights for rows in layouts)
+    assert all(np.array_equal(first[name], weights[name]) for weights in others for name in first)
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     model = train_language_model(documents(spark, []), SMALL)
     row = score_documents(documents(spark, [(None, "a b")]), model).first()
