@@ -2,11 +2,12 @@
 
 A document fills as many whole sequences as it can, and its remainder joins a bounded pool. For
 each further sequence, a bitset subset-sum over the pool's lengths picks the pieces that come
-closest to the capacity. Each partition is packed where it lies, so no text or token is shuffled.
+closest to the capacity. A hash deals the documents into shards, each of which one task packs.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -27,15 +28,19 @@ class Packing:
 
     A pool holds pieces worth `pool_windows` sequences. If even their best choice leaves over
     `max_slack` places empty, one more piece is cut to fill them; at `capacity`, none ever is.
+
+    A shard has about `shard_bytes` of text, so the sequences depend on the rows alone. With None, each partition
+    is packed where it lies. That saves a scan and a shuffle, but other partitions then give other sequences.
     """
 
     capacity: int = 1024
     end_id: int = 0
     max_slack: int = 8
     pool_windows: int = 4096
+    shard_bytes: int | None = 16 << 20
 
     def __post_init__(self):
-        if min(self.capacity, self.pool_windows) < 1 or min(self.max_slack, self.end_id) < 0:
+        if min(self.capacity, self.pool_windows, self.shard_bytes or 1) < 1 or min(self.max_slack, self.end_id) < 0:
             raise ValueError(f"Sizes must be positive: {self}")
 
 
@@ -53,15 +58,18 @@ def pack_documents(
     of a `tokenizers` file on the submitting machine.
 
     A null text is empty and so is only the end id. Texts of any length are packed whole. Repeated rows
-    are each packed, and a null id is carried along. Other columns are ignored. Each partition of `docs`
-    ends in at most one sequence with more than the allowed slack.
+    are each packed, and a null id is carried along. Other columns are ignored, and an empty table gives
+    no rows. Each shard ends in at most one sequence with more than the allowed slack.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
     rows = docs.selectExpr(f"{quoted(doc_id)} AS doc_id", f"{plain_text_sql(quoted(text))} AS text")
     id_type, limits = rows.schema["doc_id"].dataType, asdict(packing)
-    arrow_type = to_arrow_type(id_type)
+    arrow_type, draw = to_arrow_type(id_type), F.xxhash64("doc_id", "text")
+    if shard_bytes := limits.pop("shard_bytes"):
+        shards = math.ceil(rows.selectExpr("coalesce(sum(octet_length(text) + 1), 1)").first()[0] / shard_bytes)
+        rows = rows.repartitionById(shards, F.pmod(draw, shards).cast("int"))
     # Sorted, a task that is run again gives the same sequences, in whatever order its rows arrive.
-    return rows.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(
+    return rows.sortWithinPartitions(draw).mapInArrow(
         lambda batches: pack_partition(batches, definition.value, arrow_type, **limits),
         f"doc_id {id_type.simpleString()}, {_PLACEMENT}",
     )

@@ -80,6 +80,17 @@ def test_pieces_give_back_every_document(spark, max_slack):
         assert padding == ([] if row.n_tokens.bit_count() == 1 else [9] * (64 - row.n_tokens))
 
 
+def test_partitions_change_no_sequence_unless_they_are_packed_in_place(spark):
+    chance = random.Random(11)
+    docs = documents(spark, ((n, prose(chance, n % 50) if n % 3 else "a much copied text") for n in range(600)))
+    layouts = (docs.coalesce(1), docs.repartition(4, "text"), docs.repartition(211))
+    first, *others = (sorted(pack_documents(rows, Packing(64, shard_bytes=20_000)).collect()) for rows in layouts)
+    assert others == [first, first] and len({piece.sequence_id >> 33 for piece in first}) == 4
+    in_place = pack_documents(docs, Packing(64, shard_bytes=None))
+    assert sum(sequence_sizes(in_place.collect())) == sum(sequence_sizes(first))
+    assert "Exchange" not in in_place._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_job_wastes_little(spark, larger_dir):
     ids = {row["doc_id"]: ids_of(row["text"]) for row in table(larger_dir, "documents")}
     pieces = jobs.pack_corpus(spark, larger_dir).collect()
