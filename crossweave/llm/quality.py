@@ -31,13 +31,22 @@ MENU_SEPARATORS = ("|", "»", "›", ">", "·", "•", "/")
 MENU_ENTRIES = (
     "about us", "back to top", "contact", "contact us", "home", "log in", "login", "menu", "next", "next page",
     "previous", "previous page", "read more", "search", "share", "sign in", "sign up", "skip to content",
+    "anmelden", "impressum", "kontakt", "startseite", "weiterlesen",
+    "accueil", "connexion", "lire la suite", "contacto", "iniciar sesión", "inicio", "leer más",
 )
-# Phrases of legal footers, consent banners and placeholders.
+# Phrases of legal footers, consent banners and placeholders, in English and then in German, French and Spanish.
 BOILERPLATE_PHRASES = (
     "accept all cookies", "all rights reserved", "cookie policy", "copyright ©", "enable javascript",
     "licensed under", "lorem ipsum", "privacy policy", "released under the", "subscribe to our newsletter",
     "terms of service", "terms of use", "use of cookies", "uses cookies", "we use cookies",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "mentions légales", "politique de confidentialité", "tous droits réservés", "utilise des cookies",
+    "aviso legal", "política de privacidad", "todos los derechos reservados", "utiliza cookies",
 )
+# The shapes of a copyright notice, of a date or time stamp after a short label, and of a web address.
+COPYRIGHT = r"©|(?i:\(c\)|copyright) (?:19|20)\d\d"
+STAMP = r"^[^\d.!?:]{1,30}: *+(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})[\d\s:,.]*+$"
+ADDRESS = r"(?:https?://|www\.)\S++"
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,9 @@ class QualityRules:
     A line fails, under the first name that applies, for
     - `navigation` if it is one of `menu_entries`, or has at least two free-standing separators and
       they are `max_separator_share` of its words or more;
-    - `boilerplate` if it holds one of `boilerplate_phrases` and has at most `max_boilerplate_words`;
+    - `boilerplate` if it has at most `max_boilerplate_words` and holds one of `boilerplate_phrases`, or in
+      any language is shaped like a copyright notice or a date stamp, or has at least `min_shaped_chars`
+      characters of which over `max_shape_share` are web addresses, or are digits, or are capitals;
     - `punctuation` if it has over `max_noise_per_word` symbols and doubled `!` or `?` per word, or
       does not end a sentence. Prose that is merely cut short stays: a line with a sentence end inside
       and at least `min_prose_words` words.
@@ -60,6 +71,8 @@ class QualityRules:
     max_separator_share: float = 0.2
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_boilerplate_words: int = 30
+    min_shaped_chars: int = 20
+    max_shape_share: float = 0.6
     max_noise_per_word: float = 0.3
     min_prose_words: int = 10
     min_words: int = 20
@@ -78,7 +91,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
 
     Blank lines stay. A null or empty text stays as it is, has figures of zero and is not kept. Rows
     are judged one by one, so repeated rows and null ids are like any others. Time is n log n in
-    the length of a text. Input columns named like these results are replaced.
+    the length of a text. An empty table gives no rows. Input columns named like these results are replaced.
     """
     rows = set_aside(docs, text=text)
     rows = computed(rows, words=words_sql("text"), lines=lines_sql("coalesce(text, '')"))
@@ -126,8 +139,7 @@ def _line_fault_sql(rules: QualityRules) -> str:
         WHEN n = 0 THEN NULL
         WHEN line RLIKE {literal_sql(rf'(?iu)^\s*{any_phrase(rules.menu_entries)}\s*$')}
             OR {separators} >= greatest(2, {rules.max_separator_share}D * n) THEN 'navigation'
-        WHEN n <= {rules.max_boilerplate_words}
-            AND line RLIKE {literal_sql(rf'(?iu)(?<!\w){any_phrase(rules.boilerplate_phrases)}')} THEN 'boilerplate'
+        WHEN n <= {rules.max_boilerplate_words} AND ({_is_boilerplate_sql(rules)}) THEN 'boilerplate'
         WHEN {noise} > {rules.max_noise_per_word}D * n THEN 'punctuation'
         WHEN n >= {rules.min_prose_words} AND line RLIKE {literal_sql(rf'{end}{closer}*+\s')} THEN NULL
         WHEN line NOT RLIKE {literal_sql(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
@@ -135,6 +147,17 @@ def _line_fault_sql(rules: QualityRules) -> str:
     return bound_sql("n", f"regexp_count(line, r'{WORD}')", verdict)
 
 
+def _is_boilerplate_sql(rules: QualityRules) -> str:
+    def mostly(pattern: str) -> str:
+        rest = f"length(regexp_replace(line, {literal_sql(pattern)}, ''))"
+        return f"length(line) - {rest} > {rules.max_shape_share}D * length(line)"
+
+    shapes = (rf"(?iu)(?<!\w){any_phrase(rules.boilerplate_phrases)}", COPYRIGHT, STAMP)
+    shares = " OR ".join(map(mostly, (ADDRESS, "[0-9]++", r"\p{Lu}++")))
+    tests = [f"line RLIKE {literal_sql(shape)}" for shape in shapes]
+    return " OR ".join([*tests, f"length(line) >= {rules.min_shaped_chars} AND ({shares})"])
+
+
 def _repeated_words_sql(width: int) -> str:
     """SQL for how many of `words` lie in a run of `width` words that occurs twice or more.
 

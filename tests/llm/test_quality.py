@@ -2,10 +2,11 @@ import random
 import re
 from collections import Counter
 
-from crossweave.llm import QualityRules, clean_documents, jobs
+from crossweave.llm import QualityRules, clean_documents, jobs, quality
 from tests.compare import assert_rows
 from tests.llm.plain import ODD_TEXTS, documents, prose, table, words
 
+RULES = ("navigation", "boilerplate", "punctuation")
 FIGURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -20,6 +21,31 @@ def figures(doc_id, text):
     return doc_id, len(parts), sum(map(len, parts)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def line_fault(line):
+    """The rule that a line fails under the default limits, or None."""
+    parts, lower = words(line), line.lower()
+    if not parts:
+        return None
+    separators = sum(part in quality.MENU_SEPARATORS for part in line.split(" ")[1:])
+    if lower.strip() in quality.MENU_ENTRIES or separators >= max(2, 0.2 * len(parts)):
+        return "navigation"
+    shares = (map(len, re.findall(quality.ADDRESS, line)), map(str.isdigit, line), map(str.isupper, line))
+    lopsided = len(line) >= 20 and max(map(sum, shares)) > 0.6 * len(line)
+    shaped = lopsided or re.search(quality.COPYRIGHT, line) or re.search(quality.STAMP, line)
+    if len(parts) <= 30 and (shaped or any(phrase in lower for phrase in quality.BOILERPLATE_PHRASES)):
+        return "boilerplate"
+    ends = [part.rstrip(quality.CLOSERS).endswith(tuple(quality.SENTENCE_ENDS)) for part in parts]
+    noisy = len(re.findall("[#*$%&|<>]|[!?]{2,}", line)) > 0.3 * len(parts)
+    return "punctuation" if noisy or not (ends[-1] or len(parts) >= 10 and any(ends)) else None
+
+
+def verdict(doc_id, text):
+    judged = [(line_fault(line), len(line)) for line in (text or "").split("\n") if words(line)]
+    lost = sum(size for fault, size in judged if fault) / max(sum(size for _, size in judged), 1)
+    counts = Counter(fault for fault, _ in judged)
+    return doc_id, *(counts[rule] for rule in RULES), not figures(doc_id, text)[-1] and lost <= 0.4
+
+
 def test_figures_equal_their_definitions(spark):
     chance = random.Random(2)
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, prose(chance, 60_000) + " x" * 40_000]
@@ -49,13 +75,27 @@ def test_each_rule_removes_its_lines_and_heavy_losses_reject_the_document(spark)
     assert all(row.kept and not row.n_boilerplate_lines for row in spared)
 
 
+def test_footers_go_in_any_language(spark):
+    # These footers are made up for the test.
+    phrased = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."]
+    shaped = ["© Beispiel Verlag.", "Copyright 2019 Esimerkki Oy.", "Dernière mise à jour : 14/03/2021, 10:15."]
+    shaped += ["Más en https://www.example.org/es/noticias/archivo.", "Tel. 0123 4567890, 0123 4567891."]
+    shaped += ["WSZELKIE PRAWA ZASTRZEŻONE."]
+    prose_lines = ["Am 14.03.2021 regnete es.", "La NASA y la ESA lo confirman.", "Das Copyright gilt seit 1710."]
+    docs = documents(spark, [(1, "\n".join([*phrased, *prose_lines, *shaped]))])
+    assert clean_documents(docs).first().text.split("\n") == prose_lines
+    assert clean_documents(docs, QualityRules(boilerplate_phrases=())).first().n_boilerplate_lines == len(shaped)
+
+
 def test_the_job_keeps_good_documents_and_rejects_junk(spark, larger_dir):
     judged = jobs.judge_quality(spark, larger_dir)
     expected = [figures(row["doc_id"], row["text"]) for row in table(larger_dir, "documents")]
     assert_rows(judged.select(*FIGURES), expected)
+    expected = [verdict(row["doc_id"], row["text"]) for row in table(larger_dir, "documents")]
+    assert_rows(judged.select("doc_id", *(f"n_{rule}_lines" for rule in RULES), "kept"), expected)
     verdicts = {row.doc_id: row for row in judged.collect()}
     labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in table(larger_dir, "labels")]
-    good = [verdict.kept for quality, verdict in labelled if quality and not verdict.base_failed]
-    poor = [verdict.kept for quality, verdict in labelled if not quality]
+    good = [row.kept for is_good, row in labelled if is_good and not row.base_failed]
+    poor = [row.kept for is_good, row in labelled if not is_good]
     assert sum(good) / len(good) > 0.98 and sum(poor) / len(poor) < 0.25
     assert not any(row.kept and row.base_failed for row in verdicts.values())
