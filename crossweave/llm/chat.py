@@ -7,6 +7,7 @@ task builds its trees in one pass with one tree in memory.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -23,14 +24,14 @@ from crossweave.llm.kernels.turn_trees import TREE_COLUMNS, build_trees, read_tr
 class ChatFormat:
     """The loss covers the texts of `loss_roles`, and with `loss_on_end` also the mark that closes them.
 
-    A tree holds at most `max_conversations` and `max_tokens`. A longer conversation is not cut, but
-    gets a tree of its own.
+    A tree holds at most `max_tokens`, the model's context, and the next one repeats their shared turns. A longer
+    conversation is not cut, but gets a tree of its own. A trainer may also ask for at most `max_conversations`.
     """
 
     loss_roles: tuple[str, ...] = ("assistant",)
     loss_on_end: bool = False
     max_tokens: int = 16_384
-    max_conversations: int = 4_096
+    max_conversations: float = math.inf
 
 
 def format_conversations(
@@ -46,7 +47,8 @@ def format_conversations(
 
     Control strings in roles and texts are escaped reversibly. A null role or text is empty, and null
     ids form one conversation. Turns go by number, null last, and ties by role and text; a repeated row
-    is a repeated turn. Texts are never cut, so one conversation has to fit in a task. Other columns are ignored.
+    is a repeated turn. Texts are never cut, so one conversation has to fit in a task. Other columns are ignored,
+    and an empty table gives no trees.
     """
     definition = turns.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
     spoken = f"struct({plain_text_sql('role')} AS role, {plain_text_sql('text')} AS text) AS spoken"

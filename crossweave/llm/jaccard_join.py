@@ -53,7 +53,7 @@ def near_duplicate_groups(
 
     A null text is empty. A text of any length is compared whole. Rows are grouped by their texts, so
     repeated rows fall in one group and rows that merely share an id do not. A null id names a group only
-    if it has no other. Input columns named like the results are replaced.
+    if it has no other. An empty table gives no rows. Input columns named like the results are replaced.
     """
     grouped = _grouped(_keyed(docs, doc_id, text), shingling)
     return restored(grouped, {name: name for name in ("n_shingles", "component_id", "group_size")})

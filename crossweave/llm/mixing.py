@@ -55,7 +55,8 @@ def mix_sources(
     A null source is a source like any other. A source without a positive weight gets nothing, and
     repeated weights add up. A null or negative size counts as 0. Repeated rows are separate
     documents. Equal quotients go to the lower source, null last. The result depends on the rows and
-    the seed alone, not on their partitions. Input columns named like the results are replaced.
+    the seed alone, not on their partitions. An empty table gives no rows. Input columns named like the results
+    are replaced.
     `docs` is read twice.
     """
     slice_bits = (8 * shuffle_tasks(docs.sparkSession)).bit_length()
