@@ -24,8 +24,6 @@ from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.ordered import Ordering
 from crossweave.scratch import materialize, measure, release
 
-_TURNS = "sort_array(collect_list(struct(turn, role, text, {repeats} AS repeats))) AS turns"
-_FROM_START_TO_END = (f"{EMPTY} AS entry", f"{CLOSED} AS exit")
 _FINDINGS = ", ".join([*(f"{name} long" for name in FIGURES), "audit string"])
 
 
@@ -82,10 +80,9 @@ def summarize_repairs(pieces: DataFrame) -> DataFrame:
 
 
 def _whole(rows: DataFrame) -> DataFrame:
-    """Each conversation as a single piece."""
-    before = "CAST(NULL AS struct<turn: bigint, role: string>) AS before"
-    gathered = rows.groupBy("conv_id").agg(F.expr(_TURNS.format(repeats="false")))
-    return gathered.selectExpr("*", "0L AS piece", "true AS is_last", before, *_FROM_START_TO_END)
+    """The turns of each conversation, one after the other."""
+    in_order = ["conv_id", "turn", "role", "text"]
+    return rows.select(in_order).repartition("conv_id").sortWithinPartitions(in_order)
 
 
 def _pieces(rows: DataFrame, longest: int, repair: Repair) -> DataFrame:
@@ -98,7 +95,7 @@ def _pieces(rows: DataFrame, longest: int, repair: Repair) -> DataFrame:
         lookup(placed, firsts.where("copies > 1"), spoken)
         .groupBy("conv_id", F.expr(f"place DIV {width} AS piece"))
         .agg(
-            F.expr(_TURNS.format(repeats="coalesce(place > first_place, false)")),
+            F.expr("sort_array(collect_list(struct(turn, role, text, place > first_place AS repeats))) AS turns"),
             F.expr("max(place + 1 = n_turns) AS is_last"),
         )
     )
@@ -131,7 +128,7 @@ def _states(steps: DataFrame, longest: int, width: int) -> DataFrame:
     gathered = F.expr("sort_array(collect_list(struct(place, moves))).moves AS steps")
     stretches = steps.groupBy("conv_id", F.expr(f"place DIV {width} AS stretch")).agg(gathered)
     if longest <= width:
-        problems = stretches.selectExpr("*", *_FROM_START_TO_END)
+        problems = stretches.selectExpr("*", f"{EMPTY} AS entry", f"{CLOSED} AS exit")
     else:
         stretches = materialize(stretches)
         moves = F.arrow_udf(turn_edits.stretch_moves, MOVES)("steps").alias("moves")
@@ -146,5 +143,6 @@ def _states(steps: DataFrame, longest: int, width: int) -> DataFrame:
 def _repaired(pieces: DataFrame, repair: Repair, is_whole: bool) -> DataFrame:
     results = f"piece long, {_FINDINGS}, turns array<struct<turn: bigint, role: string, text: string>>"
     schema = StructType([pieces.schema["conv_id"], *StructType.fromDDL(results)])
-    kernel = partial(turn_edits.repair_pieces, costs=repair.costs, schema=to_arrow_schema(schema))
+    task = turn_edits.repair_whole if is_whole else turn_edits.repair_pieces
+    kernel = partial(task, costs=repair.costs, schema=to_arrow_schema(schema))
     return pieces.mapInArrow(kernel, schema).withColumn("is_whole", F.lit(is_whole))

@@ -3,7 +3,9 @@
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -23,6 +25,7 @@ _SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = ".!?"
 _LEGAL_INITIALS = ("su", "ua", "au")
 _MOST = 2**63 - 1
+_BATCH_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -37,15 +40,14 @@ class EditCosts:
 
 def repair_pieces(batches: Iterator[pa.RecordBatch], costs: EditCosts, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Each piece with its figures, and its `turns` repaired so that they lead from its `entry` to its `exit` state."""
-    for batch in batches:
-        # Most conversations have one of a few shapes.
-        known, repaired = {}, []
-        for piece in batch.to_pylist():
-            shape = _shape(piece["turns"])
-            if (problem := (shape, piece["is_last"], piece["entry"], piece["exit"])) not in known:
-                known[problem] = lightest(_steps(shape, piece["is_last"], costs), piece["entry"], piece["exit"])
-            repaired.append(piece | _findings(piece, shape) | _applied(piece["turns"], known[problem]))
-        yield pa.RecordBatch.from_pylist(repaired, schema)
+    return _repaired(_rows(batches), costs, schema)
+
+
+def repair_whole(batches: Iterator[pa.RecordBatch], costs: EditCosts, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The same for sorted turns, with each conversation as a single piece."""
+    alone = {"piece": 0, "is_last": True, "before": None, "entry": EMPTY, "exit": CLOSED}
+    conversations = groupby(_rows(batches), itemgetter("conv_id"))
+    return _repaired(({"conv_id": key, "turns": list(turns), **alone} for key, turns in conversations), costs, schema)
 
 
 def piece_moves(turns: pa.Array, is_last: pa.Array, costs: EditCosts) -> pa.Array:
@@ -78,17 +80,35 @@ def sum_up_pieces(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
                 separator = "\n"
         return {"conv_id": conv_id, **figures, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
 
-    conversations = groupby((piece for batch in batches for piece in batch.to_pylist()), lambda piece: piece["conv_id"])
-    for rows in batched((summed(*conversation) for conversation in conversations), 64):
+    conversations = groupby(_rows(batches), itemgetter("conv_id"))
+    for rows in batched((summed(*conversation) for conversation in conversations), _BATCH_ROWS):
         yield pa.RecordBatch.from_pylist(list(rows), schema)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _repaired(pieces: Iterator[dict], costs: EditCosts, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    # Most conversations have one of a few shapes.
+    @lru_cache(4096)
+    def solved(shape: tuple, is_last: bool, entry: int, goal: int) -> list[Move]:
+        return lightest(_steps(shape, is_last, costs), entry, goal)
+
+    def repaired(piece: dict) -> dict:
+        shape = _shape(piece["turns"])
+        moves = solved(shape, piece["is_last"], piece["entry"], piece["exit"])
+        return piece | _findings(piece, shape) | _applied(piece["turns"], moves)
+
+    return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(map(repaired, pieces), _BATCH_ROWS))
+
+
 def _shape(turns: list[dict]) -> tuple[tuple[str, str | None], ...]:
     """The initial of each turn's role, and its first fault."""
     said, shape = set(), []
     for turn in turns:
         spoken, ending = (turn["role"], turn["text"]), turn["text"].rstrip(_SPACE)[-1:]
-        tests = (not ending, turn["repeats"] or spoken in said, ending not in _SENTENCE_ENDS)
+        tests = (not ending, turn.get("repeats") or spoken in said, ending not in _SENTENCE_ENDS)
         shape.append((turn["role"][:1], FAULTS[tests.index(True)] if any(tests) else None))
         said.add(spoken)
     return tuple(shape)
