@@ -1,8 +1,8 @@
 """SQL for the strings of a name that any partner scoring high against it must hold.
 
-These cover the ways to a cutoff that signatures do not: one name nearly lies inside the other,
-nearly all of its words are among the other's, or both are too long for signatures. Each way gives
-a name some needles, of which a partner with a length in the needle's range holds at least one.
+These cover the ways to a cutoff that take more than a few edits: one name nearly lies inside the other,
+or nearly all of its words are among the other's. Each way gives a name some needles, of which a partner
+with a length in the needle's range holds at least one.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from crossweave.functions.signatures import shortest_uncovered, tolerance
+from crossweave.functions.name_score import WINDOW_WEIGHT, WORD_WEIGHT
+from crossweave.functions.signatures import tolerance
 from crossweave.functions.text import sorted_words_sql
 
-# Length of the runs of characters by which two long names are compared before they are scored.
-GRAM = 4
-
 
 @dataclass(frozen=True)
 class LeastRatios:
@@ -42,43 +40,13 @@ def forms_sql(ratios: LeastRatios) -> list[str]:
     ]
 
 
-def needles_sql(ratios: LeastRatios, cover_long: bool) -> str:
-    """SQL for an array of needles: `parts`, `shortest`, `longest` and `among_long`.
-
-    Parts are looked for in a partner with a space at each end. Only one side of a join has to
-    `cover_long` names; those needles are marked, and concern only partners that are long too.
-    """
-    families = [*_contained(ratios), *(_long_and_close(ratios) if cover_long else [])]
-    none = "CAST(array() AS array<struct<parts: array<string>, shortest: int, longest: int, among_long: boolean>>)"
-    return f"IF(_length = 0, {none}, concat({', '.join([none, *families])}))"
-
-
-def long_grams_sql(ratios: LeastRatios) -> str:
-    """SQL for the hashed runs of `GRAM` characters of a long name: `every` one, and those `in_words`.
-
-    The second kind is the same whatever the order of the words. A name that signatures cover gets null.
-    """
-    gram = f"substring(' ' || _clean || ' ', at, {GRAM})"
-    every = f"sequence(1, _length + {3 - GRAM})"
-    in_words = f"filter({every}, at -> NOT contains(substring(_clean, at, {GRAM - 2}), ' '))"
-    hashed = "array_distinct(transform({}, at -> hash({})))"
-    grams = f"struct({hashed.format(every, gram)} AS every, {hashed.format(in_words, gram)} AS in_words)"
-    return f"IF(_length >= {max(shortest_uncovered(ratios.whole), GRAM)}, {grams}, NULL)"
-
-
-def may_be_close_sql(ratios: LeastRatios) -> str:
-    """SQL that is false only if two long names are too many edits apart, as written and with their words moved.
+def needles_sql(ratios: LeastRatios) -> str:
+    """SQL for an array of needles: `parts`, `shortest`, `longest`, and the `ceiling` on a score by their way.
 
-    One inserted or deleted character changes at most `2 * GRAM - 1` runs.
+    Parts are looked for in a partner with a space at each end.
     """
-
-    def within(kind: str, ratio: int) -> str:
-        a, b = f"_grams.{kind}", f"other__grams.{kind}"
-        differing = f"array_size({a}) + array_size({b}) - 2 * array_size(array_intersect({a}, {b}))"
-        return f"{differing} <= {2 * GRAM - 1} * ({tolerance(ratio)} * (_length + other__length) DIV 200)"
-
-    by_words = within("in_words", ratios.words) if ratios.words else "false"
-    return f"coalesce({within('every', ratios.whole)} OR {by_words}, true)"
+    none = "CAST(array() AS array<struct<parts: array<string>, shortest: int, longest: int, ceiling: int>>)"
+    return f"IF(_length = 0, {none}, concat({', '.join([none, *_contained(ratios)])}))"
 
 
 _LIKE_LENGTH = ("2 * _length DIV 3", "3 * _length DIV 2")
@@ -101,31 +69,18 @@ def _contained(ratios: LeastRatios) -> Iterator[str]:
         return f"{tolerance(ratio)} * length(form) DIV 100"
 
     if ratios.words:
-        yield _family(_TELLING_WORDS, *_LIKE_LENGTH)
+        yield _family(_TELLING_WORDS, *_LIKE_LENGTH, WORD_WEIGHT)
     if ratios.window:
         pieces = _pieces("array(_clean)", edits(ratios.window), any_order=False)
-        yield _family(pieces, "(3 * _length + 1) DIV 2", longest)
+        yield _family(pieces, "(3 * _length + 1) DIV 2", longest, WINDOW_WEIGHT)
     if ratios.word_window:
-        yield _family(_pieces("_word_forms", edits(ratios.word_window), any_order=True), "1", longest)
-        yield _family("transform(_words, word -> array(' ' || word || ' '))", "_length", longest)
-
-
-def _long_and_close(ratios: LeastRatios) -> Iterator[str]:
-    def edits(ratio: int, form: str = "form") -> str:
-        return f"{2 * tolerance(ratio)} * length({form}) DIV {2 * ratio - 1}"
-
-    def pieces(forms: str, ratio: int, any_order: bool) -> str:
-        return _pieces(f"IF(_length >= {shortest_uncovered(ratio)}, {forms}, array())", edits(ratio), any_order)
-
-    reach = edits(ratios.whole, "_clean")
-    as_written = pieces("array(_clean)", ratios.whole, any_order=False)
-    yield _family(as_written, f"_length - {reach}", f"_length + {reach}", among_long=True)
-    if ratios.words:
-        yield _family(pieces("_word_forms", ratios.words, any_order=True), *_LIKE_LENGTH, among_long=True)
+        ceiling = round(WINDOW_WEIGHT * WORD_WEIGHT / 100)
+        yield _family(_pieces("_word_forms", edits(ratios.word_window), any_order=True), "1", longest, ceiling)
+        yield _family("transform(_words, word -> array(' ' || word || ' '))", "_length", longest, ceiling)
 
 
-def _family(alternatives: str, shortest: str, longest: str, among_long: bool = False) -> str:
-    limits = f"int({shortest}) AS shortest, int({longest}) AS longest, {among_long} AS among_long"
+def _family(alternatives: str, shortest: str, longest: str, ceiling: int) -> str:
+    limits = f"int({shortest}) AS shortest, int({longest}) AS longest, {ceiling} AS ceiling"
     return f"transform({alternatives}, parts -> struct(parts AS parts, {limits}))"
 
 

@@ -7,7 +7,7 @@ idea of Arasu et al., "Efficient exact set-similarity joins" (2006), applied to
 key draws on the whole name, so a common word such as "power station" cannot make up a key alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from math import comb
 
@@ -20,15 +20,16 @@ ship_with_tasks(__name__)
 
 # With more edits than this the classes hold too few letters to tell texts apart.
 MAX_EDITS = 13
+# The reach, in edits, of a search that only its cutoff limits.
+FULL_REACH = 1 << 30
 # How many classes a key keeps, by number of edits: more make sharper keys, but more of them.
 KEPT_CLASSES = {0: 1, 1: 4, 2: 4, 3: 3, 4: 3, 5: 3}
-MOST_KEYS = sum(comb(edits + KEPT_CLASSES.get(edits, 2), edits) for edits in range(MAX_EDITS + 1))
 # Roughly from common to rare in place names. The order only evens out the classes.
 COMMON_LETTERS = "aeirnols tdumckvpghbywfzjxq"
 SYMBOLS = 64
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-SIGNATURE_SCHEMA = "row_id long, tolerance int, length int, tally long, keys array<long>"
+SIGNATURE_SCHEMA = "row_id long, part long, reach int, tolerance int, length int, tally long, keys array<long>"
 
 
 def tolerance(ratio: int) -> int:
@@ -41,17 +42,25 @@ def shortest_uncovered(ratio: int) -> int:
     return (MAX_EDITS + 1) * (2 * ratio - 1) // (2 * tolerance(ratio))
 
 
-def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map rows of `row_id`, `block`, `form`, `length`, `tolerance` and `any_order` to `SIGNATURE_SCHEMA`.
+def floor_sql(reach: str, length: str) -> str:
+    """SQL for the lowest ratio at which all partners of a text of this `length` lie within `reach` edits of it."""
+    return f"int((202 - (200L * ({reach} + 1) - 1) DIV (2L * {length} + {reach} + 1)) DIV 2)"
 
-    With `any_order` the keys ignore the order of the characters. The `tally` of two texts differs
-    in no more bits than they are edits apart, which rejects most chance meetings in the join.
+
+def signatures(batches: Iterator[pa.RecordBatch], also: Sequence[int] = ()) -> Iterator[pa.RecordBatch]:
+    """Map rows with a `block`, a `form` and `any_order` to `SIGNATURE_SCHEMA`, whose first columns they have too.
+
+    Two texts within the tolerance share a key if both have keys for some reach that covers their edits. A row
+    gets those for its own `reach`, and for any in `also`. With `any_order` the keys ignore the order of the
+    characters. The `tally` of two texts differs in no more bits than they are edits apart, which rejects most
+    chance meetings in the join.
     """
     for batch in batches:
-        for (length, allowed, any_order), rows in batch.to_pandas().groupby(["length", "tolerance", "any_order"]):
-            if not key_count(int(length), int(allowed)):
+        kinds = batch.to_pandas().groupby(["length", "tolerance", "reach", "any_order"])
+        for (length, allowed, reach, any_order), rows in kinds:
+            if not (levels := _levels(int(length), int(allowed), (int(reach), *also))):
                 continue
-            kept, seeds = _key_plan(int(length), int(allowed))
+            kept, seeds = _key_plan(levels)
             codes = rows["form"].to_numpy(str).view(np.uint32).reshape(len(rows), length)
             codes = np.sort(codes, axis=1) if any_order else codes
             symbols = _symbols(codes)
@@ -61,7 +70,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(seeds)
             yield pa.record_batch(
                 {
-                    **{name: rows[name].to_numpy() for name in ("row_id", "tolerance", "length")},
+                    **{name: rows[name].to_numpy() for name in ("row_id", "part", "reach", "tolerance", "length")},
                     "tally": _tally(symbols),
                     "keys": pa.ListArray.from_arrays(offsets, scramble(keys).view(np.int64).ravel()),
                 }
@@ -73,20 +82,26 @@ def key_count(length: int, allowed: int) -> int:
     return sum(comb(classes, edits) for edits, classes in _levels(length, allowed))
 
 
-def _levels(length: int, allowed: int) -> list[tuple[int, int]]:
-    """Every edit bound that some partner's length allows, with its number of classes."""
+def most_keys(reach: int) -> int:
+    """How many keys a text of any length can get for this reach."""
+    return sum(comb(edits + KEPT_CLASSES.get(edits, 2), edits) for edits in range(min(reach, MAX_EDITS) + 1))
+
+
+def _levels(length: int, allowed: int, reaches: Sequence[int] = (FULL_REACH,)) -> list[tuple[int, int]]:
+    """Every edit bound that some partner's length and some reach allow, with its number of classes."""
     bounds = {
         edits
+        for reach in reaches
         for partner in range(max(1, length - MAX_EDITS), length + MAX_EDITS + 1)
-        if abs(partner - length) <= (edits := allowed * (length + partner) // 200) <= MAX_EDITS
+        if abs(partner - length) <= (edits := min(allowed * (length + partner) // 200, reach)) <= MAX_EDITS
     }
     return [(edits, edits + KEPT_CLASSES.get(edits, 2)) for edits in sorted(bounds)]
 
 
-def _key_plan(length: int, allowed: int) -> tuple[np.ndarray, np.ndarray]:
+def _key_plan(levels: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Which symbols each key keeps, and its seed."""
     kept, seeds = [], []
-    for edits, count in _levels(length, allowed):
+    for edits, count in levels:
         turn = np.arange(SYMBOLS) % (2 * count)
         class_bit = 1 << np.minimum(turn, 2 * count - 1 - turn)
         dropped = np.array([sum(bits) for bits in combinations([1 << index for index in range(count)], edits)])

@@ -1,33 +1,30 @@
 """The best partners of each name, without listing all the pairs among names that look alike.
 
-Names such as "Solar Park 1041" reach the cutoff with very many others. They are searched in bands
-of falling scores, and each leaves the search once its best partners are certain. Which names go that
-way changes only the cost.
+A name in a crowd is searched in bands of falling scores, each reaching twice as many edits as the one before,
+and leaves the search once its best partners are certain. The first band shares its join with all other names,
+and one index of the right side serves every band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other, quoted
-from crossweave.functions.text import clean_name_sql
 from crossweave.operators.components import Components
+from crossweave.operators.crowds import Crowds
 from crossweave.operators.joins import lookup
-from crossweave.operators.ranking import top_k
-from crossweave.operators.similarity import DEFAULT_CUTOFF, NameIndex, similar_pairs
+from crossweave.operators.ranking import keep_last, top_k
+from crossweave.operators.similarity import DEFAULT_CUTOFF, REACHES, NameIndex, part_sql
 from crossweave.scratch import materialize, measure, side_by_side
 
 DEFAULT_LIMIT = 5
-# A name is crowded if about this many on the other side differ from it only in digits, or in one short word.
-CROWD = 160
-# Crowds are spotted among one in so many names.
-SPOTTING = 8
-# Each band allows about twice the edits of the one before.
-BANDS = (100, 98, 96, 93)
+# A search for a name's last partner scores this many candidates at first, and then so many times more.
+FIRST_TRIES = 16
 
 
 def top_matches(
@@ -67,74 +64,96 @@ def best_pairs(
     `enough` is an SQL aggregate over a left row's pairs. With `per`, a column of `right` that has only a
     few values, it is asked of the pairs with each of those values on its own.
     """
-    left_index, right_index, crowded = _indexed(left, right, on, cutoff, equal)
-    if crowded is None:
+    search = _Search(on, cutoff, equal, where, enough, per)
+    left_index, right_index, crowds = search.prepare(left, right)
+    if not crowds:
         return left_index.pairs(right_index, where)
-    left, right = left_index.rows, right_index.rows
-    plain = NameIndex(lookup(left, crowded, [on], "anti"), on, "left", cutoff, equal).pairs(right_index, where)
-    searching = lookup(left, crowded, [on], "semi")
-    if per:
-        values = F.array(*(F.lit(value) for (value,) in right.select(quoted(per)).distinct().collect()))
-        searching, right = searching.withColumn("_per", F.explode(values)), right.withColumn("_per", F.col(quoted(per)))
-        equal = [*equal, "_per"]
-    bands = _search_in_bands(searching, right, on, cutoff, equal, where, enough)
-    return reduce(DataFrame.union, (pairs.select(*map(quoted, plain.columns)) for pairs in bands), plain)
+    return reduce(DataFrame.union, search.bands(left_index.rows, right_index, crowds))
 
 
 def connecting_pairs(left: DataFrame, right: DataFrame, on: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """The `node` and `other_node` of so many of the `similar_pairs` that they connect what all of them do.
 
-    Crowded names are first tied to their closest partners. No pair that this connects is scored.
+    Crowded names are first tied to their closest partners. No pair that this connects is scored after
+    that, and none within the largest connected part of a crowd is even listed.
     """
-    ends, differing = ["node", other("node")], F.expr("node != other_node")
-    left_index, right_index, crowded = _indexed(left, right, on, cutoff)
-    if crowded is None:
-        return left_index.pairs(right_index, differing).select(ends)
-    left, right, enough = left_index.rows, right_index.rows, f"count(*) >= {DEFAULT_LIMIT}"
-    bands = _search_in_bands(lookup(left, crowded, [on], "semi"), right, on, cutoff, (), differing, enough)
-    closest = materialize(reduce(DataFrame.union, (pairs.select(ends) for pairs in bands)))
+    ends = ["node", other("node")]
+    search = _Search(on, cutoff, where=F.expr("node != other_node"), enough=f"count(*) >= {DEFAULT_LIMIT}")
+    left_index, right_index, crowds = search.prepare(left, right)
+    if not crowds:
+        return left_index.pairs(right_index, search.where).select(ends)
+    closest = materialize(reduce(DataFrame.union, search.bands(left_index.rows, right_index, crowds)).select(ends))
     groups = Components(closest)
-    labelled = (groups.label(side, "node") for side in (left, right))
-    across = similar_pairs(*labelled, on, cutoff, where=F.expr("component != other_component"))
-    return closest.union(across.select(ends))
-
-
-def _indexed(
-    left: DataFrame, right: DataFrame, on: str, cutoff: int, equal: Sequence[str] = ()
-) -> tuple[NameIndex, NameIndex, DataFrame | None]:
-    """The indexes of both sides, and the crowded names of the left one if there are any."""
-    spotted = _outlined(right.where(f"pmod(xxhash64({quoted(on)}), {SPOTTING}) = 0"), on)
-    left_index, right_index, crowds = side_by_side(
-        left.sparkSession,
-        lambda: NameIndex(left, on, "left", cutoff, equal),
-        lambda: NameIndex(right, on, "right", cutoff, equal),
-        lambda: measure(spotted.groupBy("_outline").count().where(f"count * {SPOTTING} >= {CROWD}")),
-    )
-    if crowds.count:
-        in_crowds = lookup(_outlined(left_index.rows, on), crowds.rows, ["_outline"], "semi")
-        crowds = measure(in_crowds.select(quoted(on)).distinct())
-    return left_index, right_index, crowds.rows if crowds.count else None
-
-
-def _search_in_bands(
-    left: DataFrame, right: DataFrame, on: str, cutoff: int, equal: Sequence[str], where: Column | None, enough: str
-) -> Iterator[DataFrame]:
-    for band in (band for band in BANDS if band > cutoff):
-        pairs = materialize(similar_pairs(left, right, on, band, equal, where))
-        done = pairs.groupBy(*map(quoted, left.columns)).agg(F.expr(f"{enough} AS _enough")).where("_enough")
-        yield lookup(pairs, done, left.columns, "semi")
-        waiting = measure(lookup(left, done, left.columns, "anti"))
+    left, right = (groups.label(index.rows, "node") for index in (left_index, right_index))
+    sizes = lookup(right, crowds.members(right), [on], "inner").groupBy("_crowd", "component").count()
+    largest = sizes.groupBy("_crowd").agg(F.expr("max_by(component, count) AS component"))
+    cores = materialize(largest.groupBy("component").agg(F.expr("min(_crowd) AS _crowd")))
+    sides = (lookup(side, cores, ["component"]) for side in (left, right))
+    return closest.union(crowds.pairs_across(*sides, cutoff, F.expr("component != other_component")).select(ends))
+
+
+def last_pairs(names: DataFrame, right: NameIndex, order_by: str) -> DataFrame:
+    """For each of the distinct `names`, that of its `similar_pairs` with the highest value in the right's `order_by`.
+
+    Candidates are scored in falling order, a few at a time, until one reaches the cutoff.
+    """
+    name, tries, found = quoted(right.on), FIRST_TRIES, []
+    while True:
+        index = NameIndex(names, right.on, "left", right.cutoff)
+        latest = top_k(index.candidates(right), [name], [F.desc(other(order_by))], tries, "_try")
+        tried = measure(latest, cut_short=f"count_if(_try = {tries})")
+        hits = keep_last(index.scored(tried.rows, right), [right.on], [other(order_by)])
+        if not tried.figures["cut_short"]:
+            return reduce(DataFrame.union, found, hits)
+        found.append(materialize(hits))
+        undecided = tried.rows.where(f"_try = {tries}").select(*map(quoted, names.columns))
+        waiting = measure(lookup(undecided, found[-1].select(name), [right.on], "anti"))
         if not waiting.count:
+            return reduce(DataFrame.union, found)
+        names, tries = waiting.rows, FIRST_TRIES * tries
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The arguments of `best_pairs`."""
+
+    on: str
+    cutoff: int
+    equal: Sequence[str] = ()
+    where: Column | None = None
+    enough: str = "count(*) > 0"
+    per: str | None = None
+
+    def prepare(self, left: DataFrame, right: DataFrame) -> tuple[NameIndex, NameIndex, Crowds]:
+        """The indexes of both sides, and the crowds of the right one."""
+        return side_by_side(
+            left.sparkSession,
+            partial(self._left_index, left),
+            partial(NameIndex, right, self.on, "right", self.cutoff, self.equal, per=self.per),
+            partial(Crowds, right, self.on),
+        )
+
+    def bands(
+        self, left: DataFrame, right: NameIndex, crowds: Crowds, reaches: Sequence[int] = REACHES
+    ) -> Iterator[DataFrame]:
+        """The pairs of the `left` rows, with the crowded ones narrowed to each of the `reaches` in turn."""
+        if not (crowds and reaches):
+            yield self._left_index(left).pairs(right, self.where)
             return
-        left = waiting.rows
-    yield similar_pairs(left, right, on, cutoff, equal, where)
-
-
-def _outlined(names: DataFrame, on: str) -> DataFrame:
-    """Each name with each `_outline`: a hash of its words without digits, and of those less one short word."""
-    words = f"array_remove(split({clean_name_sql(quoted(on))}, '[ 0-9]'), '')"
-    mixed = "aggregate(_words, 0L, (mixed, word) -> mixed ^ xxhash64(word))"
-    spelled = names.selectExpr("*", f"{words} AS _words", f"{mixed} AS _all")
-    short_words = f"filter(_words, word -> 5 * length(word) <= length({quoted(on)}))"
-    outlines = f"array_distinct(array_append(transform({short_words}, word -> _all ^ xxhash64(word)), _all))"
-    return spelled.selectExpr(quoted(on), f"explode_outer({outlines}) AS _outline")
+        crowded = crowds.members(left).selectExpr(quoted(self.on), f"{reaches[0]} AS _edits")
+        narrow = partial(self._left_index, lookup(left, crowded, [self.on]), "_edits")
+        index, right = side_by_side(left.sparkSession, narrow, right.for_all_reaches)
+        pairs = materialize(index.pairs(right, self.where))
+
+        searches = [*left.columns, "_part"]
+        in_parts = pairs.withColumn("_part", F.expr(part_sql(self.per and other(self.per))))
+        judged = in_parts.groupBy(*map(quoted, searches)).agg(F.expr(f"{self.enough} AS _enough"))
+        begun = index.narrowed_rows.withColumn("_part", F.explode(F.lit(right.parts).cast("array<bigint>")))
+        waiting = measure(lookup(begun, judged.where("_enough"), searches, "anti"), parts="collect_set(_part)")
+        yield lookup(in_parts, waiting.rows, searches, "anti").drop("_part") if waiting.count else pairs
+        for number in waiting.figures["parts"]:
+            rows, part = waiting.rows.where(f"_part = {number}").drop("_part"), right.part(number)
+            yield from self.bands(rows, part, crowds if part is right else Crowds(part.rows, self.on), reaches[1:])
+
+    def _left_index(self, rows: DataFrame, reach: str | None = None) -> NameIndex:
+        return NameIndex(rows, self.on, "left", self.cutoff, self.equal, reach=reach)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from crossweave.functions.sql import other, quoted
@@ -43,15 +42,10 @@ def numbered(rows: DataFrame, **figures: str) -> Measured:
 
 
 def fetch_pairs(candidates: DataFrame, left: Measured, right: Measured) -> DataFrame:
-    """For each distinct pair of `_row` numbers, the left row and the right row as `other_<name>`.
-
-    The numbers are the first two columns of `candidates`. Any further one keeps its lowest value.
-    """
+    """For each distinct pair of `_row` numbers in `candidates`, the left row and the right row as `other_<name>`."""
     spark = candidates.sparkSession
     numbers = ["_row", other("_row")]
-    marks = candidates.columns[2:]
-    pairs = candidates.toDF(*numbers, *marks)
-    pairs = pairs.groupBy(numbers).agg(*(F.min(mark).alias(mark) for mark in marks)) if marks else pairs.distinct()
+    pairs = candidates.toDF(*numbers).distinct()
     tasks = task_count(spark, left.count + right.count, least=10_000)
     if 1 < tasks <= shuffle_tasks(spark):
         # Checking a pair is costly, but Spark would merge this few bytes into a single task.

@@ -7,6 +7,7 @@ gram is picked changes the cost only: no pair is lost, and none comes twice.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,14 @@ class Needles:
         self._rows, self._size = rows, size
         self._stored = materialize(_rarest_gram(rows, count, count)) if count > UNCOUNTED_ROWS else None
 
+    def where(self, condition: str) -> Needles:
+        """The needles that pass an SQL test on their other columns."""
+        some = copy(self)
+        some._rows = self._rows.where(condition)
+        if self._stored is not None:
+            some._stored = self._stored.where(condition)
+        return some
+
     def found_in(self, texts: Texts, verify: str) -> DataFrame:
         """The pairs of a needle and a text of the same block that pass the SQL test `verify`.
 
@@ -103,7 +112,9 @@ def _all_grams(texts: DataFrame) -> DataFrame:
 
 
 def _any_gram(needles: DataFrame) -> DataFrame:
-    longest = "array_max(transform(_parts, part -> struct(octet_length(part) AS size, part AS text))).text"
+    # Among serial-numbered names, the number is rarer than any word.
+    promise = f"octet_length(part) + IF(part RLIKE '[0-9]{{3}}', {WIDTHS[0]}, 0)"
+    longest = f"array_max(transform(_parts, part -> struct({promise} AS promise, part AS text))).text"
     return needles.selectExpr(
         "*",
         f"binary(IF(size(_parts) = 1, get(_parts, 0), {longest})) AS _part",

@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.alignment import text_ratio
+from crossweave.functions.name_score import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT
 from crossweave.functions.sql import quoted
 from crossweave.functions.text import clean_name_sql, sorted_words_sql
 
-# The score's weights in percent, and the length ratio beyond which windows count for less.
-WORD_WEIGHT = 95
-WINDOW_WEIGHT = 90
-FAR_WINDOW_WEIGHT = 60
-FAR_LENGTH_RATIO = 8
-
 
 def score_pairs(pairs: DataFrame, first: str, second: str, cleaned: bool = False) -> DataFrame:
     """Add the `score` of the names in two columns; 0 if one is null or cleans to nothing.

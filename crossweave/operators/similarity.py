@@ -2,10 +2,10 @@
 
 A name score has few ways to reach a cutoff, and each has a join that cannot miss it:
 
-- the names are a few edits apart, as written or with their words sorted: they share a signature;
+- the names are a few edits apart, as written or with their words sorted: they share a signature, or,
+  if they are too long for signatures, several of their rarest grams;
 - one name nearly lies inside the other, or nearly all of its words do: a piece or a word of it
-  lies there exactly, which the substring index finds. Names too long for signatures go this way too,
-  and must then pass a count of their shared runs of letters.
+  lies there exactly, which the substring index finds.
 
 Only the pairs that meet in one of these joins are scored. The result is exact for any cutoff, but
 the joins lose their edge below 87, where one shared word is enough for a pair.
@@ -14,8 +14,10 @@ the joins lose their edge below 87, where one shared word is enough for a pair.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
+from dataclasses import replace
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial, reduce
 from itertools import accumulate
 from math import prod
 from typing import Literal
@@ -23,17 +25,22 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 
 from crossweave.functions import signatures
-from crossweave.functions.needles import LeastRatios, forms_sql, long_grams_sql, may_be_close_sql, needles_sql
+from crossweave.functions.name_score import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT
+from crossweave.functions.needles import LeastRatios, forms_sql, needles_sql
+from crossweave.functions.signatures import FULL_REACH
 from crossweave.functions.sql import filled, other, quoted
 from crossweave.functions.text import clean_name_sql
 from crossweave.operators.candidates import Blocks, fetch_pairs, numbered
 from crossweave.operators.grams import Needles, Texts
 from crossweave.operators.joins import probe_join
-from crossweave.operators.scoring import FAR_LENGTH_RATIO, FAR_WINDOW_WEIGHT, WINDOW_WEIGHT, WORD_WEIGHT, score_pairs
-from crossweave.scratch import side_by_side
+from crossweave.operators.long_names import long_candidates
+from crossweave.operators.scoring import score_pairs
+from crossweave.scratch import materialize, side_by_side
 from crossweave.settings import shuffle_tasks
 
 DEFAULT_CUTOFF = 90
+# The numbers of inserted and deleted characters to which the search for a name can be narrowed.
+REACHES = (2, 4, 8)
 
 # The size of a signature or a needle in a join, less its text.
 _ROW_BYTES = 56
@@ -64,7 +71,11 @@ def similar_pairs(
 class NameIndex:
     """One side of a similarity join, stored with its cleaned names and their needles.
 
-    An index of the right side can serve many left sides with the same `cutoff` and `equal` columns.
+    An index of the right side can serve many left sides with the same `cutoff` and `equal` columns. It can be
+    searched in `parts`, one for each value of the column `per`, which must have only a few.
+
+    On the left side, the column `reach` may hold one of the `REACHES` for a row. That row then gets only its
+    pairs down to the score that so many edits give, and needs a right side that is `for_all_reaches`.
     Column names that start with `_` are reserved.
     """
 
@@ -75,96 +86,159 @@ class NameIndex:
         side: Literal["left", "right"],
         cutoff: int = DEFAULT_CUTOFF,
         equal: Sequence[str] = (),
+        *,
+        reach: str | None = None,
+        per: str | None = None,
     ):
         if not 1 <= cutoff <= 100:
             raise ValueError(f"cutoff must lie between 1 and 100, not {cutoff}")
-        self._columns, self._side = rows.columns, side
+        self.on, self.cutoff = on, cutoff
+        self._columns, self._side = [name for name in rows.columns if name != reach], side
         self._blocks, self._ratios = Blocks.of(rows, equal), _least_ratios(cutoff)
+        self._is_long = f"_reach = {FULL_REACH} AND _length >= {max(signatures.shortest_uncovered(cutoff), 1)}"
+        narrowed = quoted(reach) if reach else "int(NULL)"
         names = (
             rows.where(filled([on, *equal]))
             .repartition(shuffle_tasks(rows.sparkSession))
             .selectExpr("*", f"{clean_name_sql(quoted(on))} AS _clean", *forms_sql(self._ratios))
             .selectExpr(
-                *map(quoted, [*rows.columns, "_clean", "_length", "_word_forms"]),
+                *map(quoted, [*self._columns, "_clean", "_length", "_word_forms"]),
                 f"{self._blocks.key_sql()} AS _block",
-                f"{needles_sql(self._ratios, cover_long=side == 'left')} AS _needles",
-                f"{long_grams_sql(self._ratios)} AS _grams",
+                f"{needles_sql(self._ratios)} AS _needles",
+                f"{part_sql(per)} AS _part",
+                f"greatest({signatures.floor_sql(narrowed, '_length')}, {cutoff}) AS _floor",
+                f"IF(_floor > {cutoff}, {narrowed}, {FULL_REACH}) AS _reach",
             )
         )
         self._names = numbered(
             names,
             signature_bytes=f"coalesce(sum({_ROW_BYTES} * {_most_keys(self._ratios)}), 0)",
             needle_bytes=f"coalesce(sum(size(_needles) * ({_ROW_BYTES}L + octet_length(_clean))), 0)",
+            long_characters=f"coalesce(sum(IF({self._is_long}, _length, 0)), 0)",
+            lowest_floor=f"coalesce(min(_floor), {cutoff})",
+            narrowed=f"count_if(_reach < {FULL_REACH})",
+            parts="collect_set(_part)",
         )
-        needles = self._names.rows.selectExpr("_row", "_block", "posexplode(_needles) AS (number, needle)").selectExpr(
-            "xxhash64(_block, needle.among_long) AS _block",
-            "needle.parts AS _parts",
+        needles = self._names.rows.selectExpr("*", "posexplode(_needles) AS (_number, _needle)")
+        needles = needles.where("_needle.ceiling >= _floor").selectExpr(
+            "_block",
+            "_needle.parts AS _parts",
             f"_row AS {side}_row",
-            "number",
-            "needle.shortest",
-            "needle.longest",
-            "needle.among_long",
-            "get(needle.parts, 0) AS first_part",
+            "_number",
+            "_needle.shortest",
+            "_needle.longest",
+            "_needle.ceiling",
+            "get(_needle.parts, 0) AS first_part",
+            *(["_part AS index_part"] if per else []),
         )
         self._needles = Needles(needles, self._names.count, self._names.figures["needle_bytes"])
+        self._stored_keys: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """The stored rows that can have a partner."""
         return self._names.rows.select(*map(quoted, self._columns))
 
+    @property
+    def narrowed_rows(self) -> DataFrame:
+        """Those of the `rows` whose reach ends above the cutoff."""
+        return self._names.rows.where(f"_reach < {FULL_REACH}").select(*map(quoted, self._columns))
+
+    @property
+    def parts(self) -> list[int]:
+        """The `part_sql` of each value of the column `per`."""
+        return self._names.figures["parts"]
+
+    def part(self, number: int) -> NameIndex:
+        """This index with the rows of one of its `parts` only. It reads the same stored tables."""
+        if len(self.parts) == 1:
+            return self
+        view, figures = copy(self), {**self._names.figures, "parts": [number]}
+        view._names = replace(self._names, rows=self._names.rows.where(f"_part = {number}"), figures=figures)
+        view._needles = self._needles.where(f"index_part = {number}")
+        if self._stored_keys is not None:
+            view._stored_keys = self._stored_keys.where(f"part = {number}")
+        return view
+
+    def for_all_reaches(self) -> NameIndex:
+        """This index with the signatures for every reach, worked out once and stored."""
+        if self._stored_keys is not None:
+            return self
+        view = copy(self)
+        view._stored_keys = materialize(self._signatures(REACHES))
+        return view
+
     def pairs(self, right: NameIndex, where: Column | None = None) -> DataFrame:
         """The result of `similar_pairs` for this left side and `right`."""
+        return self.scored(self.candidates(right, where), right)
+
+    def candidates(self, right: NameIndex, where: Column | None = None) -> DataFrame:
+        """The pairs that meet in some join, with their columns and some reserved ones, before they are scored."""
         if (self._side, right._side, self._ratios) != ("left", "right", right._ratios):
             raise ValueError("A similarity join needs a left and a right index with the same cutoff.")
+        if self._names.figures["narrowed"] and right._stored_keys is None:
+            raise ValueError("A narrowed search needs a right index for all reaches.")
         self._blocks.check_comparable(right._blocks)
-        candidates = self._few_edits_from(right).union(self._held_by(right)).union(right._held_by(self))
-        pairs = fetch_pairs(candidates, self._names, right._names)
-        pairs = pairs.where(f"IF(_only_as_long, {may_be_close_sql(self._ratios)}, true)")
-        if not self._ratios.words:
-            # Such a cutoff is reached only by names that are few edits apart as written.
-            edits = f"int({signatures.tolerance(self._ratios.whole)} * (_length + other__length) DIV 200)"
-            pairs = pairs.where(f"levenshtein(_clean, other__clean, {edits}) >= 0")
+        ways = [partial(self._few_edits_from, right)]
+        if self._names.figures["lowest_floor"] <= WORD_WEIGHT:
+            ways += [partial(self._held_by, right), partial(right._held_by, self)]
+        if self._names.figures["long_characters"] and right._names.figures["long_characters"]:
+            ways.append(partial(self._long_and_close_to, right))
+        met = reduce(DataFrame.union, side_by_side(self._names.rows.sparkSession, *ways))
+        # A score beyond the weight of words is reached only by names that are few edits apart as written.
+        edits = "int((201 - 2 * _floor) * (_length + other__length) DIV 200)"
+        close = f"_floor <= {WORD_WEIGHT} OR levenshtein(_clean, other__clean, greatest({edits}, 0)) >= 0"
+        pairs = fetch_pairs(met, self._names, right._names).where(close)
         for name in self._blocks.types:
             pairs = pairs.where(f"{quoted(name)} = {quoted(other(name))}")
-        scored = score_pairs(pairs if where is None else pairs.where(where), "_clean", other("_clean"), cleaned=True)
-        columns = map(quoted, [*self._columns, *map(other, right._columns), "score"])
-        return scored.where(f"score >= {self._ratios.whole}").selectExpr(*columns)
+        return pairs if where is None else pairs.where(where)
+
+    def scored(self, candidates: DataFrame, right: NameIndex) -> DataFrame:
+        """Those of the `candidates` with `right` that score high enough."""
+        scored = score_pairs(candidates, "_clean", other("_clean"), cleaned=True).where("score >= _floor")
+        return scored.selectExpr(*map(quoted, [*self._columns, *map(other, right._columns), "score"]))
 
     def _few_edits_from(self, right: NameIndex) -> DataFrame:
-        probes = self._signatures().selectExpr("row_id AS left_row", "length AS a", "tally AS left_tally", "_key")
+        key = "explode(keys) AS _key"
+        probes = self._signatures().selectExpr("row_id AS left_row", "length AS a", "tally AS left_tally", "reach", key)
+        keys = right._signatures() if right._stored_keys is None else right._stored_keys
+        postings = keys.selectExpr("row_id AS right_row", "tolerance", "length", "tally", key)
+        least_edits = "greatest(bit_count(tally ^ left_tally), abs(length - a))"
         return (
-            probe_join(probes, right._signatures(), self._names.figures["signature_bytes"])
-            .where("200 * greatest(bit_count(tally ^ left_tally), abs(length - a)) <= tolerance * (length + a)")
-            .selectExpr("left_row", "row_id AS right_row", "false AS _only_as_long")
+            probe_join(probes, postings, self._names.figures["signature_bytes"])
+            .where(f"{least_edits} <= least(tolerance * (length + a) DIV 200, reach)")
+            .select("left_row", "right_row")
         )
 
-    def _signatures(self) -> DataFrame:
+    def _signatures(self, also: Sequence[int] = ()) -> DataFrame:
         forms = [f"_clean, {signatures.tolerance(self._ratios.whole)}, false"]
         if self._ratios.words:
             forms += [f"get(_word_forms, {at}), {signatures.tolerance(self._ratios.words)}, true" for at in (0, 1)]
         stacked = f"stack({len(forms)}, {', '.join(forms)}) AS (form, tolerance, any_order)"
+        carried = ["_row AS row_id", "_block AS block", "_part AS part", "_reach AS reach"]
         return (
-            self._names.rows.selectExpr("_row AS row_id", "_block AS block", stacked)
-            .where("form != ''")
-            .selectExpr("*", "length(form) AS length")
-            .mapInArrow(signatures.signatures, signatures.SIGNATURE_SCHEMA)
-            .selectExpr("* EXCEPT (keys)", "explode(keys) AS _key")
+            self._names.rows.selectExpr(*carried, "_floor", stacked)
+            .where(f"form != '' AND (NOT any_order OR _floor <= {WORD_WEIGHT})")
+            .selectExpr("* EXCEPT (_floor)", "length(form) AS length")
+            .mapInArrow(partial(signatures.signatures, also=also), signatures.SIGNATURE_SCHEMA)
         )
 
     def _held_by(self, partners: NameIndex) -> DataFrame:
-        is_long = f"{partners._side == 'right'} AND _length >= {signatures.shortest_uncovered(self._ratios.whole)}"
-        pools = f"explode(IF({is_long}, array(false, true), array(false))) AS _among_long"
-        texts = partners._names.rows.selectExpr("*", pools).selectExpr(
-            "xxhash64(_block, _among_long) AS _block",
-            "' ' || _clean || ' ' AS _text",
-            "2 * _row + int(_among_long) AS text_id",
-            f"_row AS {partners._side}_row",
-            "_length",
+        texts = partners._names.rows.where(f"_floor <= {WORD_WEIGHT}").selectExpr(
+            "_block", "' ' || _clean || ' ' AS _text", f"_row AS {partners._side}_row", "_length", "_floor"
         )
-        verify = "_length BETWEEN shortest AND longest AND contains(_text, first_part)"
-        held = self._needles.found_in(Texts(texts, "text_id", partners._names.count), verify)
-        return held.select("left_row", "right_row", "among_long")
+        verify = "_length BETWEEN shortest AND longest AND ceiling >= _floor AND contains(_text, first_part)"
+        held = self._needles.found_in(Texts(texts, f"{partners._side}_row", partners._names.count), verify)
+        return held.select("left_row", "right_row")
+
+    def _long_and_close_to(self, right: NameIndex) -> DataFrame:
+        sides = (index._names.rows.where(index._is_long) for index in (self, right))
+        return long_candidates(*sides, self._ratios, self._names.figures["long_characters"])
+
+
+def part_sql(column: str | None) -> str:
+    """SQL for the number of the part that a value of the `column` stands for. Without one, all rows are one part."""
+    return f"xxhash64({quoted(column)})" if column else "0L"
 
 
 def _least_ratios(cutoff: int) -> LeastRatios:
@@ -187,6 +261,8 @@ def _most_keys(ratios: LeastRatios) -> str:
 
     def by_length(ratio: int) -> str:
         counts = (signatures.key_count(length, signatures.tolerance(ratio)) for length in range(64))
-        return f"coalesce(get(array{tuple(accumulate(counts, max))}, _length), {signatures.MOST_KEYS})"
+        return f"coalesce(get(array{tuple(accumulate(counts, max))}, _length), {signatures.most_keys(FULL_REACH)})"
 
-    return f"({by_length(ratios.whole)} + size(_word_forms) * {by_length(ratios.words) if ratios.words else 0})"
+    narrowed = " ".join(f"WHEN {reach} THEN {3 * signatures.most_keys(reach)}" for reach in REACHES)
+    whole = f"{by_length(ratios.whole)} + size(_word_forms) * {by_length(ratios.words) if ratios.words else 0}"
+    return f"CASE _reach {narrowed} ELSE {whole} END"

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossweave.operators.best_pairs import last_pairs
 from crossweave.operators.changes import current
 from crossweave.operators.containment import containment_join
 from crossweave.operators.joins import lookup
 from crossweave.operators.linkage import Linker
-from crossweave.operators.ranking import keep_last
 from crossweave.operators.similarity import NameIndex
 from crossweave.plans.incremental import link_newer_changes, stored_crosswalk
 from crossweave.plans.plants import CROSSWALK_DDL, RULE, Plants, load_targets, plant_linker, registry_of
@@ -147,8 +147,7 @@ def canonical_names(changes: DataFrame, anchor: DataFrame, folder: str) -> Strea
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
-        similar = NameIndex(rows.select("plant_name").distinct(), "plant_name", "left").pairs(dictionary)
-        winners = keep_last(similar, ["plant_name"], ["other_pos"])
+        winners = last_pairs(rows.select("plant_name").distinct(), dictionary, "pos")
         rewritten = lookup(first_deliveries(rows, names, batch), winners, ["plant_name"])
         spelling = "coalesce(other_plant_name, plant_name) AS plant_name"
         names.write(batch, rewritten.selectExpr("* EXCEPT (plant_name)", "plant_name AS original_name", spelling))

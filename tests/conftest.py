@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from crossweave.operators import grams
+from crossweave import score_pairs
+from crossweave.operators import grams, similarity
+from crossweave.scratch import measure
 from crossweave.settings import BROADCAST_BYTES, build_session
 from tests import odd_tables
 
@@ -63,6 +65,20 @@ def layout(request, configure):
             configure(name, value)
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of pairs that each similarity join has had scored."""
+    counts = []
+
+    def counting(pairs, *arguments, **options):
+        stored = measure(pairs)
+        counts.append(stored.count)
+        return score_pairs(stored.rows, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "score_pairs", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

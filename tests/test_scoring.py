@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 
 from crossweave import score_pairs
 from crossweave.functions.alignment import ratios
-from crossweave.functions.signatures import MAX_EDITS, shortest_uncovered, signatures, tolerance
+from crossweave.functions.crowd_search import Crowd
+from crossweave.functions.name_score import name_score
+from crossweave.functions.signatures import FULL_REACH, MAX_EDITS, shortest_uncovered, signatures, tolerance
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import NAMES, frame, name_variants
@@ -42,6 +44,19 @@ def test_scores_equal_brute_force(spark):
     assert_rows(scored, [(a, b, brute_force.score(a, b)) for a, b in pairs])
 
 
+def test_the_score_of_a_single_pair_equals_brute_force_and_never_exceeds_its_bound():
+    names = [*filter(None, NAMES), *name_variants(seed=1, count=70), *name_variants(seed=2, count=15, words=11)]
+    crowd = Crowd(dict(enumerate(map(brute_force.clean, names))))
+    for number in range(len(names)):
+        crowd.update(number, [number])
+    for number, a in enumerate(names):
+        prospects = list(crowd.prospects(number, cutoff=1))
+        assert prospects == sorted(prospects, key=lambda prospect: (-prospect[0], prospect[1]))
+        bounds = {name: bound for bound, _, name in prospects}
+        for partner, b in enumerate(names):
+            assert name_score(*map(brute_force.clean, (a, b))) == brute_force.score(a, b) <= bounds.get(partner, 0)
+
+
 @repeatable
 @given(texts, texts)
 def test_the_brute_force_subsequence_length_equals_the_full_table(a, b):
@@ -73,6 +88,7 @@ def test_texts_within_the_tolerance_share_a_signature(text, rng, any_order):
     elif ratio > 1:
         forms = [a, b[::-1] if any_order else b]
         row = {"row_id": 0, "block": 7, "tolerance": tolerance(ratio), "any_order": any_order}
+        row |= {"part": 0, "reach": rng.choice([edits, edits + 1, FULL_REACH])}
         batch = pa.RecordBatch.from_pylist([{**row, "form": form, "length": len(form)} for form in forms])
         one, two = pa.Table.from_batches(signatures([batch])).to_pylist()
         assert set(one["keys"]) & set(two["keys"])

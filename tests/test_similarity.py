@@ -7,9 +7,11 @@ from string import ascii_lowercase
 
 import pytest
 
-from crossweave import score_pairs, similar_pairs, top_matches
-from crossweave.operators import similarity
-from crossweave.operators.best_pairs import connecting_pairs
+from crossweave import similar_pairs, top_matches
+from crossweave.operators import best_pairs, long_names, similarity
+from crossweave.operators.best_pairs import connecting_pairs, last_pairs
+from crossweave.operators.joins import probe_join
+from crossweave.operators.similarity import NameIndex
 from crossweave.scratch import measure, side_by_side
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -54,20 +56,6 @@ def test_top_matches_counts_rows_and_breaks_ties_by_position(spark):
     assert_rows(best.select("match_rank", "target_pos", "score"), [(1, 1, 100), (2, 3, 100), (3, 0, 90)])
 
 
-@pytest.fixture
-def scored(monkeypatch):
-    """The number of pairs that each search has had scored."""
-    counts = []
-
-    def counting(pairs, *arguments, **options):
-        stored = measure(pairs)
-        counts.append(stored.count)
-        return score_pairs(stored.rows, *arguments, **options)
-
-    monkeypatch.setattr(similarity, "score_pairs", counting)
-    return counts
-
-
 def test_serial_numbered_names_get_their_best_rows_from_far_fewer_than_all_pairs(spark, scored):
     work = []
     for count in (250, 1000):
@@ -86,6 +74,43 @@ def test_serial_numbered_names_get_their_best_rows_from_far_fewer_than_all_pairs
     assert work[1] < 8 * work[0] and work[1] < 0.1 * 1000**2
 
 
+def test_one_index_of_the_target_serves_every_band(spark, way, monkeypatch):
+    """Sparse numbers, long stems and moved words make names go through all bands, in one registry or in both."""
+    rng, signed, signatures = random.Random(7), [], NameIndex._signatures
+    stems = ["Solar Park", "Rooftop Solar Installation", "Rooftop Solar Installation of the Lower Tarn Valley Farmers"]
+
+    def serials(count):
+        return [f"{stem} {rng.randrange(1000 * 100**at)}" for at, stem in enumerate(stems) for _ in range(count)]
+
+    def noting(index, *arguments):
+        signed.append(index._side)
+        return signatures(index, *arguments)
+
+    wanted = list({*serials(15), *stems, "Tarn"})
+    rows = [("many", pos, name) for pos, name in enumerate(serials(400))]
+    rows += [("few", pos, " ".join(name.split()[::-1])) for pos, name in enumerate([*wanted[:20], "Park Solar"])]
+    monkeypatch.setattr(NameIndex, "_signatures", noting)
+    targets, expected = frame(spark, "registry string, pos long, name string", rows), []
+    for name, registry in product(wanted, ("many", "few")):
+        ranked = sorted((-brute_force.high_score(name, row[2]), *row[1:]) for row in rows if row[0] == registry)[:5]
+        expected += [(name, registry, *row, -minus, rank) for rank, (minus, *row) in enumerate(ranked, 1) if minus]
+    assert_rows(top_matches(frame(spark, "name string", zip(wanted)), targets, "name"), expected)
+    assert signed.count("right") == 1 and signed.count("left") >= 4
+
+
+def test_the_last_partner_is_found_without_scoring_the_earlier_ones(spark, scored, monkeypatch):
+    monkeypatch.setattr(best_pairs, "FIRST_TRIES", 3)
+    entries = [f"Rooftop Solar Installation {number:04}" for number in range(300)]
+    # These meet "Tarn Valley Mill" in the search, but only the first reaches the cutoff.
+    entries += ["Tarn Valley Mills", "Llim Yellav Nrat", "Lilm Yellav Nart", "Llim Yavell Rant", "Illm Levaly Tran"]
+    names = [*entries[:300:3], "Tarn Valley Mill", "Brenna"]
+    dictionary = NameIndex(frame(spark, "pos long, name string", enumerate(entries)), "name", "right")
+    found = last_pairs(frame(spark, "name string", zip(names)), dictionary, "pos").select("name", "other_pos")
+    last = {name: pos for name in names for pos, entry in enumerate(entries) if brute_force.high_score(name, entry)}
+    assert_rows(found, last.items())
+    assert sum(scored) < 0.1 * 100 * 300 and len(scored) > 1
+
+
 def test_serial_numbered_names_are_connected_without_scoring_all_pairs(spark, scored):
     stems = ("Rooftop Solar Installation", "Municipal Biogas Generator")
     serials = [f"{stem} {number:04}" for stem in stems for number in range(300)]
@@ -106,6 +131,31 @@ def test_long_names_that_share_few_runs_of_letters_are_not_scored(spark, scored)
     assert sum(scored) < 5
 
 
+def test_candidates_among_long_notes_grow_with_the_notes_and_not_with_their_square(spark, monkeypatch):
+    """All notes open with one stock phrase and draw on one vocabulary. Each has one true partner."""
+    rng, listed, met = random.Random(8), [], []
+    vocabulary = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(5000)]
+
+    def counted(function, counts):
+        def counting(*arguments):
+            counts.append((table := measure(function(*arguments))).count)
+            return table.rows
+
+        return counting
+
+    monkeypatch.setattr(similarity, "fetch_pairs", counted(similarity.fetch_pairs, listed))
+    monkeypatch.setattr(long_names, "probe_join", counted(probe_join, met))
+    for count in (100, 400):
+        notes = [" ".join(["See the note:", *rng.choices(vocabulary, k=rng.randint(30, 60))]) for _ in range(count)]
+        partners = ["".join(letter for place, letter in enumerate(note) if place % 7) for note in notes[::2]]
+        partners += [" ".join(note.split()[::-1])[1:] for note in notes[1::2]]
+        found = similar_pairs(*(frame(spark, "name string", zip(side)) for side in (notes, partners)), "name")
+        assert_rows(found, [(a, b, brute_force.score(a, b)) for a, b in zip(notes[::2] + notes[1::2], partners)])
+    assert listed[1] < 5 * listed[0] and listed[1] < 2 * 400
+    # Single grams still meet by chance, but in few of all pairs.
+    assert met[1] < 0.05 * 400**2
+
+
 def test_cutoff_must_be_a_score(spark):
     rows = frame(spark, "name string", [])
     with pytest.raises(ValueError, match="cutoff"):
