@@ -1,24 +1,30 @@
 """Applies, in order, the dictionary entries of the name families that Spark has sent to one task."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from heapq import nsmallest
 
 import pandas as pd
 
+from crossweave.functions.crowd_search import Crowd
 from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The three kinds of fact about a `name`, and what their `other` and `value` columns mean.
+# The kinds of fact about a `name`, and what their further columns mean.
 ENTRY = 0  # the dictionary holds it at position `value`
 SIMILAR = 1  # it scores `value` against the name `other`
 HELD = 2  # the target numbered `other` holds it at position `value`
+MEMBER = 3  # it is in the crowd `other`, whose names are scored against each other here, by their cleaned `spelling`
 
 OUTCOME_COLUMNS = ["target", "name", "moved_to", "earliest", "bar_score", "bar_pos"]
 OUTCOME_SCHEMA = ", ".join(f"{name} long" for name in OUTCOME_COLUMNS)
 
+# Minus the score, the position and the name of a row, so that better rows sort first.
+Row = tuple[int, int, int]
 
-def replay(facts: pd.DataFrame, limit: int) -> pd.DataFrame:
+
+def replay(facts: pd.DataFrame, cutoff: int, limit: int) -> pd.DataFrame:
     """What becomes of each name that ever holds rows in a target.
 
     Its first rows end up under `moved_to`, and `earliest` is the lowest position that it ever holds.
@@ -26,9 +32,9 @@ def replay(facts: pd.DataFrame, limit: int) -> pd.DataFrame:
     no row behind that could have changed anything. Otherwise the bar's score is 0.
     """
 
-    def of_kind(kind: int, ascending: bool = True) -> list[list[int]]:
+    def of_kind(kind: int, ascending: bool = True, last: str = "value") -> Iterator[tuple]:
         chosen = facts[facts["kind"] == kind].sort_values("value", ascending=ascending)
-        return chosen[["name", "other", "value"]].to_numpy().tolist()
+        return zip(*(chosen[column].tolist() for column in ("name", "other", last)))
 
     entries = [name for name, _, _ in of_kind(ENTRY)]
     similar = defaultdict(lambda: defaultdict(list))
@@ -37,34 +43,75 @@ def replay(facts: pd.DataFrame, limit: int) -> pd.DataFrame:
     targets = defaultdict(lambda: defaultdict(list))
     for name, target, position in of_kind(HELD):
         targets[target][name].append(position)
+    crowds = defaultdict(dict)
+    for name, crowd, spelling in of_kind(MEMBER, last="spelling"):
+        crowds[crowd][name] = spelling
 
     outcomes = []
-    for target, positions in targets.items():
-        origins = {name: [name] for name in positions}
-        earliest, bars = {name: held[0] for name, held in positions.items()}, {}
+    for number, positions in targets.items():
+        target = _Target(dict(positions), list(crowds.values()), cutoff, limit)
         for entry in entries:
-            best = _best_rows(similar[entry], positions, limit)
-            bar = best[-1][:2] if len(best) == limit else (0, 0)
-            bars[entry] = max(bar, bars.get(entry, bar))
-            for name in {name for _, _, name in best} - {entry}:
-                positions[entry] = sorted(positions[entry] + positions.pop(name))[:limit]
-                earliest[entry] = min(positions[entry][0], earliest.get(entry, positions[entry][0]))
-                smaller, larger = sorted((origins.pop(name), origins.get(entry, [])), key=len)
-                larger.extend(smaller)
-                origins[entry] = larger
-        homes = {origin: name for name, held in origins.items() for origin in held}
-        for name, position in earliest.items():
-            minus_score, bar_pos = bars.get(name, (0, 0))
-            outcomes.append((target, name, homes.get(name, name), position, -minus_score, bar_pos))
+            target.apply(entry, similar[entry])
+        outcomes += [(number, *outcome) for outcome in target.outcomes()]
     return pd.DataFrame(outcomes, columns=OUTCOME_COLUMNS, dtype="int64")
 
 
-def _best_rows(tiers: dict[int, list[int]], positions: dict[int, list[int]], limit: int) -> list[tuple[int, int, int]]:
-    """Minus the score, the position and the name of the best `limit` rows, given the names by falling score."""
-    best = []
-    for score, names in tiers.items():
-        rows = [(-score, position, name) for name in names for position in positions.get(name, ())]
-        best += nsmallest(limit - len(best), rows)
-        if len(best) == limit:
-            break
-    return best
+class _Target:
+    """The first `positions` of each name in one target, as entries rewrite them."""
+
+    def __init__(self, positions: dict[int, list[int]], crowds: list[dict[int, str]], cutoff: int, limit: int):
+        self._positions, self._cutoff, self._limit = positions, cutoff, limit
+        self._origins = {name: [name] for name in positions}
+        self._earliest = {name: held[0] for name, held in positions.items()}
+        self._bars, self._crowds = {}, {}
+        for spellings in crowds:
+            self._crowds |= dict.fromkeys(spellings, Crowd(spellings))
+        self._tell_crowds(*self._crowds)
+
+    def apply(self, entry: int, tiers: dict[int, list[int]]) -> None:
+        """Let `entry` claim its best rows, given its listed partners by falling score."""
+        best = self._best_listed(tiers)
+        if entry in self._crowds:
+            best = self._with_best_of_crowd(entry, best)
+        bar = best[-1][:2] if len(best) == self._limit else (0, 0)
+        self._bars[entry] = max(bar, self._bars.get(entry, bar))
+        for name in {name for _, _, name in best} - {entry}:
+            self._rename(name, entry)
+
+    def outcomes(self) -> Iterator[tuple[int, ...]]:
+        homes = {origin: name for name, origins in self._origins.items() for origin in origins}
+        for name, position in self._earliest.items():
+            minus_score, bar_pos = self._bars.get(name, (0, 0))
+            yield name, homes.get(name, name), position, -minus_score, bar_pos
+
+    def _best_listed(self, tiers: dict[int, list[int]]) -> list[Row]:
+        best = []
+        for score, names in tiers.items():
+            rows = [(-score, position, name) for name in names for position in self._positions.get(name, ())]
+            best += nsmallest(self._limit - len(best), rows)
+            if len(best) == self._limit:
+                break
+        return best
+
+    def _with_best_of_crowd(self, entry: int, best: list[Row]) -> list[Row]:
+        crowd = self._crowds[entry]
+        for bound, first_row, name in crowd.prospects(entry, self._cutoff):
+            if len(best) == self._limit and (-bound, first_row) > best[-1][:2]:
+                break
+            if (score := crowd.score(entry, name)) >= self._cutoff:
+                best = sorted(best + [(-score, position, name) for position in self._positions[name]])[: self._limit]
+        return best
+
+    def _rename(self, name: int, entry: int) -> None:
+        merged = sorted(self._positions.get(entry, []) + self._positions.pop(name))
+        self._positions[entry] = merged[: self._limit]
+        self._earliest[entry] = min(merged[0], self._earliest.get(entry, merged[0]))
+        smaller, larger = sorted((self._origins.pop(name), self._origins.get(entry, [])), key=len)
+        larger.extend(smaller)
+        self._origins[entry] = larger
+        self._tell_crowds(name, entry)
+
+    def _tell_crowds(self, *names: int) -> None:
+        for name in names:
+            if name in self._crowds:
+                self._crowds[name].update(name, self._positions.get(name, ()))

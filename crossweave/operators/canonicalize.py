@@ -9,29 +9,26 @@ its best few target rows, and every row that holds a claimed name takes the entr
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.replay import ENTRY, HELD, OUTCOME_SCHEMA, SIMILAR, replay
 from crossweave.functions.sql import quoted
+from crossweave.functions.text import clean_name_sql
 from crossweave.operators.best_pairs import DEFAULT_LIMIT, top_matches
-from crossweave.operators.components import Components, in_bundles, oversize_components
+from crossweave.operators.crowds import Crowds
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import top_k
 from crossweave.operators.registry import Registry, stack
+from crossweave.operators.replays import MEMBER_LOAD, Replay
 from crossweave.operators.similarity import DEFAULT_CUTOFF, similar_pairs
 from crossweave.operators.values import rewrite_values
-from crossweave.scratch import materialize, measure, release
-from crossweave.settings import task_rows
+from crossweave.operators.waves import replay_in_order
+from crossweave.scratch import materialize, measure, side_by_side
 
 Mode = Literal["sequential", "snapshot"]
-# In a family too large for a task, an entry is first tried with this many names for each of its places.
-NAMES_PER_PLACE = 3
 
 
 def canonicalize(
@@ -79,32 +76,38 @@ def _snapshot(dictionary: DataFrame, rows: DataFrame, cutoff: int, limit: int) -
 
 
 def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], cutoff: int, limit: int) -> DataFrame:
-    """A row only ever holds its own name or an entry's, so one similarity join gives every score needed.
+    """A row only ever holds its own name or an entry's, so all pairs that can matter are known from the start.
 
-    Names that this join does not connect cannot affect each other. Each connected family is
-    replayed on its own, on numbers in place of names and on the first few rows of each name.
+    One similarity join scores them, but for those within a crowd of look-alike names. Nearly all of these
+    would go unused, so they are scored on demand while the entries are applied.
     """
     labels = f"array({', '.join(map(repr, registries))})"
     heads = top_k(rows.drop("record_id"), ["spelling", "registry"], ["pos"], limit).selectExpr(
         "spelling", f"struct(array_position({labels}, registry) AS target, bigint(pos) AS pos) AS head"
     )
-    names = measure(
+    numbered = (
         heads.unionByName(dictionary.select("spelling"), allowMissingColumns=True)
         .groupBy("spelling")
         .agg(F.expr("collect_list(head) AS heads"), F.expr("count_if(head IS NULL) AS n_entries"))
-        .selectExpr("*", "monotonically_increasing_id() AS name"),
-        facts="coalesce(sum(n_entries + size(heads)), 0)",
+        .selectExpr("*", "monotonically_increasing_id() AS name")
     )
-    spellings = names.rows.select("name", "spelling")
+    names, crowds = side_by_side(
+        rows.sparkSession,
+        lambda: measure(numbered, facts="coalesce(sum(n_entries + size(heads)), 0)"),
+        lambda: Crowds(rows.select("spelling").union(dictionary.select("spelling")).distinct(), "spelling"),
+    )
+    scored, members, n_members = _scores(names.rows.select("name", "spelling", "n_entries"), crowds, cutoff)
+    similar = measure(scored.selectExpr("name", "other_name AS partner", "score"))
     claimers = names.rows.where("n_entries > 0").select("name", "spelling")
     entries = lookup(dictionary, claimers, ["spelling"], "inner").selectExpr("name", "bigint(pos) AS pos")
-    scored = similar_pairs(claimers, spellings, "spelling", cutoff)
-    similar = scored.selectExpr("name", "other_name AS partner", "score")
     held = names.rows.selectExpr("name AS origin", "name", "inline(heads)")
 
-    moved = _replay_all(entries, names.figures["facts"], similar, held, limit).where("origin != name")
+    load = names.figures["facts"] + similar.count + MEMBER_LOAD * n_members
+    spellings = names.rows.select("name", "spelling")
     return (
-        moved.select("target", "origin", "name")
+        replay_in_order(Replay(entries, similar.rows, held, members, cutoff, limit), load)
+        .where("origin != name")
+        .select("target", "origin", "name")
         .distinct()
         .join(spellings.toDF("origin", "old"), "origin")
         .join(spellings.toDF("name", "new"), "name")
@@ -112,135 +115,12 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     )
 
 
-def _replay_all(entries: DataFrame, n_facts: int, similar: DataFrame, held: DataFrame, limit: int) -> DataFrame:
-    """`held` with each `name` as it is after all entries. `n_facts` bounds the entries and held rows together.
-
-    One pass does all families that fit into a task. A generic name can tie together a family that
-    does not, and it is then parted from the names that it never claims. If a family is still too large,
-    a pass does only its earliest entries, and the next one goes on from the stored state.
-    """
-    settled = []
-    while True:
-        graph = measure(similar)
-        size = n_facts + graph.count
-        families = Components(graph.rows.select("name", "partner"))
-        horizons = _horizons(entries, graph.rows, held, families, size, limit)
-        if horizons is None:
-            outcomes = _replay(entries, graph.rows, held, families, size, limit)
-        else:
-            outcomes = _replay_on_best_scores(entries, graph.rows, held, size, limit)
-        if outcomes is not None:
-            return reduce(DataFrame.union, settled, _moved(held, outcomes))
-
-        planned = lookup(families.label(entries, "name"), horizons, ["component"])
-        is_due = "horizon IS NULL OR pos < horizon OR pos = first_pos"
-        due = materialize(planned.where(is_due).selectExpr("name", "pos", "horizon <=> pos AS alone"))
-        needed = materialize(_needed_scores(due, graph.rows, held, limit))
-        after = materialize(_moved(held, _replay(due, needed, held, families, size, limit)))
-
-        spent = (entries, similar, held, graph.rows, horizons, due, needed, after)
-        entries = materialize(planned.where(f"NOT ({is_due})").select("name", "pos"))
-        in_use = after.select("name").union(entries.select("name")).distinct().toDF("partner")
-        similar = lookup(graph.rows, entries.select("name").distinct(), ["name"], "semi")
-        similar = materialize(lookup(similar, in_use, ["partner"], "semi"))
-        claimable = similar.selectExpr("partner AS name").distinct()
-        settled.append(materialize(lookup(after, claimable, ["name"], "anti")))
-        held = materialize(lookup(after, claimable, ["name"], "semi"))
-        families.release()
-        release(*spent)
-
-
-def _replay_on_best_scores(
-    entries: DataFrame, similar: DataFrame, held: DataFrame, size: int, limit: int
-) -> DataFrame | None:
-    """The outcomes from few of each entry's scores, with proof that the others change nothing; None if too many count.
-
-    A score that was left out is harmless if its name never held a row ahead of the entry's bar. When
-    all are, each entry in turn took the rows that it would have taken among all. Else more are tried.
-    """
-    first_rows = held.groupBy(F.col("name").alias("partner"), "target").agg(F.expr("min(pos) AS pos"))
-    depth, by_rank = NAMES_PER_PLACE * limit, [F.desc("score"), "pos"]
-    selective = similar.groupBy("name").count().where(f"count <= {depth}")
-    tried = lookup(similar, selective, ["name"], "semi").union(similar.where("name = partner"))
-    doubtful = lookup(similar, first_rows, ["partner"], "inner")
-    while True:
-        more = top_k(doubtful, ["name", "target"], by_rank, depth).select(similar.columns)
-        tried, spent = materialize(tried.union(more).distinct()), tried
-        release(spent, doubtful)
-        families = Components(tried.select("name", "partner"))
-        if oversize_components(_load(entries, tried, held, families, limit), size) is not None:
-            families.release()
-            release(tried)
-            return None
-        outcomes = materialize(_replay(entries, tried, held, families, size, limit))
-        families.release()
-        ever_held = first_rows.union(outcomes.select("name", "target", "earliest"))
-        earliest = ever_held.groupBy("partner", "target").agg(F.expr("min(pos) AS pos"))
-        left_out = lookup(similar.join(tried, ["name", "partner"], "anti"), earliest, ["partner"], "inner")
-        judged = lookup(left_out, outcomes.select("name", "target", "bar_score", "bar_pos"), ["name", "target"])
-        unproven = measure(judged.where("score > coalesce(bar_score, 0) OR score = bar_score AND pos < bar_pos"))
-        if not unproven.count:
-            return outcomes
-        release(outcomes)
-        doubtful, depth = unproven.rows, 4 * depth
-
-
-def _load(entries: DataFrame, similar: DataFrame, held: DataFrame, families: Components, limit: int) -> DataFrame:
-    """A row for each entry, score and held row of a replay, with its `component` and the first `pos` that needs it."""
-    scores = lookup(similar, entries.groupBy("name").agg(F.expr("min(pos) AS pos")), ["name"], "inner")
-    reached = scores.groupBy(F.col("partner").alias("name")).agg(F.expr("min(pos) AS pos"))
-    rows = lookup(top_k(held, ["name", "target"], ["pos"], limit).select("name"), reached, ["name"], "inner")
-    return families.label(entries.union(scores.select("name", "pos")).union(rows), "name")
-
-
-def _horizons(
-    entries: DataFrame, similar: DataFrame, held: DataFrame, families: Components, size: int, limit: int
-) -> DataFrame | None:
-    """For each family too large for a task, its `first_pos` and a `horizon` before which its entries fit."""
-    if size <= task_rows(entries.sparkSession):
-        return None
-    load = _load(entries, similar, held, families, limit)
-    oversize = oversize_components(load, size)
-    if oversize is None:
-        return None
-    budget = task_rows(entries.sparkSession)
-    halvings = math.ceil(math.log2(size / budget)) + 1
-    shares = ", ".join(f"{0.5**step}D" for step in range(1, halvings + 1))
-    return (
-        lookup(load, oversize, ["component"], "inner")
-        .groupBy("component", "count")
-        .agg(
-            F.expr("min(pos) AS first_pos"),
-            F.expr(f"percentile_approx(pos, array({shares}), {16 << halvings}) AS cuts"),
-        )
-        .selectExpr("component", "first_pos", f"element_at(cuts, int(ceil(log2(count / {budget})))) AS horizon")
-        .transform(materialize)
-    )
-
-
-def _needed_scores(due: DataFrame, similar: DataFrame, held: DataFrame, limit: int) -> DataFrame:
-    """The scores of the due entries. One with too many to share a pass needs only those of its best rows."""
-    scores = lookup(similar, due.select("name", "alone").distinct(), ["name"], "inner")
-    rows = scores.where("alone").join(held.selectExpr("name AS partner", "target", "pos"), "partner")
-    best = top_k(rows, ["name", "target"], [F.desc("score"), "pos"], limit)
-    return scores.where("NOT alone").select(similar.columns).union(best.select(similar.columns).distinct())
-
-
-def _replay(
-    entries: DataFrame, similar: DataFrame, held: DataFrame, families: Components, size: int, limit: int
-) -> DataFrame:
-    in_reach = lookup(held, similar.selectExpr("partner AS name").distinct(), ["name"], "semi")
-    facts = (
-        entries.selectExpr(f"{ENTRY} AS kind", "name", "0L AS other", "pos AS value")
-        .union(similar.selectExpr(str(SIMILAR), "name", "partner", "score"))
-        .union(top_k(in_reach, ["name", "target"], ["pos"], limit).selectExpr(str(HELD), "name", "target", "pos"))
-    )
-    bundles = in_bundles(families.label(facts, "name"), size)
-    return bundles.applyInPandas(lambda bundle: replay(bundle, limit), OUTCOME_SCHEMA)
-
-
-def _moved(held: DataFrame, outcomes: DataFrame) -> DataFrame:
-    moves = outcomes.where("moved_to != name").select("target", "name", "moved_to")
-    return lookup(held, moves, ["target", "name"]).selectExpr(
-        "origin", "coalesce(moved_to, name) AS name", "target", "pos"
-    )
+def _scores(names: DataFrame, crowds: Crowds, cutoff: int) -> tuple[DataFrame, DataFrame, int]:
+    """The similar pairs of an entry and a name outside its crowd, the `Replay.members` of crowds, and their number."""
+    as_member = ["name", "_crowd AS crowd", "spelling AS written", f"{clean_name_sql('spelling')} AS spelling"]
+    if not crowds:
+        nobody = names.limit(0).withColumn("_crowd", F.lit(0).cast("bigint")).selectExpr(*as_member)
+        return similar_pairs(names.where("n_entries > 0"), names, "spelling", cutoff), nobody, 0
+    placed = measure(lookup(names, crowds.members(names), ["spelling"]), members="count(_crowd)")
+    scored = crowds.pairs_across(placed.rows.where("n_entries > 0"), placed.rows, cutoff)
+    return scored, placed.rows.where("_crowd IS NOT NULL").selectExpr(*as_member), placed.figures["members"]

@@ -79,7 +79,8 @@ def oversize_components(rows: DataFrame, size: int) -> DataFrame | None:
 
 def in_bundles(rows: DataFrame, size: int) -> GroupedData:
     """Group about `size` rows into whole components, many at a time, so that small ones do not each cost a call."""
-    tasks = task_count(rows.sparkSession, size, least=10_000)
+    budget = task_rows(rows.sparkSession)
+    tasks = task_count(rows.sparkSession, size, least=min(10_000, budget // 4 + 1))
     bundled = rows.selectExpr("* EXCEPT (component)", f"pmod(xxhash64(component), {4 * tasks}) AS bundle")
     return bundled.repartition(tasks, "bundle").groupBy("bundle")
 

@@ -1,12 +1,17 @@
 """Rewriting names to the anchor's spelling."""
 
+import logging
 import random
-import sys
+from collections import Counter
 from string import ascii_lowercase
 
 import pytest
+from pyspark import AccumulatorParam, TaskContext
 
 from crossweave import Registry, canonicalize
+from crossweave.functions import crowd_search
+from crossweave.functions.name_score import name_score
+from crossweave.operators import crowds, replays
 from crossweave.settings import TASK_ROWS
 from tests import brute_force
 from tests.compare import assert_rows
@@ -23,7 +28,7 @@ def rewrite(spark, entries, targets, mode, **options):
 
 def assert_equals_brute_force(spark, entries, targets, mode, limit):
     every = {*entries, *(name for names in targets for name in names)}
-    similar = {a: {b: score for b in every if (score := brute_force.score(a, b)) >= 90} for a in entries}
+    similar = {a: {b: score for b in every if (score := brute_force.high_score(a, b))} for a in entries}
     for names, rows in zip(targets, rewrite(spark, entries, targets, mode, limit=limit)):
         assert_rows(rows, enumerate(brute_force.canonical_names(entries, names, similar, mode == "sequential", limit)))
 
@@ -42,7 +47,7 @@ def test_tangled_families(spark, mode):
     assert_equals_brute_force(spark, name_variants(1, 80), [name_variants(2, 150), name_variants(3, 40)], mode, limit=2)
 
 
-def test_a_family_too_large_for_one_task_is_replayed_in_slices(spark, configure):
+def test_a_family_too_large_for_one_task_is_replayed_in_waves(spark, configure):
     places = ["Aldmoor", "Brenna", "Corvath", "Dunmere", "Elswick", "Farrow", "Galtrea", "Hollin", "Ixworth"]
     entries = ["Aldmoor Power", "Brenna", "Power", "Brenna Power", "Corvath Power", "Tarn", "Power", "Hollin Power"]
     names = [*(f"{place} POWER" for place in places), *(f"Power {place} 2" for place in places), "TARN", "power"]
@@ -50,14 +55,101 @@ def test_a_family_too_large_for_one_task_is_replayed_in_slices(spark, configure)
     assert_equals_brute_force(spark, entries, [names, names[::-1]], "sequential", limit=3)
 
 
-def test_a_generic_name_does_not_tie_its_partners_into_one_family(spark, configure, monkeypatch):
+@pytest.fixture
+def waves(caplog):
+    """A function for the width, start, groups and greatest load of each wave that has been replayed."""
+    caplog.set_level(logging.DEBUG, "crossweave.operators.waves")
+    return lambda: [record.args for record in caplog.records if record.name == "crossweave.operators.waves"]
+
+
+def test_a_generic_name_does_not_tie_its_partners_into_one_family(spark, configure, waves):
     """Its first choices are renamed before its turn comes, so that it has to reach further down."""
     rng = random.Random(6)
     places = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(420)]
     entries = [*places[:10], "Power Station", *(f"{place} Power Station" for place in places[380:]), "Power Station"]
     configure(TASK_ROWS, 400)
-    monkeypatch.setattr(sys.modules[canonicalize.__module__], "_needed_scores", lambda *_: pytest.fail("sliced"))
     assert_equals_brute_force(spark, entries, [[f"{place} POWER STATION" for place in places]], "sequential", limit=2)
+    assert waves() and all(width == len(entries) and load <= 400 for width, _, _, load in waves())
+
+
+def serials(numbers, stem="Rooftop Solar Installation"):
+    return [f"{stem} {number:04}" for number in numbers]
+
+
+def test_crowds_are_scored_on_demand_with_the_same_result(spark, monkeypatch):
+    """Small crowds of all kinds of names, with ordinary names and other crowds among their partners."""
+    monkeypatch.setattr(crowds, "CROWD", 3)
+    monkeypatch.setattr(crowds, "SPOTTING", 1)
+    rng = random.Random(3)
+
+    def names(seed, count):
+        stems = ["Rooftop Solar Installation", "Rooftop Solar Installations", "Solar Rooftop", "WT", ""]
+        numbered = [f"{rng.choice(stems)} {rng.randrange(10 ** rng.randint(1, 4))}" for _ in range(count)]
+        return rng.sample([*numbered, *stems[:-1], *name_variants(seed, count)], 2 * count)
+
+    assert_equals_brute_force(spark, names(1, 80), [names(2, 120), names(3, 5)], "sequential", limit=3)
+
+
+def test_pairs_scored_among_serial_numbered_names_grow_far_slower_than_their_square(spark, scored, monkeypatch):
+    """One target has a row for every entry, and the other a single plant that each entry claims in turn."""
+    in_tasks, work = spark.sparkContext.accumulator(0), []
+
+    def counting(a, b):
+        in_tasks.add(1)
+        return name_score(a, b)
+
+    monkeypatch.setattr(crowd_search, "name_score", counting)
+    for count in (250, 1000, 4000):
+        entries, names = (serials(random.Random(seed).sample(range(count), count)) for seed in (1, 2))
+        targets = [names, ["Rooftop Solar Installation"]]
+        if count == 250:
+            assert_equals_brute_force(spark, entries, targets, "sequential", limit=5)
+        else:
+            rewrite(spark, entries, targets, "sequential")
+        work.append(sum(scored) + in_tasks.value - sum(work))
+    assert 0 < work[2] < 8 * work[1] < 64 * work[0] and work[2] < 0.01 * 4000**2
+
+
+@pytest.fixture
+def tasks(spark, monkeypatch):
+    """The stage and partition of every task that replays entries."""
+
+    class Sets(AccumulatorParam):
+        def zero(self, value):
+            return set()
+
+        def addInPlace(self, some, more):
+            return some | more
+
+    seen, replay = spark.sparkContext.accumulator(set(), Sets()), replays.replay
+
+    def noting(*arguments):
+        seen.add({(TaskContext.get().stageId(), TaskContext.get().partitionId())})
+        return replay(*arguments)
+
+    monkeypatch.setattr(replays, "replay", noting)
+    return seen
+
+
+def test_a_family_without_a_weak_link_is_spread_over_several_tasks_in_each_wave(spark, configure, waves, tasks):
+    """Each name resembles only its neighbours in one long chain."""
+    rng = random.Random(4)
+    letters = "".join(rng.choices(ascii_lowercase, k=420))
+    names = [letters[start : start + 20] for start in range(400)]
+    configure(TASK_ROWS, 500)
+    assert_equals_brute_force(spark, rng.choices(names, k=500), [rng.sample(names, 400)], "sequential", limit=2)
+    assert len(waves()) > 1 and all(groups > 1 and load <= 500 for _, _, groups, load in waves())
+    assert min(Counter(stage for stage, _ in tasks.value).values()) > 1
+
+
+def test_a_crowd_too_large_for_a_task_fetches_its_best_scores_wave_by_wave(spark, configure, waves, scored):
+    rng = random.Random(5)
+    names, entries = serials(rng.sample(range(10_000), 1500)), serials(rng.sample(range(10_000), 60))
+    # These use up each other's closest partners.
+    entries += serials(range(20)) * 6
+    configure(TASK_ROWS, 1500)
+    assert_equals_brute_force(spark, entries, [names, names[:3]], "sequential", limit=2)
+    assert sum(scored) < 0.25 * 80 * 1500 and max(groups for _, _, groups, _ in waves()) > 1
 
 
 def test_unknown_mode(spark):
