@@ -7,9 +7,11 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from crossweave.functions.csv import DELIMITERS
 from crossweave.plans.linking import run_linkage
 from crossweave.settings import build_session
 from crossweave.sources.delivered import CsvOptions
+from crossweave.sources.registries import EXPORTED
 from crossweave.sources.tables import REGISTRIES, InputError
 
 
@@ -34,6 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--case", choices=["ascii", "unicode"], default="ascii", help="in which letters to ignore case")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed CSV line")
     parser.add_argument("--multiline", action="store_true", help="let quoted CSV cells hold line breaks")
+    parser.add_argument("--delimiter", choices=DELIMITERS, default=",", metavar="CHARACTER", help="parts CSV cells")
+    parser.add_argument("--order-column", help="a CSV column of whole numbers that says which record comes first")
+    parser.add_argument(
+        "--exported",
+        action="append",
+        default=[],
+        choices=[layout.name for layout in REGISTRIES],
+        help="read this registry as an export of this library, whatever the other switches say",
+    )
     parser.add_argument("--master", help="a Spark master such as local[8], unless spark-submit names one")
     return parser
 
@@ -43,6 +54,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crossweave").setLevel(logging.INFO)
+    dialect = CsvOptions(
+        options.strict, multiline=options.multiline, delimiter=options.delimiter, order_column=options.order_column
+    )
     try:
         run_linkage(
             build_session(options.master),
@@ -55,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             wildcards=not options.literal,
             case=options.case,
             single_file=options.single_file,
-            csv=CsvOptions(strict=options.strict, multiline=options.multiline),
+            csv={layout.name: EXPORTED if layout.name in options.exported else dialect for layout in REGISTRIES},
         )
     except (InputError, FileExistsError) as error:
         print(error, file=sys.stderr)

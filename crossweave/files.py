@@ -67,10 +67,6 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def starts_with(self, text: str) -> bool:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readNBytes(len(text.encode()))) == text.encode()
-
     def write_text(self, text: str) -> None:
         with self._replacement() as stream:
             stream.write(text.encode())

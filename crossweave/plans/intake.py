@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossweave.operators.ordered import Ordering
 from crossweave.scratch import materialize, scratch_path, side_by_side
 from crossweave.sources.delivered import CsvOptions, as_registry, check_files, load_registries, parse_lines, readable
-from crossweave.sources.registries import export_registry, read_registry
+from crossweave.sources.registries import EXPORTED, export_registry, read_registry
 from crossweave.sources.stored import replace_table
 from crossweave.sources.tables import ENTSO, REGISTRIES, REGISTRY_LINES, Layout, read_table, table_path
 
@@ -80,4 +80,4 @@ def export_registry_csv(spark: SparkSession, data_dir: str, output: str | None =
     """Export the anchor as CSV files that the job takes as input, and return what it reads from them."""
     output = output or scratch_path(spark, "export")
     export_registry(read_table(spark, data_dir, ENTSO), output, ENTSO)
-    return read_registry(spark, output, ENTSO)
+    return read_registry(spark, output, ENTSO, EXPORTED)

@@ -26,11 +26,11 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Numer
 
 from crossweave.files import Location, remove_own_folder
 from crossweave.functions.sql import quoted
+from crossweave.settings import CLEANING_INTERVAL, SHUFFLE_CLEANUP
 
 OBSERVATION_SECONDS = 30
 # Dictionaries cost time on hashes and distinct names, and make a table look smaller than it is in memory.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str], str] = {}
@@ -103,21 +103,25 @@ def distill(spark: SparkSession, work: Callable[[], DataFrame]) -> Measured:
 
 
 def _drop_spent_broadcasts(spark: SparkSession) -> None:
-    """Spark holds a broadcast until a garbage collection finds it unused, and asks for one only every half hour."""
-    spark._jvm.System.gc()
+    """Spark holds a broadcast until a garbage collection finds it unused, by default up to half an hour later.
+
+    A session with an interval of its own, such as one from `build_session`, is left to that.
+    """
+    if spark.conf.get(CLEANING_INTERVAL, None) is None:
+        spark._jvm.System.gc()
 
 
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, and not at some later garbage collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark drop each query's shuffle files when it ends, unless the session has settled that itself."""
+    was_unset = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if was_unset:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        if was_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 @dataclass(frozen=True)

@@ -65,6 +65,9 @@ class KeyedTable:
     An update writes only its own rows, as a new layer. It takes in the layers before it that are not
     over twice as large, so layers stay few and each row is rewritten a logarithmic number of times.
     A layer counts once the state file names it, so a stop leaves the table as it was. One writer at a time.
+
+    A layer lies in a folder named by the version that wrote it, and is never changed or removed. So a reader
+    keeps seeing the version that it started on; `retired_layers` lists what the current one no longer needs.
     """
 
     spark: SparkSession
@@ -104,16 +107,24 @@ class KeyedTable:
             self._add_layer(self._merged(merging), state, replacing=len(merging) - 1)
         release(incoming.rows)
 
+    def retired_layers(self) -> list[str]:
+        """The folders that may be deleted once no reader of an earlier version is left."""
+        state = self._state()
+        numbers = set(range(state["version"])) - {layer["number"] for layer in state["layers"]}
+        return [path for path in map(self._layer_path, sorted(numbers)) if Location(self.spark, path).exists()]
+
+    def _layer_path(self, number: int) -> str:
+        return f"{self.path}/rows/{number}"
+
     def _add_layer(self, rows: DataFrame, state: dict, replacing: int) -> None:
-        layers = state["layers"]
-        free = min(set(range(len(layers) + 1)) - {layer["number"] for layer in layers})
-        added = {"number": free, "rows": replace_table(rows, f"{self.path}/rows/{free}").count()}
+        layers, number = state["layers"], state["version"]
+        added = {"number": number, "rows": replace_table(rows, self._layer_path(number)).count()}
         kept = layers[: len(layers) - replacing]
         self._state_file().write_text(json.dumps({**state, "version": state["version"] + 1, "layers": [*kept, added]}))
 
     def _layers(self, state: dict) -> list[DataFrame]:
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        return [reader.parquet(f"{self.path}/rows/{layer['number']}") for layer in state["layers"]]
+        return [reader.parquet(self._layer_path(layer["number"])) for layer in state["layers"]]
 
     def _merged(self, layers: list[DataFrame]) -> DataFrame:
         oldest, *later = layers

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.files import Location
+from crossweave.operators.joins import lookup
 from crossweave.operators.linkage import Linker
-from crossweave.operators.ranking import keep_first
-from crossweave.plans.plants import CROSSWALK_DDL, RULE, plant_linker, registry_of
+from crossweave.plans.plants import CROSSWALK, RULE, load_targets, plant_linker, registry_of
 from crossweave.scratch import materialize, scratch_path
 from crossweave.sources.delivered import (
+    CsvOptions,
     as_registry,
     check_files,
     locate_lines,
@@ -19,51 +20,84 @@ from crossweave.sources.delivered import (
     readable,
     report_dropped,
     report_unusable,
+    text_options,
     unread_files,
 )
 from crossweave.sources.stored import BatchTable
 from crossweave.sources.tables import ENTSO, GPPD, PLATTS, REGISTRY_LINES, read_table, table_path
 from crossweave.streaming.batches import StreamJob, read_stream
 
+_UNITS_DDL = """file_name string, entso_unit_id string, plant_name string, unit_name string, n_records bigint,
+    platts_unit_id string, gppd_plant_id string"""
 
-def file_crosswalks(stream: DataFrame, linker: Linker, folder: str, inbox: str | None = None) -> StreamJob:
-    """Append the crosswalk of each anchor file to the table `crosswalks`, and its status to `files`.
 
-    `stream` is a table of lines, or the `locate_lines` of a watched `inbox`. A file must lie
-    within one batch.
+def delivered_units(spark: SparkSession, folder: str) -> BatchTable:
+    """The table `crosswalks`: each file's units with their first record's names, their `n_records` and their ids."""
+    return BatchTable(spark, f"{folder}/crosswalks", _UNITS_DDL)
+
+
+def file_crosswalks(
+    stream: DataFrame, linker: Linker, folder: str, inbox: str | None = None, options: CsvOptions = CsvOptions()
+) -> StreamJob:
+    """Append the crosswalk of each anchor file to `delivered_units`, and its status and dropped lines to `files`.
+
+    `stream` is a table of lines, or the `locate_lines` of a watched `inbox`. A file must lie within one batch.
+    A line that would fail a load does not stop the stream: its file is left out as 'flawed'.
     """
     spark = stream.sparkSession
-    crosswalks = BatchTable(spark, f"{folder}/crosswalks", f"file_name string, {CROSSWALK_DDL}")
-    checked = BatchTable(spark, f"{folder}/files", "file_name string, status string, missing_columns array<string>")
+    crosswalks = delivered_units(spark, folder)
+    ddl = "file_name string, status string, missing_columns array<string>, dropped_lines bigint"
+    checked = BatchTable(spark, f"{folder}/files", ddl)
+    described = ["unit_name", *RULE.columns]
 
     def handle(rows: DataFrame, batch: int) -> None:
-        lines = _inbox_lines(rows, inbox, checked.read(before=batch)) if inbox else rows
-        files = materialize(check_files(lines, [ENTSO]))
-        report_unusable(files)
-        checked.write(batch, files)
-        unit = ["entso_unit_id", "file_name"]
-        needed = [*unit, "line_id", *RULE.columns, "registry", "flaw"]
-        parsed = materialize(parse_lines(lines, files, [ENTSO]).select(needed))
+        lines = _inbox_lines(rows, inbox, checked.read(before=batch), options) if inbox else rows
+        files = materialize(check_files(lines, [ENTSO], options))
+        needed = ["registry", "file_name", "line_id", "pos", "entso_unit_id", *described, "flaw"]
+        parsed = materialize(parse_lines(lines, files, [ENTSO], options).select(needed))
+        files = checked.write(batch, _with_flaws(files, parsed, options))
+        report_unusable(files.withColumn("registry", F.lit(ENTSO.name)))
         report_dropped(parsed)
-        crosswalks.write(batch, linker.link(keep_first(readable(parsed), unit, ["line_id"])))
+        records = lookup(readable(parsed), files.where("status = 'usable'").select("file_name"), ["file_name"], "semi")
+        first = F.expr(f"min_by(struct({', '.join(described)}), struct(pos, line_id)) AS first")
+        units = records.groupBy("entso_unit_id", "file_name").agg(first, F.expr("count(*) AS n_records"))
+        crosswalks.write(batch, linker.link(units.selectExpr("* EXCEPT (first)", "first.*")))
+
+    return StreamJob(stream, folder, handle, lambda: crosswalks.read().select("file_name", *CROSSWALK))
 
-    return StreamJob(stream, folder, handle, crosswalks.read)
 
+def _with_flaws(files: DataFrame, parsed: DataFrame, options: CsvOptions) -> DataFrame:
+    findings = F.expr("count_if(flaw = 'bad_quoting') AS dropped"), F.expr(f"max({options.is_fatal_sql}) AS is_unfit")
+    judged = lookup(files, parsed.where("flaw IS NOT NULL").groupBy("file_name").agg(*findings), ["file_name"])
+    status = "IF(is_unfit, 'flawed', status) AS status"
+    return judged.selectExpr("file_name", status, "missing_columns", "coalesce(dropped, 0) AS dropped_lines")
 
-def _inbox_lines(located: DataFrame, inbox: str, checked: DataFrame) -> DataFrame:
+
+def _inbox_lines(located: DataFrame, inbox: str, checked: DataFrame, options: CsvOptions) -> DataFrame:
     """A batch as a table of lines. A file of zero bytes gives the stream no row, so it is looked up."""
     spark = located.sparkSession
     root, text = Location(spark, inbox), spark.read.text(inbox, recursiveFileLookup=True)
     unread = unread_files(text, located, root, ENTSO.name).join(checked, "file_name", "anti")
     names = (row.file_name for row in unread.toLocalIterator())
     empty = [name for name in names if not Location(spark, f"{inbox}/{name}").size()]
-    return number_lines(located, root).unionByName(unread.where(F.col("file_name").isin(empty)))
+    return number_lines(located, root, options).unionByName(unread.where(F.col("file_name").isin(empty)))
+
+
+def watch_anchor_folder(
+    spark: SparkSession, inbox: str, linker: Linker, folder: str, options: CsvOptions = CsvOptions()
+) -> StreamJob:
+    """`file_crosswalks` for the CSV files, in the dialect of `options`, that are moved into the folder `inbox`."""
+    text = spark.readStream.text(inbox, **text_options(options))
+    return file_crosswalks(locate_lines(text, ENTSO.name), linker, folder, inbox, options)
 
 
-def watch_anchor_folder(spark: SparkSession, inbox: str, linker: Linker, folder: str) -> StreamJob:
-    """`file_crosswalks` for the CSV files that are moved into the folder `inbox`."""
-    text = spark.readStream.text(inbox, recursiveFileLookup=True)
-    return file_crosswalks(locate_lines(text, ENTSO.name), linker, folder, inbox)
+def link_deliveries(
+    spark: SparkSession, data_dir: str, inbox: str, output: str | None = None, options: CsvOptions = CsvOptions()
+) -> DataFrame:
+    """Link the anchor files that have arrived in `inbox` to the folder's targets, and return all `delivered_units`."""
+    folder = output or scratch_path(spark, "deliveries")
+    watch_anchor_folder(spark, inbox, plant_linker(load_targets(spark, data_dir)), folder, options).catch_up()
+    return delivered_units(spark, folder).read()
 
 
 def stream_link_anchor_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crossweave import CsvOptions
 from crossweave.plans import clusters, incremental, incremental_sql, intake, linking_sql, resumable
 from crossweave.plans.plants import CROSSWALK, Plants, load_targets, plant_linker
 from crossweave.plans.resumable import CountryCrosswalk
@@ -17,7 +18,7 @@ from crossweave.sources.stored import KeyedTable
 from crossweave.sources.tables import ENTSO_CHANGES, table_path
 from crossweave.streaming import feeds, feeds_sql
 from crossweave.streaming.batches import StreamJob, read_stream
-from crossweave.streaming.deliveries import watch_anchor_folder
+from crossweave.streaming.deliveries import link_deliveries, watch_anchor_folder
 from tests.brute_force import Expected
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import write_tables
@@ -91,6 +92,25 @@ def test_anchor_files_are_linked_as_they_are_delivered(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/files").select("file_name", "status"), statuses.items())
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_watched_folder_takes_records_that_span_lines(spark, tmp_path, strict):
+    plant = {"pos": 1, "gppd_plant_id": "G1", "plant_name": "Tarn", "country_long": "Oman", "plant_primary_fuel": "Gas"}
+    header = "entso_unit_id,plant_name,country,unit_fuel,unit_name,unit_capacity,plant_capacity\r\n"
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    tables, options = write_tables(tmp_path / "tables", gppd=[plant]), CsvOptions(strict, multiline=True)
+
+    (inbox / "a.csv").write_bytes(f'{header}E1,"Old\r\nTarn",Oman,Gas,"\n\nA",1,1\r\nE1,Other,Oman,Gas,B,1,1'.encode())
+    whole = [("a.csv", "E1", "Old\r\nTarn", "\n\nA", 2, None, "G1")]
+    assert_rows(link_deliveries(spark, tables, str(inbox), output, options), whole)
+    # This file is cut off inside quotes on purpose.
+    (inbox / "b.csv").write_bytes(f'{header}E2,Tarn,Oman,Gas,C,1,1\r\nE3,"Tarn'.encode())
+    rest = [] if strict else [("b.csv", "E2", "Tarn", "C", 1, None, "G1")]
+    assert_rows(link_deliveries(spark, tables, str(inbox), output, options), whole + rest)
+    files = spark.read.parquet(f"{output}/files").select("file_name", "status", "dropped_lines")
+    assert_rows(files, [("a.csv", "usable", 0), ("b.csv", "flawed" if strict else "usable", 1)])
+
+
 def test_one_run_may_cut_a_feed_into_several_batches(spark, odd_dir, tmp_path):
     changes = read_stream(spark, table_path(odd_dir, ENTSO_CHANGES), ENTSO_CHANGES, files_per_batch=1)
     job = feeds.arrival_links(changes, plant_linker(load_targets(spark, odd_dir)), str(tmp_path))

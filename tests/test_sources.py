@@ -2,13 +2,14 @@
 
 import logging
 import random
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from crossweave import CsvOptions, InputError, Layout, export_registry, read_registry, scratch
+from crossweave import EXPORTED, CsvOptions, InputError, Layout, export_registry, read_registry, scratch
 from crossweave.sources import delivered, stored
 from crossweave.sources.stored import BatchTable, KeyedTable
 from tests.compare import assert_rows
@@ -99,6 +100,50 @@ def test_strict_loading_and_other_missing_tokens(spark, tmp_path):
         read_registry(spark, folder, SHOPS, CsvOptions(strict=True))
 
 
+@pytest.mark.parametrize(
+    ("options", "names"),
+    [
+        (CsvOptions(), ["Late", "Early"]),
+        (CsvOptions(multiline=True, delimiter="|"), ["Late", "Early"]),
+        (CsvOptions(order_column="pos", delimiter="\t"), ["Early", "Late"]),
+        (EXPORTED, ["Early", "Late"]),
+    ],
+)
+def test_only_the_options_say_which_row_is_first(spark, tmp_path, options, names):
+    """Each file has a shop of its own, and its own line ends, byte-order mark and order of columns."""
+    files, orders = {}, [("pos", "id", "name", "size"), ("name", "size", "id", "pos")]
+    for shop, (ending, mark, columns) in enumerate(product(["\n", "\r\n"], ["", "\ufeff"], orders)):
+        rows = [{"pos": 100 + shop, "name": "Late"}, {"pos": shop, "name": '"Early"'}]
+        lines = [columns, *([str({"id": shop, "size": 1, **row}[name]) for name in columns] for row in rows)]
+        files[f"shop{shop}"] = mark + "".join(options.delimiter.join(cells) + ending for cells in lines)
+    folder = folder_of(tmp_path, **files)
+    rows = read_registry(spark, folder, SHOPS, options).orderBy("id", "pos").collect()
+    assert [(row.id, row.name) for row in rows] == [(str(shop), name) for shop in range(8) for name in names]
+    alone = read_registry(spark, f"{folder}/shop0.csv", SHOPS, options)
+    assert [row.name for row in alone.orderBy("pos").collect()] == names
+
+
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        ("id,name\n1,A\n", "a.csv lacks row's no"),
+        ("id,name,row's no\n1,A,first\n", "bad_order in a.csv"),
+        ("id,name,row's no\n1,A,3\n2,B,3\n", "row's no is 3 in several records"),
+    ],
+)
+def test_an_order_column_must_give_each_record_a_place_of_its_own(spark, tmp_path, content, message):
+    with pytest.raises(InputError, match=message):
+        read_registry(spark, folder_of(tmp_path, a=content), SHOPS, CsvOptions(order_column="row's no"))
+
+
+def test_another_delimiter_may_stand_in_quotes_and_an_unused_pos_is_reported(spark, tmp_path, caplog):
+    folder = folder_of(tmp_path, a='pos;id;name;size\n9;1,2;"a;""b""\nc";1.5e3\n')
+    with caplog.at_level(logging.WARNING, "crossweave"):
+        rows = read_registry(spark, folder, SHOPS, CsvOptions(multiline=True, delimiter=";", exponents=True))
+    assert_rows(rows, [(2, "1,2", 'a;"b"\nc', 1500.0)])
+    assert caplog.messages == ["shops: a.csv has a column pos, but no order column was chosen"]
+
+
 def test_parquet_columns_are_found_by_name_and_ids_become_text(spark, tmp_path):
     path = str(tmp_path / "shops.parquet")
     pq.write_table(pa.table({"name": [""], "extra": [1], "id": [7], "pos": [1]}), path)
@@ -115,14 +160,14 @@ def test_an_export_comes_back_unchanged(spark, tmp_path):
     path = str(tmp_path / "export")
     for exported in (rows[:2], rows):
         export_registry(frame(spark, SHOPS.ddl, exported).repartition(3), path, SHOPS)
-    assert_rows(read_registry(spark, path, SHOPS), rows)
+    assert_rows(read_registry(spark, path, SHOPS, EXPORTED), rows)
 
 
 def test_an_export_needs_nothing_but_its_csv_files(spark, tmp_path):
     rows = [(9, "a", "two\nlines", 1e30), (4, "b", None, None)]
     export_registry(frame(spark, SHOPS.ddl, rows), str(tmp_path / "export"), SHOPS)
     parts = {path.stem: path.read_text() for path in tmp_path.glob("export/*.csv")}
-    assert_rows(read_registry(spark, folder_of(tmp_path, **parts), SHOPS), rows)
+    assert_rows(read_registry(spark, folder_of(tmp_path, **parts), SHOPS, EXPORTED), rows)
 
 
 def test_upserts_write_rows_in_proportion_to_their_batches(spark, tmp_path):
@@ -135,10 +180,21 @@ def test_upserts_write_rows_in_proportion_to_their_batches(spark, tmp_path):
         notes |= changes
         written |= {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("table/rows/*/*.parquet")}
     assert_rows(table.read(), notes.items())
-    assert all(path.exists() for path in first) and len(list(tmp_path.glob("table/rows/*"))) <= 5
+    in_use = set(map(str, tmp_path.glob("table/rows/*"))) - set(table.retired_layers())
+    assert all(str(path.parent) in in_use for path in first) and len(in_use) <= 4
     assert sum(rows for path, rows in written.items() if path not in first) <= 3 * 9 * 21
 
 
+def test_a_reader_keeps_its_version_across_upserts(spark, tmp_path):
+    table, readers = KeyedTable(spark, str(tmp_path / "table"), ["id"]), []
+    for version in range(4):
+        table.upsert(spark.range(3).selectExpr("id", f"{version} AS note"))
+        readers.append(table.read())
+    for version, reader in enumerate(readers):
+        assert_rows(reader, [(n, version) for n in range(3)])
+    assert table.retired_layers() == [f"{tmp_path}/table/rows/{version}" for version in range(3)]
+
+
 def test_an_upsert_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
     table.create(spark.range(20).selectExpr("id", "'old' AS note"))
