@@ -8,6 +8,7 @@ from crossweave.operators.containment import MatchRule, containment_join, match_
 from crossweave.operators.linkage import Linker, link
 from crossweave.operators.ranking import keep_first, top_k
 from crossweave.operators.registry import Registry
+from crossweave.operators.releases import change_feed, diff_releases
 from crossweave.operators.reports import source_counts, unmatched, unmatched_counts
 from crossweave.operators.scoring import score_pairs
 from crossweave.operators.similarity import similar_pairs
@@ -17,12 +18,13 @@ from crossweave.plans.plants import link_plants
 from crossweave.settings import build_session
 from crossweave.sources.csv_tables import write_csv, write_csv_file
 from crossweave.sources.delivered import CsvOptions
-from crossweave.sources.registries import export_registry, read_registry
+from crossweave.sources.registries import EXPORTED, export_registry, read_registry
 from crossweave.sources.tables import InputError, Layout
 
 __all__ = [
     "Bridge",
     "CsvOptions",
+    "EXPORTED",
     "InputError",
     "Layout",
     "LinkRun",
@@ -31,8 +33,10 @@ __all__ = [
     "Registry",
     "build_session",
     "canonicalize",
+    "change_feed",
     "containment_join",
     "contains_either",
+    "diff_releases",
     "export_registry",
     "fill_missing",
     "keep_first",
