@@ -5,15 +5,15 @@
 3. Each member is verified by exact Jaccard similarity against its bucket's most frequent line, and
    union-find joins the links. A bucket of a million near copies thus costs a million comparisons.
 4. In buckets that still span components, the remaining pairs across components are verified too.
-   So the components are those of all verified pairs that share a bucket.
+   Where those are very many, as among lines of one template, the bucket is first split by each line's
+   rarest shingles, which loses no match. So no two matching lines of a bucket stay in different components.
 5. The first line of each component stays. Only line numbers travel back to the documents.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ from crossweave.settings import shuffle_tasks
 # Shingles hashed per generated row. More would make the generated code too long for the JVM to compile.
 SHINGLES_PER_ROW = 32
 SECTORS, SECTOR_BITS = 64, 24
+# How many sectors apart a band's functions start. On a short line, one shingle owns a wide arc of the ring. Bands
+# that each keep to their own two fifths of it are not all spoiled by that one, and still draw on several.
+SECTOR_STEP = 9
 # Lines of each side that are compared in one cell of a crowded bucket.
 CELL_LINES = 256
 # Size of the bitmap that rules out most pairs in such a bucket before they are verified.
@@ -40,7 +43,7 @@ class LineMatching:
 
     A shorter line is one shingle. A pair of similarity s is found with a probability of about
     1 - (1 - s ** rows) ** bands: with the defaults 99.5% at the threshold, and 99.998% at 0.9. For
-    short lines it is less: at the threshold about 97% with 35 characters, and 90% with 16.
+    short lines it is less: at the threshold about 96% with 32 characters, and at least 92% with any length.
     """
 
     shingle: int = 8
@@ -64,8 +67,8 @@ def deduplicate_lines(
     means the lowest id, null last; then the text's hash, for texts under one id; then the line number.
 
     Lines without a word always stay, and a null text stays null. Lines of any length are compared
-    whole. Rows that repeat both id and text are one document, and each gets its result. Input
-    columns named like the results are replaced.
+    whole. Rows that repeat both id and text are one document, and each gets its result. An empty
+    table gives no rows. Input columns named like the results are replaced.
     """
     rows = set_aside(docs, doc_id=doc_id, text=text).selectExpr("*", "xxhash64(text) AS text_hash")
     removals = distill(docs.sparkSession, lambda: _removals(rows, matching))
@@ -144,19 +147,10 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _bands(matching: LineMatching) -> list[list[int]]:
-    """The sectors of each band: of some random layouts, that in which a band's own lie farthest apart.
-
-    On a short line, close sectors pick the same shingle. At even steps, one shingle could spoil every band.
-    """
-    chance = random.Random(0)
-    draws = (chance.sample(range(SECTORS), matching.bands * matching.rows) for _ in range(200))
-    layouts = ([sorted(draw[band :: matching.bands]) for band in range(matching.bands)] for draw in draws)
-
-    def crowding(layout: list[list[int]]) -> float:
-        return sum((b - a) ** -2 for band in layout for a, b in pairwise([*band, band[0] + SECTORS]))
-
-    return min(layouts, key=crowding)
+def _bands(matching: LineMatching) -> list[tuple[int, ...]]:
+    """The sectors of each band. The step is odd, so none comes twice."""
+    sectors = (value * SECTOR_STEP % SECTORS for value in range(matching.bands * matching.rows))
+    return list(batched(sectors, matching.rows))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -179,14 +173,67 @@ def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
     undecided = measure(undecided_members(rest, roots))
     if not undecided.count:
         return roots
-    rest = materialize(undecided.rows.join(_bitmaps(texts.join(undecided.rows, "node", "semi"), matching), "node"))
-    # A pair is tried once: from one side, and in the first bucket that it shares.
+    places = _without_crowds(undecided.rows, roots, texts, matching)
+    rest = materialize(places.join(_bitmaps(texts.join(places, "node", "semi"), matching), "node"))
+    return merge_roots(roots, _verified(_hopeful_pairs(rest, matching), texts, matching))
+
+
+def _without_crowds(members: DataFrame, roots: Measured, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The undecided `members`, with each crowded bucket replaced by the buckets of its lines' prefixes.
+
+    A bucket is crowded if it has more outsiders than they have characters each, so that its pairs outnumber
+    its shingles. Of two members of a bucket, one must be `leading`, and each has `skipped` rarer shingles.
+    """
+    plain = members.selectExpr("*", "0 AS skipped", "true AS leading")
+    outsiders = members.where("outsider").groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min(node) AS node"))
+    suspects = outsiders.where(f"n > {matching.shingle}").join(texts, "node")
+    crowded = measure(suspects.where("n > length(line)").select("bucket"))
+    if not crowded.count:
+        return plain
+
+    def lines_of(buckets: Measured) -> DataFrame:
+        return lookup(members, broadcast_if_small(buckets), ["bucket"], "semi").select("node").distinct()
+
+    # The prefixes find all matches among their lines, so they also take over the buckets that are mostly theirs.
+    marked = lookup(members, lines_of(crowded).withColumn("is_crowded", F.lit(True)), ["node"])
+    shares = marked.groupBy("bucket").agg(F.expr("count(is_crowded) / count(*) AS share"))
+    crowded = measure(shares.where("share > 0.5").select("bucket"))
+    lines = texts.join(lines_of(crowded), "node")
+    split = undecided_members(materialize(_prefixes(lines, matching)), roots).withColumn("earlier_buckets", F.array())
+    return materialize(lookup(plain, broadcast_if_small(crowded), ["bucket"], "anti").unionByName(split))
+
+
+def _prefixes(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line in the `bucket` of each of its rarest shingles (Xiao et al., "Efficient similarity joins", 2008).
+
+    Two matching lines share so many shingles that the rarest of them comes early in both, and in the
+    shorter line earlier still. A template's shingles come last, so they bring no near misses together.
+    """
+    threshold = matching.threshold
+    shingles = _distinct_shingles(texts, matching).withColumnRenamed("shingle", "bucket")
+    holders = shingles.groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min(size) AS least"))
+    shared = measure(holders.where("n > 1"))
+    # The shingles that no other line has come first, so a place is counted from the end.
+    later = "row_number() OVER (PARTITION BY node ORDER BY n DESC, bucket) AS remaining"
+    placed = lookup(shingles, broadcast_if_small(shared), ["bucket"], "inner").selectExpr("*", later)
+    needed = f"greatest({threshold}D * size, {threshold / (1 + threshold)}D * (size + least))"
+    leading = f"remaining + 0.01 >= {2 * threshold / (1 + threshold)}D * size AS leading"
+    early = placed.where(f"remaining + 0.01 >= {needed}")
+    return early.selectExpr("bucket", "node", "size - remaining AS skipped", leading)
+
+
+def _hopeful_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs of a bucket that could join two components, and that neither sizes nor bitmaps rule out."""
+    seekers = members.where("outsider").withColumn("seeks_any", F.col("leading"))
+    lanes = "explode(IF(other_leading, array(true, false), array(true))) AS seeks_any"
+    sought = as_other(members).selectExpr("*", lanes)
+    pairs = spread_join(seekers, sought, ["bucket", "seeks_any"], cell_rows=CELL_LINES)
+    # A pair is tried from one side, and in the first band that it shares.
     due = f"{ACROSS_COMPONENTS} AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
-    differing = "aggregate(zip_with(bitmap, other_bitmap, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
     allowed = f"(n_shingles + other_n_shingles) * {(1 - matching.threshold) / (1 + matching.threshold)}D + 0.01"
-    pairs = spread_join(rest.where("outsider"), as_other(rest), ["bucket"], cell_rows=CELL_LINES)
-    hopeful = pairs.where(f"CASE WHEN {due} THEN {differing} <= {allowed} END")
-    return merge_roots(roots, _verified(hopeful.select("node", "other_node"), texts, matching))
+    differing = " + ".join(f"bit_count(get(bitmap, {at}) ^ get(other_bitmap, {at}))" for at in range(BITMAP_WORDS))
+    hopeful = f"CASE WHEN {due} AND skipped + other_skipped <= {allowed} THEN {differing} <= {allowed} END"
+    return pairs.where(hopeful).select("node", "other_node")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -206,10 +253,8 @@ def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     Shared shingles cancel out, so two lines differ in at least as many shingles as their bitmaps do in bits.
     """
     words = ", ".join(f"bit_or(IF(word = {word}, bits, 0L))" for word in range(BITMAP_WORDS))
-    spread = texts.repartition(shuffle_tasks(texts.sparkSession), "node")
     return (
-        computed(spread, shingles=_shingles_sql("line", matching))
-        .selectExpr("node", "explode(array_distinct(shingles)) AS shingle")
+        _distinct_shingles(texts, matching)
         .groupBy("node", F.expr(f"int(pmod(shiftright(shingle, 6), {BITMAP_WORDS})) AS word"))
         .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS n"))
         .groupBy("node")
@@ -217,6 +262,13 @@ def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _distinct_shingles(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's `node` with each distinct `shingle`, and with the `size` of their set."""
+    spread = texts.repartition(shuffle_tasks(texts.sparkSession), "node")
+    sets = computed(computed(spread, repeating=_shingles_sql("line", matching)), shingles="array_distinct(repeating)")
+    return computed(sets, size="size(shingles)").selectExpr("node", "size", "explode(shingles) AS shingle")
+
+
 def _shingles_sql(line: str, matching: LineMatching) -> str:
     """SQL for the shingles of a line, each as a 64-bit hash.
 

@@ -1,9 +1,13 @@
 import random
+from collections import Counter, defaultdict
 from functools import cache
+from string import ascii_letters
 
-from crossweave.llm import LineMatching, deduplicate_lines
+from crossweave.llm import LineMatching, deduplicate_lines, jobs, line_dedup
+from crossweave.operators.joins import spread_join
+from tests.brute_force import clusters
 from tests.compare import assert_rows
-from tests.llm.plain import ODD_TEXTS, components, documents, edited, prose, words
+from tests.llm.plain import ODD_TEXTS, components, documents, edited, prose, table, words
 
 
 @cache
@@ -15,9 +19,24 @@ def similarity(a, b):
     return len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
 
 
-def deduplicated(rows):
+def by_all_pairs(lines):
+    return components(lines, lambda a, b: similarity(a, b) >= 0.8)
+
+
+def by_shared_shingles(lines):
+    """The same components, sooner: a partner has one of any fifth of a line's shingles."""
+    holders = defaultdict(list)
+    for line in lines:
+        for shingle in shingles(line):
+            holders[shingle].append(line)
+    rarest = {line: sorted(map(holders.get, shingles(line)), key=len)[: len(shingles(line)) // 5 + 1] for line in lines}
+    links = ((a, b) for a in lines for b in set().union(*rarest[a]) if a != b and similarity(a, b) >= 0.8)
+    return {line: group[0] for line, group in clusters(lines, links).items()}
+
+
+def deduplicated(rows, grouped=by_all_pairs):
     lines = {line for _, text in rows for line in (text or "").split("\n") if words(line)}
-    groups, seen = components(lines, lambda a, b: similarity(a, b) >= 0.8), set()
+    groups, seen = grouped(lines), set()
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         kept, removed = [], []
         for number, line in enumerate((text or "").split("\n")):
@@ -51,6 +70,55 @@ def test_default_bands_find_pairs_near_the_threshold_and_link_none_below_it(spar
     assert found <= similar and len(found) >= 0.99 * len(similar) > 500 and 1500 in found
 
 
+def test_recall_at_the_threshold_is_over_nine_tenths_at_every_length(spark):
+    chance, sizes = random.Random(6), [size for size in (5, 10, 15, 20, 25, 50) for _ in range(1500)]
+    lines = ["".join(chance.choices(ascii_letters, k=size + 7)) for size in sizes]
+    texts = (f"{line}\n{line[: -(size // 5)]}" for line, size in zip(lines, sizes))
+    result = deduplicate_lines(documents(spark, enumerate(texts)))
+    found = Counter(sizes[row.doc_id] for row in result.where("n_removed > 0").select("doc_id").collect())
+    assert min(found[size] for size in set(sizes)) >= 0.9 * 1500
+
+
+def templated(chance, length):
+    """A made-up notice with an id of the given length."""
+    notice = "This message was sent automatically, please do not reply. Ticket reference: "
+    return notice + "".join(chance.choices(ascii_letters, k=length))
+
+
+def test_four_times_the_lines_of_a_template_cost_under_eight_times_the_pairs(spark, monkeypatch):
+    chance, work = random.Random(7), []
+
+    def counting(*arguments, **options):
+        work.append((pairs := spread_join(*arguments, **options)).count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "spread_join", counting)
+    for count in (1000, 4000):
+        lines = [templated(chance, 16) for _ in range(count)]
+        lines += [line[:-1] for line in lines[: count // 10]]
+        losers = deduplicate_lines(documents(spark, enumerate(lines))).where("n_removed > 0")
+        assert_rows(losers.select("doc_id"), zip(range(count, len(lines))))
+    assert work[1] < 8 * work[0] and work[1] < 10 * 4000
+
+
+def test_splitting_a_crowded_bucket_loses_no_match(spark, layout):
+    """Ids that start alike put pairs of all sizes on both sides of the threshold."""
+    chance = random.Random(8)
+    stems = [templated(chance, 24) for _ in range(150)]
+    endings = ("".join(chance.choices("xy", k=chance.randint(6, 12))) for _ in range(600))
+    rows = list(enumerate(stem[: chance.randint(84, 100)] + ending for stem, ending in zip(stems * 4, endings)))
+    result = deduplicate_lines(documents(spark, rows), LineMatching(bands=12, rows=1))
+    assert_rows(result.select("doc_id", "text", "removed_lines"), deduplicated(rows))
+
+
+def test_the_job_removes_the_lines_that_a_search_of_all_pairs_does(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = [(row["doc_id"], row["text"]) for row in table(folder, "documents")]
+    wanted = {(doc_id, line) for doc_id, _, removed in deduplicated(rows, by_shared_shingles) for line in removed}
+    found = {(row.doc_id, line) for row in jobs.remove_repeated_lines(spark, folder).collect() for line in row[-1]}
+    assert found <= wanted and len(found) >= 0.99 * len(wanted) > 100
+
+
 def test_repeated_rows_are_one_document_and_a_shared_id_is_not(spark):
     rows = [(1, "same\nsame"), (1, "same\nsame"), (2, "twin\nleft"), (2, "twin\nright")]
     texts = [row.text for row in deduplicate_lines(documents(spark, rows)).collect()]
