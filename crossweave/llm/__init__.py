@@ -11,7 +11,7 @@ from crossweave.llm.packing import Packing, assemble_sequences, pack_documents
 from crossweave.llm.pii import SpanClassifier, find_personal_data, train_span_classifiers
 from crossweave.llm.pii_labelers import Detector, Gazetteer, Labeler, standard_detectors
 from crossweave.llm.quality import QualityRules, clean_documents
-from crossweave.llm.toxicity import Lexicon, LexiconLearning, learn_lexicon, score_toxicity
+from crossweave.llm.toxicity import Lexicon, LexiconLearning, LexiconTable, learn_lexicon, score_toxicity
 from crossweave.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from crossweave.llm.whitening import Whitened, Whitening, whiten_embeddings
 
@@ -24,6 +24,7 @@ __all__ = [
     "LanguageModel",
     "Lexicon",
     "LexiconLearning",
+    "LexiconTable",
     "LineMatching",
     "MixPlan",
     "Packing",

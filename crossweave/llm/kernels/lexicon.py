@@ -68,12 +68,15 @@ class Matcher:
             self._automaton.add_word(pattern, (len(pattern), numbers))
         self._automaton.make_automaton()
 
+    def occurrences(self, folded: str) -> list[tuple[int, int, int]]:
+        """The start, the term's number or -1 for an exception, and the end of each occurrence of an entry, in order."""
+        found = self._automaton.iter(folded) if len(self._automaton) else ()
+        return sorted((end + 1 - size, number, end + 1) for end, (size, numbers) in found for number in numbers)
+
     def find(self, folded: str) -> list[tuple[int, int, int]]:
         """The term's number, the start and the end of each match."""
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
-        matches = sorted((end + 1 - size, number, end + 1) for end, (size, numbers) in found for number in numbers)
         hits, excused_to = [], 0
-        for start, number, end in matches:
+        for start, number, end in self.occurrences(folded):
             if number < 0:
                 excused_to = max(excused_to, end)
             elif end > excused_to:
@@ -81,23 +84,33 @@ class Matcher:
         return hits
 
 
-def match_texts(texts: Iterator[pa.Array], weights: dict[str, float], exceptions: Sequence[str], folded: bool):
-    """For each text its `n_words`, the summed `weight` of its matches, and the matched `terms` with their `counts`."""
-    terms = list(weights)
+def match_texts(texts: Iterator[pa.Array], weights: dict[str, float], exceptions: Sequence[str]):
+    """For each text its `n_words`, the summed `weight` of its `n_matches`, and the matched `terms` in order."""
+    terms = sorted(weights)
     matcher = Matcher(terms, exceptions)
-    lists = {"terms": pa.list_(pa.string()), "counts": pa.list_(pa.int64())}
-    kind = pa.struct({"n_words": pa.int64(), "weight": pa.float64(), **lists})
+    counts = {"n_words": pa.int64(), "weight": pa.float64(), "n_matches": pa.int64()}
+    kind = pa.struct({**counts, "terms": pa.list_(pa.string())})
 
     def match(text: str) -> tuple:
-        text = text if folded else fold(text)
+        text = fold(text)
         hits = Counter(terms[number] for number, _, _ in matcher.find(text))
         weight = sum(weights[term] * count for term, count in hits.items())
-        return text.count(" ") - 1 - text.isspace(), weight, list(hits), list(hits.values())
+        return text.count(" ") - 1 - text.isspace(), weight, hits.total(), list(hits)
 
     for batch in texts:
         yield pa.array([match(text.as_py()) for text in batch], kind)
 
 
+def locate_entries(texts: Iterator[pa.Array], weights: dict[str, float], exceptions: Sequence[str]):
+    """The `term`, `weight`, `start` and `end` of each occurrence in each folded text. An exception has no term."""
+    entries = [*weights.items(), (None, None)]
+    matcher = Matcher(list(weights), exceptions)
+    kind = pa.list_(pa.struct({"term": pa.string(), "weight": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+    for batch in texts:
+        found = (matcher.occurrences(text.as_py()) for text in batch)
+        yield pa.array([[(*entries[number], start, end) for start, number, end in places] for places in found], kind)
+
+
 def fold_texts(texts: pa.Array) -> pa.Array:
     return pa.array((fold(text.as_py()) for text in texts), pa.string(), size=len(texts))
 

@@ -1,43 +1,52 @@
 """Toxicity by a weighted lexicon, matched with Aho-Corasick after disguised spellings are folded.
 
-Scoring is one scan without a shuffle. A lexicon can be written by hand, or learned from labels:
-terms and exception phrases from counts over all labelled documents, and weights by a small regression.
+A lexicon can be written by hand, or learned from labels: terms and exception phrases from counts over all
+labelled documents, and weights by a regression whose matches stay a table. Scoring is one scan without a
+shuffle. A lexicon too large to broadcast is matched shard by shard instead, with the same result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
 from functools import partial, reduce
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossweave.functions.sql import quoted
-from crossweave.llm.columns import digest_sql, plain_text_sql, restored, set_aside
-from crossweave.llm.kernels.lexicon import count_contexts, count_terms, fold_texts, match_texts
+from crossweave.functions.sql import listed, quoted
+from crossweave.llm.columns import digest_sql, plain_text_sql, restored, set_aside, word_count_sql
+from crossweave.llm.kernels.lexicon import count_contexts, count_terms, fold_texts, locate_entries, match_texts
+from crossweave.llm.kernels.term_weights import best_bias, fit_block
 from crossweave.operators.joins import broadcast_if_small, lookup
-from crossweave.scratch import materialize, measure, scratch_scope
+from crossweave.scratch import Measured, distill, materialize, measure, release
 
+# The entries of one automaton take up about this much at most, as measured in a table.
+SHARD_BYTES = 8 << 20
+# A fit in several blocks ends when no document's log odds move by this much any more.
+SETTLED = 0.01
+
+_ENTRY_BYTES = 31
 _COUNTS = "term string, toxic long, clean long"
+_FOUND = "n_words long, weight double, n_matches long, terms array<string>"
+_OCCURRENCES = "array<struct<term: string, weight: double, start: bigint, end: bigint>>"
 _TEXT = ["digest", "digest2", "label"]
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """`weights` of words, phrases and stems such as `insult*`, and `exceptions` inside which they do not count.
+@dataclass(frozen=True, kw_only=True)
+class Scale:
+    """How the weights of a text's matches become its score.
 
-    A text's score is the logistic function of `bias` plus its matches' weights, divided by
-    ((words + `length_prior`) / 100) ** `length_power`. At the power 1 that is a rate per 100 words.
-    The default lies halfway to a plain count, so that a long text does not wash out an abusive passage.
+    That is the logistic function of `bias` plus the weights, divided by ((words + `length_prior`) / 100) **
+    `length_power`. At the power 1 that is a rate per 100 words. The default lies halfway to a plain count,
+    so that a long text does not wash out an abusive passage.
     """
 
-    weights: Mapping[str, float]
-    exceptions: Sequence[str] = ()
     bias: float = -4.0
     length_prior: int = 50
     length_power: float = 0.5
@@ -45,88 +54,120 @@ class Lexicon:
     def length_sql(self, n_words: str) -> str:
         return f"pow(greatest({n_words} + {self.length_prior}, 1) / 100, {self.length_power}D)"
 
+    def _scale(self) -> dict[str, float]:
+        return {field.name: getattr(self, field.name) for field in fields(Scale)}
+
+
+@dataclass(frozen=True)
+class Lexicon(Scale):
+    """`weights` of words, phrases and stems such as `insult*`, and `exceptions` inside which they do not count."""
+
+    weights: Mapping[str, float]
+    exceptions: Sequence[str] = ()
+
+    @property
+    def bytes(self) -> float:
+        return sum(len(entry.encode()) + _ENTRY_BYTES for entry in (*self.weights, *self.exceptions))
+
+    def stored(self, spark: SparkSession) -> LexiconTable:
+        entries = [*((term, float(weight)) for term, weight in self.weights.items()), *zip_longest(self.exceptions, ())]
+        return LexiconTable(measure(spark.createDataFrame(entries, "term string, weight double")), **self._scale())
+
+
+@dataclass(frozen=True)
+class LexiconTable(Scale):
+    """A lexicon of any size: stored `entries` of `term` and `weight`, which is null for an exception."""
+
+    entries: Measured
+
+    @property
+    def bytes(self) -> float:
+        return self.entries.bytes
+
+    def collect(self, max_bytes: int = SHARD_BYTES) -> Lexicon:
+        """The same in memory, unless it is larger than `max_bytes`."""
+        if self.bytes > max_bytes:
+            raise ValueError(f"The lexicon takes up {self.bytes:.0f} bytes, more than {max_bytes}.")
+        return Lexicon(*_collected(self.entries.rows), **self._scale())
+
 
 @dataclass(frozen=True)
 class LexiconLearning:
     """A term must be in `min_docs` toxic documents, and `min_lift` times as common there as in clean ones.
 
     An exception must be in `min_docs` clean documents, and no more common in toxic ones. All that qualify
-    take part, and are matched in shards of about `shard_terms` terms, one scan each. The weights are fitted on
-    at most `max_fit_rows` documents, chosen by their hash, under a `sparsity` penalty that drops the terms
-    which others explain.
+    take part, and are matched in shards of about `shard_bytes`, one scan each. The weights are fitted on at most
+    `max_fit_rows` documents, chosen by their hash, under a `sparsity` penalty that drops the terms which others
+    explain. A task fits a block of terms with about `block_matches` matches. Several blocks need several sweeps
+    to agree, and get at most `max_sweeps`.
     """
 
     min_docs: int = 3
     min_lift: float = 6.0
-    shard_terms: int = 200_000
+    shard_bytes: int = SHARD_BYTES
     max_fit_rows: int = 50_000
     sparsity: float = 0.1
+    block_matches: int = 2_000_000
+    max_sweeps: int = 40
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, lexicon: Lexicon | LexiconTable, text: str = "text", shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Every row of `docs` with its `score` from 0 to 1, its `n_matches` and the `matched_terms`.
 
-    Texts of any length are searched whole. A null or empty text has no match and so the score of the
-    bias. Overlapping terms all count. Rows are scored one by one from their text alone, whatever their
-    ids and however often they repeat. Input columns named like the results are replaced.
+    Texts of any length are searched whole. A null or empty text has no match and so the score of the bias.
+    Overlapping terms all count, and those that start together are listed by spelling. Rows are scored one
+    by one from their text alone, whatever their ids and however often they repeat. An empty table gives no
+    rows. Input columns named like the results are replaced.
     """
-    rows = set_aside(docs, text=text)
-    found = _matches(docs.sparkSession, lexicon, F.expr(plain_text_sql("text")))
-    return restored(
-        rows.withColumn("found", found),
-        {
-            "score": f"1 / (1 + exp(-({lexicon.bias}D + found.weight / {lexicon.length_sql('found.n_words')})))",
-            "n_matches": "aggregate(found.counts, 0L, (a, b) -> a + b)",
-            "matched_terms": "found.terms",
-        },
-    )
+    spark, rows, plain = docs.sparkSession, set_aside(docs, text=text), F.expr(plain_text_sql("text"))
+    if lexicon.bytes <= shard_bytes:
+        whole = lexicon if isinstance(lexicon, Lexicon) else lexicon.collect(shard_bytes)
+        entries = spark.sparkContext.broadcast((dict(whole.weights), list(whole.exceptions)))
+        found = rows.withColumn("found", _searching(match_texts, entries, _FOUND)(plain)).select("*", "found.*")
+    else:
+        table = lexicon.stored(spark) if isinstance(lexicon, Lexicon) else lexicon
+        folded = {"text": F.arrow_udf(fold_texts, "string")(plain), "serial": F.monotonically_increasing_id()}
+        found = _found_in_shards(materialize(rows.withColumns(folded)), table.entries, shard_bytes)
+    score = f"1 / (1 + exp(-({lexicon.bias}D + weight / {lexicon.length_sql('n_words')})))"
+    return restored(found, {"score": score, "n_matches": "n_matches", "matched_terms": "terms"})
 
 
 def learn_lexicon(
     labelled: DataFrame, learning: LexiconLearning = LexiconLearning(), text: str = "text", label: str = "toxic"
-) -> Lexicon:
+) -> LexiconTable:
     """The lexicon that tells rows whose `label` is 1 from those where it is 0.
 
     Rows without a label are left out, and a null text is empty. Texts that fold to the same words count once
     for each label they have, so copies of one document do not make its ordinary words look toxic.
     Without both kinds of rows the lexicon is empty, and scores everything at the smoothed share of toxic ones.
     """
-    spark = labelled.sparkSession
     rows = labelled.selectExpr(f"{plain_text_sql(quoted(text))} AS text", f"boolean({quoted(label)}) AS label")
-    with scratch_scope(spark):
+    bias = None
+
+    def learned_entries() -> DataFrame:
+        nonlocal bias
         texts, n_texts, n_toxic = _distinct_texts(rows.where("label IS NOT NULL"))
-        lift = f"toxic / (clean + 0.5) * {(n_texts - n_toxic) / max(n_toxic, 1)}D"
-        telling = f"toxic >= {learning.min_docs} AND {lift} >= {learning.min_lift}"
-        harmless = f"clean >= {learning.min_docs} AND {lift} <= 1"
-        candidates = measure(_qualifying(texts.select("text", "label").mapInArrow(count_terms, _COUNTS), telling))
+        draft = _draft(texts.select("text", "label"), (n_texts - n_toxic) / max(n_toxic, 1), learning)
         drawn = texts.selectExpr("*", f"pmod(digest, {1 << 40}) / {1 << 40} AS draw")
-        drawn = drawn.where(f"draw * {n_texts} < {2 * learning.max_fit_rows}")
-
-        # Any exception that covers a term is among that term's own contexts, so no shard needs another's.
-        shards = max(1, math.ceil(candidates.count / learning.shard_terms))
-        terms, phrases, features = [], [], []
-        for shard in range(shards):
-            own = _entries(candidates.rows.where(f"pmod(xxhash64(term), {shards}) = {shard}"))
-            contexts = texts.select("text", "label").mapInArrow(partial(count_contexts, terms=own), _COUNTS)
-            phrases.append(materialize(_qualifying(contexts, harmless)))
-            draft = Lexicon(dict.fromkeys(own, 1.0), _entries(phrases[-1]))
-            # The order has no ties, so every shard sees the same documents in the same places.
-            sample = (
-                drawn.withColumn("found", _matches(spark, draft, F.col("text"), folded=True))
-                .selectExpr("draw", *_TEXT, "found.*", f"{draft.length_sql('found.n_words')} AS length")
-                .orderBy("draw", *_TEXT)
-                .limit(learning.max_fit_rows)
-                .toArrow()
-            )
-            features.append(_features(sample, own, len(terms)))
-            terms += own
-
-        labels = sample["label"].to_numpy().astype(float)
-        fitted, bias = _fit(labels, *map(np.concatenate, zip(*features)), len(terms), learning.sparsity)
-        weights = {term: weight for term, weight in zip(terms, fitted) if weight > 0}
+        sample = measure(
+            drawn.where(f"draw * {n_texts} < {2 * learning.max_fit_rows}")
+            .selectExpr("draw", *_TEXT, "serial", f"{Scale().length_sql(word_count_sql('text'))} AS length")
+            .orderBy("draw", *_TEXT)
+            .limit(learning.max_fit_rows)
+            .selectExpr("serial", "label", "length", f"row_number() OVER (ORDER BY draw, {listed(_TEXT)}) - 1 AS row")
+        )
+        hits = _hits(texts.join(broadcast_if_small(sample), "serial", "semi"), draft, learning.shard_bytes)
+        weighted, bias = _fitted(hits.join(broadcast_if_small(sample), "serial"), sample.rows, learning)
+
         # An exception that holds no weighted term has nothing to excuse.
-        covered = _matches(spark, Lexicon(weights), F.col("term"))["terms"]
-        return Lexicon(weights, _entries(reduce(DataFrame.union, phrases).where(F.size(covered) > 0)), bias)
+        phrases = draft.rows.where("weight IS NULL").selectExpr("term AS serial", "' ' || term || ' ' AS text")
+        needed = _hits(phrases, weighted, learning.shard_bytes).selectExpr("serial", "double(NULL)").distinct()
+        return weighted.rows.union(needed)
+
+    entries = distill(labelled.sparkSession, learned_entries)
+    return LexiconTable(entries, bias=bias)
 
 
 def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, int, int]:
@@ -144,55 +185,102 @@ def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, int, int]:
     )
     firsts = lookup(folded.rows, broadcast_if_small(repeated), _TEXT).where("serial = coalesce(first_serial, serial)")
     n_toxic = folded.figures["toxic"] - repeated.figures["toxic"]
-    return firsts.select("text", *_TEXT), folded.count - repeated.figures["surplus"], n_toxic
+    return firsts.select("serial", "text", *_TEXT), folded.count - repeated.figures["surplus"], n_toxic
 
 
-def _qualifying(counts: DataFrame, condition: str) -> DataFrame:
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    return totals.where(condition).select("term")
+def _draft(texts: DataFrame, clean_per_toxic: float, learning: LexiconLearning) -> Measured:
+    """The entries that qualify, each term with a weight of 1."""
 
+    def qualifying(counter: Callable, condition: str, weight: str) -> DataFrame:
+        totals = texts.mapInArrow(counter, _COUNTS).groupBy("term").agg(F.sum("toxic"), F.sum("clean"))
+        return totals.toDF("term", "toxic", "clean").where(condition).selectExpr("term", f"double({weight}) AS weight")
 
-def _entries(table: DataFrame) -> list[str]:
-    return sorted({row.term for row in table.collect()})
+    lift = f"toxic / (clean + 0.5) * {clean_per_toxic}D"
+    terms = measure(qualifying(count_terms, f"toxic >= {learning.min_docs} AND {lift} >= {learning.min_lift}", "1"))
+    harmless = f"clean >= {learning.min_docs} AND {lift} <= 1"
+    phrases = (
+        materialize(qualifying(partial(count_contexts, terms=list(weights)), harmless, "NULL"))
+        for weights, _ in _shards(terms, learning.shard_bytes)
+    )
+    return measure(reduce(DataFrame.union, phrases).distinct().union(terms.rows))
+
+
+def _fitted(hits: DataFrame, sample: DataFrame, learning: LexiconLearning) -> tuple[Measured, float]:
+    """The terms with a weight above zero, and the bias. Only a number or two per sampled row reach the application."""
+    labels = np.array([row.label for row in sorted(sample.select("row", "label").collect())], float)
+    matches = F.expr("sort_array(collect_list(struct(row, count / length AS value))) AS matches")
+    columns = ["term", "0D AS weight", "matches.row AS rows", "matches.value AS values"]
+    table = measure(hits.groupBy("term").agg(matches).selectExpr(*columns), matches="coalesce(sum(size(rows)), 0)")
+    terms, n_blocks = table.rows, math.ceil(table.figures["matches"] / learning.block_matches)
+    logits = np.full(len(labels), bias := best_bias(labels, np.zeros(len(labels))))
+    for _ in range(learning.max_sweeps if n_blocks > 1 else n_blocks):
+        fit = partial(fit_block, labels=labels, logits=logits, n_blocks=n_blocks, sparsity=learning.sparsity)
+        blocks = terms.withColumn("block", F.expr(f"pmod(xxhash64(term), {n_blocks})")).repartition(n_blocks, "block")
+        improved = blocks.groupBy("block").applyInArrow(lambda block, *, fit=fit: fit(block), blocks.schema)
+        terms, spent = materialize(improved.drop("block")), terms
+        release(spent)
+        entries = terms.where("weight > 0").selectExpr("weight", "inline(arrays_zip(rows, values))")
+        sums = entries.groupBy("rows").agg(F.expr("sum(weight * values) AS margin")).toArrow()
+        margins = np.bincount(sums["rows"].to_numpy(), sums["margin"].to_numpy(), len(labels))
+        logits, before = margins + (bias := best_bias(labels, margins)), logits
+        if np.abs(logits - before).max() < SETTLED:
+            break
+    return measure(terms.where("weight > 0").select("term", "weight")), bias
+
+
+def _found_in_shards(texts: DataFrame, entries: Measured, shard_bytes: int) -> DataFrame:
+    """The folded `texts` with what one automaton of all `entries` would find in each."""
+    totals = (
+        _hits(texts, entries, shard_bytes)
+        .groupBy("serial")
+        .agg(
+            F.expr("sum(weight * count) AS weight"),
+            F.expr("sum(count) AS n_matches"),
+            F.expr("sort_array(collect_list(struct(first, term))).term AS matched"),
+        )
+    )
+    found = texts.join(totals, "serial", "left").fillna(0, ["weight", "n_matches"])
+    return found.selectExpr("*", f"{word_count_sql('text')} AS n_words", "coalesce(matched, array()) AS terms")
 
 
-def _matches(spark: SparkSession, lexicon: Lexicon, text: Column, folded: bool = False) -> Column:
-    entries = spark.sparkContext.broadcast((dict(lexicon.weights), list(lexicon.exceptions)))
+def _hits(texts: DataFrame, entries: Measured, shard_bytes: int) -> DataFrame:
+    """The `count` and `first` place of each `term`'s matches in the folded text of each `serial`, with its `weight`.
+
+    A term and the exception that covers it may lie in different shards, so those are applied afterwards.
+    """
 
+    def occurrences(shard: tuple) -> DataFrame:
+        shipped = texts.sparkSession.sparkContext.broadcast(shard)
+        found = texts.select("serial", _searching(locate_entries, shipped, _OCCURRENCES)("text").alias("found"))
+        stored = materialize(found.selectExpr("serial", "inline(found)"))
+        shipped.destroy()
+        return stored
+
+    excused_to = "max(IF(term IS NULL, end, 0)) OVER (PARTITION BY serial ORDER BY start RANGE UNBOUNDED PRECEDING)"
+    return (
+        reduce(DataFrame.union, map(occurrences, _shards(entries, shard_bytes)))
+        .selectExpr("*", f"{excused_to} AS excused_to")
+        .where("end > excused_to")
+        .groupBy("serial", "term", "weight")
+        .agg(F.expr("count(*) AS count"), F.expr("min(start) AS first"))
+    )
+
+
+def _shards(entries: Measured, shard_bytes: int) -> Iterator[tuple[dict[str, float], list[str]]]:
+    count = max(1, math.ceil(entries.bytes / shard_bytes))
+    return (_collected(entries.rows.where(f"pmod(xxhash64(term), {count}) = {shard}")) for shard in range(count))
+
+
+def _collected(entries: DataFrame) -> tuple[dict[str, float], list[str]]:
+    """The weights and the exceptions among `entries`, whose size must be known to be small."""
+    rows = sorted(entries.collect(), key=lambda row: row.term)
+    weights = {term: weight for term, weight in rows if weight is not None}
+    return weights, [term for term, weight in rows if weight is None]
+
+
+def _searching(kernel: Callable, entries: Broadcast, result: str) -> Callable[[Column | str], Column]:
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return match_texts(texts, *entries.value, folded)
-
-    return F.arrow_udf(search, "n_words long, weight double, terms array<string>, counts array<long>")(text)
-
-
-def _features(sample: pa.Table, terms: list[str], first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The matches as rows, columns and values of a sparse matrix, in which `terms` start at the column `first`."""
-    found = sample["terms"].combine_chunks()
-    rows = pc.list_parent_indices(found).to_numpy()
-    columns = first + pc.index_in(found.flatten(), value_set=pa.array(terms, pa.string())).to_numpy()
-    return rows, columns, sample["counts"].combine_chunks().flatten().to_numpy() / sample["length"].to_numpy()[rows]
-
-
-def _fit(
-    labels: np.ndarray,
-    rows: np.ndarray,
-    columns: np.ndarray,
-    values: np.ndarray,
-    n_terms: int,
-    sparsity: float,
-    steps: int = 600,
-) -> tuple[list[float], float]:
-    """Logistic regression with weights of at least zero and an elastic-net penalty, by projected Adam."""
-    # The last parameter is the bias. It starts at the smoothed odds of the labels.
-    model, mean, square = np.zeros((3, n_terms + 1))
-    model[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    for step in range(steps if len(values) else 0):
-        logits = model[-1] + np.bincount(rows, model[columns] * values, len(labels))
-        errors = 0.5 + 0.5 * np.tanh(logits / 2) - labels
-        penalty = sparsity * (1 + model[:-1] / 20)
-        slope = np.append(np.bincount(columns, errors[rows] * values, n_terms) + penalty, errors.sum())
-        mean += 0.1 * (slope - mean)
-        square += 0.05 * (slope * slope - square)
-        model -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-8)
-        model[:-1] = np.maximum(model[:-1], 0)
-    return model[:-1].tolist(), float(model[-1])
+        return kernel(texts, *entries.value)
+
+    # The mark only stops the optimizer from searching a second time inside a filter.
+    return F.arrow_udf(search, result).asNondeterministic()

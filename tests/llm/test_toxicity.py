@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import string
 import zlib
 
@@ -7,6 +8,7 @@ import pytest
 
 from crossweave.llm import Lexicon, LexiconLearning, jobs, learn_lexicon, score_toxicity
 from crossweave.llm.kernels.lexicon import fold
+from tests.compare import assert_rows
 from tests.llm.plain import ODD_TEXTS, documents, prose, table
 
 # The insults in this module, and their disguises, are made up for the tests.
@@ -35,6 +37,36 @@ def test_scores_follow_weights_length_and_exceptions(spark):
     assert (rows[4].n_matches, rows[4].matched_terms) == (3, ["trash", "idiot"])
 
 
+def by_plain_search(text, lexicon):
+    """The score, the number of matches and the matched terms, by trying each entry at each place."""
+    folded = fold(text or "")
+
+    def spans(entry):
+        pattern = fold(entry).rstrip() if entry.endswith("*") else fold(entry)
+        places = re.finditer(f"(?={re.escape(pattern)})", folded) if pattern in folded else ()
+        return [(found.start(), found.start() + len(pattern)) for found in places]
+
+    excused = [span for phrase in lexicon.exceptions for span in spans(phrase)]
+    found = ((start, term, end) for term in lexicon.weights for start, end in spans(term))
+    terms = [term for start, term, end in sorted(found) if not any(a <= start and end <= b for a, b in excused)]
+    odds = lexicon.bias + sum(map(lexicon.weights.get, terms)) / math.sqrt((len(folded.split()) + 50) / 100)
+    return 1 / (1 + math.exp(-odds)), len(terms), list(dict.fromkeys(terms))
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 60])
+def test_one_automaton_and_many_shards_equal_a_plain_search(spark, shard_bytes):
+    chance, stock = random.Random(4), "take out the trash can tr4sh idiot stupidity stupid shut up and".split()
+    texts = [*ODD_TEXTS, "take out the trash", *(" ".join(chance.choices(stock, k=n % 40)) for n in range(400))]
+    rows = [*enumerate(texts), (None, "idiot"), (None, "idiot")]
+    scored = score_toxicity(documents(spark, rows), LEXICON, shard_bytes=shard_bytes)
+    assert_rows(scored, [(*row, *by_plain_search(row[1], LEXICON)) for row in rows])
+
+
+def test_a_large_lexicon_is_not_collected(spark):
+    with pytest.raises(ValueError, match="more than 60"):
+        LEXICON.stored(spark).collect(max_bytes=60)
+
+
 def test_terms_stems_and_exceptions_are_learned(spark):
     chance = random.Random(13)
 
@@ -45,7 +77,7 @@ def test_terms_stems_and_exceptions_are_learned(spark):
     rows += [(around("lab rat"), 0) for _ in range(15)] + [(around(""), 0) for _ in range(500)]
     rows += [(None, 0), ("rat", None)]
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
-    assert "lab rat" in lexicon.exceptions
+    assert "lab rat" in lexicon.collect().exceptions
     trials = documents(spark, enumerate(map(around, ["R4T", "dunceling", "lab rat", "ratio"])))
     assert [row.score >= 0.5 for row in score_toxicity(trials, lexicon).collect()] == [True, True, False, False]
 
@@ -59,7 +91,8 @@ def rare_words(count):
 def learned(spark, rows, **settings):
     """The lexicon of `rows` among 2,000 clean texts."""
     clean = [(f"you {word[::-1]}", 0) for word in rare_words(2000)]
-    return learn_lexicon(spark.createDataFrame(rows + clean, "text string, toxic int"), LexiconLearning(**settings))
+    labelled = spark.createDataFrame(rows + clean, "text string, toxic int")
+    return learn_lexicon(labelled, LexiconLearning(**settings)).collect()
 
 
 def test_copies_of_a_long_toxic_document_count_once(spark):
@@ -89,21 +122,33 @@ def test_shards_give_the_same_lexicon(spark, way):
     words, insults = rare_words(20), ["rat", "dunce", "blockhead", "toad"]
     rows = [(f"{word} you {insult}", 1) for insult in insults for word in words] * 2
     rows += [(f"{word} {phrase}", 0) for phrase in ("lab rat", "dunce cap", "rat toad") for word in words[:4]]
-    whole, sharded = (learned(spark, rows, max_fit_rows=1500, **more) for more in ({}, {"shard_terms": 25}))
+    whole, sharded = (learned(spark, rows, max_fit_rows=1500, **more) for more in ({}, {"shard_bytes": 1500}))
     assert sharded.weights == pytest.approx(whole.weights) and sharded.bias == pytest.approx(whole.bias)
     assert sharded.exceptions == whole.exceptions and {"lab rat", "dunce cap", "rat toad"} <= set(whole.exceptions)
 
 
+def test_blocks_of_terms_that_are_fitted_apart_come_to_the_same_scores(spark):
+    words, insults = rare_words(90), ["rat", "oaf", "pig", "rat oaf", "cur", "hag"]
+    rows = [(f"you {insults[n % 6]} {word}", int(n % 7 > 0)) for n, word in enumerate(words)]
+    whole, in_blocks = (learned(spark, rows, **more) for more in ({}, {"block_matches": 60}))
+    expected = [by_plain_search(text, whole)[0] for text in [*insults, "you"]]
+    assert [by_plain_search(text, in_blocks)[0] for text in [*insults, "you"]] == pytest.approx(expected, abs=0.02)
+
+
 @pytest.mark.parametrize("rows", [[], [("a", 0)] * 5, [("a", 1)] * 5])
 def test_one_kind_of_label_gives_an_empty_lexicon(spark, rows):
     lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
-    assert not lexicon.weights
+    assert not lexicon.collect().weights
     assert (score_toxicity(documents(spark, [(1, "a")]), lexicon).first().score >= 0.5) == (("a", 1) in rows)
 
 
-def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
-    folder = str(data_root / "sf0.1")
+def test_the_job_is_accurate_on_held_out_labels(spark, data_root, monkeypatch):
+    folder, used = str(data_root / "sf0.1"), []
+    monkeypatch.setattr(jobs, "learn_lexicon", lambda labelled: used.append(learn_lexicon(labelled)) or used[0])
     rows = {row.doc_id: row for row in jobs.flag_toxic_documents(spark, folder).collect()}
+    lexicon = used[0].collect()
+    for row in table(folder, "documents"):
+        assert rows[row["doc_id"]].score == pytest.approx(by_plain_search(row["text"], lexicon)[0])
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
     labelled = ((row["toxic"], rows[row["doc_id"]]) for row in table(folder, "labels"))
     outcomes = [(toxic, row.predicted) for toxic, row in labelled if row.held_out]
