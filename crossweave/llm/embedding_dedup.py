@@ -2,8 +2,14 @@
 
 Each pass orders all vectors by a string of random-hyperplane hashes, which puts like vectors close
 together, and compares each with a bounded window of those after it (Charikar, "Similarity
-estimation techniques from rounding algorithms", 2002). Where a run of equal leading hashes is longer
-than the window, the rest of the run is compared too, so a pair is no less likely to meet in a crowd.
+estimation techniques from rounding algorithms", 2002). A run of equal leading hashes that is longer than
+the window is split by the hashes after them, and those parts by further ones. Only a run that does not fall apart,
+because its vectors are about as close as the threshold, is compared whole.
+
+The more hashes it takes to bring a vector's run within reach, the likelier a pass is to miss a partner of it. Each
+vector keeps account of that risk (Aumüller et al., "PUFFINN", 2019). Those for which it stays too high, as where
+embeddings share a direction, go through further passes among themselves.
+
 The ordering is cut into blocks by rank, not by key, and a task compares at most two blocks at a time.
 It returns counts and a spanning forest, so the links of a dense cluster are never listed.
 """
@@ -11,6 +17,7 @@ It returns counts and a spanning forest, so the links of a dense cluster are nev
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,24 +32,35 @@ from crossweave.operators.ordered import Ordering
 from crossweave.scratch import Measured, distill, materialize, measure, release
 from crossweave.settings import shuffle_tasks
 
+# Runs are looked at every so many hashes.
+RUN_STEP = 2
+# A run is dense if its next few hashes, and also its next many, leave as many of its pairs together as they would
+# of pairs at the threshold. The few show that most of the run is close, and the many that this is no accident.
+FEW_BITS, MANY_BITS = 8, 32
+# An ordering is surveyed in segments, so many to a window, of which only the first and last key are read.
+SEGMENTS = 4
+
 _VECTOR = ["digest", "digest2"]
-_RUN = ["pass", "dimension", "prefix"]
+_RUN = ["pass", "dimension", "bits", "prefix"]
+_SEGMENT = ["pass", "segment"]
 _CELL = ["pass", "host_block", "guest_block"]
 _USABLE = "forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
 
 @dataclass(frozen=True)
 class ProjectionSearch:
-    """Vectors link at a cosine of `threshold`, if some pass puts them at most `window` places apart or in one run.
+    """Vectors link at a cosine of `threshold`, if some pass puts them at most `window` places apart or in a dense run.
 
-    The passes are as many as it takes to find a pair at the threshold with probability `recall`,
-    however the vectors are spread, and at least `min_passes`. They run `wave` at a time, which bounds the
-    copies of the vectors on disk, in blocks of `block` vectors.
+    The first passes are as many as would find a pair at the threshold with probability `recall` among evenly spread
+    vectors, and at least `min_passes`. More follow for each vector whose own, cautious account of that probability
+    is then below `least_recall`, until it reaches `recall`. They run `wave` at a time, which bounds the copies of
+    the vectors on disk, in blocks of `block` vectors.
     """
 
     threshold: float = 0.9
     window: int = 256
     recall: float = 0.99
+    least_recall: float = 0.95
     min_passes: int = 12
     wave: int = 3
     block: int = 4096
@@ -52,15 +70,16 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 1 <= self.window <= self.block and self.wave >= 1):
             raise ValueError(f"Threshold and recall must lie in (0, 1), and a window must fit in a block: {self}")
 
-    def run_bits(self, vectors: int) -> int:
-        """How many equal leading hashes make a run: never more than `passes` reckons with."""
-        return int(math.log2(max(vectors / self.window, 1)))
+    @property
+    def agreement(self) -> float:
+        """The probability that a pair at the threshold agrees in one hash."""
+        return 1 - math.acos(self.threshold) / math.pi
 
     def passes(self, vectors: int) -> int:
         """A pair meets if it agrees in enough leading hashes to narrow all vectors down to one window."""
         if vectors <= self.window + 1:
             return 1
-        meets = (1 - math.acos(self.threshold) / math.pi) ** math.log2(vectors / self.window)
+        meets = self.agreement ** math.log2(vectors / self.window)
         return max(self.min_passes, math.ceil(math.log(1 - self.recall) / math.log(1 - meets)))
 
 
@@ -75,8 +94,8 @@ def deduplicate_embeddings(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor
     do vectors of different lengths. Repeated rows are separate vectors. `kept` is whether the id is the
-    component's; a null id names a component only if it has no other. Input columns named like the
-    results are replaced.
+    component's; a null id names a component only if it has no other. An empty table gives no rows.
+    Input columns named like the results are replaced.
     """
     rows = set_aside(vectors, vec_id=vec_id, vector=vector).withColumn("vector", F.expr(f"IF({_USABLE}, vector, NULL)"))
     rows = rows.selectExpr("*", *digest_sql("vector"))
@@ -95,7 +114,7 @@ def _linked_vectors(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
         .agg(F.any_value("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = _links(distinct, search)
+    found = reduce(DataFrame.union, _links(distinct, search))
     nodes = distinct.rows.drop("vector")
     degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     counted = nodes.join(degrees, "node", "left").selectExpr("*", "coalesce(neighbours, 0) + copies - 1 AS n_links")
@@ -104,71 +123,122 @@ def _linked_vectors(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
     return lookup(members, lowest, ["root"]).select(*_VECTOR, "n_links", "lowest_id")
 
 
-def _links(distinct: Measured, search: ProjectionSearch) -> DataFrame:
-    """The verified links of all passes: a node's `neighbours` add up to their number, and each `root` is connected."""
-    passes, block, threshold = search.passes(distinct.count), search.block, search.threshold
-    placed = _placed_vectors(distinct, search)
-    tasks = shuffle_tasks(placed.sparkSession)
-
-    def wave(first: int) -> DataFrame:
-        # A vector goes to one cell for each block that holds partners of it, its own included.
-        return materialize(
-            placed.selectExpr("*", f"inline(slice(places, {first + 1}, {search.wave}))")
-            .selectExpr(
-                "node",
-                "vector",
-                "copies",
-                "pass",
-                "rank",
-                "slice(places.rank, 1, pass + 1) AS ranks",
-                "slice(places.reach, 1, pass + 1) AS reaches",
-                f"rank DIV {block} AS own",
-                f"explode(sequence(since DIV {block}, reach DIV {block})) AS visited",
-            )
-            .selectExpr(
-                "* EXCEPT (own, visited)",
-                "least(own, visited) AS host_block",
-                "greatest(own, visited) AS guest_block",
-                "own <= visited AS is_host",
-                "own >= visited AS is_guest",
-            )
-            .repartition(tasks, *_CELL)
-            .groupBy(*_CELL)
-            .applyInArrow(lambda cell: cell_links(cell, threshold), "node long, neighbours long, root long")
-            .groupBy("node", "root")
-            .agg(F.sum("neighbours").alias("neighbours"))
+def _links(distinct: Measured, search: ProjectionSearch) -> Iterator[DataFrame]:
+    """The verified links of all passes: a node's `neighbours` add up to their number, and each `root` is connected.
+
+    Each round doubles the passes. A pair is safe once either of its vectors is, so only the others go on, and once
+    those are so few that it costs no more, they are compared whole.
+    """
+    no_places = "CAST(array() AS array<struct<pass: int, rank: bigint, since: bigint, reach: bigint>>) AS places"
+    vectors = distinct.rows.selectExpr("node", "digest", "vector", "copies", no_places, "1D AS risk")
+    count, at_risk = distinct.count, f"risk > {1 - search.least_recall}D"
+    passes, is_whole = range(search.passes(count)), count <= search.window + 1
+    while True:
+        places = _places(vectors, count, passes, search, is_whole)
+        so_far = ["concat(places, new_places) AS places", "risk * new_risk AS risk"]
+        joined = vectors.join(places, "node").selectExpr(*vectors.columns[:-2], *so_far)
+        placed = measure(joined, at_risk=f"count_if({at_risk})")
+        release(places)
+        yield from (_wave(placed.rows, first, search) for first in passes[:: search.wave])
+        vectors, count = placed.rows.where(at_risk), placed.figures["at_risk"]
+        if count < 2:
+            return
+        is_whole, at_risk = count <= 2 * search.window * passes.stop, f"risk > {1 - search.recall}D"
+        passes = range(passes.stop, passes.stop + (1 if is_whole else passes.stop))
+
+
+def _wave(placed: DataFrame, first: int, search: ProjectionSearch) -> DataFrame:
+    """The links of the passes from `first` on. A vector goes to one cell for each block that holds partners of it."""
+    block, threshold = search.block, search.threshold
+    return materialize(
+        placed.selectExpr("*", f"inline(slice(places, {first + 1}, {search.wave}))")
+        .selectExpr(
+            "node",
+            "vector",
+            "copies",
+            "pass",
+            "rank",
+            "slice(places.rank, 1, pass + 1) AS ranks",
+            "slice(places.reach, 1, pass + 1) AS reaches",
+            f"rank DIV {block} AS own",
+            f"explode(sequence(since DIV {block}, reach DIV {block})) AS visited",
+        )
+        .selectExpr(
+            "* EXCEPT (own, visited)",
+            "least(own, visited) AS host_block",
+            "greatest(own, visited) AS guest_block",
+            "own <= visited AS is_host",
+            "own >= visited AS is_guest",
         )
+        .repartition(shuffle_tasks(placed.sparkSession), *_CELL)
+        .groupBy(*_CELL)
+        .applyInArrow(lambda cell: cell_links(cell, threshold), "node long, neighbours long, root long")
+        .groupBy("node", "root")
+        .agg(F.sum("neighbours").alias("neighbours"))
+    )
 
-    found = reduce(DataFrame.union, map(wave, range(0, passes, search.wave)))
-    release(placed)
-    return found
 
+def _places(vectors: DataFrame, count: int, passes: range, search: ProjectionSearch, is_whole: bool) -> DataFrame:
+    """Each node's `new_places` and the `new_risk` that they miss a partner.
 
-def _placed_vectors(distinct: Measured, search: ProjectionSearch) -> DataFrame:
-    """Each vector with its `places`: in each `pass` it has a `rank`, and meets the ranks from `since` to `reach`."""
-    passes, seed, window = search.passes(distinct.count), search.seed, search.window
-    keys = distinct.rows.select("node", "digest", "vector").mapInArrow(
+    In each `pass` a node has a `rank`, and meets the ranks from `since` to `reach`.
+    """
+    seed, window = search.seed, count if is_whole else search.window
+    keys = vectors.select("node", "digest", "vector").mapInArrow(
         lambda batches: sort_keys(batches, passes, seed), "node long, digest long, pass int, dimension int, key long"
     )
     ordering = Ordering(["pass"], "key")
     unique_key = "struct(dimension, key, xxhash64(digest, pass) AS tie) AS key"
     ordered = ordering.cut(keys.selectExpr("pass", "node", unique_key))
-    prefix = f"shiftright(key.key, {KEY_BITS - search.run_bits(distinct.count)}) AS prefix"
-    numbered = ordering.running(ordered, "sum", "1L", "rank")
-    ranks = materialize(numbered.selectExpr("pass", "key.dimension", prefix, "node", "rank - 1 AS rank"))
+    numbered, size = ordering.running(ordered, "sum", "1L", "rank"), max(window // SEGMENTS, 1)
+    rank = ["rank - 1 AS rank", f"(rank - 1) DIV {size} AS segment"]
+    ranks = materialize(numbered.selectExpr("pass", "key.dimension", "key.key", "node", *rank))
     release(ordered)
-    long_runs = measure(
-        ranks.groupBy(*_RUN)
-        .agg(F.min("rank").alias("run_start"), F.max("rank").alias("run_end"))
-        .where(f"run_end - run_start > {window}")
-    )
-    since = f"greatest(least(rank - {window}, run_start), 0) AS since"
-    reach = f"least(greatest(rank + {window}, run_end), {distinct.count - 1}) AS reach"
-    placed = materialize(
-        lookup(ranks, broadcast_if_small(long_runs), _RUN)
+
+    ends = ranks.where(f"rank % {size} IN (0, {size - 1}) OR rank = {count - 1}")
+    segments = measure(_surveyed(ends, size, window, search.agreement))
+    since = f"greatest(least(rank - {window}, dense_start), 0) AS since"
+    reach = f"least(greatest(rank + {window}, dense_end), {count - 1}) AS reach"
+    risk = F.lit(0.0) if is_whole else F.product(F.expr(f"1 - coalesce(pow({search.agreement}D, bits), 0)"))
+    places = materialize(
+        lookup(ranks, broadcast_if_small(segments), _SEGMENT)
         .groupBy("node")
-        .agg(F.expr(f"sort_array(collect_list(struct(pass, rank, {since}, {reach}))) AS places"))
-        .join(distinct.rows.select("node", "vector", "copies"), "node")
+        .agg(F.expr(f"sort_array(collect_list(struct(pass, rank, {since}, {reach})))"), risk)
+        .toDF("node", "new_places", "new_risk")
+    )
+    release(ranks, segments.rows)
+    return places
+
+
+def _surveyed(ends: DataFrame, size: int, window: int, agreement: float) -> DataFrame:
+    """Each segment of `size` ranks, with the ranks from `dense_start` to `dense_end` of the dense runs that touch it.
+
+    Its `bits` are the fewest leading hashes such that each of its vectors meets all that agree with it in them.
+    """
+    depths = f"explode(sequence(0, {KEY_BITS - FEW_BITS}, {RUN_STEP})) AS bits"
+    prefixes = ends.selectExpr("*", depths).withColumn("prefix", F.expr(f"shiftright(key, {KEY_BITS} - bits)"))
+    extent = [F.expr("min(first) AS first"), F.expr("max(last) AS last")]
+    few, many = (f"least({more}, {KEY_BITS} - bits)" for more in (FEW_BITS, MANY_BITS))
+    at_threshold = f"sum(n) * (sum(n) - 1) * pow({agreement}D, {{}})".format
+    holds_together = f"sum(n * (n - 1)) >= {at_threshold(few)} AND sum(close_pairs) >= {at_threshold(many)}"
+    runs = (
+        prefixes.selectExpr("*", f"segment * {size} AS first", f"(segment + 1) * {size} - 1 AS last")
+        .withColumn("part", F.expr(f"shiftright(key, {KEY_BITS} - bits - {few})"))
+        .groupBy(*_RUN, "part", F.expr(f"shiftright(key, {KEY_BITS} - bits - {many})"))
+        .agg(*extent, F.expr("double(count(*)) AS n"))
+        .groupBy(*_RUN, "part")
+        .agg(*extent, F.expr("sum(n * (n - 1)) AS close_pairs"), F.expr("sum(n) AS n"))
+        .groupBy(_RUN)
+        .agg(*extent, F.expr(f"max(last) - min(first) > {window} AND {holds_together} AS is_dense"))
+    )
+    met = f"""run.first >= least((segment + 1) * {size} - 1 - {window}, dense_start)
+        AND run.last <= greatest(segment * {size} + {window}, dense_end)"""
+    return (
+        lookup(prefixes, runs, _RUN)
+        .groupBy(*_SEGMENT, "bits")
+        .agg(*extent, F.expr("min(IF(is_dense, first, NULL)) AS start"), F.expr("max(IF(is_dense, last, NULL)) AS end"))
+        .groupBy(_SEGMENT)
+        .agg(F.min("start"), F.max("end"), F.expr("collect_list(struct(bits, first, last))"))
+        .toDF(*_SEGMENT, "dense_start", "dense_end", "runs")
+        .selectExpr("* EXCEPT (runs)", f"array_min(filter(runs, run -> {met}).bits) AS bits")
     )
-    release(ranks)
-    return placed

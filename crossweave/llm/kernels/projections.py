@@ -15,13 +15,13 @@ KEY_BITS = 63
 STRIDE = 128
 
 
-def sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def sort_keys(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
     """For each vector and pass, the signs of its projections on that pass's planes, as the bits of one number."""
     bit_values = 1 << np.arange(KEY_BITS, dtype=np.int64)
     for batch in batches:
         for rows, units in _by_dimension(batch):
             count, dimension = units.shape
-            for number in range(passes):
+            for number in passes:
                 planes = np.random.default_rng([seed, number]).standard_normal((dimension, KEY_BITS))
                 constants = {"pass": np.full(count, number, np.int32), "dimension": np.full(count, dimension, np.int32)}
                 keys = (units @ planes > 0) @ bit_values

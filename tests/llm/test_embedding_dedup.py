@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from crossweave.llm import ProjectionSearch, deduplicate_embeddings, embedding_dedup
+from crossweave.llm import ProjectionSearch, deduplicate_embeddings, embedding_dedup, jobs
 from crossweave.llm.kernels.projections import KEY_BITS
 from tests.compare import assert_rows
-from tests.llm.plain import components
+from tests.llm.plain import components, table
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -34,19 +35,19 @@ def test_a_window_reaches_across_blocks_and_no_further(spark, monkeypatch):
         for batch in batches:
             number = np.rint(batch["vector"].flatten().to_numpy()[1::2]).astype(np.int64)
             constants = {"pass": np.zeros(len(number), np.int32), "dimension": np.full(len(number), 2, np.int32)}
-            yield pa.record_batch({"node": batch["node"], "digest": batch["digest"], **constants, "key": number})
+            keys = number << KEY_BITS - 9
+            yield pa.record_batch({"node": batch["node"], "digest": batch["digest"], **constants, "key": keys})
 
     # Every vector is a run of its own, so that only the window makes pairs meet.
     monkeypatch.setattr(embedding_dedup, "sort_keys", short_runs)
-    monkeypatch.setattr(ProjectionSearch, "run_bits", lambda self, vectors: KEY_BITS)
     monkeypatch.setattr(ProjectionSearch, "passes", lambda self, vectors: 1)
     vectors = spark.createDataFrame([(n, [10_000.0, float(n)]) for n in range(300)], SCHEMA)
-    rows = deduplicate_embeddings(vectors, ProjectionSearch(window=5, block=16)).collect()
+    rows = deduplicate_embeddings(vectors, ProjectionSearch(window=5, block=16, least_recall=0)).collect()
     assert sum(row.n_links for row in rows) == 2 * sum(300 - gap for gap in range(1, 6))
     assert {row.component_id for row in rows} == {0}
 
 
-def test_a_run_longer_than_the_window_is_compared_whole_and_each_pair_counts_once(spark):
+def test_a_dense_run_longer_than_the_window_is_compared_whole_and_each_pair_counts_once(spark):
     # Multiples of one vector differ, but have all their hashes in common.
     vectors = spark.createDataFrame([(n, [n % 300 + 1.0, 0.0]) for n in range(320)], SCHEMA)
     rows = deduplicate_embeddings(vectors, ProjectionSearch(window=5, block=64, wave=6))
@@ -69,6 +70,47 @@ def test_a_dense_group_keeps_its_links_and_the_vectors_at_its_edge(spark):
     assert len(joined) > 100 and np.mean(joined) >= 0.99
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(chance, vectors, cosine):
+    """A random unit vector at the given cosine to each of the unit `vectors`."""
+    aside = chance.normal(size=vectors.shape)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
+
+
+@pytest.mark.parametrize("mutual", [0.5, 0.7])
+def test_vectors_that_share_a_direction_cost_a_falling_share_of_all_pairs(spark, monkeypatch, record_property, mutual):
+    chance, compared, shares, places = np.random.default_rng(9), [], [], embedding_dedup._places
+
+    def counting(*arguments):
+        found = places(*arguments)
+        compared.append(found.selectExpr("inline(new_places)").selectExpr("sum(reach - rank)").first()[0])
+        return found
+
+    monkeypatch.setattr(embedding_dedup, "_places", counting)
+    for count in (2000, 8000):
+        topic = turned(chance, np.tile(np.eye(64)[0], (count - 300, 1)), np.sqrt(mutual))
+        vectors = np.vstack([turned(chance, topic[:300], 0.905), topic]).astype(np.float32)
+        embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(vectors)}))
+        rows = deduplicate_embeddings(embeddings, ProjectionSearch(window=16, wave=32))
+        assert rows.where("vec_id < 300 AND n_links > 0").count() >= 0.97 * 300
+        shares.append(sum(compared) / (count * (count - 1) / 2))
+        compared.clear()
+    record_property("shares", shares)
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.4
+
+
+def test_the_job_finds_the_links_of_a_search_of_all_pairs(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    ids, vectors = zip(*sorted((row["vec_id"], row["embedding"]) for row in table(folder, "embeddings")))
+    near = unit(np.array(vectors)) @ unit(np.array(vectors)).T >= 0.9
+    groups = components(range(len(ids)), lambda a, b: near[a, b])
+    expected = [(ids[n], near[n].sum() - 1, ids[min(groups[n])], n == min(groups[n])) for n in range(len(ids))]
+    assert_rows(jobs.group_similar_embeddings(spark, folder), expected)
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(odd), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.1])]
