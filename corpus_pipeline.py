@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, with any extra ones untouched whatever their names.
+Every stage reads texts of any length whole, carries null ids along, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -11,33 +12,50 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crossweave.llm import clean_documents, deduplicate_lines, drop_near_duplicates, mix_sources, pack_documents
-from crossweave.llm.columns import computed, has_word_sql, restored, set_aside, word_count_sql
+from crossweave.llm.columns import computed, restored, set_aside, word_count_sql
 from crossweave.llm.corpus import read_corpus
 from crossweave.llm.jobs import cycling_weights, with_checksums
 from crossweave.llm.mixing import word_span_sql
+from crossweave.llm.quality import QualityRules
 from crossweave.scratch import distill, release
 
+# A document that loses a greater share of its characters to repeated lines was a near copy.
+MAX_REPEATED_SHARE = 0.5
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules keep, without their failed lines. Null and empty texts go."""
+    """The documents that the quality rules keep, without their failed lines.
+
+    Null and empty texts go. Rows are judged one by one, so repeated ones all stay or all go.
+    """
     return _with_columns_of(docs, clean_documents(_texts(docs)).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that match an earlier one. Only those that lose all their words go."""
-    cleaned = computed(deduplicate_lines(_texts(docs)), stays=f"n_removed = 0 OR {has_word_sql('text')}")
-    return _with_columns_of(docs, cleaned.where("stays"))
+    """The documents without lines that match an earlier one, which is that with the lowest id and line number.
+
+    A remnant goes: a document that loses over half of its characters, or is cut below the quality rules' least
+    number of words. Documents that lose nothing all stay, even null or empty ones. Repeated rows are one document.
+    """
+    cleaned = deduplicate_lines(_texts(docs).selectExpr("*", "length(text) AS full_length"))
+    mostly_left = f"length(text) >= {1 - MAX_REPEATED_SHARE}D * full_length"
+    stays = f"n_removed = 0 OR {mostly_left} AND {word_count_sql('text')} >= {QualityRules.min_words}"
+    return _with_columns_of(docs, computed(cleaned, stays=stays).where("stays"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Texts without words are in no group and all stay."""
+    """One document of each group of near duplicates: that with the lowest id, and one of its repeated rows.
+
+    Null texts and texts without words are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, cut between two words where a quota ends inside it.
 
-    Texts without words add nothing to a mix and go.
+    Null texts and texts without words add nothing to a mix and go. Null is a source of its own, repeated rows
+    are separate documents, and ties go by a seeded hash.
     """
     sized = set_aside(docs, text="text", source="source").selectExpr("*", f"{word_count_sql('text')} AS size")
     spans = mix_sources(sized, cycling_weights(docs)).where("length > 0")
@@ -45,7 +63,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, repeats included, with their token ids and their places in the sequences."""
+    """The pieces of all documents, repeats included, with their token ids and their places in the sequences.
+
+    A null or empty text is only the end id. Ties go by a hash of id and text, and other columns are ignored.
+    """
     return with_checksums(pack_documents(docs))
 
 
