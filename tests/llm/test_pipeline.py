@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crossweave.scratch import materialize
-from tests.llm.plain import ODD_TEXTS, edited, prose, words
+from tests.llm.plain import ODD_TEXTS, documents, edited, prose, words
 from tests.llm.test_packing import ids_of, sequence_sizes
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -51,7 +51,24 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert sum(sequence_sizes(pieces)) == sum(sequence_sizes(corpus_pipeline.run(spark, folder).collect())) == tokens
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[1:]))
-def test_later_stages_take_odd_rows_and_no_rows(spark, folder, stage):
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_a_very_long_text_and_no_rows(spark, folder, stage):
     docs, run = spark.read.parquet(f"{folder}/documents.parquet"), dict(corpus_pipeline.STAGES)[stage]
-    assert run(spark, docs, folder).collect() and not run(spark, docs.limit(0), folder).collect()
+    long = prose(random.Random(21), 100_000) + "."
+    extra = spark.createDataFrame([(1000, long, "en", "b")], SCHEMA)
+    rows = run(spark, materialize(docs.unionByName(extra, allowMissingColumns=True)), folder).collect()
+    own = [row for row in rows if row.doc_id == 1000]
+    assert 0 < len(own) < len(rows) and not run(spark, docs.limit(0), folder).collect()
+    if stage == "packing":
+        assert sum(row.length for row in own) == len(ids_of(long))
+    else:
+        assert all(row.text in long if stage == "mix_sources" else row.text == long for row in own)
+
+
+def test_remnants_of_line_deduplication_go(spark):
+    chance = random.Random(22)
+    shared, footer = prose(chance, 60), prose(chance, 5)
+    texts = [f"{shared}\n{footer}", f"{shared}\n{prose(chance, 30)}", f"{prose(chance, 18)}\n{footer}"]
+    texts += [f"{prose(chance, 30)}\n{footer}", prose(chance, 3)]
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, enumerate(texts)), "")
+    assert sorted((row.doc_id, len(words(row.text))) for row in kept.collect()) == [(0, 65), (3, 30), (4, 3)]
