@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.llm.columns import digest_sql, restored, set_aside
-from crossweave.llm.kernels.projections import KEY_BITS, cell_links, sort_keys
+from crossweave.llm.kernels.projections import KEY_BITS, cell_links, miss_risks, sort_keys
 from crossweave.llm.union_find import find_roots, with_root
 from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.ordered import Ordering
@@ -135,18 +135,24 @@ def _links(distinct: Measured, search: ProjectionSearch) -> Iterator[DataFrame]:
     passes, is_whole = range(search.passes(count)), count <= search.window + 1
     while True:
         places = _places(vectors, count, passes, search, is_whole)
-        so_far = ["concat(places, new_places) AS places", "risk * new_risk AS risk"]
-        joined = vectors.join(places, "node").selectExpr(*vectors.columns[:-2], *so_far)
-        placed = measure(joined, at_risk=f"count_if({at_risk})")
+        placed = measure(_with_places(vectors, places, passes, search), at_risk=f"count_if({at_risk})")
         release(places)
         yield from (_wave(placed.rows, first, search) for first in passes[:: search.wave])
         vectors, count = placed.rows.where(at_risk), placed.figures["at_risk"]
-        if count < 2:
+        if is_whole or count < 2:
             return
         is_whole, at_risk = count <= 2 * search.window * passes.stop, f"risk > {1 - search.recall}D"
         passes = range(passes.stop, passes.stop + (1 if is_whole else passes.stop))
 
 
+def _with_places(vectors: DataFrame, places: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
+    """`vectors` with their `places` and their `risk` after further `passes`."""
+    seed, threshold = search.seed, search.threshold
+    risks = F.arrow_udf(lambda vectors, depths: miss_risks(vectors, depths, passes, seed, threshold), "double")
+    so_far = {"places": F.concat("places", "new_places"), "risk": F.col("risk") * risks("vector", "depths")}
+    return vectors.join(places, "node").withColumns(so_far).select(vectors.columns)
+
+
 def _wave(placed: DataFrame, first: int, search: ProjectionSearch) -> DataFrame:
     """The links of the passes from `first` on. A vector goes to one cell for each block that holds partners of it."""
     block, threshold = search.block, search.threshold
@@ -179,7 +185,7 @@ def _wave(placed: DataFrame, first: int, search: ProjectionSearch) -> DataFrame:
 
 
 def _places(vectors: DataFrame, count: int, passes: range, search: ProjectionSearch, is_whole: bool) -> DataFrame:
-    """Each node's `new_places` and the `new_risk` that they miss a partner.
+    """Each node's `new_places`, and its `depths`: how many leading hashes a partner must share to be sure to meet it.
 
     In each `pass` a node has a `rank`, and meets the ranks from `since` to `reach`.
     """
@@ -199,12 +205,11 @@ def _places(vectors: DataFrame, count: int, passes: range, search: ProjectionSea
     segments = measure(_surveyed(ends, size, window, search.agreement))
     since = f"greatest(least(rank - {window}, dense_start), 0) AS since"
     reach = f"least(greatest(rank + {window}, dense_end), {count - 1}) AS reach"
-    risk = F.lit(0.0) if is_whole else F.product(F.expr(f"1 - coalesce(pow({search.agreement}D, bits), 0)"))
     places = materialize(
         lookup(ranks, broadcast_if_small(segments), _SEGMENT)
         .groupBy("node")
-        .agg(F.expr(f"sort_array(collect_list(struct(pass, rank, {since}, {reach})))"), risk)
-        .toDF("node", "new_places", "new_risk")
+        .agg(F.expr(f"sort_array(collect_list(struct(struct(pass, rank, {since}, {reach}) AS place, bits))) AS found"))
+        .selectExpr("node", "found.place AS new_places", "found.bits AS depths")
     )
     release(ranks, segments.rows)
     return places
@@ -220,6 +225,8 @@ def _surveyed(ends: DataFrame, size: int, window: int, agreement: float) -> Data
     extent = [F.expr("min(first) AS first"), F.expr("max(last) AS last")]
     few, many = (f"least({more}, {KEY_BITS} - bits)" for more in (FEW_BITS, MANY_BITS))
     at_threshold = f"sum(n) * (sum(n) - 1) * pow({agreement}D, {{}})".format
+    # At the end of the key nothing is left to split a run by, so every vector has some depth.
+    is_last = f"bits + {RUN_STEP} > {KEY_BITS - FEW_BITS}"
     holds_together = f"sum(n * (n - 1)) >= {at_threshold(few)} AND sum(close_pairs) >= {at_threshold(many)}"
     runs = (
         prefixes.selectExpr("*", f"segment * {size} AS first", f"(segment + 1) * {size} - 1 AS last")
@@ -229,7 +236,7 @@ def _surveyed(ends: DataFrame, size: int, window: int, agreement: float) -> Data
         .groupBy(*_RUN, "part")
         .agg(*extent, F.expr("sum(n * (n - 1)) AS close_pairs"), F.expr("sum(n) AS n"))
         .groupBy(_RUN)
-        .agg(*extent, F.expr(f"max(last) - min(first) > {window} AND {holds_together} AS is_dense"))
+        .agg(*extent, F.expr(f"max(last) - min(first) > {window} AND {holds_together} OR {is_last} AS is_dense"))
     )
     met = f"""run.first >= least((segment + 1) * {size} - 1 - {window}, dense_start)
         AND run.last <= greatest(segment * {size} + {window}, dense_end)"""

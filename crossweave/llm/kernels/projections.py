@@ -22,12 +22,26 @@ def sort_keys(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> It
         for rows, units in _by_dimension(batch):
             count, dimension = units.shape
             for number in passes:
-                planes = np.random.default_rng([seed, number]).standard_normal((dimension, KEY_BITS))
                 constants = {"pass": np.full(count, number, np.int32), "dimension": np.full(count, dimension, np.int32)}
-                keys = (units @ planes > 0) @ bit_values
+                keys = (_projections(units, number, seed) > 0) @ bit_values
                 yield pa.record_batch({"node": rows["node"], "digest": rows["digest"], **constants, "key": keys})
 
 
+def miss_risks(vectors: pa.Array, depths: pa.Array, passes: range, seed: int, threshold: float) -> pa.Array:
+    """For each vector, the probability that a partner at the threshold differs from it in every one of `passes`.
+
+    A pass counts as many leading hashes as `depths` says. The nearer a vector lies to a plane, the likelier a
+    partner is on its other side: the odds of agreeing are the normal distribution function of the distance.
+    """
+    risks = np.ones(len(vectors))
+    for rows, units in _by_dimension(pa.record_batch({"vector": vectors, "depths": depths, "at": range(len(risks))})):
+        for number, depth in zip(passes, rows["depths"].flatten().to_numpy().reshape(len(units), -1).T):
+            distances = np.abs(_projections(units, number, seed))[:, ::-1] * threshold / np.sqrt(1 - threshold**2)
+            agrees = 0.5 + 0.5 * np.tanh(0.7979 * distances * (1 + 0.0447 * distances * distances))
+            risks[rows["at"].to_numpy()] *= 1 - agrees.prod(axis=1, where=np.arange(KEY_BITS) < depth[:, None])
+    return pa.array(risks)
+
+
 def cell_links(cell: pa.Table, threshold: float) -> pa.Table:
     """Each `node` with links in a cell, the number of its `neighbours` there, and the `root` that they lead to.
 
@@ -78,6 +92,11 @@ def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _projections(units: np.ndarray, number: int, seed: int) -> np.ndarray:
+    """The signed distances from the planes of one pass. The last plane gives the leading hash."""
+    return units @ np.random.default_rng([seed, number]).standard_normal((units.shape[1], KEY_BITS))
+
+
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length, with their unit vectors in double precision."""
     lengths = pc.list_value_length(batch["vector"])
