@@ -22,9 +22,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One linkage compiles more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Jobs of many steps should free the broadcasts and shuffle files of the earlier ones.
+    # Jobs of many steps should free the broadcasts of the earlier ones.
     CLEANING_INTERVAL: "5min",
-    SHUFFLE_CLEANUP: "true",
 }
 
 # In local mode one JVM does everything. A small, fixed young generation and small memory pages let
