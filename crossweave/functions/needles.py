@@ -53,13 +53,17 @@ _LIKE_LENGTH = ("2 * _length DIV 3", "3 * _length DIV 2")
 
 # For the shared words to nearly make up a name, its other words must fit into its slack. So a word
 # that is too long for that must be shared. Without such a word, one of the longest words must be,
-# taking just enough of them to outweigh the slack.
-_TELLING_WORDS = """IF(exists(_words, word -> length(word) >= _slack),
+# taking just enough of them to outweigh the slack. In a long name even every third of them does,
+# so that a partner must hold all three words of some trio, which hardly happens by chance.
+_ENOUGH = "int(_slack * size(_words) DIV length(_word_set)) + 1"
+_TELLING_WORDS = f"""IF(exists(_words, word -> length(word) >= _slack),
     array(transform(filter(_words, word -> length(word) >= _slack), word -> ' ' || word || ' ')),
     transform(
-        slice(array_sort(_words, (a, b) -> length(b) - length(a)),
-              1, int(_slack * size(_words) DIV length(_word_set)) + 1),
-        word -> array(' ' || word || ' ')))"""
+        array(transform(array_sort(_words, (a, b) -> length(b) - length(a)), word -> ' ' || word || ' ')),
+        padded -> IF(
+            aggregate(sequence(1, {_ENOUGH}), 0, (total, k) -> total + length(get(padded, 3 * k - 1)) - 1) > _slack,
+            transform(sequence(1, {_ENOUGH}), k -> slice(padded, 3 * k - 2, 3)),
+            transform(slice(padded, 1, {_ENOUGH}), word -> array(word))))[0])"""
 
 
 def _contained(ratios: LeastRatios) -> Iterator[str]:

@@ -4,6 +4,7 @@ The edits that a cutoff allows can spoil only so many of a name's grams (short r
 larger choice of its grams, a partner holds all but that many. Each name chooses those that are rarest on the
 other side, and some more than the least it needs, so that a pair must share several to be listed (Wang et
 al., "Can we beat the prefix filtering?", 2012). Frequent grams, such as those of stock phrases, meet nothing.
+Single rare ones still meet by chance, so the join costs the products of their frequencies.
 """
 
 from __future__ import annotations

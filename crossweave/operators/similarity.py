@@ -44,6 +44,8 @@ REACHES = (2, 4, 8)
 
 # The size of a signature or a needle in a join, less its text.
 _ROW_BYTES = 56
+# How many of a needle's parts are looked for in a text before the pair is listed.
+_CHECKED_PARTS = 3
 
 
 def similar_pairs(
@@ -128,7 +130,7 @@ class NameIndex:
             "_needle.shortest",
             "_needle.longest",
             "_needle.ceiling",
-            "get(_needle.parts, 0) AS first_part",
+            *(f"coalesce(get(_needle.parts, {at}), '') AS part{at}" for at in range(_CHECKED_PARTS)),
             *(["_part AS index_part"] if per else []),
         )
         self._needles = Needles(needles, self._names.count, self._names.figures["needle_bytes"])
@@ -227,13 +229,15 @@ class NameIndex:
         texts = partners._names.rows.where(f"_floor <= {WORD_WEIGHT}").selectExpr(
             "_block", "' ' || _clean || ' ' AS _text", f"_row AS {partners._side}_row", "_length", "_floor"
         )
-        verify = "_length BETWEEN shortest AND longest AND ceiling >= _floor AND contains(_text, first_part)"
+        holds = " AND ".join(f"contains(_text, part{at})" for at in range(_CHECKED_PARTS))
+        verify = f"_length BETWEEN shortest AND longest AND ceiling >= _floor AND {holds}"
         held = self._needles.found_in(Texts(texts, f"{partners._side}_row", partners._names.count), verify)
         return held.select("left_row", "right_row")
 
     def _long_and_close_to(self, right: NameIndex) -> DataFrame:
         sides = (index._names.rows.where(index._is_long) for index in (self, right))
-        return long_candidates(*sides, self._ratios, self._names.figures["long_characters"])
+        # Stored now, its many small steps run beside the other searches.
+        return materialize(long_candidates(*sides, self._ratios, self._names.figures["long_characters"]))
 
 
 def part_sql(column: str | None) -> str:

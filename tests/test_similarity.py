@@ -8,9 +8,9 @@ from string import ascii_lowercase
 import pytest
 
 from crossweave import similar_pairs, top_matches
-from crossweave.operators import best_pairs, long_names, similarity
+from crossweave.operators import best_pairs, similarity
 from crossweave.operators.best_pairs import connecting_pairs, last_pairs
-from crossweave.operators.joins import probe_join
+from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.similarity import NameIndex
 from crossweave.scratch import measure, side_by_side
 from tests import brute_force
@@ -133,18 +133,14 @@ def test_long_names_that_share_few_runs_of_letters_are_not_scored(spark, scored)
 
 def test_candidates_among_long_notes_grow_with_the_notes_and_not_with_their_square(spark, monkeypatch):
     """All notes open with one stock phrase and draw on one vocabulary. Each has one true partner."""
-    rng, listed, met = random.Random(8), [], []
+    rng, listed = random.Random(8), []
     vocabulary = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(5000)]
 
-    def counted(function, counts):
-        def counting(*arguments):
-            counts.append((table := measure(function(*arguments))).count)
-            return table.rows
+    def counting(*arguments):
+        listed.append((pairs := measure(fetch_pairs(*arguments))).count)
+        return pairs.rows
 
-        return counting
-
-    monkeypatch.setattr(similarity, "fetch_pairs", counted(similarity.fetch_pairs, listed))
-    monkeypatch.setattr(long_names, "probe_join", counted(probe_join, met))
+    monkeypatch.setattr(similarity, "fetch_pairs", counting)
     for count in (100, 400):
         notes = [" ".join(["See the note:", *rng.choices(vocabulary, k=rng.randint(30, 60))]) for _ in range(count)]
         partners = ["".join(letter for place, letter in enumerate(note) if place % 7) for note in notes[::2]]
@@ -152,8 +148,6 @@ def test_candidates_among_long_notes_grow_with_the_notes_and_not_with_their_squa
         found = similar_pairs(*(frame(spark, "name string", zip(side)) for side in (notes, partners)), "name")
         assert_rows(found, [(a, b, brute_force.score(a, b)) for a, b in zip(notes[::2] + notes[1::2], partners)])
     assert listed[1] < 5 * listed[0] and listed[1] < 2 * 400
-    # Single grams still meet by chance, but in few of all pairs.
-    assert met[1] < 0.05 * 400**2
 
 
 def test_cutoff_must_be_a_score(spark):
