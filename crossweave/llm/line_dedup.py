@@ -30,6 +30,8 @@ SECTORS, SECTOR_BITS = 64, 24
 # How many sectors apart a band's functions start. On a short line, one shingle owns a wide arc of the ring. Bands
 # that each keep to their own two fifths of it are not all spoiled by that one, and still draw on several.
 SECTOR_STEP = 9
+# Ordering one shingle by its frequency costs at least as much as trying so many pairs by their bitmaps.
+PAIRS_PER_SHINGLE = 4
 # Lines of each side that are compared in one cell of a crowded bucket.
 CELL_LINES = 256
 # Size of the bitmap that rules out most pairs in such a bucket before they are verified.
@@ -181,13 +183,13 @@ def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) ->
 def _without_crowds(members: DataFrame, roots: Measured, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The undecided `members`, with each crowded bucket replaced by the buckets of its lines' prefixes.
 
-    A bucket is crowded if it has more outsiders than they have characters each, so that its pairs outnumber
-    its shingles. Of two members of a bucket, one must be `leading`, and each has `skipped` rarer shingles.
+    A bucket is crowded if trying its pairs would cost more than ordering its shingles. So either way, the work
+    grows with the text. Of two members of a bucket, one must be `leading`, and each has `skipped` rarer shingles.
     """
     plain = members.selectExpr("*", "0 AS skipped", "true AS leading")
     outsiders = members.where("outsider").groupBy("bucket").agg(F.expr("count(*) AS n"), F.expr("min(node) AS node"))
-    suspects = outsiders.where(f"n > {matching.shingle}").join(texts, "node")
-    crowded = measure(suspects.where("n > length(line)").select("bucket"))
+    suspects = outsiders.where(f"n > {PAIRS_PER_SHINGLE * matching.shingle}").join(texts, "node")
+    crowded = measure(suspects.where(f"n > {PAIRS_PER_SHINGLE} * length(line)").select("bucket"))
     if not crowded.count:
         return plain
 
@@ -231,7 +233,7 @@ def _hopeful_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
     # A pair is tried from one side, and in the first band that it shares.
     due = f"{ACROSS_COMPONENTS} AND NOT arrays_overlap(earlier_buckets, other_earlier_buckets)"
     allowed = f"(n_shingles + other_n_shingles) * {(1 - matching.threshold) / (1 + matching.threshold)}D + 0.01"
-    differing = " + ".join(f"bit_count(get(bitmap, {at}) ^ get(other_bitmap, {at}))" for at in range(BITMAP_WORDS))
+    differing = "aggregate(zip_with(bitmap, other_bitmap, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
     hopeful = f"CASE WHEN {due} AND skipped + other_skipped <= {allowed} THEN {differing} <= {allowed} END"
     return pairs.where(hopeful).select("node", "other_node")
 
