@@ -44,10 +44,6 @@ def digest_sql(value: str) -> list[str]:
     return [f"xxhash64({value}) AS digest", f"xxhash64(1, {value}) AS digest2"]
 
 
-def literal_sql(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def any_phrase(phrases: Sequence[str]) -> str:
     """A regular expression for any of `phrases`, taken literally."""
     escaped = ("".join(c if c.isalnum() else f"\\{c}" for c in phrase) for phrase in phrases)

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crossweave.llm.columns import bound_sql, computed, literal_sql, plain_text_sql, restored, set_aside
+from crossweave.functions.sql import literal
+from crossweave.llm.columns import bound_sql, computed, plain_text_sql, restored, set_aside
 from crossweave.llm.pii_labelers import Detector, standard_detectors
 from crossweave.llm.weak_labels import estimate_reliabilities, fit_classifier, posteriors
 
@@ -94,7 +95,7 @@ def find_personal_data(
     rows = computed(rows, found=f"sort_array(concat({', '.join(accepted)}))")
     uncovered = "filter(found, (span, i) -> NOT span.doubtful OR i = 0 OR found[i - 1].end < span.end)"
     by_kind = f"sort_array(transform({uncovered}, span -> struct(span.rank, span.start, span.end, span AS span)))"
-    fields = f"""array({", ".join(map(literal_sql, kinds))})[span.rank] AS kind, span.start AS start,
+    fields = f"""array({", ".join(map(literal, kinds))})[span.rank] AS kind, span.start AS start,
         span.end AS end, span.score AS score, NOT span.doubtful AS certain"""
     return restored(rows, {"spans": f"transform({by_kind}.span, span -> struct({fields}))"})
 
@@ -118,7 +119,7 @@ def _with_candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFram
     rows = computed(rows, has_digit="text RLIKE '[0-9]'")
     matches, gaps, candidates = {}, {}, {}
     for number, detector in enumerate(detectors):
-        pattern = literal_sql(detector.pattern)
+        pattern = literal(detector.pattern)
         matches[f"matches{number}"] = f"IF({detector.worth_trying}, regexp_extract_all(text, {pattern}, 0), array())"
         gaps[f"gaps{number}"] = f"IF(size(matches{number}) > 0, split(text, {pattern}), NULL)"
         candidates[f"candidates{number}"] = _candidates_sql(detector, number)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from crossweave.llm.columns import any_phrase, bound_sql, literal_sql
+from crossweave.functions.sql import literal
+from crossweave.llm.columns import any_phrase, bound_sql
 
 FOR, AGAINST = 1, -1
 # With the traits that the classifier adds, this bounds the histogram of a detector's evidence.
@@ -257,4 +258,4 @@ def _people(gazetteer: Gazetteer) -> tuple[Detector, ...]:
 
 
 def _matches(text: str, pattern: str) -> str:
-    return f"{text} RLIKE {literal_sql(pattern)}"
+    return f"{text} RLIKE {literal(pattern)}"

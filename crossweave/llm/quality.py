@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from crossweave.functions.sql import literal
 from crossweave.llm.columns import (
     WORD,
     any_phrase,
@@ -16,7 +17,6 @@ from crossweave.llm.columns import (
     computed,
     has_word_sql,
     lines_sql,
-    literal_sql,
     restored,
     set_aside,
     words_sql,
@@ -119,7 +119,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
             text: "IF(text IS NULL, NULL, concat_ws('\\n', filter(lines, (line, i) -> faults[i] IS NULL)))",
             "n_words": "n_words",
             "word_chars": "word_chars",
-            "n_symbols": f"bigint(regexp_count(coalesce(text, ''), {literal_sql(_one_of(SYMBOLS))}))",
+            "n_symbols": f"bigint(regexp_count(coalesce(text, ''), {literal(_one_of(SYMBOLS))}))",
             "n_dup_lines": "bigint(size(filled) - size(array_distinct(filled)))",
             "n_repeat_words": "n_repeat_words",
             "base_failed": "base_failed",
@@ -133,28 +133,28 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
 def _line_fault_sql(rules: QualityRules) -> str:
     """SQL for the name of the rule that `line` fails, or null."""
     end, closer = _one_of(SENTENCE_ENDS), _one_of(CLOSERS)
-    separators = f"regexp_count(line, {literal_sql(rf' {any_phrase(MENU_SEPARATORS)}(?= |$)')})"
-    noise = f"regexp_count(line, {literal_sql(_one_of(SYMBOLS) + '|[!?]{2,}')})"
+    separators = f"regexp_count(line, {literal(rf' {any_phrase(MENU_SEPARATORS)}(?= |$)')})"
+    noise = f"regexp_count(line, {literal(_one_of(SYMBOLS) + '|[!?]{2,}')})"
     verdict = f"""CASE
         WHEN n = 0 THEN NULL
-        WHEN line RLIKE {literal_sql(rf'(?iu)^\s*{any_phrase(rules.menu_entries)}\s*$')}
+        WHEN line RLIKE {literal(rf'(?iu)^\s*{any_phrase(rules.menu_entries)}\s*$')}
             OR {separators} >= greatest(2, {rules.max_separator_share}D * n) THEN 'navigation'
         WHEN n <= {rules.max_boilerplate_words} AND ({_is_boilerplate_sql(rules)}) THEN 'boilerplate'
         WHEN {noise} > {rules.max_noise_per_word}D * n THEN 'punctuation'
-        WHEN n >= {rules.min_prose_words} AND line RLIKE {literal_sql(rf'{end}{closer}*+\s')} THEN NULL
-        WHEN line NOT RLIKE {literal_sql(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
+        WHEN n >= {rules.min_prose_words} AND line RLIKE {literal(rf'{end}{closer}*+\s')} THEN NULL
+        WHEN line NOT RLIKE {literal(rf'{end}{closer}*+\s*+$')} THEN 'punctuation'
     END"""
     return bound_sql("n", f"regexp_count(line, r'{WORD}')", verdict)
 
 
 def _is_boilerplate_sql(rules: QualityRules) -> str:
     def mostly(pattern: str) -> str:
-        rest = f"length(regexp_replace(line, {literal_sql(pattern)}, ''))"
+        rest = f"length(regexp_replace(line, {literal(pattern)}, ''))"
         return f"length(line) - {rest} > {rules.max_shape_share}D * length(line)"
 
     shapes = (rf"(?iu)(?<!\w){any_phrase(rules.boilerplate_phrases)}", COPYRIGHT, STAMP)
     shares = " OR ".join(map(mostly, (ADDRESS, "[0-9]++", r"\p{Lu}++")))
-    tests = [f"line RLIKE {literal_sql(shape)}" for shape in shapes]
+    tests = [f"line RLIKE {literal(shape)}" for shape in shapes]
     return " OR ".join([*tests, f"length(line) >= {rules.min_shaped_chars} AND ({shares})"])
 
 
