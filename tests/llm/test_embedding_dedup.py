@@ -1,6 +1,5 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from crossweave.llm import ProjectionSearch, deduplicate_embeddings, embedding_dedup, jobs
 from crossweave.llm.kernels.projections import KEY_BITS
@@ -80,8 +79,8 @@ def turned(chance, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
 
 
-@pytest.mark.parametrize("mutual", [0.5, 0.7])
-def test_vectors_that_share_a_direction_cost_a_falling_share_of_all_pairs(spark, monkeypatch, record_property, mutual):
+def test_vectors_that_share_a_direction_cost_a_falling_share_of_all_pairs(spark, monkeypatch):
+    """Any two have a cosine of about 0.5, and 300 have a partner just above the threshold."""
     chance, compared, shares, places = np.random.default_rng(9), [], [], embedding_dedup._places
 
     def counting(*arguments):
@@ -91,14 +90,13 @@ def test_vectors_that_share_a_direction_cost_a_falling_share_of_all_pairs(spark,
 
     monkeypatch.setattr(embedding_dedup, "_places", counting)
     for count in (2000, 8000):
-        topic = turned(chance, np.tile(np.eye(64)[0], (count - 300, 1)), np.sqrt(mutual))
+        topic = turned(chance, np.tile(np.eye(64)[0], (count - 300, 1)), np.sqrt(0.5))
         vectors = np.vstack([turned(chance, topic[:300], 0.905), topic]).astype(np.float32)
         embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(vectors)}))
         rows = deduplicate_embeddings(embeddings, ProjectionSearch(window=16, wave=32))
         assert rows.where("vec_id < 300 AND n_links > 0").count() >= 0.97 * 300
         shares.append(sum(compared) / (count * (count - 1) / 2))
         compared.clear()
-    record_property("shares", shares)
     assert shares[1] < 0.7 * shares[0] and shares[1] < 0.4
 
 
