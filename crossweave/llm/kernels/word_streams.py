@@ -59,7 +59,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END_WORD], "count": [batch.num_rows]})
 
 
-def train_copies(batches: Iterator[pa.RecordBatch], weights: Weights, classes: WordClasses, window: int, rate: float):
+def train_copies(batches: Iterator[pa.RecordBatch], classes: WordClasses, weights: Weights, window: int, rate: float):
     """Train a copy of `weights` on each `shard` of a partition that is sorted by it, and give the sum of the copies."""
 
     def stream(texts: pa.Array) -> np.ndarray:
@@ -88,8 +88,8 @@ def add_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def score_texts(
     batches: Iterator[pa.RecordBatch],
-    weights: Weights,
     classes: WordClasses,
+    weights: Weights,
     token_masses: np.ndarray,
     words: pa.Array,
     counts: np.ndarray,

@@ -129,12 +129,13 @@ def score_documents(
     empty and so one token. Rows are scored one by one, whatever their ids and however often they
     repeat, and an empty table gives no rows. Kept columns named like the results are replaced.
     """
-    network = (model.weights, model.classes, model.token_masses)
-    shipped = docs.sparkSession.sparkContext.broadcast((*network, model.frequent_words, model.frequent_counts))
+    # A broadcast cannot carry the library's own types to executors that lack it; a task's function can.
+    tables, classes = (model.weights, model.token_masses, model.frequent_words, model.frequent_counts), model.classes
+    shipped = docs.sparkSession.sparkContext.broadcast(tables)
     kept = ", ".join(aside(set_aside(docs.select(*map(quoted, keep)))))
     rows = set_aside(docs, text=text).selectExpr(f"struct({kept}) AS kept", f"{plain_text_sql('text')} AS text")
     schema = StructType([rows.schema["kept"], *StructType.fromDDL(_SUMS)])
-    sums = rows.mapInArrow(lambda batches: score_texts(batches, *shipped.value), schema)
+    sums = rows.mapInArrow(lambda batches: score_texts(batches, classes, *shipped.value), schema)
     sums = materialize(sums.selectExpr("kept.*", "* EXCEPT (kept)", "monotonically_increasing_id() AS serial"))
     shipped.destroy()
     # Summed as whole multiples of a small unit, the logarithms give the same total in any order.
@@ -185,10 +186,10 @@ def _trained(texts: DataFrame, shards: int, weights: Weights, classes: WordClass
 
 def _averaged(texts: DataFrame, shards: int, weights: Weights, classes: WordClasses, training: Training) -> Weights:
     """One round: the mean of the copies that are trained on consecutive `shards`, added up in a tree of tasks."""
-    shipped = texts.sparkSession.sparkContext.broadcast((weights, classes, training.window, training.rate))
+    shipped = texts.sparkSession.sparkContext.broadcast((weights, training.window, training.rate))
     tasks = min(shards, max(4 * shuffle_tasks(texts.sparkSession), math.ceil(shards / FAN_IN)))
     dealt = texts.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "draw", "text")
-    sums = dealt.drop("draw").mapInArrow(lambda batches: train_copies(batches, *shipped.value), UPDATE_SCHEMA)
+    sums = dealt.drop("draw").mapInArrow(lambda batches: train_copies(batches, classes, *shipped.value), UPDATE_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         grouped = sums.withColumn("group", F.spark_partition_id() % tasks).repartitionById(tasks, "group")
