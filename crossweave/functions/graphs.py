@@ -11,9 +11,9 @@ ship_with_tasks(__name__)
 
 
 def stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Replace edges `(a, b)` by one edge from each node to the lowest node it is connected to.
+    """Each `node` of the edges `(a, b)` with its `centre`, the lowest node that it is connected to.
 
-    Takes about `limit` edges at a time. What is connected stays connected, with fewer edges.
+    Takes about `limit` edges at a time, and a node gets a centre from each such part that it is in.
     """
     held, count = [], 0
     for batch in batches:
@@ -36,5 +36,4 @@ def _star_edges(edges: np.ndarray) -> pa.RecordBatch:
             root = higher
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    moved = root != np.arange(len(nodes))
-    return pa.record_batch({"a": nodes[moved], "b": nodes[root[moved]]})
+    return pa.record_batch({"node": nodes, "centre": nodes[root]})

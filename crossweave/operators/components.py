@@ -13,42 +13,41 @@ from crossweave.operators.joins import lookup
 from crossweave.scratch import materialize, measure, release, task_count
 from crossweave.settings import task_rows
 
+# Fewer edges than this take less time than starting another task for them.
+LEAST_TASK_EDGES = 50_000
+
 
 class Components:
     """The components of the graph whose edges are the two bigint columns of `edges`.
 
-    Each partition first reduces its edges to stars. While more edges remain than one task may
-    hold, every node then merges into its neighbour of lowest random priority, which shrinks the
-    graph by a constant factor each time (Łącki et al., "Connected components at scale via local
-    contractions", 2018). A node with very many neighbours costs one partial aggregate per task.
+    Each task reduces its own edges to stars. A node that lies in several stars ties their centres to the one
+    of lowest random priority, and only those ties are the next round's graph, so that it shrinks by a constant
+    factor (after Łącki et al., "Connected components at scale via local contractions", 2018). The rounds end
+    when no stars touch. A node with very many neighbours costs one row per task.
     """
 
     def __init__(self, edges: DataFrame):
-        spark = edges.sparkSession
+        spark, graph, rounds, spent = edges.sparkSession, edges.toDF("a", "b"), [], []
         limit = task_rows(spark)
-
-        def as_stars(graph: DataFrame) -> DataFrame:
-            return graph.mapInArrow(partial(stars, limit=limit), "a long, b long")
-
-        graph = measure(as_stars(edges.toDF("a", "b")))
-        merges = []
-        while graph.count > limit:
-            merged_into = materialize(
-                graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-                .groupBy("node")
-                .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS label"))
-            )
-            merges.append(merged_into)
-            contracted = _relabel(_relabel(graph.rows, "a", merged_into), "b", merged_into).where("a != b")
-            tasks = task_count(spark, graph.count, least=limit, most=limit)
-            graph, spent = measure(as_stars(contracted.distinct().repartitionByRange(tasks, "b", "a"))), graph
-            release(spent.rows)
-
-        labels = materialize(as_stars(graph.rows.coalesce(1)))
-        release(graph.rows)
-        for merged_into in reversed(merges):
-            labels, spent = materialize(_relabel(merged_into, "label", labels)), labels
-            release(spent, merged_into)
+        while True:
+            members = materialize(graph.mapInArrow(partial(stars, limit=limit), "node long, centre long"))
+            release(*spent)
+            label = F.expr(f"min_by(centre, xxhash64(centre, {len(rounds)})) AS label")
+            n_ties = F.expr("IF(min(centre) = max(centre), 0, count(*) - 1) AS ties")
+            nodes = measure(members.groupBy("node").agg(label, n_ties), ties="coalesce(sum(ties), 0)")
+            if not nodes.figures["ties"]:
+                break
+            rounds.append(nodes.rows)
+            shared = lookup(members, nodes.rows.where("ties > 0"), ["node"], "inner")
+            ties = shared.where("centre != label").selectExpr("centre AS a", "label AS b").distinct()
+            tasks = task_count(spark, nodes.figures["ties"], least=LEAST_TASK_EDGES, most=limit)
+            graph, spent = ties.repartitionByRange(tasks, "b", "a"), [members]
+
+        release(members)
+        labels = nodes.rows
+        for earlier in reversed(rounds):
+            labels, later = materialize(_relabel(earlier.drop("ties"), "label", labels)), labels
+            release(earlier, later)
         self._labels = labels
 
     def release(self) -> None:
@@ -86,5 +85,5 @@ def in_bundles(rows: DataFrame, size: int) -> GroupedData:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = lookup(rows, labels.toDF(column, "_label"), [column])
+    joined = lookup(rows, labels.select("node", "label").toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
