@@ -1,8 +1,10 @@
 """Closest-first matching within the connected groups of rows that Spark has sent to one task."""
 
 import heapq
+import math
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 
@@ -38,6 +40,41 @@ def match_greedily(facts: pa.Table) -> pa.Table:
     return pa.table([[pair[index] for pair in pairs] for index in range(3)], schema=schema)
 
 
+def match_in_stretch(facts: pa.Table) -> pa.Table:
+    """The pairs that are accepted whatever lies outside, given all rows whose numbers lie in some stretch."""
+    numbers = {LEFT: {}, RIGHT: {}, ALLOWED: {}}
+    for kind, pos, number in zip(*(facts[name].to_pylist() for name in ("kind", "pos", "number"))):
+        numbers[kind][pos] = number
+    accepted, sides = match_greedily(facts), [numbers[LEFT], numbers[RIGHT]]
+    pairs = list(zip(*(column.to_pylist() for column in accepted.columns)))
+    mirrored = [{pos: -number for pos, number in side.items()} for side in sides]
+    safe = map(all, zip(_safe_from_below(sides, pairs), _safe_from_below(mirrored, pairs)))
+    return accepted.filter(pa.array(list(safe), pa.bool_()))
+
+
+def _safe_from_below(sides: list[dict[int, float]], pairs: list[tuple[int, int, float]]) -> Iterator[bool]:
+    """For each of the `pairs`, which come by gap, whether no rows below the stretch could change it.
+
+    Doubt spreads upwards as the gap grows: a row that is still free is in doubt once a doubtful row of the
+    other side is within that gap. Each side's front is the highest number in doubt.
+    """
+    waiting = []
+    for side, numbers in enumerate(sides):
+        gaps = {pair[side]: pair[2] for pair in pairs}
+        waiting.append(sorted(((number, gaps.get(pos, math.inf)) for pos, number in numbers.items()), reverse=True))
+    fronts = [math.nextafter(min(rows[-1][0] for rows in waiting if rows), -math.inf)] * 2
+    for left, right, gap in pairs:
+        before = None
+        while fronts != before:
+            before = fronts.copy()
+            for side, rows in enumerate(waiting):
+                while rows and (rows[-1][1] < gap or rows[-1][0] - fronts[1 - side] <= gap):
+                    number, free_until = rows.pop()
+                    if free_until >= gap:
+                        fronts[side] = number
+        yield sides[LEFT][left] > fronts[LEFT] and sides[RIGHT][right] > fronts[RIGHT]
+
+
 def _queues(rows) -> dict[int, dict[float, list[int]]]:
     """Falling positions, by group and number. Only the last in a queue, its lowest, can be paired next."""
     queues = defaultdict(lambda: defaultdict(list))

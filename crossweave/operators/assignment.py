@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossweave.functions.greedy import ALLOWED, LEFT, PAIR_SCHEMA, RIGHT, match_greedily
+from crossweave.functions.greedy import ALLOWED, LEFT, PAIR_SCHEMA, RIGHT, match_greedily, match_in_stretch
 from crossweave.functions.sql import quoted
 from crossweave.operators.components import Components, in_bundles, oversize_components
 from crossweave.operators.containment import MatchRule, match_pairs
@@ -17,7 +17,7 @@ from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
-from crossweave.scratch import Measured, materialize, measure, release
+from crossweave.scratch import Measured, materialize, measure, release, side_by_side
 from crossweave.settings import task_rows
 
 _ROW = ["kind", "group", "pos", "number"]
@@ -48,8 +48,9 @@ def assign_one_to_one(left: Registry, right: Registry, rule: MatchRule, number:
 def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Assign `rows` of `kind`, `group`, `pos` and `number`, where `allowed` pairs a left `group` with a `partner`.
 
-    Connected groups that fit into a task are solved there. Of a larger component, each pass
-    settles the pairs that come first, as many as a task can work out, until the rest fits too.
+    Connected groups that fit into a task are solved there. A larger component is cut along its numbers into
+    stretches, which are solved side by side but for their edges. Each pass also settles the pairs that come
+    first, as many as a task can work out, until the rest fits too.
     """
     accepted, rows = [], rows.select(_ROW)
     while True:
@@ -64,7 +65,9 @@ def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
         large = lookup(facts.rows, oversize, ["component"], "semi")
         allowed = materialize(large.where(f"kind = {ALLOWED}").selectExpr("group", "pos AS partner"))
         choosing = _with_first_choices(_without_idle_numbers(large.where(f"kind != {ALLOWED}"), allowed), allowed)
-        certain = materialize(_mutual_pairs(choosing).union(_earliest_pairs(choosing, allowed, components)).distinct())
+        ways = partial(_inner_pairs, choosing, allowed), partial(_earliest_pairs, choosing, allowed, components)
+        settled = reduce(DataFrame.union, side_by_side(rows.sparkSession, *ways), _mutual_pairs(choosing))
+        certain = materialize(settled.distinct())
         accepted += [materialize(_solve(facts, oversize)), certain]
 
         used = certain.selectExpr(f"stack(2, {LEFT}, left_pos, {RIGHT}, right_pos) AS (kind, pos)")
@@ -123,6 +126,28 @@ def _mutual_pairs(rows: DataFrame) -> DataFrame:
     return left.join(right, right.columns)
 
 
+def _inner_pairs(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The accepted pairs that lie well inside a stretch of their component's numbers that one task can hold.
+
+    A number with too many rows for that lies in no stretch, and parts those around it.
+    """
+    point, stretch, half = ["component", "number"], ["component", "stretch"], task_rows(rows.sparkSession) // 2 + 1
+    queues = rows.where("number IS NOT NULL").groupBy("group", *point).count()
+    queues = lookup(queues, allowed.groupBy("group").agg(F.expr("count(*) AS degree")), ["group"])
+    line = Ordering(["component"], "number")
+    points = line.cut(queues.groupBy(point).agg(F.expr("sum(count + coalesce(degree, 0)) AS load")))
+    fitting = line.running(points, "sum", "load", "total").where(f"load <= {half}")
+    stretches = fitting.selectExpr(*point, f"(total - load) DIV {half} AS stretch")
+    placed = materialize(lookup(rows, stretches, point, "inner").select(*_ROW, *stretch))
+    release(points)
+
+    present = placed.select("group", *stretch).distinct()
+    partners = present.withColumnRenamed("group", "partner")
+    edges = lookup(spread_join(present, allowed, ["group"]), partners, partners.columns, "semi")
+    facts = placed.union(edges.selectExpr(str(ALLOWED), "group", "partner", "NULL", *stretch))
+    return facts.groupBy(stretch).applyInArrow(match_in_stretch, PAIR_SCHEMA)
+
+
 def _earliest_pairs(rows: DataFrame, allowed: DataFrame, components: Components) -> DataFrame:
     """All accepted pairs of each component before some `stop` in the order of gap and left position.
 

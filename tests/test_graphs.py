@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossweave.functions.greedy import ALLOWED, LEFT, RIGHT, match_greedily
+from crossweave.functions.greedy import ALLOWED, LEFT, RIGHT, match_greedily, match_in_stretch
+from crossweave.operators import assignment
 from crossweave.operators.assignment import assign_groups
 from crossweave.operators.chains import follow_chains
 from crossweave.operators.components import Components
@@ -71,6 +72,40 @@ def test_assignment_equals_taking_all_pairs_in_order(spark, configure, task_rows
 )
 def test_one_task_assigns_as_taking_all_pairs_in_order_does(members, allowed):
     rows = [(group % 2, group, pos, number) for pos, (group, number) in enumerate(members)]
+    assert_rows(match_greedily(facts_of(rows, allowed)), all_pairs_in_order(rows, allowed))
+
+
+def facts_of(rows, allowed):
     facts = [*rows, *((ALLOWED, *pair, None) for pair in allowed)]
-    table = pa.table([*map(list, zip(*facts))], names=["kind", "group", "pos", "number"])
-    assert_rows(match_greedily(table), all_pairs_in_order(rows, allowed))
+    return pa.table([*map(list, zip(*facts))], names=["kind", "group", "pos", "number"])
+
+
+def test_a_stretch_settles_its_inner_pairs_and_none_that_rows_outside_would_change():
+    rng, settled, inside = random.Random(3), 0, 0
+    for _ in range(600):
+        numbers = [rng.randrange(-20, 60) / 10 for _ in range(rng.choice([4, 12, 40]))]
+        rows = [(group % 2, group, pos, rng.choice(numbers)) for pos, group in enumerate(rng.choices(range(4), k=40))]
+        allowed = set(rng.sample([(0, 1), (0, 3), (2, 1), (2, 3)], rng.randint(1, 4)))
+        low, high = sorted(row[3] for row in rng.sample(rows, 2))
+        stretch = {row[2]: row for row in rows if low <= row[3] <= high}
+        expected = {pair for pair in all_pairs_in_order(rows, allowed) if pair[0] in stretch and pair[1] in stretch}
+        found = set(rows_of(match_in_stretch(facts_of(stretch.values(), allowed))))
+        assert {pair for pair in expected if pair[2] == 0} <= found <= expected
+        settled += sum(pair[2] > 0 for pair in found)
+        inside += sum(pair[2] > 0 for pair in expected)
+    assert settled > inside / 4
+
+
+def test_a_name_that_is_frequent_on_both_sides_is_assigned_by_many_tasks_in_one_pass(spark, configure, monkeypatch):
+    """Many units share each capacity, and none has its partners' exactly. One task's worth is 75 pairs."""
+    configure(TASK_ROWS, 300)
+    rows = [(LEFT, 0, pos, float(pos % 60)) for pos in range(360)]
+    rows += [(RIGHT, 1, pos, pos % 60 + 0.125) for pos in range(420)]
+    passes, mutual_pairs = [], assignment._mutual_pairs
+    monkeypatch.setattr(assignment, "_mutual_pairs", lambda choosing: passes.append(1) or mutual_pairs(choosing))
+    found = assign_groups(
+        frame(spark, "kind int, group long, pos long, number double", rows),
+        frame(spark, "group long, partner long", [(0, 1)]),
+    )
+    assert_rows(found, all_pairs_in_order(rows, {(0, 1)}))
+    assert len(passes) == 1
