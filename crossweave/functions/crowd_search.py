@@ -1,6 +1,8 @@
 """Finding an entry's best partners in a crowd of look-alike names, while scoring few of them."""
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from heapq import merge
 
 import numpy as np
 
@@ -9,8 +11,8 @@ from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The rows of a crowd's table, in which each name is a column. The counts of its letters follow them.
-_NAME, _FIRST_ROW, _LENGTH, _WORD_SET_LENGTH, _COUNTS = range(5)
+# The rows of a crowd's table, in which each profile is a column. The counts of its letters follow them.
+_PROFILE, _LENGTH, _WORD_SET_LENGTH, _COUNTS = range(4)
 _SYMBOLS = 128
 
 
@@ -19,6 +21,9 @@ class Crowd:
 
     The letters that two names have in common bound their score. Names are offered by that bound, so a
     search can stop as soon as the next one could not displace any of its rows.
+
+    Names with the same letters in any order have one profile, for which the bound is taken once. The
+    100,000 serial numbers of five digits have 2,002 profiles.
     """
 
     def __init__(self, spellings: dict[int, str]):
@@ -27,32 +32,38 @@ class Crowd:
         counts = np.array([np.bincount(symbols, minlength=_SYMBOLS).astype(np.int32) for symbols in codes])
         varying = counts.min(axis=0) < counts.max(axis=0)
         self._common_to_all = int(counts[0, ~varying].sum())
-        sizes = [(name, 0, len(text), len(" ".join(set(text.split())))) for name, text in spellings.items()]
-        self._table = np.ascontiguousarray(np.hstack([sizes, counts[:, varying]]).T)
-        # The names that hold rows are kept in the first columns.
-        self._columns, self._holding = {name: column for column, name in enumerate(spellings)}, 0
+        sizes = [(len(text), len(" ".join(set(text.split())))) for text in spellings.values()]
+        profiles, numbers = np.unique(np.hstack([sizes, counts[:, varying]]), axis=0, return_inverse=True)
+        self._profiles = dict(zip(spellings, numbers.ravel().tolist()))
+        self._table = np.ascontiguousarray(np.column_stack([np.arange(len(profiles)), profiles]).T)
+        # The profiles that hold rows are kept in the first columns, and their names in the order of their first rows.
+        self._columns, self._holding = list(range(len(profiles))), 0
+        self._holders, self._first_rows = [[] for _ in profiles], {}
 
     def score(self, entry: int, name: int) -> int:
         return name_score(self._spellings[entry], self._spellings[name])
 
     def update(self, name: int, positions: Sequence[int]) -> None:
         """Note the sorted positions of the rows that `name` now holds."""
-        was_holding = self._columns[name] < self._holding
-        if was_holding != bool(positions):
-            self._swap(self._columns[name], self._holding - was_holding)
-            self._holding += -1 if was_holding else 1
+        holders, column = self._holders[self._profiles[name]], self._columns[self._profiles[name]]
+        if name in self._first_rows:
+            del holders[bisect_left(holders, (self._first_rows.pop(name), name))]
         if positions:
-            self._table[_FIRST_ROW, self._columns[name]] = positions[0]
+            self._first_rows[name] = positions[0]
+            insort(holders, (positions[0], name))
+        if (was_holding := column < self._holding) != bool(holders):
+            self._swap(column, self._holding - was_holding)
+            self._holding += -1 if was_holding else 1
 
     def prospects(self, entry: int, cutoff: int) -> Iterator[tuple[int, int, int]]:
         """The bound, first row and number of each holder that may reach `cutoff`, by falling bound and rising row."""
-        holders = self._table[:, : self._holding]
-        bounds = self._bounds(self._table[:, self._columns[entry], None], holders)
+        holding = self._table[:, : self._holding]
+        bounds = self._bounds(self._table[:, self._columns[self._profiles[entry]], None], holding)
         while (bound := int(bounds.max(initial=0))) >= cutoff:
             tied = np.flatnonzero(bounds == bound)
             bounds[tied] = 0
-            for column in tied[np.argsort(holders[_FIRST_ROW, tied])]:
-                yield bound, int(holders[_FIRST_ROW, column]), int(holders[_NAME, column])
+            for first_row, name in merge(*(self._holders[profile] for profile in holding[_PROFILE, tied].tolist())):
+                yield bound, first_row, name
 
     def _bounds(self, entry: np.ndarray, holders: np.ndarray) -> np.ndarray:
         common = self._common_to_all + np.minimum(entry[_COUNTS:], holders[_COUNTS:]).sum(axis=0)
@@ -68,4 +79,4 @@ class Crowd:
     def _swap(self, one: int, another: int) -> None:
         self._table[:, [one, another]] = self._table[:, [another, one]]
         for column in (one, another):
-            self._columns[int(self._table[_NAME, column])] = column
+            self._columns[self._table[_PROFILE, column]] = column

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
 from crossweave.functions.text import clean_name_sql
-from crossweave.operators.best_pairs import DEFAULT_LIMIT, top_matches
+from crossweave.operators.best_pairs import DEFAULT_LIMIT, connecting_pairs, top_matches
 from crossweave.operators.crowds import Crowds
 from crossweave.operators.joins import lookup
 from crossweave.operators.ranking import top_k
@@ -94,7 +94,7 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     names, crowds = side_by_side(
         rows.sparkSession,
         lambda: measure(numbered, facts="coalesce(sum(n_entries + size(heads)), 0)"),
-        lambda: Crowds(rows.select("spelling").union(dictionary.select("spelling")).distinct(), "spelling"),
+        lambda: _crowds(rows.select("spelling").union(dictionary.select("spelling")).distinct(), cutoff),
     )
     scored, members, n_members = _scores(names.rows.select("name", "spelling", "n_entries"), crowds, cutoff)
     similar = measure(scored.selectExpr("name", "other_name AS partner", "score"))
@@ -115,6 +115,14 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     )
 
 
+def _crowds(names: DataFrame, cutoff: int) -> Crowds:
+    """Crowds that resemble each other are one, as when each registry spells the stem of a series in its own way."""
+    crowds = Crowds(names, "spelling")
+    if not crowds.are_several:
+        return crowds
+    return crowds.united(connecting_pairs(crowds.examples, crowds.examples, "example", cutoff))
+
+
 def _scores(names: DataFrame, crowds: Crowds, cutoff: int) -> tuple[DataFrame, DataFrame, int]:
     """The similar pairs of an entry and a name outside its crowd, the `Replay.members` of crowds, and their number."""
     as_member = ["name", "_crowd AS crowd", "spelling AS written", f"{clean_name_sql('spelling')} AS spelling"]

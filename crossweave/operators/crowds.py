@@ -6,11 +6,14 @@ crowded changes only the cost of a search, never its result.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossweave.functions.sql import other, quoted
 from crossweave.functions.text import clean_name_sql
+from crossweave.operators.components import Components
 from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.operators.similarity import similar_pairs
 from crossweave.scratch import measure
@@ -20,6 +23,8 @@ CROWD = 160
 # Crowds are spotted among one in so many names.
 SPOTTING = 8
 
+_SEVERAL = "coalesce(min(node) < max(node), false)"
+
 
 class Crowds:
     """The crowds in the column `on` of `names`. It is false if there are none.
@@ -30,16 +35,34 @@ class Crowds:
 
     def __init__(self, names: DataFrame, on: str):
         spotted = _outlined(names.where(f"pmod(xxhash64({quoted(on)}), {SPOTTING}) = 0"), on)
-        self._outlines = measure(spotted.groupBy("_outline").count().where(f"count * {SPOTTING} >= {CROWD}"))
+        example = F.expr(f"min(regexp_replace({quoted(on)}, '[0-9]', '0')) AS example")
+        outlines = spotted.groupBy("_outline").agg(F.expr("count(*) AS _size"), example)
+        crowded = outlines.where(f"_size * {SPOTTING} >= {CROWD}")
+        self._outlines = measure(crowded.selectExpr("*", "xxhash64(example) AS node"), several=_SEVERAL)
         self._on, self._depth = on, self._outlines.count.bit_length()
 
     def __bool__(self) -> bool:
         return self._outlines.count > 0
 
+    @property
+    def are_several(self) -> bool:
+        return self._outlines.figures["several"]
+
+    @property
+    def examples(self) -> DataFrame:
+        """A `node` for each crowd, and one of its names as an `example`, with all digits set to 0."""
+        return self._outlines.rows.select("node", "example").distinct()
+
+    def united(self, links: DataFrame) -> Crowds:
+        """These crowds, with those made one that the `links` between the nodes of their `examples` connect."""
+        view, labelled = copy(self), Components(links).label(self._outlines.rows, "node")
+        view._outlines = measure(labelled.drop("node").withColumnRenamed("component", "node"), several=_SEVERAL)
+        return view
+
     def members(self, names: DataFrame) -> DataFrame:
         """Each distinct one of `names` that fits into a crowd, with the number of the largest such `_crowd`."""
-        leaves, largest = 1 << self._depth, "max(struct(_size, _outline))._outline"
-        outlines = broadcast_if_small(self._outlines).toDF("_outline", "_size")
+        leaves, largest = 1 << self._depth, "max(struct(_size, _node))._node"
+        outlines = broadcast_if_small(self._outlines.select("_outline", "_size", "node AS _node"))
         fitting = lookup(_outlined(names, self._on), outlines, ["_outline"], "inner")
         return fitting.groupBy(quoted(self._on)).agg(F.expr(f"{leaves} + pmod({largest}, {leaves}) AS _crowd"))
 

@@ -1,6 +1,7 @@
 """Rewriting names to the anchor's spelling."""
 
 import logging
+import math
 import random
 from collections import Counter
 from string import ascii_lowercase
@@ -110,6 +111,40 @@ def test_pairs_scored_among_serial_numbered_names_grow_far_slower_than_their_squ
     assert 0 < work[2] < 8 * work[1] < 64 * work[0] and work[2] < 0.01 * 4000**2
 
 
+def test_a_series_that_each_registry_spells_in_its_own_way_is_one_crowd(spark, scored):
+    stems = ["Rooftop Solar Installation", "Rooftop Solar Installations", "Rooftop Solar Instalation"]
+    rng = random.Random(7)
+    entries, *targets = (serials(rng.sample(range(300), 300), stem.replace("Solar", "Photovoltaic")) for stem in stems)
+    assert_equals_brute_force(spark, entries, targets, "sequential", limit=2)
+    assert sum(scored) < len(entries)
+
+
+def test_a_crowd_offers_every_holder_that_reaches_the_cutoff_in_order_as_rows_come_and_go():
+    rng = random.Random(8)
+    stems = ["rooftop solar", "solar rooftop", "rooftop solar park", "wt"]
+    spellings = dict(enumerate(sorted({f"{rng.choice(stems)} {rng.randrange(400)}" for _ in range(200)})))
+    crowd, first_rows = crowd_search.Crowd(spellings), {}
+    for position in rng.sample(range(1000), 1000):
+        name, entry = rng.sample(sorted(spellings), 2)
+        first_rows[name] = rng.choice([[], [position]])
+        crowd.update(name, first_rows[name])
+        if position % 20 == 0:
+            offered = list(crowd.prospects(entry, 90))
+            assert offered == sorted(set(offered), key=lambda offer: (-offer[0], offer[1]))
+            assert all(first_rows[name] == [row] for _, row, name in offered)
+            bounds = {name: bound for bound, _, name in offered}
+            assert all(crowd.score(entry, name) <= bounds.get(name, 89) for name, rows in first_rows.items() if rows)
+
+
+def test_serial_numbers_with_the_same_digits_are_bounded_once(monkeypatch):
+    crowd, widths = crowd_search.Crowd(dict(enumerate(serials(range(10_000), "solar park")))), []
+    for name in range(10_000):
+        crowd.update(name, [name])
+    bounds = crowd._bounds
+    monkeypatch.setattr(crowd, "_bounds", lambda entry, held: widths.append(held.shape[1]) or bounds(entry, held))
+    assert next(crowd.prospects(4321, 90)) == (100, 1234, 1234) and widths == [math.comb(13, 4)]
+
+
 @pytest.fixture
 def tasks(spark, monkeypatch):
     """The stage and partition of every task that replays entries."""
