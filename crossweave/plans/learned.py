@@ -11,7 +11,7 @@ from crossweave.operators.matcher import FIELDS, Matcher, abbreviations
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry
-from crossweave.operators.similarity import similar_pairs
+from crossweave.operators.similarity import DEFAULT_CUTOFF, similar_pairs
 from crossweave.plans.plants import RULE, load_registry
 from crossweave.plans.steps import rule_conditions
 from crossweave.scratch import materialize, scratch_path, side_by_side
@@ -20,8 +20,6 @@ from crossweave.sources.stored import replace_table
 from crossweave.sources.tables import ENTSO, GPPD, REVIEW_PAIRS, read_table
 
 QUEUE_LENGTH = 100
-# Plants whose core name scores this much against a unit's are put before the model.
-CANDIDATE_CUTOFF = 90
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +74,15 @@ def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_agreement_weights(agreements, agreements.columns)
 
 
-def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def link_with_learned_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, candidate_cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
     """Map each unit to the gppd plant that the model finds likeliest, if that is more likely than not.
 
-    A unit is compared with the plants whose core name is similar to its own, or where one abbreviates
-    the other. Of the plants that share a name, country and fuel, those nearest in the ratio of their
-    capacities stand for the rest, with the first one that has a capacity and the first that has none.
+    A unit is compared with the plants whose core name scores at least `candidate_cutoff` against its own, or
+    where one abbreviates the other. A lower cutoff lets country, fuel and capacity make up for a worse name,
+    and costs many more pairs. Of the plants that share a name, country and fuel, those nearest in the ratio of
+    their capacities stand for the rest, with the first one that has a capacity and the first that has none.
     """
     entso, gppd = (load_registry(spark, data_dir, layout) for layout in (ENTSO, GPPD))
     matcher, units, plants = side_by_side(
@@ -90,7 +91,8 @@ def link_with_learned_model(spark: SparkSession, data_dir: str, output: str | No
         lambda: materialize(_records(entso.deduplicated())),
         lambda: materialize(keep_first(_records(gppd.identified()), FIELDS, ["pos"])),
     )
-    scored = matcher.score(materialize(_candidates(matcher, units, plants).repartition(shuffle_tasks(spark))))
+    candidates = _candidates(matcher, units, plants, candidate_cutoff)
+    scored = matcher.score(materialize(candidates.repartition(shuffle_tasks(spark))))
     best = keep_first(scored.selectExpr("*", "-match_probability AS doubt"), FIELDS, ["doubt", "other_pos"])
     links = lookup(units, best.where("match_probability >= 0.5"), FIELDS).selectExpr(
         "record_id AS entso_unit_id", "other_record_id AS gppd_plant_id", "match_probability"
@@ -102,7 +104,7 @@ def _records(registry: Registry) -> DataFrame:
     return registry.select([*RULE.columns, "plant_capacity"]).drop("registry").toDF("pos", "record_id", *FIELDS)
 
 
-def _candidates(matcher: Matcher, units: DataFrame, plants: DataFrame) -> DataFrame:
+def _candidates(matcher: Matcher, units: DataFrame, plants: DataFrame, cutoff: int) -> DataFrame:
     description = ["name", "country", "fuel"]
     partner = [*map(other, description)]
     both = units.selectExpr(*description, "true AS is_unit").union(plants.selectExpr(*description, "false"))
@@ -114,9 +116,7 @@ def _candidates(matcher: Matcher, units: DataFrame, plants: DataFrame) -> DataFr
         halves = materialize(spread_join(of_units, ends, ["core"]))
         return spread_join(halves, of_plants.toDF(*map(other, of_plants.columns)), ["other_core"])
 
-    alike = side_by_side(
-        units.sparkSession, lambda: similar_pairs(of_units, of_plants, "core", CANDIDATE_CUTOFF), abbreviated
-    )
+    alike = side_by_side(units.sparkSession, lambda: similar_pairs(of_units, of_plants, "core", cutoff), abbreviated)
     named = materialize(DataFrame.union(*(pairs.select(*description, *partner) for pairs in alike)).distinct())
     asked = spread_join(units.select(FIELDS).distinct(), named, description)
 

@@ -114,6 +114,21 @@ def test_an_abbreviated_name_is_linked_to_the_namesake_nearest_in_capacity_ratio
     assert_rows(learned.link_with_learned_model(spark, folder).drop("match_probability"), [("E", "G1")])
 
 
+def test_a_lower_candidate_cutoff_puts_a_badly_misspelled_name_before_the_model(spark, tmp_path):
+    def misspelled(name):
+        return f"{name[:3]}x{name[4:7]}x{name[8:]}"
+
+    pairs = [pair | {"entso_name": misspelled(pair["gppd_name"])} for pair in reviewed(120)]
+    unit = {"pos": 1, "entso_unit_id": "E", "plant_name": misspelled("Baronamerita"), "plant_capacity": 102.0}
+    plant = {"pos": 1, "gppd_plant_id": "G", "plant_name": "Baronamerita", "plant_capacity": 150.0}
+    unit |= {"country": RECORD["country"], "unit_fuel": "Gas"}
+    plant |= {"country_long": RECORD["country"], "plant_primary_fuel": "Gas"}
+    folder = write_tables(tmp_path, review_pairs=pairs, entso=[unit], gppd=[plant])
+    for cutoff, found in ((90, None), (80, "G")):
+        links = learned.link_with_learned_model(spark, folder, candidate_cutoff=cutoff)
+        assert_rows(links.drop("match_probability"), [("E", found)])
+
+
 def test_learned_links_cover_every_unit_once(spark, odd_dir):
     expected, links = Expected(odd_dir), learned.link_with_learned_model(spark, odd_dir)
     assert_rows(links.select("entso_unit_id"), [[unit["id"]] for unit in expected.units])
