@@ -79,6 +79,22 @@ def summarize_repairs(pieces: DataFrame) -> DataFrame:
     )
 
 
+def repaired_turns(pieces: DataFrame) -> DataFrame:
+    """The result of `repair_conversations` as a table of turns again, as `format_conversations` takes it.
+
+    Each conversation's `turn` counts from 0 without gaps. `original_turn` is the number that a row had, and
+    null for one that was inserted or had none. A conversation that lost all its turns has no rows.
+    """
+    spoken, in_order = pieces.select("conv_id", "piece", "turns", "is_whole"), Ordering(["conv_id"], "piece")
+    counted = in_order.running(in_order.cut(spoken.where("NOT is_whole")), "sum", "size(turns)", "so_far")
+    return (
+        counted.drop(in_order.block)
+        .unionByName(spoken.where("is_whole").selectExpr("*", "bigint(size(turns)) AS so_far"))
+        .selectExpr("conv_id", "so_far - size(turns) AS earlier", "posexplode(turns) AS (place, said)")
+        .selectExpr("conv_id", "earlier + place AS turn", "said.role", "said.text", "said.turn AS original_turn")
+    )
+
+
 def _whole(rows: DataFrame) -> DataFrame:
     """The turns of each conversation, one after the other."""
     in_order = ["conv_id", "turn", "role", "text"]

@@ -45,6 +45,16 @@ def project(batches: Iterator[pa.RecordBatch], sums: list, weight: int, matrix:
         yield rows.append_column("deviation", _deviations(vectors, centred, sums, weight))
 
 
+def project_lists(vectors: pa.Array, sums: list, weight: int, matrix: np.ndarray) -> pa.Array:
+    """Each of the `vectors` centred and multiplied by `matrix`. A null one stays null."""
+    given = vectors.is_valid().to_numpy(zero_copy_only=False)
+    if not given.any():
+        return pa.nulls(len(vectors), pa.list_(pa.float64()))
+    projected = _centred(_matrix(pa.record_batch({"vector": vectors.drop_null()})), sums, weight) @ matrix
+    offsets = np.append(0, given.cumsum() * matrix.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, projected.ravel(), mask=pa.array(~given))
+
+
 def _deviations(vectors: np.ndarray, centred: np.ndarray, sums: list, weight: int) -> pa.Array:
     """The squared length of `weight * vector - sums`. For whole numbers it is exact, or null beyond 63 bits."""
     rough = np.square(centred * weight).sum(axis=1)

@@ -100,6 +100,31 @@ def find_personal_data(
     return restored(rows, {"spans": f"transform({by_kind}.span, span -> struct({fields}))"})
 
 
+def redact_personal_data(found: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of `find_personal_data` with each span of their `text` replaced by its kind, as in `<EMAIL>`.
+
+    Spans that overlap give one mark, that of the first and then the longest. To spare some kinds, filter
+    `spans` beforehand; it is left as it is, and so still counts in the original text. A text without spans,
+    null included, stays. Rows are treated one by one, in time linear in their text, and none is dropped.
+    """
+
+    def between(start: str, end: str) -> str:
+        # With four bytes to each code point, a piece is found without walking the text up to it. The
+        # decoder swallows one leading byte-order mark, so it is given one that is not the text's own.
+        return f"decode(X'0000FEFF' || substr(wide, int(4 * {start} + 1), int(4 * ({end} - {start}))), 'UTF-32')"
+
+    ordered = "transform(spans, span -> struct(span.start AS start, -span.end AS minus_end, span.kind AS kind))"
+    rows = set_aside(found, text=text, spans="spans")
+    rows = computed(rows, by_start=f"sort_array({ordered})", ends="sort_array(spans.end)")
+    # A span overlaps no earlier one exactly if as many spans have ended before it as have started.
+    since = "coalesce(get(ends, i - 1), 0)"
+    piece = f"IF({since} <= span.start, {between(since, 'span.start')} || '<' || upper(span.kind) || '>', '')"
+    rest = between("element_at(ends, -1)", "length(wide) DIV 4")
+    pieces = f"concat_ws('', transform(by_start, (span, i) -> {piece}), {rest})"
+    redacted = bound_sql("wide", f"encode({plain_text_sql('text')}, 'UTF-32')", pieces)
+    return restored(rows, {text: f"IF(size(spans) > 0, {redacted}, text)"})
+
+
 def _trained(detector: Detector, counts: np.ndarray) -> SpanClassifier:
     """`counts` is indexed by evidence: a bit for each labeler that voted, and then one for each trait."""
     n_labelers = len(detector.labelers)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crossweave.llm.columns import digest_sql, restored, set_aside
-from crossweave.llm.kernels.moments import centred_products, project, weighted_sums
+from crossweave.llm.kernels.moments import centred_products, project, project_lists, weighted_sums
 from crossweave.operators.joins import broadcast_if_small, lookup
 from crossweave.scratch import materialize, measure, release
 
@@ -79,6 +79,18 @@ class Whitened:
         """Each component's share of the total variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def apply(self, vectors: DataFrame, vector: str = "embedding") -> DataFrame:
+        """Every row of further `vectors`, such as search queries, with `whitened` under this same fit.
+
+        Rows are treated one by one, without a shuffle. The result is null for a vector that is null, has a
+        null or non-finite entry, or is not of the fitted length. An input column named `whitened` is replaced.
+        """
+        sums, total = self.moments.sums, self.moments.weight
+        matrix = vectors.sparkSession.sparkContext.broadcast(self.axes / np.sqrt(self.variances))
+        whiten = F.arrow_udf(lambda lists: project_lists(lists, sums, total, matrix.value), "array<double>")
+        usable = F.expr(f"IF(size(vector) = {len(sums)} AND {_USABLE}, vector, NULL)")
+        return restored(set_aside(vectors, vector=vector).withColumn("vector", whiten(usable)), {"whitened": "vector"})
+
 
 def whiten_embeddings(vectors: DataFrame, whitening: Whitening = Whitening(), vector: str = "embedding") -> Whitened:
     """Every row with `whitened`: its centred vector on the principal axes, scaled to a variance of one on each.

@@ -8,7 +8,7 @@ from itertools import pairwise, product
 
 import pytest
 
-from crossweave.llm import EditCosts, Repair, jobs, repair_conversations, summarize_repairs
+from crossweave.llm import EditCosts, Repair, jobs, repair_conversations, repaired_turns, summarize_repairs
 from tests.compare import assert_rows, rows_of
 from tests.llm.plain import ODD_TEXTS, words
 
@@ -108,6 +108,17 @@ def test_repaired_turns_keep_their_numbers_and_whole_texts(spark):
     assert list(map(tuple, row.turns)) == expected
 
 
+def test_repaired_turns_are_numbered_afresh_across_the_pieces_of_a_conversation(spark):
+    said = [(10 * n, ("user", "assistant")[n % 2], f"Turn {n}.") for n in range(12)]
+    rows = [(1, *turn) for turn in [*said, said[2], said[7]]] + [(None, 7, "assistant", "Hello."), (2, 0, "user", " ")]
+    turns = repaired_turns(repair_conversations(spark.createDataFrame(rows, SCHEMA), Repair(piece_turns=4)))
+    expected = [(1, place, role, text, turn) for place, (turn, role, text) in enumerate(said)]
+    assert_rows(turns, expected)
+    cheap_insertions = Repair(EditCosts(insert=1))
+    turns = repaired_turns(repair_conversations(spark.createDataFrame(rows[-2:], SCHEMA), cheap_insertions))
+    assert_rows(turns, [(None, 0, "user", "", None), (None, 1, "assistant", "Hello.", 7)])
+
+
 def test_a_conversation_without_turns_needs_no_repair(spark):
     turns = spark.createDataFrame([], SCHEMA)
     assert not repair_conversations(turns).collect()

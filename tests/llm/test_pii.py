@@ -7,8 +7,16 @@ import re
 import numpy as np
 import pytest
 
-from crossweave.llm import Gazetteer, find_personal_data, jobs, standard_detectors, train_span_classifiers
+from crossweave.llm import (
+    Gazetteer,
+    find_personal_data,
+    jobs,
+    redact_personal_data,
+    standard_detectors,
+    train_span_classifiers,
+)
 from crossweave.llm.weak_labels import estimate_reliabilities, fit_classifier, posteriors
+from tests.compare import assert_rows
 from tests.llm.plain import ODD_TEXTS, documents, prose, table
 
 
@@ -129,6 +137,33 @@ def test_rows_are_judged_one_by_one_without_python_or_a_shuffle(spark, untrained
     assert not find_personal_data(docs.limit(0), untrained).collect()
 
 
+def redacted(text, spans):
+    pieces, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2], span[0])):
+        pieces += [text[done:start], f"<{kind.upper()}>"] if start >= done else []
+        done = max(done, end)
+    return "".join([*pieces, text[done:]]) if spans else text
+
+
+def test_redaction_merges_overlapping_spans_and_keeps_every_other_character(spark):
+    chance, rows = random.Random(4), [(text, [], "mine") for text in ODD_TEXTS]
+    for _ in range(400):
+        spans = [(chance.choice(["ip", "card"]), *sorted(chance.sample(range(21), 2))) for _ in range(4)]
+        rows.append(("".join(chance.choices("a é😀\n\ufeff", k=20)), spans[: chance.randint(1, 4)], "mine"))
+    rows += [rows[-1], ("é a@b.org 17, " * 20_000, [("email", 14 * n + 2, 14 * n + 9) for n in range(20_000)], None)]
+    schema = "body string, spans array<struct<kind: string, start: bigint, end: bigint>>, ends string"
+    cleaned = redact_personal_data(spark.createDataFrame(rows, schema), "body").drop("spans")
+    assert_rows(cleaned, [(redacted(text, spans), mine) for text, spans, mine in rows])
+
+
+def test_found_spans_are_redacted_without_python_or_a_shuffle(spark, untrained):
+    docs = documents(spark, [(1, "😀 write to jo@example.org or call +49 30 123456."), (2, None), (None, "")])
+    cleaned = redact_personal_data(find_personal_data(docs, untrained)).drop("spans")
+    assert_rows(cleaned, [(1, "😀 write to <EMAIL> or call <PHONE>."), (2, None), (None, "")])
+    assert not re.search("Python|Arrow|Exchange", cleaned._jdf.queryExecution().executedPlan().toString())
+    assert not redact_personal_data(find_personal_data(docs.limit(0), untrained)).collect()
+
+
 def test_the_job_reports_the_certain_spans_and_adds_few_others(spark, larger_dir):
     texts = {row["doc_id"]: row["text"] for row in table(larger_dir, "documents")}
     rows, added = jobs.locate_personal_data(spark, larger_dir).collect(), []

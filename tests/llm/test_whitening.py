@@ -67,6 +67,19 @@ def test_a_table_without_variance_has_no_components(spark, rows):
     assert not jobs.audit_whitening(vectors).collect()
 
 
+def test_further_vectors_are_whitened_by_the_same_fit(spark):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(120, 3)) @ chance.normal(size=(3, 3)) + 50
+    fit = whiten_embeddings(spark.createDataFrame(enumerate(vectors[:100].tolist()), DOUBLES), Whitening(2))
+    odd = [None, [], [1.0, 2.0], [1.0, None, 3.0], [1.0, float("nan"), 3.0]]
+    further = spark.createDataFrame(enumerate([*vectors.tolist(), *odd]), DOUBLES).selectExpr("*", "0 AS whitened")
+    found = [row.whitened for row in sorted(fit.apply(further).collect())]
+    assert_equal_up_to_signs(np.array(found[:120]), by_definition(vectors, vectors[:100])[0][:, :2])
+    assert np.array(found[:100]) == pytest.approx(np.array([row.whitened for row in sorted(fit.rows.collect())]))
+    assert found[120:] == [None] * len(odd)
+    assert_rows(fit.apply(further.where("vec_id >= 120")).select("whitened"), [[None]] * len(odd))
+
+
 def test_vectors_beyond_the_bound_are_refused(spark):
     with pytest.raises(ValueError, match="max_dimension"):
         whiten_embeddings(spark.createDataFrame([(1, [1.0, 2.0, 3.0])], DOUBLES), Whitening(max_dimension=2))
