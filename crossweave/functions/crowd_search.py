@@ -11,8 +11,8 @@ from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The rows of a crowd's table, in which each profile is a column. The counts of its letters follow them.
-_PROFILE, _LENGTH, _WORD_SET_LENGTH, _COUNTS = range(4)
+# The rows of a crowd's table, in which each profile is a column. The counts of its own letters follow them.
+_PROFILE, _SHAPE, _COUNTS = range(3)
 _SYMBOLS = 128
 
 
@@ -23,19 +23,22 @@ class Crowd:
     search can stop as soon as the next one could not displace any of its rows.
 
     Names with the same letters in any order have one profile, for which the bound is taken once. The
-    100,000 serial numbers of five digits have 2,002 profiles.
+    100,000 serial numbers of five digits have 2,002 profiles. Where names differ in a word, nearly each has
+    a profile to itself, but only a few letters of its own: those beyond what the whole crowd has. A search
+    reads the counts of its entry's own letters alone.
     """
 
     def __init__(self, spellings: dict[int, str]):
         self._spellings = spellings
         codes = (np.frombuffer(text.encode("utf-32-le"), np.int32) % _SYMBOLS for text in spellings.values())
         counts = np.array([np.bincount(symbols, minlength=_SYMBOLS).astype(np.int32) for symbols in codes])
-        varying = counts.min(axis=0) < counts.max(axis=0)
-        self._common_to_all = int(counts[0, ~varying].sum())
+        least = counts.min(axis=0)
+        self._common_to_all, own = int(least.sum()), (counts - least)[:, counts.max(axis=0) > least]
         sizes = [(len(text), len(" ".join(set(text.split())))) for text in spellings.values()]
-        profiles, numbers = np.unique(np.hstack([sizes, counts[:, varying]]), axis=0, return_inverse=True)
+        self._shapes, shapes = np.unique(sizes, axis=0, return_inverse=True)
+        profiles, numbers = np.unique(np.column_stack([shapes, own]), axis=0, return_inverse=True)
         self._profiles = dict(zip(spellings, numbers.ravel().tolist()))
-        self._table = np.ascontiguousarray(np.column_stack([np.arange(len(profiles)), profiles]).T)
+        self._table = np.ascontiguousarray(np.column_stack([np.arange(len(profiles)), profiles]).T, np.int32)
         # The profiles that hold rows are kept in the first columns, and their names in the order of their first rows.
         self._columns, self._holding = list(range(len(profiles))), 0
         self._holders, self._first_rows = [[] for _ in profiles], {}
@@ -58,7 +61,7 @@ class Crowd:
     def prospects(self, entry: int, cutoff: int) -> Iterator[tuple[int, int, int]]:
         """The bound, first row and number of each holder that may reach `cutoff`, by falling bound and rising row."""
         holding = self._table[:, : self._holding]
-        bounds = self._bounds(self._table[:, self._columns[self._profiles[entry]], None], holding)
+        bounds = self._bounds(self._table[:, self._columns[self._profiles[entry]]], holding)
         while (bound := int(bounds.max(initial=0))) >= cutoff:
             tied = np.flatnonzero(bounds == bound)
             bounds[tied] = 0
@@ -66,17 +69,29 @@ class Crowd:
                 yield bound, first_row, name
 
     def _bounds(self, entry: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        common = self._common_to_all + np.minimum(entry[_COUNTS:], holders[_COUNTS:]).sum(axis=0)
-
-        def ratio(lengths: np.ndarray) -> np.ndarray:
-            return np.minimum(np.rint(200 * common / np.maximum(lengths, 1)), 100)
-
-        short, long = np.minimum(entry[_LENGTH], holders[_LENGTH]), np.maximum(entry[_LENGTH], holders[_LENGTH])
-        by_words = WORD_WEIGHT * ratio(common + np.minimum(entry[_WORD_SET_LENGTH], holders[_WORD_SET_LENGTH]))
-        by_window = WINDOW_WEIGHT * np.maximum(ratio(common + short), WORD_WEIGHT)
-        return np.maximum(ratio(short + long), np.rint(np.where(2 * long >= 3 * short, by_window, by_words) / 100))
+        """Holders of one shape that share equally many letters with the entry are one case, with one bound."""
+        own = _COUNTS + np.flatnonzero(entry[_COUNTS:])
+        shared = np.minimum(holders[own], entry[own, None]).sum(axis=0, dtype=np.int32)
+        cases = shared.astype(np.int64) * len(self._shapes) + holders[_SHAPE]
+        occurring = np.flatnonzero(np.bincount(cases))
+        letters, shapes = np.divmod(occurring, len(self._shapes))
+        common, bounds = self._common_to_all + letters, np.zeros(occurring.max(initial=0) + 1, np.uint8)
+        bounds[occurring] = _highest_scores(common, self._shapes[entry[_SHAPE]], self._shapes[shapes])
+        return bounds[cases]
 
     def _swap(self, one: int, another: int) -> None:
         self._table[:, [one, another]] = self._table[:, [another, one]]
         for column in (one, another):
             self._columns[self._table[_PROFILE, column]] = column
+
+
+def _highest_scores(common: np.ndarray, shape: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """What names with so many letters in `common` can score. A shape is a name's length and that of its word set."""
+
+    def ratio(lengths: np.ndarray) -> np.ndarray:
+        return np.minimum(np.rint(200 * common / np.maximum(lengths, 1)), 100)
+
+    (short, short_word_set), long = np.minimum(shape, others).T, np.maximum(shape[0], others[:, 0])
+    by_words = WORD_WEIGHT * ratio(common + short_word_set)
+    by_window = WINDOW_WEIGHT * np.maximum(ratio(common + short), WORD_WEIGHT)
+    return np.maximum(ratio(short + long), np.rint(np.where(2 * long >= 3 * short, by_window, by_words) / 100))

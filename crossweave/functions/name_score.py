@@ -1,5 +1,7 @@
 """The weights of the name score, and the score of a single pair for a task that cannot know its pairs in advance."""
 
+from operator import eq
+
 from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,7 +30,19 @@ def name_score(a: str, b: str) -> int:
 
 
 def _ratio(a: str, b: str) -> int:
-    """The common-subsequence ratio, with one bit of an integer for each character of `a`."""
+    """The common-subsequence ratio. A shared start or end, such as a crowd's stem, is in some longest subsequence."""
+    start = _same_start(a, b)
+    rest_a, rest_b = a[start:][::-1], b[start:][::-1]
+    end = _same_start(rest_a, rest_b)
+    return round(200 * (start + end + _common_length(rest_a[end:], rest_b[end:])) / max(len(a) + len(b), 1))
+
+
+def _same_start(a: str, b: str) -> int:
+    return [*map(eq, a, b), False].index(False)
+
+
+def _common_length(a: str, b: str) -> int:
+    """The length of a longest common subsequence, with one bit of an integer for each character of `a`."""
     places = {}
     for place, letter in enumerate(a):
         places[letter] = places.get(letter, 0) | 1 << place
@@ -36,7 +50,7 @@ def _ratio(a: str, b: str) -> int:
     for letter in b:
         matched = unused & places.get(letter, 0)
         unused = (unused + matched | unused - matched) & every
-    return round(200 * (len(a) - unused.bit_count()) / max(len(a) + len(b), 1))
+    return len(a) - unused.bit_count()
 
 
 def _window_ratio(a: str, b: str) -> int:

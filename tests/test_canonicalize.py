@@ -136,6 +136,31 @@ def test_a_crowd_offers_every_holder_that_reaches_the_cutoff_in_order_as_rows_co
             assert all(crowd.score(entry, name) <= bounds.get(name, 89) for name, rows in first_rows.items() if rows)
 
 
+def with_a_word(rng, count, stem="Rooftop Photovoltaic Installation {}"):
+    return [stem.format("".join(rng.choices(ascii_lowercase, k=rng.randint(4, 7)))) for _ in range(count)]
+
+
+def test_names_that_differ_in_a_word_are_scored_on_demand(spark, scored):
+    rng = random.Random(9)
+    entries, names = with_a_word(rng, 120), with_a_word(rng, 300)
+    assert_equals_brute_force(spark, entries, [names, entries[:2]], "sequential", limit=3)
+    assert sum(scored) < len(entries)
+
+
+@pytest.mark.parametrize("stems", [["solar park {}"], ["{} mill", "mill {} mill", "łęg {} 7"], ["tarn"], ["{}", ""]])
+def test_no_name_of_a_crowd_scores_above_its_bound(stems):
+    rng = random.Random(10)
+    spellings = dict(enumerate(name for stem in stems for name in with_a_word(rng, 20, stem)))
+    crowd = crowd_search.Crowd(spellings)
+    assert not list(crowd.prospects(0, 1))
+    for name in spellings:
+        crowd.update(name, [name])
+    for entry, spelling in spellings.items():
+        bounds = {name: bound for bound, _, name in crowd.prospects(entry, 1)}
+        for name, partner in spellings.items():
+            assert name_score(spelling, partner) <= bounds.get(name, 0)
+
+
 def test_serial_numbers_with_the_same_digits_are_bounded_once(monkeypatch):
     crowd, widths = crowd_search.Crowd(dict(enumerate(serials(range(10_000), "solar park")))), []
     for name in range(10_000):
