@@ -15,7 +15,7 @@ from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import lookup, spread_join
 from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
-from crossweave.operators.ranking import keep_first
+from crossweave.operators.ranking import keep_first, keep_last
 from crossweave.operators.registry import Registry
 from crossweave.scratch import Measured, materialize, measure, release, side_by_side
 from crossweave.settings import task_rows
@@ -49,8 +49,8 @@ def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     """Assign `rows` of `kind`, `group`, `pos` and `number`, where `allowed` pairs a left `group` with a `partner`.
 
     Connected groups that fit into a task are solved there. A larger component is cut along its numbers into
-    stretches, which are solved side by side but for their edges. Each pass also settles the pairs that come
-    first, as many as a task can work out, until the rest fits too.
+    stretches, which are solved side by side but for their edges. Rows that all tie are paired by counting. Each
+    pass also settles the pairs that come first, as many as a task can work out, until the rest fits too.
     """
     accepted, rows = [], rows.select(_ROW)
     while True:
@@ -65,8 +65,9 @@ def assign_groups(rows: DataFrame, allowed: DataFrame) -> DataFrame:
         large = lookup(facts.rows, oversize, ["component"], "semi")
         allowed = materialize(large.where(f"kind = {ALLOWED}").selectExpr("group", "pos AS partner"))
         choosing = _with_first_choices(_without_idle_numbers(large.where(f"kind != {ALLOWED}"), allowed), allowed)
-        ways = partial(_inner_pairs, choosing, allowed), partial(_earliest_pairs, choosing, allowed, components)
-        settled = reduce(DataFrame.union, side_by_side(rows.sparkSession, *ways), _mutual_pairs(choosing))
+        ways = _inner_pairs, _tied_pairs, partial(_earliest_pairs, components=components)
+        found = side_by_side(rows.sparkSession, *(partial(way, choosing, allowed) for way in ways))
+        settled = reduce(DataFrame.union, found, _mutual_pairs(choosing))
         certain = materialize(settled.distinct())
         accepted += [materialize(_solve(facts, oversize)), certain]
 
@@ -148,6 +149,44 @@ def _inner_pairs(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     return facts.groupBy(stretch).applyInArrow(match_in_stretch, PAIR_SCHEMA)
 
 
+def _tied_pairs(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The pairs of each tie, in the components where one number, or the lack of one, is too frequent for a stretch.
+
+    In a tie the n-th left row gets the n-th right row, so any number of tasks can count its rows off.
+    """
+    points = rows.groupBy("component", "number").count()
+    crowded = measure(points.where(f"count > {task_rows(rows.sparkSession) // 2}").select("component").distinct())
+    if not crowded.count:
+        return rows.selectExpr("pos AS left_pos", "wanted AS right_pos", "gap").limit(0)
+    rows = lookup(rows, crowded.rows, ["component"], "semi").select(*_ROW, "gap")
+    in_turn = Ordering(["tie", "kind"], "pos")
+    placed = in_turn.running(in_turn.cut(lookup(rows, _ties(rows, allowed), _QUEUE, "inner")), "sum", "1L", "place")
+    left = placed.where(f"kind = {LEFT}").selectExpr("tie", "place", "pos AS left_pos")
+    right = placed.where(f"kind = {RIGHT}").selectExpr("tie", "place", "pos AS right_pos", "gap")
+    return left.join(right, ["tie", "place"]).drop("tie", "place")
+
+
+def _ties(rows: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The queues of each `tie`: left and right ones that have all of each other, and no others, at their least gap."""
+    distinct = rows.selectExpr("kind", *_QUEUE, "gap AS least").distinct()
+    queues = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    asking = materialize(spread_join(queues, _both_ways(allowed), ["group"]))
+    offered = queues.selectExpr("group AS partner", "number", "node", "least")
+    closest = nearby_values(asking, offered, ["partner"], "number").where("gap = least")
+    # Without a gap, all of a partner's queues are as good. One that has a number rules out a tie, and stands for them.
+    one_each = keep_last(offered, ["partner"], ["number"])
+    standing_in = one_each.selectExpr("partner", "node AS other_node", "least AS other_least")
+    any_queue = lookup(asking.where("least IS NULL"), standing_in, ["partner"], "inner")
+    choice = ["kind", "node", "other_node", "least <=> other_least AS is_mutual"]
+    choices = materialize(closest.selectExpr(choice).union(any_queue.selectExpr(choice)).distinct())
+
+    blocks = Components(choices.where("is_mutual").select("node", "other_node"))
+    choosers = choices.groupBy("kind", "node").agg(F.expr("count(*) AS n"), F.expr("min(is_mutual) AS is_closed"))
+    is_tie = f"min(is_closed) AND sum(n) = 2 * count_if(kind = {LEFT}) * count_if(kind = {RIGHT}) AS is_tie"
+    ties = blocks.label(choosers, "node").groupBy("component").agg(F.expr(is_tie)).where("is_tie")
+    return lookup(blocks.label(queues, "node"), ties, ["component"], "semi").selectExpr(*_QUEUE, "component AS tie")
+
+
 def _earliest_pairs(rows: DataFrame, allowed: DataFrame, components: Components) -> DataFrame:
     """All accepted pairs of each component before some `stop` in the order of gap and left position.
 

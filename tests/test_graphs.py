@@ -1,6 +1,7 @@
 """Components, chains and assignment, also where the graph is too large for one task."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -96,16 +97,56 @@ def test_a_stretch_settles_its_inner_pairs_and_none_that_rows_outside_would_chan
     assert settled > inside / 4
 
 
-def test_a_name_that_is_frequent_on_both_sides_is_assigned_by_many_tasks_in_one_pass(spark, configure, monkeypatch):
+@pytest.fixture
+def passes(monkeypatch):
+    """One item for each pass of an assignment over its large components."""
+    begun, mutual_pairs = [], assignment._mutual_pairs
+    monkeypatch.setattr(assignment, "_mutual_pairs", lambda choosing: begun.append(choosing) or mutual_pairs(choosing))
+    return begun
+
+
+def test_a_name_that_is_frequent_on_both_sides_is_assigned_by_many_tasks_in_one_pass(spark, configure, passes):
     """Many units share each capacity, and none has its partners' exactly. One task's worth is 75 pairs."""
     configure(TASK_ROWS, 300)
     rows = [(LEFT, 0, pos, float(pos % 60)) for pos in range(360)]
     rows += [(RIGHT, 1, pos, pos % 60 + 0.125) for pos in range(420)]
-    passes, mutual_pairs = [], assignment._mutual_pairs
-    monkeypatch.setattr(assignment, "_mutual_pairs", lambda choosing: passes.append(1) or mutual_pairs(choosing))
     found = assign_groups(
         frame(spark, "kind int, group long, pos long, number double", rows),
         frame(spark, "group long, partner long", [(0, 1)]),
     )
     assert_rows(found, all_pairs_in_order(rows, {(0, 1)}))
     assert len(passes) == 1
+
+
+def test_rows_that_all_tie_are_assigned_in_one_pass(spark, configure, passes):
+    """Each market has two spellings on each side, and five tasks' worth of rows with one capacity or with none."""
+    configure(TASK_ROWS, 80)
+    rng, rows, allowed = random.Random(4), [], set()
+    for market, numbers in enumerate([(5.0, 5.0), (5.0, 7.5), (None, None), (5.0, None)]):
+        groups = range(4 * market, 4 * market + 4)
+        allowed |= set(product(groups[LEFT::2], groups[RIGHT::2]))
+        members = rng.sample([*groups] * 100 + [groups[market % 2]] * 3, 403)
+        rows += [(group % 2, group, pos, numbers[group % 2]) for pos, group in enumerate(members, 1000 * market)]
+    found = assign_groups(
+        frame(spark, "kind int, group long, pos long, number double", rows),
+        frame(spark, "group long, partner long", allowed),
+    )
+    assert_rows(found, all_pairs_in_order(rows, allowed))
+    assert len(passes) == 1
+
+
+def test_counting_off_ties_gives_only_accepted_pairs(spark, configure, layout):
+    configure(TASK_ROWS, 1000)
+    rng, rows, allowed, expected = random.Random(5), [], set(), set()
+    for market in range(600):
+        groups, numbers = range(6 * market, 6 * market + 6), rng.choices(CAPACITIES, k=rng.randint(1, 3))
+        links = set(rng.sample([*product(groups[LEFT::2], groups[RIGHT::2])], rng.choice([1, 2, 4, 8, 9])))
+        members = enumerate(rng.choices(groups, k=14), 14 * market)
+        traded = [(group % 2, group, pos, rng.choice(numbers)) for pos, group in members]
+        rows, allowed, expected = rows + traded, allowed | links, expected | set(all_pairs_in_order(traded, links))
+    partners = frame(spark, "group long, partner long", allowed)
+    as_one = frame(spark, "kind int, group long, pos long, number double", rows).selectExpr("*", "0L AS component")
+    choosing = assignment._with_first_choices(assignment._without_idle_numbers(as_one, partners), partners)
+    found = rows_of(assignment._tied_pairs(choosing, partners))
+    assert set(found) <= expected and len(set(found)) == len(found) > len(expected) / 3
+    assert {None, 0.0, 1.0} <= {gap for _, _, gap in found}
