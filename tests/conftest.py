@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from crossweave import score_pairs
+from crossweave import score_pairs, scratch
 from crossweave.operators import grams, similarity
 from crossweave.scratch import measure
 from crossweave.settings import BROADCAST_BYTES, build_session
@@ -79,6 +79,20 @@ def scored(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns and the number of rows of each intermediate table that has been stored."""
+    tables, store = [], scratch._store
+
+    def noting(rows, path):
+        stored = store(rows, path)
+        tables.append((stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", noting)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,11 +1,14 @@
 """The containment search finds exactly the pairs that comparing all pairs finds, whichever way it runs."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
 from crossweave import MatchRule, containment_join, contains_either, match_pairs
+from crossweave.operators import grams, joins
 from crossweave.operators.containment import containments
+from crossweave.settings import BROADCAST_BYTES
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import NAMES, frame
@@ -89,3 +92,27 @@ def test_equal_columns_may_differ_in_width_but_not_in_kind(spark):
     assert match_pairs(narrow, wide, rule).count() == 1
     with pytest.raises(TypeError, match="same types"):
         match_pairs(narrow, text, rule)
+
+
+def test_texts_that_share_only_a_piece_of_a_short_name_are_not_stored(spark, configure, written):
+    """All names are made up."""
+    configure(BROADCAST_BYTES, -1)
+    rng = random.Random(6)
+    short = ["".join(rng.choices(ascii_lowercase, k=rng.choice([5, 7, 9]))) for _ in range(300)]
+    long = [f"{name[:-1]} {name[1:]}" for name in short] + [f"upper {name}" for name in short[:10]]
+    found = match_pairs(*(frame(spark, "name string", zip(side)) for side in (short, long)), MatchRule(["name"]))
+    assert_rows(found, [(a, b) for a in short for b in long if a in b])
+    assert sum(count for columns, count in written if "_start" in columns) < 300 / 4
+
+
+def test_names_that_most_texts_hold_are_searched_for_in_place(spark, configure, monkeypatch, written):
+    """All names are made up."""
+    configure(BROADCAST_BYTES, 2000)
+    monkeypatch.setattr(grams, "UNCOUNTED_ROWS", 0)
+    monkeypatch.setattr(joins, "SIEVE_KEYS", 200)
+    rng = random.Random(7)
+    left, right = ([f"ma{''.join(rng.choices(ascii_lowercase, k=9))}" for _ in range(300)] for _ in range(2))
+    left += ["a", "ma", "m_", "%", *(name[1:] for name in right[:10])]
+    found = match_pairs(*(frame(spark, "name string", zip(side)) for side in (left, right)), MatchRule(["name"]))
+    assert_rows(found, [(a, b) for a in left for b in right if a.strip("_%") in b])
+    assert sum(count for columns, count in written if "_start" in columns) < 300 / 4
