@@ -11,6 +11,7 @@ from crossweave.operators.nearest import nearby_values
 from crossweave.operators.ordered import Ordering
 from crossweave.plans.incremental import crosswalk_history
 from crossweave.plans.incremental_sql import CROSSWALK_HISTORY
+from crossweave.settings import BROADCAST_BYTES
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import frame
 
@@ -116,6 +117,14 @@ def test_rewrite_values_follows_no_chain(spark):
     assert_rows(rewrite_values(rows, "name", replacements), zip(["b", "c", "A", None]))
 
 
+def test_rewrite_values_leaves_unlisted_rows_in_their_task(spark, configure, layout):
+    configure(BROADCAST_BYTES, -1)
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "nullif(id, 7) AS value")
+    rewritten = rewrite_values(rows, "value", spark.range(50).selectExpr("int(id) AS old", "-id AS new"))
+    assert_rows(rewritten, [(n, None if n == 7 else -n if n < 50 else n) for n in range(5000)])
+    assert largest_share(rewritten) > 0.95
+
+
 def test_fill_missing_overwrites_nothing(spark):
     rows = frame(spark, "key int, value string", [(1, "kept"), (2, None), (3, None), (None, None)])
     fallback = frame(spark, "key int, value string", [(1, "unused"), (2, "filled"), (None, "too")])
