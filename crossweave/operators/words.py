@@ -10,30 +10,38 @@ from pyspark.sql import functions as F
 
 from crossweave.functions.sql import quoted
 from crossweave.functions.text import clean_name_sql, sorted_words_sql
-from crossweave.operators.joins import lookup
 from crossweave.scratch import measure
 
 COMMON_SHARE = Fraction(2, 1000)
 COMMON_LEAST = 5
 
 
-def split_names(rows: DataFrame, on: str, share: Fraction = COMMON_SHARE, least: int = COMMON_LEAST) -> DataFrame:
+def split_names(
+    rows: DataFrame, on: str, share: Fraction = COMMON_SHARE, least: int = COMMON_LEAST, per_row: bool = False
+) -> DataFrame:
     """Each distinct name in `on` that has words, with its `signature` and its `common_words`.
 
     A word is common when more than `share`, and at least `least`, of the distinct names have it.
     The signature is a name's other words, sorted and joined by spaces; null if there are none.
+    With `per_row`, the two columns are added to all `rows` instead, and are null for a name without words.
+
+    However many names there are, the common words number at most the mean words of a name over `share`.
     """
     name = quoted(on)
     spaced = f"replace({clean_name_sql(name)}, '_', ' ')"
-    distinct = rows.where(f"{name} != ''").select(name).distinct()
-    names = measure(distinct.selectExpr(name, f"array_distinct({sorted_words_sql(spaced)}) AS words"))
-    words = names.rows.selectExpr(name, "explode(words) AS word")
-    common = words.groupBy("word").count().where(f"count >= {max(least, math.floor(share * names.count) + 1)}")
-    return (
-        lookup(words, common, ["word"])
-        .groupBy(name)
-        .agg(
-            F.expr("nullif(concat_ws(' ', sort_array(collect_list(IF(count IS NULL, word, NULL)))), '') AS signature"),
-            F.expr("sort_array(collect_list(IF(count IS NULL, NULL, word))) AS common_words"),
+    words = f"array_distinct({sorted_words_sql(spaced)})"
+    names = measure(rows.where(f"{name} != ''").select(name).distinct())
+    counts = names.rows.selectExpr(f"explode({words}) AS word").groupBy("word").count()
+    common = counts.where(f"count >= {max(least, math.floor(share * names.count) + 1)}")
+    split = (
+        (rows if per_row else names.rows)
+        .selectExpr("*", f"{words} AS _words")
+        .crossJoin(F.broadcast(common.selectExpr("collect_list(word) AS _common")))
+        .selectExpr("* EXCEPT (_common)", "filter(_words, word -> array_contains(_common, word)) AS _found")
+        .selectExpr(
+            "* EXCEPT (_words, _found)",
+            "nullif(concat_ws(' ', array_except(_words, _found)), '') AS signature",
+            "IF(size(_words) > 0, _found, NULL) AS common_words",
         )
     )
+    return split if per_row else split.where("common_words IS NOT NULL")

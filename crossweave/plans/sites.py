@@ -15,7 +15,7 @@ from crossweave.functions.overlap import contains_either
 from crossweave.functions.sql import other
 from crossweave.functions.text import without_accents
 from crossweave.operators.components import Components
-from crossweave.operators.joins import lookup
+from crossweave.operators.joins import lookup, sparse_lookup
 from crossweave.operators.ranking import keep_first
 from crossweave.operators.registry import Registry, stack
 from crossweave.operators.scoring import score_pairs
@@ -87,14 +87,15 @@ def _in_sites(plants: Plants) -> DataFrame:
 
     def divide() -> DataFrame:
         records = _described(clustered_records(plants))
-        keyed = materialize(lookup(records, _cores(records), [BRIDGE_KEY], "inner"))
-        pointing = keyed.where("NOT in_core")
+        cores = materialize(_cores(records))
+        pointing = materialize(lookup(records.where("NOT in_core"), cores, [BRIDGE_KEY], "inner"))
         by_key, qualifiers = side_by_side(
             records.sparkSession, lambda: materialize(_believed_keys(pointing)), lambda: _qualifiers(records, pointing)
         )
         named = lookup(records.where("signature IS NOT NULL"), qualifiers, ["common_words"])
         by_name = _best_namesakes(named.fillna({"qualifiers": "-"}), by_key)
-        edges = keyed.where("in_core").select("node", "other_node").union(by_key).union(by_name)
+        in_cores = lookup(records.where("in_core"), cores, [BRIDGE_KEY], "inner").where("node != other_node")
+        edges = in_cores.select("node", "other_node").union(by_key).union(by_name)
         sites = Components(edges).describe(records, "node", "struct(registry, pos)", "site")
         return sites.select("registry", "pos", "cluster", "cluster_size", "site", "site_size")
 
@@ -108,8 +109,8 @@ def _described(records: DataFrame) -> DataFrame:
         "country": without_accents("country"),
         "in_core": F.expr(f"registry = 'platts' AND {BRIDGE_KEY} IS NOT NULL"),
     }
-    plain = materialize(records.withColumns(columns))
-    return materialize(lookup(plain, split_names(plain, "plant_name"), ["plant_name"]).drop("plant_name", "record_id"))
+    plain = materialize(records.withColumns(columns).drop("record_id"))
+    return materialize(split_names(plain, "plant_name", per_row=True).drop("plant_name"))
 
 
 def _cores(records: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def _best_namesakes(records: DataFrame, by_key: DataFrame) -> DataFrame:
     block = ["cluster", "qualifiers"]
     description = ["signature", "country", "unit_fuel", *block]
     loose = materialize(records.where("NOT in_core AND cluster_size > 1").join(by_key, "node", "anti"))
-    nearby = lookup(records, loose.select(block).distinct(), block, "semi").selectExpr(
+    nearby = sparse_lookup(records, loose.select(block).distinct(), block, "semi").selectExpr(
         *description, "node", "struct(NOT in_core, registry = 'entso') AS standing", "struct(registry, pos) AS place"
     )
     partners = keep_first(nearby, description, ["standing", "place"])
