@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossweave.operators.components import Components
-from crossweave.operators.joins import lookup
+from crossweave.operators.joins import lookup, sparse_lookup
 from crossweave.operators.paths import shortest_chains
 from crossweave.operators.ranking import keep_first
 from crossweave.plans.clusters import DESCRIPTION, matching_descriptions, numbered_rows
@@ -78,12 +78,12 @@ def _with_stand_ins(plants: Plants) -> tuple[DataFrame, DataFrame]:
     nodes = numbered_rows(plants)
     descriptions, matches = matching_descriptions(plants, nodes)
     keys = nodes.where(f"{BRIDGE_KEY} IS NOT NULL").groupBy(BRIDGE_KEY).agg(F.expr("3 * min(node) + 1 AS key_port"))
-    described = lookup(nodes, descriptions.selectExpr(*DESCRIPTION, "3 * head AS match_port"), DESCRIPTION)
+    described = sparse_lookup(nodes, descriptions.selectExpr(*DESCRIPTION, "3 * head AS match_port"), DESCRIPTION)
     rows = materialize(lookup(described, keys, [BRIDGE_KEY]).select(*_RECORD, "pos", "node", "match_port", "key_port"))
     differ = " OR ".join(f"min(nvl({port}, -1)) != max(nvl({port}, -1))" for port in ("match_port", "key_port"))
     id_port = F.expr(f"IF({differ}, 3 * min(node) + 2, NULL) AS id_port")
     ids = rows.where("record_id IS NOT NULL").groupBy(_RECORD).agg(id_port)
-    rows = lookup(rows, ids.where("id_port IS NOT NULL"), _RECORD).selectExpr(
+    rows = sparse_lookup(rows, ids.where("id_port IS NOT NULL"), _RECORD).selectExpr(
         *_RECORD,
         "node",
         "struct(registry, pos, record_id) AS label",
