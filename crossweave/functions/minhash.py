@@ -1,12 +1,14 @@
 """MinHash band keys of a text's trigrams (Broder, "On the resemblance and containment of documents", 1997)."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from crossweave.functions.signatures import MULTIPLIER, scramble
+from crossweave.functions.signatures import MULTIPLIER, equal_pairs, scramble
 from crossweave.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -14,21 +16,66 @@ ship_with_tasks(__name__)
 # Texts that share 60% of their trigrams meet in some band 99.4% of the time; at 20% it is 2%.
 BANDS = 64
 BAND_HASHES = 5
+# The size of the bitmap in which a text's trigrams are marked.
+SKETCH_WORDS = 2
+
+BAND_PAIR_SCHEMA = "left_text string, right_text string"
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(texts: pa.Array) -> pa.Array:
     """`BANDS` keys for each text of at least three characters. Equal texts get equal keys."""
-    lengths = pc.utf8_length(texts).to_numpy()
-    ends = lengths.cumsum()
-    codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    packed = codes << np.uint64(42) | np.roll(codes, -1) << np.uint64(21) | np.roll(codes, -2)
-    trigrams = scramble(scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1]))))
-    starts = ends - lengths - 2 * np.arange(len(texts))
-
+    trigrams, starts = _trigrams(texts)
     keys = np.empty((len(texts), BANDS), np.uint64)
     seeds = scramble(scramble(np.arange(1, BANDS * BAND_HASHES + 1))).reshape(BANDS, BAND_HASHES)
     for band, band_seeds in enumerate(seeds):
         lowest = np.minimum.reduceat((trigrams ^ band_seeds[:, None]) * MULTIPLIER, starts, axis=1)
         keys[:, band] = scramble(lowest).sum(axis=0)
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel())
+
+
+def band_pairs(threshold: float) -> Callable:
+    """A function from a group of rows with a `text`, a `_key` and `is_left` to pairs as `BAND_PAIR_SCHEMA`.
+
+    These are the unequal texts that share a key and may reach the `threshold`: two sketches differ in no more
+    bits than there are trigrams in only one of the texts.
+    """
+    slack = (1 - threshold) / (1 + threshold) + 1e-9 if threshold > 0 else 1
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        keys, is_left = rows["_key"].to_numpy(), rows["is_left"].to_numpy()
+        left = rows.filter(is_left & pc.is_in(rows["_key"], pa.array(keys[~is_left])).to_numpy())
+        right = rows.filter(~is_left & pc.is_in(rows["_key"], left["_key"]).to_numpy())
+        if not len(left):
+            return
+        ours, theirs = left["text"].combine_chunks(), right["text"].combine_chunks()
+        (our_bits, our_sizes), (their_bits, their_sizes) = _sketches(ours), _sketches(theirs)
+        for a, b in equal_pairs(left["_key"].to_numpy(), right["_key"].to_numpy()):
+            near = np.bitwise_count(our_bits[a] ^ their_bits[b]).sum(axis=1) <= slack * (our_sizes[a] + their_sizes[b])
+            pairs = pa.record_batch({"left_text": ours.take(a[near]), "right_text": theirs.take(b[near])})
+            yield pairs.filter(pc.not_equal(*pairs.columns))
+
+    return meet
+
+
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the trigrams of all texts, and where those of each text start."""
+    lengths = pc.utf8_length(texts).to_numpy()
+    ends = lengths.cumsum()
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    packed = codes << np.uint64(42) | np.roll(codes, -1) << np.uint64(21) | np.roll(codes, -2)
+    trigrams = scramble(scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1]))))
+    return trigrams, ends - lengths - 2 * np.arange(len(texts))
+
+
+def _sketches(texts: pa.Array, step: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of each text's trigrams, and their number with repeats."""
+    sketches = np.empty((len(texts), SKETCH_WORDS), np.uint64)
+    for first in range(0, len(texts), step):
+        trigrams, starts = _trigrams(texts.slice(first, step))
+        bits, words = np.uint64(1) << (trigrams & np.uint64(63)), (trigrams >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+        for word in range(SKETCH_WORDS):
+            sketches[first : first + step, word] = np.bitwise_or.reduceat(bits * (words == word), starts)
+    return sketches, pc.utf8_length(texts).to_numpy() - 2

@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crossweave.functions.minhash import BANDS, band_keys
+from crossweave.functions.minhash import BAND_PAIR_SCHEMA, BANDS, band_keys, band_pairs
 from crossweave.functions.sql import other, quoted
-from crossweave.operators.candidates import fetch_pairs, numbered
-from crossweave.operators.joins import probe_join
-from crossweave.scratch import Measured, side_by_side, task_count
+from crossweave.operators.joins import in_cells
+from crossweave.scratch import Measured, measure, side_by_side, task_count
 
-_PROBE_BYTES = 32
+# So many bits of a band key are shuffled. Keys that agree in them by chance cost only a comparison.
+_KEY_BITS = 40
 
 
 def lookalike_pairs(left: DataFrame, right: DataFrame, on: str, threshold: float = 0.6) -> DataFrame:
@@ -20,25 +20,32 @@ def lookalike_pairs(left: DataFrame, right: DataFrame, on: str, threshold: float
 
     The similarity is exact, and equal texts are always found. Of the pairs at 0.6 about one in two
     hundred is missed, and more below that. Columns are named as in `similar_pairs`.
+
+    A text travels with each of its band keys, so that the many pairs below the threshold are never shuffled.
     """
     spark, text = left.sparkSession, quoted(on)
-    sides = side_by_side(spark, *(partial(numbered, rows.where(f"length({text}) >= 3")) for rows in (left, right)))
+    sides = side_by_side(spark, *(partial(measure, rows.where(f"length({text}) >= 3")) for rows in (left, right)))
 
-    def keyed(side: Measured, name: str) -> DataFrame:
-        texts = side.rows.repartition(task_count(spark, side.count, least=10_000), "_row")
-        banded = texts.select("_row", band_keys(text).alias("keys"))
-        return banded.selectExpr(f"_row AS {name}", "explode_outer(keys) AS _key")
+    def keyed(side: Measured) -> DataFrame:
+        texts = side.rows.selectExpr(f"{text} AS text").repartition(task_count(spark, side.count, least=10_000), "text")
+        banded = texts.distinct().select("text", band_keys("text").alias("keys"))
+        keys = banded.selectExpr("text", "explode_outer(keys) AS key")
+        return keys.selectExpr("text", f"shiftrightunsigned(key, {64 - _KEY_BITS}) AS _key")
 
     def trigrams(column: str) -> str:
         return f"array_distinct(transform(sequence(1, length({column}) - 2), at -> substring({column}, at, 3)))"
 
-    met = probe_join(keyed(sides[0], "a"), keyed(sides[1], "b"), sides[0].count * BANDS * _PROBE_BYTES)
+    cells = in_cells(*map(keyed, sides), "text", BANDS * sum(side.count for side in sides))
+    shared_share = "size(array_intersect(_a, _b)) / size(array_union(_a, _b))"
+    alike = (
+        cells.applyInArrow(band_pairs(threshold), BAND_PAIR_SCHEMA)
+        .selectExpr("*", f"{trigrams('left_text')} AS _a", f"{trigrams('right_text')} AS _b")
+        .selectExpr("left_text", "right_text", f"{shared_share} AS similarity")
+    )
+    pairs = alike.union(sides[0].rows.selectExpr(text, text, "1D")).where(f"similarity >= {threshold}D").distinct()
     return (
-        fetch_pairs(met.select("a", "b"), *sides)
-        .selectExpr("*", f"{trigrams(text)} AS _a", f"{trigrams(quoted(other(on)))} AS _b")
-        .selectExpr(
-            *map(quoted, [*left.columns, *map(other, right.columns)]),
-            "size(array_intersect(_a, _b)) / size(array_union(_a, _b)) AS similarity",
-        )
-        .where(f"similarity >= {threshold}D")
+        pairs.toDF(on, other(on), "similarity")
+        .join(sides[0].rows, on)
+        .join(sides[1].rows.toDF(*map(other, right.columns)), other(on))
+        .selectExpr(*map(quoted, [*left.columns, *map(other, right.columns)]), "similarity")
     )

@@ -1,13 +1,18 @@
 """Sampling and sketching jobs stay within their error bounds."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 
+from crossweave.operators.lookalikes import lookalike_pairs
 from crossweave.plans import audits, audits_sql, estimates
+from crossweave.settings import BROADCAST_BYTES
 from tests.brute_force import Expected, clean
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.odd_tables import frame
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "larger_dir", "empty_dir"])
@@ -25,6 +30,19 @@ def test_lookalike_names_are_nearly_all_found_and_none_invented(request, spark,
     assert {pair for pair in true if pair[0] == pair[1]} <= set(found) <= true
 
 
+def test_lookalikes_among_many_names_store_no_band_keys(spark, configure, written):
+    """The made-up names all end alike, so that many pairs below the threshold share a band."""
+    configure(BROADCAST_BYTES, -1)
+    rng = random.Random(9)
+    left = [f"{''.join(rng.choices(ascii_lowercase, k=12))} power station" for _ in range(200)]
+    right = [*left[:50], *left[:5], *(name[1:] for name in left[50:])]
+    trigrams = {name: {name[n : n + 3] for n in range(len(name) - 2)} for name in left + right}
+    shares = ((a, b, len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b])) for a in left for b in right)
+    found = lookalike_pairs(*(frame(spark, "name string", zip(side)) for side in (left, right)), "name")
+    assert_rows(found, [pair for pair in shares if pair[2] >= 0.6])
+    assert max(count for _, count in written) <= len(right)
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "larger_dir", "empty_dir"])
 def test_registry_overlap_is_close(request, spark, data):
     folder = request.getfixturevalue(data)
