@@ -70,6 +70,14 @@ def test_records_may_span_lines_splits_and_blocks(spark, configure, tmp_path, mo
     assert [[row.id, row.name] for row in read.orderBy("pos").collect()] == records
 
 
+def test_joining_records_stores_their_text_only_once_more(spark, way, tmp_path, written):
+    names = ["x" if n % 100 else "tall" + "\nline" * n for n in range(300)]
+    content = "id,name\n" + "".join(f"{n},x\n" if name == "x" else f'{n},"{name}"\n' for n, name in enumerate(names))
+    read = read_registry(spark, folder_of(tmp_path, a=content), SHOPS, CsvOptions(multiline=True))
+    assert [row.name for row in read.orderBy("pos").collect()] == names
+    assert [count for columns, count in written if "raw_line" in columns] == [content.count("\n"), 301]
+
+
 @pytest.mark.parametrize(("multiline", "ids", "dropped"), [(True, "2357", 3), (False, "257", 5)])
 def test_broken_quotes_cost_only_their_own_lines(spark, tmp_path, caplog, multiline, ids, dropped):
     content = 'id,name\n1,stray"quote\n2,B\n3,"two\nlines"\n4,"cut off\n5,"E"\n6,"never closed\n7,G\n'
