@@ -47,7 +47,7 @@ class CountryCrosswalk:
                 steps="to_json(sort_array(collect_set(step)))",
             )
             due = json.loads(units.figures["steps"])[:stop_after]
-            linker = plant_linker(plants.targets)
+            linker = plant_linker(plants.targets, once=len(due) < 2)
             for step in due:
                 self._store(units.rows.where(f"step = {step}"), linker)
 

@@ -1,10 +1,12 @@
 """A bridge too large to broadcast is crossed only for the links that need it."""
 
 from crossweave.operators.bridge import Bridge
+from crossweave.plans.linking_sql import CROSSWALK_BY_COUNTRY
 from crossweave.plans.plants import BRIDGE_KEY, load_targets
+from crossweave.plans.resumable import link_resumable_by_country
 from crossweave.scratch import measure
 from crossweave.settings import BROADCAST_BYTES
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def test_a_large_bridge_gives_the_same_ids_without_storing_all_offers(spark, configure, odd_dir, written):
@@ -17,3 +19,9 @@ def test_a_large_bridge_gives_the_same_ids_without_storing_all_offers(spark, con
     configure(BROADCAST_BYTES, -1)
     assert_rows(bridge.backfill(links), expected)
     assert not any("offered_id" in columns for columns, _ in written)
+
+
+def test_sittings_of_one_step_store_no_offers(spark, configure, odd_dir, written):
+    configure(BROADCAST_BYTES, -1)
+    assert_matches_sql(link_resumable_by_country(spark, odd_dir), CROSSWALK_BY_COUNTRY, odd_dir)
+    assert not any("offered_id" in columns for columns, _ in written)
