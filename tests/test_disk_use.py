@@ -10,9 +10,10 @@ from crossweave.functions import parcels
 from crossweave.operators import grams
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
+from crossweave.plans import fuzzy
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.odd_tables import frame
+from tests.odd_tables import frame, write_tables
 
 NAMES = ["".join(random.Random(number).choices(ascii_lowercase, k=12)) for number in range(400)]
 
@@ -44,6 +45,22 @@ def named(spark, *sides):
     return [scratch.materialize(frame(spark, "name string", zip(side))) for side in sides]
 
 
+def registries(folder, *unit_names, plant_names=NAMES):
+    """A data folder with units and gppd plants of these names, all of one country and fuel."""
+    entso = [
+        {"pos": pos, "entso_unit_id": f"E{pos}", "plant_name": name, "country": "Oman", "unit_fuel": "Gas"}
+        for pos, name in enumerate(unit_names)
+    ]
+    shared = {"country_long": "Oman", "plant_primary_fuel": "Gas"}
+    gppd = [{"pos": at, "gppd_plant_id": f"G{at}", "plant_name": name, **shared} for at, name in enumerate(plant_names)]
+    return write_tables(folder, entso=entso, gppd=gppd)
+
+
+def whole(counts):
+    """How many shuffles had about a row for each of the `NAMES`, or more."""
+    return sum(count >= 0.9 * len(NAMES) for count in counts)
+
+
 def test_names_travel_along_their_routes_in_parcels(spark, shuffled):
     left = [name + other for name, other in zip(NAMES, NAMES[1:])]
     right = [name[:6] + name[7:] for name in left]
@@ -63,3 +80,11 @@ def test_parcels_keep_every_value(spark, monkeypatch, gathered):
     side = frame(spark, columns, rows)
     arrived = apply_in_cells(side, side, "id", 8, lambda batches: batches, f"{columns}, is_left boolean")
     assert_rows(arrived, [(*row, is_left) for row in rows for is_left in (True, False)])
+
+
+def test_the_rewrite_log_counts_only_rewritten_names(spark, tmp_path, monkeypatch, shuffled):
+    rewrite = ("gppd", NAMES[0], NAMES[0].upper())
+    monkeypatch.setattr(fuzzy, "replacements", lambda *_: spark.createDataFrame([rewrite], ["registry", "old", "new"]))
+    log = fuzzy.fuzzy_rewrite_log(spark, registries(tmp_path, plant_names=[NAMES[0], *NAMES]))
+    assert_rows(log, [(*rewrite, 2, 100, False)])
+    assert whole(shuffled()) == 0
