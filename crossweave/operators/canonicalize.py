@@ -19,7 +19,7 @@ from crossweave.functions.sql import quoted
 from crossweave.functions.text import clean_name_sql
 from crossweave.operators.best_pairs import DEFAULT_LIMIT, connecting_pairs, top_matches
 from crossweave.operators.crowds import Crowds
-from crossweave.operators.joins import lookup
+from crossweave.operators.joins import are_many, lookup, thinned
 from crossweave.operators.ranking import top_k
 from crossweave.operators.registry import Registry, stack
 from crossweave.operators.replays import MEMBER_LOAD, Replay
@@ -100,10 +100,14 @@ def _sequential(dictionary: DataFrame, rows: DataFrame, registries: list[str], c
     similar = measure(scored.selectExpr("name", "other_name AS partner", "score"))
     claimers = names.rows.where("n_entries > 0").select("name", "spelling")
     entries = lookup(dictionary, claimers, ["spelling"], "inner").selectExpr("name", "bigint(pos) AS pos")
-    held = names.rows.selectExpr("name AS origin", "name", "inline(heads)")
+    involved = names.rows
+    if are_many(rows.sparkSession, names.count):
+        ends = similar.rows.selectExpr("explode(array(name, partner)) AS name").union(members.select("name"))
+        involved = materialize(thinned(names.rows, measure(ends.distinct()), ["name"]))
+    held = involved.selectExpr("name AS origin", "name", "inline(heads)")
 
     load = names.figures["facts"] + similar.count + MEMBER_LOAD * n_members
-    spellings = names.rows.select("name", "spelling")
+    spellings = involved.select("name", "spelling")
     return (
         replay_in_order(Replay(entries, similar.rows, held, members, cutoff, limit), load)
         .where("origin != name")

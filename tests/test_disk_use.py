@@ -7,7 +7,7 @@ import pytest
 
 from crossweave import scratch
 from crossweave.functions import parcels
-from crossweave.operators import grams
+from crossweave.operators import canonicalize, grams
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
 from crossweave.plans import fuzzy
@@ -88,3 +88,16 @@ def test_the_rewrite_log_counts_only_rewritten_names(spark, tmp_path, monkeypatc
     log = fuzzy.fuzzy_rewrite_log(spark, registries(tmp_path, plant_names=[NAMES[0], *NAMES]))
     assert_rows(log, [(*rewrite, 2, 100, False)])
     assert whole(shuffled()) == 0
+
+
+def test_names_that_no_entry_resembles_stay_out_of_the_replay(spark, tmp_path, monkeypatch):
+    held, replay_in_order = [], canonicalize.replay_in_order
+
+    def counting(replay, load):
+        held.append(replay.held.count())
+        return replay_in_order(replay, load)
+
+    monkeypatch.setattr(canonicalize, "replay_in_order", counting)
+    renamed = fuzzy.canonicalize_sequential(spark, registries(tmp_path, NAMES[0].upper()))
+    assert_rows(renamed, [("gppd", pos, name if pos else name.upper(), not pos) for pos, name in enumerate(NAMES)])
+    assert held[0] < 10
