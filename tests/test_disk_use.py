@@ -8,6 +8,7 @@ import pytest
 from crossweave import scratch
 from crossweave.functions import parcels
 from crossweave.operators import canonicalize, grams
+from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
 from crossweave.plans import fuzzy
@@ -101,3 +102,10 @@ def test_names_that_no_entry_resembles_stay_out_of_the_replay(spark, tmp_path, m
     renamed = fuzzy.canonicalize_sequential(spark, registries(tmp_path, NAMES[0].upper()))
     assert_rows(renamed, [("gppd", pos, name if pos else name.upper(), not pos) for pos, name in enumerate(NAMES)])
     assert held[0] < 10
+
+
+def test_a_substring_index_stores_its_rows_once(spark, written):
+    sides = named(spark, [NAMES[0][:9], f"{NAMES[1]} two"], NAMES)
+    written.clear()
+    assert_rows(match_pairs(*sides, MatchRule(["name"])), [(NAMES[0][:9], NAMES[0]), (f"{NAMES[1]} two", NAMES[1])])
+    assert whole(count for _, count in written) == 1
