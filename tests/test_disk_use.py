@@ -109,3 +109,10 @@ def test_a_substring_index_stores_its_rows_once(spark, written):
     written.clear()
     assert_rows(match_pairs(*sides, MatchRule(["name"])), [(NAMES[0][:9], NAMES[0]), (f"{NAMES[1]} two", NAMES[1])])
     assert whole(count for _, count in written) == 1
+
+
+def test_only_namesakes_are_shuffled_for_the_first_tier(spark, shuffled):
+    columns = ["name AS plant_name", "'Oman' AS country", "'Gas' AS unit_fuel"]
+    sides = (side.selectExpr(*columns) for side in named(spark, [f"{NAMES[0].upper()}!"], NAMES))
+    assert_rows(fuzzy._namesakes(*sides).select("other_plant_name"), [(NAMES[0],)])
+    assert whole(shuffled()) == 0
