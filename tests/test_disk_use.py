@@ -116,3 +116,16 @@ def test_only_namesakes_are_shuffled_for_the_first_tier(spark, shuffled):
     sides = (side.selectExpr(*columns) for side in named(spark, [f"{NAMES[0].upper()}!"], NAMES))
     assert_rows(fuzzy._namesakes(*sides).select("other_plant_name"), [(NAMES[0],)])
     assert whole(shuffled()) == 0
+
+
+def test_plants_without_a_double_are_not_joined_to_the_pairs(spark, tmp_path, monkeypatch):
+    joined, spread_join = [], fuzzy.spread_join
+
+    def counting(pairs, plants, on):
+        joined.append(plants.count())
+        return spread_join(pairs, plants, on)
+
+    monkeypatch.setattr(fuzzy, "spread_join", counting)
+    doubles = fuzzy.duplicate_plants(spark, registries(tmp_path, plant_names=[*NAMES, NAMES[0].upper(), NAMES[1]]))
+    assert_rows(doubles, [("G0", "G400", 100, False), ("G1", "G401", 100, False)])
+    assert max(joined) < 10
