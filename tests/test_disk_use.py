@@ -8,6 +8,7 @@ import pytest
 from crossweave import scratch
 from crossweave.functions import parcels
 from crossweave.operators import canonicalize, grams
+from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
@@ -129,3 +130,10 @@ def test_plants_without_a_double_are_not_joined_to_the_pairs(spark, tmp_path, mo
     doubles = fuzzy.duplicate_plants(spark, registries(tmp_path, plant_names=[*NAMES, NAMES[0].upper(), NAMES[1]]))
     assert_rows(doubles, [("G0", "G400", 100, False), ("G1", "G401", 100, False)])
     assert max(joined) < 10
+
+
+def test_only_rows_that_met_are_fetched(spark, shuffled):
+    left, right = (scratch.measure(frame(spark, "_row long, name string", enumerate(side))) for side in ("ab", NAMES))
+    pairs = fetch_pairs(frame(spark, "a long, b long", [(0, 7), (1, 7), (1, 9), (1, 9)]), left, right)
+    assert_rows(pairs.select("name", "other_name"), [("a", NAMES[7]), ("b", NAMES[7]), ("b", NAMES[9])])
+    assert whole(shuffled()) == 0
