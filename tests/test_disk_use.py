@@ -7,7 +7,7 @@ import pytest
 
 from crossweave import scratch
 from crossweave.functions import parcels
-from crossweave.operators import canonicalize, grams
+from crossweave.operators import candidates, canonicalize, grams
 from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
@@ -137,3 +137,12 @@ def test_only_rows_that_met_are_fetched(spark, shuffled):
     pairs = fetch_pairs(frame(spark, "a long, b long", [(0, 7), (1, 7), (1, 9), (1, 9)]), left, right)
     assert_rows(pairs.select("name", "other_name"), [("a", NAMES[7]), ("b", NAMES[7]), ("b", NAMES[9])])
     assert whole(shuffled()) == 0
+
+
+@pytest.mark.parametrize(("bytes_per_core", "shuffles"), [(1, 0), (candidates.BYTES_PER_CORE, 1)])
+def test_names_from_large_files_are_indexed_in_place(spark, tmp_path, monkeypatch, shuffled, bytes_per_core, shuffles):
+    monkeypatch.setattr(candidates, "BYTES_PER_CORE", bytes_per_core)
+    monkeypatch.setattr(grams, "UNCOUNTED_ROWS", len(NAMES))
+    plants = spark.read.parquet(f"{registries(tmp_path / 'odd + 100% ż')}/gppd.parquet").select("plant_name")
+    assert_rows(NameIndex(plants, "plant_name", "right").rows, [*zip(NAMES)])
+    assert whole(shuffled()) == shuffles
