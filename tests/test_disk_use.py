@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from crossweave import scratch
+from crossweave import scratch, similar_pairs
 from crossweave.functions import parcels
 from crossweave.operators import candidates, canonicalize, grams
 from crossweave.operators.candidates import fetch_pairs
@@ -146,3 +146,19 @@ def test_names_from_large_files_are_indexed_in_place(spark, tmp_path, monkeypatc
     plants = spark.read.parquet(f"{registries(tmp_path / 'odd + 100% ż')}/gppd.parquet").select("plant_name")
     assert_rows(NameIndex(plants, "plant_name", "right").rows, [*zip(NAMES)])
     assert whole(shuffled()) == shuffles
+
+
+def test_names_within_far_longer_notes_are_dropped_where_they_meet(spark, monkeypatch):
+    """Every note mentions every name, but is too long to score high against it."""
+    names, undecided, fill_missing = NAMES[:20], [], grams.fill_missing
+    notes = [" ".join([*names, ending]) for ending in NAMES[20:40]]
+
+    def counting(rows, *arguments):
+        undecided.append(rows.count())
+        return fill_missing(rows, *arguments)
+
+    monkeypatch.setattr(grams, "fill_missing", counting)
+    left = [*names, notes[0][-40:]]
+    expected = [(a, b, score) for a in left for b in notes if (score := brute_force.high_score(a, b))]
+    assert_rows(similar_pairs(*named(spark, left, notes), "name"), expected)
+    assert expected and max(undecided) <= 2 * len(notes)
