@@ -21,7 +21,7 @@ from crossweave.operators.registry import Registry, stack
 from crossweave.operators.scoring import score_pairs
 from crossweave.operators.similarity import similar_pairs
 from crossweave.operators.words import split_names
-from crossweave.plans.clusters import clustered_records
+from crossweave.plans.clusters import connect_records
 from crossweave.plans.plants import BRIDGE_KEY, RULE, Plants
 from crossweave.scratch import distill, materialize, scratch_path, side_by_side
 from crossweave.sources.stored import replace_table
@@ -86,17 +86,23 @@ def _in_sites(plants: Plants) -> DataFrame:
     """Each row's `registry` and `pos`, with its `cluster`, its `site` and their sizes."""
 
     def divide() -> DataFrame:
-        records = _described(clustered_records(plants))
+        nodes, components = connect_records(plants)
+        places = nodes.select("node", "registry", "pos")
+        records, clusters = side_by_side(
+            nodes.sparkSession,
+            lambda: _described(nodes),
+            lambda: materialize(components.describe(places, "node", "struct(registry, pos)", "cluster")),
+        )
         cores = materialize(_cores(records))
         pointing = materialize(lookup(records.where("NOT in_core"), cores, [BRIDGE_KEY], "inner"))
         by_key, qualifiers = side_by_side(
             records.sparkSession, lambda: materialize(_believed_keys(pointing)), lambda: _qualifiers(records, pointing)
         )
         named = lookup(records.where("signature IS NOT NULL"), qualifiers, ["common_words"])
-        by_name = _best_namesakes(named.fillna({"qualifiers": "-"}), by_key)
+        by_name = _best_namesakes(_near_loose_ones(named.fillna({"qualifiers": "-"}), by_key, clusters))
         in_cores = lookup(records.where("in_core"), cores, [BRIDGE_KEY], "inner").where("node != other_node")
         edges = in_cores.select("node", "other_node").union(by_key).union(by_name)
-        sites = Components(edges).describe(records, "node", "struct(registry, pos)", "site")
+        sites = Components(edges).describe(clusters, "node", "struct(registry, pos)", "site")
         return sites.select("registry", "pos", "cluster", "cluster_size", "site", "site_size")
 
     return distill(plants.entso.rows.sparkSession, divide).rows
@@ -145,11 +151,24 @@ def _qualifiers(records: DataFrame, pointing: DataFrame) -> DataFrame:
     return materialize(lookup(words, qualifiers, ["word"], "semi").groupBy("common_words").agg(listed))
 
 
-def _best_namesakes(records: DataFrame, by_key: DataFrame) -> DataFrame:
+def _near_loose_ones(records: DataFrame, by_key: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The `records` of each `cluster` in which one `is_loose`: not alone, in no core, and without a believed key.
+
+    They are picked by their numbers, so that the names of all others stay where they are.
+    """
+    unattached = records.where("NOT in_core").select("node").join(by_key, "node", "anti")
+    members = clusters.where("cluster_size > 1").select("node", "cluster")
+    loose = materialize(sparse_lookup(members, unattached, ["node"], "semi"))
+    near = sparse_lookup(members, loose.select("cluster").distinct(), ["cluster"], "semi")
+    marked = near.join(loose.selectExpr("node", "true AS is_loose"), "node", "left")
+    return materialize(sparse_lookup(records.drop(BRIDGE_KEY, "common_words"), marked, ["node"], "inner"))
+
+
+def _best_namesakes(records: DataFrame) -> DataFrame:
     """An edge from each record without a believed key to the best like-named one in its cluster and country."""
     block = ["cluster", "qualifiers"]
     description = ["signature", "country", "unit_fuel", *block]
-    loose = materialize(records.where("NOT in_core AND cluster_size > 1").join(by_key, "node", "anti"))
+    loose = records.where("is_loose")
     nearby = sparse_lookup(records, loose.select(block).distinct(), block, "semi").selectExpr(
         *description, "node", "struct(NOT in_core, registry = 'entso') AS standing", "struct(registry, pos) AS place"
     )

@@ -12,7 +12,7 @@ from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
-from crossweave.plans import fuzzy
+from crossweave.plans import fuzzy, sites
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import frame, write_tables
@@ -162,3 +162,13 @@ def test_names_within_far_longer_notes_are_dropped_where_they_meet(spark, monkey
     expected = [(a, b, score) for a in left for b in notes if (score := brute_force.high_score(a, b))]
     assert_rows(similar_pairs(*named(spark, left, notes), "name"), expected)
     assert expected and max(undecided) <= 2 * len(notes)
+
+
+def test_only_records_near_a_loose_one_are_joined_to_their_clusters(spark, shuffled):
+    """Every two nodes are a cluster. Nodes 1 and 3 lie in no core, and the key of 3 is believed."""
+    nodes = spark.range(len(NAMES)).toDF("node")
+    records = nodes.selectExpr("node", "node NOT IN (1, 3) AS in_core")
+    clusters = nodes.selectExpr("node", "node DIV 2 AS cluster", "2 AS cluster_size")
+    near = sites._near_loose_ones(records, frame(spark, "node long, other_node long", [(3, 2)]), clusters)
+    assert_rows(near.selectExpr("node", "cluster", "is_loose IS TRUE"), [(0, 0, False), (1, 0, True)])
+    assert whole(shuffled()) == 0
