@@ -2,6 +2,7 @@
 
 import random
 from string import ascii_lowercase
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,7 +13,7 @@ from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
-from crossweave.plans import fuzzy, sites
+from crossweave.plans import fuzzy, learned, sites
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import frame, write_tables
@@ -172,3 +173,19 @@ def test_only_records_near_a_loose_one_are_joined_to_their_clusters(spark, shuff
     near = sites._near_loose_ones(records, frame(spark, "node long, other_node long", [(3, 2)]), clusters)
     assert_rows(near.selectExpr("node", "cluster", "is_loose IS TRUE"), [(0, 0, False), (1, 0, True)])
     assert whole(shuffled()) == 0
+
+
+def test_capacities_are_compared_only_among_plants_of_like_names(spark, monkeypatch):
+    offered, nearby_values = [], learned.nearby_values
+
+    def counting(units, plants, *arguments):
+        offered.append(plants.count())
+        return nearby_values(units, plants, *arguments)
+
+    monkeypatch.setattr(learned, "nearby_values", counting)
+    columns = "pos long, record_id string, name string, country string, fuel string, capacity double"
+    rows = [(pos, f"R{pos}", name, "Oman", "Gas", 5.0) for pos, name in enumerate(NAMES)]
+    matcher = SimpleNamespace(with_core=lambda rows: rows.withColumn("core", rows["name"]))
+    pairs = learned._candidates(matcher, frame(spark, columns, rows[:2]), frame(spark, columns, rows), 90)
+    assert_rows(pairs.select("name", "other_record_id"), [(NAMES[0], "R0"), (NAMES[1], "R1")])
+    assert offered[0] < 10
