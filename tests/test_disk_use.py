@@ -189,3 +189,16 @@ def test_capacities_are_compared_only_among_plants_of_like_names(spark, monkeypa
     pairs = learned._candidates(matcher, frame(spark, columns, rows[:2]), frame(spark, columns, rows), 90)
     assert_rows(pairs.select("name", "other_record_id"), [(NAMES[0], "R0"), (NAMES[1], "R1")])
     assert offered[0] < 10
+
+
+def test_plants_are_grouped_once_for_all_steps_of_the_suggestions(spark, tmp_path, monkeypatch):
+    read, best_pairs = [], fuzzy.best_pairs.best_pairs
+
+    def noting(units, plants, *arguments, **options):
+        read.extend(plants.inputFiles())
+        return best_pairs(units, plants, *arguments, **options)
+
+    monkeypatch.setattr(fuzzy.best_pairs, "best_pairs", noting)
+    suggestions = fuzzy.suggest_for_unmatched(spark, registries(tmp_path, NAMES[0][:6] + NAMES[0][7:]))
+    assert_rows(suggestions, [("E0", 1, "G0", 96, True, True)])
+    assert read and not any("gppd.parquet" in path for path in read)
