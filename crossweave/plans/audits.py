@@ -41,7 +41,9 @@ def link_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units left unmapped in each target, with the first condition that failed them."""
     plants = Plants.load(spark, data_dir)
-    gaps = materialize(unmatched(plants.link(), plants.targets).select("entso_unit_id", "registry", *RULE.columns))
+    anchor = plants.entso.with_rows(plants.entso.rows.select("pos", "entso_unit_id", *RULE.columns))
+    links = replace(plants, entso=anchor).link()
+    gaps = materialize(unmatched(links, plants.targets).select("entso_unit_id", "registry", *RULE.columns))
     wanted = gaps.select(RULE.columns).dropna().distinct()
     offered = stack(plants.targets, RULE.columns).select("registry", *RULE.columns).distinct()
     lands = (wanted.select("country").distinct(), offered.select("registry", "country").distinct())

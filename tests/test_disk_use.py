@@ -13,7 +13,7 @@ from crossweave.operators.candidates import fetch_pairs
 from crossweave.operators.containment import MatchRule, match_pairs
 from crossweave.operators.joins import apply_in_cells
 from crossweave.operators.similarity import NameIndex
-from crossweave.plans import fuzzy, learned, sites
+from crossweave.plans import audits, fuzzy, learned, sites
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.odd_tables import frame, write_tables
@@ -202,3 +202,9 @@ def test_plants_are_grouped_once_for_all_steps_of_the_suggestions(spark, tmp_pat
     suggestions = fuzzy.suggest_for_unmatched(spark, registries(tmp_path, NAMES[0][:6] + NAMES[0][7:]))
     assert_rows(suggestions, [("E0", 1, "G0", 96, True, True)])
     assert read and not any("gppd.parquet" in path for path in read)
+
+
+def test_unmatched_units_are_linked_without_their_other_columns(spark, tmp_path, written):
+    gaps = audits.unmatched_units(spark, registries(tmp_path, NAMES[0])).select("entso_unit_id", "registry", "reason")
+    assert_rows(gaps, [("E0", "platts", "unknown_country")])
+    assert not any("unit_name" in columns for columns, _ in written)
